@@ -1,0 +1,67 @@
+"""The few file operations that loads need, on whichever file system Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder addressed by path or URI, with the session's own file system settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def _at(self, name: str):
+        return self._hadoop_path(self / name)
+
+    def exists(self, name: str = "") -> bool:
+        return self._files.exists(self._at(name))
+
+    def make(self, name: str = "") -> None:
+        if not self._files.mkdirs(self._at(name)):
+            raise OSError(f"cannot create {self / name}")
+
+    def names(self, name: str = "") -> list[str]:
+        """The sorted names in a subfolder; none if it does not exist."""
+        if not self.exists(name):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Add a file that appears whole or not at all, and never replaces an existing one."""
+        parent, slash, _ = name.rpartition("/")
+        hidden = self._at(f"{parent}{slash}.{uuid.uuid4().hex}")
+        stream = self._files.create(hidden, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._files.rename(hidden, self._at(name)):
+            self._files.delete(hidden, False)
+            raise FileExistsError(self / name)
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under ``parent`` that is removed when its block ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/work-{uuid.uuid4().hex}")
+
+    def __enter__(self) -> "TemporaryFolder":
+        self.make()
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._files.delete(self._at(""), True)

@@ -1,0 +1,55 @@
+"""Intermediate tables on the cluster's shared storage.
+
+A written table cuts lineage and outlives any executor, and Spark plans later joins from its
+real size.
+"""
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from starload.sources.files import Folder, TemporaryFolder
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="starload-")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only local mode may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_folder()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for results that are read after the job returns."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def work_folder(spark: SparkSession) -> TemporaryFolder:
+    """A folder for tables that are needed only within a ``with`` block."""
+    return TemporaryFolder(spark, shared_folder(spark))
+
+
+def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute the rows once and return the written copy."""
+    spark = rows.sparkSession
+    path = folder / uuid.uuid4().hex if folder else new_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, folder: Folder | None = None) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows, counted while they are written."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, F.count("*").alias("rows")), folder)
+    return written, observation.get["rows"]
