@@ -15,15 +15,19 @@ def fill_null(value: Column | str, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
-def trim_text(text: Column | str, default: str | None = None) -> Column:
-    """Text without white space at either end. A blank becomes empty; only null takes the default."""
-    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+def trim_text(column: str, default: str | None = None) -> Column:
+    """Text without white space at its ends. A blank becomes empty; only null takes the default."""
+    # Most text begins and ends in visible ASCII, and testing that is much cheaper than trimming.
+    ends = f"`{column}`", f"substring(`{column}`, -1)"
+    is_tidy = " AND ".join(f"{end} >= '!' AND {end} <= '~'" for end in ends)
+    tidy = F.expr(f"if({is_tidy}, `{column}`, NULL)")
+    trimmed = F.coalesce(tidy, F.btrim(column, F.lit(WHITE_SPACE)))
     return trimmed if default is None else fill_null(trimmed, default)
 
 
-def clean_text(text: Column | str, default: str | None = None) -> Column:
+def clean_text(column: str, default: str | None = None) -> Column:
     """Trimmed and upper-cased text: the form in which codes and ids are compared."""
-    cleaned = F.upper(trim_text(text))
+    cleaned = F.upper(trim_text(column))
     return cleaned if default is None else fill_null(cleaned, default)
 
 

@@ -1,17 +1,15 @@
 """What a usage record should cost, learned from past charges alone."""
 
 from datetime import date
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import day_of, midnight
-from starload.functions.numbers import or_zero
+from starload.functions.numbers import or_zero, ratio
 from starload.operators.lookups import Lookup, attach, by_key
 from starload.operators.relational import named
 from starload.plans.usage import operator_id
-from starload.session import in_parallel
 from starload.sources.operational import Source, Sources
 from starload.sources.schemas import REGISTERED
 from starload.sources.scratch import materialize_counted
@@ -23,52 +21,62 @@ _LEVELS = {
     "service": ("service",),
 }
 
-# A median of this many records outvotes a mispriced one.
-_ENOUGH_RECORDS = 3
-_MEDIAN_ACCURACY = 200
+# Unit prices within about two percent of each other vote together.
+_PRICE_BAND = 0.02
 
+# Prices change, so a record's vote halves with every so many days of age.
+_HALF_LIFE_DAYS = 5
 
-def _learn_prices(history: DataFrame, level: str, age: Column) -> Lookup:
-    """Per group, the median unit price and charge of the most recent period with enough records.
+_SUMS = ("votes", "records", "charged", "used")
 
-    Prices change, so recent records count most; periods double in length as they go back.
+
+def _price_bands(history: DataFrame, today: date) -> DataFrame:
+    """The history summed up by service, operator, tariff and band of unit price."""
+    charge, quantity = F.col("monto_sdr").cast("double"), F.col("quantity").cast("double")
+    unit_price = charge / quantity
+    age = F.datediff(F.lit(today), day_of(REGISTERED))
+    band = F.when(unit_price > 0, F.floor(F.log(unit_price) / _PRICE_BAND)).alias("band")
+    sums = (0.5 ** (age / _HALF_LIFE_DAYS), F.lit(1), charge * F.signum(quantity), F.abs(quantity))
+    return (
+        history.where(charge.isNotNull() & (quantity != 0))
+        .groupBy("service", "id_operador", "id_tarifa_aplicada", band)
+        .agg(*(F.sum(value).alias(name) for name, value in zip(_SUMS, sums)))
+    )
+
+
+def _elect_prices(bands: DataFrame, level: str, size: int) -> Lookup:
+    """Per group, the unit price and mean charge of the band with most votes.
+
+    Mispriced records scatter over other bands and so do not move the price, as they would a mean.
     """
     keys = _LEVELS[level]
-    charge = F.col("monto_sdr").cast("double")
-    unit_price = F.try_divide(charge, F.col("quantity").cast("double"))
-    periods = (
-        history.dropna(subset=list(keys))
-        .groupBy(*keys, F.floor(F.log2(F.greatest(age, F.lit(8)))).alias("period"))
-        .agg(
-            *named(
-                evidence=F.least(F.count(unit_price), F.lit(_ENOUGH_RECORDS)),
-                price=F.percentile_approx(unit_price, 0.5, _MEDIAN_ACCURACY),
-                charge=F.percentile_approx(charge, 0.5, _MEDIAN_ACCURACY),
-            )
-        )
-    )
-    merit = F.col("evidence") * 100 - F.col("period")
-    learned = {f"{level}_{name}": F.max_by(name, merit) for name in ("price", "charge")}
-    prices, count = materialize_counted(periods.groupBy(*keys).agg(*named(**learned)))
+    learned = {
+        f"{level}_price": F.max_by(ratio("charged", "used"), F.struct("votes", "band")),
+        f"{level}_charge": F.max_by(ratio("charged", "records"), F.struct("votes", "band")),
+    }
     group = F.struct(*keys)
-    return by_key(group, prices.withColumn("group", group), "group", dict.fromkeys(learned), count)
+    prices = (
+        bands.dropna(subset=list(keys))
+        .groupBy(*keys, "band")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .groupBy(group.alias("group"))
+        .agg(*named(**learned))
+    )
+    return by_key(group, prices, "group", dict.fromkeys(learned), size)
 
 
 def estimate_usage_charges(
     spark: SparkSession, source: Source, score_from: date = date(2024, 3, 1)
 ) -> DataFrame:
-    """Learn from usage registered before ``score_from``, and estimate the charge of all later usage.
+    """Learn from usage registered before ``score_from``, and estimate the charges of the rest.
 
     The estimate is the quantity times the learned price, or a typical charge without a quantity.
     """
-    usage = Sources.open(spark, source).usage().select(
-        "service", operator_id(), "id_tarifa_aplicada", "quantity", "monto_sdr", REGISTERED
-    )
+    columns = "service", operator_id(), "id_tarifa_aplicada", "quantity", "monto_sdr", REGISTERED
+    usage = Sources.open(spark, source).usage().select(*columns)
     is_history = F.col(REGISTERED) < midnight(score_from)
-    history = usage.where(is_history & F.col("monto_sdr").isNotNull())
-    age = F.datediff(F.lit(score_from), day_of(REGISTERED))
-    lookups = in_parallel(spark, (partial(_learn_prices, history, level, age) for level in _LEVELS))
+    bands, size = materialize_counted(_price_bands(usage.where(is_history), score_from))
+    scored = attach(usage.where(~is_history), *(_elect_prices(bands, at, size) for at in _LEVELS))
     price = F.coalesce(*(f"{level}_price" for level in _LEVELS))
     estimate = F.coalesce(F.col("quantity") * price, *(f"{level}_charge" for level in _LEVELS))
-    scored = attach(usage.where(~is_history), *lookups)
     return scored.select(*usage.columns, or_zero(estimate).alias("estimated_sdr"))

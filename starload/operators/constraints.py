@@ -60,6 +60,14 @@ def first_broken(rules: Iterable[Rule]) -> Column:
     return F.coalesce(*(F.when(rule.broken(), rule.label) for rule in rules))
 
 
+def _block(key: str) -> Column:
+    return F.shiftright(key, 6)
+
+
+def _bit(key: str) -> Column:
+    return F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+
+
 def count_keys(
     rows: DataFrame, key: str, by: Sequence[str] = (), summing: Sequence[str] = ()
 ) -> DataFrame:
@@ -68,10 +76,9 @@ def count_keys(
     Each 64 neighbouring keys share a bit mask. Generated keys are consecutive within a file, so
     the shuffle carries a 64th of what ``count_distinct`` would move.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
     sums = [F.sum(column).alias(column) for column in summing]
-    masks = rows.groupBy(*by, F.shiftright(key, 6)).agg(
-        *named(rows=F.count("*"), mask=F.bit_or(bit)), *sums
+    masks = rows.groupBy(*by, _block(key)).agg(
+        *named(rows=F.count("*"), mask=F.bit_or(_bit(key))), *sums
     )
     return masks.groupBy(*by).agg(
         *named(rows=total("rows", "long"), distinct_keys=total(F.bit_count("mask"), "long")), *sums
@@ -83,20 +90,26 @@ def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
-def orphan_keys(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``column_name``, ``key`` and ``row_count`` of foreign keys that have no parent row.
+def key_faults(rows: DataFrame, primary_key: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of ``column_name`` and ``faults``, to be summed; none if all keys are sound.
 
-    ``parents`` maps each integer key column to a one-column frame of the keys that exist. All
-    columns are checked in one scan, and keys are counted before they are joined.
+    A fault is a repeat of a primary key, or a foreign key value that has no parent. ``parents``
+    maps each foreign key to a one-column frame of the values that exist. All keys are integers, and
+    are compared as bit masks in one scan and one small shuffle, without any join.
     """
-    pairs = [
-        F.struct(*named(column_name=F.lit(column), key=F.col(column).cast("long")))
-        for column in parents
-    ]
-    used = facts.select(F.inline(F.array(*pairs))).groupBy("column_name", "key")
-    existing = stack(
-        keys.toDF("key").withColumn("column_name", F.lit(column))
-        for column, keys in parents.items()
+    columns = [primary_key, *parents]
+    used = rows.select(F.posexplode(F.array(*columns)).alias("position", "key"), F.lit(True))
+    existing = (
+        keys.select(F.lit(columns.index(column)), "*", F.lit(False)) for column, keys in parents.items()
+    )
+    keys = stack(frame.toDF("position", "key", "is_used") for frame in (used, *existing))
+    masks = keys.groupBy("position", _block("key")).agg(
+        *named(
+            rows=F.count("*"),
+            used=F.bit_or(F.when(F.col("is_used"), _bit("key"))),
+            existing=F.bit_or(F.when(F.col("is_used"), 0).otherwise(_bit("key"))),
+        )
     )
-    counted = used.agg(F.count("*").alias("row_count"))
-    return counted.join(existing, ["column_name", "key"], "left_anti")
+    faults = F.expr("if(position = 0, rows - bit_count(used), bit_count(used & ~existing))")
+    column_name = F.get(F.lit(columns), "position")
+    return masks.select(*named(column_name=column_name, faults=faults)).where("faults > 0")

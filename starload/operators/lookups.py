@@ -4,7 +4,6 @@ A lookup never adds or drops a fact. Facts have no identity to de-duplicate by,
 is settled on the dimension's side before the join.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -16,13 +15,13 @@ from starload.functions.dates import Calendar, day_of, each_day, midnight
 from starload.functions.text import fill_null
 from starload.operators.history import History, periods_in_force
 from starload.operators.relational import literal_table, named
-from starload.session import shuffle_partitions
+from starload.operators.skew import frequent_keys
 
 # Session setting: the most rows that a lookup may send to every executor.
 BROADCAST_ROWS = "spark.starload.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-_PROFILE_FRACTION = 0.01
+_SPLITS = StructType().add("_hash", LongType()).add("_ways", IntegerType())
 
 
 @dataclass(frozen=True)
@@ -146,8 +145,9 @@ def _salted_join(facts: DataFrame, lookup: Lookup, matches: Column, profile: Dat
     The salt is the number of the input task. Unlike a hash it separates exact copies, and unlike
     a random number it is the same when a lost task is run again.
     """
-    key_hash = F.xxhash64(lookup.key.cast(lookup.members.schema["_key"].dataType))
-    frequent = F.broadcast(_frequent_keys(profile, key_hash))
+    key_hash = F.xxhash64(lookup.key.cast(lookup.members.schema["_key"].dataType.simpleString()))
+    (splits,) = frequent_keys(profile, key_hash)
+    frequent = F.broadcast(literal_table(facts.sparkSession, splits.items(), _SPLITS))
     ways = fill_null("_ways", 1)
     salted = (
         facts.withColumn("_hash", key_hash)
@@ -160,20 +160,3 @@ def _salted_join(facts: DataFrame, lookup: Lookup, matches: Column, profile: Dat
         .select(*lookup.members.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_copy"))
     )
     return salted.join(copies, matches & (F.col("_salt") == F.col("_copy")), "left")
-
-
-def _frequent_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
-    """The keys that would fill over half a task, and the number of ways to split each.
-
-    There are at most twice as many as there are tasks. The sample only steers where rows are
-    joined, never which rows are.
-    """
-    spark = facts.sparkSession
-    slots = 2 * shuffle_partitions(spark)
-    sample = facts.select(key_hash.alias("_hash")).sample(_PROFILE_FRACTION, seed=0)
-    largest = sample.rollup("_hash").count().orderBy(F.desc("count")).limit(slots + 1)
-    counts = dict(largest.collect())
-    sampled = counts.pop(None, 0)
-    splits = [(key, math.ceil(count * slots / sampled)) for key, count in counts.items()]
-    schema = StructType().add("_hash", LongType()).add("_ways", IntegerType())
-    return literal_table(spark, [(key, ways) for key, ways in splits if ways > 1], schema)

@@ -1,64 +1,30 @@
-"""Running aggregates that never put all rows of one key into one task.
+"""Running aggregates that never put a large share of the rows into one task.
 
-A window partitioned by a key sorts that key in a single task. Here each key's rows are cut into
-slices along their order. A slice is scanned on its own, starting from a carry that sums up the
-slices before it, and only the one-row summaries of a key's slices ever meet.
+A window partitioned by a key sorts that key in a single task. Here the rows are cut into slices
+along their order. A slice is scanned on its own, starting from a carry that sums up the slices
+before it, so only the one-row summaries of the slices ever meet.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starload.functions.dates import time_slice
 from starload.operators.relational import literal_table, named, stack
+from starload.operators.skew import frequent_keys
 from starload.sources.scratch import materialize
 
-# Session setting: the width of a time slice. Lower it if one key's hour is too much for a task.
+# Session setting: the width of the time slices into which a frequent key is cut.
 SLICE_SECONDS = "spark.starload.sliceSeconds"
-DEFAULT_SLICE_SECONDS = 3600
+DEFAULT_SLICE_SECONDS = 300
 
 # ``F.sum``, ``F.min`` or ``F.max``: an aggregate that can be applied to its own partial results.
 Combiner = Callable[[Column | str], Column]
 
 
-def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    slice_of: Column,
-    aggregates: Mapping[str, tuple[Combiner, Column | str]],
-    *,
-    descending: bool = False,
-) -> DataFrame:
-    """Add, per key, each aggregate over the rows up to this one, rows of equal order included.
-
-    ``slice_of`` must never fall as ``order`` rises, and ``order`` must not be null.
-    """
-    direction = F.desc_nulls_first if descending else F.asc_nulls_first
-    inputs = named(**{name: value for name, (_, value) in aggregates.items()})
-    sliced = rows.select("*", slice_of.alias("_slice"), *inputs)
-    combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
-
-    earlier_slices = (
-        Window.partitionBy(*keys)
-        .orderBy(direction("_slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carries = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*named(**combined))
-        .withColumns({name: value.over(earlier_slices) for name, value in combined.items()})
-    )
-
-    # A carry has no order of its own, so it sorts ahead of the rows of its slice.
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(direction(order))
-    return (
-        stack([sliced, carries])
-        .withColumns({name: value.over(so_far) for name, value in combined.items()})
-        .where(F.col(order).isNotNull())
-        .drop("_slice")
-    )
+def _among(column: str, values: Collection[int]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(str, values))})") if values else F.lit(False)
 
 
 def running_in_time(
@@ -69,9 +35,46 @@ def running_in_time(
     *,
     descending: bool = False,
 ) -> DataFrame:
-    """:func:`running` along a time. Group the rows by key and instant first, to merge copies."""
+    """Add, per key, each aggregate over the rows up to and including this row's non-null time.
+
+    Ordinary keys take a plain window. Frequent keys are sliced. An instant so crowded that it
+    would overload even a slice enters as one summary row, whose result its rows then look up.
+    """
+    key_hash, instant_hash = F.xxhash64(*keys), F.xxhash64(*keys, time)
+    hot_keys, crowded_instants = frequent_keys(rows, key_hash, instant_hash)
+    is_hot, is_crowded = _among("_key", hot_keys), _among("_instant", crowded_instants)
     seconds = int(rows.sparkSession.conf.get(SLICE_SECONDS, str(DEFAULT_SLICE_SECONDS)))
-    return running(rows, keys, time, time_slice(time, seconds), aggregates, descending=descending)
+    inputs = {name: value for name, (_, value) in aggregates.items()}
+    combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
+    direction = F.desc_nulls_first if descending else F.asc_nulls_first
+    marked = rows.select("*", *named(_key=key_hash, _instant=instant_hash, **inputs)).withColumn(
+        "_slice", F.when(is_hot, time_slice(time, seconds))
+    )
+
+    def accumulate(frame: DataFrame, window: WindowSpec) -> DataFrame:
+        return frame.withColumns({name: value.over(window) for name, value in combined.items()})
+
+    def summarise(wanted: Column, *by: str) -> DataFrame:
+        return marked.where(wanted).groupBy(*keys, "_slice", *by).agg(*named(**combined))
+
+    slices = Window.partitionBy(*keys).orderBy(direction("_slice"))
+    parts = [marked.where(~is_crowded).withColumn("_is_row", F.lit(True))]
+    if hot_keys:
+        # A carry has no time of its own, so it sorts ahead of the rows of its slice.
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        parts.append(accumulate(summarise(is_hot), earlier))
+    if crowded_instants:
+        parts.append(summarise(is_crowded, time).withColumn("_is_row", F.lit(False)))
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(direction(time))
+    timeline = accumulate(stack(parts), in_slice)
+
+    results = [timeline.where("_is_row")]
+    if crowded_instants:
+        instant = F.struct(*keys, time).alias("_at")
+        answers = timeline.where("NOT _is_row").select(instant, *aggregates)
+        crowds = marked.where(is_crowded).select(*rows.columns, instant)
+        results.append(crowds.join(F.broadcast(answers), "_at"))
+    return stack(result.select(*rows.columns, *aggregates) for result in results)
 
 
 def running_overall(

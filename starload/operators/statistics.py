@@ -92,7 +92,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     arrivals = (
         distinct.withColumn("_digest", digest)
         .withColumn("_arrival", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
-        .withColumn("_waited", waited)
+        .withColumn("_waited", F.when(F.col("_arrival") == 1, gap(F.lit(1))).otherwise(waited))
     )
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_records"))
     drawn = top_per_key(arrivals, strata, ["_waited", "_digest"], size, "_place")

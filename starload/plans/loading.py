@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import total
-from starload.operators.constraints import ConstraintError, count_keys, orphan_keys, repeated_keys
+from starload.operators.constraints import ConstraintError, key_faults, repeated_keys
 from starload.operators.history import History
 from starload.operators.keys import number_rows
 from starload.operators.lookups import attach
@@ -30,24 +30,20 @@ NOTHING = Contents()
 def key_violations(
     warehouse: Warehouse, table: Table, rows: DataFrame, history: History | None = None
 ) -> DataFrame:
-    """One row per key ``rule`` of the table, with the number of ``violations`` among ``rows``."""
+    """The key columns that are unsound among ``rows``, with their number of ``faults``.
 
-    def finding(rule: str, offenders: DataFrame, violations: Column) -> DataFrame:
-        return offenders.select(*named(rule=F.lit(rule), violations=violations))
-
-    surplus = F.col("rows") - F.col("distinct_keys")
-    findings = [finding("primary_key", count_keys(rows, table.key), surplus)]
-    if table.foreign_keys:
-        parents = {
-            column: warehouse.read(parent).select(parent.key)
-            for column, parent in table.foreign_keys.items()
-        }
-        orphans = orphan_keys(rows, parents)
-        findings.append(finding("foreign_keys", orphans, total("row_count", "long")))
+    Primary keys must be unique, foreign keys must exist, and a member may have one open version.
+    """
+    parents = {
+        column: warehouse.read(parent).select(parent.key)
+        for column, parent in table.foreign_keys.items()
+    }
+    faults = [key_faults(rows, table.key, parents)]
     if history:
         doubled = repeated_keys(rows.where(history.is_open()), history.natural_key)
-        findings.append(finding("one_open_version", doubled, F.count("*")))
-    return stack(findings)
+        surplus = F.col("row_count") - 1
+        faults.append(doubled.select(*named(column_name=F.lit(history.natural_key), faults=surplus)))
+    return stack(faults).groupBy("column_name").agg(F.sum("faults").alias("faults"))
 
 
 def write_checked(
@@ -63,9 +59,8 @@ def write_checked(
         }
     written = warehouse.write(table, rows, **figures)
     findings = key_violations(warehouse, table, warehouse.read(table, written.contents), history)
-    broken = {rule: violations for rule, violations in findings.collect() if violations}
-    if broken:
-        raise ConstraintError(f"rows for {table.name} break key rules: {broken}")
+    if faults := dict(findings.collect()):
+        raise ConstraintError(f"rows for {table.name} have repeated or orphaned keys: {faults}")
     return written
 
 

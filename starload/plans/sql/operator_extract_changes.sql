@@ -17,4 +17,4 @@ WITH pairs AS (
 )
 SELECT fecha_corte, id_operador, change, old_status, new_status, name_changed, country_changed
 FROM pairs JOIN (SELECT DISTINCT extract_no, fecha_corte FROM operator_sightings) USING (extract_no)
-WHERE change IS NOT NULL
+WHERE change IS NOT NULL AND extract_no > 1

@@ -75,11 +75,12 @@ def unknown_operator_causes(spark: SparkSession, source: Source) -> DataFrame:
         F.when(fill_null("nk_id_operador", "") == "", "missing")
         .when(listed_from.isNull(), "unlisted")
         .when(F.col("fecha") < listed_from, "too_early")
-        .when(~F.col("well_spelt"), "misspelt")
+        .otherwise("misspelt")
     )
+    resolved = fill_null(F.col("well_spelt") & (F.col("fecha") >= listed_from), False)
     return (
         daily.join(listed, "nk_id_operador", "left")
-        .where(cause.isNotNull())
+        .where(~resolved)
         .groupBy(*named(id_operador=fill_null("nk_id_operador", UNKNOWN_CODE), cause=cause))
         .agg(
             *named(

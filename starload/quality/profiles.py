@@ -34,7 +34,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         filled = F.when(value.isNotNull(), count)
         unclean = negative = F.lit(None).cast("long")
         if isinstance(field.dataType, StringType):
-            unclean = total(F.when(value != clean_text(value), count), "long")
+            unclean = total(F.when(value != clean_text(field.name), count), "long")
         if isinstance(field.dataType, NumericType):
             negative = total(F.when(value < 0, count), "long")
         figures = named(

@@ -131,30 +131,25 @@ def tap_daily_backlog(spark: SparkSession, source: StarSource) -> DataFrame:
 
 def tap_failure_streaks(spark: SparkSession, source: Source, min_failures: int = 3) -> DataFrame:
     """Runs of failed or rejected files to a partner, each named by the success that ends it."""
-    instants = (
-        dated_files(Sources.open(spark, source))
-        .where(was_sent() | has_failed())
-        .groupBy("id_operador", "fecha_creacion", was_sent().alias("success"))
-        .agg(*named(files=F.count("*"), sdr=F.sum("monto_total_sdr")))
-    )
     created = F.col("fecha_creacion")
     # A success comes before the failures of its own instant, so it ends only earlier streaks.
-    place = F.when(F.col("success"), created - F.expr("INTERVAL 1 MICROSECOND")).otherwise(created)
+    place = F.when(was_sent(), created - F.expr("INTERVAL 1 MICROSECOND")).otherwise(created)
+    decided = dated_files(Sources.open(spark, source)).where(was_sent() | has_failed())
     recoveries = running_in_time(
-        instants.withColumn("place", place),
+        decided.withColumn("place", place),
         ["id_operador"],
         "place",
-        {"recovered_at": (F.min, F.when(F.col("success"), created))},
+        {"recovered_at": (F.min, F.when(was_sent(), created))},
         descending=True,
     )
     figures = {
         "first_created": F.min(created),
         "last_created": F.max(created),
-        "failures": F.sum("files"),
-        "monto_total_sdr": total("sdr"),
+        "failures": F.count("*"),
+        "monto_total_sdr": total("monto_total_sdr"),
     }
     return (
-        recoveries.where(~F.col("success"))
+        recoveries.where(has_failed())
         .groupBy("id_operador", "recovered_at")
         .agg(*named(**figures))
         .where(F.col("failures") >= min_failures)
@@ -197,7 +192,7 @@ def with_next_file(usage: DataFrame, files: DataFrame, file: Column) -> DataFram
     """
     cuts = files.select("id_operador", *named(fecha_registro="fecha_creacion", _file=file))
     timeline = running_in_time(
-        stack([usage, cuts.distinct()]),
+        stack([usage, cuts]),
         ["id_operador"],
         REGISTERED,
         {"next_file": (F.min, "_file")},
@@ -210,25 +205,20 @@ def usage_billing_delay(spark: SparkSession, source: Source) -> DataFrame:
     """How long each operator's usage waits, from its arrival, for the next successfully sent file."""
     sources = Sources.open(spark, source)
     identified = F.col("id_operador").isNotNull()
-    arrivals = (
-        sources.usage()
-        .where(identified)
-        .groupBy(operator_id(), REGISTERED)
-        .agg(*named(records=F.count("*"), sdr=F.sum("monto_sdr")))
-    )
+    arrivals = sources.usage().where(identified).select(operator_id(), REGISTERED, "monto_sdr")
     files = dated_files(sources, missing_operator=None).where(identified & was_sent())
-    waiting, records = F.isnull("next_file"), F.col("records")
-    wait = seconds_between(REGISTERED, "next_file").cast("double") / 3600
+    waiting = F.isnull("next_file")
     return (
         with_next_file(arrivals, files, F.col("fecha_creacion"))
+        .withColumn("wait", seconds_between(REGISTERED, "next_file"))
         .groupBy("id_operador")
         .agg(
             *named(
-                records=F.sum(records),
-                waiting_records=total(F.when(waiting, records), "long"),
-                waiting_sdr=total(F.when(waiting, F.col("sdr"))),
-                mean_wait_hours=ratio(F.sum(wait * records), F.sum(F.when(~waiting, records))),
-                max_wait_hours=F.max(wait),
+                records=F.count("*"),
+                waiting_records=F.count_if(waiting),
+                waiting_sdr=total(F.when(waiting, F.col("monto_sdr"))),
+                mean_wait_hours=ratio(F.sum("wait"), F.count("wait") * 3600),
+                max_wait_hours=ratio(F.max("wait"), F.lit(3600)),
             )
         )
     )

@@ -1,6 +1,6 @@
 """Revenue by calendar period, country, service, partner and tariff."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import each_day, month_key
@@ -47,34 +47,40 @@ def monthly_usage_by_country_service(spark: SparkSession, source: StarSource) ->
     )
 
 
+def _periods(month: Column) -> Column:
+    """The names of the four periods that a yyyyMM month lies in; null if there is no month."""
+    year, number = F.floor(month / 100).cast("string"), month % 100
+    in_month = F.concat(year, F.lit("-"), F.lpad(number.cast("string"), 2, "0"))
+    in_quarter = F.concat(year, F.lit("-Q"), F.ceil(number / 3))
+    return F.when(month.isNotNull(), F.array(in_month, in_quarter, year, F.lit(ALL)))
+
+
 def revenue_subtotals(spark: SparkSession, source: StarSource) -> DataFrame:
     """Revenue by month, quarter, year and in all, crossed with country and type and their totals.
 
-    The sixteen groupings are made from monthly totals per operator, not from single facts.
+    An operator is counted in the first of its months within a period. Knowing each row's previous
+    month turns the distinct count into a sum, and periods are added only to the small totals.
     """
     star = Star.open(spark, source)
     totals = _by_operator_month_and_type(star, star.usage().where(F.col("fecha").isNotNull()))
-    year, month = F.expr("anio_mes div 100"), F.col("anio_mes") % 100
-    periods = F.array(
-        F.concat(year, F.lit("-"), F.lpad(month.cast("string"), 2, "0")),
-        F.concat(year, F.lit("-Q"), F.ceil(month / 3)),
-        year.cast("string"),
-        F.lit(ALL),
-    )
+    cell = ["nk_id_pais", "tipo_trafico"]
+    months = Window.partitionBy("nk_id_operador", *cell).orderBy("anio_mes")
+    records = F.sum("records").alias("records")
+    amounts = named(monto_sdr=total("monto_sdr"), monto_local_usd=total("monto_local_usd"))
+    counted_before = F.array_contains(_periods(F.col("previous")), F.col("period"))
+    newcomers = F.sum(F.when(counted_before, 0).otherwise(F.col("operators")))
     return (
         star.with_operator(totals, "nk_id_operador", "nk_id_pais")
-        .withColumn("period", F.explode(periods))
+        .groupBy("nk_id_operador", *cell, "anio_mes")
+        .agg(records, *amounts)
         .withColumn("nk_id_pais", F.explode(F.array("nk_id_pais", F.lit(ALL))))
         .withColumn("tipo_trafico", F.explode(F.array("tipo_trafico", F.lit(ALL))))
-        .groupBy("period", "nk_id_pais", "tipo_trafico")
-        .agg(
-            *named(
-                records=F.sum("records"),
-                operators=F.count_distinct("nk_id_operador"),
-                monto_sdr=total("monto_sdr"),
-                monto_local_usd=total("monto_local_usd"),
-            )
-        )
+        .withColumn("previous", F.lag("anio_mes").over(months))
+        .groupBy(*cell, "anio_mes", "previous")
+        .agg(records, F.count("*").alias("operators"), *amounts)
+        .withColumn("period", F.explode(_periods(F.col("anio_mes"))))
+        .groupBy("period", *cell)
+        .agg(records, newcomers.alias("operators"), *amounts)
     )
 
 

@@ -13,10 +13,6 @@ from starload.plans.usage import dated_usage
 from starload.sources.operational import USAGE_TIME, Source, Sources
 
 
-def _instant() -> Column:
-    return F.expr("INTERVAL 1 MICROSECOND")
-
-
 def daily_records(spark: SparkSession, source: Source) -> DataFrame:
     """Each operator's ``records`` per day. The calendar bounds the rows of any one operator."""
     usage = dated_usage(spark, source)
@@ -85,36 +81,34 @@ def usage_by_kind_of_day(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _levels(steps: DataFrame, keys: list[str]) -> DataFrame:
-    """The instants (``at``) at which something ``began``, with the ``level`` reached by then."""
-    instants = steps.groupBy(*keys, "at").agg(*named(change=F.sum("change"), began=F.sum("began")))
-    return running_in_time(instants, keys, "at", {"level": (F.sum, "change")}).where("began > 0")
-
+def _steps(up_at: Column, down_at: Column) -> Column:
+    """A generator of two rows: a ``change`` of +1 and one of -1, each ``at`` its time."""
+    return F.stack(F.lit(2), up_at, F.lit(1), down_at, F.lit(-1)).alias("at", "change")
 
-def _step(at: Column, change: int, began: int) -> Column:
-    return F.struct(*named(at=at, change=F.lit(change), began=F.lit(began)))
 
-
-def _peak() -> Column:
-    """An aggregate: the highest level, negated, and the first instant at which it is reached."""
-    return F.min(F.struct((-F.col("level")).alias("depth"), "at"))
+def _peaks(steps: DataFrame, keys: list[str], by: list, descending: bool = False) -> DataFrame:
+    """Per group of upward steps: their ``count``, the highest ``level`` and when it is first met."""
+    levels = running_in_time(steps, keys, "at", {"level": (F.sum, "change")}, descending=descending)
+    peak = F.min(F.struct((-F.col("level")).alias("depth"), "at"))
+    figures = named(count=F.count("*"), level=-peak["depth"], at=peak["at"])
+    return levels.where("change > 0").groupBy(*by).agg(*figures)
 
 
 def operator_busy_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Each operator's busiest sixty minutes of every month, starting at any record.
 
-    A record counts for the spans that start within the hour up to it. That is one step up and one
-    step down on a timeline, so the load of every span is a running sum and no pairs are formed.
+    Going back in time, a record enters the span at its own time and leaves it an hour earlier. The
+    load of every span is therefore a running sum, and no pairs of records are formed.
     """
     time = F.col(USAGE_TIME)
-    steps = F.array(_step(time - F.expr("INTERVAL 1 HOUR") + _instant(), 1, 0), _step(time, -1, 1))
-    usage = dated_usage(spark, source).select("id_operador", F.inline(steps))
-    # The records of the starting instant have just stepped down, but belong to the span.
-    spans = _levels(usage, ["id_operador"]).withColumn("level", F.col("level") + F.col("began"))
-    return spans.groupBy("id_operador", month_key("at").alias("anio_mes")).agg(
-        *named(
-            starts_at=_peak()["at"], busy_records=-_peak()["depth"], month_records=F.sum("began")
-        )
+    steps = dated_usage(spark, source).select(
+        "id_operador", _steps(time, time - F.expr("INTERVAL 1 HOUR"))
+    )
+    month = month_key("at").alias("anio_mes")
+    return _peaks(steps, ["id_operador"], ["id_operador", month], descending=True).select(
+        "id_operador",
+        "anio_mes",
+        *named(starts_at="at", busy_records="level", month_records="count"),
     )
 
 
@@ -123,20 +117,16 @@ def peak_concurrent_calls(spark: SparkSession, source: Source) -> DataFrame:
 
     A call that runs past midnight begins anew on each further day, so days are independent.
     """
-    start = F.col(USAGE_TIME)
-    calls = (
+    start, end, keys = F.col(USAGE_TIME), F.col("end"), ["id_operador", "fecha"]
+    steps = (
         dated_usage(spark, source)
         .where("service = 'PORTAL' AND quantity > 0")
         .withColumn("end", start + F.make_dt_interval(secs=F.col("quantity") * 60))
-        .withColumn("fecha", each_day("fecha", day_of(F.col("end") - _instant())))
-    )
-    steps = F.array(_step(F.greatest(start, midnight("fecha")), 1, 1), _step(F.col("end"), -1, 0))
-    keys = ["id_operador", "fecha"]
-    return (
-        _levels(calls.select(*keys, F.inline(steps)), keys)
-        .groupBy(*keys)
-        .agg(*named(calls=F.sum("began"), peak_calls=-_peak()["depth"], peak_at=_peak()["at"]))
+        .withColumn("fecha", each_day("fecha", day_of(end - F.expr("INTERVAL 1 MICROSECOND"))))
+        .select(*keys, _steps(F.greatest(start, midnight("fecha")), end))
     )
+    figures = named(calls="count", peak_calls="level", peak_at="at")
+    return _peaks(steps, keys, keys).select(*keys, *figures)
 
 
 def operator_silent_periods(spark: SparkSession, source: Source, min_days: int = 3) -> DataFrame:

@@ -20,12 +20,13 @@ from starload.sources.schemas import REGISTERED
 from starload.sources.scratch import work_folder
 from starload.sources.warehouse import Warehouse
 
-# Keep state on disk and not on the heap, and upload only its changes with each batch.
+# Keep state on disk, upload only its changes, and spend no extra read on counting its entries.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

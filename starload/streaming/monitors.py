@@ -35,6 +35,7 @@ from starload.sources.schemas import (
     TRANSMISSIONS,
     USAGE_TABLES,
 )
+from starload.sources.scratch import materialize, work_folder
 from starload.sources.tables import Table
 from starload.sources.warehouse import Target, Warehouse
 from starload.streaming.jobs import StreamJob, replay
@@ -104,14 +105,15 @@ def _add_hourly_totals(warehouse: Warehouse, batch: DataFrame) -> None:
     hour_start = midnight(USAGE_TIME) + F.make_dt_interval(hours=F.hour(USAGE_TIME))
     timely = batch.where(on_time).withColumns({"hour_start": hour_start, "records": F.lit(1)})
     keys = ["hour_start", "nk_id_pais", "service"]
-    totals = {"records": F.sum("records"), "quantity": total("quantity"), "monto_sdr": total("monto_sdr")}
-    in_parallel(
-        warehouse.spark,
-        [
-            partial(merge_totals, warehouse, HOURLY_TOTALS, attach(timely, country), keys, totals),
-            partial(warehouse.append, UNTIMELY_USAGE, batch.where(~on_time)),
-        ],
-    )
+    totals = {"records": F.sum("records"), **{name: total(name) for name in ("quantity", "monto_sdr")}}
+
+    def add_timely() -> None:
+        with work_folder(warehouse.spark) as folder:
+            hours = materialize(attach(timely, country).groupBy(*keys).agg(*named(**totals)), folder)
+            merge_totals(warehouse, HOURLY_TOTALS, hours, keys, totals)
+
+    set_apart = partial(warehouse.append, UNTIMELY_USAGE, batch.where(~on_time))
+    in_parallel(warehouse.spark, [add_timely, set_apart])
 
 
 def _first_deliveries(streams: Sources) -> DataFrame:
@@ -139,11 +141,10 @@ def _raise_alerts(warehouse: Warehouse, batch: DataFrame, limit: Decimal) -> Non
     )
     months = months_of(DAILY_CHARGES, usage)
     earlier = warehouse.read(DAILY_CHARGES, months=months).withColumn(REGISTERED, midnight(date.min))
-    arrivals = usage.groupBy(*keys, REGISTERED).agg(*named(**totals))
     so_far = {"running_records": (F.sum, "records"), "running_sdr": (F.sum, "monto_sdr")}
     moment = F.struct(*named(alerted_at=REGISTERED, records="running_records"), "running_sdr")
     alerts = (
-        running_in_time(stack([earlier, arrivals]), keys, REGISTERED, so_far)
+        running_in_time(stack([earlier, usage]), keys, REGISTERED, so_far)
         .where(F.col("running_sdr") >= limit)
         .groupBy(*keys)
         .agg(F.min(moment).alias("first"))
