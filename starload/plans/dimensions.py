@@ -16,7 +16,7 @@ from starload.functions.dates import OPEN_END, OPEN_START, day_of, midnight
 from starload.functions.text import clean_text, fill_null, recode, trim_text
 from starload.operators.constraints import fits_decimal, not_reserved, required
 from starload.operators.history import VERSION, History, fold_versions, number_versions
-from starload.operators.relational import latest_per_key, named, stack
+from starload.operators.relational import latest_per_key, named, stack, top_per_key
 from starload.plans.model import (
     DIM_OPERADOR,
     DIM_TARIFA,
@@ -117,20 +117,24 @@ def with_country(sources: Sources, operators: DataFrame) -> DataFrame:
 
 
 def reject_respelt_operators(screened: DataFrame, *within: str) -> DataFrame:
-    """Of acceptable operators whose ids are equal once cleaned, keep the smallest raw id."""
+    """Of acceptable operators whose ids are equal once cleaned, keep the smallest raw id.
+
+    Kept and rejected rows are separate branches, so Spark drops the one that a reader filters out.
+    """
     keys, raw_id = [*within, "nk_id_operador"], F.col(f"{SOURCE_ROW}.id_operador")
+    acceptable = screened.where(is_accepted())
+    kept = top_per_key(acceptable, keys, [raw_id], 1, "place").drop("place", BROKEN_RULE)
     contested = (
-        screened.where(is_accepted())
-        .groupBy(*keys)
+        acceptable.groupBy(*keys)
         .agg(*named(kept_id=F.min(raw_id), spellings=F.count("*")))
         .where("spellings > 1")
     )
-    lost = F.when(raw_id != F.col("kept_id"), "duplicate_key:nk_id_operador")
-    return (
+    rejected = (
         screened.join(contested, keys, "left")
-        .withColumn(BROKEN_RULE, F.coalesce(BROKEN_RULE, lost))
-        .select(screened.columns)
+        .where(~is_accepted() | (raw_id != F.col("kept_id")))
+        .withColumn(BROKEN_RULE, fill_null(BROKEN_RULE, "duplicate_key:nk_id_operador"))
     )
+    return stack([kept, rejected.select(screened.columns)])
 
 
 def screen_operators(extract: DataFrame, seeding: Column) -> DataFrame:

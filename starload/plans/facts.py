@@ -114,20 +114,20 @@ def screen_transmissions(log: DataFrame, clean: bool = True, default_attempts: i
     return screen(log, prepared, TRANSMISSION_RULES)
 
 
-def refreshed_on(table: Table) -> str:
-    """The name under which a warehouse records the last extract applied to a dimension."""
-    return f"{table.name}.refreshed_on"
+def last_change_of(table: Table) -> str:
+    """The name under which a warehouse notes the last day on which a dimension gained versions."""
+    return f"{table.name}.last_change_of"
 
 
 def member_lookup(warehouse: Warehouse, table: Table, key: str) -> Lookup:
     """The surrogate key of a member, in a dimension that has one row for each."""
-    if warehouse.progress(refreshed_on(table)):
+    if warehouse.progress(last_change_of(table)):
         raise ConstraintError(f"{table.name} has history, so its members must be found by version")
     members, size = warehouse.read(table), warehouse.contents(table).rows
     return lookups.by_key(F.col(key), members, table.natural_key, table.unknown(table.key), size)
 
 
-def version_lookup(warehouse: Warehouse, dimension: Dimension, key: str, time: str) -> Lookup:
+def version_lookup(warehouse: Warehouse, dimension: Dimension, key: str, time: Column | str) -> Lookup:
     """The surrogate key of the member's version that was in force on the fact's day."""
     table = dimension.table
     versions, size = warehouse.read(table), warehouse.contents(table).rows

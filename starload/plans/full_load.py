@@ -16,7 +16,7 @@ from starload.plans.facts import (
     INITIAL_TRANSMISSIONS,
     INITIAL_USAGE,
     FactRules,
-    refreshed_on,
+    last_change_of,
     with_natural_keys,
 )
 from starload.plans.loading import NOTHING, describe_tables, load_constant, load_facts, load_screened
@@ -52,7 +52,7 @@ def replace_tables(
             if stale and draft.contents(table).rows:
                 log.warning("%s is emptied, because its dimensions are replaced", table.name)
                 draft.publish({table: NOTHING, table.rejects: NOTHING})
-        with_history = filter(draft.progress, map(refreshed_on, replaced))
+        with_history = filter(draft.progress, map(last_change_of, replaced))
         draft.publish({}, dict.fromkeys(with_history))
         return run_phases(draft, job, phases, run_date)
 

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import ONE_DAY, date_from_key, date_key, key_from_date, midnight
+from starload.functions.dates import ONE_DAY, date_from_key, date_key, key_from_date
 from starload.functions.numbers import total
 from starload.operators.history import VERSION, fold_versions, number_versions
 from starload.operators.keys import Numbering, number_rows
@@ -26,7 +26,7 @@ from starload.plans.facts import (
     LATER_TRANSMISSIONS,
     LATER_USAGE,
     FactRules,
-    refreshed_on,
+    last_change_of,
     with_natural_keys,
 )
 from starload.plans.full_load import full_load
@@ -77,7 +77,7 @@ def apply_extracts(
             contents = write_checked(warehouse, table, rows, dimension.history).contents
 
     changes = _changes_per_day(delta.numbered_tally)
-    progress = {refreshed_on(table): max(changes)} if changes else {}
+    progress = {last_change_of(table): max(changes)} if changes else {}
     warehouse.publish({table: contents, table.rejects: kept_rejects + new_rejects}, progress)
     return StepReport(
         table.name,
@@ -119,7 +119,7 @@ def refresh_dimension(
 ) -> StepReport:
     """Apply the source's current rows as the extract of ``run_date``. A repeat changes nothing."""
     table = dimension.table
-    last_change = warehouse.progress(refreshed_on(table))
+    last_change = warehouse.progress(last_change_of(table))
     if last_change and run_date < date.fromisoformat(last_change):
         raise ValueError(f"{table.name} has versions from {last_change}, which is after {run_date}")
     earlier_rejects = warehouse.through(table.rejects, key_from_date(run_date - ONE_DAY))
@@ -135,7 +135,7 @@ def catch_up_dimension(
     The result is that of one refresh per extract, for the cost of a single one.
     """
     table = dimension.table
-    last_change = warehouse.progress(refreshed_on(table))
+    last_change = warehouse.progress(last_change_of(table))
     done = date.fromisoformat(last_change) if last_change else seeded_on
     pending = dimension.archive(sources).where(F.col(EXTRACT_DAY) > F.lit(done))
     screened = dimension.screen(pending, F.lit(False))
@@ -143,11 +143,11 @@ def catch_up_dimension(
     return apply_extracts(warehouse, dimension, screened, earlier_rejects)
 
 
-def after_mark(rows: DataFrame, time: str, mark: int) -> DataFrame:
-    """The rows of days after the mark, as a range that reaches the scan. Null times never pass."""
+def after_mark(sources: Sources, rules: FactRules, mark: int) -> DataFrame:
+    """The source rows of the days after the mark. Rows without a time are never among them."""
     if mark < 0:
-        return rows.where(F.col(time).isNotNull())
-    return rows.where(F.col(time) >= midnight(date_from_key(mark) + ONE_DAY))
+        return rules.extract(sources).where(F.col(rules.time).isNotNull())
+    return rules.extract(sources.timed_from(date_from_key(mark) + ONE_DAY))
 
 
 def append_facts(sources: Sources, warehouse: Warehouse, rules: FactRules) -> StepReport:
@@ -158,7 +158,7 @@ def append_facts(sources: Sources, warehouse: Warehouse, rules: FactRules) -> St
     table = rules.table
     mark = high_water_mark(warehouse, table)
     log.info("%s: loading the days after %d", table.name, mark)
-    rows = after_mark(rules.extract(sources), rules.time, mark)
+    rows = after_mark(sources, rules, mark)
     earlier_rejects = warehouse.through(table.rejects, mark)
     on_record = warehouse.contents(table.rejects).rows - earlier_rejects.rows
     if accepted(rules.screen(rows)).isEmpty() and rows.count() == on_record:
@@ -186,7 +186,7 @@ def backfill(
     sources.verify(*(name for rules in facts for name in rules.reads))
 
     def reload_days(rules: FactRules) -> StepReport:
-        rows = after_mark(rules.extract(sources), rules.time, mark)
+        rows = after_mark(sources, rules, mark)
         kept = (warehouse.through(table, mark) for table in (rules.table, rules.table.rejects))
         return load_facts(warehouse, rules, rows, *kept)
 
@@ -287,7 +287,8 @@ def warehouse_incremental_runs(
     days = sources.extract_days(*ARCHIVES)
     runs = [full_load(sources.as_of(day), warehouse, run_date=day) for day in days[:1]]
     runs += [refresh(sources.as_of(day), warehouse.reopen(), day) for day in days[1:]]
-    return run_log(warehouse, runs).select(
+    steps = run_log(warehouse, runs).where(F.col("table_name") != DIM_TIEMPO.name)
+    return steps.select(
         "run_date",
         "table_name",
         "rows_added",

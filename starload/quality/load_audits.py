@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import date_key, day_of, midnight
-from starload.functions.numbers import total
+from starload.functions.numbers import ratio, total
 from starload.functions.text import clean_text, fill_null
 from starload.operators.intervals import coverage, stretches
-from starload.operators.lookups import attach
+from starload.operators.lookups import attach, by_key
 from starload.operators.relational import named, stack
 from starload.plans.dimensions import OPERATOR, RATE, TARIFF
 from starload.plans.facts import dollar_rate_in_force, latest_sdr_rate
@@ -16,6 +16,7 @@ from starload.plans.model import CALENDAR, UNKNOWN_CODE
 from starload.plans.usage import dated
 from starload.sources.operational import USAGE_TIME, Source, Sources
 from starload.sources.schemas import REGISTERED
+from starload.sources.scratch import materialize_counted
 
 
 def usage_lost_by_mark(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,6 +58,55 @@ def usage_lost_by_mark(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def backfill_recovery_curve(spark: SparkSession, source: Source) -> DataFrame:
+    """Per service, how much usage a nightly backfill picks up for each day that it reaches back.
+
+    ``days_back`` is the number of days from a record's own day to its arrival; early records count
+    as 0. ``recovered_share`` is the share of the service's records that arrive within that many.
+    """
+    days_back = F.greatest(F.datediff(day_of(REGISTERED), "fecha"), F.lit(0)).alias("days_back")
+    feed, records, charges = Window.partitionBy("service"), F.sum("records"), F.sum("monto_sdr")
+    within = feed.orderBy("days_back")
+    return (
+        dated(Sources.open(spark, source).usage())
+        .groupBy("service", days_back)
+        .agg(*named(records=F.count("*"), monto_sdr=total("monto_sdr")))
+        .withColumns(
+            {
+                "recovered_share": ratio(records.over(within), records.over(feed)),
+                "still_missing_sdr": charges.over(feed) - charges.over(within),
+            }
+        )
+    )
+
+
+def overcount_by_natural_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """Per month, how far a report is inflated if it joins the dimensions by id and not by key.
+
+    Such a join repeats a record for every version of its operator and of its tariff.
+    """
+    sources = Sources.open(spark, source)
+    lookups = []
+    for dimension, key in ((OPERATOR, "id_operador"), (TARIFF, "id_tarifa_aplicada")):
+        member, versions = dimension.table.natural_key, f"{key}_versions"
+        counts = dimension.versions(sources).groupBy(member).agg(F.count("*").alias(versions))
+        several, size = materialize_counted(counts.where(F.col(versions) > 1))
+        lookups.append(by_key(F.col(key), several, member, {versions: 1}, size))
+    repeats = F.col("id_operador_versions") * F.col("id_tarifa_aplicada_versions")
+    return (
+        attach(dated(sources.usage()), *lookups)
+        .groupBy("anio_mes")
+        .agg(
+            *named(
+                records=F.count("*"),
+                joined_rows=F.sum(repeats),
+                monto_sdr=total("monto_sdr"),
+                joined_sdr=total(F.col("monto_sdr") * repeats),
+            )
+        )
+    )
+
+
 def unknown_operator_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Why the incremental load would send each id's usage to the unknown operator.
 

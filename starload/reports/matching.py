@@ -1,8 +1,9 @@
 """Which usage records each billing file held.
 
 Nothing in the sources says so, but files follow a pattern. A file takes the records of its
-operator that arrived since the file before it, each record once, and a file that failed may be made
-again with the same contents. The record count and amount in the log then show how well it fits.
+operator that arrived since the file before it, each record once, and is created within hours of the
+last of them. A file that failed may be made again with the same contents. The record count and the
+amount in the log then show how well a file fits.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from starload.sources.operational import Source, Sources
 from starload.sources.schemas import REGISTERED, TRANSMISSIONS
 from starload.sources.scratch import materialize
 
+# The longest time from a file's last record to its creation.
+_CLOSING_TIME = "INTERVAL 12 HOURS"
+
 
 def original_files(sources: Sources) -> DataFrame:
     """One row per file as first made. It is ``delivered`` if it, or a remake of it, was sent."""
@@ -43,7 +47,7 @@ def match_usage_to_tap_files(spark: SparkSession, source: Source) -> DataFrame:
     ``match`` is one of:
 
     * ``exact``: the file's records agree with the log in number and amount.
-    * ``approximate``: they do not, mostly because some of them lost their operator id.
+    * ``approximate``: they do not; some lost their operator id, or arrived while it was closed.
     * ``missing_file``: the next file was filled by later records, so the record's own is not logged.
     * ``not_billed_yet``: the operator has had no file since the record arrived.
     * ``no_operator``: the record names no operator.
@@ -62,15 +66,16 @@ def match_usage_to_tap_files(spark: SparkSession, source: Source) -> DataFrame:
     candidates = materialize(with_next_file(records, original_files(sources), logged))
 
     has_file = F.col("next_file").isNotNull()
+    before_closing = F.col(REGISTERED) < F.col("next_file.created") - F.expr(_CLOSING_TIME)
     counted_back = running_in_time(
         candidates.where(has_file),
         ["id_operador", "next_file"],
         REGISTERED,
-        {"from_end": (F.sum, F.lit(1))},
+        {"from_end": (F.sum, F.lit(1)), "from_closing": (F.sum, before_closing.cast("int"))},
         descending=True,
     )
     fits = F.coalesce(F.col("from_end") <= F.col("next_file.records"), has_file)
-    placed = materialize(stack([counted_back, candidates.where(~has_file)]).withColumn("fits", fits))
+    placed = stack([counted_back, candidates.where(~has_file)]).withColumn("fits", fits)
 
     file_key = F.struct("id_operador", "next_file")
     exact_files = (
@@ -79,14 +84,15 @@ def match_usage_to_tap_files(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*named(records=F.count("*"), sdr=total("monto_sdr"), is_exact=F.lit(True)))
         .where("records = file.next_file.records AND sdr = file.next_file.sdr")
     )
+    crowded_out = F.expr("NOT fits AND (is_exact OR from_closing >= next_file.records)")
     match = (
         F.when(F.coalesce(F.col("id_operador") == "", F.lit(True)), "no_operator")
         .when(~has_file, "not_billed_yet")
-        .when(~F.col("fits"), "missing_file")
+        .when(crowded_out, "missing_file")
         .when(F.col("is_exact"), "exact")
         .otherwise("approximate")
     )
-    file = F.when(F.col("fits"), F.col("next_file"))
+    file = F.when(~crowded_out, F.col("next_file"))
     size = sources.table(TRANSMISSIONS).count()
     return attach(placed, by_key(file_key, exact_files, "file", {"is_exact": False}, size)).select(
         *records.columns,

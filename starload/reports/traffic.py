@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import day_of, each_day, midnight, month_key
-from starload.functions.numbers import QUANTITY, ratio, total
+from starload.functions.numbers import QUANTITY, or_zero, ratio, total
 from starload.operators.ordered import running_in_time
 from starload.operators.relational import named, stack
-from starload.plans.calendar import calendar_attributes
+from starload.plans.calendar import calendar_attributes, calendar_days
 from starload.plans.dimensions import OPERATOR
+from starload.plans.star import Star, StarSource
 from starload.plans.usage import dated_usage
 from starload.sources.operational import USAGE_TIME, Source, Sources
+from starload.sources.scratch import materialize
 
 
 def daily_records(spark: SparkSession, source: Source) -> DataFrame:
@@ -60,6 +62,19 @@ def operator_service_mix(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def usage_calendar(spark: SparkSession, source: StarSource) -> DataFrame:
+    """The calendar from the first day with usage to the last, with each day's traffic."""
+    facts = Star.open(spark, source).usage()
+    figures = named(records=F.count("*"), monto_sdr=total("monto_sdr"))
+    daily, days = materialize(facts.groupBy("fecha").agg(*figures)), calendar_days(spark)
+    first, last = (daily.agg(bound("fecha")).scalar() for bound in (F.min, F.max))
+    return (
+        days.where(F.col("fecha").between(first, last))
+        .join(daily, "fecha", "left")
+        .select(*days.columns, *named(records=or_zero("records"), monto_sdr=or_zero("monto_sdr")))
+    )
+
+
 def usage_by_kind_of_day(spark: SparkSession, source: Source) -> DataFrame:
     """Average daily traffic of each service by weekday, with month ends set apart."""
     daily = (

@@ -9,10 +9,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# A load is many small plans: recording the Python call site of each expression would cost more
+# than running some of them, and the default cache would forget their generated code between steps.
+SESSION_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def get_session(app_name: str = "starload") -> SparkSession:
     """The running session or a new one. Master and sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,6 +1,6 @@
 """The operational tables, read with declared schemas and seen as of any day."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starload.functions.dates import ONE_DAY, midnight
+from starload.functions.dates import ONE_DAY, day_of, midnight
 from starload.operators.relational import stack
 from starload.session import in_parallel
 from starload.sources.schemas import (
@@ -20,9 +20,9 @@ from starload.sources.schemas import (
     DATA_SESSIONS,
     EVENTS,
     EXTRACT_DAY,
-    FEEDS,
     REGISTERED,
     SCHEMAS,
+    TRANSMISSIONS,
 )
 
 USAGE_TIME = "fecha_transaccion"
@@ -42,6 +42,14 @@ USAGE_FEEDS = {
     "CAMEL": UsageFeed(EVENTS, "fecha_hora_evento", None),
 }
 
+# The column that says when each feed's rows happened.
+FEED_TIMES = {feed.table: feed.time for feed in USAGE_FEEDS.values()}
+FEED_TIMES[TRANSMISSIONS] = "fecha_creacion"
+
+# A feed may be stored in partition folders of this name, by the day of that time. Spark skips no
+# Parquet row groups for a filter on a zoneless time, so this keeps incremental reads small.
+FEED_PARTITION = "dia"
+
 
 class SourceError(RuntimeError):
     """A source table cannot be reached, or lacks a column."""
@@ -80,6 +88,7 @@ class Sources:
 
     spark: SparkSession
     origin: Origin
+    first_day: date | None = None
     last_day: date | None = None
     extracts: Mapping[str, date | None] = field(default_factory=dict)
 
@@ -88,6 +97,10 @@ class Sources:
         """Sources over a Parquet folder. Ready-made sources pass through."""
         return source if isinstance(source, cls) else cls(spark, ParquetFolder(str(source)))
 
+    def timed_from(self, day: date) -> "Sources":
+        """Hide the feed rows that happened before the given day, or have no time."""
+        return replace(self, first_day=day)
+
     def registered_by(self, day: date) -> "Sources":
         """Hide the feed rows that arrived after the given day."""
         return replace(self, last_day=day)
@@ -105,9 +118,16 @@ class Sources:
             wanted = F.col(EXTRACT_DAY) == F.lit(self.extracts[name])
             return self.archive(name).where(wanted).drop(EXTRACT_DAY)
         rows = self.origin.read(self.spark, name, SCHEMAS[name])
-        if name in FEEDS and self.last_day is not None:
-            return rows.where(F.col(REGISTERED) < midnight(self.last_day + ONE_DAY))
-        return rows
+        return self._narrowed(rows, FEED_TIMES[name]) if name in FEED_TIMES else rows
+
+    def _narrowed(self, feed: DataFrame, time: str) -> DataFrame:
+        if self.first_day is not None:
+            feed = feed.where(F.col(time) >= midnight(self.first_day))
+            if FEED_PARTITION in feed.columns:
+                feed = feed.where(F.col(FEED_PARTITION) >= F.lit(self.first_day))
+        if self.last_day is not None:
+            feed = feed.where(F.col(REGISTERED) < midnight(self.last_day + ONE_DAY))
+        return feed.drop(FEED_PARTITION)
 
     def archive(self, name: str) -> DataFrame:
         """All archived extracts of a master table."""
@@ -152,5 +172,23 @@ class Sources:
         if missing:
             raise SourceError(f"{name} lacks the columns {', '.join(missing)}")
 
+    def land(self, folder: str, names: Sequence[str]) -> "Sources":
+        """Copy tables into a new Parquet folder, feeds by day, and return the copy.
+
+        A live database changes while a load runs. All steps that read the copy see the same rows.
+        """
+        self.verify(*names)
+        landed = ParquetFolder(folder)
+
+        def copy(name: str) -> None:
+            rows, partitions = self.table(name), []
+            if name in FEED_TIMES:
+                partitions = [FEED_PARTITION]
+                rows = rows.withColumn(FEED_PARTITION, day_of(FEED_TIMES[name]))
+            rows.hint("rebalance", *partitions).write.parquet(landed.path(name), None, partitions)
+
+        in_parallel(self.spark, (partial(copy, name) for name in names))
+        return Sources(self.spark, landed)
+
 
 Source = str | Sources

@@ -2,7 +2,8 @@
 
 Plain Parquet cannot replace or extend a table safely. So every load writes new folders, which no
 reader knows of, and then publishes them by adding one small, numbered manifest. A load that stops
-before that has changed nothing. One writer at a time is assumed; a second one is refused.
+before that has changed nothing. Jobs may write different tables at once; of two that change the
+same table, the later one is refused.
 """
 
 import copy
@@ -63,14 +64,43 @@ class Written(NamedTuple):
     figures: dict
 
 
+class Manifest(NamedTuple):
+    """Everything that is published: the tables, and what jobs have noted about their progress."""
+
+    version: int
+    tables: dict[str, Contents]
+    progress: dict[str, object]
+
+    @classmethod
+    def from_json(cls, text: str) -> "Manifest":
+        stored = json.loads(text)
+        tables = {
+            name: Contents(tuple(Part(*part) for part in entry.pop("parts")), **entry)
+            for name, entry in stored["tables"].items()
+        }
+        return cls(stored["version"], tables, stored["progress"])
+
+    def to_json(self) -> str:
+        return json.dumps(self._asdict(), default=asdict)
+
+
+class WriteConflict(RuntimeError):
+    """Another job has changed a table since this one read it."""
+
+
+def _changed(new: Mapping, old: Mapping) -> dict:
+    return {name: value for name, value in new.items() if value != old.get(name)}
+
+
 class Warehouse:
     """Reads and writes tables under one root, as they stood when it was opened or last changed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._lock = threading.Lock()
+        self._lock = threading.RLock()
         self._is_draft = False
+        self._manifest = Manifest(0, {}, {})
         self.reopen()
 
     @classmethod
@@ -81,26 +111,22 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse") if target is None else target)
 
     def reopen(self) -> "Warehouse":
-        """Forget everything held in memory and start again from what is published."""
-        self._version, self._tables, self._progress = 0, {}, {}
-        manifests = [name for name in self.root.names(MANIFESTS) if name.endswith(".json")]
-        if manifests:
-            manifest = json.loads(self.root.read_text(f"{MANIFESTS}/{manifests[-1]}"))
-            self._version, self._progress = manifest["version"], manifest["progress"]
-            for name, entry in manifest["tables"].items():
-                parts = tuple(Part(*part) for part in entry.pop("parts"))
-                self._tables[name] = Contents(parts, **entry)
+        """Start again from what is published, whoever published it."""
+        with self._lock:
+            names = [name for name in self.root.names(MANIFESTS) if name.endswith(".json")]
+            if names:
+                self._manifest = Manifest.from_json(self.root.read_text(f"{MANIFESTS}/{names[-1]}"))
         return self
 
     def holds(self, table: Table) -> bool:
-        return table.name in self._tables
+        return table.name in self._manifest.tables
 
     def contents(self, table: Table) -> Contents:
-        return self._tables.get(table.name, Contents())
+        return self._manifest.tables.get(table.name, Contents())
 
     def progress(self, name: str, default=None):
         """A value that a job published together with its tables, such as its last batch."""
-        return self._progress.get(name, default)
+        return self._manifest.progress.get(name, default)
 
     def read(
         self,
@@ -169,7 +195,8 @@ class Warehouse:
         self, tables: Mapping[Table, Contents], progress: Mapping[str, object] | None = None
     ) -> None:
         """Make the given contents, and the progress that goes with them, visible in one step."""
-        self._publish({table.name: contents for table, contents in tables.items()}, progress or {})
+        by_name = {table.name: contents for table, contents in tables.items()}
+        self._commit(self._manifest, by_name, progress or {})
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table's rows and return the stored ones."""
@@ -193,22 +220,28 @@ class Warehouse:
     def all_or_nothing(self) -> Iterator["Warehouse"]:
         """A draft that reads its own changes. Others see them together, if the block succeeds."""
         draft = copy.copy(self)
-        draft._is_draft = True
+        draft._is_draft, base = True, draft._manifest
         yield draft
-        self._publish(draft._tables, draft._progress)
+        self._commit(base, draft._manifest.tables, draft._manifest.progress)
 
-    def _publish(self, tables: Mapping[str, Contents], progress: Mapping[str, object]) -> None:
+    def _commit(self, base: Manifest, tables: Mapping, progress: Mapping) -> None:
+        """Add to the latest manifest what differs from ``base``, unless that has moved on too."""
+        tables, progress = _changed(tables, base.tables), _changed(progress, base.progress)
+        if not tables and not progress:
+            return
         with self._lock:
-            tables, progress = {**self._tables, **tables}, {**self._progress, **progress}
-            if (tables, progress) == (self._tables, self._progress):
-                return
-            if not self._is_draft:
-                version = self._version + 1
-                entries = {name: asdict(contents) for name, contents in tables.items()}
-                manifest = {"version": version, "tables": entries, "progress": progress}
-                self.root.create_text(f"{MANIFESTS}/{version:010d}.json", json.dumps(manifest))
-                self._version = version
-            self._tables, self._progress = tables, progress
+            latest = self._manifest
+            clashes = tables.keys() & _changed(latest.tables, base.tables)
+            clashes |= progress.keys() & _changed(latest.progress, base.progress)
+            if clashes:
+                raise WriteConflict(f"another job has changed {', '.join(sorted(clashes))}")
+            new = Manifest(latest.version + 1, latest.tables | tables, latest.progress | progress)
+            try:
+                if not self._is_draft:
+                    self.root.create_text(f"{MANIFESTS}/{new.version:010d}.json", new.to_json())
+                self._manifest = new
+            except FileExistsError:
+                self.reopen()._commit(base, tables, progress)
 
 
 Target = str | Warehouse | None

@@ -1,18 +1,29 @@
 import os
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
+from starload.session import SESSION_SETTINGS
+from starload.sources.database import Database
+from starload.sources.operational import Sources
+from starload.sources.schemas import SCHEMAS
 from starload.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import write_sources
 
+# Thousands of tiny plans run once each, so the optimising compiler would never pay for itself.
+JVM_OPTIONS = "-Xmx4g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on."""
+    os.environ.setdefault("_JAVA_OPTIONS", JVM_OPTIONS)
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
+        .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -44,6 +55,30 @@ def empty_folder(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_folder", "odd_folder"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def new_database(spark) -> Database:
+    """An empty database inside Spark's own JVM. It opens no port and writes no log."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    return new_database(spark)
+
+
+@pytest.fixture(scope="session")
+def odd_database(spark, odd_folder) -> Database:
+    filled = new_database(spark)
+    for name in SCHEMAS:
+        Sources.open(spark, odd_folder).table(name).write.jdbc(filled.url, name)
+    return filled
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -52,12 +87,15 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def change(name: str, value: object) -> None:
-        changed.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
