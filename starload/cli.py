@@ -187,7 +187,8 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in the source folder."""
-    streams, warehouse = Sources(spark, LandingFolder(args.source)), Warehouse(spark, args.warehouse)
+    streams = Sources(spark, LandingFolder(args.source))
+    warehouse = Warehouse(spark, args.warehouse)
     STREAMS[args.job].start(streams, warehouse, args.every).awaitTermination()
 
 

@@ -36,10 +36,13 @@ class Calendar:
     def days(self) -> int:
         return (self.last - self.first).days + 1
 
-    def holds(self, time: Column | str) -> Column:
-        """Whether a time lies in the range, written so that the filter reaches the scan."""
-        time = _column(time)
-        return (time >= midnight(self.first)) & (time < midnight(self.last + ONE_DAY))
+    def condition(self, time: str) -> str:
+        """SQL for whether a time lies in the range, in a form that a source can filter by."""
+        begins, ends = f"TIMESTAMP_NTZ '{self.first}'", f"TIMESTAMP_NTZ '{self.last + ONE_DAY}'"
+        return f"{time} >= {begins} AND {time} < {ends}"
+
+    def holds(self, time: str) -> Column:
+        return F.expr(self.condition(time))
 
 
 def _column(value: Column | str) -> Column:
@@ -115,6 +118,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def time_slice(time: Column | str, seconds: int) -> Column:
-    """The number of the slice of the given width that holds a time. It never falls as time rises."""
+    """The number of the slice of that width which holds a time. It never falls as time rises."""
     elapsed = (_column(time) - midnight(OPEN_START)).cast("long")
     return F.floor(elapsed / seconds)

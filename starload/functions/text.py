@@ -15,22 +15,28 @@ def fill_null(value: Column | str, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
-def trim_text(column: str, default: str | None = None) -> Column:
+def trim_text(text: Column | str, default: str | None = None) -> Column:
     """Text without white space at its ends. A blank becomes empty; only null takes the default."""
-    # Most text begins and ends in visible ASCII, and testing that is much cheaper than trimming.
-    ends = f"`{column}`", f"substring(`{column}`, -1)"
-    is_tidy = " AND ".join(f"{end} >= '!' AND {end} <= '~'" for end in ends)
-    tidy = F.expr(f"if({is_tidy}, `{column}`, NULL)")
-    trimmed = F.coalesce(tidy, F.btrim(column, F.lit(WHITE_SPACE)))
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     return trimmed if default is None else fill_null(trimmed, default)
 
 
-def clean_text(column: str, default: str | None = None) -> Column:
+def clean_text(text: Column | str, default: str | None = None) -> Column:
     """Trimmed and upper-cased text: the form in which codes and ids are compared."""
-    cleaned = F.upper(trim_text(column))
+    cleaned = F.upper(trim_text(text))
     return cleaned if default is None else fill_null(cleaned, default)
 
 
+def clean_id(column: str, default: str | None = None) -> Column:
+    """:func:`clean_text` for a column of a very large table.
+
+    Most ids begin and end in visible ASCII, and testing that costs a quarter of trimming them.
+    """
+    ends = column, f"substring({column}, -1)"
+    is_tidy = F.expr(" AND ".join(f"{end} >= '!' AND {end} <= '~'" for end in ends))
+    return F.when(is_tidy, F.upper(column)).otherwise(clean_text(column, default))
+
+
 def label_of(code: Column | str, labels: Mapping) -> Column:
     """The label of a code, or null if it has none."""
     table = F.create_map(*map(F.lit, chain.from_iterable(labels.items())))

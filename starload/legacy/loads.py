@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import OPEN_END, OPEN_START, date_key, midnight
-from starload.functions.text import clean_text, fill_null, label_of, recode
+from starload.functions.text import clean_id, clean_text, fill_null, label_of, recode
 from starload.legacy import model
 from starload.operators.constraints import fits_decimal, not_reserved, within_calendar
 from starload.operators.relational import literal_table
@@ -95,7 +95,7 @@ def screen_transmissions(log: DataFrame, run_date: date) -> DataFrame:
     prepared = {
         "fecha": time,
         "sk_fecha": date_key(time),
-        "id_operador": clean_text("id_operador"),
+        "id_operador": clean_id("id_operador"),
         "estado_envio": status_label(),
         **transmission_measures(default_attempts=1),
     }

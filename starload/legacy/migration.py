@@ -39,7 +39,7 @@ from starload.sources.warehouse import Target, Warehouse
 def compare_models_tap_totals(
     spark: SparkSession, source: Source, run_date: date = loads.DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """The operator-months whose billing files, charges or attempts differ between the two models."""
+    """The operator-months whose billing files, charges or attempts differ between the models."""
     sources = Sources.open(spark, source)
     figures = {"files": "long", "sdr": "decimal(38,4)", "attempts": "long"}
 
@@ -53,8 +53,9 @@ def compare_models_tap_totals(
 
     star = DerivedStar(sources)
     old_facts = accepted(loads.screen_transmissions(sources.table(TRANSMISSIONS), run_date))
+    old_operators = accepted(loads.screen_operators(sources))
     sides = [
-        monthly("old", old_facts, "id_operador", "fecha", accepted(loads.screen_operators(sources))),
+        monthly("old", old_facts, "id_operador", "fecha", old_operators),
         monthly("new", star.transmissions(), "sk_operador", "created", star.members(OPERATOR)),
     ]
     sums = [
@@ -107,7 +108,7 @@ def _tariff_extract(legacy: Warehouse) -> DataFrame:
 
 
 def _rekeyed(legacy: Warehouse, warehouse: Warehouse, old_fact: Table, fact: Table) -> DataFrame:
-    """Older facts pointing to the migrated members, or to the unknown one if theirs was rejected."""
+    """Older facts pointing to the migrated members, or to the unknown one for a rejected member."""
 
     def successor(key: str) -> Lookup:
         before, after = old_fact.foreign_keys[key], fact.foreign_keys[key]
@@ -139,10 +140,9 @@ def _transmission_facts(legacy: Warehouse, warehouse: Warehouse) -> DataFrame:
         _rekeyed(legacy, warehouse, old.FACT_ENVIO_TAP, new.FACT_ENVIO_TAP),
         by_key(F.col(key), statuses, key, {"estado_envio": new.UNKNOWN_NAME}, size),
     )
-    sent_on = F.when(F.col("estado_envio").isin(new.SENT, new.REJECTED), F.col("sk_fecha"))
-    return facts.withColumns(
-        {"sk_fecha_creacion": F.col("sk_fecha"), "sk_fecha_envio": sent_on.otherwise(new.UNKNOWN_KEY)}
-    )
+    day, reached_partner = F.col("sk_fecha"), F.col("estado_envio").isin(new.SENT, new.REJECTED)
+    sent_on = F.when(reached_partner, day).otherwise(new.UNKNOWN_KEY)
+    return facts.withColumns({"sk_fecha_creacion": day, "sk_fecha_envio": sent_on})
 
 
 def migrate(legacy: Warehouse, warehouse: Warehouse, rates: DataFrame | None = None) -> Run:

@@ -56,7 +56,8 @@ def _fit_circumstances(history: DataFrame) -> Column:
     """
     cells = history.groupBy(*_FEATURES, F.col("failed").cast("double").alias("label")).count()
     # One file of each outcome keeps the fit defined when the history lacks either.
-    prior = literal_table(history.sparkSession, [(0, 0, 1, 0.0, y, 1) for y in (0, 1)], cells.schema)
+    both_outcomes = [(0, 0, 1, 0.0, label, 1) for label in (0.0, 1.0)]
+    prior = literal_table(history.sparkSession, both_outcomes, cells.schema)
 
     def one_hot(column: str, values: int) -> Column:
         return F.expr(f"transform(sequence(0, {values - 1}), value -> double(value = {column}))")
@@ -79,25 +80,25 @@ def _fit_circumstances(history: DataFrame) -> Column:
 def _operator_effects(scored: DataFrame, operators: DataFrame) -> tuple[DataFrame, int]:
     """Each operator's ``effect`` with its country's, by one Newton step on the residuals."""
     expected = _probability(F.col("log_odds"))
-    evidence = scored.select(
-        "id_operador",
-        *named(excess=F.col("failed").cast("int") - expected, information=expected * (1 - expected)),
-    )
-    countries = operators.select(operator_id(), clean_text("id_pais").alias("country"))
-    excess, information = or_zero("excess"), or_zero("information")
-    per_operator, count = materialize_counted(
-        evidence.groupBy("id_operador")
-        .agg(*named(excess=F.sum("excess"), information=F.sum("information")))
-        .join(countries.groupBy("id_operador").agg(F.min("country").alias("country")), "id_operador", "full")
+    evidence = scored.groupBy("id_operador").agg(
+        *named(
+            excess=F.sum(F.col("failed").cast("int") - expected),
+            information=F.sum(expected * (1 - expected)),
+        )
     )
+    countries = operators.groupBy(operator_id()).agg(F.min(clean_text("id_pais")).alias("country"))
+    per_operator, count = materialize_counted(evidence.join(countries, "id_operador", "full"))
+
     # However many files an operator has, it is only one example of its country.
+    excess, information = or_zero("excess"), or_zero("information")
     damping = 1 + information * _OPERATOR_VARIANCE
-    country_effect = F.sum(excess / damping) / (F.sum(information / damping) + 1 / _COUNTRY_VARIANCE)
-    per_country = per_operator.groupBy("country").agg(country_effect.alias("shared"))
+    pooled = F.sum(excess / damping) / (F.sum(information / damping) + 1 / _COUNTRY_VARIANCE)
+    per_country = per_operator.groupBy("country").agg(pooled.alias("shared"))
+    of_country = by_key(F.col("country"), per_country, "country", {"shared": 0.0}, count)
+
     shared = F.col("shared")
-    own = (excess - information * shared) / (information + 1 / _OPERATOR_VARIANCE)
-    effects = attach(per_operator, by_key(F.col("country"), per_country, "country", {"shared": 0.0}, count))
-    return effects.select("id_operador", (shared + own).alias("effect")), count
+    effect = shared + (excess - information * shared) / (information + 1 / _OPERATOR_VARIANCE)
+    return attach(per_operator, of_country).select("id_operador", effect.alias("effect")), count
 
 
 def tap_failure_model(

@@ -59,8 +59,8 @@ def operator_traffic_forecast(
 
     prior = F.col("overall") * (_PRIOR_DAYS / sum(exposure.values()))
     on_weekends = (F.col("weekend") + prior) / (exposure[True] + _PRIOR_DAYS)
-    on_working_days = (F.col("overall") - F.col("weekend") + prior) / (exposure[False] + _PRIOR_DAYS)
-    level = F.when(is_weekend("fecha"), on_weekends).otherwise(on_working_days)
+    on_other_days = (F.col("overall") - F.col("weekend") + prior) / (exposure[False] + _PRIOR_DAYS)
+    level = F.when(is_weekend("fecha"), on_weekends).otherwise(on_other_days)
     offset = F.col("offset")
     return (
         operators.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

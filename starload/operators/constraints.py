@@ -1,6 +1,6 @@
 """Column rules and key checks: what a database would enforce on insert."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,10 @@ from starload.functions.dates import Calendar
 from starload.functions.numbers import total
 from starload.operators.relational import named, stack
 
+# Each 64 neighbouring values of an integer ``key`` form a block, and have one bit each in its mask.
+_BLOCK = "shiftright(key, 6)"
+_BIT = "shiftleft(1L, int(key & 63))"
+
 
 class ConstraintError(RuntimeError):
     """Rows that were about to be published break a rule of their table."""
@@ -18,54 +22,48 @@ class ConstraintError(RuntimeError):
 
 @dataclass(frozen=True)
 class Rule:
-    """A way in which the value of one column can be unfit to store."""
+    """A way in which the value of one column can be unfit to store, as a SQL condition."""
 
     kind: str
     column: str
-    test: Callable[[Column], Column]
+    broken_if: str
 
     @property
     def label(self) -> str:
         return f"{self.kind}:{self.column}"
 
-    def broken(self) -> Column:
-        return self.test(F.col(self.column))
-
 
-def not_reserved(column: str, reserved: object) -> Rule:
-    return Rule("reserved_id", column, lambda value: value == reserved)
+def not_reserved(column: str, reserved: str | int) -> Rule:
+    return Rule("reserved_id", column, f"{column} = {reserved!r}")
 
 
 def required(*columns: str) -> list[Rule]:
-    return [Rule("missing", column, F.isnull) for column in columns]
+    return [Rule("missing", column, f"{column} IS NULL") for column in columns]
 
 
 def max_length(column: str, characters: int) -> Rule:
-    return Rule("too_long", column, lambda text: F.length(text) > characters)
+    return Rule("too_long", column, f"length({column}) > {characters}")
 
 
 def fits_decimal(column: str, target: DecimalType) -> Rule:
     """The value, already rounded, has no more whole digits than the target type."""
-    limit = 10 ** (target.precision - target.scale)
-    return Rule("overflow", column, lambda value: F.abs(value) >= limit)
+    return Rule("overflow", column, f"abs({column}) >= {10 ** (target.precision - target.scale)}")
 
 
 def within_calendar(column: str, calendar: Calendar) -> Rule:
     """A time lies in the calendar. A null time passes."""
-    return Rule("off_calendar", column, lambda time: ~calendar.holds(time))
+    return Rule("off_calendar", column, f"NOT ({calendar.condition(column)})")
 
 
 def first_broken(rules: Iterable[Rule]) -> Column:
     """The label of the first rule that a row breaks, or null if it breaks none."""
-    return F.coalesce(*(F.when(rule.broken(), rule.label) for rule in rules))
-
-
-def _block(key: str) -> Column:
-    return F.shiftright(key, 6)
+    cases = " ".join(f"WHEN {rule.broken_if} THEN '{rule.label}'" for rule in rules)
+    return F.expr(f"CASE {cases} END")
 
 
-def _bit(key: str) -> Column:
-    return F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys that two or more rows hold, with their ``row_count``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
 def count_keys(
@@ -73,23 +71,20 @@ def count_keys(
 ) -> DataFrame:
     """Exact numbers of ``rows`` and ``distinct_keys`` per group, for an integer key.
 
-    Each 64 neighbouring keys share a bit mask. Generated keys are consecutive within a file, so
-    the shuffle carries a 64th of what ``count_distinct`` would move.
+    Keys are gathered in bit masks. Generated keys are consecutive within a file, so the shuffle
+    carries a 64th of what ``count_distinct`` would move.
     """
     sums = [F.sum(column).alias(column) for column in summing]
-    masks = rows.groupBy(*by, _block(key)).agg(
-        *named(rows=F.count("*"), mask=F.bit_or(_bit(key))), *sums
-    )
-    return masks.groupBy(*by).agg(
-        *named(rows=total("rows", "long"), distinct_keys=total(F.bit_count("mask"), "long")), *sums
+    counts = named(rows=total("rows", "long"), distinct_keys=total(F.bit_count("mask"), "long"))
+    return (
+        rows.withColumnRenamed(key, "key")
+        .groupBy(*by, F.expr(_BLOCK))
+        .agg(F.expr("count(*) AS rows"), F.expr(f"bit_or({_BIT}) AS mask"), *sums)
+        .groupBy(*by)
+        .agg(*counts, *sums)
     )
 
 
-def repeated_keys(rows: DataFrame, *keys: str) -> DataFrame:
-    """The keys that two or more rows hold, with their ``row_count``."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where("row_count > 1")
-
-
 def key_faults(rows: DataFrame, primary_key: str, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Rows of ``column_name`` and ``faults``, to be summed; none if all keys are sound.
 
@@ -98,18 +93,20 @@ def key_faults(rows: DataFrame, primary_key: str, parents: Mapping[str, DataFram
     are compared as bit masks in one scan and one small shuffle, without any join.
     """
     columns = [primary_key, *parents]
-    used = rows.select(F.posexplode(F.array(*columns)).alias("position", "key"), F.lit(True))
+    used = rows.selectExpr(f"posexplode(array({', '.join(columns)})) AS (position, key)")
     existing = (
-        keys.select(F.lit(columns.index(column)), "*", F.lit(False)) for column, keys in parents.items()
+        keys.selectExpr(f"{position} AS position", f"{keys.columns[0]} AS key", "true AS is_parent")
+        for position, keys in enumerate(parents.values(), start=1)
     )
-    keys = stack(frame.toDF("position", "key", "is_used") for frame in (used, *existing))
-    masks = keys.groupBy("position", _block("key")).agg(
-        *named(
-            rows=F.count("*"),
-            used=F.bit_or(F.when(F.col("is_used"), _bit("key"))),
-            existing=F.bit_or(F.when(F.col("is_used"), 0).otherwise(_bit("key"))),
+    faults = F.expr("if(position = 0, rows - bit_count(used), bit_count(used & ~existing))")
+    return (
+        stack([used.withColumn("is_parent", F.lit(False)), *existing])
+        .groupBy("position", F.expr(_BLOCK))
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr(f"bit_or(if(is_parent, 0, {_BIT})) AS used"),
+            F.expr(f"bit_or(if(is_parent, {_BIT}, 0)) AS existing"),
         )
+        .select(*named(column_name=F.get(F.lit(columns), "position"), faults=faults))
+        .where("faults > 0")
     )
-    faults = F.expr("if(position = 0, rows - bit_count(used), bit_count(used & ~existing))")
-    column_name = F.get(F.lit(columns), "position")
-    return masks.select(*named(column_name=column_name, faults=faults)).where("faults > 0")

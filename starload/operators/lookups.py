@@ -139,7 +139,9 @@ def attach(facts: DataFrame, *lookups: Lookup) -> DataFrame:
     return result
 
 
-def _salted_join(facts: DataFrame, lookup: Lookup, matches: Column, profile: DataFrame) -> DataFrame:
+def _salted_join(
+    facts: DataFrame, lookup: Lookup, matches: Column, profile: DataFrame
+) -> DataFrame:
     """A shuffle join in which frequent keys are split, and their members copied to match.
 
     The salt is the number of the input task. Unlike a hash it separates exact copies, and unlike

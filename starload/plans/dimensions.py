@@ -101,7 +101,8 @@ class Dimension:
     def _attributes(self, rows: DataFrame, *extra: str) -> DataFrame:
         # A plain cast could be moved ahead of the filter that removes the values that overflow it.
         fields = (field for field in self.table.schema if field.name != self.table.key)
-        return rows.select(*(F.col(field.name).try_cast(field.dataType) for field in fields), *extra)
+        typed = (F.col(field.name).try_cast(field.dataType) for field in fields)
+        return rows.select(*typed, *extra)
 
 
 def _validity(seeding: Column, start: Column, end: Column) -> tuple[Column, Column]:

@@ -105,8 +105,8 @@ def rows_per_day(warehouse: Warehouse) -> DataFrame:
     """Rows, distinct keys and charges per table and day. A version is dated by its start."""
 
     def keys(table: Table, day: Column, **more: str) -> DataFrame:
-        columns = named(table_name=F.lit(table.name), date_key=day.cast("int"), key=table.key, **more)
-        return warehouse.read(table).select(*columns)
+        group = named(table_name=F.lit(table.name), date_key=day.cast("int"))
+        return warehouse.read(table).select(*group, *named(key=table.key, **more))
 
     rows = stack(
         [

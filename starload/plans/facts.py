@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import date_key
 from starload.functions.numbers import or_zero
-from starload.functions.text import clean_text, fill_null
+from starload.functions.text import clean_id, fill_null
 from starload.operators import lookups
 from starload.operators.constraints import ConstraintError, within_calendar
 from starload.operators.history import number_versions
 from starload.operators.lookups import Lookup
-from starload.plans.dimensions import OPERATOR, RATE, TARIFF, Dimension
+from starload.plans.dimensions import OPERATOR, TARIFF, Dimension
 from starload.plans.model import (
     CALENDAR,
     DIM_OPERADOR,
@@ -84,7 +84,7 @@ def screen_usage(usage: DataFrame, clean: bool = True, undated: int = UNKNOWN_KE
         "service": "service",
         USAGE_TIME: USAGE_TIME,
         "sk_fecha": date_key(USAGE_TIME, undated),
-        "id_operador": clean_text("id_operador") if clean else "id_operador",
+        "id_operador": clean_id("id_operador") if clean else "id_operador",
         "id_tarifa": "id_tarifa_aplicada",
         **usage_measures(),
     }
@@ -100,8 +100,10 @@ def transmission_measures(default_attempts: int) -> dict[str, Column]:
     }
 
 
-def screen_transmissions(log: DataFrame, clean: bool = True, default_attempts: int = 0) -> DataFrame:
-    spelling = clean_text if clean else F.col
+def screen_transmissions(
+    log: DataFrame, clean: bool = True, default_attempts: int = 0
+) -> DataFrame:
+    spelling = clean_id if clean else F.col
     prepared = {
         "fecha_creacion": "fecha_creacion",
         "fecha_envio_ftp": "fecha_envio_ftp",
@@ -127,12 +129,14 @@ def member_lookup(warehouse: Warehouse, table: Table, key: str) -> Lookup:
     return lookups.by_key(F.col(key), members, table.natural_key, table.unknown(table.key), size)
 
 
-def version_lookup(warehouse: Warehouse, dimension: Dimension, key: str, time: Column | str) -> Lookup:
+def version_lookup(
+    warehouse: Warehouse, dimension: Dimension, key: str, time: Column | str
+) -> Lookup:
     """The surrogate key of the member's version that was in force on the fact's day."""
-    table = dimension.table
+    table, history = dimension.table, dimension.history
     versions, size = warehouse.read(table), warehouse.contents(table).rows
     unknown = table.unknown(table.key)
-    return lookups.by_version(F.col(key), time, versions, dimension.history, table.key, unknown, size)
+    return lookups.by_version(F.col(key), time, versions, history, table.key, unknown, size)
 
 
 def latest_sdr_rate(rates: DataFrame, value: str) -> Lookup:
@@ -184,7 +188,9 @@ INITIAL_TRANSMISSIONS = FactRules(
 LATER_TRANSMISSIONS = replace(
     INITIAL_TRANSMISSIONS,
     screen=partial(screen_transmissions, clean=False, default_attempts=1),
-    lookups=lambda warehouse: [version_lookup(warehouse, OPERATOR, "id_operador", "fecha_creacion")],
+    lookups=lambda warehouse: [
+        version_lookup(warehouse, OPERATOR, "id_operador", "fecha_creacion"),
+    ],
 )
 
 INITIAL_FACTS = (INITIAL_USAGE, INITIAL_TRANSMISSIONS)

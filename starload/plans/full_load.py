@@ -19,7 +19,13 @@ from starload.plans.facts import (
     last_change_of,
     with_natural_keys,
 )
-from starload.plans.loading import NOTHING, describe_tables, load_constant, load_facts, load_screened
+from starload.plans.loading import (
+    NOTHING,
+    describe_tables,
+    load_constant,
+    load_facts,
+    load_screened,
+)
 from starload.plans.model import DIM_TIEMPO, FACT_ENVIO_TAP, FACT_ROAMING, STAR
 from starload.plans.runs import Phase, Run, StepReport, run_phases
 from starload.plans.screening import outcome
@@ -62,7 +68,7 @@ def load_calendar(warehouse: Warehouse, table: Table = DIM_TIEMPO) -> StepReport
 
 
 def seed_dimension(warehouse: Warehouse, dimension: Dimension, extract: DataFrame) -> StepReport:
-    """Replace a dimension with the first version of each member, keyed in the order of their ids."""
+    """Replace a dimension with the first version of each member, keyed in the order of the ids."""
     history = dimension.history
     screened = dimension.screen_seed(extract)
     return load_screened(
@@ -88,7 +94,7 @@ def full_load(
         if facts:
             first[DIM_TIEMPO] = partial(load_calendar, draft)
         second = {
-            rules.table: partial(load_facts, draft, rules, rules.extract(sources)) for rules in facts
+            each.table: partial(load_facts, draft, each, each.extract(sources)) for each in facts
         }
         return [first, second]
 

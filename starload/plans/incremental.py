@@ -111,7 +111,7 @@ def _stage_changes(
 
 def _changes_per_day(tally: Counter) -> dict[str, dict[str, int]]:
     days = sorted({day for day, _ in tally})
-    return {day.isoformat(): {"new": tally[day, False], "changed": tally[day, True]} for day in days}
+    return {str(day): {"new": tally[day, False], "changed": tally[day, True]} for day in days}
 
 
 def refresh_dimension(
@@ -225,7 +225,9 @@ def stored_versions(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     return versions.select(key, natural_key, VERSION, *attributes)
 
 
-def _history(spark: SparkSession, source: Source, target: Target, dimension: Dimension) -> DataFrame:
+def _history(
+    spark: SparkSession, source: Source, target: Target, dimension: Dimension
+) -> DataFrame:
     warehouse = Warehouse.open(spark, target)
     load_from_archives(Sources.open(spark, source), warehouse, [dimension])
     return stored_versions(warehouse, dimension)
@@ -244,7 +246,9 @@ def refresh_dim_tarifa(spark: SparkSession, source: Source, target: Target = Non
     return _history(spark, source, target, TARIFF)
 
 
-def refresh_dim_tasa_cambio(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def refresh_dim_tasa_cambio(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
     """Build rate history from the archived extracts, taking each one's newest rate per pair.
 
     Rates are versioned by id, so a newer rate never ends an older one.

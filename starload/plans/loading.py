@@ -30,7 +30,7 @@ NOTHING = Contents()
 def key_violations(
     warehouse: Warehouse, table: Table, rows: DataFrame, history: History | None = None
 ) -> DataFrame:
-    """The key columns that are unsound among ``rows``, with their number of ``faults``.
+    """Rows of ``column_name`` and ``faults`` for the keys that are unsound among ``rows``.
 
     Primary keys must be unique, foreign keys must exist, and a member may have one open version.
     """
@@ -41,9 +41,9 @@ def key_violations(
     faults = [key_faults(rows, table.key, parents)]
     if history:
         doubled = repeated_keys(rows.where(history.is_open()), history.natural_key)
-        surplus = F.col("row_count") - 1
-        faults.append(doubled.select(*named(column_name=F.lit(history.natural_key), faults=surplus)))
-    return stack(faults).groupBy("column_name").agg(F.sum("faults").alias("faults"))
+        surplus = named(column_name=F.lit(history.natural_key), faults=F.col("row_count") - 1)
+        faults.append(doubled.select(*surplus))
+    return stack(faults)
 
 
 def write_checked(
@@ -59,8 +59,8 @@ def write_checked(
         }
     written = warehouse.write(table, rows, **figures)
     findings = key_violations(warehouse, table, warehouse.read(table, written.contents), history)
-    if faults := dict(findings.collect()):
-        raise ConstraintError(f"rows for {table.name} have repeated or orphaned keys: {faults}")
+    if fault := findings.first():
+        raise ConstraintError(f"{table.name}.{fault.column_name} has repeated or orphaned keys")
     return written
 
 

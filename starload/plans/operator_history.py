@@ -68,12 +68,12 @@ def operator_extract_changes(spark: SparkSession, source: Source) -> DataFrame:
         name: old.isNotNull() & new.isNotNull() & ~old[name].eqNullSafe(new[name])
         for name in ATTRIBUTES
     }
-    kind = F.when(old.isNull(), "new").when(new.isNull(), "removed").when(differs["status"], "status")
+    kind = F.when(old.isNull(), "new").when(new.isNull(), "removed")
     return changes.where(F.col(EXTRACT_DAY) > F.lit(min(days, default=OPEN_END))).select(
         EXTRACT_DAY,
         "id_operador",
         *named(
-            change=kind.otherwise("other"),
+            change=kind.when(differs["status"], "status").otherwise("other"),
             old_status=old["status"],
             new_status=new["status"],
             name_changed=differs["nombre_operador"],
@@ -92,6 +92,7 @@ def rebuild_operator_history(
     versions = (
         changes.withColumn("valid_to", fill_null(F.lead(EXTRACT_DAY).over(timeline) - 1, OPEN_END))
         .where(F.col("new").isNotNull())
-        .select("*", "new.*", *named(valid_from=EXTRACT_DAY, version_no=F.row_number().over(timeline)))
+        .withColumns({"valid_from": F.col(EXTRACT_DAY), "version_no": F.rank().over(timeline)})
+        .select("*", "new.*")
     )
     return Warehouse.open(spark, target).replace(OPERATOR_HISTORY, versions)

@@ -18,14 +18,16 @@ SOURCE_ROW = "source_row"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
-def screen(rows: DataFrame, prepared: Mapping[str, Column | str], rules: Iterable[Rule]) -> DataFrame:
+def screen(
+    rows: DataFrame, prepared: Mapping[str, Column | str], rules: Iterable[Rule]
+) -> DataFrame:
     """Compute the ``prepared`` columns from the source rows, then test them against the rules."""
     shaped = rows.select(F.struct("*").alias(SOURCE_ROW), *named(**prepared))
     return shaped.withColumn(BROKEN_RULE, first_broken(rules))
 
 
 def is_accepted() -> Column:
-    return F.col(BROKEN_RULE).isNull()
+    return F.isnull(BROKEN_RULE)
 
 
 def accepted(screened: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ class StoredStar(Star):
 
 
 class DerivedStar(Star):
-    """Natural keys stand in for the surrogate keys, and a key without a member is the unknown one."""
+    """Natural keys stand in for surrogate keys, and a key without a member is the unknown one."""
 
     def __init__(self, sources: Sources):
         self._sources = sources

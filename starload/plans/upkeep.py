@@ -54,12 +54,13 @@ def unused_folders(warehouse: Warehouse, tables: Sequence[Table]) -> list[str]:
 def integrity_faults(warehouse: Warehouse, star: Sequence[Table] = STAR) -> DataFrame:
     """Repeated and orphaned keys over the whole of a stored star. A sound one gives no rows."""
     histories = {dimension.table: dimension.history for dimension in DIMENSIONS}
-    return stack(
-        key_violations(warehouse, table, warehouse.read(table), histories.get(table)).select(
-            F.lit(table.name).alias("table_name"), "*"
-        )
-        for table in star
-    )
+
+    def faults(table: Table) -> DataFrame:
+        found = key_violations(warehouse, table, warehouse.read(table), histories.get(table))
+        return found.withColumn("table_name", F.lit(table.name))
+
+    by_column = stack(map(faults, star)).groupBy("table_name", "column_name")
+    return by_column.agg(F.sum("faults").alias("faults"))
 
 
 def summarise_rejects(warehouse: Warehouse, star: Sequence[Table] = STAR) -> DataFrame:
@@ -78,7 +79,9 @@ def summarise_rejects(warehouse: Warehouse, star: Sequence[Table] = STAR) -> Dat
     )
 
 
-def rejected_rows_by_reason(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def rejected_rows_by_reason(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
     """Load the star, then list what it left out and why: the work list for the source's owners."""
     warehouse = Warehouse.open(spark, target)
     full_load(Sources.open(spark, source), warehouse)

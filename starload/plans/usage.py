@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starload.functions.dates import day_of, month_key
-from starload.functions.text import clean_text, fill_null
+from starload.functions.text import clean_id, fill_null
 from starload.plans.facts import usage_measures
 from starload.plans.model import CALENDAR, UNKNOWN_CODE, UNKNOWN_KEY, USAGE_MEASURES
 from starload.sources.operational import USAGE_TIME, Source, Sources
@@ -19,11 +19,11 @@ STAGED_USAGE = Table(
 
 def operator_id(default: str | None = UNKNOWN_CODE) -> Column:
     """A feed row's operator id in its cleaned form."""
-    return clean_text("id_operador", default).alias("id_operador")
+    return clean_id("id_operador", default).alias("id_operador")
 
 
 def dated(usage: DataFrame) -> DataFrame:
-    """The records timed within the calendar, with their day (``fecha``) and month (``anio_mes``)."""
+    """The records timed within the calendar, with their day ``fecha`` and month ``anio_mes``."""
     return usage.where(CALENDAR.holds(USAGE_TIME)).withColumns(
         {"fecha": day_of(USAGE_TIME), "anio_mes": month_key(USAGE_TIME)}
     )
@@ -38,7 +38,7 @@ def dated_usage(
 
 
 def stage_usage(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Store the three usage feeds as one table that, unlike the facts, keeps times and source ids."""
+    """Store the usage feeds as one table that, unlike the facts, keeps times and source ids."""
     sources = Sources.open(spark, source)
     sources.verify(*USAGE_TABLES)
     staged = sources.usage().withColumns(

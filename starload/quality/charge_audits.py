@@ -54,7 +54,8 @@ def usd_conversion_audit(spark: SparkSession, source: Source) -> DataFrame:
     rates = RATE.members(Sources.open(spark, source))
     quotes = rates.where("moneda_origen = 'SDR' AND moneda_destino = 'USD'")
     wanted = dict.fromkeys(["nk_id_tasa", "factor_cambio"])
-    usage = attach(dated_usage(spark, source), as_of("fecha", quotes, "fecha_desde", wanted, CALENDAR))
+    latest_rate = as_of("fecha", quotes, "fecha_desde", wanted, CALENDAR)
+    usage = attach(dated_usage(spark, source), latest_rate)
     expected = F.col("expected")
     gap = F.abs(F.col("monto_local_usd") - expected)
     return (
@@ -85,7 +86,8 @@ def tariff_use_audit(spark: SparkSession, source: Source) -> DataFrame:
         "after_end": F.col("fecha") > F.col(TARIFF.history.end),
         "wrong_service": recode("service", SERVICE_LABELS) != F.col("tipo_trafico"),
     }
-    counts = {name: total(F.when(fault, F.col("records")), "long") for name, fault in faults.items()}
+    records = F.col("records")
+    counts = {name: total(F.when(fault, records), "long") for name, fault in faults.items()}
     return (
         TARIFF.members(sources)
         .join(daily, "nk_id_tarifa", "left")

@@ -1,11 +1,13 @@
 """Checks to run before a load: which source rows would break the warehouse's rules and keys."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import date_key, day_of
 from starload.functions.numbers import total
-from starload.functions.text import clean_text
+from starload.functions.text import clean_id, clean_text
 from starload.operators.constraints import Rule, repeated_keys
 from starload.operators.relational import named, stack
 from starload.plans.dimensions import (
@@ -17,6 +19,7 @@ from starload.plans.dimensions import (
     RATE_RULES,
     TARIFF,
     TARIFF_RULES,
+    Dimension,
 )
 from starload.plans.facts import TRANSMISSION_RULES, screen_transmissions
 from starload.plans.model import CALENDAR, FACT_ENVIO_TAP
@@ -48,7 +51,7 @@ def check_column_rules(spark: SparkSession, source: Source) -> DataFrame:
                     column_name=F.lit(rule.column),
                     rule=F.lit(rule.kind),
                     checked_rows=F.count("*"),
-                    violations=F.count_if(rule.broken()),
+                    violations=F.count_if(F.expr(rule.broken_if)),
                 )
             )
             for rule in rules
@@ -93,7 +96,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """
     sources = Sources.open(spark, source)
 
-    def counted(columns: list[tuple[str, str]], value_of) -> DataFrame:
+    def counted(columns: list[tuple[str, str]], value_of: Callable[[str], Column]) -> DataFrame:
         uses = stack(
             sources.table(table).select(
                 *named(
@@ -111,7 +114,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
             .agg(*named(row_count=F.count("*"), total_sdr=total("sdr")))
         )
 
-    def unlisted(used: DataFrame, dimension) -> DataFrame:
+    def unlisted(used: DataFrame, dimension: Dimension) -> DataFrame:
         value, natural_key = F.col("missing_value"), dimension.table.natural_key
         return (
             used.where(value != dimension.table.unknown_member[natural_key])
@@ -124,7 +127,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 
     times = [(feed.table, feed.time) for feed in USAGE_FEEDS.values()]
     times += [(TRANSMISSIONS, "fecha_creacion"), (TRANSMISSIONS, "fecha_envio_ftp")]
-    operators = counted([(table, "id_operador") for table in FEEDS], clean_text)
+    operators = counted([(table, "id_operador") for table in FEEDS], clean_id)
     tariffs = counted([(table, "id_tarifa_aplicada") for table in USAGE_TABLES], F.col)
     days = counted(times, day_off_calendar)
     return stack([unlisted(operators, OPERATOR), unlisted(tariffs, TARIFF), days])

@@ -114,9 +114,10 @@ def unknown_operator_causes(spark: SparkSession, source: Source) -> DataFrame:
     """
     sources = Sources.open(spark, source)
     cleaned = clean_text("id_operador")
+    spelling = named(nk_id_operador=cleaned, well_spelt=cleaned == F.col("id_operador"))
     daily = (
         dated(sources.usage())
-        .groupBy("fecha", *named(nk_id_operador=cleaned, well_spelt=cleaned == F.col("id_operador")))
+        .groupBy("fecha", *spelling)
         .agg(*named(records=F.count("*"), monto_sdr=F.sum("monto_sdr")))
     )
     listed = OPERATOR.versions(sources).where("version_no = 1")

@@ -60,7 +60,7 @@ def profile_fact_sources(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def repeated_usage_records(spark: SparkSession, source: Source) -> DataFrame:
-    """Records that arrived more than once. Loads keep every copy, so ``excess_sdr`` is overbilled."""
+    """Records that arrived more than once. Loads keep all copies, and overbill ``excess_sdr``."""
     usage = Sources.open(spark, source).usage()
     deliveries = named(
         copies=F.count("*"), first_registered=F.min(REGISTERED), last_registered=F.max(REGISTERED)
@@ -74,7 +74,7 @@ def repeated_usage_records(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_arrival_delay(spark: SparkSession, source: Source) -> DataFrame:
-    """Percentiles of how late records arrive, by service and month: how far a backfill must reach."""
+    """Percentiles of how late records arrive, by service and month of arrival."""
     delay = F.floor(seconds_between(USAGE_TIME, REGISTERED)).cast("long")
     fractions = [percentile / 100 for percentile in DELAY_PERCENTILES]
     delays = F.map_from_arrays(
@@ -89,7 +89,9 @@ def approx_arrival_delay(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def approx_heavy_operator_tariffs(spark: SparkSession, source: Source, one_in: int = 200) -> DataFrame:
+def approx_heavy_operator_tariffs(
+    spark: SparkSession, source: Source, one_in: int = 200
+) -> DataFrame:
     """The operator and tariff pairs that hold at least one in ``one_in`` of a feed's records."""
     tariff = fill_null("id_tarifa_aplicada", UNKNOWN_KEY).alias("id_tarifa")
     pairs = Sources.open(spark, source).usage().select("service", operator_id(), tariff)

@@ -45,7 +45,8 @@ def sketch_days(usage: DataFrame) -> DataFrame:
 def active_members(sketches: DataFrame) -> DataFrame:
     """Estimates for every day, every month and all time, per service and for all services."""
     day = F.col("fecha").cast("string")
-    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in ("operators", "tariffs")}
+    members = "operators", "tariffs"
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in members}
     return (
         sketches.withColumn("period", F.explode(F.array(day, day.substr(1, 7), F.lit("all"))))
         .withColumn("service", F.explode(F.array("service", F.lit("all"))))

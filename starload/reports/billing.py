@@ -82,7 +82,7 @@ def tap_send_lag(spark: SparkSession, source: StarSource) -> DataFrame:
 
 
 def tap_daily_backlog(spark: SparkSession, source: StarSource) -> DataFrame:
-    """Per country and day: the files created but not yet sent, their value, and the oldest one's age.
+    """Per country and day: the files created but not yet sent, their value and greatest age.
 
     Files are never repeated for each day that they wait. They enter and leave as daily totals, and
     the backlog is the running sum of those.
@@ -186,7 +186,7 @@ def usage_tap_reconciliation(spark: SparkSession, source: StarSource) -> DataFra
 
 
 def with_next_file(usage: DataFrame, files: DataFrame, file: Column) -> DataFrame:
-    """Add to usage the least ``next_file`` among its operator's files created at or after its arrival.
+    """Add ``next_file``: the least of the operator's files created from the record's arrival on.
 
     Both sides are large, so they are merged into one timeline instead of being joined.
     """
@@ -202,7 +202,7 @@ def with_next_file(usage: DataFrame, files: DataFrame, file: Column) -> DataFram
 
 
 def usage_billing_delay(spark: SparkSession, source: Source) -> DataFrame:
-    """How long each operator's usage waits, from its arrival, for the next successfully sent file."""
+    """How long each operator's usage waits, once it has arrived, for the next file that is sent."""
     sources = Sources.open(spark, source)
     identified = F.col("id_operador").isNotNull()
     arrivals = sources.usage().where(identified).select(operator_id(), REGISTERED, "monto_sdr")

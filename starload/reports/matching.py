@@ -48,7 +48,7 @@ def match_usage_to_tap_files(spark: SparkSession, source: Source) -> DataFrame:
 
     * ``exact``: the file's records agree with the log in number and amount.
     * ``approximate``: they do not; some lost their operator id, or arrived while it was closed.
-    * ``missing_file``: the next file was filled by later records, so the record's own is not logged.
+    * ``missing_file``: later records fill the next file, so the record's own is not in the log.
     * ``not_billed_yet``: the operator has had no file since the record arrived.
     * ``no_operator``: the record names no operator.
     """

@@ -18,7 +18,7 @@ from starload.sources.operational import USAGE_TIME, Source, Sources
 
 
 def tariffs_at_month_ends(spark: SparkSession, source: Source) -> DataFrame:
-    """The price list at the end of each month that the archive spans, with the price a month before."""
+    """The price list at each month end that the archive spans, with the price a month before."""
     sources, history = Sources.open(spark, source), TARIFF.history
     days = sources.extract_days(TARIFF.source) or [OPEN_START]
     further_months = (days[-1].year - days[0].year) * 12 + days[-1].month - days[0].month
@@ -42,7 +42,7 @@ def tariffs_at_month_ends(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def price_change_impact(spark: SparkSession, source: Source, days: int = 14) -> DataFrame:
-    """Each tariff's traffic and charges in the given number of days before and after a new price."""
+    """Each tariff's traffic and charges in the ``days`` before and after a change of its price."""
     sources = Sources.open(spark, source)
     change = named(
         nk_id_tarifa="nk_id_tarifa",
@@ -84,12 +84,11 @@ def charge_percentiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def charges_in_tariff_currency(spark: SparkSession, source: StarSource) -> DataFrame:
-    """Monthly charges per operator in its tariffs' currencies, each converted at its own day's rate."""
+    """Monthly charges per operator in its tariffs' currencies, each at its own day's rate."""
     star = Star.open(spark, source)
-    quotes = star.members(RATE).where("moneda_origen = 'SDR'")
-    quotes = quotes.select(
-        "nk_id_tasa", "factor_cambio", *named(moneda="moneda_destino", first_day=day_of("fecha_desde"))
-    )
+    terms = named(moneda="moneda_destino", first_day=day_of("fecha_desde"))
+    from_sdr = star.members(RATE).where("moneda_origen = 'SDR'")
+    quotes = from_sdr.select("nk_id_tasa", "factor_cambio", *terms)
     currency_day = F.struct("moneda", "fecha")
     daily_rates = (
         carry_forward(quotes, ["moneda"], "nk_id_tasa", F.lit(CALENDAR.last), "fecha")

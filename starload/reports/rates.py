@@ -24,7 +24,7 @@ def _latest_start(quotes: DataFrame) -> Column:
 
 
 def latest_rate_per_pair(spark: SparkSession, source: Source) -> DataFrame:
-    """The raw rate that a refresh takes for each pair and extract, and the new ones it passes over."""
+    """The raw rate that a refresh takes per pair and extract, and the new ones it passes over."""
     archive, day = Sources.open(spark, source).archive(RATES), F.col(EXTRACT_DAY)
     first_listed = F.min(day).over(Window.partitionBy("id_tasa"))
     is_new = (day == first_listed) & (day > archive.agg(F.min(day)).scalar())
@@ -50,7 +50,7 @@ def latest_rate_per_pair(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rate_validity_timeline(spark: SparkSession, source: Source) -> DataFrame:
-    """One timeline per pair. Each day goes to the covering rate with the highest id; gaps get -1."""
+    """One timeline per pair. A day goes to the covering rate with the highest id; gaps get -1."""
     periods = _quotes(spark, source).withColumns(
         {"last_day": day_of("fecha_hasta"), "rate": F.struct("nk_id_tasa", "factor_cambio")}
     )

@@ -114,7 +114,7 @@ def top_operators_by_country(spark: SparkSession, source: StarSource, places: in
 
 
 def operator_monthly_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """Each operator's monthly dollars against the calendar month before, and for the year so far."""
+    """Each operator's monthly dollars against the month before, and for the year so far."""
     monthly = (
         dated_usage(spark, source)
         .groupBy("id_operador", F.trunc("fecha", "month").alias("month"))

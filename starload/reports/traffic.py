@@ -43,7 +43,8 @@ def operator_service_mix(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     unknown = OPERATOR.table.unknown("nk_id_operador", "status")
-    members = stack([OPERATOR.members(Sources.open(spark, source)), OPERATOR.table.unknown_row(spark)])
+    listed = OPERATOR.members(Sources.open(spark, source))
+    members = stack([listed, OPERATOR.table.unknown_row(spark)])
     return (
         members.join(traffic, F.col("nk_id_operador") == F.col("id_operador"), "full")
         .fillna(unknown)
@@ -102,7 +103,7 @@ def _steps(up_at: Column, down_at: Column) -> Column:
 
 
 def _peaks(steps: DataFrame, keys: list[str], by: list, descending: bool = False) -> DataFrame:
-    """Per group of upward steps: their ``count``, the highest ``level`` and when it is first met."""
+    """Per group of upward steps: their ``count``, the highest ``level``, and its first time."""
     levels = running_in_time(steps, keys, "at", {"level": (F.sum, "change")}, descending=descending)
     peak = F.min(F.struct((-F.col("level")).alias("depth"), "at"))
     figures = named(count=F.count("*"), level=-peak["depth"], at=peak["at"])
@@ -145,7 +146,7 @@ def peak_concurrent_calls(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def operator_silent_periods(spark: SparkSession, source: Source, min_days: int = 3) -> DataFrame:
-    """Stretches without any usage between two of an operator's active days: outages or lost feeds."""
+    """Stretches without usage between two of an operator's active days: outages or lost feeds."""
     days = Window.partitionBy("id_operador").orderBy(F.unix_date("fecha"))
     next_active = F.lead("fecha").over(days)
     silences = daily_records(spark, source).select(

@@ -63,7 +63,10 @@ def ingest_delimited(warehouse: Warehouse, table: Table, path: str) -> DataFrame
     with work_folder(spark) as folder, warehouse.all_or_nothing() as draft:
         records = materialize(read_delimited(spark, path, table.schema), folder)
         unreadable = records.where(~is_readable).selectExpr(
-            "'unreadable' AS reason", "NULL AS column_name", "NULL AS date_key", f"{RAW_TEXT} AS record"
+            "'unreadable' AS reason",
+            "string(NULL) AS column_name",
+            "bigint(NULL) AS date_key",
+            f"{RAW_TEXT} AS record",
         )
         draft.replace(table, records.where(is_readable))
         draft.replace(table.rejects, unreadable)

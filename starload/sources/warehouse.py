@@ -37,15 +37,16 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Contents:
-    """The folders that make up a table, its row count and the highest key ever given out."""
+    """A table's folders and row count, and the highest key and date key that it ever held."""
 
     parts: tuple[Part, ...] = ()
     rows: int = 0
     last_key: int = 0
+    last_day: int = 0
 
     def __add__(self, other: "Contents") -> "Contents":
-        last_key = max(self.last_key, other.last_key)
-        return Contents(self.parts + other.parts, self.rows + other.rows, last_key)
+        highest = max(self.last_key, other.last_key), max(self.last_day, other.last_day)
+        return Contents(self.parts + other.parts, self.rows + other.rows, *highest)
 
     @property
     def months(self) -> list[int]:
@@ -149,6 +150,8 @@ class Warehouse:
     def through(self, table: Table, mark: int) -> Contents:
         """The table's contents without the rows dated after ``mark``. No file is rewritten."""
         contents, last_month = self.contents(table), mark // 100
+        if contents.last_day <= mark:
+            return contents
         later_months = [month for month in contents.months if month >= last_month]
         dropped = self.read(table, months=later_months).where(table.day_key() > mark).count()
         if not dropped:
@@ -168,7 +171,11 @@ class Warehouse:
         ``figures`` are aggregates over ``rows`` that are computed in the same pass.
         """
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        own = {"_rows": F.count("*"), "_last_key": F.max(table.key or F.lit(0))}
+        own = {"_rows": F.count("*")}
+        if table.key:
+            own["_last_key"] = F.max(table.key)
+        if table.dated_by:
+            own["_last_day"] = F.max(table.day_key())
         if table.rules:
             own["_broken"] = F.max(first_broken(table.rules))
         observation = Observation()
@@ -187,8 +194,8 @@ class Warehouse:
         seen = observation.get
         if seen.get("_broken"):
             raise ConstraintError(f"rows for {table.name} break the rule {seen['_broken']}")
-        count = seen["_rows"]
-        contents = Contents(tuple(parts) if count else (), count, max(seen["_last_key"] or 0, 0))
+        highest = (max(seen.get(name) or 0, 0) for name in ("_last_key", "_last_day"))
+        contents = Contents(tuple(parts) if seen["_rows"] else (), seen["_rows"], *highest)
         return Written(contents, {name: seen[name] for name in figures})
 
     def publish(

@@ -71,7 +71,9 @@ class StreamJob:
             self.apply(draft, batch)
             draft.publish({}, {self.last_batch: batch_id})
 
-    def start(self, streams: Sources, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, streams: Sources, warehouse: Warehouse, every: str | None = None
+    ) -> StreamingQuery:
         """Resume from the saved progress: at the given interval, or until nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (

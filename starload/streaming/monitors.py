@@ -80,7 +80,13 @@ DAILY_CHARGES = Table(
 )
 ALERTS = Table(
     "high_usage_alerts",
-    {"id_operador": TEXT, "fecha": DATE, "alerted_at": TIME, "records": LONG, "running_sdr": _MONEY},
+    {
+        "id_operador": TEXT,
+        "fecha": DATE,
+        "alerted_at": TIME,
+        "records": LONG,
+        "running_sdr": _MONEY,
+    },
 )
 BALANCES = Table(
     "unbilled_balance",
@@ -101,16 +107,17 @@ def _add_hourly_totals(warehouse: Warehouse, batch: DataFrame) -> None:
     on_time = F.coalesce(delay.between(*ON_TIME_SECONDS), F.lit(False))
     current = warehouse.read(DIM_OPERADOR).where(OPERATOR.history.is_open())
     size = warehouse.contents(DIM_OPERADOR).rows
-    country = by_key(operator_id(), current, "nk_id_operador", DIM_OPERADOR.unknown("nk_id_pais"), size)
+    unknown = DIM_OPERADOR.unknown("nk_id_pais")
+    country = by_key(operator_id(), current, "nk_id_operador", unknown, size)
     hour_start = midnight(USAGE_TIME) + F.make_dt_interval(hours=F.hour(USAGE_TIME))
     timely = batch.where(on_time).withColumns({"hour_start": hour_start, "records": F.lit(1)})
     keys = ["hour_start", "nk_id_pais", "service"]
-    totals = {"records": F.sum("records"), **{name: total(name) for name in ("quantity", "monto_sdr")}}
+    totals = {"records": F.sum("records"), **{n: total(n) for n in ("quantity", "monto_sdr")}}
+    hours = attach(timely, country).groupBy(*keys).agg(*named(**totals))
 
     def add_timely() -> None:
         with work_folder(warehouse.spark) as folder:
-            hours = materialize(attach(timely, country).groupBy(*keys).agg(*named(**totals)), folder)
-            merge_totals(warehouse, HOURLY_TOTALS, hours, keys, totals)
+            merge_totals(warehouse, HOURLY_TOTALS, materialize(hours, folder), keys, totals)
 
     set_apart = partial(warehouse.append, UNTIMELY_USAGE, batch.where(~on_time))
     in_parallel(warehouse.spark, [add_timely, set_apart])
@@ -124,10 +131,11 @@ def _first_deliveries(streams: Sources) -> DataFrame:
     watermark, because a copy may come at any time; the state has one entry per distinct record.
     """
     usage = streams.usage()
+    is_new = F.min("batch_time") == F.max("batch_time")
     return (
         usage.withColumn("batch_time", F.current_timestamp())
         .groupBy(*(name for name in usage.columns if name != REGISTERED))
-        .agg(*named(fecha_registro=F.min(REGISTERED), is_new=F.min("batch_time") == F.max("batch_time")))
+        .agg(*named(fecha_registro=F.min(REGISTERED), is_new=is_new))
         .where("is_new")
     )
 
@@ -140,7 +148,8 @@ def _raise_alerts(warehouse: Warehouse, batch: DataFrame, limit: Decimal) -> Non
         operator_id(), "fecha", REGISTERED, "monto_sdr", F.lit(1).alias("records")
     )
     months = months_of(DAILY_CHARGES, usage)
-    earlier = warehouse.read(DAILY_CHARGES, months=months).withColumn(REGISTERED, midnight(date.min))
+    stored = warehouse.read(DAILY_CHARGES, months=months)
+    earlier = stored.withColumn(REGISTERED, midnight(date.min))
     so_far = {"running_records": (F.sum, "records"), "running_sdr": (F.sum, "monto_sdr")}
     moment = F.struct(*named(alerted_at=REGISTERED, records="running_records"), "running_sdr")
     alerts = (
@@ -225,6 +234,8 @@ def stream_high_usage_alerts(
     return _replayed(spark, source, target, high_usage_alerts(limit)).read(ALERTS)
 
 
-def stream_unbilled_balance(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def stream_unbilled_balance(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
     """Each operator's usage, less what its sent billing files cover."""
     return _replayed(spark, source, target, UNBILLED_BALANCE).read(BALANCES)

@@ -9,14 +9,17 @@ from datetime import date, datetime, timedelta
 EXTRACT_DAYS = ["2024-01-15", "2024-01-16", "2024-02-01", "2024-03-10"]
 
 OPERATOR_IDS = [
-    *("HOT", "hot", " HOT", "A1", "a1 ", "B2", "\u001cc3　", "STRAßE", "straße1234", "D4"),
-    *("n/a", "", " ", "ELEVENCHARS", "𝒳𝒳𝒳𝒳𝒳𝒳", "Ｚ", "E5", "F6", "G7", "H8", 'q,"\r\nx', "\\N", "#x"),
+    *("HOT", "hot", "\u00a0HOT", "A1", "a1 ", "B2", "\u001cc3\u3000", "STRAßE", "straße1234", "D4"),
+    *("n/a", "", " ", "ELEVENCHARS", "𝒳𝒳𝒳𝒳𝒳𝒳", "Ｚ", "E5", "F6", "G7", "H8"),
+    *('q,"\r\nx', "\\N", "#x"),
 ]
-NAMES = [None, "", " ", "Alfa", "ALFA ", "Beta", "Gamma", "Delta", "ß" * 51, "x" * 100, "Desconocido"]
+NAMES = [None, "", " ", "Alfa", "ALFA ", "Beta", "Gamma", "Delta"]
+NAMES += ["ß" * 51, "x" * 100, "Desconocido"]
+COUNTRY_IDS = ["es", "ES", "gt"] * 4 + [None, "", "xx", "yy", "zz"]
 STATUSES = [None, "", "activo", " ACTIVO", "inactivo", "SUSPENDIDO", "pendiente de alta", "s" * 21]
 TYPES = [None, "", "gprs", "GPRS", " Portal", "CAMEL\t", "sms", "portal - voz", "t" * 31]
 COSTS = [None, "0", "0.10004", "0.10005", "0.1", "-0.00005", "2.5", "999999.99994", "999999.99995"]
-CURRENCIES = [None, "SDR", "SDR", "SDR", "sdr ", "USD", "USD", "USD", "EUR", "GBP", "JPY", "", "EURO"]
+CURRENCIES = [None, *["SDR"] * 3, "sdr ", *["USD"] * 3, "EUR", "GBP", "JPY", "", "EURO"]
 FACTORS = [None, "0", "-1", "1.3", "1.3000004", "1.3000005", "0.75", "150", "999999.9999995"]
 AMOUNTS = [None, "0", "0.1", "1.5", "-1.5", "-0.5", "60", "150", "-200", "200", "999999.9999"]
 SEND_STATUSES = [
@@ -27,8 +30,9 @@ DAYS = [
     *("2023-12-31", "2024-01-01", "2024-01-10", "2024-01-14", "2024-01-15", "2024-01-16"),
     *("2024-01-31", "2024-02-01", "2024-02-29", "2024-03-01", "2024-03-10", "2024-03-31"),
 ]
-CLOCKS = ["00:00", "00:00:00.000001", "01:00", "01:30", "02:00", "02:30", "23:30", "23:59:59.999999"]
-RESET_TIMES = [None, "1970-01-01", "2019-12-31 23:59:59.999999", "2020-01-01", "2031-01-01", "1899-05-05"]
+CLOCKS = "00:00 00:00:00.000001 01:00 01:30 02:00 02:30 23:30 23:59:59.999999".split()
+RESET_TIMES = [None, "1970-01-01", "2019-12-31 23:59:59.999999", "2020-01-01"]
+RESET_TIMES += ["2031-01-01", "1899-05-05"]
 DELAYS = [timedelta(hours=hours) for hours in (-1.5, -1, -0.0001, 0, 0, 0.5, 1, 24, 72, 72.5, 900)]
 
 
@@ -63,7 +67,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
             quantity = [pick(quantities)] if quantities else []
             record = (operator(), pick([*tariffs, None, 999]), time, *quantity)
             record += (pick(AMOUNTS), pick(AMOUNTS))
-            rows += [(*record, arrival + timedelta(late)) for late in pick([[0], [0], [0, 0], [0, 50]])]
+            days_late = pick([[0], [0], [0, 0], [0, 50]])
+            rows += [(*record, arrival + timedelta(late)) for late in days_late]
         return rows
 
     def transmission() -> tuple:
@@ -89,11 +94,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
             ("xx", "p" * 101, "1"),
             ("yy", "Y", "+1234567890"),
         ],
-        **master(
-            "operadores",
-            OPERATOR_IDS,
-            [one_of(NAMES), one_of(STATUSES), one_of(["es", "ES", "gt"] * 4 + [None, "", "xx", "yy", "zz"])],
-        ),
+        **master("operadores", OPERATOR_IDS, [*map(one_of, (NAMES, STATUSES, COUNTRY_IDS))]),
         **master(
             "tarifas",
             tariffs,
@@ -114,5 +115,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "byte_gprs_sv": usage(400, [None, "0", "15", "-15", "0.05", "9999999999.99"]),
         "byte_portal_sv": usage(400, [None, "0", "-1", "0.01", "30", "60", "1440", "4000.5"]),
         "byte_camel_sv": usage(200, None) + steady,
-        "byte_envio_tap_log": [row for _ in range(300) for row in [transmission()] * pick([1, 1, 2])],
+        "byte_envio_tap_log": [
+            row for _ in range(300) for row in [transmission()] * pick([1, 1, 2])
+        ],
     }

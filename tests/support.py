@@ -1,6 +1,6 @@
 """Helpers for building small source folders and comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -26,12 +26,12 @@ def _typed(value, arrow_type):
     return date.fromisoformat(value) if pa.types.is_date(arrow_type) else value
 
 
-def write_sources(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
+def write_sources(folder: Path, **tables: Iterable[tuple]) -> str:
     """Write all source tables, empty unless given. Times and decimals may be written as text."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, spark_schema in SCHEMAS.items():
         schema = to_arrow_schema(spark_schema)
-        rows = (r if isinstance(r, Mapping) else dict(zip(schema.names, r)) for r in tables.get(name, []))
+        rows = (dict(zip(schema.names, row)) for row in tables.get(name, []))
         records = [{f.name: _typed(row.get(f.name), f.type) for f in schema} for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)
@@ -53,7 +53,8 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    rounded = (round(value, 6) if isinstance(value, float) else value for value in row)
+    return [(value is None, value) for value in rounded]
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -61,7 +61,8 @@ def test_both_connections_are_checked_before_rows_move(spark, odd_database, data
 
 
 def test_a_replacement_that_the_database_refuses_leaves_the_old_rows(spark, database):
-    database.execute(spark, "CREATE TABLE ids (id BIGINT PRIMARY KEY)", "INSERT INTO ids VALUES (7)")
+    database.execute(spark, "CREATE TABLE ids (id BIGINT PRIMARY KEY)")
+    database.execute(spark, "INSERT INTO ids VALUES (7)")
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         database.replace({"ids": spark.range(2).union(spark.range(2))})
     assert rows_of(spark.read.jdbc(database.url, "ids")) == [(7,)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starload.functions import dates
 from starload.functions.numbers import or_zero, ratio
-from starload.functions.text import WHITE_SPACE, clean_text, recode, trim_text
+from starload.functions.text import WHITE_SPACE, clean_id, clean_text, recode, trim_text
 from starload.operators.relational import literal_table, named
 from starload.plans.calendar import calendar_days
 from starload.sources.schemas import TEXT, schema_of
@@ -23,10 +23,11 @@ def wall_clock(text: str):
 def test_text_is_cleaned_as_python_cleans_it(spark):
     texts = [f"{blank}a {blank}ß{blank}" for blank in WHITE_SPACE]
     texts += [f"a{blank}" for blank in WHITE_SPACE]
-    texts += ["", " ", "~~", "!", "​a﻿", "\x00", "ǆ ﬁ ŉ ı", "𝒳 "]
+    texts += ["", " ", "~~", "!", "\u200ba\ufeff", "\x00", "ǆ ﬁ ŉ ı", "𝒳 "]
     rows = literal_table(spark, zip(texts), schema_of(text=TEXT))
     result = rows.select("text", *named(trimmed=trim_text("text"), cleaned=clean_text("text")))
     assert rows_of(result) == sorted((text, text.strip(), text.strip().upper()) for text in texts)
+    assert result.where(clean_id("text") != F.col("cleaned")).isEmpty()
 
 
 def test_only_null_takes_the_default_and_unknown_codes_pass_through(spark):

@@ -48,7 +48,7 @@ FIRST = {
     "byte_envio_tap_log": [transmission("2024-01-15")],
 }
 LATER = {
-    "operadores": [("A", "Alfa", "inactivo"), ("B", "Renamed", " ACTIVO"), ("D", "Delta", "activo")],
+    "operadores": [("A", "Alfa", "inactivo"), ("B", "Bravo", " ACTIVO"), ("D", "Delta", "activo")],
     "tarifas": [
         (1, "gprs", "0.1", "SDR", "2023-01-01", "2024-01-25"),
         (2, "GPRS", "0.10004", "EUR"),
@@ -107,7 +107,8 @@ def test_refresh_versions_dimensions_and_keys_facts_to_them(loaded, later):
         (3, date(2023, 1, 1), EVE, Decimal("0.1")),
         (3, RUN_DATE, OPEN_END, Decimal("0.1001")),
     ]
-    assert [(n, end.date()) for n, _, end in versions(loaded, RATE)] == [(1, OPEN_END), (3, OPEN_END)]
+    rate_ends = [(rate, end.date()) for rate, _, end in versions(loaded, RATE)]
+    assert rate_ends == [(1, OPEN_END), (3, OPEN_END)]
     assert reports["dim_operador"].changes == {"2024-01-20": {"new": 1, "changed": 1}}
     assert (reports["dim_tarifa"].extracted, reports["dim_tarifa"].rejected) == (4, 1)
 
@@ -240,9 +241,12 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, first, warehous
 
 def test_upserts_report_their_changes_and_can_be_repeated(first, later, warehouse):
     def upsert(sources: Sources, day: int) -> tuple:
-        return tuple(upsert_tariffs(warehouse, sources.table("tarifas"), date(2024, 1, day)).values())
+        changes = upsert_tariffs(warehouse, sources.table("tarifas"), date(2024, 1, day))
+        return changes["inserted"], changes["updated"], changes["flagged"]
 
-    assert [upsert(first, 1), upsert(later, 2), upsert(first, 3)] == [(3, 0, 0), (1, 2, 0), (0, 2, 1)]
+    assert upsert(first, 1) == (3, 0, 0)
+    assert upsert(later, 2) == (1, 2, 0)
+    assert upsert(first, 3) == (0, 2, 1)
     stored = rows_of(warehouse.read(CURRENT_TARIFFS))
     assert upsert(first, 3) == (0, 0, 0)
     assert rows_of(warehouse.read(CURRENT_TARIFFS)) == stored

@@ -108,7 +108,7 @@ def test_folding_equals_applying_extracts_one_by_one(spark, sightings):
 def test_lookups_by_time(spark, settings, broadcast_rows, periods):
     settings(lookups.BROADCAST_ROWS, broadcast_rows)
     settings(SAMPLE_FRACTION, 1)
-    quotes = [(n, n, at_midnight(start), at_midnight(end)) for n, (start, end) in enumerate(periods)]
+    quotes = [(n, n, *map(at_midnight, period)) for n, period in enumerate(periods)]
     times = [datetime(2024, 1, day, 0, 0, 0, tick) for day in range(3, 32) for tick in (0, 1)]
     times += [times[9]] * 30
     rates = table(spark, quotes, latest=LONG, holding=LONG, start=TIME, end=TIME)
@@ -226,6 +226,7 @@ def test_copies_are_sampled_like_any_other_rows(spark):
     rows = spark.range(60_000).selectExpr("id % 500 AS stratum", "if(id < 20000, -1, id) AS value")
     sample = rows_of(stratified_sample(rows, ["stratum"], 20, seed=1))
     assert set(Counter(stratum for stratum, _, _ in sample).values()) == {20}
-    assert sum(value == -1 for _, value, _ in sample) / len(sample) == pytest.approx(1 / 3, abs=0.02)
+    copies = sum(value == -1 for _, value, _ in sample)
+    assert copies / len(sample) == pytest.approx(1 / 3, abs=0.02)
     assert rows_of(stratified_sample(rows.repartition(3), ["stratum"], 20, seed=1)) == sample
     assert rows_of(stratified_sample(rows, ["stratum"], 20, seed=2)) != sample

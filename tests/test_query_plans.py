@@ -33,7 +33,7 @@ def test_no_report_pairs_all_rows_or_runs_python(spark, odd_folder, plan_of, nam
 
 def test_reports_read_only_the_columns_that_they_need(spark, odd_folder, plan_of):
     plan = plan_of(top_operators_by_country(spark, odd_folder))
-    assert "ReadSchema: struct<id_operador:string,fecha_hora_evento:timestamp_ntz,monto_local" in plan
+    assert "struct<id_operador:string,fecha_hora_evento:timestamp_ntz,monto_local_usd" in plan
     assert "fecha_registro" not in plan and "tarifas" not in plan
 
 
@@ -56,11 +56,13 @@ def test_rankings_are_cut_before_the_shuffle(spark, odd_folder, plan_of):
 
 
 def test_accepted_operators_take_a_single_scan(spark, odd_folder, plan_of):
-    assert plan_of(OPERATOR.members(Sources.open(spark, odd_folder))).count("operadores.parquet") == 1
+    plan = plan_of(OPERATOR.members(Sources.open(spark, odd_folder)))
+    assert plan.count("operadores.parquet") == 1
 
 
 def test_no_dimension_is_broadcast_beyond_the_limit(spark, odd_folder, plan_of, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert "SortMergeJoin [sk_tarifa" not in plan_of(monthly_usage_by_country_service(spark, odd_folder))
+    shuffled = "SortMergeJoin [sk_tarifa"
+    assert shuffled not in plan_of(monthly_usage_by_country_service(spark, odd_folder))
     settings(BROADCAST_ROWS, 5)
-    assert "SortMergeJoin [sk_tarifa" in plan_of(monthly_usage_by_country_service(spark, odd_folder))
+    assert shuffled in plan_of(monthly_usage_by_country_service(spark, odd_folder))

@@ -50,7 +50,9 @@ def deliver(sources: Sources, landing: LandingFolder, job: StreamJob, condition)
     ],
     ids=lambda value: getattr(value, "name", None),
 )
-def test_crashes_lose_and_double_nothing(spark, odd_folder, warehouse, tmp_path, job, table, statement):
+def test_crashes_lose_and_double_nothing(
+    spark, odd_folder, warehouse, tmp_path, job, table, statement
+):
     sources, landing = Sources.open(spark, odd_folder), LandingFolder(str(tmp_path / "landing"))
     full_load(sources, warehouse, [OPERATOR], [])
     is_early = F.expr("fecha_registro < TIMESTAMP_NTZ '2024-01-15 01:00:00'")

@@ -17,7 +17,11 @@ from starload.sources.warehouse import Warehouse, WriteConflict
 from tests.support import rows_of
 
 SALES = Table(
-    "sales", {"id": LONG, "day": INT, "note": VarcharType(3)}, key="id", dated_by="day", monthly=True
+    "sales",
+    {"id": LONG, "day": INT, "note": VarcharType(3)},
+    key="id",
+    dated_by="day",
+    monthly=True,
 )
 RETURNS = replace(SALES, name="returns")
 
