@@ -23,11 +23,11 @@ from starload.plans.model import FACTS, STAR
 from starload.plans.runs import LoadError, run_log
 from starload.quality import charge_audits, checks, identities, load_audits, profiles
 from starload.reports import activity, billing, matching, prices, rates, revenue, traffic
+from starload.scratch import work_folder
 from starload.session import get_session
 from starload.sources.database import Database, export_star
 from starload.sources.operational import SourceError, Sources
 from starload.sources.schemas import ARCHIVES, COUNTRIES, FEEDS, RATES
-from starload.sources.scratch import work_folder
 from starload.sources.warehouse import Warehouse, WriteConflict
 from starload.streaming import loads, monitors
 from starload.streaming.jobs import LandingFolder
@@ -208,9 +208,10 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files of the facts, and list the folders that are no longer used."""
+    """Merge the small files that loads leave, and list the folders that are no longer used."""
     warehouse = Warehouse(spark, args.warehouse)
-    tables = [*STAR, *(table.rejects for table in STAR)]
+    streamed = monitors.FIRST_DELIVERIES, monitors.UNTIMELY_USAGE, monitors.ALERTS
+    tables = [*STAR, *(table.rejects for table in STAR), *streamed]
     for table in tables:
         upkeep.compact(warehouse, table)
     print(*upkeep.unused_folders(warehouse, tables), sep="\n")

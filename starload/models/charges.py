@@ -10,9 +10,9 @@ from starload.functions.numbers import or_zero, ratio
 from starload.operators.lookups import Lookup, attach, by_key
 from starload.operators.relational import named
 from starload.plans.usage import operator_id
+from starload.scratch import materialize_counted
 from starload.sources.operational import Source, Sources
 from starload.sources.schemas import REGISTERED
-from starload.sources.scratch import materialize_counted
 
 # The groups from which a record can take its price, from the most telling to the least.
 _LEVELS = {

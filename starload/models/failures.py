@@ -20,9 +20,9 @@ from starload.operators.lookups import attach, by_key
 from starload.operators.relational import literal_table, named, stack
 from starload.plans.usage import operator_id
 from starload.reports.billing import dated_files, has_failed, was_sent
+from starload.scratch import materialize_counted
 from starload.sources.operational import Source, Sources
 from starload.sources.schemas import OPERATORS
-from starload.sources.scratch import materialize_counted
 
 # How far countries, and operators within a country, are expected to differ in log-odds.
 _COUNTRY_VARIANCE = 0.25

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from starload.functions.dates import is_weekend
 from starload.operators.relational import named
 from starload.plans.usage import dated_usage
+from starload.scratch import materialize
 from starload.session import in_parallel
 from starload.sources.operational import USAGE_TIME, Source
-from starload.sources.scratch import materialize
 
 _NIGHT_ENDS_AT = 6
 

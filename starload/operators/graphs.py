@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.lookups import attach, by_key
 from starload.operators.relational import named, stack
-from starload.sources.scratch import materialize_counted
+from starload.scratch import materialize_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.sources.files import Folder
-from starload.sources.scratch import materialize
+from starload.files import Folder
+from starload.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a task's rows in its low 33 bits, and puts the task above.
 _ROW_BITS = 33

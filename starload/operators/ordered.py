@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starload.functions.dates import time_slice
 from starload.operators.relational import literal_table, named, stack
 from starload.operators.skew import frequent_keys
-from starload.sources.scratch import materialize
+from starload.scratch import materialize
 
 # Session setting: the width of the time slices into which a frequent key is cut.
 SLICE_SECONDS = "spark.starload.sliceSeconds"

@@ -14,9 +14,10 @@ from starload.functions.dates import date_key
 from starload.functions.numbers import MONEY
 from starload.operators.constraints import count_keys
 from starload.operators.relational import named, stack
+from starload.plans.archive_loads import INITIAL_LOAD_DAY, earliest_extracts
 from starload.plans.dimensions import DIMENSIONS
 from starload.plans.full_load import full_load
-from starload.plans.incremental import INITIAL_LOAD_DAY, earliest_extracts, refresh
+from starload.plans.incremental import refresh
 from starload.plans.loading import describe_tables
 from starload.plans.model import DIM_TARIFA, DIM_TASA_CAMBIO, FACT_ROAMING, FACTS, sdr_amount
 from starload.plans.runs import LoadError

@@ -29,8 +29,8 @@ from starload.plans.loading import (
 from starload.plans.model import DIM_TIEMPO, FACT_ENVIO_TAP, FACT_ROAMING, STAR
 from starload.plans.runs import Phase, Run, StepReport, run_phases
 from starload.plans.screening import outcome
+from starload.scratch import materialize
 from starload.sources.operational import Source, Sources
-from starload.sources.scratch import materialize
 from starload.sources.tables import Table
 from starload.sources.warehouse import Target, Warehouse
 

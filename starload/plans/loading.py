@@ -16,8 +16,8 @@ from starload.plans.facts import FactRules
 from starload.plans.model import UNKNOWN_KEY, has_unknown_key, sdr_amount
 from starload.plans.runs import StepReport
 from starload.plans.screening import BROKEN_RULE, is_accepted, rejected_record, rejects
+from starload.scratch import work_folder
 from starload.session import in_parallel
-from starload.sources.scratch import work_folder
 from starload.sources.tables import Table
 from starload.sources.warehouse import Contents, Warehouse, Written
 

@@ -56,33 +56,28 @@ CURRENT_TARIFFS = Table(
 )
 
 
-def months_of(table: Table, rows: DataFrame) -> list[int]:
-    """The monthly folders of the table into which the rows fall."""
-    return [month for (month,) in rows.select(table.month()).distinct().collect()]
-
-
 def merge_totals(
     warehouse: Warehouse,
     table: Table,
     batch: DataFrame,
     keys: Sequence[str],
     totals: Mapping[str, Column],
-    months: list[int] | None = None,
 ) -> None:
     """Add a batch to a table of totals: new keys are inserted and known ones increased.
 
     The aggregates in ``totals`` run over the stored row and the batch's rows of each key. Of a
-    monthly table, only the ``months`` that the batch touches are read and written.
+    monthly table, only the months that the batch touches are read and written.
     """
-    if table.monthly and months is None:
-        months = months_of(table, batch)
+    months = None
+    if table.monthly:
+        months = [month for (month,) in batch.select(table.month()).distinct().collect()]
     stored = warehouse.read(table, months=months).withColumn("was_stored", F.lit(True))
     merged = stack([stored, batch]).groupBy(*keys)
     rows = merged.agg(*named(**totals, was_stored=F.max("was_stored")))
     contents, figures = warehouse.write(table, rows, replaced=F.count("was_stored"))
-    if table.monthly:
-        contents = warehouse.contents(table).without(months, figures["replaced"]) + contents
-    warehouse.publish({table: contents})
+    before = warehouse.contents(table)
+    rewritten = {part for part in before.parts if months is None or part.month in months}
+    warehouse.publish({table: before.without(rewritten, figures["replaced"]) + contents})
 
 
 def merge_usage_batch(warehouse: Warehouse, batch_id: int, usage: DataFrame) -> bool:

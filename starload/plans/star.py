@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.files import Folder
 from starload.functions.dates import day_of, day_of_key, month_key
 from starload.functions.text import fill_null
 from starload.operators.lookups import attach, by_key
@@ -24,7 +25,6 @@ from starload.plans.model import (
     USAGE_MEASURES,
 )
 from starload.plans.screening import accepted
-from starload.sources.files import Folder
 from starload.sources.operational import USAGE_TIME, Source, Sources
 from starload.sources.schemas import TRANSMISSIONS
 from starload.sources.warehouse import MANIFESTS, Warehouse

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from starload.plans.loading import key_violations
 from starload.plans.model import STAR, sdr_amount
 from starload.sources.operational import Source, Sources
 from starload.sources.tables import Table
-from starload.sources.warehouse import Target, Warehouse
+from starload.sources.warehouse import Contents, Target, Warehouse
 
 
 def preview(warehouse: Warehouse, table: Table, rows: int = 15) -> DataFrame:
@@ -22,20 +23,23 @@ def preview(warehouse: Warehouse, table: Table, rows: int = 15) -> DataFrame:
     return warehouse.read(table).orderBy(table.key).limit(rows)
 
 
-def compact(warehouse: Warehouse, table: Table) -> list[int | None]:
-    """Rewrite the months that several loads have added to, each day in as few files as it needs.
+def compact(warehouse: Warehouse, table: Table) -> int:
+    """Merge the folders that loads have added to a month, and return how many there were.
 
-    Returns those months; a table that is not monthly counts as the single month ``None``.
+    Each day ends up in as few files as it needs. What was compacted before is left alone, so a row
+    is rewritten once however often this runs.
     """
     contents = warehouse.contents(table)
-    folders = Counter(part.month for part in contents.parts)
-    months = [month for month, count in folders.items() if count > 1]
-    if months:
+    added = [part for part in contents.parts if not part.compacted]
+    per_month = Counter(part.month for part in added)
+    merged = tuple(part for part in added if per_month[part.month] > 1)
+    if merged:
         by_day = [table.dated_by] if table.dated_by else []
-        rows = warehouse.read(table, months=months).hint("rebalance", *by_day)
-        rewritten = warehouse.write(table, rows).contents
-        warehouse.publish({table: contents.without(months, rewritten.rows) + rewritten})
-    return months
+        rows = warehouse.read(table, Contents(merged)).hint("rebalance", *by_day)
+        new = warehouse.write(table, rows).contents
+        new = replace(new, parts=tuple(part._replace(compacted=True) for part in new.parts))
+        warehouse.publish({table: contents.without(set(merged), new.rows) + new})
+    return len(merged)
 
 
 def unused_folders(warehouse: Warehouse, tables: Sequence[Table]) -> list[str]:

@@ -14,9 +14,9 @@ from starload.operators.statistics import stratified_sample
 from starload.plans.dimensions import RATE, TARIFF
 from starload.plans.model import CALENDAR, SERVICE_LABELS
 from starload.plans.usage import dated, dated_usage, operator_id
+from starload.scratch import materialize_counted
 from starload.sources.operational import USAGE_TIME, Source, Sources
 from starload.sources.schemas import REGISTERED
-from starload.sources.scratch import materialize_counted
 
 # Differences up to this amount are put down to rounding.
 TOLERANCE = Decimal("0.01")

@@ -7,9 +7,9 @@ from starload.functions.text import clean_text
 from starload.operators.graphs import connected_components
 from starload.operators.lookups import attach, by_key
 from starload.operators.relational import named
+from starload.scratch import materialize_counted
 from starload.sources.operational import Source, Sources
 from starload.sources.schemas import OPERATORS
-from starload.sources.scratch import materialize_counted
 
 
 def operator_identity_groups(spark: SparkSession, source: Source) -> DataFrame:

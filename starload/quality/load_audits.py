@@ -14,9 +14,9 @@ from starload.plans.facts import dollar_rate_in_force, latest_sdr_rate
 from starload.plans.loading import EMPTY_MARK
 from starload.plans.model import CALENDAR, UNKNOWN_CODE
 from starload.plans.usage import dated
+from starload.scratch import materialize_counted
 from starload.sources.operational import USAGE_TIME, Source, Sources
 from starload.sources.schemas import REGISTERED
-from starload.sources.scratch import materialize_counted
 
 
 def usage_lost_by_mark(spark: SparkSession, source: Source) -> DataFrame:

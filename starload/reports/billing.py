@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.functions.dates import OPEN_END, each_day, month_key, seconds_between
+from starload.functions.dates import OPEN_END, month_key, seconds_between
 from starload.functions.numbers import MONEY, ratio, total
 from starload.functions.text import clean_text, fill_null
 from starload.operators.ordered import running_in_time
@@ -99,34 +99,31 @@ def tap_daily_backlog(spark: SparkSession, source: StarSource) -> DataFrame:
         F.struct(*named(day="created", files=files, sdr=sdr, leaves="leaves")),
         F.struct(*named(day="leaves", files=-files, sdr=-sdr, leaves=F.lit(None))),
     )
-    timeline = Window.partitionBy("nk_id_pais").orderBy("day")
-    horizon = facts.agg(F.max("created")).scalar()
+    older = Window.partitionBy("nk_id_pais").orderBy("day")
     days = (
         star.with_operator(per_operator, "nk_id_pais")
         .select("nk_id_pais", F.inline(moves))
         .groupBy("nk_id_pais", "day")
         .agg(*named(files=F.sum(files), sdr=F.sum(sdr), leaves=F.max("leaves")))
-        .withColumn(
-            "older_leave", F.max("leaves").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        )
+        .withColumn("all_leave", F.max("leaves").over(older))
+        .withColumn("since", F.greatest("day", F.lag("all_leave").over(older)))
+        .withColumn("until", F.least(F.col("all_leave") - 1, facts.agg(F.max("created")).scalar()))
     )
     # A day's files are the oldest from when all older ones have left until the last of them does.
-    as_oldest = each_day(F.greatest("day", "older_leave"), "until")
-    oldest = (
-        days.where(F.col("leaves").isNotNull())
-        .withColumn("until", F.least(F.col("leaves") - 1, horizon))
-        .select("nk_id_pais", *named(oldest="day"), as_oldest.alias("day"))
-    )
-    backlog = stack([days, oldest]).select(
+    # Each row yields those days, and also itself, without a day to show, to carry its totals.
+    as_oldest = F.expr("if(since <= until, sequence(since, until), array())")
+    carries_totals = F.isnull("shown")
+    so_far = Window.partitionBy("nk_id_pais").orderBy(F.coalesce("shown", "day"))
+    backlog = days.withColumn("shown", F.explode(F.concat(as_oldest, F.lit([None])))).select(
         "nk_id_pais",
         *named(
-            fecha="day",
-            open_files=F.sum(files).over(timeline),
-            open_sdr=F.sum(sdr).over(timeline).cast(MONEY),
-            oldest_age_days=F.datediff("day", "oldest"),
+            fecha="shown",
+            open_files=F.sum(F.when(carries_totals, files)).over(so_far),
+            open_sdr=F.sum(F.when(carries_totals, sdr)).over(so_far).cast(MONEY),
+            oldest_age_days=F.datediff("shown", "day"),
         ),
     )
-    return backlog.where(F.col("oldest_age_days").isNotNull())
+    return backlog.where(F.col("fecha").isNotNull())
 
 
 def tap_failure_streaks(spark: SparkSession, source: Source, min_failures: int = 3) -> DataFrame:

@@ -15,9 +15,9 @@ from starload.operators.ordered import running_in_time
 from starload.operators.relational import named, stack
 from starload.plans.usage import operator_id
 from starload.reports.billing import dated_files, has_failed, was_sent, with_next_file
+from starload.scratch import materialize
 from starload.sources.operational import Source, Sources
 from starload.sources.schemas import REGISTERED, TRANSMISSIONS
-from starload.sources.scratch import materialize
 
 # The longest time from a file's last record to its creation.
 _CLOSING_TIME = "INTERVAL 12 HOURS"

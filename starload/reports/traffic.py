@@ -11,8 +11,8 @@ from starload.plans.calendar import calendar_attributes, calendar_days
 from starload.plans.dimensions import OPERATOR
 from starload.plans.star import Star, StarSource
 from starload.plans.usage import dated_usage
+from starload.scratch import materialize
 from starload.sources.operational import USAGE_TIME, Source, Sources
-from starload.sources.scratch import materialize
 
 
 def daily_records(spark: SparkSession, source: Source) -> DataFrame:

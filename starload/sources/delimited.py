@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from starload.scratch import materialize, work_folder
 from starload.sources.schemas import TEXT
-from starload.sources.scratch import materialize, work_folder
 from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse
 

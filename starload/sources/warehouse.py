@@ -18,10 +18,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starload.files import Folder
 from starload.operators.constraints import ConstraintError, first_broken
 from starload.operators.relational import literal_table, named, stack
-from starload.sources.files import Folder
-from starload.sources.scratch import new_folder
+from starload.scratch import new_folder
 from starload.sources.tables import Table
 
 MANIFESTS = "manifests"
@@ -33,6 +33,7 @@ class Part(NamedTuple):
     folder: str
     month: int | None = None
     through: int | None = None
+    compacted: bool = False
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,10 @@ class Contents:
     def months(self) -> list[int]:
         return sorted({part.month for part in self.parts if part.month is not None})
 
-    def without(self, months: Collection[int], rows: int) -> "Contents":
-        """What is left when the given months, which hold that many rows, are taken out."""
-        parts = tuple(part for part in self.parts if part.month not in months)
-        return replace(self, parts=parts, rows=self.rows - rows)
+    def without(self, parts: Collection[Part], rows: int) -> "Contents":
+        """What is left when the given parts, which hold that many rows, are taken out."""
+        others = tuple(part for part in self.parts if part not in parts)
+        return replace(self, parts=others, rows=self.rows - rows)
 
 
 class Written(NamedTuple):
@@ -89,6 +90,10 @@ class WriteConflict(RuntimeError):
     """Another job has changed a table since this one read it."""
 
 
+def _manifest_file(version: int) -> str:
+    return f"{MANIFESTS}/{version:010d}.json"
+
+
 def _changed(new: Mapping, old: Mapping) -> dict:
     return {name: value for name, value in new.items() if value != old.get(name)}
 
@@ -114,9 +119,14 @@ class Warehouse:
     def reopen(self) -> "Warehouse":
         """Start again from what is published, whoever published it."""
         with self._lock:
-            names = [name for name in self.root.names(MANIFESTS) if name.endswith(".json")]
-            if names:
-                self._manifest = Manifest.from_json(self.root.read_text(f"{MANIFESTS}/{names[-1]}"))
+            version = self._manifest.version
+            if not version:
+                names = (name.removesuffix(".json") for name in self.root.names(MANIFESTS))
+                version = max(map(int, filter(str.isdigit, names)), default=0)
+            while self.root.exists(_manifest_file(version + 1)):
+                version += 1
+            if version:
+                self._manifest = Manifest.from_json(self.root.read_text(_manifest_file(version)))
         return self
 
     def holds(self, table: Table) -> bool:
@@ -245,7 +255,7 @@ class Warehouse:
             new = Manifest(latest.version + 1, latest.tables | tables, latest.progress | progress)
             try:
                 if not self._is_draft:
-                    self.root.create_text(f"{MANIFESTS}/{new.version:010d}.json", new.to_json())
+                    self.root.create_text(_manifest_file(new.version), new.to_json())
                 self._manifest = new
             except FileExistsError:
                 self.reopen()._commit(base, tables, progress)

@@ -1,8 +1,9 @@
 """Streaming jobs that write to the warehouse exactly once, and replaying history through them."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from itertools import pairwise
 
@@ -11,15 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starload.functions.dates import day_of
+from starload.functions.dates import ONE_DAY, day_of
 from starload.operators.relational import stack
-from starload.plans.runs import LoadError
-from starload.session import in_parallel
+from starload.plans.runs import LoadError, StepReport
+from starload.scratch import work_folder
+from starload.session import in_parallel, session_settings, shuffle_partitions
 from starload.sources.operational import ParquetFolder, Sources
 from starload.sources.schemas import REGISTERED
-from starload.sources.scratch import work_folder
 from starload.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+_ROWS_PER_PARTITION = 1_000_000
+
 # Keep state on disk, upload only its changes, and spend no extra read on counting its entries.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,7 +59,7 @@ class StreamJob:
     name: str
     reads: tuple[str, ...]
     rows: Callable[[Sources], DataFrame]
-    apply: Callable[[Warehouse, DataFrame], object]
+    apply: Callable[[Warehouse, DataFrame], StepReport | None]
     output_mode: str = "append"
     arrival: str = REGISTERED
 
@@ -68,13 +73,24 @@ class StreamJob:
             batch.write.format("noop").mode("append").save()
             return
         with warehouse.all_or_nothing() as draft:
-            self.apply(draft, batch)
+            report = self.apply(draft, batch)
             draft.publish({}, {self.last_batch: batch_id})
+        log.info("%s: batch %d is stored. %s", self.name, batch_id, report or "")
 
     def start(
-        self, streams: Sources, warehouse: Warehouse, every: str | None = None
+        self,
+        streams: Sources,
+        warehouse: Warehouse,
+        every: str | None = None,
+        partitions: int | None = None,
     ) -> StreamingQuery:
-        """Resume from the saved progress: at the given interval, or until nothing is left."""
+        """Resume from the saved progress: at the given interval, or until nothing is left.
+
+        The first start fixes the number of ``partitions``, by default the session's, for good.
+        """
+        spark = streams.spark
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        settings["spark.sql.shuffle.partitions"] = partitions or shuffle_partitions(spark)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.rows(streams)
@@ -83,21 +99,18 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(partial(self.apply_once, warehouse))
         )
-        with _default_settings(streams.spark, _STATE_SETTINGS):
+        # A query keeps the settings that it started with.
+        with session_settings(spark, settings):
             return writer.start()
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query keeps those that it started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _even_cuts(rows_per_day: Sequence[tuple[date, int]], spans: int) -> list[date]:
+    """The first days of spans that hold about as many rows each, and the day after the last."""
+    first_days, seen, total = {}, 0, sum(rows for _, rows in rows_per_day)
+    for day, rows in rows_per_day:
+        first_days.setdefault(seen * spans // total, day)
+        seen += rows
+    return [*first_days.values(), *(day + ONE_DAY for day, _ in rows_per_day[-1:])]
 
 
 def replay(job: StreamJob, sources: Sources, warehouse: Warehouse, deliveries: int = 3) -> None:
@@ -111,22 +124,20 @@ def replay(job: StreamJob, sources: Sources, warehouse: Warehouse, deliveries: i
     spark, arrival = sources.spark, F.col(job.arrival)
     tables = {name: sources.table(name) for name in job.reads}
     arrivals = stack(rows.select(arrival) for rows in tables.values())
-    bounds = (F.unix_date(day_of(bound(arrival))) for bound in (F.min, F.max))
-    ((first, last),) = arrivals.agg(*bounds).collect()
-    if first is None:
-        return
-    cuts = sorted({first + (last + 1 - first) * n // deliveries for n in range(deliveries + 1)})
+    rows_per_day = sorted(arrivals.groupBy(day_of(arrival)).count().collect())
+    needed = sum(rows for _, rows in rows_per_day) // _ROWS_PER_PARTITION
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
 
     with work_folder(spark) as folder:
         landing = LandingFolder(folder.path)
 
-        def deliver(name: str, span: tuple[int, int]) -> None:
+        def deliver(name: str, span: tuple[date, date]) -> None:
             rows = tables[name]
             as_arrival = rows.schema[job.arrival].dataType
-            begins, ends = (F.date_from_unix_date(F.lit(day)).cast(as_arrival) for day in span)
+            begins, ends = (F.lit(day).cast(as_arrival) for day in span)
             delivery = rows.where((arrival >= begins) & (arrival < ends))
             delivery.write.mode("append").parquet(landing.path(name))
 
-        for span in pairwise(cuts):
+        for span in pairwise(_even_cuts(rows_per_day, deliveries)):
             in_parallel(spark, (partial(deliver, name, span) for name in tables))
-            job.start(Sources(spark, landing), warehouse).awaitTermination()
+            job.start(Sources(spark, landing), warehouse, partitions=partitions).awaitTermination()

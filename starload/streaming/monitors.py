@@ -1,10 +1,10 @@
 """Live totals, alerts and de-duplication of the feeds.
 
-Totals are kept in warehouse tables, to which each batch adds its own sums. Sums are taken in the
-input tasks first, so an operator with a third of the traffic still sends only one row per task.
+What readers need is kept in warehouse tables, to which each batch adds its own sums. What only the
+job needs, and grows with the usage, is kept in Spark's state store, where a batch touches only its
+own keys. Either way sums are taken in the input tasks first, so no operator is a hot key.
 """
 
-from datetime import date
 from decimal import Decimal
 from functools import partial
 
@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starload.functions.dates import midnight, seconds_between
-from starload.functions.numbers import total
+from starload.functions.numbers import or_zero, total
 from starload.functions.text import clean_text
 from starload.operators.lookups import attach, by_key
 from starload.operators.ordered import running_in_time
 from starload.operators.relational import named, stack
 from starload.plans.dimensions import OPERATOR
 from starload.plans.full_load import full_load
-from starload.plans.merges import merge_totals, months_of
+from starload.plans.merges import merge_totals
 from starload.plans.model import DIM_OPERADOR, SENT
 from starload.plans.usage import dated, operator_id
+from starload.scratch import materialize, materialize_counted, work_folder
 from starload.session import in_parallel
 from starload.sources.operational import USAGE_TIME, Source, Sources
 from starload.sources.schemas import (
@@ -35,7 +36,6 @@ from starload.sources.schemas import (
     TRANSMISSIONS,
     USAGE_TABLES,
 )
-from starload.sources.scratch import materialize, work_folder
 from starload.sources.tables import Table
 from starload.sources.warehouse import Target, Warehouse
 from starload.streaming.jobs import StreamJob, replay
@@ -45,6 +45,7 @@ ON_TIME_SECONDS = (-3600, 72 * 3600)
 
 DAILY_LIMIT_SDR = Decimal(200)
 
+_OPERATOR_DAY = ["id_operador", "fecha"]
 _MONEY = DecimalType(38, 4)
 _RAW_USAGE = {
     "service": TEXT,
@@ -72,12 +73,6 @@ HOURLY_TOTALS = Table(
     dated_by="hour_start",
     monthly=True,
 )
-DAILY_CHARGES = Table(
-    "daily_charges",
-    {"id_operador": TEXT, "fecha": DATE, "records": LONG, "monto_sdr": _MONEY},
-    dated_by="fecha",
-    monthly=True,
-)
 ALERTS = Table(
     "high_usage_alerts",
     {
@@ -140,32 +135,53 @@ def _first_deliveries(streams: Sources) -> DataFrame:
     )
 
 
-def _raise_alerts(warehouse: Warehouse, batch: DataFrame, limit: Decimal) -> None:
-    """Walk each operator-day through the batch, starting from its stored total."""
-    keys = ["id_operador", "fecha"]
-    totals = {"records": F.sum("records"), "monto_sdr": total("monto_sdr")}
-    usage = dated(batch).select(
-        operator_id(), "fecha", REGISTERED, "monto_sdr", F.lit(1).alias("records")
+def _charges_and_totals(streams: Sources) -> DataFrame:
+    """Each batch's records, and the new running totals of the operator-days that they touch."""
+    charges = dated(streams.usage()).select(
+        operator_id(), "fecha", REGISTERED, or_zero("monto_sdr").alias("sdr")
     )
-    months = months_of(DAILY_CHARGES, usage)
-    stored = warehouse.read(DAILY_CHARGES, months=months)
-    earlier = stored.withColumn(REGISTERED, midnight(date.min))
-    so_far = {"running_records": (F.sum, "records"), "running_sdr": (F.sum, "monto_sdr")}
-    moment = F.struct(*named(alerted_at=REGISTERED, records="running_records"), "running_sdr")
-    alerts = (
-        running_in_time(stack([earlier, usage]), keys, REGISTERED, so_far)
-        .where(F.col("running_sdr") >= limit)
-        .groupBy(*keys)
-        .agg(F.min(moment).alias("first"))
-        .join(warehouse.read(ALERTS), keys, "left_anti")
-        .select(*keys, "first.*")
+    totals = named(total_records=F.count("*"), total_sdr=F.sum("sdr"))
+    return stack([charges.groupBy(*_OPERATOR_DAY).agg(*totals), charges])
+
+
+def _raise_alerts(warehouse: Warehouse, batch: DataFrame, limit: Decimal) -> None:
+    """Only operator-days that can first reach the limit in this batch are put in order."""
+    operator_day = F.struct(*_OPERATOR_DAY)
+    opening = {
+        "earlier_records": F.max("total_records") - F.count("sdr"),
+        "earlier_sdr": F.max("total_sdr") - F.sum("sdr"),
+    }
+    without_credits = F.max("total_sdr") - F.sum(F.least("sdr", F.lit(0)))
+    with work_folder(warehouse.spark) as folder:
+        rows = materialize(batch, folder)
+        at_risk, count = materialize_counted(
+            rows.groupBy(*_OPERATOR_DAY)
+            .agg(*named(**opening, at_most=without_credits))
+            .where(F.col("at_most") >= limit)
+            .join(warehouse.read(ALERTS), _OPERATOR_DAY, "left_anti")
+            .select(operator_day.alias("operator_day"), *opening),
+            folder,
+        )
+        if count:
+            earlier = by_key(operator_day, at_risk, "operator_day", dict.fromkeys(opening), count)
+            charges = attach(rows.dropna(subset="sdr"), earlier).dropna(subset="earlier_sdr")
+            warehouse.append(ALERTS, _first_crossings(charges, limit))
+
+
+def _first_crossings(charges: DataFrame, limit: Decimal) -> DataFrame:
+    in_batch = {"batch_records": (F.sum, F.lit(1)), "batch_sdr": (F.sum, "sdr")}
+    moment = named(
+        alerted_at=REGISTERED,
+        records=F.col("earlier_records") + F.col("batch_records"),
+        running_sdr=F.col("earlier_sdr") + F.col("batch_sdr"),
     )
-    in_parallel(
-        warehouse.spark,
-        [
-            partial(warehouse.append, ALERTS, alerts),
-            partial(merge_totals, warehouse, DAILY_CHARGES, usage, keys, totals, months),
-        ],
+    return (
+        running_in_time(charges, _OPERATOR_DAY, REGISTERED, in_batch)
+        .withColumn("moment", F.struct(*moment))
+        .where(F.col("moment.running_sdr") >= limit)
+        .groupBy(*_OPERATOR_DAY)
+        .agg(F.min("moment").alias("first"))
+        .select(*_OPERATOR_DAY, "first.*")
     )
 
 
@@ -193,7 +209,7 @@ def _add_to_balances(warehouse: Warehouse, batch: DataFrame) -> None:
 def high_usage_alerts(limit: Decimal = DAILY_LIMIT_SDR) -> StreamJob:
     """The alert job. Its batches must follow the order of arrival, and not split an instant."""
     apply = partial(_raise_alerts, limit=limit)
-    return StreamJob("high_usage_alerts", USAGE_TABLES, Sources.usage, apply)
+    return StreamJob("high_usage_alerts", USAGE_TABLES, _charges_and_totals, apply, "update")
 
 
 HOURLY_USAGE = StreamJob("hourly_usage", USAGE_TABLES, Sources.usage, _add_hourly_totals)

@@ -1,10 +1,11 @@
 import os
 import uuid
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from starload.session import SESSION_SETTINGS
+from starload.session import SESSION_SETTINGS, session_settings
 from starload.sources.database import Database
 from starload.sources.operational import Sources
 from starload.sources.schemas import SCHEMAS
@@ -87,15 +88,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_settings(spark, {name: value}))

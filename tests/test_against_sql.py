@@ -6,7 +6,7 @@ from starload.legacy import loads as legacy
 from starload.legacy import migration
 from starload.operators.lookups import BROADCAST_ROWS
 from starload.operators.skew import SAMPLE_FRACTION
-from starload.plans import drills, full_load, incremental, merges, operator_history, usage
+from starload.plans import archive_loads, drills, full_load, merges, operator_history, usage
 from starload.quality import charge_audits, checks, identities, load_audits, profiles
 from starload.reports import billing, prices, rates, revenue, traffic
 from starload.streaming import loads as streamed
@@ -52,10 +52,10 @@ OTHER_JOBS = [
     full_load.load_dim_tasa_cambio,
     full_load.warehouse_full_load,
     full_load.warehouse_strict_load,
-    incremental.backfill_late_usage,
-    incremental.refresh_dim_operador,
-    incremental.refresh_dim_tarifa,
-    incremental.refresh_dim_tasa_cambio,
+    archive_loads.backfill_late_usage,
+    archive_loads.refresh_dim_operador,
+    archive_loads.refresh_dim_tarifa,
+    archive_loads.refresh_dim_tasa_cambio,
     load_audits.backfill_recovery_curve,
     load_audits.tariff_history_audit,
     load_audits.unknown_operator_causes,
@@ -99,8 +99,8 @@ STATEMENTS = {
 FACT_STATEMENTS = {
     full_load.load_fact_envio_tap: "transmission_facts",
     full_load.load_fact_roaming: "usage_facts",
-    incremental.append_fact_envio_tap: "appended_transmission_facts",
-    incremental.append_fact_roaming: "appended_usage_facts",
+    archive_loads.append_fact_envio_tap: "appended_transmission_facts",
+    archive_loads.append_fact_roaming: "appended_usage_facts",
     legacy.load_fact_envio_tap: "legacy_transmission_facts",
     legacy.load_fact_roaming: "legacy_usage_facts",
     streamed.stream_fact_envio_tap: "transmission_facts",
@@ -140,7 +140,7 @@ def test_report_on_a_loaded_warehouse(spark, odd_folder, loaded_folder, job):
 
 @pytest.mark.parametrize(
     "job",
-    [*SKEW_AWARE, prices.charges_in_tariff_currency, incremental.append_fact_roaming],
+    [*SKEW_AWARE, prices.charges_in_tariff_currency, archive_loads.append_fact_roaming],
     ids=job_name,
 )
 def test_result_when_nothing_is_broadcast(spark, odd_folder, settings, job):

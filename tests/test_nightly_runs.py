@@ -4,8 +4,8 @@ from collections import defaultdict
 from datetime import date, datetime, time, timedelta
 
 from starload.functions.dates import OPEN_END, OPEN_START, key_from_date
+from starload.plans.archive_loads import warehouse_incremental_runs
 from starload.plans.drills import warehouse_refresh_restart
-from starload.plans.incremental import warehouse_incremental_runs
 from tests.support import assert_rows, crosscheck, records, rows_of
 
 # Per dimension: its prepared extracts, natural key, tracked columns, start and end.

@@ -10,8 +10,8 @@ from starload.operators.constraints import ConstraintError
 from starload.operators.relational import literal_table
 from starload.plans.loading import EMPTY_MARK, high_water_mark
 from starload.plans.upkeep import compact, preview, unused_folders
+from starload.scratch import materialize, shared_folder, work_folder
 from starload.sources.schemas import INT, LONG
-from starload.sources.scratch import materialize, shared_folder, work_folder
 from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse, WriteConflict
 from tests.support import rows_of
@@ -89,12 +89,13 @@ def test_compaction_changes_no_row_and_removes_no_file(warehouse):
     add(warehouse, SALES, 20240203)
     earlier_reader = warehouse.read(SALES)
 
-    assert compact(warehouse, SALES) == [202402]
+    assert compact(warehouse, SALES) == 3
     assert published(warehouse) == [20240101, 20240201, 20240202, 20240203]
     assert rows_of(warehouse.read(SALES)) == rows_of(earlier_reader)
     assert len(warehouse.read(SALES, months=[202402]).inputFiles()) == 1
     assert len(unused_folders(warehouse, [SALES])) == 2
-    assert compact(warehouse, SALES) == []
+    add(warehouse, SALES, 20240204)
+    assert compact(warehouse, SALES) == 0
 
 
 def test_tables_can_be_previewed_and_queried_by_name(spark, warehouse):
