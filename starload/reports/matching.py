@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import total
+from starload.functions.text import fill_null
 from starload.operators.lookups import attach, by_key
 from starload.operators.ordered import running_in_time
 from starload.operators.relational import named, stack
@@ -22,6 +23,8 @@ from starload.sources.schemas import REGISTERED, TRANSMISSIONS
 # The longest time from a file's last record to its creation.
 _CLOSING_TIME = "INTERVAL 12 HOURS"
 
+_FILE = ["id_operador", "next_file"]
+
 
 def original_files(sources: Sources) -> DataFrame:
     """One row per file as first made. It is ``delivered`` if it, or a remake of it, was sent."""
@@ -41,6 +44,28 @@ def original_files(sources: Sources) -> DataFrame:
     )
 
 
+def _verdicts(candidates: DataFrame) -> DataFrame:
+    """Per file: whether its last candidates add up to it, and which ones come too early for it.
+
+    A file that does not add up is sure to be full only of the records from before it was closing.
+    """
+    arrived, logged = F.col(REGISTERED), F.col("next_file.records")
+    before_closing = arrived < F.col("next_file.created") - F.expr(_CLOSING_TIME)
+    counts = {"from_end": (F.sum, F.lit(1)), "from_closing": (F.sum, before_closing.cast("int"))}
+    fits = F.col("from_end") <= logged
+    is_exact = (F.count_if(fits) == logged) & (
+        total(F.when(fits, F.col("monto_sdr"))) == F.col("next_file.sdr")
+    )
+    surplus = F.max(F.when(~fits, arrived))
+    sure_surplus = F.max(F.when(~fits & (F.col("from_closing") >= logged), arrived))
+    return (
+        running_in_time(candidates, _FILE, REGISTERED, counts, descending=True)
+        .groupBy(*_FILE)
+        .agg(*named(is_exact=is_exact, too_early=F.when(is_exact, surplus).otherwise(sure_surplus)))
+        .withColumn("file", F.struct(*_FILE))
+    )
+
+
 def match_usage_to_tap_files(spark: SparkSession, source: Source) -> DataFrame:
     """Every distinct usage record with the file that held it, named by ``file_created``.
 
@@ -54,7 +79,7 @@ def match_usage_to_tap_files(spark: SparkSession, source: Source) -> DataFrame:
     """
     sources = Sources.open(spark, source)
     usage = sources.usage()
-    records = (
+    records = materialize(
         usage.groupBy(*(name for name in usage.columns if name != REGISTERED))
         .agg(*named(fecha_registro=F.min(REGISTERED), copies=F.count("*")))
         .withColumn("id_operador", operator_id(default=None))
@@ -66,36 +91,17 @@ def match_usage_to_tap_files(spark: SparkSession, source: Source) -> DataFrame:
     candidates = materialize(with_next_file(records, original_files(sources), logged))
 
     has_file = F.col("next_file").isNotNull()
-    before_closing = F.col(REGISTERED) < F.col("next_file.created") - F.expr(_CLOSING_TIME)
-    counted_back = running_in_time(
-        candidates.where(has_file),
-        ["id_operador", "next_file"],
-        REGISTERED,
-        {"from_end": (F.sum, F.lit(1)), "from_closing": (F.sum, before_closing.cast("int"))},
-        descending=True,
-    )
-    fits = F.coalesce(F.col("from_end") <= F.col("next_file.records"), has_file)
-    placed = stack([counted_back, candidates.where(~has_file)]).withColumn("fits", fits)
-
-    file_key = F.struct("id_operador", "next_file")
-    exact_files = (
-        placed.where("fits")
-        .groupBy(file_key.alias("file"))
-        .agg(*named(records=F.count("*"), sdr=total("monto_sdr"), is_exact=F.lit(True)))
-        .where("records = file.next_file.records AND sdr = file.next_file.sdr")
-    )
-    crowded_out = F.expr("NOT fits AND (is_exact OR from_closing >= next_file.records)")
+    verdicts, size = _verdicts(candidates.where(has_file)), sources.table(TRANSMISSIONS).count()
+    wanted = dict.fromkeys(["is_exact", "too_early"])
+    verdict = by_key(F.struct(*_FILE), verdicts, "file", wanted, size)
     match = (
-        F.when(F.coalesce(F.col("id_operador") == "", F.lit(True)), "no_operator")
+        F.when(fill_null("id_operador", "") == "", "no_operator")
         .when(~has_file, "not_billed_yet")
-        .when(crowded_out, "missing_file")
+        .when(F.col(REGISTERED) <= F.col("too_early"), "missing_file")
         .when(F.col("is_exact"), "exact")
         .otherwise("approximate")
     )
-    file = F.when(~crowded_out, F.col("next_file"))
-    size = sources.table(TRANSMISSIONS).count()
-    return attach(placed, by_key(file_key, exact_files, "file", {"is_exact": False}, size)).select(
-        *records.columns,
-        *(file[name].alias(f"file_{name}") for name in ("created", "records", "sdr", "delivered")),
-        match.alias("match"),
-    )
+    file = F.when(F.col("match").isin("exact", "approximate"), F.col("next_file"))
+    shown = (file[n].alias(f"file_{n}") for n in ("created", "records", "sdr", "delivered"))
+    matched = attach(candidates, verdict).withColumn("match", match)
+    return matched.select(*records.columns, *shown, "match")
