@@ -117,7 +117,6 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("decimal(20,6)")
 
 
-def time_slice(time: Column | str, seconds: int) -> Column:
+def time_slice(time: Column | str, seconds: float) -> Column:
     """The number of the slice of that width which holds a time. It never falls as time rises."""
-    elapsed = (_column(time) - midnight(OPEN_START)).cast("long")
-    return F.floor(elapsed / seconds)
+    return F.floor(seconds_between(midnight(OPEN_START), time).cast("double") / seconds)

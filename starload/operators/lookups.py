@@ -72,16 +72,20 @@ def as_of(
 ) -> Lookup:
     """The quote that began last before the fact; on a tie, the highest in its first column.
 
-    Quotes begin at midnight, so the answers form a table with one row per calendar day. The facts
-    are neither sorted nor shuffled, and the unpartitioned window sees one row per day at most.
+    Quotes begin at midnight, so the answers form a table with one row per calendar day, and the
+    facts are neither sorted nor shuffled. Each year is worked out on its own: an earlier quote
+    competes for its first day.
     """
-    first_day = F.greatest(day_of(start), F.lit(calendar.first))
+    since, last = F.greatest(day_of(start), F.lit(calendar.first)), F.lit(calendar.last)
+    new_year = F.make_date("_year", F.lit(1), F.lit(1))
     changes = (
-        quotes.where(day_of(start) <= F.lit(calendar.last))
-        .groupBy(first_day.alias("_first"))
+        quotes.where(day_of(start) <= last)
+        .withColumn("_year", F.explode(F.sequence(F.year(since), F.year(last))))
+        .groupBy("_year", F.greatest(since, new_year).alias("_first"))
         .agg(F.max(F.struct(start, *defaults)).alias("quote"))
     )
-    last_day = fill_null(F.lead("_first").over(Window.orderBy("_first")) - 1, calendar.last)
+    following = F.lead("_first").over(Window.partitionBy("_year").orderBy("_first"))
+    last_day = F.least(F.coalesce(following, F.add_months(new_year, 12)) - 1, last)
     days = changes.withColumn("_last", last_day).select(
         each_day("_first", "_last").alias("_key"), *(f"quote.{name}" for name in defaults)
     )

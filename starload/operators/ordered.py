@@ -15,9 +15,9 @@ from starload.operators.relational import literal_table, named, stack
 from starload.operators.skew import frequent_keys
 from starload.scratch import materialize
 
-# Session setting: the width of the time slices into which a frequent key is cut.
-SLICE_SECONDS = "spark.starload.sliceSeconds"
-DEFAULT_SLICE_SECONDS = 300
+# A frequent key is cut into slices of five minutes, and a burst among those into far finer ones.
+_SLICE_SECONDS = 300
+_BURST_SLICE_SECONDS = 0.001
 
 # ``F.sum``, ``F.min`` or ``F.max``: an aggregate that can be applied to its own partial results.
 Combiner = Callable[[Column | str], Column]
@@ -37,35 +37,38 @@ def running_in_time(
 ) -> DataFrame:
     """Add, per key, each aggregate over the rows up to and including this row's non-null time.
 
-    Ordinary keys take a plain window. Frequent keys are sliced. An instant so crowded that it
-    would overload even a slice enters as one summary row, whose result its rows then look up.
+    Ordinary keys take a plain window, and frequent keys are sliced. An instant so crowded that it
+    would overload any slice enters as one summary row, whose result its rows then look up.
     """
-    key_hash, instant_hash = F.xxhash64(*keys), F.xxhash64(*keys, time)
-    hot_keys, crowded_instants = frequent_keys(rows, key_hash, instant_hash)
-    is_hot, is_crowded = _among("_key", hot_keys), _among("_instant", crowded_instants)
-    seconds = int(rows.sparkSession.conf.get(SLICE_SECONDS, str(DEFAULT_SLICE_SECONDS)))
+    coarse, fine = time_slice(time, _SLICE_SECONDS), time_slice(time, _BURST_SLICE_SECONDS)
+    hashes = {
+        "_key": F.xxhash64(*keys),
+        "_span": F.xxhash64(*keys, coarse),
+        "_instant": F.xxhash64(*keys, time),
+    }
+    hot_keys, bursts, crowded_instants = frequent_keys(rows, *hashes.values())
+    is_hot, is_burst, is_crowded = map(_among, hashes, (hot_keys, bursts, crowded_instants))
+    slices = {"_coarse": F.when(is_hot, coarse), "_fine": F.when(is_hot & is_burst, fine)}
     inputs = {name: value for name, (_, value) in aggregates.items()}
     combined = {name: combine(name) for name, (combine, _) in aggregates.items()}
     direction = F.desc_nulls_first if descending else F.asc_nulls_first
-    marked = rows.select("*", *named(_key=key_hash, _instant=instant_hash, **inputs)).withColumn(
-        "_slice", F.when(is_hot, time_slice(time, seconds))
-    )
+    marked = rows.select("*", *named(**hashes, **inputs)).withColumns(slices)
 
     def accumulate(frame: DataFrame, window: WindowSpec) -> DataFrame:
         return frame.withColumns({name: value.over(window) for name, value in combined.items()})
 
     def summarise(wanted: Column, *by: str) -> DataFrame:
-        return marked.where(wanted).groupBy(*keys, "_slice", *by).agg(*named(**combined))
+        return marked.where(wanted).groupBy(*keys, *slices, *by).agg(*named(**combined))
 
-    slices = Window.partitionBy(*keys).orderBy(direction("_slice"))
     parts = [marked.where(~is_crowded).withColumn("_is_row", F.lit(True))]
     if hot_keys:
         # A carry has no time of its own, so it sorts ahead of the rows of its slice.
-        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        in_key = Window.partitionBy(*keys).orderBy(*map(direction, slices))
+        earlier = in_key.rowsBetween(Window.unboundedPreceding, -1)
         parts.append(accumulate(summarise(is_hot), earlier))
     if crowded_instants:
         parts.append(summarise(is_crowded, time).withColumn("_is_row", F.lit(False)))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(direction(time))
+    in_slice = Window.partitionBy(*keys, *slices).orderBy(direction(time))
     timeline = accumulate(stack(parts), in_slice)
 
     results = [timeline.where("_is_row")]

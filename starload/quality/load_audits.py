@@ -15,7 +15,7 @@ from starload.plans.loading import EMPTY_MARK
 from starload.plans.model import CALENDAR, UNKNOWN_CODE
 from starload.plans.usage import dated
 from starload.scratch import materialize_counted
-from starload.sources.operational import USAGE_TIME, Source, Sources
+from starload.sources.operational import USAGE_FEEDS, USAGE_TIME, Source, Sources
 from starload.sources.schemas import REGISTERED
 
 
@@ -34,13 +34,17 @@ def usage_lost_by_mark(spark: SparkSession, source: Source) -> DataFrame:
         )
         .agg(*named(records=F.count("*"), sdr=F.sum("monto_sdr")))
     )
-    # This window has one row per day of arrival, however much usage there is.
-    earlier_days = Window.orderBy("registered_on").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        arrivals.groupBy("registered_on")
-        .agg(F.max("day").alias("latest"))
-        .select("registered_on", F.max("latest").over(earlier_days).alias("latest"))
-        .select("registered_on", date_key("latest", EMPTY_MARK).cast("int").alias("mark"))
+    # The services share one mark, so each one's timeline also gets the daily rows of the others.
+    earlier_days = (
+        Window.partitionBy("timeline")
+        .orderBy(F.unix_date("registered_on"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    marked = (
+        arrivals.withColumn("timeline", F.explode(F.lit(list(USAGE_FEEDS))))
+        .withColumn("latest", F.max("day").over(earlier_days))
+        .where("timeline = service")
+        .withColumn("mark", date_key("latest", EMPTY_MARK).cast("int"))
     )
     is_late = date_key("day") <= F.col("mark")
     kinds = {
@@ -51,11 +55,8 @@ def usage_lost_by_mark(spark: SparkSession, source: Source) -> DataFrame:
     }
     counts = {name: total(F.when(kind, F.col("records")), "long") for name, kind in kinds.items()}
     late_sdr = total(F.when(is_late, F.col("sdr")))
-    return (
-        arrivals.join(marks, "registered_on")
-        .groupBy("registered_on", "service", "mark")
-        .agg(*named(records=F.sum("records"), **counts, late_sdr=late_sdr))
-    )
+    figures = named(records=F.sum("records"), **counts, late_sdr=late_sdr)
+    return marked.groupBy("registered_on", "service", "mark").agg(*figures)
 
 
 def backfill_recovery_curve(spark: SparkSession, source: Source) -> DataFrame:

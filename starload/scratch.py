@@ -44,7 +44,8 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute the rows once and return the written copy."""
     spark = rows.sparkSession
     path = folder / uuid.uuid4().hex if folder else new_folder(spark, "table")
-    rows.write.parquet(path)
+    # Only Spark reads these files, so they can use the newer, more compact encodings.
+    rows.write.option("parquet.writer.version", "v2").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

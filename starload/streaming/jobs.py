@@ -1,6 +1,7 @@
 """Streaming jobs that write to the warehouse exactly once, and replaying history through them."""
 
 import logging
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,7 +17,7 @@ from starload.functions.dates import ONE_DAY, day_of
 from starload.operators.relational import stack
 from starload.plans.runs import LoadError, StepReport
 from starload.scratch import work_folder
-from starload.session import in_parallel, session_settings, shuffle_partitions
+from starload.session import in_parallel, session_settings
 from starload.sources.operational import ParquetFolder, Sources
 from starload.sources.schemas import REGISTERED
 from starload.sources.warehouse import Warehouse
@@ -25,6 +26,9 @@ log = logging.getLogger(__name__)
 
 _ROWS_PER_PARTITION = 1_000_000
 
+# Held while a query borrows the session's settings, so that two starts do not mix theirs.
+_STARTING = threading.Lock()
+
 # Keep state on disk, upload only its changes, and spend no extra read on counting its entries.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -90,7 +94,8 @@ class StreamJob:
         """
         spark = streams.spark
         settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-        settings["spark.sql.shuffle.partitions"] = partitions or shuffle_partitions(spark)
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = partitions
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.rows(streams)
@@ -100,7 +105,7 @@ class StreamJob:
             .foreachBatch(partial(self.apply_once, warehouse))
         )
         # A query keeps the settings that it started with.
-        with session_settings(spark, settings):
+        with _STARTING, session_settings(spark, settings):
             return writer.start()
 
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with DuckDB, on realistic and on odd rows."""
 
+from functools import partial
+
 import pytest
 
 from starload.legacy import loads as legacy
@@ -9,6 +11,7 @@ from starload.operators.skew import SAMPLE_FRACTION
 from starload.plans import archive_loads, drills, full_load, merges, operator_history, usage
 from starload.quality import charge_audits, checks, identities, load_audits, profiles
 from starload.reports import billing, prices, rates, revenue, traffic
+from starload.session import in_parallel
 from starload.streaming import loads as streamed
 from starload.streaming import monitors
 from tests.support import assert_same_table, crosscheck, rows_of
@@ -119,18 +122,31 @@ def loaded_folder(spark, odd_folder, tmp_path_factory) -> str:
     return target
 
 
+@pytest.fixture
+def on_both(spark, sample_folder, odd_folder):
+    """Run a check on the sample and on the odd rows, side by side to save time."""
+    folders = sample_folder, odd_folder
+    return lambda check: in_parallel(spark, (partial(check, folder) for folder in folders))
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=job_name)
-def test_result(spark, folder, job):
-    assert_same_table(job(spark, folder), crosscheck(folder, STATEMENTS[job]))
+def test_result(spark, on_both, job):
+    def check(folder: str) -> None:
+        assert_same_table(job(spark, folder), crosscheck(folder, STATEMENTS[job]))
+
+    on_both(check)
 
 
 @pytest.mark.parametrize("job", FACT_STATEMENTS, ids=job_name)
-def test_facts(spark, folder, job):
-    facts = job(spark, folder)
-    assert_same_table(facts.drop("id_hecho"), crosscheck(folder, FACT_STATEMENTS[job]))
-    ids = [fact_id for (fact_id,) in rows_of(facts, "id_hecho")]
-    assert ids == list(range(ids[0], ids[0] + len(ids)))
-    assert (ids[0] > 1) if job.__name__.startswith("append") else (ids[0] == 1)
+def test_facts(spark, on_both, job):
+    def check(folder: str) -> None:
+        facts = job(spark, folder)
+        assert_same_table(facts.drop("id_hecho"), crosscheck(folder, FACT_STATEMENTS[job]))
+        ids = [fact_id for (fact_id,) in rows_of(facts, "id_hecho")]
+        assert ids == list(range(ids[0], ids[0] + len(ids)))
+        assert (ids[0] > 1) if job.__name__.startswith("append") else (ids[0] == 1)
+
+    on_both(check)
 
 
 @pytest.mark.parametrize("job", STAR_REPORTS, ids=job_name)

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from starload.operators.relational import literal_table
 from starload.plans.full_load import full_load
 from starload.plans.model import STAR
 from starload.sources.database import Database, copy_feed, export_star
@@ -13,7 +14,7 @@ from starload.sources.delimited import ingest_delimited, write_delimited
 from starload.sources.operational import SourceError, Sources
 from starload.sources.schemas import INT, SCHEMAS, TEXT, TRANSMISSIONS
 from starload.sources.tables import Table
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_rows, assert_same_table, rows_of
 
 
 def test_text_round_trip(spark, odd_folder, warehouse, tmp_path):
@@ -24,6 +25,14 @@ def test_text_round_trip(spark, odd_folder, warehouse, tmp_path):
         assert_same_table(ingest_delimited(warehouse, table, str(tmp_path / name)), rows.toArrow())
 
 
+def test_awkward_text_survives(spark, warehouse, tmp_path):
+    texts = [None, "", " ", '"', '""', ",", "\r", "\n", "\r\n", "\\", '\\"', "#", "\0", "a\0"]
+    table = Table("texts", {"before": TEXT, "number": INT, "after": TEXT})
+    rows = literal_table(spark, [(text, 1, text) for text in texts], table.schema)
+    write_delimited(rows, str(tmp_path / "dump"))
+    assert_same_table(ingest_delimited(warehouse, table, str(tmp_path / "dump")), rows.toArrow())
+
+
 def test_unreadable_records_are_kept_whole(warehouse, tmp_path):
     # The damaged lines are made up for this test.
     damaged = ["a,12-", '"two\nlines",x', "too,1,many", "too few"]
@@ -35,6 +44,15 @@ def test_unreadable_records_are_kept_whole(warehouse, tmp_path):
     assert rows_of(warehouse.read(table.rejects), "record") == sorted(zip(damaged))
 
 
+def test_unreadable_records_stay_whole_throughout_a_large_file(warehouse, tmp_path):
+    # The damaged lines are made up for this test.
+    damaged = [f"{'x' * 50},{number}-" for number in range(60_000)]
+    (tmp_path / "dump.csv").write_text("\n".join(["name,amount", *damaged]))
+    table = Table("amounts", {"name": TEXT, "amount": INT})
+    ingest_delimited(warehouse, table, str(tmp_path / "dump.csv"))
+    assert_rows(rows_of(warehouse.read(table.rejects), "record"), zip(damaged))
+
+
 def test_a_dump_with_other_columns_is_refused(warehouse, tmp_path):
     (tmp_path / "dump.csv").write_text("second,first\na,b\n")
     table = Table("pairs", {"first": TEXT, "second": TEXT})

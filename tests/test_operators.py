@@ -148,7 +148,7 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, settings):
 @given(steps=lists(st.sampled_from(["hot", "hot", None, *"abc"]), st.integers(0, 30), small))
 def test_running_in_time_with_hot_keys_and_crowded_instants(spark, settings, descending, steps):
     settings(SAMPLE_FRACTION, 1)
-    rows = [(key, datetime(2024, 1, 1, 0, minute), value) for key, minute, value in steps]
+    rows = [(key, datetime(2024, 1, 1, 0, n // 2, 0, n % 2), value) for key, n, value in steps]
     rows += [rows[0]] * 15
     aggregates = {"sum": (F.sum, "value"), "min": (F.min, "value")}
     frame = table(spark, rows, key=TEXT, time=TIME, value=LONG)
@@ -160,7 +160,9 @@ def test_running_in_time_with_hot_keys_and_crowded_instants(spark, settings, des
     assert_rows(rows_of(result), expected)
 
 
-@pytest.mark.parametrize("seconds", ["id", "if(id % 3 = 0, 0, id)"], ids=["spread", "one instant"])
+@pytest.mark.parametrize(
+    "seconds", ["id", "id / 30000", "if(id % 3 = 0, 0, id)"], ids=["spread", "burst", "one instant"]
+)
 def test_a_hot_key_is_accumulated_in_several_tasks(spark, settings, seconds):
     settings("spark.sql.adaptive.enabled", "false")
     rows = spark.range(90_000, numPartitions=8).selectExpr(
