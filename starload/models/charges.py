@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import day_of, midnight
@@ -23,6 +23,10 @@ _LEVELS = {
 
 # Unit prices within about two percent of each other vote together.
 _PRICE_BAND = 0.02
+_LOWEST_PRICE = 1e-9
+
+# A band this far from the median one, about twice or half its price, is taken for a mistake.
+_PLAUSIBLE_BANDS = 35
 
 # Prices change, so a record's vote halves with every so many days of age.
 _HALF_LIFE_DAYS = 5
@@ -33,9 +37,9 @@ _SUMS = ("votes", "records", "charged", "used")
 def _price_bands(history: DataFrame, today: date) -> DataFrame:
     """The history summed up by service, operator, tariff and band of unit price."""
     charge, quantity = F.col("monto_sdr").cast("double"), F.col("quantity").cast("double")
-    unit_price = charge / quantity
+    unit_price = F.greatest(charge / quantity, F.lit(_LOWEST_PRICE))
     age = F.datediff(F.lit(today), day_of(REGISTERED))
-    band = F.when(unit_price > 0, F.floor(F.log(unit_price) / _PRICE_BAND)).alias("band")
+    band = F.floor(F.log(unit_price) / _PRICE_BAND).alias("band")
     sums = (0.5 ** (age / _HALF_LIFE_DAYS), F.lit(1), charge * F.signum(quantity), F.abs(quantity))
     return (
         history.where(charge.isNotNull() & (quantity != 0))
@@ -45,7 +49,7 @@ def _price_bands(history: DataFrame, today: date) -> DataFrame:
 
 
 def _elect_prices(bands: DataFrame, level: str, size: int) -> Lookup:
-    """Per group, the unit price and mean charge of the band with most votes.
+    """Per group, the unit price and mean charge of the plausible band with most votes.
 
     Mispriced records scatter over other bands and so do not move the price, as they would a mean.
     """
@@ -54,13 +58,18 @@ def _elect_prices(bands: DataFrame, level: str, size: int) -> Lookup:
         f"{level}_price": F.max_by(ratio("charged", "used"), F.struct("votes", "band")),
         f"{level}_charge": F.max_by(ratio("charged", "records"), F.struct("votes", "band")),
     }
-    group = F.struct(*keys)
+    group, in_group, records = F.struct(*keys), Window.partitionBy(*keys), F.sum("records")
+    upper_half = 2 * records.over(in_group.orderBy("band")) >= records.over(in_group)
     prices = (
         bands.dropna(subset=list(keys))
         .groupBy(*keys, "band")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
-        .groupBy(group.alias("group"))
+        .withColumn("upper_band", F.when(upper_half, F.col("band")))
+        .withColumn("median_band", F.min("upper_band").over(in_group))
+        .where(F.abs(F.col("band") - F.col("median_band")) <= _PLAUSIBLE_BANDS)
+        .groupBy(*keys)
         .agg(*named(**learned))
+        .withColumn("group", group)
     )
     return by_key(group, prices, "group", dict.fromkeys(learned), size)
 

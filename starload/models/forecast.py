@@ -1,4 +1,10 @@
-"""A forecast of each operator's daily traffic."""
+"""A forecast of each operator's daily traffic.
+
+Recent days are averaged with exponentially falling weights, bursts counting only in part. Weekends
+and working days get levels of their own, and a linear trend carries them forward; both matter only
+as far as the operator has traffic enough to show them. The forecast is the median of a Poisson
+count at the resulting level, since medians minimise the absolute error.
+"""
 
 from datetime import date, timedelta
 
@@ -18,52 +24,66 @@ _MEMORY_DAYS = 70
 # The weekend and working-day levels each lean on the overall level as on this many days.
 _PRIOR_DAYS = 2
 
+# The growth per day that would be unsurprising, as a share of the level.
+_TYPICAL_TREND = 0.002
+
 
 def _weight(age: Column | int) -> Column | float:
     return 0.5 ** (age / _HALF_LIFE_DAYS)
 
 
-def operator_traffic_forecast(
-    spark: SparkSession, source: Source, first_day: date = date(2024, 3, 18), days: int = 14
-) -> DataFrame:
-    """Forecast the records per operator and day from ``first_day`` on, using only earlier usage.
+_AGES = range(1, _MEMORY_DAYS + 1)
+_TOTAL_WEIGHT = sum(map(_weight, _AGES))
+_MEAN_AGE = sum(age * _weight(age) for age in _AGES) / _TOTAL_WEIGHT
+_AGE_VARIANCE = sum((age - _MEAN_AGE) ** 2 * _weight(age) for age in _AGES) / _TOTAL_WEIGHT
 
-    Working days and weekends each get an exponentially weighted level, in which a burst counts only
-    up to three standard deviations of a Poisson count above twice the mean. The forecast is the
-    median count at that level, since medians minimise the absolute error. ``actual`` is the outcome
-    and ``baseline`` the same weekday of the last known week.
-    """
-    exposure = {False: 0.0, True: 0.0}
-    for days_back in range(1, _MEMORY_DAYS + 1):
-        exposure[(first_day - timedelta(days_back)).weekday() >= 5] += _weight(days_back)
 
-    age, records = F.datediff(F.lit(first_day), "fecha"), F.col("records")
+def _summarise(daily: DataFrame, first_day: date, days: int) -> DataFrame:
+    """Per operator: weighted sums of its past, and its counts by days since ``first_day``."""
+    age = F.datediff(F.lit(first_day), "fecha")
+    records, counted = F.col("records"), F.col("counted")
     weight = F.when(age.between(1, _MEMORY_DAYS), _weight(age)).otherwise(0.0)
-    mean = F.sum(weight * records).over(Window.partitionBy("id_operador")) / sum(exposure.values())
-    ceiling = 2 * mean + 3 * F.sqrt(mean) + 1
+    mean = F.sum(weight * records).over(Window.partitionBy("id_operador")) / _TOTAL_WEIGHT
+    burst_from = 2 * mean + 3 * F.sqrt(mean) + 1
     shown = F.when(age.between(1 - days, 7), F.struct(-age, records))
-    operators = (
-        daily_records(spark, source)
-        .withColumn("counted", weight * F.least(records, ceiling))
+    return (
+        daily.withColumn("counted", weight * F.least(records, burst_from))
         .groupBy("id_operador")
         .agg(
             *named(
                 oldest=F.max(age),
-                overall=F.sum("counted"),
-                weekend=or_zero(F.sum(F.when(is_weekend("fecha"), F.col("counted")))),
+                overall=F.sum(counted),
+                weekend=or_zero(F.sum(F.when(is_weekend("fecha"), counted))),
+                tilt=F.sum(counted * (_MEAN_AGE - age)),
                 by_offset=F.map_from_entries(F.collect_list(shown)),
             )
         )
         .where("oldest > 0")
     )
 
-    prior = F.col("overall") * (_PRIOR_DAYS / sum(exposure.values()))
-    on_weekends = (F.col("weekend") + prior) / (exposure[True] + _PRIOR_DAYS)
-    on_other_days = (F.col("overall") - F.col("weekend") + prior) / (exposure[False] + _PRIOR_DAYS)
-    level = F.when(is_weekend("fecha"), on_weekends).otherwise(on_other_days)
+
+def _level(first_day: date, offset: Column) -> Column:
+    weekends = sum(_weight(age) for age in _AGES if (first_day - timedelta(age)).weekday() >= 5)
+    overall, weekend = F.col("overall"), F.col("weekend")
+    prior = overall * (_PRIOR_DAYS / _TOTAL_WEIGHT)
+    on_weekends = (weekend + prior) / (weekends + _PRIOR_DAYS)
+    on_working_days = (overall - weekend + prior) / (_TOTAL_WEIGHT - weekends + _PRIOR_DAYS)
+    trend = F.col("tilt") / (overall * _AGE_VARIANCE + 0.5 / _TYPICAL_TREND**2)
+    growth = F.greatest(1 + trend * (_MEAN_AGE + offset), F.lit(0))
+    return F.when(is_weekend("fecha"), on_weekends).otherwise(on_working_days) * growth
+
+
+def operator_traffic_forecast(
+    spark: SparkSession, source: Source, first_day: date = date(2024, 3, 18), days: int = 14
+) -> DataFrame:
+    """Forecast the records per operator and day from ``first_day`` on, using only earlier usage.
+
+    ``actual`` is the outcome, and ``baseline`` the same weekday of the last known week.
+    """
     offset = F.col("offset")
     return (
-        operators.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        _summarise(daily_records(spark, source), first_day, days)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("fecha", F.date_add(F.lit(first_day), offset))
         .select(
             "id_operador",
@@ -71,7 +91,7 @@ def operator_traffic_forecast(
             *named(
                 actual=or_zero(F.try_element_at("by_offset", offset)),
                 baseline=or_zero(F.try_element_at("by_offset", offset % 7 - 7)),
-                forecast=F.floor(level + 1 / 3).cast("double"),
+                forecast=F.floor(_level(first_day, offset) + 1 / 3).cast("double"),
             ),
         )
     )
