@@ -21,6 +21,7 @@ from starload.plans.incremental import backfill, refresh
 from starload.plans.loading import describe_tables, high_water_mark
 from starload.plans.model import FACTS, STAR
 from starload.plans.runs import LoadError, run_log
+from starload.plans.star import StarSource, StoredStar
 from starload.quality import charge_audits, checks, identities, load_audits, profiles
 from starload.reports import activity, billing, matching, prices, rates, revenue, traffic
 from starload.scratch import work_folder
@@ -194,8 +195,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, check or model."""
-    is_database = args.source.startswith("jdbc:")
-    rows = REPORTS[args.report](spark, _sources(spark, args.source) if is_database else args.source)
+    report = REPORTS[args.report]
+    if args.source.startswith("jdbc:") or not Warehouse.exists(spark, args.source):
+        source = _sources(spark, args.source).timed_from(args.since)
+    elif report.__annotations__["source"] is StarSource:
+        source = StoredStar(Warehouse(spark, args.source), args.since)
+    else:
+        raise SourceError(f"{args.report} reads the source tables, not a warehouse")
+    rows = report(spark, source)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -246,6 +253,7 @@ _ARGUMENTS = {
     "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "--rates": {"help": "a source that still has the exchange rates"},
     "--every": {"help": "an interval such as '1 minute'; default: stop when nothing is left"},
+    "--since": {"type": date.fromisoformat, "help": "leave out usage and files before this day"},
     "--output": {"help": "a new folder for the result as Parquet; default: show its first rows"},
     "--create": {"action": "store_true", "help": "declare the tables first"},
 }
@@ -254,7 +262,7 @@ _COMMANDS = {
     "refresh": (_refresh, ["source", "warehouse", "--run-date"]),
     "backfill": (_backfill, ["source", "warehouse", "mark"]),
     "stream": (_stream, ["job", "source", "warehouse", "--every"]),
-    "report": (_report, ["report", "source", "--output"]),
+    "report": (_report, ["report", "source", "--since", "--output"]),
     "status": (_status, ["warehouse"]),
     "preview": (_preview, ["warehouse", "table"]),
     "compact": (_compact, ["warehouse"]),

@@ -28,6 +28,7 @@ from starload.scratch import work_folder
 from starload.session import in_parallel
 from starload.sources.operational import Sources
 from starload.sources.schemas import EXTRACT_DAY
+from starload.sources.tables import Table
 from starload.sources.warehouse import Contents, Warehouse
 
 log = logging.getLogger(__name__)
@@ -100,14 +101,19 @@ def _changes_per_day(tally: Counter) -> dict[str, dict[str, int]]:
     return {str(day): {"new": tally[day, False], "changed": tally[day, True]} for day in days}
 
 
+def require_in_order(warehouse: Warehouse, table: Table, day: date) -> None:
+    """Refuse an extract that is older than versions which the dimension already has."""
+    last_change = warehouse.progress(last_change_of(table))
+    if last_change and day < date.fromisoformat(last_change):
+        raise ValueError(f"{table.name} has versions from {last_change}, which is after {day}")
+
+
 def refresh_dimension(
     sources: Sources, warehouse: Warehouse, dimension: Dimension, run_date: date
 ) -> StepReport:
     """Apply the source's current rows as the extract of ``run_date``. A repeat changes nothing."""
     table = dimension.table
-    last_change = warehouse.progress(last_change_of(table))
-    if last_change and run_date < date.fromisoformat(last_change):
-        raise ValueError(f"{table.name} has versions from {last_change}, which is after {run_date}")
+    require_in_order(warehouse, table, run_date)
     earlier_rejects = warehouse.through(table.rejects, key_from_date(run_date - ONE_DAY))
     screened = dimension.screen_refresh(dimension.extract(sources), run_date)
     return apply_extracts(warehouse, dimension, screened, earlier_rejects)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType
 
-from starload.functions.dates import day_of, key_from_date, midnight
+from starload.functions.dates import month_key
 from starload.functions.numbers import or_zero, total
 from starload.operators.relational import named, stack
 from starload.plans.usage import dated, operator_id
@@ -28,6 +28,10 @@ from starload.sources.warehouse import Target, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The names under which the warehouse notes how far each table has come.
+_MERGED_BATCHES = "daily_usage.batches"
+_LAST_EXTRACT = "current_tariffs.extract"
+
 DAILY_USAGE = Table(
     "daily_usage",
     {
@@ -80,25 +84,28 @@ def merge_totals(
     warehouse.publish({table: before.without(rewritten, figures["replaced"]) + contents})
 
 
-def merge_usage_batch(warehouse: Warehouse, batch_id: int, usage: DataFrame) -> bool:
-    """Add a batch of usage to the daily summary, unless a batch of that id is already in it."""
-    merged_batches = warehouse.progress("daily_usage.batches", [])
+def _usage_totals() -> dict[str, Column]:
+    amounts = {name: total(name) for name in ("monto_sdr", "monto_local_usd")}
+    return {"records": F.sum("records"), **amounts}
+
+
+def summarise_usage(usage: DataFrame, *by: Column) -> DataFrame:
+    """Usage totalled by day, operator and service: the form in which a batch is merged."""
+    records = dated(usage).withColumn("records", F.lit(1))
+    return records.groupBy("fecha", operator_id(), "service", *by).agg(*named(**_usage_totals()))
+
+
+def merge_usage_batch(warehouse: Warehouse, batch_id: int, summary: DataFrame) -> bool:
+    """Add a summarised batch to the daily summary, unless a batch of that id is already in it."""
+    merged_batches = warehouse.progress(_MERGED_BATCHES, [])
     if batch_id in merged_batches:
         log.info("daily_usage: batch %d was merged before and is skipped", batch_id)
         return False
-    batch = dated(usage).withColumns(
-        {"id_operador": operator_id(), "records": F.lit(1), "last_batch": F.lit(batch_id)}
-    )
-    totals = {
-        "records": F.sum("records"),
-        "monto_sdr": total("monto_sdr"),
-        "monto_local_usd": total("monto_local_usd"),
-        "batches": or_zero(F.max("batches")) + F.max(F.col("last_batch") == batch_id).cast("int"),
-        "last_batch": F.max("last_batch"),
-    }
+    batch = summary.withColumns({"batches": F.lit(1), "last_batch": F.lit(batch_id)})
+    totals = {**_usage_totals(), "batches": F.sum("batches"), "last_batch": F.max("last_batch")}
     with warehouse.all_or_nothing() as draft:
         merge_totals(draft, DAILY_USAGE, batch, ["fecha", "id_operador", "service"], totals)
-        draft.publish({}, {"daily_usage.batches": [*merged_batches, batch_id]})
+        draft.publish({}, {_MERGED_BATCHES: [*merged_batches, batch_id]})
     log.info("daily_usage: batch %d is merged", batch_id)
     return True
 
@@ -108,16 +115,16 @@ def merge_daily_usage_summary(
 ) -> DataFrame:
     """Build the summary by day, operator and service from one batch per month of arrival.
 
-    Late records increase the days they belong to. The last batch is offered a second time, as it
-    would be after a lost acknowledgement, and is refused.
+    Late records increase the days they belong to. The feeds are read once for all batches. The last
+    batch is offered a second time, as after a lost acknowledgement, and is refused.
     """
     usage, warehouse = Sources.open(spark, source).usage(), Warehouse.open(spark, target)
-    arrivals = usage.select(F.trunc(day_of(REGISTERED), "month")).distinct()
-    months = sorted(month for (month,) in arrivals.collect())
-    for month in months + months[-1:]:
-        begins, ends = midnight(month), midnight(F.add_months(F.lit(month), 1))
-        batch = usage.where((F.col(REGISTERED) >= begins) & (F.col(REGISTERED) < ends))
-        merge_usage_batch(warehouse, key_from_date(month) // 100, batch)
+    by_arrival = summarise_usage(usage, month_key(REGISTERED).alias("batch"))
+    with work_folder(spark) as folder:
+        batches = materialize(by_arrival, folder, partition_by="batch")
+        months = sorted(month for (month,) in batches.select("batch").distinct().collect())
+        for month in months + months[-1:]:
+            merge_usage_batch(warehouse, month, batches.where(F.col("batch") == month))
     return warehouse.read(DAILY_USAGE)
 
 
@@ -126,7 +133,7 @@ def upsert_tariffs(warehouse: Warehouse, extract: DataFrame, day: date) -> dict[
 
     Returns the numbers of rows inserted, updated and newly flagged.
     """
-    applied = warehouse.progress("current_tariffs.extract")
+    applied = warehouse.progress(_LAST_EXTRACT)
     if applied and day < date.fromisoformat(applied):
         raise ValueError(f"the extract of {day} is older than the stored one of {applied}")
     attributes = F.struct(*SCHEMAS[TARIFFS].names[1:])
@@ -152,7 +159,7 @@ def upsert_tariffs(warehouse: Warehouse, extract: DataFrame, day: date) -> dict[
     ).select("*", "current.*")
     counts = {change: F.count_if(change) for change in ("inserted", "updated", "flagged")}
     contents, figures = warehouse.write(CURRENT_TARIFFS, rows, **counts)
-    warehouse.publish({CURRENT_TARIFFS: contents}, {"current_tariffs.extract": day.isoformat()})
+    warehouse.publish({CURRENT_TARIFFS: contents}, {_LAST_EXTRACT: day.isoformat()})
     log.info("current_tariffs: extract of %s applied, %s", day, figures)
     return figures
 
@@ -160,7 +167,7 @@ def upsert_tariffs(warehouse: Warehouse, extract: DataFrame, day: date) -> dict[
 def upsert_current_tariffs(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Apply every archived extract to a table of one raw row per tariff, and return that table."""
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, target)
-    archive, applied = sources.archive(TARIFFS), warehouse.progress("current_tariffs.extract", "")
+    archive, applied = sources.archive(TARIFFS), warehouse.progress(_LAST_EXTRACT, "")
     for day in sources.extract_days(TARIFFS):
         if day.isoformat() > applied:
             upsert_tariffs(warehouse, archive.where(F.col(EXTRACT_DAY) == F.lit(day)), day)

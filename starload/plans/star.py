@@ -5,12 +5,12 @@ the dimensions that a report asks for.
 """
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.files import Folder
-from starload.functions.dates import day_of, day_of_key, month_key
+from starload.functions.dates import day_of, day_of_key, key_from_date, month_key
 from starload.functions.text import fill_null
 from starload.operators.lookups import attach, by_key
 from starload.operators.relational import named
@@ -27,9 +27,8 @@ from starload.plans.model import (
 from starload.plans.screening import accepted
 from starload.sources.operational import USAGE_TIME, Source, Sources
 from starload.sources.schemas import TRANSMISSIONS
-from starload.sources.warehouse import MANIFESTS, Warehouse
-
-StarSource = Source | Warehouse
+from starload.sources.tables import Table
+from starload.sources.warehouse import Warehouse
 
 
 def month_of(day: Column | str) -> Column:
@@ -41,13 +40,13 @@ class Star(ABC):
     """Facts with their days as dates, and members to be found through the facts' ``sk_`` keys."""
 
     @staticmethod
-    def open(spark: SparkSession, source: StarSource) -> "Star":
+    def open(spark: SparkSession, source: "StarSource") -> "Star":
         """The star of a warehouse or of a set of sources; a folder may hold either."""
-        if isinstance(source, Warehouse):
-            return StoredStar(source)
-        if not isinstance(source, Sources) and Folder(spark, source).exists(MANIFESTS):
-            return StoredStar(Warehouse(spark, source))
-        return DerivedStar(Sources.open(spark, source))
+        if isinstance(source, Star):
+            return source
+        if isinstance(source, Sources) or not Warehouse.exists(spark, source):
+            return DerivedStar(Sources.open(spark, source))
+        return StoredStar(Warehouse.open(spark, source))
 
     @abstractmethod
     def usage(self) -> DataFrame:
@@ -79,17 +78,27 @@ class Star(ABC):
 
 
 class StoredStar(Star):
-    def __init__(self, warehouse: Warehouse):
+    """A loaded warehouse. With ``since``, the facts of earlier months are not even opened."""
+
+    def __init__(self, warehouse: Warehouse, since: date | None = None):
         self._warehouse = warehouse
+        self._since = since
+
+    def _facts(self, table: Table) -> DataFrame:
+        if self._since is None:
+            return self._warehouse.read(table)
+        first, stored = key_from_date(self._since), self._warehouse.contents(table).months
+        months = [month for month in stored if month >= first // 100]
+        return self._warehouse.read(table, months=months).where(table.day_key() >= first)
 
     def usage(self) -> DataFrame:
-        return self._warehouse.read(FACT_ROAMING).select(
+        return self._facts(FACT_ROAMING).select(
             day_of_key("sk_fecha").alias("fecha"), "sk_operador", "sk_tarifa", *USAGE_MEASURES
         )
 
     def transmissions(self) -> DataFrame:
         days = named(created=day_of_key("sk_fecha_creacion"), sent=day_of_key("sk_fecha_envio"))
-        return self._warehouse.read(FACT_ENVIO_TAP).select(
+        return self._facts(FACT_ENVIO_TAP).select(
             *days, "sk_operador", "estado_envio", *TRANSMISSION_MEASURES
         )
 
@@ -124,3 +133,6 @@ class DerivedStar(Star):
 
     def size(self, dimension: Dimension) -> int:
         return self._sources.table(dimension.source).count()
+
+
+StarSource = Source | Warehouse | Star

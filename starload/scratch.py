@@ -40,12 +40,14 @@ def work_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
-def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, folder: Folder | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute the rows once and return the written copy."""
     spark = rows.sparkSession
     path = folder / uuid.uuid4().hex if folder else new_folder(spark, "table")
     # Only Spark reads these files, so they can use the newer, more compact encodings.
-    rows.write.option("parquet.writer.version", "v2").parquet(path)
+    rows.write.option("parquet.writer.version", "v2").parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -97,7 +97,7 @@ class Sources:
         """Sources over a Parquet folder. Ready-made sources pass through."""
         return source if isinstance(source, cls) else cls(spark, ParquetFolder(str(source)))
 
-    def timed_from(self, day: date) -> "Sources":
+    def timed_from(self, day: date | None) -> "Sources":
         """Hide the feed rows that happened before the given day, or have no time."""
         return replace(self, first_day=day)
 

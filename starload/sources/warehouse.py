@@ -116,6 +116,11 @@ class Warehouse:
             return target
         return cls(spark, new_folder(spark, "warehouse") if target is None else target)
 
+    @staticmethod
+    def exists(spark: SparkSession, target: "str | Warehouse") -> bool:
+        """Whether the target is a warehouse, as opposed to any other folder."""
+        return isinstance(target, Warehouse) or Folder(spark, target).exists(MANIFESTS)
+
     def reopen(self) -> "Warehouse":
         """Start again from what is published, whoever published it."""
         with self._lock:

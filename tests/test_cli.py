@@ -14,6 +14,12 @@ def test_from_a_database_to_a_report(spark, odd_folder, odd_database, warehouse,
     assert main(["report", "tap_send_lag", root, "--output", output]) == 0
     assert_same_table(spark.read.parquet(output), crosscheck(odd_folder, "tap_send_lag"))
 
+    recent = [f"{output}-of-star", f"{output}-of-sources"]
+    for source, path in zip((root, odd_folder), recent):
+        assert main(["report", "tap_send_lag", source, "--since=2024-01-16", "--output", path]) == 0
+    assert_same_table(spark.read.parquet(recent[0]), spark.read.parquet(recent[1]).toArrow())
+    assert main(["report", "operator_busy_hour", root]) == 1
+
     assert main(["refresh", url, root, "--run-date", "2024-04-01"]) == 0
     assert main(["backfill", url, root, "20240301"]) == 0
     assert main(["compact", root]) == 0

@@ -17,7 +17,13 @@ from starload.plans.facts import INITIAL_USAGE, LATER_USAGE, screen_usage, with_
 from starload.plans.full_load import full_load, warehouse_strict_load
 from starload.plans.incremental import append_facts, backfill, refresh, refresh_dimension
 from starload.plans.loading import high_water_mark
-from starload.plans.merges import CURRENT_TARIFFS, DAILY_USAGE, merge_usage_batch, upsert_tariffs
+from starload.plans.merges import (
+    CURRENT_TARIFFS,
+    DAILY_USAGE,
+    merge_usage_batch,
+    summarise_usage,
+    upsert_tariffs,
+)
 from starload.plans.model import DIM_OPERADOR, DIM_TARIFA, FACT_ENVIO_TAP, FACT_ROAMING, STAR
 from starload.plans.runs import LoadError, run_log
 from starload.plans.upkeep import integrity_faults, rejected_rows_by_reason
@@ -228,13 +234,14 @@ def test_missing_tables_and_columns_fail_before_anything_is_written(spark, first
 
 
 def test_a_merge_rewrites_only_the_months_that_it_touches(spark, first, warehouse, tmp_path):
-    february = write_sources(tmp_path / "february", byte_camel_sv=[event("2024-02-01")])
-    assert merge_usage_batch(warehouse, 2, first.usage())
-    january = set(warehouse.read(DAILY_USAGE).inputFiles())
-    assert merge_usage_batch(warehouse, 3, Sources.open(spark, february).usage())
-    assert january < set(warehouse.read(DAILY_USAGE).inputFiles())
-    assert merge_usage_batch(warehouse, 1, first.usage())
-    assert not merge_usage_batch(warehouse, 2, first.usage())
+    folder = write_sources(tmp_path / "february", byte_camel_sv=[event("2024-02-01")])
+    january, february = (summarise_usage(s.usage()) for s in (first, Sources.open(spark, folder)))
+    assert merge_usage_batch(warehouse, 2, january)
+    files = set(warehouse.read(DAILY_USAGE).inputFiles())
+    assert merge_usage_batch(warehouse, 3, february)
+    assert files < set(warehouse.read(DAILY_USAGE).inputFiles())
+    assert merge_usage_batch(warehouse, 1, january)
+    assert not merge_usage_batch(warehouse, 2, january)
     summary = rows_of(warehouse.read(DAILY_USAGE), "records", "batches", "last_batch")
     assert (summary, warehouse.contents(DAILY_USAGE).rows) == ([(1, 1, 3), (2, 2, 2)], 2)
 

@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from starload.legacy import model as legacy
-from starload.legacy.migration import load_and_migrate, migrate
+from starload.legacy.loads import legacy_load
+from starload.legacy.migration import migrate, reconcile_migration
 from starload.plans.facts import with_natural_keys
 from starload.plans.model import DIM_OPERADOR, DIM_TARIFA, FACT_ENVIO_TAP, FACT_ROAMING
 from starload.plans.runs import LoadError
@@ -17,6 +18,7 @@ from starload.quality.profiles import approx_arrival_delay
 from starload.reports.activity import approx_active_members
 from starload.reports.matching import match_usage_to_tap_files
 from starload.reports.rates import cross_rates_to_usd
+from starload.sources.operational import Sources
 from tests.support import (
     assert_rows,
     assert_same_table,
@@ -148,23 +150,28 @@ def test_migration_equals_a_direct_load_where_nothing_was_lost(spark, warehouse,
             ("a", day, None, None, 5, "2", 2, day),
         ],
     )
-    load_and_migrate(spark, folder, warehouse)
+    sources, older = Sources.open(spark, folder), legacy.open_legacy(spark, warehouse)
+    legacy_load(sources, older)
+    migrate(older, warehouse, sources.table("tasa_de_cambio"))
     for table in (DIM_OPERADOR, DIM_TARIFA):
         assert_same_table(warehouse.read(table), crosscheck(folder, f"load_{table.name}"))
     for table, statement in ((FACT_ROAMING, "usage_facts"), (FACT_ENVIO_TAP, "transmission_facts")):
         facts = with_natural_keys(warehouse, table).drop("id_hecho")
         assert_same_table(facts, crosscheck(folder, statement))
 
-    migrate(legacy.open_legacy(spark, warehouse), warehouse)
+    migrate(older, warehouse)
     assert set(rows_of(warehouse.read(FACT_ROAMING), "sk_tasa")) == {(-1,)}
 
 
 def test_migration_keeps_every_fact_with_its_id_and_charge(spark, odd_folder, warehouse):
+    older = legacy.open_legacy(spark, warehouse)
     with pytest.raises(LoadError, match="no warehouse"):
-        migrate(legacy.open_legacy(spark, warehouse), warehouse)
-    figures = load_and_migrate(spark, odd_folder, warehouse).where("table_name LIKE 'fact%'")
+        migrate(older, warehouse)
+    legacy_load(Sources.open(spark, odd_folder), older)
+    migrate(older, warehouse)
+    figures = reconcile_migration(older, warehouse).where("table_name LIKE 'fact%'")
     assert rows_of(figures, "old_rows", "old_sdr") == rows_of(figures, "new_rows", "new_sdr")
-    before = legacy.open_legacy(spark, warehouse).read(legacy.FACT_ROAMING)
+    before = older.read(legacy.FACT_ROAMING)
     kept = "id_hecho", "monto_sdr"
     assert rows_of(warehouse.read(FACT_ROAMING), *kept) == rows_of(before, *kept)
     assert integrity_faults(warehouse).isEmpty()

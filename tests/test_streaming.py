@@ -16,7 +16,7 @@ from starload.plans.runs import LoadError
 from starload.sources.operational import Sources
 from starload.streaming import loads, monitors
 from starload.streaming.jobs import LandingFolder, StreamJob, replay
-from tests.support import assert_rows, assert_same_table, crosscheck, rows_of
+from tests.support import assert_rows, assert_same_table, crosscheck, rows_of, write_sources
 
 
 class CrashesAfterPublishing(StreamJob):
@@ -87,6 +87,20 @@ def test_tariff_extracts_may_be_split_between_batches(spark, odd_folder, warehou
     assert_rows(rows_of(warehouse.read(DIM_TARIFA.rejects), "reason"), rejected)
 
 
+def test_the_tariff_stream_continues_a_loaded_dimension(spark, warehouse, tmp_path):
+    tariff = 1, "gprs", "1", "SDR", "2023-01-01", None
+    extracts = [(1, "gprs", "2", *tariff[3:], "2024-02-01"), (*tariff, "2024-01-20")]
+    folder = write_sources(tmp_path / "sources", tarifas=[tariff], tarifas_cortes=extracts)
+    sources, landing = Sources.open(spark, folder), LandingFolder(str(tmp_path / "landing"))
+    job, is_newer = loads.TARIFF_HISTORY, F.month("fecha_corte") == 2
+    full_load(sources, warehouse, [TARIFF], [])
+    job.start(deliver(sources, landing, job, is_newer), warehouse).awaitTermination()
+    starts = rows_of(warehouse.read(DIM_TARIFA), "fecha_inicio_vigencia")
+    assert starts[1:] == [(date(2023, 1, 1),), (date(2024, 2, 1),)]
+    with pytest.raises(StreamingQueryException, match="after 2024-01-20"):
+        job.start(deliver(sources, landing, job, ~is_newer), warehouse).awaitTermination()
+
+
 def test_records_are_either_totalled_or_set_apart(spark, odd_folder, warehouse):
     totals = monitors.stream_hourly_usage(spark, odd_folder, warehouse)
     counted = sum(count for (count,) in rows_of(totals, "records"))
