@@ -39,31 +39,32 @@ def number_rows(
 
     Every task counts off its own rows as it writes them to shared storage; each then starts where
     the tasks before it end. The input is computed once and a lost executor cannot change a key.
-    Nothing is shuffled unless ``order_by`` asks for keys in a given order.
+    Nothing is sorted or shuffled unless ``order_by`` asks for keys in a given order.
     """
     wanted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    flagged = rows.withColumn("_skipped", ~wanted)
-    if order_by:
-        arranged = flagged.orderBy("_skipped", *order_by)
-    else:
-        arranged = flagged.sortWithinPartitions("_skipped")
-    written = materialize(arranged.withColumn("_position", F.monotonically_increasing_id()), folder)
+    # The counter advances only for the rows on which it is evaluated.
+    position = F.when(wanted, F.monotonically_increasing_id())
+    arranged = rows.orderBy(*order_by) if order_by else rows
+    written = materialize(arranged.withColumn("_position", position), folder)
 
     task = F.shiftright("_position", _ROW_BITS).cast("int")
+    ordinal = F.col("_position").bitwiseAND((1 << _ROW_BITS) - 1)
     task_sizes, numbered_tally, other_tally = Counter(), Counter(), Counter()
-    counts = written.groupBy(task, "_skipped", *tally).count()
-    for task_number, skipped, *group, count in counts.collect():
-        (other_tally if skipped else numbered_tally)[tuple(group)] += count
-        task_sizes[task_number] += 0 if skipped else count
+    counts = written.groupBy(task, *tally).agg(F.count("*"), F.max(ordinal) + 1)
+    for task_number, *group, count, reached in counts.collect():
+        if task_number is None:
+            other_tally[tuple(group)] += count
+        else:
+            numbered_tally[tuple(group)] += count
+            task_sizes[task_number] = max(task_sizes[task_number], reached)
+    if task_sizes.total() != numbered_tally.total():
+        raise RuntimeError(f"the rows for {key} were not counted off without gaps")
 
     sizes = (task_sizes[number] for number in range(max(task_sizes, default=0)))
     first_keys = ",".join(map(str, accumulate(sizes, initial=after + 1)))
     first_key = F.get(F.split(F.lit(first_keys), ",").cast("array<bigint>"), task)
-    ordinal = F.col("_position").bitwiseAND((1 << _ROW_BITS) - 1)
-    numbered = written.where(~F.col("_skipped")).withColumn(key, first_key + ordinal)
+    numbered = written.where("_position IS NOT NULL").withColumn(key, first_key + ordinal)
+    others = written.where("_position IS NULL")
     return Numbering(
-        numbered.drop("_skipped", "_position"),
-        written.where("_skipped").drop("_skipped", "_position"),
-        numbered_tally,
-        other_tally,
+        numbered.drop("_position"), others.drop("_position"), numbered_tally, other_tally
     )

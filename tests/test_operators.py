@@ -49,8 +49,11 @@ def at_midnight(day: date) -> datetime:
     return datetime(day.year, day.month, day.day)
 
 
+@pytest.mark.parametrize("code", ["FALLBACK", "NO_CODEGEN"])
 @pytest.mark.parametrize("partitions", [1, 13])
-def test_keys_are_consecutive_whatever_the_partitioning(spark, partitions):
+def test_keys_are_consecutive_however_the_rows_are_computed(spark, settings, partitions, code):
+    settings("spark.sql.codegen.factoryMode", code)
+    settings("spark.sql.codegen.wholeStage", code != "NO_CODEGEN")
     rows = spark.range(1000, numPartitions=partitions).withColumn("odd", F.col("id") % 2)
     wanted = (F.col("id") > 300) & (F.col("id") % 7 != 0)
     result = number_rows(rows, "key", after=2**40, where=wanted, tally=["odd"])
