@@ -6,8 +6,9 @@ is settled on the dimension's side before the join.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import compress
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
@@ -21,6 +22,9 @@ from starload.operators.skew import frequent_keys
 BROADCAST_ROWS = "spark.starload.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# Pieces of a key land on tasks at random, so they are cut small enough for several to share one.
+_PIECES_PER_SPLIT = 4
+
 _SPLITS = StructType().add("_hash", LongType()).add("_ways", IntegerType())
 
 
@@ -29,18 +33,32 @@ class Lookup:
     """How to find at most one row of ``members`` for each fact.
 
     ``members`` holds ``_key`` and the columns to bring, which are the keys of ``defaults``; a
-    miss gives the default. ``size`` is an upper bound on the rows of ``members``.
+    miss gives the default. ``size`` is an upper bound on the rows of ``members``. It is None if
+    their number or their width has no known bound, and then they are never broadcast.
     """
 
     key: Column
     members: DataFrame
     defaults: Mapping[str, object]
-    size: int
+    size: int | None
     condition: Column | None = None
 
+    @property
+    def matches(self) -> Column:
+        same_key = self.key == F.col("_key")
+        return same_key if self.condition is None else same_key & self.condition
+
+    @property
+    def key_hash(self) -> Column:
+        return F.xxhash64(self.key.cast(self.members.schema["_key"].dataType.simpleString()))
+
 
 def by_key(
-    key: Column, members: DataFrame, member_key: str, defaults: Mapping[str, object], size: int
+    key: Column,
+    members: DataFrame,
+    member_key: str,
+    defaults: Mapping[str, object],
+    size: int | None = None,
 ) -> Lookup:
     """The member whose unique ``member_key`` equals the fact's key."""
     return Lookup(key, members.select(F.col(member_key).alias("_key"), *defaults), defaults, size)
@@ -122,47 +140,59 @@ def within_period(
     return Lookup(day_of(time), members, {value: missing}, 2 * calendar.days, same_part_of_day)
 
 
-def attach(facts: DataFrame, *lookups: Lookup) -> DataFrame:
+def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    limit = int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+    return size is not None and size <= limit
+
+
+def scan_position() -> Column:
+    """A row's place in its input file split. It is repeatable only before the first shuffle."""
+    return F.monotonically_increasing_id()
+
+
+def attach(facts: DataFrame, *lookups: Lookup, spread_by: Column | None = None) -> DataFrame:
     """Add the columns of every lookup to the facts.
 
     Members within the broadcast limit are sent to the facts. Larger ones are joined by shuffle,
-    with each frequent key spread over as many tasks as its share of the facts calls for.
+    with each frequent key spread over as many tasks as its share of the facts calls for; one scan
+    finds the frequent keys of all lookups.
+
+    ``spread_by`` tells the rows of a key apart, and must be the same when a lost task is run
+    again. By default it is the row and its task; :func:`scan_position` parts exact copies too.
     """
-    limit = int(facts.sparkSession.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
-    result = facts
-    for lookup in lookups:
-        matches = lookup.key == F.col("_key")
-        if lookup.condition is not None:
-            matches &= lookup.condition
-        if lookup.size <= limit:
-            joined = result.join(F.broadcast(lookup.members), matches, "left")
+    shuffled = [not fits_broadcast(facts.sparkSession, lookup.size) for lookup in lookups]
+    result, splits = facts, iter(())
+    if any(shuffled):
+        hashes = [lookup.key_hash for lookup in compress(lookups, shuffled)]
+        splits = iter(frequent_keys(facts, *hashes))
+        identity = [F.spark_partition_id(), *facts.columns] if spread_by is None else [spread_by]
+        result = facts.withColumn("_spread", F.hash(*identity))
+    for lookup, by_shuffle in zip(lookups, shuffled):
+        if by_shuffle:
+            joined = _salted_join(result, lookup, next(splits))
         else:
-            joined = _salted_join(result, lookup, matches, profile=facts)
+            joined = result.join(F.broadcast(lookup.members), lookup.matches, "left")
         found = {name: fill_null(name, default) for name, default in lookup.defaults.items()}
         result = joined.select(*result.columns, *named(**found))
-    return result
-
+    return result.drop("_spread")
 
-def _salted_join(
-    facts: DataFrame, lookup: Lookup, matches: Column, profile: DataFrame
-) -> DataFrame:
-    """A shuffle join in which frequent keys are split, and their members copied to match.
 
-    The salt is the number of the input task. Unlike a hash it separates exact copies, and unlike
-    a random number it is the same when a lost task is run again.
-    """
-    key_hash = F.xxhash64(lookup.key.cast(lookup.members.schema["_key"].dataType.simpleString()))
-    (splits,) = frequent_keys(profile, key_hash)
-    frequent = F.broadcast(literal_table(facts.sparkSession, splits.items(), _SPLITS))
+def _salted_join(facts: DataFrame, lookup: Lookup, splits: Mapping[int, int]) -> DataFrame:
+    """A shuffle join in which frequent keys are split, and their members copied to match."""
+    if not splits:
+        return facts.join(lookup.members, lookup.matches, "left")
+    pieces = [(key_hash, ways * _PIECES_PER_SPLIT) for key_hash, ways in splits.items()]
+    frequent = F.broadcast(literal_table(facts.sparkSession, pieces, _SPLITS))
     ways = fill_null("_ways", 1)
     salted = (
-        facts.withColumn("_hash", key_hash)
+        facts.withColumn("_hash", lookup.key_hash)
         .join(frequent, "_hash", "left")
-        .select(*facts.columns, (F.spark_partition_id() % ways).alias("_salt"))
+        .select(*facts.columns, F.pmod("_spread", ways).alias("_salt"))
     )
     copies = (
         lookup.members.withColumn("_hash", F.xxhash64("_key"))
         .join(frequent, "_hash", "left")
         .select(*lookup.members.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_copy"))
     )
-    return salted.join(copies, matches & (F.col("_salt") == F.col("_copy")), "left")
+    return salted.join(copies, lookup.matches & (F.col("_salt") == F.col("_copy")), "left")
