@@ -31,11 +31,13 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return items, np.arange(len(items)) - (np.cumsum(counts) - counts)[items]
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``CHUNK_BYTES`` of text. No text is cut."""
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], text: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text. No text is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
-        for start, end in pairwise(run_bounds(np.cumsum(sizes) // CHUNK_BYTES)):
+        for start, end in pairwise(run_bounds(np.cumsum(sizes) // size)):
             yield batch.slice(start, end - start)
 
 

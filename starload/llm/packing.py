@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starload.llm.batches import text_chunks
 from starload.llm.corpus import text_or_empty
 from starload.llm.tokens import Tokenizer
 from starload.operators.keys import number_rows
@@ -106,11 +105,9 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _measure(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
-        for chunk in text_chunks(batches):
-            encode = encode or tokenizer.encoder()
-            sizes = [len(encode(text)) for text in chunk["text"].to_pylist()]
-            yield chunk.drop_columns("text").append_column("size", pa.array(sizes, pa.int64()))
+        for chunk in tokenizer.encode(batches):
+            sizes = chunk["ids"].value_lengths().cast(pa.int64())
+            yield chunk.drop_columns("ids").append_column("size", sizes)
 
     return _texts(docs).mapInArrow(count_tokens, "doc_id long, text_hash long, size long")
 
@@ -137,23 +134,14 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer | None =
     tokenizer = tokenizer or Tokenizer.load()
     plan = plan.where("batch_id IS NOT NULL")
     step = plan.agg(F.max("n_tokens")).first()[0] or 1
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer.encoder()
-        for chunk in text_chunks(batches):
-            encoded = map(encode, chunk["text"].to_pylist())
-            pieces = [np.split(ids.astype(np.int32), range(step, len(ids), step)) for ids in encoded]
-            column = pa.array(pieces, pa.list_(pa.list_(pa.int32())))
-            yield chunk.drop_columns("text").append_column("pieces", column)
-
     address = F.struct("doc_id", "text_hash", "token_start")
+    starts = F.sequence(F.lit(0), F.size("ids").cast("long"), F.lit(step))
     pieces = (
         _texts(docs)
         .distinct()
-        .mapInArrow(cut, "doc_id long, text_hash long, pieces array<array<int>>")
-        .select("doc_id", "text_hash", F.posexplode("pieces").alias("piece", "ids"))
-        .withColumn("token_start", F.col("piece").cast("long") * step)
-        .withColumn("address", address)
+        .mapInArrow(tokenizer.encode, "doc_id long, text_hash long, ids array<int>")
+        .withColumn("token_start", F.explode(starts))
+        .select(*named(address=address, ids=F.slice("ids", F.col("token_start") + 1, step)))
     )
     padding = F.array_repeat(F.lit(tokenizer.padding_id), F.expr("padded_length - n_tokens"))
     sequence = F.struct("slot", "n_tokens", F.concat("ids", padding).alias("ids"))

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.corpus import read_table, table_path
+from starload.llm.corpus import read_table, single_spaced, table_path
 from starload.llm.exact_dedup import DedupStream
+from starload.llm.jaccard import jaccard_classes
+from starload.llm.language import fit_language_model, identify_languages
 from starload.llm.mixing import mix_sources
 from starload.llm.packing import pack
 from starload.llm.secret_scan import RULES, find_secrets
+from starload.llm.substring_dedup import remove_repeats
 
 # The weights of the sources in the order of their names, repeated as often as needed.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -18,6 +21,11 @@ def length_bucket_packing(spark: SparkSession, folder: str) -> DataFrame:
     return pack(read_table(spark, folder))
 
 
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class and links, at a Jaccard similarity of 0.9 on three-word shingles."""
+    return jaccard_classes(read_table(spark, folder), width=3, threshold=0.9)
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its equal texts, and the digest of that text."""
     groups = DedupStream(spark, table_path(folder, "documents")).catch_up().groups()
@@ -40,6 +48,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many words repeat 13 in a row of an earlier one, and a digest of the rest."""
+    kept = F.sha2(F.trim(single_spaced(F.col("text"))), 256).alias("kept_sha256")
+    return remove_repeats(read_table(spark, folder)).select("doc_id", "n_words", "n_removed", kept)
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the ``held_out`` quarter."""
+    docs = read_table(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_language_model(docs.where(~held_out))
+    labelled = identify_languages(docs.select("doc_id", "text"), model)
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "segments")
+
+
 def _span_report(found: DataFrame, by_rule: Column, kinds: list[str]) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long")

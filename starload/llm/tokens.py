@@ -2,21 +2,28 @@
 
 import base64
 import os
-from collections.abc import Callable
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from starload.llm.batches import text_chunks
+from starload.llm.words import Words
+
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-# How these vocabularies expect a text to be cut before its pieces are merged.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How these vocabularies expect a text to be cut before its parts are merged.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Merging takes quadratic time in a piece's length, so a text is encoded in stretches of at most
-# this many characters. They end before a space where there is one, which changes no token.
-_STRETCH = 8192
+# Merging takes quadratic time, so a longer word is encoded in stretches of this many characters.
+_STRETCH = 4096
+_CHUNK_BYTES = 1 << 22
+_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 1 << 18, 32
 
 
 @dataclass(frozen=True)
@@ -37,24 +44,42 @@ class Tokenizer:
         """The first id that the vocabulary leaves free."""
         return max(self.ranks.values()) + 1
 
-    def encoder(self) -> Callable[[str | None], np.ndarray]:
-        """A function from a text to its token ids. Build it once per task."""
-        encoding = tiktoken.Encoding(
-            "corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
-        )
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same rows with token ``ids`` in place of their ``text``.
+
+        No token reaches across the end of a word, so each distinct word is encoded only once.
+        """
+        encoding = None
 
-        def encode(text: str | None) -> np.ndarray:
-            text, start, parts = text or "", 0, []
-            while len(text) - start > _STRETCH:
-                end = _stretch_end(text, start)
-                parts.append(encoding.encode_to_numpy(text[start:end], disallowed_special=()))
-                start = end
-            parts.append(encoding.encode_to_numpy(text[start:], disallowed_special=()))
-            return np.concatenate(parts)
+        def encoded(piece: str) -> bytes:
+            if len(piece) > _STRETCH:
+                starts = range(0, len(piece), _STRETCH)
+                return b"".join(encoded(piece[start : start + _STRETCH]) for start in starts)
+            return array("i", encoding.encode_ordinary(piece)).tobytes()
 
-        return encode
+        remembered = lru_cache(_REMEMBERED_PIECES)(encoded)
+        for chunk in text_chunks(batches, size=_CHUNK_BYTES):
+            encoding = encoding or tiktoken.Encoding(
+                "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+            )
+            pieces, bounds = _pieces(chunk["text"])
+            distinct = [
+                remembered(piece) if len(piece) <= _REMEMBERED_LENGTH else encoded(piece)
+                for piece in pieces.dictionary.to_pylist()
+            ]
+            _, offsets, ids = pa.array(distinct, pa.large_binary()).take(pieces.indices).buffers()
+            first_ids = np.frombuffer(offsets, np.int64, len(pieces) + 1)[bounds] // 4
+            ids = np.frombuffer(ids or b"", np.int32, first_ids[-1])
+            column = pa.ListArray.from_arrays(first_ids.astype(np.int32), ids)
+            yield chunk.append_column("ids", column).drop_columns("text")
 
 
-def _stretch_end(text: str, start: int) -> int:
-    before_space = text[start : start + _STRETCH].rpartition(" ")[0].rstrip()
-    return start + (len(before_space) or _STRETCH)
+def _pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut after their words, and the first piece of each text."""
+    words = Words.of(texts)
+    # A last character beyond ASCII might be white space to the vocabulary.
+    plain_end = np.frombuffer(words.data, np.uint8)[words.ends - 1] < 0x80
+    cuts = np.sort(np.concatenate([words.ends[plain_end], words.offsets]), kind="stable")
+    buffers = pa.py_buffer(cuts), pa.py_buffer(words.data)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+    return pieces.dictionary_encode(), np.searchsorted(cuts, words.offsets)
