@@ -18,8 +18,8 @@ from starload.llm.words import LETTERS, Words, mix
 from starload.operators.relational import literal_table
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 
-_LETTER = r"\p{L}"
 _FEATURE_BITS, _LEXICON_BITS = 18, 18
 _AFFIXES, _GRAM = (1, 2, 3, 4), 3
 _LEXICON_WORDS = 1000
@@ -98,7 +98,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _excerpts(labelled: DataFrame, size: int, max_languages: int, seed: int) -> pa.Table:
     rows = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     rows = rows.withColumn("hash", F.xxhash64(F.lit(seed), "text"))
     counts = rows.groupBy("lang").agg(F.count_distinct("hash").alias("texts"))
     frequent = counts.orderBy(F.desc("texts"), "lang").limit(max_languages).collect()
@@ -168,7 +168,7 @@ def _label_words(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.nda
 
 
 def _judge(texts: pa.Array, model: LanguageModel) -> list[pa.Array]:
-    judged = pc.and_(pc.match_substring_regex(texts, _LETTER), bool(model.languages))
+    judged = pc.and_(pc.match_substring_regex(texts, LETTER), bool(model.languages))
     words = _lowered_words(pc.if_else(judged, texts, ""))
     labels, expected = _label_words(words, model)
     names = pa.array([UNDETERMINED, *model.languages])

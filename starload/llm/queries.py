@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from starload.llm.corpus import read_table, single_spaced, table_path
 from starload.llm.exact_dedup import DedupStream
+from starload.llm.html_extraction import extract_main_text
 from starload.llm.jaccard import jaccard_classes
 from starload.llm.language import fit_language_model, identify_languages
 from starload.llm.mixing import mix_sources
+from starload.llm.neighbours import NeighbourIndex
 from starload.llm.packing import pack
+from starload.llm.pii import find_pii, fit_pii_model
+from starload.llm.pii_candidates import CERTAIN_FORMS
+from starload.llm.pii_examples import planted_examples
 from starload.llm.secret_scan import RULES, find_secrets
 from starload.llm.substring_dedup import remove_repeats
 
@@ -32,6 +37,26 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumnRenamed("digest", "text_sha256")
 
 
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every row of ``pages``, and its length."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "partner_id", "n_shared_lines")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth id of ``embeddings``, the 20 rows with the largest inner products."""
+    vectors = read_table(spark, folder, "embeddings")
+    return NeighbourIndex.build(vectors, k=20).search(vectors.where("vec_id % 20 = 0"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the number and a digest of its certain personal data, and all its spans."""
+    docs = read_table(spark, folder)
+    found = find_pii(docs, fit_pii_model(planted_examples(docs)))
+    return _span_report(found, F.filter("spans", lambda span: span["certain"]), [*CERTAIN_FORMS])
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number and a digest of its secrets of known form, and all its spans."""
     kinds = [rule.kind for rule in RULES]
