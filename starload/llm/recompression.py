@@ -41,12 +41,14 @@ class Symbols:
     def with_pairs_named(self) -> "Symbols":
         is_left = mix(self.names, self.level) >> 63 == 1
         opens_pair = np.append(is_left[:-1] & ~is_left[1:], False)
-        starts = np.flatnonzero(~opens_pair[:-2]) + 1
+        starts = np.flatnonzero(np.append(True, ~opens_pair[:-1]))
+        # A left symbol has looked for a partner after it, and a right one before it.
+        last = starts + is_left[starts]
+        inside = slice(*np.searchsorted(last, [1, len(is_left)]))
+        starts, last = starts[inside], last[inside]
         names = self.names[starts]
         paired = np.flatnonzero(opens_pair[starts])
         names[paired] = combine(names[paired], self.names[starts[paired] + 1], seed=1)
-        # A left symbol has looked for a partner after it, and a right one before it.
-        last = starts + is_left[starts]
         return self._next(names, last - 1, last)
 
     def _next(self, names: np.ndarray, first: np.ndarray, last: np.ndarray) -> "Symbols":
