@@ -12,7 +12,7 @@ from starload.llm.corpus import text_or_empty
 from starload.llm.tokens import Tokenizer
 from starload.operators.keys import number_rows
 from starload.operators.lookups import attach, by_key
-from starload.operators.relational import literal_table, named
+from starload.operators.relational import literal_table, named, stack
 from starload.scratch import materialize, work_folder
 
 _LAYOUT = (
@@ -90,8 +90,8 @@ def pack(
         by_length = F.broadcast(literal_table(spark, layout, StructType.fromDDL(_LAYOUT)))
         order = ["bucket", F.xxhash64(F.lit(seed), "row", "token_start"), "row", "token_start"]
         placed = sequences.join(by_length, "n_tokens", "left")
-        ranked = number_rows(placed, "rank", where=filled, order_by=order).numbered
-    return ranked.select(
+        ranked = number_rows(placed, "rank", where=filled, order_by=order)
+    return stack([ranked.numbered, ranked.others]).select(
         *("doc_id", "text_hash", "token_start", "n_tokens", "bucket", "padded_length"),
         F.expr("first_batch + (rank - first_rank) div batch_size").alias("batch_id"),
         F.expr("int((rank - first_rank) % batch_size)").alias("slot"),
