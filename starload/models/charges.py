@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import day_of, midnight
 from starload.functions.numbers import or_zero, ratio
-from starload.operators.lookups import Lookup, attach, by_key
+from starload.operators.lookups import Lookup, attach, by_wide_key
 from starload.operators.relational import named
 from starload.plans.usage import operator_id
 from starload.scratch import materialize_counted
@@ -71,7 +71,7 @@ def _elect_prices(bands: DataFrame, level: str, size: int) -> Lookup:
         .agg(*named(**learned))
         .withColumn("group", group)
     )
-    return by_key(group, prices, "group", dict.fromkeys(learned), size)
+    return by_wide_key(group, prices, "group", dict.fromkeys(learned), size)
 
 
 def estimate_usage_charges(

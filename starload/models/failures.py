@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starload.functions.dates import day_of, midnight
 from starload.functions.numbers import or_zero
 from starload.functions.text import clean_text
-from starload.operators.lookups import attach, by_key
+from starload.operators.lookups import attach, by_wide_key
 from starload.operators.relational import literal_table, named, stack
 from starload.plans.usage import operator_id
 from starload.reports.billing import dated_files, has_failed, was_sent
@@ -94,7 +94,7 @@ def _operator_effects(scored: DataFrame, operators: DataFrame) -> tuple[DataFram
     damping = 1 + information * _OPERATOR_VARIANCE
     pooled = F.sum(excess / damping) / (F.sum(information / damping) + 1 / _COUNTRY_VARIANCE)
     per_country = per_operator.groupBy("country").agg(pooled.alias("shared"))
-    of_country = by_key(F.col("country"), per_country, "country", {"shared": 0.0}, count)
+    of_country = by_wide_key(F.col("country"), per_country, "country", {"shared": 0.0}, count)
 
     shared = F.col("shared")
     effect = shared + (excess - information * shared) / (information + 1 / _OPERATOR_VARIANCE)
@@ -111,7 +111,7 @@ def tap_failure_model(
     is_example = is_history & F.col("failed").isNotNull()
     scored = files.withColumn("log_odds", _fit_circumstances(files.where(is_example)))
     effects, count = _operator_effects(scored.where(is_example), sources.table(OPERATORS))
-    of_operator = by_key(F.col("id_operador"), effects, "id_operador", {"effect": 0.0}, count)
+    of_operator = by_wide_key(F.col("id_operador"), effects, "id_operador", {"effect": 0.0}, count)
     return attach(scored.where(~is_history), of_operator).select(
         "id_operador",
         "fecha_creacion",

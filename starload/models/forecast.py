@@ -1,12 +1,13 @@
 """A forecast of each operator's daily traffic.
 
-Recent days are averaged with exponentially falling weights, bursts counting only in part. Weekends
+All past days are averaged with exponentially falling weights, bursts counting in part. Weekends
 and working days get levels of their own, and a linear trend carries them forward; both matter only
 as far as the operator has traffic enough to show them. The forecast is the median of a Poisson
 count at the resulting level, since medians minimise the absolute error.
 """
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,11 +16,11 @@ from starload.functions.dates import is_weekend
 from starload.functions.numbers import or_zero
 from starload.operators.relational import named
 from starload.reports.traffic import daily_records
+from starload.scratch import materialize
 from starload.sources.operational import Source
 
-# A day's weight halves with every so many days of age, and older days than the memory have none.
+# A day's weight halves with every so many days of age. No day is left out.
 _HALF_LIFE_DAYS = 21
-_MEMORY_DAYS = 70
 
 # The weekend and working-day levels each lean on the overall level as on this many days.
 _PRIOR_DAYS = 2
@@ -32,18 +33,30 @@ def _weight(age: Column | int) -> Column | float:
     return 0.5 ** (age / _HALF_LIFE_DAYS)
 
 
-_AGES = range(1, _MEMORY_DAYS + 1)
-_TOTAL_WEIGHT = sum(map(_weight, _AGES))
-_MEAN_AGE = sum(age * _weight(age) for age in _AGES) / _TOTAL_WEIGHT
-_AGE_VARIANCE = sum((age - _MEAN_AGE) ** 2 * _weight(age) for age in _AGES) / _TOTAL_WEIGHT
+class _Span(NamedTuple):
+    """Weighted sums over all days of the history, with or without records."""
 
+    weight: float
+    weekend_weight: float
+    mean_age: float
+    age_variance: float
 
-def _summarise(daily: DataFrame, first_day: date, days: int) -> DataFrame:
+    @classmethod
+    def of(cls, first_day: date, days: int) -> "_Span":
+        weights = {age: _weight(age) for age in range(1, days + 1)}
+        weight = sum(weights.values())
+        weekends = (w for age, w in weights.items() if (first_day - timedelta(age)).weekday() >= 5)
+        mean = sum(age * w for age, w in weights.items()) / weight
+        variance = sum((age - mean) ** 2 * w for age, w in weights.items()) / weight
+        return cls(weight, sum(weekends), mean, variance)
+
+
+def _summarise(daily: DataFrame, span: _Span, first_day: date, days: int) -> DataFrame:
     """Per operator: weighted sums of its past, and its counts by days since ``first_day``."""
     age = F.datediff(F.lit(first_day), "fecha")
     records, counted = F.col("records"), F.col("counted")
-    weight = F.when(age.between(1, _MEMORY_DAYS), _weight(age)).otherwise(0.0)
-    mean = F.sum(weight * records).over(Window.partitionBy("id_operador")) / _TOTAL_WEIGHT
+    weight = F.when(age > 0, _weight(age)).otherwise(0.0)
+    mean = F.sum(weight * records).over(Window.partitionBy("id_operador")) / span.weight
     burst_from = 2 * mean + 3 * F.sqrt(mean) + 1
     shown = F.when(age.between(1 - days, 7), F.struct(-age, records))
     return (
@@ -54,7 +67,7 @@ def _summarise(daily: DataFrame, first_day: date, days: int) -> DataFrame:
                 oldest=F.max(age),
                 overall=F.sum(counted),
                 weekend=or_zero(F.sum(F.when(is_weekend("fecha"), counted))),
-                tilt=F.sum(counted * (_MEAN_AGE - age)),
+                tilt=F.sum(counted * (span.mean_age - age)),
                 by_offset=F.map_from_entries(F.collect_list(shown)),
             )
         )
@@ -62,15 +75,14 @@ def _summarise(daily: DataFrame, first_day: date, days: int) -> DataFrame:
     )
 
 
-def _level(first_day: date, offset: Column) -> Column:
-    weekends = sum(_weight(age) for age in _AGES if (first_day - timedelta(age)).weekday() >= 5)
+def _level(span: _Span, offset: Column) -> Column:
     overall, weekend = F.col("overall"), F.col("weekend")
-    prior = overall * (_PRIOR_DAYS / _TOTAL_WEIGHT)
-    on_weekends = (weekend + prior) / (weekends + _PRIOR_DAYS)
-    on_working_days = (overall - weekend + prior) / (_TOTAL_WEIGHT - weekends + _PRIOR_DAYS)
-    trend = F.col("tilt") / (overall * _AGE_VARIANCE + 0.5 / _TYPICAL_TREND**2)
-    growth = F.greatest(1 + trend * (_MEAN_AGE + offset), F.lit(0))
-    return F.when(is_weekend("fecha"), on_weekends).otherwise(on_working_days) * growth
+    prior = overall * (_PRIOR_DAYS / span.weight)
+    on_weekends = (weekend + prior) / (span.weekend_weight + _PRIOR_DAYS)
+    on_other_days = (overall - weekend + prior) / (span.weight - span.weekend_weight + _PRIOR_DAYS)
+    trend = F.col("tilt") / (overall * span.age_variance + 0.5 / _TYPICAL_TREND**2)
+    growth = F.greatest(1 + trend * (span.mean_age + offset), F.lit(0))
+    return F.when(is_weekend("fecha"), on_weekends).otherwise(on_other_days) * growth
 
 
 def operator_traffic_forecast(
@@ -80,9 +92,11 @@ def operator_traffic_forecast(
 
     ``actual`` is the outcome, and ``baseline`` the same weekday of the last known week.
     """
-    offset = F.col("offset")
+    daily, offset = materialize(daily_records(spark, source)), F.col("offset")
+    ((history,),) = daily.agg(F.datediff(F.lit(first_day), F.min("fecha"))).collect()
+    span = _Span.of(first_day, max(history or 0, 1))
     return (
-        _summarise(daily_records(spark, source), first_day, days)
+        _summarise(daily, span, first_day, days)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("fecha", F.date_add(F.lit(first_day), offset))
         .select(
@@ -91,7 +105,7 @@ def operator_traffic_forecast(
             *named(
                 actual=or_zero(F.try_element_at("by_offset", offset)),
                 baseline=or_zero(F.try_element_at("by_offset", offset % 7 - 7)),
-                forecast=F.floor(_level(first_day, offset) + 1 / 3).cast("double"),
+                forecast=F.floor(_level(span, offset) + 1 / 3).cast("double"),
             ),
         )
     )

@@ -26,6 +26,7 @@ def operator_segments(
     """Cluster operators by their shares of each service, of weekends and of nights.
 
     Shares of fewer than ``min_records`` records are mostly noise; such operators get no segment.
+    There are never more segments than distinct sets of shares.
     """
     traits = {
         "data_share": F.col("service") == "GPRS",
@@ -44,10 +45,11 @@ def operator_segments(
     points = operators.withColumn("features", array_to_vector(F.array(*shares)))
     is_sizeable = F.col("records") >= min_records
     training = points.where(is_sizeable)
-    if training.isEmpty():
-        return operators.withColumn("segment", F.lit(None).cast("int"))
+    kinds = training.select(*shares).distinct().limit(segments).count()
+    if kinds <= 1:
+        return operators.withColumn("segment", F.when(is_sizeable, 1))
 
-    starts = (partial(KMeans(k=segments, seed=seed).fit, training) for seed in range(_STARTS))
+    starts = (partial(KMeans(k=kinds, seed=seed).fit, training) for seed in range(_STARTS))
     best = min(in_parallel(spark, starts), key=lambda model: model.summary.trainingCost)
     segment = F.when(is_sizeable, F.col("prediction") + 1).alias("segment")
     return best.transform(points).select(*operators.columns, segment)

@@ -64,6 +64,19 @@ def by_key(
     return Lookup(key, members.select(F.col(member_key).alias("_key"), *defaults), defaults, size)
 
 
+def by_wide_key(
+    key: Column, members: DataFrame, member_key: str, defaults: Mapping[str, object], size: int
+) -> Lookup:
+    """:func:`by_key` for text of any length. Only a 128-bit hash of it travels with the members."""
+
+    def narrow(value: Column) -> Column:
+        halves = named(low=F.xxhash64(value), high=F.xxhash64(F.lit(1), value))
+        return F.when(value.isNotNull(), F.struct(*halves))
+
+    hashed = members.withColumn(member_key, narrow(F.col(member_key)))
+    return by_key(narrow(key), hashed, member_key, defaults, size)
+
+
 def by_version(
     key: Column,
     time: Column | str,

@@ -121,3 +121,25 @@ def test_forecast_shows_the_outcome_and_the_baseline(spark, tmp_path):
     shown = {day.day: (a, b) for day, a, b in rows_of(result, "fecha", "actual", "baseline")}
     assert result.count() == 14
     assert shown == dict.fromkeys(range(18, 32), (0, 0)) | {19: (3, 2), 26: (0, 2), 31: (1, 0)}
+
+
+def test_history_of_any_age_moves_the_forecast(spark, tmp_path):
+    def forecast(records_long_ago: int) -> float:
+        days = ["2023-12-18"] * records_long_ago + [f"2024-03-{n:02}" for n in range(1, 18)] * 900
+        folder = write_sources(
+            tmp_path / str(records_long_ago), byte_camel_sv=[("a", 1, d, 1, 1, d) for d in days]
+        )
+        return sum(row["forecast"] for row in records(operator_traffic_forecast(spark, folder)))
+
+    assert forecast(1) != forecast(800)
+
+
+@pytest.mark.parametrize("kinds", [1, 2, 3, 4])
+def test_fewer_kinds_of_operator_than_segments(spark, tmp_path, kinds):
+    events = [
+        (f"op{operator}", 1, datetime(2024, 1, 2, 1 if n < operator % kinds else 12), 1, 1)
+        for operator in range(2 * kinds - 1)
+        for n in range(30)
+    ]
+    found = operator_segments(spark, write_sources(tmp_path, byte_camel_sv=events))
+    assert {segment for (segment,) in rows_of(found, "segment")} == set(range(1, kinds + 1))
