@@ -5,23 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.files import Folder
 from starload.operators.lookups import attach, by_key
 from starload.operators.relational import named, stack
-from starload.scratch import materialize_counted
+from starload.scratch import materialize, materialize_counted, work_folder
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, folder: Folder | None = None) -> DataFrame:
     """For undirected links between ``a`` and ``b``: each ``node`` with its component's ``root``.
 
     The root is the component's smallest node, and has no row of its own. Large-star and small-star
     steps (Kiveris et al., "Connected Components in MapReduce and Beyond") alternate until only
-    stars remain; long chains halve with every pass, and the number of links never grows.
+    stars remain; long chains halve with every pass, and the number of links never grows. Only the
+    result is kept, in ``folder`` if one is given.
     """
     ordered = links.select(*named(node=F.greatest("a", "b"), root=F.least("a", "b")))
-    edges, count = materialize_counted(ordered.where("node <> root").distinct())
-    while not _only_stars(edges):
-        edges, count = materialize_counted(_small_star(_large_star(edges, count), count))
-    return edges
+    with work_folder(links.sparkSession) as passes:
+        edges, count = materialize_counted(ordered.where("node <> root").distinct(), passes)
+        while not _only_stars(edges):
+            flatter = _small_star(_large_star(edges, count), count)
+            edges, count = materialize_counted(flatter, passes)
+        return materialize(edges, folder)
 
 
 def _with_lowest(edges: DataFrame, of: str, count: int) -> DataFrame:

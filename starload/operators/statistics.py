@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.relational import named, top_per_key
+from starload.scratch import materialize, materialize_counted
 
 _HASH_BUCKETS = 1 << 14
 
+# A cell of a sample with more rows than this is cut into as many smaller ones, so many at a time.
+_CELL_ROWS, _CELLS_CUT_AT_ONCE = 1024, 50_000
+
 
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, band: Column, percentiles: Mapping[str, int]
@@ -77,23 +81,64 @@ def heavy_hitters(rows: DataFrame, group: str, items: Sequence[str], one_in: int
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
     """``size`` rows of each stratum, drawn uniformly without replacement, with ``stratum_records``.
 
-    Every row waits for a random, exponentially distributed time, and the first to arrive are
-    drawn. The times come from a hash of the row, so the sample does not depend on file layout or
-    retries. Copies of a row are counted together, and only their first ``size`` arrivals are made.
+    The draws come from hashes of the rows, so the sample does not depend on file layout or retries.
+    A large stratum is cut into cells by hash, and its draws are first dealt to the cells by their
+    counts; the rows of all other cells are dropped at the scan. So what is shuffled grows with the
+    number of strata, and only with the logarithm of their size.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    sizes = materialize(rows.groupBy(*strata).agg(F.count("*").alias("stratum_records")))
+    stratum = F.xxhash64(F.lit(seed), *strata, *map(F.isnull, strata))
     digest = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    placed = rows.withColumns({"_cell": stratum, "_draws": F.lit(size), "_digest": digest})
+    cells = sizes.select(*named(_cell=stratum, _copies="stratum_records"))
+    while True:
+        crowded = cells.where(F.col("_copies") > _CELL_ROWS).orderBy(F.desc("_copies"), "_cell")
+        crowded, found = materialize_counted(crowded.limit(_CELLS_CUT_AT_ONCE).select("_cell"))
+        if not found:
+            break
+        placed, drawn_from = _narrowed(placed, crowded, size)
+        cells = cells.join(crowded, "_cell", "left_anti").unionByName(drawn_from)
+
+    distinct = placed.groupBy(*placed.columns).agg(F.count("*").alias("_copies"))
+    return _draw(distinct, size).join(sizes, list(strata)).select(*rows.columns, "stratum_records")
+
+
+def _narrowed(placed: DataFrame, crowded: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Cut the crowded cells: the rows that stay in play, and new cells that can be cut again."""
+    part = F.xxhash64("_cell", F.pmod(F.xxhash64("_cell", "_digest"), F.lit(_CELL_ROWS)))
+    marked = placed.join(F.broadcast(crowded.withColumn("_cut", F.lit(True))), "_cell", "left")
+    marked = marked.withColumn("_part", F.when(F.col("_cut"), part))
+    parts = marked.where("_cut").groupBy("_cell", "_draws", "_part")
+    counted = parts.agg(*named(_copies=F.count("*"), _varied=F.min("_digest") < F.max("_digest")))
+    drawn = _draw(counted.withColumn("_digest", F.col("_part")), size)
+    chosen = drawn.groupBy("_part", "_copies", "_varied").agg(F.count("*").alias("_won"))
+    chosen = materialize(chosen)
+
+    in_play = (
+        marked.join(F.broadcast(chosen.select("_part", "_won")), "_part", "left")
+        .where("_cut IS NULL OR _won IS NOT NULL")
+        .withColumn("_cell", F.coalesce("_part", "_cell"))
+        .withColumn("_draws", F.coalesce("_won", "_draws"))
+    )
+    divisible = chosen.where("_varied").select(F.col("_part").alias("_cell"), "_copies")
+    return in_play.select(placed.columns), divisible
+
+
+def _draw(items: DataFrame, size: int) -> DataFrame:
+    """One row per draw: the first ``_draws`` of each cell's copies to arrive, at most ``size``.
+
+    Every copy of an item waits for a random, exponentially distributed time. Copies are counted
+    together, and only their first arrivals are made.
+    """
 
     def gap(arrival: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("_digest", arrival), 11) + 1) / float(1 << 53)
         return -F.log(uniform) / (F.col("_copies") - arrival + 1)
 
     waited = F.aggregate(F.sequence(F.lit(1), "_arrival"), F.lit(0.0), lambda t, n: t + gap(n))
-    arrivals = (
-        distinct.withColumn("_digest", digest)
-        .withColumn("_arrival", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
-        .withColumn("_waited", F.when(F.col("_arrival") == 1, gap(F.lit(1))).otherwise(waited))
+    made = F.sequence(F.lit(1), F.least("_copies", "_draws").cast("int"))
+    arrivals = items.withColumn("_arrival", F.explode(made)).withColumn(
+        "_waited", F.when(F.col("_arrival") == 1, gap(F.lit(1))).otherwise(waited)
     )
-    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_records"))
-    drawn = top_per_key(arrivals, strata, ["_waited", "_digest"], size, "_place")
-    return drawn.join(sizes, list(strata)).select(*rows.columns, "stratum_records")
+    first = top_per_key(arrivals, ["_cell"], ["_waited", "_digest"], size, "_place")
+    return first.where("_place <= _draws")

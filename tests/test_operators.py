@@ -235,3 +235,27 @@ def test_copies_are_sampled_like_any_other_rows(spark):
     assert copies / len(sample) == pytest.approx(1 / 3, abs=0.02)
     assert rows_of(stratified_sample(rows.repartition(3), ["stratum"], 20, seed=1)) == sample
     assert rows_of(stratified_sample(rows, ["stratum"], 20, seed=2)) != sample
+
+
+def test_large_strata_are_sampled_evenly_after_being_narrowed(spark, monkeypatch):
+    monkeypatch.setattr("starload.operators.statistics._CELL_ROWS", 32)
+    rows = spark.range(600_000).selectExpr("id % 200 AS stratum", "if(id < 2e5, -1, id) AS value")
+    sample = rows_of(stratified_sample(rows, ["stratum"], 20, seed=1))
+    assert set(Counter(stratum for stratum, _, _ in sample).values()) == {20}
+    thirds = Counter(value // 200_000 for _, value, _ in sample)
+    assert [n / len(sample) for n in thirds.values()] == pytest.approx([1 / 3] * 3, abs=0.03)
+    assert len({value for _, value, _ in sample}) == len(sample) - thirds[-1] + 1
+    assert rows_of(stratified_sample(rows.repartition(3), ["stratum"], 20, seed=1)) == sample
+
+
+def test_copies_of_one_key_in_one_split_are_spread_over_all_tasks(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.shuffle.partitions", 64)
+    facts = spark.range(0, 600_000, 1, 3).selectExpr("if(id < 200000, 0, id % 5000) AS member")
+    members = spark.range(5000).selectExpr("id", "id + 1 AS found")
+    lookup = lookups.by_key(F.col("member"), members, "id", {"found": None})
+    joined = lookups.attach(facts, lookup, spread_by=lookups.scan_position())
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(found = member + 1)"))
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 2 * 600_000 / 64
