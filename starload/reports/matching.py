@@ -9,16 +9,16 @@ amount in the log then show how well a file fits.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.numbers import total
+from starload.functions.numbers import or_zero, total
 from starload.functions.text import fill_null
 from starload.operators.lookups import attach, by_key
 from starload.operators.ordered import running_in_time
-from starload.operators.relational import named
+from starload.operators.relational import named, stack
 from starload.plans.usage import operator_id
 from starload.reports.billing import dated_files, has_failed, was_sent, with_next_file
 from starload.scratch import materialize
 from starload.sources.operational import Source, Sources
-from starload.sources.schemas import REGISTERED, TRANSMISSIONS
+from starload.sources.schemas import REGISTERED
 
 # The longest time from a file's last record to its creation.
 _CLOSING_TIME = "INTERVAL 12 HOURS"
@@ -44,37 +44,52 @@ def original_files(sources: Sources) -> DataFrame:
     )
 
 
-def _verdicts(candidates: DataFrame) -> DataFrame:
-    """Per file: whether its last candidates add up to it, and which ones come too early for it.
+def _closings(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Per ``file``, the arrival of its last record, wherever the log gives evidence of it.
 
-    A file that does not add up is sure to be full only of the records from before it was closing.
+    Best is a stretch of records that ends shortly before the file was made and adds up to it. Next
+    best is the start of such a stretch for the file after it, and then a count that fits.
     """
-    arrived, logged = F.col(REGISTERED), F.col("next_file.records")
-    before_closing = arrived < F.col("next_file.created") - F.expr(_CLOSING_TIME)
-    counts = {"from_end": (F.sum, F.lit(1)), "from_closing": (F.sum, before_closing.cast("int"))}
-    fits = F.col("from_end") <= logged
-    is_exact = (F.count_if(fits) == logged) & (
-        total(F.when(fits, F.col("monto_sdr"))) == F.col("next_file.sdr")
+    sums = {"count": (F.sum, F.lit(1)), "sdr": (F.sum, or_zero("monto_sdr"))}
+    charges = records.select("id_operador", REGISTERED, "monto_sdr").where("id_operador <> ''")
+    ledger = running_in_time(charges, ["id_operador"], REGISTERED, sums)
+    instants = ledger.groupBy("id_operador", REGISTERED, *sums).agg(F.count("*").alias("arrived"))
+    instants = materialize(with_next_file(materialize(instants), files, F.col("file")))
+
+    may_close = F.col(REGISTERED) >= F.col("next_file.created") - F.expr(_CLOSING_TIME)
+    ends = instants.where(may_close)
+    stretches = ends.select(
+        "id_operador",
+        *named(count=F.expr("count - next_file.records"), opening=F.expr("sdr - next_file.sdr")),
+        *named(own_file="next_file", closed=REGISTERED),
     )
-    surplus = F.max(F.when(~fits, arrived))
-    sure_surplus = F.max(F.when(~fits & (F.col("from_closing") >= logged), arrived))
-    return (
-        running_in_time(candidates, _FILE, REGISTERED, counts, descending=True)
-        .groupBy(*_FILE)
-        .agg(*named(is_exact=is_exact, too_early=F.when(is_exact, surplus).otherwise(sure_surplus)))
-        .withColumn("file", F.struct(*_FILE))
+    exact = stretches.join(instants, ["id_operador", "count"], "left").where(
+        F.col("opening") == F.when(F.col("count") == 0, 0).otherwise(F.col("sdr"))
     )
+    filled_at = F.min(F.col("count") - F.col("arrived")) + F.col("next_file.records")
+    filled = ends.join(instants.groupBy(*_FILE).agg(filled_at.alias("count")), [*_FILE, "count"])
+
+    evidence = [
+        filled.select(*_FILE, REGISTERED),
+        exact.where(may_close).select(*_FILE, REGISTERED),
+        exact.select("id_operador", *named(next_file="own_file", fecha_registro="closed")),
+    ]
+    ranked = stack(rows.withColumn("strength", F.lit(n)) for n, rows in enumerate(evidence))
+    best = F.max(F.struct("strength", REGISTERED))[REGISTERED].alias("closed")
+    return ranked.groupBy("id_operador", F.col("next_file").alias("file")).agg(best)
 
 
 def match_usage_to_tap_files(spark: SparkSession, source: Source) -> DataFrame:
     """Every distinct usage record with the file that held it, named by ``file_created``.
 
-    ``match`` is one of:
+    A file takes the last records before it closed, and never more than it logged.
+    ``short_records`` and ``short_sdr`` say what it still lacks. ``match`` is one of:
 
     * ``exact``: the file's records agree with the log in number and amount.
     * ``approximate``: they do not; some lost their operator id, or arrived while it was closed.
     * ``missing_file``: later records fill the next file, so the record's own is not in the log.
-    * ``not_billed_yet``: the operator has had no file since the record arrived.
+      An operator's records with the same ``missing_before``, that file's creation, form one group.
+    * ``not_billed_yet``: the operator has closed no file since the record arrived.
     * ``no_operator``: the record names no operator.
     """
     sources = Sources.open(spark, source)
@@ -84,24 +99,37 @@ def match_usage_to_tap_files(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*named(fecha_registro=F.min(REGISTERED), copies=F.count("*")))
         .withColumn("id_operador", operator_id(default=None))
     )
-    logged = F.struct(
-        *named(created="fecha_creacion", records="cantidad_cdrs_incluidos", sdr="monto_total_sdr"),
-        "delivered",
+    logged = named(
+        created="fecha_creacion", records="cantidad_cdrs_incluidos", sdr="monto_total_sdr"
     )
-    candidates = materialize(with_next_file(records, original_files(sources), logged))
+    files = materialize(original_files(sources).withColumn("file", F.struct(*logged, "delivered")))
+    closed = files.join(_closings(records, files), ["id_operador", "file"], "left")
+    closed = closed.withColumn("fecha_creacion", F.coalesce("closed", "fecha_creacion"))
+    candidates = materialize(with_next_file(records, materialize(closed), F.col("file")))
+
+    has_file, place = F.col("next_file").isNotNull(), {"from_end": (F.sum, F.lit(1))}
+    counted = running_in_time(candidates.where(has_file), _FILE, REGISTERED, place, descending=True)
+    fits = fill_null(F.col("from_end") <= F.col("next_file.records"), True)
+    placed = materialize(counted.withColumn("fits", fits))
+    lacking = {
+        "short_records": F.col("next_file.records") - F.count("*"),
+        "short_sdr": total(-F.col("monto_sdr"), "decimal(37,4)") + F.col("next_file.sdr"),
+    }
+    balances = placed.where("fits").groupBy(*_FILE).agg(*named(file=F.struct(*_FILE), **lacking))
+    balance = by_key(F.struct(*_FILE), balances, "file", dict.fromkeys(lacking))
+    held = attach(placed.where("fits"), balance)
+    matched = stack([held, placed.where("NOT fits"), candidates.where(~has_file)])
 
-    has_file = F.col("next_file").isNotNull()
-    verdicts, size = _verdicts(candidates.where(has_file)), sources.table(TRANSMISSIONS).count()
-    wanted = dict.fromkeys(["is_exact", "too_early"])
-    verdict = by_key(F.struct(*_FILE), verdicts, "file", wanted, size)
     match = (
         F.when(fill_null("id_operador", "") == "", "no_operator")
         .when(~has_file, "not_billed_yet")
-        .when(F.col(REGISTERED) <= F.col("too_early"), "missing_file")
-        .when(F.col("is_exact"), "exact")
+        .when(~F.col("fits"), "missing_file")
+        .when(F.expr("short_records = 0 AND short_sdr = 0"), "exact")
         .otherwise("approximate")
     )
-    file = F.when(F.col("match").isin("exact", "approximate"), F.col("next_file"))
+    file = F.when(F.col("fits"), F.col("next_file"))
     shown = (file[n].alias(f"file_{n}") for n in ("created", "records", "sdr", "delivered"))
-    matched = attach(candidates, verdict).withColumn("match", match)
-    return matched.select(*records.columns, *shown, "match")
+    missing_before = F.when(~F.col("fits"), F.col("next_file.created"))
+    return matched.select(
+        *records.columns, *shown, *lacking, *named(missing_before=missing_before, match=match)
+    )
