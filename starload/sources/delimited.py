@@ -7,13 +7,17 @@ written as many files of bounded size.
 
 import logging
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
+from starload.files import Folder
 from starload.scratch import materialize, work_folder
-from starload.sources.schemas import TEXT
+from starload.sources.operational import SourceError
+from starload.sources.schemas import INT, TEXT, schema_of
 from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse
 
@@ -22,46 +26,78 @@ log = logging.getLogger(__name__)
 RAW_TEXT = "raw_text"
 
 _FORMAT = {
-    "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++'
+
+_DAY = "[+-]?[0-9]{4,6}-[0-9]{2}-[0-9]{2}"
+_FORMS = {
+    "date": _DAY,
+    "timestamp_ntz": _DAY + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6}0*)?",
+    **dict.fromkeys(("byte", "short", "integer", "long"), "[+-]?[0-9]+"),
+}
 
 
 def write_delimited(rows: DataFrame, path: str, records_per_file: int = 2_000_000) -> None:
     """Dump rows into a new folder."""
     rows.write.options(
         **_FORMAT,
+        header="true",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=records_per_file,
     ).csv(path)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A dump's records. One that does not fit the schema has its text in ``raw_text``.
+def read_delimited(spark: SparkSession, path: str, schema: StructType, folder: Folder) -> DataFrame:
+    """A dump's records, staged in the folder. One that does not fit has its text in ``raw_text``.
 
-    A file whose header differs from the schema fails the read.
+    A value fits only if it is written in full and needs no rounding, so none is ever changed. A
+    file whose header differs from the schema fails the read.
     """
+    # Spark hands over the text only of records that miss the schema, so all are made to miss it.
+    as_text = schema_of(**dict.fromkeys(schema.names, TEXT), _surplus=INT, **{RAW_TEXT: TEXT})
     # Spark reads an empty field as the null marker and then makes nulls of whatever equals it. With
     # a marker that no text can equal, quoted empty text stays what it is.
-    reader = spark.read.schema(StructType([*schema, StructField(RAW_TEXT, TEXT)])).options(
-        **_FORMAT,
-        multiLine="true",
-        enforceSchema="false",
-        nullValue=uuid.uuid4().hex,
-        columnNameOfCorruptRecord=RAW_TEXT,
+    reader = spark.read.options(**_FORMAT, nullValue=uuid.uuid4().hex, multiLine="true")
+    read = reader.csv(path, as_text, columnNameOfCorruptRecord=RAW_TEXT)
+    places = {"_file": F.input_file_name(), "_position": F.monotonically_increasing_id()}
+    records = materialize(read.withColumns(places), folder)
+
+    first = F.min(F.struct("_position", F.array(*map(F.lower, schema.names)).alias("names")))
+    headers = records.groupBy("_file").agg(first.alias("first")).select("_file", "first.*")
+    if other := headers.where(F.col("names") != F.lit([n.lower() for n in schema.names])).first():
+        raise SourceError(f"the header of {other['_file']} is not {','.join(schema.names)}")
+
+    rewritten = F.to_csv(F.struct(*schema.names, "_surplus"), _FORMAT)
+    raw = F.coalesce(RAW_TEXT, rewritten)
+    commas = F.regexp_count(F.regexp_replace(raw, _QUOTED_FIELD, ""), F.lit(","))
+    fits = reduce(and_, map(_is_valid, schema), commas == len(schema) - 1)
+    return records.join(F.broadcast(headers), "_position", "left_anti").select(
+        *(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema),
+        F.when(~fits, raw).alias(RAW_TEXT),
     )
-    return reader.csv(path)
+
+
+def _is_valid(field: StructField) -> Column:
+    """Casts are lenient: they round, and complete partial times. So the text is checked too."""
+    text, form = F.col(field.name), _FORMS.get(field.dataType.typeName())
+    value = text.try_cast(field.dataType)
+    is_exact = text.rlike(rf"\A{form}\z") if form else F.lit(True)
+    if isinstance(field.dataType, DecimalType):
+        is_exact = text.rlike(rf"\A[+-]?[0-9]*(\.[0-9]{{0,{field.dataType.scale}}}0*)?\z")
+        is_exact |= text.contains("E") & text.try_cast("double").eqNullSafe(value.cast("double"))
+    return text.isNull() | (value.isNotNull() & is_exact)
 
 
 def ingest_delimited(warehouse: Warehouse, table: Table, path: str) -> DataFrame:
     """Replace a table with a dump's readable records and return them; the others are kept apart."""
     spark, is_readable = warehouse.spark, F.col(RAW_TEXT).isNull()
     with work_folder(spark) as folder, warehouse.all_or_nothing() as draft:
-        records = materialize(read_delimited(spark, path, table.schema), folder)
+        records = read_delimited(spark, path, table.schema, folder)
         unreadable = records.where(~is_readable).selectExpr(
             "'unreadable' AS reason",
             "string(NULL) AS column_name",
