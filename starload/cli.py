@@ -11,22 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starload.functions.dates import ONE_DAY, date_from_key
 from starload.legacy import migration
+from starload.legacy import model as legacy_model
 from starload.legacy.loads import legacy_load
 from starload.legacy.model import open_legacy
 from starload.models import charges, failures, forecast, segments
 from starload.operators.constraints import ConstraintError
 from starload.plans import operator_history, upkeep
+from starload.plans.adoption import adopt
+from starload.plans.compaction import compact
+from starload.plans.export import declare_star, export_star, sync_star
 from starload.plans.full_load import full_load, warehouse_strict_load
 from starload.plans.incremental import backfill, refresh
 from starload.plans.loading import describe_tables, high_water_mark
-from starload.plans.model import FACTS, STAR
+from starload.plans.model import FACT_ROAMING, FACTS, STAR
+from starload.plans.repairs import repair_usage_keys
 from starload.plans.runs import LoadError, run_log
 from starload.plans.star import StarSource, StoredStar
 from starload.quality import charge_audits, checks, identities, load_audits, profiles
+from starload.quality.reconciliation import reconcile_usage
 from starload.reports import activity, billing, matching, prices, rates, revenue, traffic
 from starload.scratch import work_folder
 from starload.session import get_session
-from starload.sources.database import Database, export_star
+from starload.sources.database import Database
 from starload.sources.operational import SourceError, Sources
 from starload.sources.schemas import ARCHIVES, COUNTRIES, FEEDS, RATES
 from starload.sources.warehouse import Warehouse, WriteConflict
@@ -144,6 +150,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(100, truncate=False)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _full_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the whole star from the sources."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -163,6 +176,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     mark = min(high_water_mark(warehouse, fact) for fact in FACTS)
     with _extracted(spark, args.source, mark) as sources:
+        for feed in sources.unpartitioned_feeds():
+            log.warning("%s has no folders by day, so every refresh scans all of it", feed)
         refresh(sources, warehouse, args.run_date)
 
 
@@ -178,11 +193,32 @@ def _legacy_load(spark: SparkSession, args: argparse.Namespace) -> None:
         legacy_load(sources, open_legacy(spark, args.warehouse), run_date=args.run_date)
 
 
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take over a star that other software wrote, with its keys and history."""
+    warehouse, star = Warehouse(spark, args.warehouse), STAR
+    if args.legacy:
+        warehouse, star = open_legacy(spark, warehouse), legacy_model.STAR
+    adopt(_sources(spark, args.source).origin, warehouse, star)
+    _show(describe_tables(warehouse, star))
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give stored usage the operators and tariffs that have arrived since it was loaded."""
+    repaired = repair_usage_keys(Warehouse(spark, args.warehouse))
+    _show(repaired.groupBy("operator_repaired", "tariff_repaired").count())
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the usage that the warehouse has lost or multiplied."""
+    facts = Warehouse(spark, args.warehouse).read(FACT_ROAMING)
+    _deliver(reconcile_usage(_sources(spark, args.source), facts), args.output)
+
+
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert the stored older star into the current one."""
     legacy, warehouse = open_legacy(spark, args.warehouse), Warehouse(spark, args.warehouse)
     quotes = _sources(spark, args.rates).table(RATES) if args.rates else None
-    migration.migrate(legacy, warehouse, quotes)
+    migration.migrate(legacy, warehouse, quotes, args.cut_over)
     _show(migration.reconcile_migration(legacy, warehouse))
 
 
@@ -202,11 +238,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         source = StoredStar(Warehouse(spark, args.source), args.since)
     else:
         raise SourceError(f"{args.report} reads the source tables, not a warehouse")
-    rows = report(spark, source)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        _show(rows)
+    _deliver(report(spark, source), args.output)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -214,13 +246,21 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     export_star(Warehouse(spark, args.warehouse), STAR, _database(args.url), args.create)
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send a relational database only the closings, versions and facts that it lacks."""
+    if args.create:
+        declare_star(spark, STAR, _database(args.url))
+    for table, synced in sync_star(Warehouse(spark, args.warehouse), _database(args.url)).items():
+        log.info("%s: %d rows inserted, %d closed", table, *synced)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files that loads leave, and list the folders that are no longer used."""
     warehouse = Warehouse(spark, args.warehouse)
     streamed = monitors.FIRST_DELIVERIES, monitors.UNTIMELY_USAGE, monitors.ALERTS
     tables = [*STAR, *(table.rejects for table in STAR), *streamed]
     for table in tables:
-        upkeep.compact(warehouse, table)
+        compact(warehouse, table)
     print(*upkeep.unused_folders(warehouse, tables), sep="\n")
 
 
@@ -252,6 +292,8 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "load nothing if any row breaks a rule"},
     "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "--rates": {"help": "a source that still has the exchange rates"},
+    "--cut-over": {"type": int, "help": "the last day that the older star holds, as yyyyMMdd"},
+    "--legacy": {"action": "store_true", "help": "the tables follow the older model"},
     "--every": {"help": "an interval such as '1 minute'; default: stop when nothing is left"},
     "--since": {"type": date.fromisoformat, "help": "leave out usage and files before this day"},
     "--output": {"help": "a new folder for the result as Parquet; default: show its first rows"},
@@ -267,8 +309,12 @@ _COMMANDS = {
     "preview": (_preview, ["warehouse", "table"]),
     "compact": (_compact, ["warehouse"]),
     "export": (_export, ["warehouse", "url", "--create"]),
+    "sync": (_sync, ["warehouse", "url", "--create"]),
+    "adopt": (_adopt, ["source", "warehouse", "--legacy"]),
+    "repair": (_repair, ["warehouse"]),
+    "reconcile": (_reconcile, ["source", "warehouse", "--output"]),
     "legacy-load": (_legacy_load, ["source", "warehouse", "--run-date"]),
-    "migrate": (_migrate, ["warehouse", "--rates"]),
+    "migrate": (_migrate, ["warehouse", "--rates", "--cut-over"]),
 }
 
 

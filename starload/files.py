@@ -1,5 +1,6 @@
 """The few file operations that loads need, on whichever file system Spark can reach."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,7 +41,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Add a file that appears whole or not at all, and never replaces an existing one."""
+        """Add a file that appears whole or not at all, and never replaces an existing one.
+
+        Object stores cannot rule out that two writers add the same file at the same moment.
+        """
         parent, slash, _ = name.rpartition("/")
         hidden = self._at(f"{parent}{slash}.{uuid.uuid4().hex}")
         stream = self._files.create(hidden, False)
@@ -48,9 +52,15 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(hidden, self._at(name)):
+        try:
+            if self._files.getUri().getScheme() == "file":
+                # A local rename replaces its target, whereas a link fails if there is one.
+                paths = map(self._files.makeQualified, (hidden, self._at(name)))
+                os.link(*(path.toUri().getPath() for path in paths))
+            elif self.exists(name) or not self._files.rename(hidden, self._at(name)):
+                raise FileExistsError(self / name)
+        finally:
             self._files.delete(hidden, False)
-            raise FileExistsError(self / name)
 
 
 class TemporaryFolder(Folder):

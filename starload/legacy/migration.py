@@ -9,6 +9,7 @@ The older model lost some things for good, and a migrated warehouse shows it:
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import day_of_key
 from starload.functions.numbers import total
-from starload.functions.text import fill_null, recode
+from starload.functions.text import clean_text, fill_null, recode
 from starload.legacy import loads
 from starload.legacy import model as old
 from starload.operators.lookups import Lookup, attach, by_key
@@ -26,7 +27,8 @@ from starload.plans import model as new
 from starload.plans.dimensions import OPERATOR, RATE, TARIFF
 from starload.plans.facts import latest_sdr_rate
 from starload.plans.full_load import load_calendar, replace_tables, seed_dimension
-from starload.plans.loading import NOTHING, describe_tables, write_checked
+from starload.plans.loading import EMPTY_MARK, describe_tables, load_keyed
+from starload.plans.notes import Note
 from starload.plans.runs import LoadError, Phase, Run, StepReport
 from starload.plans.screening import accepted
 from starload.plans.star import DerivedStar, month_of
@@ -81,13 +83,19 @@ def _members(legacy: Warehouse, table: Table) -> DataFrame:
 
 def _operator_extract(legacy: Warehouse) -> DataFrame:
     """Stored operators with the older defaults taken out, so that the current ones apply."""
+
+    def name(column: str) -> Column:
+        # Capitals can take more room, and no operator may be lost for that.
+        width = F.lit(new.DIM_OPERADOR.columns[column].length)
+        return F.left(clean_text(F.nullif(column, F.lit(old.NO_NAME))), width)
+
     return _members(legacy, old.DIM_OPERADOR).select(
         *named(
             id_operador="nk_id_operador",
-            nombre_operador=F.nullif("nombre_operador", F.lit(old.NO_NAME)),
+            nombre_operador=name("nombre_operador"),
             status="status",
             id_pais="nk_id_pais",
-            nombre_pais=F.nullif("nombre_pais", F.lit(old.NO_NAME)),
+            nombre_pais=name("nombre_pais"),
             prefijo_telefonico=F.nullif("prefijo_telefonico", F.lit(new.UNKNOWN_CODE)),
         )
     )
@@ -119,16 +127,14 @@ def _rekeyed(legacy: Warehouse, warehouse: Warehouse, old_fact: Table, fact: Tab
 
     keys = [key for key in ("sk_operador", "sk_tarifa") if key in old_fact.columns]
     facts = legacy.read(old_fact).withColumnsRenamed({key: f"old_{key}" for key in keys})
+    facts = facts.replace(old.UNKNOWN_DATE_KEY, new.UNKNOWN_KEY, "sk_fecha")
     return attach(facts, *map(successor, keys))
 
 
 def _usage_facts(legacy: Warehouse, warehouse: Warehouse) -> DataFrame:
     """Rates begin at midnight, so a fact's day is enough to find the rate that a load would."""
-    facts = (
-        _rekeyed(legacy, warehouse, old.FACT_ROAMING, new.FACT_ROAMING)
-        .replace(old.UNKNOWN_DATE_KEY, new.UNKNOWN_KEY, "sk_fecha")
-        .withColumn(USAGE_TIME, day_of_key("sk_fecha"))
-    )
+    facts = _rekeyed(legacy, warehouse, old.FACT_ROAMING, new.FACT_ROAMING)
+    facts = facts.withColumn(USAGE_TIME, day_of_key("sk_fecha"))
     return attach(facts, latest_sdr_rate(warehouse.read(new.DIM_TASA_CAMBIO), "sk_tasa"))
 
 
@@ -145,15 +151,27 @@ def _transmission_facts(legacy: Warehouse, warehouse: Warehouse) -> DataFrame:
     return facts.withColumns({"sk_fecha_creacion": day, "sk_fecha_envio": sent_on})
 
 
-def migrate(legacy: Warehouse, warehouse: Warehouse, rates: DataFrame | None = None) -> Run:
+def migrate(
+    legacy: Warehouse,
+    warehouse: Warehouse,
+    rates: DataFrame | None = None,
+    cut_over: int | None = None,
+) -> Run:
     """Replace the current star with a conversion of the older one. Facts keep their ids.
 
     The older model has no exchange rates. Without a table of ``rates``, all usage gets the unknown
     rate.
+
+    ``cut_over`` is the last day, as yyyyMMdd, whose usage and files the older star holds; by
+    default its last day of usage. It is published with the star, and refreshes start after it.
+    The files' own dates cannot serve, since most of them are days of sending.
     """
     spark = warehouse.spark
     if not legacy.holds(old.FACT_ROAMING):
         raise LoadError(f"{legacy.root.path} holds no warehouse of the older model")
+    if cut_over is None:
+        last_days = (legacy.contents(t).last_day for t in (old.FACT_ROAMING, old.FACT_ENVIO_TAP))
+        cut_over = next((day for day in last_days if day > EMPTY_MARK), EMPTY_MARK)
     extracts = {
         OPERATOR: _operator_extract(legacy),
         TARIFF: _tariff_extract(legacy),
@@ -162,10 +180,10 @@ def migrate(legacy: Warehouse, warehouse: Warehouse, rates: DataFrame | None = N
 
     def plan(draft: Warehouse) -> list[Phase]:
         def convert(table: Table, facts: Callable[[Warehouse, Warehouse], DataFrame]) -> StepReport:
-            contents, figures = write_checked(draft, table, facts(legacy, draft))
-            draft.publish({table: contents, table.rejects: NOTHING})
-            rows = contents.rows
-            return StepReport(table.name, rows, rows_added=rows, stored_rows=rows, **figures)
+            report, migrated = load_keyed(draft, table, facts(legacy, draft)), draft.contents(table)
+            note = {"mark": cut_over, "last_key": migrated.last_key, "last_day": migrated.last_day}
+            draft.publish({}, {Note.CUT_OVER.on(table): note})
+            return replace(report, mark=cut_over)
 
         dimensions = {
             dimension.table: partial(seed_dimension, draft, dimension, extract)
@@ -180,6 +198,24 @@ def migrate(legacy: Warehouse, warehouse: Warehouse, rates: DataFrame | None = N
     return replace_tables(warehouse, "migrate", new.STAR, plan)
 
 
+def facts_by_origin(warehouse: Warehouse) -> DataFrame:
+    """A migrated star's facts per day and operator, ``migrated`` apart from ``appended``."""
+
+    def totals(table: Table) -> DataFrame:
+        is_migrated = F.col(table.key) <= warehouse.progress(Note.CUT_OVER.on(table))["last_key"]
+        origin = F.when(is_migrated, "migrated").otherwise("appended")
+        keys = named(table_name=F.lit(table.name), origin=origin, date_key=table.dated_by)
+        sums = named(facts=F.count("*"), sdr=F.sum(new.sdr_amount(table)))
+        return warehouse.read(table).groupBy(*keys, "sk_operador").agg(*sums)
+
+    return (
+        stack(map(totals, new.FACTS))
+        .join(warehouse.read(new.DIM_OPERADOR), "sk_operador")
+        .groupBy("table_name", "origin", "date_key", "nk_id_operador")
+        .agg(*named(facts=F.sum("facts"), total_sdr=total("sdr")))
+    )
+
+
 def reconcile_migration(legacy: Warehouse, warehouse: Warehouse) -> DataFrame:
     """Rows and charges of each current table beside those of its older namesake."""
     before = describe_tables(legacy, old.STAR).select(

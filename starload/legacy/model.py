@@ -61,10 +61,13 @@ DIM_OPERADOR = replace(
         for name, data_type in current.DIM_OPERADOR.columns.items()
         if not name.endswith("_vigencia")
     },
+    sharded_by=None,
 )
 
 DIM_TARIFA = replace(
-    current.DIM_TARIFA, columns={**current.DIM_TARIFA.columns, "moneda": VarcharType(30)}
+    current.DIM_TARIFA,
+    columns={**current.DIM_TARIFA.columns, "moneda": VarcharType(30)},
+    sharded_by=None,
 )
 
 _USAGE_KEYS = {"sk_operador": DIM_OPERADOR, "sk_tarifa": DIM_TARIFA, "sk_servicio": DIM_SERVICIO}

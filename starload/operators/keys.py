@@ -25,6 +25,30 @@ class Numbering:
     other_tally: Counter
 
 
+def _task_and_ordinal() -> tuple[Column, Column]:
+    position = F.col("_position")
+    return F.shiftright(position, _ROW_BITS).cast("int"), position.bitwiseAND((1 << _ROW_BITS) - 1)
+
+
+def _key(task_sizes: Counter, after: int) -> Column:
+    """A task's keys start where those before it end. Rows beyond its size come after all tasks."""
+    task, ordinal = _task_and_ordinal()
+    sizes = (task_sizes[number] for number in range(max(task_sizes, default=0) + 1))
+    first_keys = ",".join(map(str, accumulate(sizes, initial=after + 1)))
+    first_keys = F.split(F.lit(first_keys), ",").cast("array<bigint>")
+    key, beyond = F.get(first_keys, task) + ordinal, after + 1 + task_sizes.total()
+    return F.when(key < F.get(first_keys, task + 1), key).otherwise(beyond + F.col("_position"))
+
+
+def number_counted(rows: DataFrame, key: str, task_sizes: Counter, after: int) -> DataFrame:
+    """Give consecutive keys to scanned rows that were counted per task, without staging them.
+
+    Should the scan be split otherwise this time, the keys get gaps but stay unique.
+    """
+    placed = rows.withColumn("_position", F.monotonically_increasing_id())
+    return placed.withColumn(key, _key(task_sizes, after)).drop("_position")
+
+
 def number_rows(
     rows: DataFrame,
     key: str,
@@ -47,8 +71,7 @@ def number_rows(
     arranged = rows.orderBy(*order_by) if order_by else rows
     written = materialize(arranged.withColumn("_position", position), folder)
 
-    task = F.shiftright("_position", _ROW_BITS).cast("int")
-    ordinal = F.col("_position").bitwiseAND((1 << _ROW_BITS) - 1)
+    task, ordinal = _task_and_ordinal()
     task_sizes, numbered_tally, other_tally = Counter(), Counter(), Counter()
     counts = written.groupBy(task, *tally).agg(F.count("*"), F.max(ordinal) + 1)
     for task_number, *group, count, reached in counts.collect():
@@ -60,10 +83,7 @@ def number_rows(
     if task_sizes.total() != numbered_tally.total():
         raise RuntimeError(f"the rows for {key} were not counted off without gaps")
 
-    sizes = (task_sizes[number] for number in range(max(task_sizes, default=0)))
-    first_keys = ",".join(map(str, accumulate(sizes, initial=after + 1)))
-    first_key = F.get(F.split(F.lit(first_keys), ",").cast("array<bigint>"), task)
-    numbered = written.where("_position IS NOT NULL").withColumn(key, first_key + ordinal)
+    numbered = written.where("_position IS NOT NULL").withColumn(key, _key(task_sizes, after))
     others = written.where("_position IS NULL")
     return Numbering(
         numbered.drop("_position"), others.drop("_position"), numbered_tally, other_tally

@@ -4,7 +4,7 @@ They give a new warehouse the history that it would have had, and show what the
 make of real data. Each begins with an initial load, and so replaces what its target holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import partial
 
@@ -19,6 +19,7 @@ from starload.plans.facts import (
     INITIAL_USAGE,
     LATER_TRANSMISSIONS,
     LATER_USAGE,
+    VERSIONED_TRANSMISSIONS,
     FactRules,
     with_natural_keys,
 )
@@ -30,7 +31,7 @@ from starload.plans.incremental import (
     refresh,
     stored_versions,
 )
-from starload.plans.model import DIM_TIEMPO, FACT_ROAMING
+from starload.plans.model import DIM_TIEMPO, FACT_ENVIO_TAP, FACT_ROAMING
 from starload.plans.runs import Run, run_log, run_phases
 from starload.session import in_parallel
 from starload.sources.operational import Source, Sources
@@ -123,14 +124,20 @@ def append_fact_envio_tap(
     return _appended(sources, warehouse, LATER_TRANSMISSIONS)
 
 
+def nightly_runs(sources: Sources, warehouse: Warehouse, days: Sequence[date]) -> Iterator[Run]:
+    """The initial load as of the first day, then a refresh as of each later one, one at a time."""
+    for day in days[:1]:
+        yield full_load(sources.as_of(day), warehouse, run_date=day)
+    for day in days[1:]:
+        yield refresh(sources.as_of(day), warehouse.reopen(), day)
+
+
 def warehouse_incremental_runs(
     spark: SparkSession, source: Source, target: Target = None
 ) -> DataFrame:
     """Replay the warehouse's life, one run per archived extract, and return the log of the runs."""
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, target)
-    days = sources.extract_days(*ARCHIVES)
-    runs = [full_load(sources.as_of(day), warehouse, run_date=day) for day in days[:1]]
-    runs += [refresh(sources.as_of(day), warehouse.reopen(), day) for day in days[1:]]
+    runs = list(nightly_runs(sources, warehouse, sources.extract_days(*ARCHIVES)))
     steps = run_log(warehouse, runs).where(F.col("table_name") != DIM_TIEMPO.name)
     return steps.select(
         "run_date",
@@ -155,7 +162,7 @@ def backfill_late_usage(
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, target)
     full_load(sources.registered_by(loaded_on), warehouse, facts=[INITIAL_USAGE])
     before = warehouse.read(FACT_ROAMING).select("sk_fecha", *named(before="monto_sdr"))
-    backfill(sources, warehouse, mark, [INITIAL_USAGE])
+    backfill(sources, warehouse, mark, [LATER_USAGE])
     after = warehouse.read(FACT_ROAMING).select("sk_fecha", *named(after="monto_sdr"))
     figures = named(
         rows_before=F.count("before"),
@@ -164,3 +171,22 @@ def backfill_late_usage(
         sdr_after=total("after"),
     )
     return stack([before, after]).groupBy("sk_fecha").agg(*figures)
+
+
+def backfill_late_transmissions(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    loaded_on: date = date(2024, 2, 29),
+    mark: int = 20231231,
+) -> DataFrame:
+    """Load and append the files known on ``loaded_on``, backfill after ``mark``, and return all.
+
+    Each day keeps the rules under which it was first loaded.
+    """
+    sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, target)
+    load_from_archives(sources, warehouse, [OPERATOR])
+    full_load(sources.registered_by(INITIAL_LOAD_DAY), warehouse, [], [VERSIONED_TRANSMISSIONS])
+    append_facts(sources.registered_by(loaded_on), warehouse, LATER_TRANSMISSIONS)
+    backfill(sources, warehouse, mark, [LATER_TRANSMISSIONS])
+    return with_natural_keys(warehouse, FACT_ENVIO_TAP, versions=True)

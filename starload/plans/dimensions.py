@@ -210,3 +210,4 @@ RATE = Dimension(
     screen_rates,
 )
 DIMENSIONS = (OPERATOR, TARIFF, RATE)
+HISTORIES = {dimension.table: dimension.history for dimension in DIMENSIONS}

@@ -12,12 +12,13 @@ Amounts are always copied. Tariffs and rates are attached as context and never m
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.dates import date_key
+from starload.functions.dates import OPEN_START, date_key, day_of
 from starload.functions.numbers import or_zero
 from starload.functions.text import clean_id, fill_null
 from starload.operators import lookups
@@ -35,6 +36,7 @@ from starload.plans.model import (
     UNKNOWN_KEY,
     UNKNOWN_NAME,
 )
+from starload.plans.notes import Note
 from starload.plans.screening import screen
 from starload.sources.operational import USAGE_TIME, Sources
 from starload.sources.schemas import TRANSMISSIONS, USAGE_TABLES
@@ -65,6 +67,7 @@ class FactRules:
     time: str
     screen: Callable[[DataFrame], DataFrame]
     lookups: Callable[[Warehouse], list[Lookup]]
+    name: str = "initial"
 
 
 def usage_measures() -> dict[str, Column]:
@@ -116,16 +119,22 @@ def screen_transmissions(
     return screen(log, prepared, TRANSMISSION_RULES)
 
 
-def last_change_of(table: Table) -> str:
-    """The name under which a warehouse notes the last day on which a dimension gained versions."""
-    return f"{table.name}.last_change_of"
-
-
 def member_lookup(warehouse: Warehouse, table: Table, key: str) -> Lookup:
     """The surrogate key of a member, in a dimension that has one row for each."""
-    if warehouse.progress(last_change_of(table)):
+    if warehouse.progress(Note.LAST_CHANGE.on(table)):
         raise ConstraintError(f"{table.name} has history, so its members must be found by version")
-    members, size = warehouse.read(table), warehouse.contents(table).rows
+    return seed_lookup(warehouse, table, key)
+
+
+def as_seeded(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows that a dimension had before it gained any version."""
+    last_key, rows = warehouse.progress(Note.SEEDED_KEYS.on(table)), warehouse.read(table)
+    return rows if last_key is None else rows.where(F.col(table.key) <= last_key)
+
+
+def seed_lookup(warehouse: Warehouse, table: Table, key: str) -> Lookup:
+    """The surrogate key that the initial load found for a member, whatever has been added since."""
+    members, size = as_seeded(warehouse, table), warehouse.contents(table).rows
     return lookups.by_key(F.col(key), members, table.natural_key, table.unknown(table.key), size)
 
 
@@ -139,6 +148,12 @@ def version_lookup(
     return lookups.by_version(F.col(key), time, versions, history, table.key, unknown, size)
 
 
+def recipient(warehouse: Warehouse, undated: date) -> list[Lookup]:
+    """The operator's version on a file's day of creation, or on the given day if it has none."""
+    day = fill_null(day_of("fecha_creacion"), undated)
+    return [version_lookup(warehouse, OPERATOR, "id_operador", day)]
+
+
 def latest_sdr_rate(rates: DataFrame, value: str) -> Lookup:
     """The rate from SDR that began last, whatever its other currency and its end."""
     quotes = rates.where(F.col("moneda_origen") == "SDR")
@@ -169,6 +184,7 @@ INITIAL_USAGE = FactRules(
 )
 LATER_USAGE = replace(
     INITIAL_USAGE,
+    name="later",
     screen=partial(screen_usage, clean=False),
     lookups=lambda warehouse: [
         version_lookup(warehouse, OPERATOR, "id_operador", USAGE_TIME),
@@ -187,22 +203,48 @@ INITIAL_TRANSMISSIONS = FactRules(
 )
 LATER_TRANSMISSIONS = replace(
     INITIAL_TRANSMISSIONS,
+    name="later",
     screen=partial(screen_transmissions, clean=False, default_attempts=1),
     lookups=lambda warehouse: [
         version_lookup(warehouse, OPERATOR, "id_operador", "fecha_creacion"),
     ],
 )
+# A first load of transmissions into a star whose operators already have their history.
+VERSIONED_TRANSMISSIONS = replace(
+    INITIAL_TRANSMISSIONS, name="versioned", lookups=partial(recipient, undated=OPEN_START)
+)
 
 INITIAL_FACTS = (INITIAL_USAGE, INITIAL_TRANSMISSIONS)
 LATER_FACTS = (LATER_USAGE, LATER_TRANSMISSIONS)
 
+_REPEATED_FIRST_LOADS = (
+    replace(
+        INITIAL_USAGE,
+        lookups=lambda warehouse: [
+            seed_lookup(warehouse, DIM_OPERADOR, "id_operador"),
+            seed_lookup(warehouse, DIM_TARIFA, "id_tarifa"),
+            latest_sdr_rate(as_seeded(warehouse, DIM_TASA_CAMBIO), "sk_tasa"),
+        ],
+    ),
+    replace(
+        INITIAL_TRANSMISSIONS,
+        lookups=lambda warehouse: [seed_lookup(warehouse, DIM_OPERADOR, "id_operador")],
+    ),
+    VERSIONED_TRANSMISSIONS,
+)
+
+
+def repeating(table: Table, name: str) -> FactRules:
+    """The rules that give the same facts as a first load by the named rules once did."""
+    return next(each for each in _REPEATED_FIRST_LOADS if (each.table, each.name) == (table, name))
+
 
 def with_natural_keys(
     warehouse: Warehouse, table: Table, facts: DataFrame | None = None, *, versions: bool = False
 ) -> DataFrame:
     """Stored facts as people know them: each member by its id, and if wanted its version."""
-    wanted, columns = [], []
-    for column in table.columns:
+    facts, wanted, columns = warehouse.read(table) if facts is None else facts, [], []
+    for column in facts.columns:
         parent = table.foreign_keys.get(column)
         if parent is None or parent.natural_key is None:
             columns.append(column)
@@ -214,5 +256,4 @@ def with_natural_keys(
         size = warehouse.contents(parent).rows
         wanted.append(lookups.by_key(F.col(column), members, column, shown, size))
         columns += shown
-    facts = warehouse.read(table) if facts is None else facts
     return lookups.attach(facts, *wanted).select(columns)

@@ -16,7 +16,6 @@ from starload.plans.facts import (
     INITIAL_TRANSMISSIONS,
     INITIAL_USAGE,
     FactRules,
-    last_change_of,
     with_natural_keys,
 )
 from starload.plans.loading import (
@@ -27,6 +26,7 @@ from starload.plans.loading import (
     load_screened,
 )
 from starload.plans.model import DIM_TIEMPO, FACT_ENVIO_TAP, FACT_ROAMING, STAR
+from starload.plans.notes import Note
 from starload.plans.runs import Phase, Run, StepReport, run_phases
 from starload.plans.screening import outcome
 from starload.scratch import materialize
@@ -53,13 +53,12 @@ def replace_tables(
         draft.declare(*star)
         phases = plan(draft)
         replaced = {table for phase in phases for table in phase}
-        for table in star:
-            stale = table not in replaced and replaced & set(table.foreign_keys.values())
-            if stale and draft.contents(table).rows:
+        stale = {table for table in star if replaced & set(table.foreign_keys.values())} - replaced
+        for table in stale:
+            if draft.contents(table).rows:
                 log.warning("%s is emptied, because its dimensions are replaced", table.name)
                 draft.publish({table: NOTHING, table.rejects: NOTHING})
-        with_history = filter(draft.progress, map(last_change_of, replaced))
-        draft.publish({}, dict.fromkeys(with_history))
+        draft.publish({}, {note.on(table): None for table in replaced | stale for note in Note})
         return run_phases(draft, job, phases, run_date)
 
 
@@ -101,6 +100,17 @@ def full_load(
     return replace_tables(warehouse, "full_load", STAR, plan, run_date)
 
 
+def missing_dimensions(warehouse: Warehouse, dimensions: Sequence[Dimension]) -> list[Dimension]:
+    """Those that are not stored yet, and so can be loaded without harm to any fact."""
+    return [each for each in dimensions if not warehouse.contents(each.table).rows]
+
+
+def ensure_dimensions(sources: Sources, warehouse: Warehouse, *dimensions: Dimension) -> None:
+    """Load those of the dimensions that are missing, and leave all that is stored as it is."""
+    if missing := missing_dimensions(warehouse, dimensions):
+        full_load(sources, warehouse, missing, [])
+
+
 def _loaded(spark: SparkSession, source: Source, target: Target, *parts: Sequence) -> Warehouse:
     warehouse = Warehouse.open(spark, target)
     full_load(Sources.open(spark, source), warehouse, *parts)

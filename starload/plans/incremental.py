@@ -17,14 +17,16 @@ from starload.files import Folder
 from starload.functions.dates import ONE_DAY, date_from_key, date_key, key_from_date
 from starload.operators.history import VERSION, fold_versions, number_versions
 from starload.operators.keys import Numbering, number_rows
-from starload.operators.relational import stack
+from starload.operators.relational import named, stack
+from starload.plans.compaction import keep_compact
 from starload.plans.dimensions import DIMENSIONS, Dimension
-from starload.plans.facts import LATER_FACTS, FactRules, last_change_of
-from starload.plans.loading import high_water_mark, load_facts, nothing_added, write_checked
-from starload.plans.model import DIM_TIEMPO
+from starload.plans.facts import LATER_FACTS, FactRules, repeating
+from starload.plans.loading import Portion, add_facts, high_water_mark, nothing_added, write_checked
+from starload.plans.model import DIM_TIEMPO, OPEN_SHARD
+from starload.plans.notes import Note
 from starload.plans.runs import LoadError, Run, StepReport, run_phases
-from starload.plans.screening import accepted, rejected_record, rejects
-from starload.scratch import work_folder
+from starload.plans.screening import RECORD, accepted, is_accepted, rejects, slimmed
+from starload.scratch import materialize, work_folder
 from starload.session import in_parallel
 from starload.sources.operational import Sources
 from starload.sources.schemas import EXTRACT_DAY
@@ -35,41 +37,44 @@ log = logging.getLogger(__name__)
 
 
 def apply_extracts(
-    warehouse: Warehouse, dimension: Dimension, screened: DataFrame, kept_rejects: Contents
+    warehouse: Warehouse, dimension: Dimension, screened: DataFrame, after: date | None = None
 ) -> StepReport:
-    """Apply screened extracts, of one day or of many, to a stored dimension.
+    """Apply screened extracts, of one day or of many, to a stored dimension, in one pass over them.
 
-    Closings and openings are published together. If there are none, the dimension is not written.
+    Closings and openings are published together, and only the open versions are rewritten for
+    them. The rejected rows replace those on record for the days ``after`` the given one, if any.
+    When neither versions nor rejects change, nothing is written.
     """
-    table = dimension.table
-    extracted = Observation()
-    apart = rejects(
-        screened.observe(extracted, F.count("*").alias("rows")),
-        date_key(EXTRACT_DAY),
-        rejected_record(),
-    )
+    table, before = dimension.table, warehouse.contents(dimension.table)
     with work_folder(warehouse.spark) as folder:
-        delta, new_rejects = in_parallel(
-            warehouse.spark,
-            [
-                lambda: _stage_changes(warehouse, dimension, accepted(screened), folder),
-                lambda: warehouse.write(table.rejects, apart).contents,
-            ],
-        )
-        before = contents = warehouse.contents(table)
-        if delta.numbered_tally or not before.rows:
-            stored = warehouse.read(table) if before.rows else table.unknown_row(warehouse.spark)
-            untouched = stored.join(delta.others, table.key, "left_anti")
-            rows = stack([untouched, delta.others, delta.numbered])
-            contents = write_checked(warehouse, table, rows, dimension.history).contents
-
-    changes = _changes_per_day(delta.numbered_tally)
-    progress = {last_change_of(table): max(changes)} if changes else {}
-    warehouse.publish({table: contents, table.rejects: kept_rejects + new_rejects}, progress)
+        extracts, seen = _stage_extracts(screened, folder)
+        rejected = [str(after), seen["rejected"], seen["digest"]] if seen["rejected"] else None
+
+        def set_apart() -> Contents:
+            kept = warehouse.contents(table.rejects)
+            if after and rejected and rejected == warehouse.progress(Note.LAST_REJECTS.on(table)):
+                return kept
+            kept = warehouse.through(table.rejects, key_from_date(after)) if after else kept
+            rows = rejects(extracts, date_key(EXTRACT_DAY))
+            return kept + warehouse.write(table.rejects, rows).contents if rejected else kept
+
+        def version() -> tuple[Contents, Counter]:
+            delta = _stage_changes(warehouse, dimension, accepted(extracts), folder)
+            return _with_changes(warehouse, dimension, delta), delta.numbered_tally
+
+        (contents, tally), all_rejects = in_parallel(warehouse.spark, [version, set_apart])
+
+    changes = _changes_per_day(tally)
+    notes = {Note.LAST_REJECTS.on(table): rejected}
+    if changes:
+        notes[Note.LAST_CHANGE.on(table)] = max(changes)
+        if warehouse.progress(Note.SEEDED_KEYS.on(table)) is None:
+            notes[Note.SEEDED_KEYS.on(table)] = before.last_key
+    warehouse.publish({table: contents, table.rejects: all_rejects}, notes)
     return StepReport(
         table.name,
-        extracted=extracted.get["rows"],
-        rejected=new_rejects.rows,
+        extracted=seen["rows"],
+        rejected=seen["rejected"],
         rows_added=contents.rows - before.rows,
         versions_closed=sum(counts["changed"] for counts in changes.values()),
         stored_rows=contents.rows,
@@ -77,12 +82,19 @@ def apply_extracts(
     )
 
 
+def _stage_extracts(screened: DataFrame, folder: Folder) -> tuple[DataFrame, dict]:
+    """The rows screened once; their number, and the number and a digest of the rejected ones."""
+    observation, digest = Observation(), F.bit_xor(F.when(~is_accepted(), F.xxhash64(RECORD)))
+    figures = named(rows=F.count("*"), rejected=F.count(RECORD), digest=digest)
+    return materialize(slimmed(screened).observe(observation, *figures), folder), observation.get
+
+
 def _stage_changes(
     warehouse: Warehouse, dimension: Dimension, extracts: DataFrame, folder: Folder
 ) -> Numbering:
     """New versions, keyed by day and then id; the others are the stored versions that they end."""
     table, history = dimension.table, dimension.history
-    open_versions = warehouse.read(table).where(history.is_open())
+    open_versions = warehouse.read(table, shards=[OPEN_SHARD]).where(history.is_open())
     versions = fold_versions(stack([open_versions, extracts]), history, EXTRACT_DAY)
     is_new = F.col(table.key).isNull()
     return number_rows(
@@ -96,6 +108,18 @@ def _stage_changes(
     )
 
 
+def _with_changes(warehouse: Warehouse, dimension: Dimension, delta: Numbering) -> Contents:
+    table, before = dimension.table, warehouse.contents(dimension.table)
+    if before.rows and not delta.numbered_tally:
+        return before
+    stored = warehouse.read(table, shards=[OPEN_SHARD]).join(delta.others, table.key, "left_anti")
+    untouched = stored if before.rows else table.unknown_row(warehouse.spark)
+    rows = stack([untouched, delta.others, delta.numbered])
+    new = write_checked(warehouse, table, rows, dimension.history).contents
+    rewritten = new.rows - delta.numbered_tally.total() if before.rows else 0
+    return before.without(before.parts_of([OPEN_SHARD]), rewritten) + new
+
+
 def _changes_per_day(tally: Counter) -> dict[str, dict[str, int]]:
     days = sorted({day for day, _ in tally})
     return {str(day): {"new": tally[day, False], "changed": tally[day, True]} for day in days}
@@ -103,7 +127,7 @@ def _changes_per_day(tally: Counter) -> dict[str, dict[str, int]]:
 
 def require_in_order(warehouse: Warehouse, table: Table, day: date) -> None:
     """Refuse an extract that is older than versions which the dimension already has."""
-    last_change = warehouse.progress(last_change_of(table))
+    last_change = warehouse.progress(Note.LAST_CHANGE.on(table))
     if last_change and day < date.fromisoformat(last_change):
         raise ValueError(f"{table.name} has versions from {last_change}, which is after {day}")
 
@@ -112,11 +136,9 @@ def refresh_dimension(
     sources: Sources, warehouse: Warehouse, dimension: Dimension, run_date: date
 ) -> StepReport:
     """Apply the source's current rows as the extract of ``run_date``. A repeat changes nothing."""
-    table = dimension.table
-    require_in_order(warehouse, table, run_date)
-    earlier_rejects = warehouse.through(table.rejects, key_from_date(run_date - ONE_DAY))
+    require_in_order(warehouse, dimension.table, run_date)
     screened = dimension.screen_refresh(dimension.extract(sources), run_date)
-    return apply_extracts(warehouse, dimension, screened, earlier_rejects)
+    return apply_extracts(warehouse, dimension, screened, run_date - ONE_DAY)
 
 
 def catch_up_dimension(
@@ -127,12 +149,11 @@ def catch_up_dimension(
     The result is that of one refresh per extract, for the cost of a single one.
     """
     table = dimension.table
-    last_change = warehouse.progress(last_change_of(table))
+    last_change = warehouse.progress(Note.LAST_CHANGE.on(table))
     done = date.fromisoformat(last_change) if last_change else seeded_on
     pending = dimension.archive(sources).where(F.col(EXTRACT_DAY) > F.lit(done))
     screened = dimension.screen(pending, F.lit(False))
-    earlier_rejects = warehouse.through(table.rejects, key_from_date(done))
-    return apply_extracts(warehouse, dimension, screened, earlier_rejects)
+    return apply_extracts(warehouse, dimension, screened, done)
 
 
 def stored_versions(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
@@ -152,17 +173,22 @@ def after_mark(sources: Sources, rules: FactRules, mark: int) -> DataFrame:
 def append_facts(sources: Sources, warehouse: Warehouse, rules: FactRules) -> StepReport:
     """Append the days after the table's high-water mark. Rows that came late are not picked up.
 
-    Rejected rows beyond the mark are met again by every run, and stay on record once.
+    Rejected rows beyond the mark are met again by every run, and stay on record once. A table that
+    a stream loads is left to it.
     """
     table = rules.table
     mark = high_water_mark(warehouse, table)
+    if stream := warehouse.progress(Note.STREAM.on(table)):
+        log.info("%s: left to the stream %s", table.name, stream)
+        return nothing_added(warehouse, table, mark)
     log.info("%s: loading the days after %d", table.name, mark)
-    rows = after_mark(sources, rules, mark)
-    earlier_rejects = warehouse.through(table.rejects, mark)
+    count = partial(Portion.of, rules, after_mark(sources, rules, mark))
+    cut_rejects = partial(warehouse.through, table.rejects, mark)
+    new, earlier_rejects = in_parallel(warehouse.spark, [count, cut_rejects])
     on_record = warehouse.contents(table.rejects).rows - earlier_rejects.rows
-    if accepted(rules.screen(rows)).isEmpty() and rows.count() == on_record:
+    if not new.task_sizes.total() and new.rejected == on_record:
         return nothing_added(warehouse, table, mark)
-    return load_facts(warehouse, rules, rows, warehouse.contents(table), earlier_rejects)
+    return add_facts(warehouse, [new], warehouse.contents(table), earlier_rejects)
 
 
 def refresh(sources: Sources, warehouse: Warehouse, run_date: date) -> Run:
@@ -175,19 +201,36 @@ def refresh(sources: Sources, warehouse: Warehouse, run_date: date) -> Run:
         for dimension in DIMENSIONS
     }
     facts = {rules.table: partial(append_facts, sources, warehouse, rules) for rules in LATER_FACTS}
-    return run_phases(warehouse, "refresh", [dimensions, facts], run_date)
+    run = run_phases(warehouse, "refresh", [dimensions, facts], run_date)
+    keep_compact(warehouse, *dimensions, *facts)
+    return run
 
 
 def backfill(
     sources: Sources, warehouse: Warehouse, mark: int, facts: Sequence[FactRules] = LATER_FACTS
 ) -> Run:
-    """Load again all days after an earlier mark. The files of older facts are not touched."""
+    """Load again all days after an earlier mark. The files of older facts are not touched.
+
+    With the default rules, the days of a table's first load follow that load's rules again, so a
+    record that was stored before comes back with the same keys and values.
+    """
     sources.verify(*(name for rules in facts for name in rules.reads))
+    for table in (rules.table for rules in facts):
+        if stream := warehouse.progress(Note.STREAM.on(table)):
+            raise LoadError(f"{table.name} is loaded by the stream {stream}, late rows included")
+        cut_over = warehouse.progress(Note.CUT_OVER.on(table))
+        if cut_over and mark < (migrated := max(cut_over["mark"], cut_over["last_day"])):
+            raise LoadError(f"{table.name} has migrated facts through {migrated}; start there")
 
     def reload_days(rules: FactRules) -> StepReport:
-        rows = after_mark(sources, rules, mark)
+        portions = [(rules, after_mark(sources, rules, mark))]
+        first = warehouse.progress(Note.FIRST_LOAD.on(rules.table))
+        if rules in LATER_FACTS and first and first["mark"] > max(mark, 0):
+            early = after_mark(sources.timed_through(date_from_key(first["mark"])), rules, mark)
+            late = after_mark(sources, rules, first["mark"])
+            portions = [(repeating(rules.table, first["rules"]), early), (rules, late)]
         kept = (warehouse.through(table, mark) for table in (rules.table, rules.table.rejects))
-        return load_facts(warehouse, rules, rows, *kept)
+        return add_facts(warehouse, [Portion.of(*portion) for portion in portions], *kept)
 
     steps = {rules.table: partial(reload_days, rules) for rules in facts}
     return run_phases(warehouse, "backfill", [steps])

@@ -1,21 +1,24 @@
 """The step that every table load shares: number, write, check, and only then publish."""
 
+from collections import Counter
 from collections.abc import Sequence
 from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import total
 from starload.operators.constraints import ConstraintError, key_faults, repeated_keys
 from starload.operators.history import History
-from starload.operators.keys import number_rows
-from starload.operators.lookups import attach
+from starload.operators.keys import number_counted, number_rows
+from starload.operators.lookups import attach, scan_position
 from starload.operators.relational import named, stack
 from starload.plans.facts import FactRules
 from starload.plans.model import UNKNOWN_KEY, has_unknown_key, sdr_amount
+from starload.plans.notes import Note
 from starload.plans.runs import StepReport
-from starload.plans.screening import BROKEN_RULE, is_accepted, rejected_record, rejects
+from starload.plans.screening import BROKEN_RULE, RECORD, accepted, is_accepted, rejects, slimmed
 from starload.scratch import work_folder
 from starload.session import in_parallel
 from starload.sources.tables import Table
@@ -72,6 +75,16 @@ def load_constant(warehouse: Warehouse, table: Table, members: DataFrame) -> Ste
     return StepReport(table.name, rows_added=contents.rows, stored_rows=contents.rows)
 
 
+def load_keyed(
+    warehouse: Warehouse, table: Table, rows: DataFrame, history: History | None = None
+) -> StepReport:
+    """Replace a table with rows that bring their own keys. One unfit row fails the step."""
+    contents, figures = write_checked(warehouse, table, rows, history)
+    warehouse.publish({table: contents, table.rejects: NOTHING})
+    count = contents.rows
+    return StepReport(table.name, count, rows_added=count, stored_rows=count, **figures)
+
+
 def load_screened(
     warehouse: Warehouse,
     table: Table,
@@ -79,61 +92,127 @@ def load_screened(
     *,
     order_by: Sequence[str] = (),
     history: History | None = None,
-    kept: Contents = NOTHING,
-    kept_rejects: Contents = NOTHING,
 ) -> StepReport:
-    """Store the accepted rows under new keys and the rejected ones apart, reading the source once.
+    """Replace a table with the accepted rows, keyed from 1, and its rejects with the others."""
+    return _replace(warehouse, table, slimmed(screened), order_by, history)
 
-    The table becomes ``kept`` plus the new rows, whose keys continue from there. With nothing
-    kept it is replaced, and its keys restart at 1.
-    """
-    columns = [name for name in table.columns if name != table.key]
-    slim = screened.select(*columns, BROKEN_RULE, rejected_record().alias("record"))
+
+def _replace(
+    warehouse: Warehouse,
+    table: Table,
+    slim: DataFrame,
+    order_by: Sequence[str] = (),
+    history: History | None = None,
+) -> StepReport:
+    """Keys without gaps need the rows staged, and in return the source is read only once."""
+    columns = [name for name in (*table.columns, *table.carried) if name != table.key]
     with work_folder(warehouse.spark) as folder:
         staged = number_rows(
-            slim,
+            slim.select(*columns, BROKEN_RULE, RECORD),
             table.key,
-            after=kept.last_key,
             where=is_accepted(),
             order_by=order_by,
             folder=folder,
         )
-        rows, rejected = staged.numbered, staged.other_tally.total()
-        if table.unknown_member and not kept.rows:
+        rows = staged.numbered
+        if table.unknown_member:
             rows = stack([rows, table.unknown_row(warehouse.spark)])
+        others = staged.others if staged.other_tally else None
+        report = _store(warehouse, table, rows, others, NOTHING, NOTHING, history)
+    report.extracted -= bool(table.unknown_member)
+    return report
+
+
+def _store(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    others: DataFrame | None,
+    kept: Contents,
+    kept_rejects: Contents,
+    history: History | None = None,
+) -> StepReport:
+    """Publish what is kept together with the keyed rows, and the rejected among the others."""
+
+    def set_apart() -> Contents:
+        if others is None:
+            return NOTHING
         day = table.day_key() if table.dated_by else F.lit(UNKNOWN_KEY)
-        apart = rejects(staged.others, day, F.col("record"))
-        written, new_rejects = in_parallel(
-            warehouse.spark,
-            [
-                lambda: write_checked(warehouse, table, rows, history),
-                lambda: warehouse.write(table.rejects, apart).contents if rejected else NOTHING,
-            ],
-        )
+        return warehouse.write(table.rejects, rejects(others, day)).contents
+
+    written, rejected = in_parallel(
+        warehouse.spark, [lambda: write_checked(warehouse, table, rows, history), set_apart]
+    )
     contents = kept + written.contents
-    warehouse.publish({table: contents, table.rejects: kept_rejects + new_rejects})
+    warehouse.publish({table: contents, table.rejects: kept_rejects + rejected})
     return StepReport(
         table.name,
-        extracted=staged.numbered_tally.total() + rejected,
-        rejected=rejected,
+        extracted=written.contents.rows + rejected.rows,
+        rejected=rejected.rows,
         rows_added=written.contents.rows,
         stored_rows=contents.rows,
         **written.figures,
     )
 
 
-def load_facts(
-    warehouse: Warehouse,
-    rules: FactRules,
-    rows: DataFrame,
-    kept: Contents = NOTHING,
-    kept_rejects: Contents = NOTHING,
+def keyed_facts(warehouse: Warehouse, rules: FactRules, prepared: DataFrame) -> DataFrame:
+    """Rows fresh from their scan, with the keys of the stored dimensions.
+
+    Of the ids that the table carries, only those remain that found no member.
+    """
+    keyed = attach(prepared, *rules.lookups(warehouse), spread_by=scan_position())
+    unmatched = {
+        name: F.when(F.col(name.replace("id_", "sk_")) == UNKNOWN_KEY, F.col(name))
+        for name in rules.table.carried
+    }
+    return keyed.withColumns(unmatched)
+
+
+def load_facts(warehouse: Warehouse, rules: FactRules, rows: DataFrame) -> StepReport:
+    """Replace a fact table with the given source rows, and note by which rules they were loaded."""
+    table = rules.table
+    with warehouse.all_or_nothing() as draft:
+        report = _replace(draft, table, keyed_facts(draft, rules, slimmed(rules.screen(rows))))
+        report.mark = EMPTY_MARK if report.mark is None else report.mark
+        draft.publish({}, {Note.FIRST_LOAD.on(table): {"rules": rules.name, "mark": report.mark}})
+    return report
+
+
+class Portion(NamedTuple):
+    """Screened source rows, with the number that each scan task accepts and the number rejected."""
+
+    rules: FactRules
+    screened: DataFrame
+    task_sizes: Counter
+    rejected: int
+
+    @classmethod
+    def of(cls, rules: FactRules, rows: DataFrame) -> "Portion":
+        """Counting reads only the columns that the rules test."""
+        screened = rules.screen(rows)
+        sides = F.count_if(is_accepted()), F.count(BROKEN_RULE)
+        counts = screened.groupBy(F.spark_partition_id()).agg(*sides).collect()
+        task_sizes = Counter({task: fit for task, fit, _ in counts})
+        return cls(rules, screened, task_sizes, sum(unfit for *_, unfit in counts))
+
+
+def add_facts(
+    warehouse: Warehouse, portions: Sequence[Portion], kept: Contents, kept_rejects: Contents
 ) -> StepReport:
-    """Screen source rows, key them against the stored dimensions and store them as facts."""
-    keyed = attach(rules.screen(rows), *rules.lookups(warehouse))
-    report = load_screened(warehouse, rules.table, keyed, kept=kept, kept_rejects=kept_rejects)
+    """Make a fact table what is kept of it plus the portions, each by its own rules.
+
+    Their ids follow from the counts, so the facts are written once, straight from the source.
+    """
+    table, last_key, facts = portions[0].rules.table, kept.last_key, []
+    for rules, screened, task_sizes, _ in portions:
+        numbered = number_counted(accepted(screened), table.key, task_sizes, last_key)
+        facts.append(keyed_facts(warehouse, rules, numbered))
+        last_key += task_sizes.total()
+    unfit = [slimmed(portion.screened) for portion in portions if portion.rejected]
+    others = stack(unfit) if unfit else None
+    report = _store(warehouse, table, stack(facts), others, kept, kept_rejects)
     if report.mark is None:
-        report.mark = high_water_mark(warehouse, rules.table)
+        report.mark = high_water_mark(warehouse, table)
     return report
 
 
@@ -146,28 +225,44 @@ def nothing_added(warehouse: Warehouse, fact: Table, mark: int) -> StepReport:
 
 
 def high_water_mark(warehouse: Warehouse, fact: Table) -> int:
-    """The latest date key among the stored facts. Only their newest month is read."""
-    for month in reversed(warehouse.contents(fact).months):
-        ((mark,),) = warehouse.read(fact, months=[month]).agg(F.max(fact.dated_by)).collect()
+    """The latest date key among the stored facts. Only their newest month is read.
+
+    The dates of migrated facts do not say how far their source was loaded, so the cut-over mark
+    stands for all of them.
+    """
+    cut_over = warehouse.progress(Note.CUT_OVER.on(fact))
+    for month in reversed(warehouse.contents(fact).shards):
+        facts = warehouse.read(fact, shards=[month])
+        if cut_over:
+            if month < cut_over["mark"] // 100:
+                break
+            facts = facts.where(F.col(fact.key) > cut_over["last_key"])
+        ((mark,),) = facts.agg(F.max(fact.dated_by)).collect()
         if mark is not None:
             return mark
-    return EMPTY_MARK
+    return cut_over["mark"] if cut_over else EMPTY_MARK
+
+
+def control_figures(table: Table, **more: Column) -> list[Column]:
+    """Aggregates that sum up a table's rows. Any ``more`` follow the number of rows."""
+    figures = {
+        "table_name": F.lit(table.name),
+        "stored_rows": F.count("*"),
+        **more,
+        "min_key": F.min(table.key).cast("long"),
+        "max_key": F.max(table.key).cast("long"),
+    }
+    if table.foreign_keys:
+        figures["unknown_key_rows"] = F.count_if(has_unknown_key(table))
+        figures["total_sdr"] = total(sdr_amount(table))
+    return named(**figures)
 
 
 def describe_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     """One row of control figures per table, taken from the stored rows."""
 
     def describe(table: Table) -> DataFrame:
-        figures = {
-            "table_name": F.lit(table.name),
-            "stored_rows": F.count("*"),
-            "rejected_rows": F.lit(warehouse.contents(table.rejects).rows).cast("long"),
-            "min_key": F.min(table.key).cast("long"),
-            "max_key": F.max(table.key).cast("long"),
-        }
-        if table.foreign_keys:
-            figures["unknown_key_rows"] = F.count_if(has_unknown_key(table))
-            figures["total_sdr"] = total(sdr_amount(table))
-        return warehouse.read(table).agg(*named(**figures))
+        rejected = F.lit(warehouse.contents(table.rejects).rows).cast("long")
+        return warehouse.read(table).agg(*control_figures(table, rejected_rows=rejected))
 
     return stack(map(describe, tables))

@@ -70,19 +70,25 @@ def merge_totals(
 ) -> None:
     """Add a batch to a table of totals: new keys are inserted and known ones increased.
 
-    The aggregates in ``totals`` run over the stored row and the batch's rows of each key. Of a
-    monthly table, only the months that the batch touches are read and written.
+    The aggregates in ``totals`` run over the stored row and the batch's rows of each key. Only the
+    shards that the batch touches are read and written.
     """
-    months = None
-    if table.monthly:
-        months = [month for (month,) in batch.select(table.month()).distinct().collect()]
-    stored = warehouse.read(table, months=months).withColumn("was_stored", F.lit(True))
+    shards = shards_touched(table, batch)
+    stored = warehouse.read(table, shards=shards).withColumn("was_stored", F.lit(True))
     merged = stack([stored, batch]).groupBy(*keys)
     rows = merged.agg(*named(**totals, was_stored=F.max("was_stored")))
-    contents, figures = warehouse.write(table, rows, replaced=F.count("was_stored"))
+    new, figures = warehouse.write(table, by_shard(table, rows), replaced=F.count("was_stored"))
     before = warehouse.contents(table)
-    rewritten = {part for part in before.parts if months is None or part.month in months}
-    warehouse.publish({table: before.without(rewritten, figures["replaced"]) + contents})
+    warehouse.publish({table: before.without(before.parts_of(shards), figures["replaced"]) + new})
+
+
+def shards_touched(table: Table, rows: DataFrame) -> list[int]:
+    return [shard for (shard,) in rows.select(table.shard()).distinct().collect()]
+
+
+def by_shard(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows gathered so that a shard gets no more files than its size calls for."""
+    return rows.withColumn("shard", table.shard()).hint("rebalance", "shard")
 
 
 def _usage_totals() -> dict[str, Column]:

@@ -7,13 +7,14 @@ own member is missing.
 
 from datetime import date, datetime, time
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, VarcharType
 
 from starload.functions.dates import OPEN_END, OPEN_START, Calendar
-from starload.sources.schemas import DATE, INT, LONG, TIME
+from starload.sources.schemas import DATE, INT, LONG, TEXT, TIME
 from starload.sources.tables import Table
 
 # Facts timed outside these days are rejected. Widen the range and reload to accept more.
@@ -34,6 +35,14 @@ SERVICE_LABELS = {
 # Status codes of a billing file.
 SENT, PENDING, FAILED, REJECTED = "ENV", "PEN", "ERR", "RECH"
 
+# A dimension's closed versions never change again, so they are stored apart from the open ones.
+CLOSED_SHARD, OPEN_SHARD = 0, 1
+
+
+def _by_openness(end: str) -> Column:
+    return F.when(F.col(end) == F.lit(OPEN_END), OPEN_SHARD).otherwise(CLOSED_SHARD)
+
+
 DIM_TIEMPO = Table(
     "dim_tiempo",
     {
@@ -91,6 +100,7 @@ DIM_OPERADOR = Table(
         "fecha_inicio_vigencia": OPEN_START,
         "fecha_fin_vigencia": OPEN_END,
     },
+    sharded_by=partial(_by_openness, "fecha_fin_vigencia"),
 )
 
 DIM_TARIFA = Table(
@@ -115,6 +125,7 @@ DIM_TARIFA = Table(
         "fecha_inicio_vigencia": OPEN_START,
         "fecha_fin_vigencia": OPEN_END,
     },
+    sharded_by=partial(_by_openness, "fecha_fin_vigencia"),
 )
 
 DIM_TASA_CAMBIO = Table(
@@ -139,6 +150,7 @@ DIM_TASA_CAMBIO = Table(
         "fecha_desde": datetime.combine(OPEN_START, time.min),
         "fecha_hasta": datetime.combine(OPEN_END, time.min),
     },
+    sharded_by=partial(_by_openness, "fecha_hasta"),
 )
 
 USAGE_MEASURES = {
@@ -168,6 +180,8 @@ FACT_ROAMING = Table(
     },
     dated_by="sk_fecha",
     monthly=True,
+    # The ids that found no member, so that a member that comes later can still get its facts.
+    carried={"id_operador": TEXT, "id_tarifa": LONG},
 )
 
 TRANSMISSION_MEASURES = {

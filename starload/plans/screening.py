@@ -14,6 +14,7 @@ from starload.operators.relational import named
 
 BROKEN_RULE = "broken_rule"
 SOURCE_ROW = "source_row"
+RECORD = "record"
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
@@ -32,7 +33,7 @@ def is_accepted() -> Column:
 
 def accepted(screened: DataFrame) -> DataFrame:
     """The prepared columns of the rows that break no rule."""
-    return screened.where(is_accepted()).drop(SOURCE_ROW, BROKEN_RULE)
+    return screened.where(is_accepted()).drop(SOURCE_ROW, RECORD, BROKEN_RULE)
 
 
 def outcome() -> Column:
@@ -40,18 +41,19 @@ def outcome() -> Column:
     return F.coalesce(F.substring_index(BROKEN_RULE, ":", 1), F.lit("accepted"))
 
 
-def rejected_record() -> Column:
-    """A rejected row's source values as JSON; null for an accepted row."""
-    return F.when(~is_accepted(), F.to_json(SOURCE_ROW, _JSON_OPTIONS))
+def slimmed(screened: DataFrame) -> DataFrame:
+    """Screened rows without their source row. A rejected one keeps it as a ``record`` in JSON."""
+    record = F.when(~is_accepted(), F.to_json(SOURCE_ROW, _JSON_OPTIONS))
+    return screened.withColumn(RECORD, record).drop(SOURCE_ROW)
 
 
-def rejects(screened: DataFrame, date_key: Column, record: Column) -> DataFrame:
-    """The rejected rows, in the form of a table's companion for them."""
-    return screened.where(~is_accepted()).select(
+def rejects(slim: DataFrame, date_key: Column) -> DataFrame:
+    """The rejected ones of slimmed rows, in the form of a table's companion for them."""
+    return slim.where(~is_accepted()).select(
         *named(
             reason=outcome(),
             column_name=F.substring_index(BROKEN_RULE, ":", -1),
             date_key=date_key,
-            record=record,
+            record=RECORD,
         )
     )

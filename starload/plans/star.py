@@ -87,9 +87,9 @@ class StoredStar(Star):
     def _facts(self, table: Table) -> DataFrame:
         if self._since is None:
             return self._warehouse.read(table)
-        first, stored = key_from_date(self._since), self._warehouse.contents(table).months
+        first, stored = key_from_date(self._since), self._warehouse.contents(table).shards
         months = [month for month in stored if month >= first // 100]
-        return self._warehouse.read(table, months=months).where(table.day_key() >= first)
+        return self._warehouse.read(table, shards=months).where(table.day_key() >= first)
 
     def usage(self) -> DataFrame:
         return self._facts(FACT_ROAMING).select(

@@ -1,21 +1,19 @@
-"""Looking after a loaded warehouse: compaction, integrity, rejected rows and superseded folders."""
+"""Looking after a loaded warehouse: integrity, rejected rows and superseded folders."""
 
-from collections import Counter
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import MONEY, total
 from starload.operators.relational import named, stack
-from starload.plans.dimensions import DIMENSIONS
+from starload.plans.dimensions import HISTORIES
 from starload.plans.full_load import full_load
 from starload.plans.loading import key_violations
 from starload.plans.model import STAR, sdr_amount
 from starload.sources.operational import Source, Sources
 from starload.sources.tables import Table
-from starload.sources.warehouse import Contents, Target, Warehouse
+from starload.sources.warehouse import Target, Warehouse
 
 
 def preview(warehouse: Warehouse, table: Table, rows: int = 15) -> DataFrame:
@@ -23,25 +21,6 @@ def preview(warehouse: Warehouse, table: Table, rows: int = 15) -> DataFrame:
     return warehouse.read(table).orderBy(table.key).limit(rows)
 
 
-def compact(warehouse: Warehouse, table: Table) -> int:
-    """Merge the folders that loads have added to a month, and return how many there were.
-
-    Each day ends up in as few files as it needs. What was compacted before is left alone, so a row
-    is rewritten once however often this runs.
-    """
-    contents = warehouse.contents(table)
-    added = [part for part in contents.parts if not part.compacted]
-    per_month = Counter(part.month for part in added)
-    merged = tuple(part for part in added if per_month[part.month] > 1)
-    if merged:
-        by_day = [table.dated_by] if table.dated_by else []
-        rows = warehouse.read(table, Contents(merged)).hint("rebalance", *by_day)
-        new = warehouse.write(table, rows).contents
-        new = replace(new, parts=tuple(part._replace(compacted=True) for part in new.parts))
-        warehouse.publish({table: contents.without(set(merged), new.rows) + new})
-    return len(merged)
-
-
 def unused_folders(warehouse: Warehouse, tables: Sequence[Table]) -> list[str]:
     """Folders of which no published table has any part. They are listed, and never removed here.
 
@@ -57,10 +36,9 @@ def unused_folders(warehouse: Warehouse, tables: Sequence[Table]) -> list[str]:
 
 def integrity_faults(warehouse: Warehouse, star: Sequence[Table] = STAR) -> DataFrame:
     """Repeated and orphaned keys over the whole of a stored star. A sound one gives no rows."""
-    histories = {dimension.table: dimension.history for dimension in DIMENSIONS}
 
     def faults(table: Table) -> DataFrame:
-        found = key_violations(warehouse, table, warehouse.read(table), histories.get(table))
+        found = key_violations(warehouse, table, warehouse.read(table), HISTORIES.get(table))
         return found.withColumn("table_name", F.lit(table.name))
 
     by_column = stack(map(faults, star)).groupBy("table_name", "column_name")

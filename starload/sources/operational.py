@@ -63,6 +63,13 @@ class Origin(Protocol):
     def columns(self, spark: SparkSession, table: str) -> list[str]: ...
 
 
+def require_columns(spark: SparkSession, origin: Origin, table: str, names: Sequence[str]) -> None:
+    """Fail unless the table is reachable and has the named columns."""
+    present = {column.lower() for column in origin.columns(spark, table)}
+    if missing := [name for name in names if name not in present]:
+        raise SourceError(f"{table} lacks the columns {', '.join(missing)}")
+
+
 @dataclass(frozen=True)
 class ParquetFolder:
     """A folder with one Parquet file or dataset per table, named ``<table>.parquet``."""
@@ -91,6 +98,7 @@ class Sources:
     first_day: date | None = None
     last_day: date | None = None
     extracts: Mapping[str, date | None] = field(default_factory=dict)
+    last_timed_day: date | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source: "Source") -> "Sources":
@@ -101,6 +109,10 @@ class Sources:
         """Hide the feed rows that happened before the given day, or have no time."""
         return replace(self, first_day=day)
 
+    def timed_through(self, day: date) -> "Sources":
+        """Hide the feed rows that happened after the given day. Those without a time stay."""
+        return replace(self, last_timed_day=min(day, self.last_timed_day or day))
+
     def registered_by(self, day: date) -> "Sources":
         """Hide the feed rows that arrived after the given day."""
         return replace(self, last_day=day)
@@ -125,6 +137,9 @@ class Sources:
             feed = feed.where(F.col(time) >= midnight(self.first_day))
             if FEED_PARTITION in feed.columns:
                 feed = feed.where(F.col(FEED_PARTITION) >= F.lit(self.first_day))
+        if self.last_timed_day is not None:
+            for column in {time, FEED_PARTITION}.intersection(feed.columns):
+                feed = feed.where(F.isnull(column) | (day_of(column) <= F.lit(self.last_timed_day)))
         if self.last_day is not None:
             feed = feed.where(F.col(REGISTERED) < midnight(self.last_day + ONE_DAY))
         return feed.drop(FEED_PARTITION)
@@ -167,10 +182,12 @@ class Sources:
         in_parallel(self.spark, (partial(self._verify, name) for name in stored))
 
     def _verify(self, name: str) -> None:
-        present = {column.lower() for column in self.origin.columns(self.spark, name)}
-        missing = [column for column in SCHEMAS[name].names if column not in present]
-        if missing:
-            raise SourceError(f"{name} lacks the columns {', '.join(missing)}")
+        require_columns(self.spark, self.origin, name, SCHEMAS[name].names)
+
+    def unpartitioned_feeds(self) -> list[str]:
+        """The feeds that lack folders by day, and so are scanned whole for any range of days."""
+        columns = partial(self.origin.columns, self.spark)
+        return [name for name in FEED_TIMES if FEED_PARTITION not in columns(name)]
 
     def land(self, folder: str, names: Sequence[str]) -> "Sources":
         """Copy tables into a new Parquet folder, feeds by day, and return the copy.

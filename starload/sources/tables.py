@@ -1,6 +1,6 @@
 """Declarations of warehouse tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +12,24 @@ from starload.operators.constraints import Rule, max_length, required
 from starload.operators.relational import literal_table
 from starload.sources.schemas import LONG, TEXT, schema_of
 
+# Rejected rows may bear any date. Those outside these months share the first and last folder.
+_PLAUSIBLE_MONTHS = (200001, 209912)
+
+
+def _month_of_reject() -> Column:
+    first, last = map(F.lit, _PLAUSIBLE_MONTHS)
+    return F.least(F.greatest(F.floor(F.col("date_key") / 100), first), last)
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's columns and constraints.
 
     A table with a primary ``key`` is part of a star, and none of its columns may be null.
-    ``dated_by`` names the date, time or yyyyMMdd column that dates a row; a table that is
-    ``monthly`` is stored in one folder per month of it.
+    ``dated_by`` names the date, time or yyyyMMdd column that dates a row. A table may be stored in
+    numbered shards, of which a job opens only those that it needs: one per month if it is
+    ``monthly``, or as ``sharded_by`` says. The ``carried`` columns are stored beside the table's
+    own for later upkeep, and are read only on request.
     """
 
     name: str
@@ -30,6 +40,8 @@ class Table:
     unknown_member: Mapping[str, object] | None = None
     dated_by: str | None = None
     monthly: bool = False
+    sharded_by: Callable[[], Column] | None = None
+    carried: Mapping[str, DataType] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
@@ -58,7 +70,8 @@ class Table:
     def rejects(self) -> "Table":
         """The companion table for source rows that could not be stored, kept whole as JSON."""
         columns = {"reason": TEXT, "column_name": TEXT, "date_key": LONG, "record": TEXT}
-        return Table(f"{self.name}_rejected", columns, dated_by="date_key")
+        name = f"{self.name}_rejected"
+        return Table(name, columns, dated_by="date_key", sharded_by=_month_of_reject)
 
     def unknown(self, *columns: str) -> dict[str, object]:
         """What the unknown member holds in the given columns."""
@@ -73,11 +86,13 @@ class Table:
         is_key = isinstance(self.columns[self.dated_by], IntegralType)
         return F.col(self.dated_by) if is_key else date_key(self.dated_by)
 
-    def month(self) -> Column:
-        """The yyyyMM that dates a row; -1 for an unknown date."""
-        return F.coalesce(F.floor(self.day_key() / 100), F.lit(-1))
+    def shard(self) -> Column | None:
+        """The number of a row's shard, if there are shards. A month is yyyyMM, or -1 if unknown."""
+        if self.monthly:
+            return F.coalesce(F.floor(self.day_key() / 100), F.lit(-1))
+        return self.sharded_by() if self.sharded_by else None
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the table's columns, matched by name, in its order and with its types."""
+        """The table's columns by name, in its order and with its types; then any carried ones."""
         casts = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-        return rows.selectExpr(*casts)
+        return rows.selectExpr(*casts, *(name for name in self.carried if name in rows.columns))

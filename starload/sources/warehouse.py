@@ -3,7 +3,8 @@
 Plain Parquet cannot replace or extend a table safely. So every load writes new folders, which no
 reader knows of, and then publishes them by adding one small, numbered manifest. A load that stops
 before that has changed nothing. Jobs may write different tables at once; of two that change the
-same table, the later one is refused.
+same table, the later one is refused. That needs a store that can create a file exclusively, as
+local disks and HDFS can. On an object store, run one writing job at a time.
 """
 
 import copy
@@ -17,21 +18,25 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starload.files import Folder
 from starload.operators.constraints import ConstraintError, first_broken
 from starload.operators.relational import literal_table, named, stack
 from starload.scratch import new_folder
+from starload.sources.schemas import LONG, TEXT, schema_of
 from starload.sources.tables import Table
 
 MANIFESTS = "manifests"
 
+_FILE_COLUMNS = schema_of(file_path=TEXT, file_size=LONG)
+
 
 class Part(NamedTuple):
-    """A folder of a table. Its rows dated after ``through`` have been superseded."""
+    """A folder of a table or of one shard. Its rows dated after ``through`` are superseded."""
 
     folder: str
-    month: int | None = None
+    shard: int | None = None
     through: int | None = None
     compacted: bool = False
 
@@ -50,8 +55,13 @@ class Contents:
         return Contents(self.parts + other.parts, self.rows + other.rows, *highest)
 
     @property
-    def months(self) -> list[int]:
-        return sorted({part.month for part in self.parts if part.month is not None})
+    def shards(self) -> list[int]:
+        return sorted({part.shard for part in self.parts if part.shard is not None})
+
+    def parts_of(self, shards: Collection[int] | None) -> list[Part]:
+        """The parts that may hold rows of the given shards; without any, all parts."""
+        wanted = {None, *(self.shards if shards is None else shards)}
+        return [part for part in self.parts if part.shard in wanted]
 
     def without(self, parts: Collection[Part], rows: int) -> "Contents":
         """What is left when the given parts, which hold that many rows, are taken out."""
@@ -90,6 +100,11 @@ class WriteConflict(RuntimeError):
     """Another job has changed a table since this one read it."""
 
 
+def folder_of_file(table: Table) -> Column:
+    """For rows that were read for upkeep, the ``folder`` of their part."""
+    return F.regexp_extract("file_path", f".*/({table.name}/.*)/", 1)
+
+
 def _manifest_file(version: int) -> str:
     return f"{MANIFESTS}/{version:010d}.json"
 
@@ -149,35 +164,45 @@ class Warehouse:
         table: Table,
         contents: Contents | None = None,
         *,
-        months: Collection[int] | None = None,
+        shards: Collection[int] | None = None,
+        for_upkeep: bool = False,
     ) -> DataFrame:
-        """The table's published rows, or those of ``contents``; other ``months`` are not opened."""
+        """The table's published rows, or those of ``contents``; other ``shards`` are not opened.
+
+        ``for_upkeep`` adds the carried columns, and each row's ``file_path`` and ``file_size``.
+        """
         paths_by_cut: dict[int | None, list[str]] = {}
-        for part in (self.contents(table) if contents is None else contents).parts:
-            if months is None or part.month is None or part.month in months:
-                paths_by_cut.setdefault(part.through, []).append(self.root / part.folder)
+        for part in (self.contents(table) if contents is None else contents).parts_of(shards):
+            paths_by_cut.setdefault(part.through, []).append(self.root / part.folder)
+        schema = StructType([*table.schema, *(schema_of(**table.carried) if for_upkeep else ())])
+        files = _FILE_COLUMNS if for_upkeep else ()
         frames = []
         for cut, paths in paths_by_cut.items():
-            rows = self.spark.read.schema(table.schema).parquet(*paths)
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            if for_upkeep:
+                rows = rows.select("*", *(f"_metadata.{field.name}" for field in files))
             frames.append(rows if cut is None else rows.where(table.day_key() <= cut))
-        return stack(frames) if frames else literal_table(self.spark, [], table.schema)
+        return stack(frames or [literal_table(self.spark, [], StructType([*schema, *files]))])
 
     def through(self, table: Table, mark: int) -> Contents:
-        """The table's contents without the rows dated after ``mark``. No file is rewritten."""
-        contents, last_month = self.contents(table), mark // 100
+        """A table in monthly shards without the rows dated after ``mark``. No file is rewritten."""
+        contents = self.contents(table)
         if contents.last_day <= mark:
             return contents
-        later_months = [month for month in contents.months if month >= last_month]
-        dropped = self.read(table, months=later_months).where(table.day_key() > mark).count()
-        if not dropped:
-            return contents
+        # The first shard may also hold all that is older.
+        border = max(mark // 100, min(contents.shards, default=0))
+        later = self.read(table, shards=[month for month in contents.shards if month >= border])
+        counts = later.groupBy(table.shard()).agg(F.count_if(table.day_key() > mark), F.count("*"))
+        shards = {month: (late, rows) for month, late, rows in counts.collect() if late}
         parts = []
         for part in contents.parts:
-            if part.month is None or part.month == last_month:
+            late, rows = shards.get(part.shard, (0, None))
+            if not late and (part.shard is not None or not shards):
+                parts.append(part)
+            elif late != rows:
                 cut = mark if part.through is None else min(mark, part.through)
                 parts.append(part._replace(through=cut))
-            elif part.month < last_month:
-                parts.append(part)
+        dropped = sum(late for late, _ in shards.values())
         return replace(contents, parts=tuple(parts), rows=contents.rows - dropped)
 
     def write(self, table: Table, rows: DataFrame, **figures: Column) -> Written:
@@ -195,13 +220,12 @@ class Warehouse:
             own["_broken"] = F.max(first_broken(table.rules))
         observation = Observation()
         rows = table.conform(rows.observe(observation, *named(**own, **figures)))
-        if table.monthly:
-            by_day = rows.withColumn("month", table.month()).sortWithinPartitions(
-                "month", table.dated_by
-            )
-            by_day.write.partitionBy("month").parquet(self.root / folder)
-            names = [name for name in self.root.names(folder) if name.startswith("month=")]
-            parts = [Part(f"{folder}/{name}", int(name.removeprefix("month="))) for name in names]
+        if (shard := table.shard()) is not None:
+            order = filter(None, ("shard", table.dated_by))
+            by_day = rows.withColumn("shard", shard).sortWithinPartitions(*order)
+            by_day.write.partitionBy("shard").parquet(self.root / folder)
+            names = [name for name in self.root.names(folder) if name.startswith("shard=")]
+            parts = [Part(f"{folder}/{name}", int(name.removeprefix("shard="))) for name in names]
         else:
             rows.write.parquet(self.root / folder)
             parts = [Part(folder)]

@@ -1,10 +1,10 @@
 """Streaming jobs that write to the warehouse exactly once, and replaying history through them."""
 
+import json
 import logging
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 from itertools import pairwise
 
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starload.functions.dates import ONE_DAY, day_of
+from starload.functions.dates import day_of
 from starload.operators.relational import stack
+from starload.plans.compaction import keep_compact
 from starload.plans.runs import LoadError, StepReport
 from starload.scratch import work_folder
 from starload.session import in_parallel, session_settings
 from starload.sources.operational import ParquetFolder, Sources
 from starload.sources.schemas import REGISTERED
+from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,7 +59,9 @@ class StreamJob:
     """A stream of ``rows`` from the tables in ``reads``, and how to ``apply`` a batch of it.
 
     Whatever a batch publishes becomes visible together with the batch's number. A batch that Spark
-    offers again after a restart is recognised by that number and passed over.
+    offers again after a restart is recognised by that number and passed over. Numbers mean
+    nothing under another checkpoint, so the job fails if it finds one. The tables that it
+    ``appends`` to are compacted as they gather folders.
     """
 
     name: str
@@ -66,19 +70,28 @@ class StreamJob:
     apply: Callable[[Warehouse, DataFrame], StepReport | None]
     output_mode: str = "append"
     arrival: str = REGISTERED
+    appends: tuple[Table, ...] = ()
 
     @property
     def last_batch(self) -> str:
         return f"{self.name}.last_batch"
 
+    @property
+    def checkpoint(self) -> str:
+        return f"streams/{self.name}"
+
     def apply_once(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= warehouse.reopen().progress(self.last_batch, -1):
+        query_id = json.loads(warehouse.root.read_text(f"{self.checkpoint}/metadata"))["id"]
+        if warehouse.reopen().progress(f"{self.name}.query_id", query_id) != query_id:
+            raise LoadError(f"{self.name} has stored batches under another checkpoint")
+        if batch_id <= warehouse.progress(self.last_batch, -1):
             # Spark's own state advances only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
         with warehouse.all_or_nothing() as draft:
             report = self.apply(draft, batch)
-            draft.publish({}, {self.last_batch: batch_id})
+            draft.publish({}, {self.last_batch: batch_id, f"{self.name}.query_id": query_id})
+        keep_compact(warehouse, *self.appends)
         log.info("%s: batch %d is stored. %s", self.name, batch_id, report or "")
 
     def start(
@@ -100,7 +113,7 @@ class StreamJob:
         writer = (
             self.rows(streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", warehouse.root / f"streams/{self.name}")
+            .option("checkpointLocation", warehouse.root / self.checkpoint)
             .trigger(**trigger)
             .foreachBatch(partial(self.apply_once, warehouse))
         )
@@ -109,13 +122,13 @@ class StreamJob:
             return writer.start()
 
 
-def _even_cuts(rows_per_day: Sequence[tuple[date, int]], spans: int) -> list[date]:
+def _even_cuts(rows_per_day: Sequence[tuple[int, int]], spans: int) -> list[int]:
     """The first days of spans that hold about as many rows each, and the day after the last."""
     first_days, seen, total = {}, 0, sum(rows for _, rows in rows_per_day)
     for day, rows in rows_per_day:
         first_days.setdefault(seen * spans // total, day)
         seen += rows
-    return [*first_days.values(), *(day + ONE_DAY for day, _ in rows_per_day[-1:])]
+    return [*first_days.values(), *(day + 1 for day, _ in rows_per_day[-1:])]
 
 
 def replay(job: StreamJob, sources: Sources, warehouse: Warehouse, deliveries: int = 3) -> None:
@@ -127,20 +140,18 @@ def replay(job: StreamJob, sources: Sources, warehouse: Warehouse, deliveries: i
     if warehouse.progress(job.last_batch) is not None:
         raise LoadError(f"{job.name} has already run in {warehouse.root.path}")
     spark, arrival = sources.spark, F.col(job.arrival)
+    day = F.unix_date(day_of(arrival))
     tables = {name: sources.table(name) for name in job.reads}
     arrivals = stack(rows.select(arrival) for rows in tables.values())
-    rows_per_day = sorted(arrivals.groupBy(day_of(arrival)).count().collect())
+    rows_per_day = sorted(arrivals.groupBy(day).count().collect())
     needed = sum(rows for _, rows in rows_per_day) // _ROWS_PER_PARTITION
     partitions = max(needed, spark.sparkContext.defaultParallelism)
 
     with work_folder(spark) as folder:
         landing = LandingFolder(folder.path)
 
-        def deliver(name: str, span: tuple[date, date]) -> None:
-            rows = tables[name]
-            as_arrival = rows.schema[job.arrival].dataType
-            begins, ends = (F.lit(day).cast(as_arrival) for day in span)
-            delivery = rows.where((arrival >= begins) & (arrival < ends))
+        def deliver(name: str, span: tuple[int, int]) -> None:
+            delivery = tables[name].where((day >= span[0]) & (day < span[1]))
             delivery.write.mode("append").parquet(landing.path(name))
 
         for span in pairwise(_even_cuts(rows_per_day, deliveries)):

@@ -1,27 +1,27 @@
 """Live totals, alerts and de-duplication of the feeds.
 
-What readers need is kept in warehouse tables, to which each batch adds its own sums. What only the
-job needs, and grows with the usage, is kept in Spark's state store, where a batch touches only its
-own keys. Either way sums are taken in the input tasks first, so no operator is a hot key.
+What readers need is kept in warehouse tables, of which a batch opens only the shards that it
+touches. The running totals behind the alerts are kept in Spark's state store. Either way sums are
+taken in the input tasks first, so no operator is a hot key.
 """
 
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from starload.functions.dates import midnight, seconds_between
+from starload.functions.dates import date_key, midnight, seconds_between
 from starload.functions.numbers import or_zero, total
 from starload.functions.text import clean_text
-from starload.operators.lookups import attach, by_key
+from starload.operators.lookups import attach, by_key, by_wide_key
 from starload.operators.ordered import running_in_time
 from starload.operators.relational import named, stack
 from starload.plans.dimensions import OPERATOR
-from starload.plans.full_load import full_load
-from starload.plans.merges import merge_totals
-from starload.plans.model import DIM_OPERADOR, SENT
+from starload.plans.full_load import ensure_dimensions
+from starload.plans.merges import by_shard, merge_totals, shards_touched
+from starload.plans.model import CALENDAR, DIM_OPERADOR, SENT, UNKNOWN_KEY
 from starload.plans.usage import dated, operator_id
 from starload.scratch import materialize, materialize_counted, work_folder
 from starload.session import in_parallel
@@ -45,6 +45,7 @@ ON_TIME_SECONDS = (-3600, 72 * 3600)
 
 DAILY_LIMIT_SDR = Decimal(200)
 
+_BALANCE_SHARDS = 16
 _OPERATOR_DAY = ["id_operador", "fecha"]
 _MONEY = DecimalType(38, 4)
 _RAW_USAGE = {
@@ -58,8 +59,15 @@ _RAW_USAGE = {
     REGISTERED: TIME,
 }
 
+
+def _by_day(time: str) -> Column:
+    return F.when(CALENDAR.holds(time), date_key(time)).otherwise(UNKNOWN_KEY)
+
+
 UNTIMELY_USAGE = Table("untimely_usage", _RAW_USAGE)
-FIRST_DELIVERIES = Table("first_deliveries", _RAW_USAGE)
+FIRST_DELIVERIES = Table(
+    "first_deliveries", _RAW_USAGE, dated_by=USAGE_TIME, sharded_by=partial(_by_day, USAGE_TIME)
+)
 HOURLY_TOTALS = Table(
     "hourly_usage",
     {
@@ -71,7 +79,7 @@ HOURLY_TOTALS = Table(
         "monto_sdr": _MONEY,
     },
     dated_by="hour_start",
-    monthly=True,
+    sharded_by=partial(_by_day, "hour_start"),
 )
 ALERTS = Table(
     "high_usage_alerts",
@@ -94,6 +102,7 @@ BALANCES = Table(
         "balance_sdr": _MONEY,
         "updated_at": TIME,
     },
+    sharded_by=lambda: F.pmod(F.xxhash64("id_operador"), F.lit(_BALANCE_SHARDS)),
 )
 
 
@@ -118,21 +127,18 @@ def _add_hourly_totals(warehouse: Warehouse, batch: DataFrame) -> None:
     in_parallel(warehouse.spark, [add_timely, set_apart])
 
 
-def _first_deliveries(streams: Sources) -> DataFrame:
-    """Each record in the batch that first holds it, with its earliest arrival.
+def _pass_first_deliveries(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Append the batch's records that are not stored yet, each with its earliest arrival.
 
-    ``dropDuplicates`` would keep an arbitrary copy from that batch. An aggregation keeps the
-    earliest, and the record is new if all its copies so far carry the same batch time. There is no
-    watermark, because a copy may come at any time; the state has one entry per distinct record.
+    The stored table is the job's only memory. A copy has the same time as its original, so however
+    late it comes, only the days of the batch's own records are opened.
     """
-    usage = streams.usage()
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return (
-        usage.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*(name for name in usage.columns if name != REGISTERED))
-        .agg(*named(fecha_registro=F.min(REGISTERED), is_new=is_new))
-        .where("is_new")
-    )
+    table = FIRST_DELIVERIES
+    record = F.struct(*(name for name in table.columns if name != REGISTERED)).alias("record")
+    stored = warehouse.read(table, shards=shards_touched(table, batch)).select(record)
+    earliest = batch.groupBy(record).agg(F.min(REGISTERED).alias(REGISTERED))
+    new = earliest.join(stored, "record", "left_anti").select("record.*", REGISTERED)
+    warehouse.append(table, by_shard(table, new))
 
 
 def _charges_and_totals(streams: Sources) -> DataFrame:
@@ -163,7 +169,8 @@ def _raise_alerts(warehouse: Warehouse, batch: DataFrame, limit: Decimal) -> Non
             folder,
         )
         if count:
-            earlier = by_key(operator_day, at_risk, "operator_day", dict.fromkeys(opening), count)
+            wanted = dict.fromkeys(opening)
+            earlier = by_wide_key(operator_day, at_risk, "operator_day", wanted, count)
             charges = attach(rows.dropna(subset="sdr"), earlier).dropna(subset="earlier_sdr")
             warehouse.append(ALERTS, _first_crossings(charges, limit))
 
@@ -203,23 +210,29 @@ def _add_to_balances(warehouse: Warehouse, batch: DataFrame) -> None:
         "balance_sdr": total("usage_sdr") - total("billed_sdr"),
         "updated_at": F.max("updated_at"),
     }
-    merge_totals(warehouse, BALANCES, batch, ["id_operador"], totals)
+    with work_folder(warehouse.spark) as folder:
+        changes = materialize(batch.groupBy("id_operador").agg(*named(**totals)), folder)
+        merge_totals(warehouse, BALANCES, changes, ["id_operador"], totals)
 
 
 def high_usage_alerts(limit: Decimal = DAILY_LIMIT_SDR) -> StreamJob:
     """The alert job. Its batches must follow the order of arrival, and not split an instant."""
     apply = partial(_raise_alerts, limit=limit)
-    return StreamJob("high_usage_alerts", USAGE_TABLES, _charges_and_totals, apply, "update")
+    return StreamJob(
+        "high_usage_alerts", USAGE_TABLES, _charges_and_totals, apply, "update", appends=(ALERTS,)
+    )
 
 
-HOURLY_USAGE = StreamJob("hourly_usage", USAGE_TABLES, Sources.usage, _add_hourly_totals)
+HOURLY_USAGE = StreamJob(
+    "hourly_usage", USAGE_TABLES, Sources.usage, _add_hourly_totals, appends=(UNTIMELY_USAGE,)
+)
 UNBILLED_BALANCE = StreamJob("unbilled_balance", FEEDS, _ledger, _add_to_balances)
 DROP_REDELIVERED = StreamJob(
     "drop_redelivered",
     USAGE_TABLES,
-    _first_deliveries,
-    lambda warehouse, batch: warehouse.append(FIRST_DELIVERIES, batch),
-    output_mode="update",
+    Sources.usage,
+    _pass_first_deliveries,
+    appends=(FIRST_DELIVERIES,),
 )
 
 
@@ -232,7 +245,7 @@ def _replayed(spark: SparkSession, source: Source, target: Target, job: StreamJo
 def stream_hourly_usage(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Hourly traffic and charges per country and service. Records not on time are stored apart."""
     warehouse = Warehouse.open(spark, target)
-    full_load(Sources.open(spark, source), warehouse, [OPERATOR], [])
+    ensure_dimensions(Sources.open(spark, source), warehouse, OPERATOR)
     return _replayed(spark, source, warehouse, HOURLY_USAGE).read(HOURLY_TOTALS)
 
 

@@ -8,7 +8,15 @@ from starload.legacy import loads as legacy
 from starload.legacy import migration
 from starload.operators.lookups import BROADCAST_ROWS
 from starload.operators.skew import SAMPLE_FRACTION
-from starload.plans import archive_loads, drills, full_load, merges, operator_history, usage
+from starload.plans import (
+    archive_loads,
+    drills,
+    full_load,
+    merges,
+    operator_history,
+    repairs,
+    usage,
+)
 from starload.quality import charge_audits, checks, identities, load_audits, profiles
 from starload.reports import billing, prices, rates, revenue, traffic
 from starload.session import in_parallel
@@ -110,6 +118,12 @@ FACT_STATEMENTS = {
     streamed.stream_fact_roaming: "streamed_usage_facts",
 }
 
+# Jobs that return some of the facts that they have reloaded or changed, and so only unique ids.
+REWORKED_FACTS = {
+    archive_loads.backfill_late_transmissions: "backfilled_transmission_facts",
+    repairs.repair_unknown_keys: "repaired_usage_facts",
+}
+
 
 def job_name(job) -> str:
     return f"{job.__module__.split('.')[1]}.{job.__name__}"
@@ -149,6 +163,17 @@ def test_facts(spark, on_both, job):
     on_both(check)
 
 
+@pytest.mark.parametrize("job", REWORKED_FACTS, ids=job_name)
+def test_reworked_facts(spark, on_both, job):
+    def check(folder: str) -> None:
+        facts = job(spark, folder)
+        assert_same_table(facts.drop("id_hecho"), crosscheck(folder, REWORKED_FACTS[job]))
+        ids = rows_of(facts, "id_hecho")
+        assert len(set(ids)) == len(ids) > 0
+
+    on_both(check)
+
+
 @pytest.mark.parametrize("job", STAR_REPORTS, ids=job_name)
 def test_report_on_a_loaded_warehouse(spark, odd_folder, loaded_folder, job):
     assert_same_table(job(spark, loaded_folder), crosscheck(odd_folder, STATEMENTS[job]))

@@ -1,18 +1,24 @@
 """Round trips through text files and through a database that lives inside the test's JVM."""
 
 import uuid
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from starload.operators.relational import literal_table
+from starload.plans.export import declare_star, export_star, sync_star
 from starload.plans.full_load import full_load
+from starload.plans.incremental import backfill, refresh
 from starload.plans.model import STAR
-from starload.sources.database import Database, copy_feed, export_star
+from starload.plans.runs import LoadError
+from starload.sources.database import Database, copy_feed
 from starload.sources.delimited import ingest_delimited, write_delimited
 from starload.sources.operational import SourceError, Sources
-from starload.sources.schemas import INT, SCHEMAS, TEXT, TRANSMISSIONS
+from starload.sources.schemas import INT, SCHEMAS, TEXT, TIME, TRANSMISSIONS, schema_of
 from starload.sources.tables import Table
 from tests.support import assert_rows, assert_same_table, rows_of
 
@@ -44,6 +50,18 @@ def test_unreadable_records_are_kept_whole(warehouse, tmp_path):
     assert rows_of(warehouse.read(table.rejects), "record") == sorted(zip(damaged))
 
 
+def test_values_that_a_cast_would_change_are_set_apart(warehouse, tmp_path):
+    # The damaged lines are made up for this test.
+    damaged = ['"12,50",', "1.239,", '"1.239",', "1e9,", ",2024", ",2024-01-02 03:04"]
+    damaged += ["1,,", "1,,7"]
+    lines = ["amount,time", "1.230,2024-01-02 03:04:05", *damaged]
+    (tmp_path / "dump.csv").write_text("\n".join(lines))
+    table = Table("amounts", {"amount": DecimalType(12, 2), "time": TIME})
+    stored = ingest_delimited(warehouse, table, str(tmp_path / "dump.csv"))
+    assert rows_of(stored) == [(Decimal("1.23"), datetime(2024, 1, 2, 3, 4, 5))]
+    assert rows_of(warehouse.read(table.rejects), "record") == sorted(zip(damaged))
+
+
 def test_unreadable_records_stay_whole_throughout_a_large_file(warehouse, tmp_path):
     # The damaged lines are made up for this test.
     damaged = [f"{'x' * 50},{number}-" for number in range(60_000)]
@@ -56,7 +74,7 @@ def test_unreadable_records_stay_whole_throughout_a_large_file(warehouse, tmp_pa
 def test_a_dump_with_other_columns_is_refused(warehouse, tmp_path):
     (tmp_path / "dump.csv").write_text("second,first\na,b\n")
     table = Table("pairs", {"first": TEXT, "second": TEXT})
-    with pytest.raises(Py4JJavaError, match="header"):
+    with pytest.raises(SourceError, match="header"):
         ingest_delimited(warehouse, table, str(tmp_path / "dump.csv"))
     assert not warehouse.holds(table)
 
@@ -95,6 +113,52 @@ def test_the_star_passes_a_database_s_own_constraints(spark, odd_folder, warehou
         assert_same_table(exported, warehouse.read(table).toArrow())
 
 
+def test_a_sync_sends_only_what_the_database_lacks(spark, odd_folder, warehouse, database):
+    sources = Sources.open(spark, odd_folder)
+    full_load(sources.as_of(date(2024, 1, 15)), warehouse)
+    declare_star(spark, STAR, database)
+    assert sync_star(warehouse, database) == {t.name: (warehouse.contents(t).rows, 0) for t in STAR}
+
+    steps = refresh(sources, warehouse, date(2024, 4, 1)).steps
+    not_the_last = f"id_hecho < {warehouse.contents(STAR[-1]).last_key}"
+    database.execute(spark, f"ALTER TABLE fact_envio_tap ADD CONSTRAINT c CHECK ({not_the_last})")
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        sync_star(warehouse, database)
+    database.execute(spark, "ALTER TABLE fact_envio_tap DROP CONSTRAINT c")
+
+    changes = {step.table_name: (step.rows_added, step.versions_closed) for step in steps}
+    assert sync_star(warehouse, database) == changes | {"dim_tiempo": (0, 0)}
+    assert set(sync_star(warehouse, database).values()) == {(0, 0)}
+    for table in STAR:
+        copy = database.read(spark, table.name, table.schema)
+        assert_same_table(copy, warehouse.read(table).toArrow())
+
+    backfill(sources, warehouse, 20240101)
+    with pytest.raises(LoadError, match="export it whole"):
+        sync_star(warehouse, database)
+
+
+def test_times_do_not_shift_in_a_jvm_outside_utc(spark, database):
+    zones, schema = spark._jvm.java.util.TimeZone, schema_of(id=INT, moment=TIME)
+    rows = [(1, datetime(2024, 11, 3, 5, 30, 0, 1)), (2, None)]
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        database.execute(spark, "CREATE TABLE times (id INT, moment TIMESTAMP)")
+        database.append({"times": literal_table(spark, rows, schema)})
+        assert database.first_row(spark, "SELECT HOUR(moment) FROM times WHERE id = 1") == ["5"]
+        assert rows_of(database.read(spark, "times", schema)) == rows
+    finally:
+        zones.setDefault(usual)
+
+
+@pytest.mark.parametrize("name", ["operadores", "tarifas", "byte_gprs_sv"])
+def test_tables_are_read_in_even_ranges(spark, odd_database, name):
+    rows = Sources(spark, odd_database).table(name)
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= 4 and max(sizes) < sum(sizes) / 2
+
+
 def test_landed_tables_equal_those_in_the_database(spark, odd_folder, odd_database, tmp_path):
     landed = Sources(spark, odd_database).land(str(tmp_path / "landed"), list(SCHEMAS))
     original, day = Sources.open(spark, odd_folder), date(2024, 3, 1)

@@ -11,6 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.functions.dates import OPEN_END, OPEN_START
+from starload.plans.adoption import adopt
+from starload.plans.archive_loads import earliest_extracts
+from starload.plans.compaction import compact
 from starload.plans.dimensions import OPERATOR, RATE, TARIFF
 from starload.plans.drills import stopping
 from starload.plans.facts import INITIAL_USAGE, LATER_USAGE, screen_usage, with_natural_keys
@@ -24,11 +27,22 @@ from starload.plans.merges import (
     summarise_usage,
     upsert_tariffs,
 )
-from starload.plans.model import DIM_OPERADOR, DIM_TARIFA, FACT_ENVIO_TAP, FACT_ROAMING, STAR
+from starload.plans.model import (
+    CLOSED_SHARD,
+    DIM_OPERADOR,
+    DIM_TARIFA,
+    FACT_ENVIO_TAP,
+    FACT_ROAMING,
+    FACTS,
+    STAR,
+)
+from starload.plans.repairs import repair_usage_keys
 from starload.plans.runs import LoadError, run_log
 from starload.plans.upkeep import integrity_faults, rejected_rows_by_reason
 from starload.plans.usage import stage_usage
-from starload.sources.operational import SourceError, Sources
+from starload.quality.reconciliation import reconcile_usage
+from starload.sources.operational import ParquetFolder, SourceError, Sources
+from starload.sources.warehouse import Warehouse
 from tests.support import crosscheck, records, rows_of, write_sources
 
 RUN_DATE, EVE = date(2024, 1, 20), date(2024, 1, 19)
@@ -131,7 +145,9 @@ def test_refresh_versions_dimensions_and_keys_facts_to_them(loaded, later):
 
     stored = [loaded.contents(table) for table in STAR]
     rejected = [rows_of(loaded.read(table.rejects)) for table in STAR]
+    files = files_in(loaded)
     refresh(later, loaded, RUN_DATE)
+    assert {path.parent.name for path in files_in(loaded) - files} == {"runs"}
     assert [loaded.contents(table) for table in STAR] == stored
     assert [rows_of(loaded.read(table.rejects)) for table in STAR] == rejected
 
@@ -172,6 +188,75 @@ def test_backfill_recovers_late_rows_and_keeps_older_ids(loaded, later):
     assert integrity_faults(loaded).isEmpty()
 
 
+def test_nightly_runs_keep_closed_versions_and_do_not_pile_up_rejects(first, loaded, later):
+    refresh(later, loaded, RUN_DATE)
+    closed = set(loaded.read(DIM_OPERADOR, shards=[CLOSED_SHARD]).inputFiles())
+    refresh_dimension(first, loaded, OPERATOR, date(2024, 1, 21))
+    assert closed and closed < set(loaded.read(DIM_OPERADOR).inputFiles())
+    assert loaded.contents(DIM_OPERADOR).rows == loaded.read(DIM_OPERADOR).count() == 7
+    assert [part.through for part in loaded.contents(FACT_ROAMING.rejects).parts] == [None]
+
+
+def test_a_backfill_of_unchanged_sources_changes_only_ids(spark, odd_folder, warehouse):
+    sources = Sources.open(spark, odd_folder)
+    full_load(earliest_extracts(sources).timed_through(date(2024, 1, 15)), warehouse)
+    refresh(sources, warehouse, date(2024, 1, 16))
+
+    def facts() -> list:
+        return [rows_of(warehouse.read(table).drop(table.key)) for table in FACTS]
+
+    before = facts()
+    assert all(step.rows_added for step in backfill(sources, warehouse, 20200101).steps)
+    assert facts() == before
+
+
+def test_late_members_get_their_facts_once(spark, later, warehouse, tmp_path):
+    events = [event("2024-01-02", " d"), event(None, "D"), event("2023-12-01", "ghost")]
+    early = write_sources(tmp_path / "early", **FIRST | {"byte_camel_sv": events})
+    full_load(Sources.open(spark, early), warehouse)
+    refresh(later, warehouse, RUN_DATE)
+    compact(warehouse, FACT_ROAMING)
+    before, december = warehouse.read(FACT_ROAMING), warehouse.read(FACT_ROAMING, shards=[202312])
+
+    repaired = rows_of(repair_usage_keys(warehouse), "sk_fecha", "sk_operador", "tariff_repaired")
+    assert repaired == [(-1, 5, False), (20240102, 5, False)]
+    after = warehouse.read(FACT_ROAMING)
+    assert rows_of(after.drop("sk_operador")) == rows_of(before.drop("sk_operador"))
+    assert set(december.inputFiles()) < set(after.inputFiles())
+    files = files_in(warehouse)
+    assert repair_usage_keys(warehouse).isEmpty() and files_in(warehouse) == files
+
+
+def test_reconciliation_finds_lost_and_multiplied_usage(first, loaded):
+    facts = loaded.read(FACT_ROAMING)
+    assert reconcile_usage(first, facts).isEmpty()
+    dated = facts.where("sk_fecha > 0")
+    found = reconcile_usage(first, dated.union(dated))
+    shown = rows_of(found, "sk_fecha", "source_rows", "stored_rows", "surplus_sdr")
+    assert shown == [(-1, 1, 0, -2), (20240115, 1, 2, 2)]
+
+
+def test_an_adopted_star_carries_on_like_its_original(spark, first, loaded, later, tmp_path):
+    refresh_dimension(later, loaded, OPERATOR, RUN_DATE)
+    plain, adopted = ParquetFolder(str(tmp_path / "plain")), Warehouse.open(spark)
+    for table in STAR:
+        loaded.read(table).where(F.col(table.key) > 0).write.parquet(plain.path(table.name))
+    adopt(plain, adopted)
+    with pytest.raises(ValueError, match="after 2024-01-19"):
+        refresh_dimension(first, adopted, OPERATOR, EVE)
+    for warehouse in (loaded, adopted):
+        refresh(later, warehouse, date(2024, 1, 21))
+    for table in STAR:
+        assert rows_of(adopted.read(table)) == rows_of(loaded.read(table))
+
+    orphan = loaded.read(FACT_ENVIO_TAP).where("id_hecho = 2")
+    orphan = orphan.withColumn("sk_operador", F.col("sk_operador") + 99)
+    orphan.write.mode("append").parquet(plain.path(FACT_ENVIO_TAP.name))
+    with pytest.raises(LoadError, match="sk_operador"):
+        adopt(plain, adopted)
+    assert adopted.reopen().contents(FACT_ROAMING).rows == 4
+
+
 def test_a_stopped_refresh_keeps_finished_tables_and_its_mark(loaded, later):
     with stopping(loaded, {DIM_TARIFA: None}) as rigged:
         refresh(later, rigged, RUN_DATE)

@@ -2,7 +2,8 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from random import Random
 
 import pytest
 
@@ -10,6 +11,7 @@ from starload.legacy import model as legacy
 from starload.legacy.loads import legacy_load
 from starload.legacy.migration import migrate, reconcile_migration
 from starload.plans.facts import with_natural_keys
+from starload.plans.incremental import backfill, refresh
 from starload.plans.model import DIM_OPERADOR, DIM_TARIFA, FACT_ENVIO_TAP, FACT_ROAMING
 from starload.plans.runs import LoadError
 from starload.plans.upkeep import integrity_faults
@@ -127,12 +129,44 @@ def test_records_are_matched_to_their_files(spark, tmp_path):
 def test_matching_accounts_for_every_record(spark, folder):
     matched = records(match_usage_to_tap_files(spark, folder))
     assert sum(row["copies"] for row in matched) == crosscheck(folder, "all_usage").num_rows
-    exact = defaultdict(list)
+    files = defaultdict(list)
     for row in matched:
-        if row["match"] == "exact":
+        if row["file_created"]:
             file = row["id_operador"], row["file_created"], row["file_records"], row["file_sdr"]
-            exact[file].append(row["monto_sdr"] or 0)
-    assert all(file[2:] == (len(charges), sum(charges)) for file, charges in exact.items())
+            files[file].append(row)
+    for (_, _, count, sdr), rows in files.items():
+        held = len(rows), sum(row["monto_sdr"] or 0 for row in rows)
+        short = [None if logged is None else logged - n for logged, n in zip((count, sdr), held)]
+        assert count is None or len(rows) <= count
+        assert all([row["short_records"], row["short_sdr"]] == short for row in rows)
+        assert all((row["match"] == "exact") == (held == (count, sdr)) for row in rows)
+
+
+def test_files_are_rebuilt_where_their_true_contents_are_known(spark, tmp_path):
+    # The tariff is a record's serial number. Some records lack an operator, some files a log row.
+    random, events, log, truth = Random(0), [], [], {}
+    for operator in "ABCDEFGH":
+        now = datetime(2024, 1, 1)
+        for _ in range(40):
+            held = []
+            for _ in range(random.randint(8, 30)):
+                now += timedelta(minutes=random.randint(1, 240))
+                named = operator if random.random() > 0.02 else None
+                held.append((named, len(events) + len(held), now, random.randint(1, 9999), 1, now))
+            created, is_logged = now + timedelta(hours=random.uniform(0, 9)), random.random() > 0.05
+            events += held
+            truth |= {event[1]: created if is_logged else None for event in held if event[0]}
+            if is_logged:
+                log.append((operator, created, None, "ENV", len(held), sum(e[3] for e in held)))
+
+    folder = write_sources(tmp_path, byte_camel_sv=events, byte_envio_tap_log=log)
+    matched = records(match_usage_to_tap_files(spark, folder))
+    found = {row["id_tarifa_aplicada"]: row for row in matched}
+    right = sum(file is not None and found[n]["file_created"] == file for n, file in truth.items())
+    assert right >= 0.96 * sum(row["file_created"] is not None for row in found.values())
+    assert right >= 0.96 * sum(file is not None for file in truth.values())
+    unlogged = [found[n]["missing_before"] for n, file in truth.items() if file is None]
+    assert sum(group is not None for group in unlogged) >= 0.8 * len(unlogged)
 
 
 def test_migration_equals_a_direct_load_where_nothing_was_lost(spark, warehouse, tmp_path):
@@ -175,3 +209,18 @@ def test_migration_keeps_every_fact_with_its_id_and_charge(spark, odd_folder, wa
     kept = "id_hecho", "monto_sdr"
     assert rows_of(warehouse.read(FACT_ROAMING), *kept) == rows_of(before, *kept)
     assert integrity_faults(warehouse).isEmpty()
+
+
+def test_refreshes_after_a_migration_lose_and_double_no_file(spark, warehouse, tmp_path):
+    days = [(6, 20), (10, 11), (15, 16), (25, 26)]
+    log = [("a", f"2024-01-{made:02}", f"2024-01-{sent}", "ENV", made) for made, sent in days]
+    sources = Sources.open(spark, write_sources(tmp_path / "sources", byte_envio_tap_log=log))
+    older = legacy.open_legacy(spark, warehouse)
+    legacy_load(sources.timed_through(date(2024, 1, 8)), older)
+    migrate(older, warehouse, cut_over=20240108)
+    for day in (date(2024, 1, 12), date(2024, 1, 30)):
+        refresh(sources.timed_through(day), warehouse, day)
+    stored = rows_of(warehouse.read(FACT_ENVIO_TAP), "cantidad_cdrs_incluidos")
+    assert stored == [(made,) for made, _ in days]
+    with pytest.raises(LoadError, match="migrated facts through 20240120"):
+        backfill(sources, warehouse, 20240110)

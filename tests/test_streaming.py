@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from starload.plans.archive_loads import load_from_archives
 from starload.plans.dimensions import OPERATOR, TARIFF
 from starload.plans.facts import with_natural_keys
 from starload.plans.full_load import full_load
-from starload.plans.incremental import stored_versions
-from starload.plans.model import DIM_TARIFA, FACT_ENVIO_TAP
+from starload.plans.incremental import backfill, refresh, stored_versions
+from starload.plans.model import DIM_TARIFA, FACT_ENVIO_TAP, FACT_ROAMING, STAR
 from starload.plans.runs import LoadError
 from starload.sources.operational import Sources
 from starload.streaming import loads, monitors
@@ -42,6 +43,7 @@ def deliver(sources: Sources, landing: LandingFolder, job: StreamJob, condition)
 @pytest.mark.parametrize(
     ("job", "table", "statement"),
     [
+        (loads.USAGE_FACTS, FACT_ROAMING, "streamed_usage_facts"),
         (loads.TRANSMISSION_FACTS, FACT_ENVIO_TAP, "transmission_facts"),
         (monitors.DROP_REDELIVERED, monitors.FIRST_DELIVERIES, "stream_drop_redelivered_usage"),
         (monitors.HOURLY_USAGE, monitors.HOURLY_TOTALS, "stream_hourly_usage"),
@@ -54,7 +56,11 @@ def test_crashes_lose_and_double_nothing(
     spark, odd_folder, warehouse, tmp_path, job, table, statement
 ):
     sources, landing = Sources.open(spark, odd_folder), LandingFolder(str(tmp_path / "landing"))
-    full_load(sources, warehouse, [OPERATOR], [])
+    is_versioned = job is loads.USAGE_FACTS
+    if is_versioned:
+        load_from_archives(sources, warehouse)
+    else:
+        full_load(sources, warehouse, [OPERATOR], [])
     is_early = F.expr("fecha_registro < TIMESTAMP_NTZ '2024-01-15 01:00:00'")
     streams = deliver(sources, landing, job, is_early)
     for crashing in (crashing_before_publishing(job), CrashesAfterPublishing(**vars(job))):
@@ -63,7 +69,7 @@ def test_crashes_lose_and_double_nothing(
             crashing.start(streams, warehouse).awaitTermination()
 
     job.start(deliver(sources, landing, job, ~is_early), warehouse).awaitTermination()
-    stored = with_natural_keys(warehouse, table).drop("id_hecho")
+    stored = with_natural_keys(warehouse, table, versions=is_versioned).drop("id_hecho")
     assert_same_table(stored, crosscheck(odd_folder, statement))
 
 
@@ -109,3 +115,66 @@ def test_records_are_either_totalled_or_set_apart(spark, odd_folder, warehouse):
     with pytest.raises(LoadError, match="already run"):
         replay(monitors.HOURLY_USAGE, sources, warehouse)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.fixture
+def few(spark, tmp_path) -> Sources:
+    """Twenty operators with an event on a day each, and one more event on the last of all days."""
+    events = [(f"op{n}", 1, f"2024-01-{n:02}", "2", "3", f"2024-01-{n:02}") for n in range(1, 21)]
+    events.append(("op1", 1, "9999-12-31 22:00", "2", "3", "9999-12-31 23:59:59"))
+    operators = [("op1", "Alfa", "activo")]
+    return Sources.open(spark, write_sources(tmp_path, byte_camel_sv=events, operadores=operators))
+
+
+def test_streams_leave_a_loaded_star_as_it_is(spark, few, warehouse):
+    full_load(few, warehouse)
+    stored = [warehouse.contents(table) for table in STAR]
+    assert monitors.stream_hourly_usage(spark, few, warehouse).count() == 21
+    with pytest.raises(StreamingQueryException, match="would double"):
+        loads.stream_fact_roaming(spark, few, warehouse)
+    assert [warehouse.reopen().contents(table) for table in STAR] == stored
+
+
+def test_a_streamed_table_has_one_writer_and_one_checkpoint(spark, few, warehouse, tmp_path):
+    class WithNewCheckpoint(StreamJob):
+        checkpoint = "streams/new"
+
+    job, landing = loads.USAGE_FACTS, LandingFolder(str(tmp_path / "landing"))
+    is_early = F.dayofmonth("fecha_registro") <= 5
+    full_load(few, warehouse, facts=[])
+    job.start(deliver(few, landing, job, is_early), warehouse).awaitTermination()
+    refresh(few, warehouse, date(2024, 2, 1))
+    with pytest.raises(LoadError, match="loaded by the stream"):
+        backfill(few, warehouse, 20240101)
+
+    streams = deliver(few, landing, job, ~is_early)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        WithNewCheckpoint(**vars(job)).start(streams, warehouse).awaitTermination()
+    assert warehouse.reopen().contents(FACT_ROAMING).rows == 5
+    full_load(few, warehouse, [TARIFF], [])
+    with pytest.raises(StreamingQueryException, match="was replaced"):
+        job.start(streams, warehouse).awaitTermination()
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (monitors.HOURLY_USAGE, monitors.HOURLY_TOTALS),
+        (monitors.UNBILLED_BALANCE, monitors.BALANCES),
+    ],
+    ids=lambda value: value.name,
+)
+def test_a_batch_of_one_row_rewrites_one_shard(few, warehouse, job, table):
+    job.apply(warehouse, job.rows(few))
+    before = warehouse.contents(table)
+    job.apply(warehouse, job.rows(few.registered_by(date(2024, 1, 1))))
+    after = warehouse.contents(table)
+    assert len(before.parts) > 8 and len(set(before.parts) - set(after.parts)) == 1
+    assert after.rows == before.rows == warehouse.read(table).count()
+
+
+def test_copies_are_dropped_without_any_state(spark, few, warehouse):
+    assert monitors.stream_drop_redelivered_usage(spark, few, warehouse).count() == 21
+    assert not warehouse.root.exists(f"{monitors.DROP_REDELIVERED.checkpoint}/state")
+    monitors.DROP_REDELIVERED.apply(warehouse, few.usage())
+    assert warehouse.contents(monitors.FIRST_DELIVERIES).rows == 21

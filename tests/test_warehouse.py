@@ -1,6 +1,8 @@
 """Publishing: what readers see, and when."""
 
+from contextlib import suppress
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,9 +10,11 @@ from pyspark.sql.types import VarcharType
 
 from starload.operators.constraints import ConstraintError
 from starload.operators.relational import literal_table
+from starload.plans.compaction import compact
 from starload.plans.loading import EMPTY_MARK, high_water_mark
-from starload.plans.upkeep import compact, preview, unused_folders
+from starload.plans.upkeep import preview, unused_folders
 from starload.scratch import materialize, shared_folder, work_folder
+from starload.session import in_parallel
 from starload.sources.schemas import INT, LONG
 from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse, WriteConflict
@@ -92,10 +96,26 @@ def test_compaction_changes_no_row_and_removes_no_file(warehouse):
     assert compact(warehouse, SALES) == 3
     assert published(warehouse) == [20240101, 20240201, 20240202, 20240203]
     assert rows_of(warehouse.read(SALES)) == rows_of(earlier_reader)
-    assert len(warehouse.read(SALES, months=[202402]).inputFiles()) == 1
+    assert len(warehouse.read(SALES, shards=[202402]).inputFiles()) == 1
     assert len(unused_folders(warehouse, [SALES])) == 2
     add(warehouse, SALES, 20240204)
     assert compact(warehouse, SALES) == 0
+    add(warehouse, SALES, 20240202)
+    assert compact(warehouse, SALES) == 3
+    assert compact(warehouse, SALES) == 0
+    assert (warehouse.contents(SALES).last_key, high_water_mark(warehouse, SALES)) == (7, 20240204)
+
+
+def test_of_writers_that_race_for_a_file_exactly_one_wins(spark, warehouse):
+    def claim(name: str, writer: int) -> bool:
+        with suppress(FileExistsError):
+            warehouse.root.create_text(name, str(writer))
+            return True
+        return False
+
+    for name in map(str, range(20)):
+        won = in_parallel(spark, (partial(claim, name, writer) for writer in range(8)))
+        assert sum(won) == 1 and won[int(warehouse.root.read_text(name))]
 
 
 def test_tables_can_be_previewed_and_queried_by_name(spark, warehouse):
