@@ -31,6 +31,13 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return items, np.arange(len(items)) - (np.cumsum(counts) - counts)[items]
 
 
+def row_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most so many."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], text: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starload.llm.batches import text_chunks
+from starload.llm.batches import row_chunks, text_chunks
 from starload.llm.corpus import text_or_empty
 from starload.llm.html_lines import LINE_TYPE, Line, text_lines
 from starload.operators.relational import named
@@ -42,7 +42,7 @@ class _Page(NamedTuple):
 
 
 def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
-    """``page_id``, ``url`` and main ``text`` of each page, its ``partner_id`` and ``n_shared_lines``.
+    """Per page: ``page_id``, ``url``, the main ``text``, ``partner_id`` and ``n_shared_lines``.
 
     Pages are ordered by host and path. Of the ``reach`` pages on either side, the partner is the
     one whose path has most in common with the page's own, passing over copies of the page. Their
@@ -119,14 +119,12 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[_Page]:
-    for batch in batches:
-        for start in range(0, len(batch), _PAGES_AT_ONCE):
-            some = batch.slice(start, _PAGES_AT_ONCE)
-            fields = some["lines"].flatten().flatten()
-            lines = map(Line, *(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
-            counts = some["lines"].value_lengths().to_numpy()
-            for row, count in zip(some.drop_columns("lines").to_pylist(), counts):
-                yield _Page(**row, lines=list(islice(lines, count)))
+    for chunk in row_chunks(batches, _PAGES_AT_ONCE):
+        fields = chunk["lines"].flatten().flatten()
+        lines = map(Line, *(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
+        counts = chunk["lines"].value_lengths().to_numpy()
+        for row, count in zip(chunk.drop_columns("lines").to_pylist(), counts):
+            yield _Page(**row, lines=list(islice(lines, count)))
 
 
 def _with_neighbours(pages: Iterable[_Page], reach: int) -> Iterator[tuple[_Page, list[_Page]]]:
@@ -138,7 +136,8 @@ def _with_neighbours(pages: Iterable[_Page], reach: int) -> Iterator[tuple[_Page
         if (page := window[reach]) and not page.is_guest:
             around = (window[place] for place in outwards)
             others = [other for other in around if other and page.host and other.host == page.host]
-            yield page, sorted(others, key=lambda other: -len(commonprefix([page.path, other.path])))
+            others.sort(key=lambda other: -len(commonprefix([page.path, other.path])))
+            yield page, others
 
 
 def _extract(page: _Page, neighbours: Sequence[_Page]) -> tuple:

@@ -5,12 +5,15 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, cycle
+from functools import partial
+from itertools import accumulate, cycle, pairwise
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from starload.llm.batches import row_chunks
 from starload.llm.corpus import WORD, one_per_id, text_or_empty
 from starload.llm.flow import Pattern, Source, cheapest_flow
 from starload.operators.ordered import running_overall
@@ -18,7 +21,9 @@ from starload.operators.relational import literal_table, named
 from starload.scratch import materialize, work_folder
 
 _SOURCES = "source string, weight double, source_size long, target double, routed long"
-_TAPES = "pattern string, before long, length long, stretches array<struct<source:string,end:long>>"
+_ORIGINS = "pattern string, words_before long, rows_before long, block_rows double"
+_SELECTED = "doc_id long, sources array<string>, size long, credited array<string>"
+_BLOCK_ROWS, _BLOCKS_AT_ONCE = 48, 256
 
 
 @dataclass(frozen=True)
@@ -68,7 +73,7 @@ def mix_sources(
     Documents are totalled by their pattern of sources, and a minimum-cost flow routes the words of
     the patterns to the targets with the least repetition. Each pattern's documents are then laid
     end to end in seeded order, over and over, and its sources take consecutive stretches of that
-    tape. Whole documents are taken, so a stretch is off by at most half a document at each end.
+    tape. Documents are taken whole; the few dozen around the end of a stretch are fitted by size.
     Only the totals leave the executors; more than ``max_patterns`` of them are refused.
 
     A null source or an empty array is a source of its own, last in order. A null or blank text has
@@ -78,21 +83,21 @@ def mix_sources(
     spark = docs.sparkSession
     with work_folder(spark) as work:
         sized = one_per_id(materialize(_measure(docs, sources), work))
-        totals = sized.groupBy("pattern").agg(F.sum("size")).limit(max_patterns + 1).collect()
+        per_pattern = sized.groupBy("pattern").agg(F.sum("size"), F.count("*"))
+        totals = sorted(per_pattern.limit(max_patterns + 1).collect())
         if len(totals) > max_patterns:
             raise ValueError(f"more than {max_patterns} patterns of sources; raise max_patterns")
-        order = ["pattern", F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
-        laid_out, _ = running_overall(sized, order, {"reached": "size"})
+        blocks = _in_blocks(sized.withColumn("lot", F.xxhash64(F.lit(seed), "doc_id")), totals)
 
-    totals.sort()
-    pools = {tuple(json.loads(pattern)): words for pattern, words in totals}
+    pools = {tuple(json.loads(pattern)): words for pattern, words, _ in totals}
     sizes = Counter()
     for pool, words in pools.items():
         sizes.update(dict.fromkeys(pool, words))
     weights = _by_name(weights, sorted(sizes, key=lambda name: (name is None, name)))
     limits = {name: max_repeats * size for name, size in sizes.items()}
     targets = capped_targets(weights, limits, share * sum(pools.values()))
-    flow = cheapest_flow(pools, {name: round(words) for name, words in targets.items()}, max_repeats)
+    quotas = {name: round(words) for name, words in targets.items()}
+    flow = cheapest_flow(pools, quotas, max_repeats)
 
     routed = Counter()
     for given in flow.values():
@@ -101,12 +106,9 @@ def mix_sources(
         (name, float(weight), sizes[name], float(targets[name]), routed[name])
         for name, weight in weights.items()
     ]
-    tapes = literal_table(spark, _tapes(totals, flow), StructType.fromDDL(_TAPES))
     copies = F.size("credited")
     documents = (
-        laid_out.join(F.broadcast(tapes), "pattern")
-        .withColumn("credited", _credited(max_repeats))
-        .withColumn("sources", F.from_json("pattern", "array<string>"))
+        blocks.mapInArrow(partial(_select, pools=pools, flow=flow), _SELECTED)
         .withColumns({"copies": copies, "taken": copies * F.col("size")})
         .select("doc_id", "sources", "size", "copies", "taken", "credited")
     )
@@ -119,7 +121,7 @@ def _measure(docs: DataFrame, sources: str) -> DataFrame:
     unnamed = F.array(F.lit(None).cast("string"))
     pattern = F.when(F.size(names) > 0, F.array_sort(F.array_distinct(names))).otherwise(unnamed)
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
-    return docs.select("doc_id", *named(pattern=F.to_json(pattern), size=size))
+    return docs.select(F.col("doc_id").cast("long"), *named(pattern=F.to_json(pattern), size=size))
 
 
 def _by_name(
@@ -131,21 +133,44 @@ def _by_name(
     return {name: given.get(name, 0) for name in names}
 
 
-def _tapes(
-    totals: Sequence[tuple[str, int]], flow: Mapping[Pattern, Mapping[Source, int]]
-) -> Iterator[tuple]:
-    """Per pattern: the words of those before it, its own, and where each source's stretch ends."""
-    before = 0
-    for (pattern, words), given in zip(totals, flow.values()):
-        yield pattern, before, words, list(zip(given, accumulate(given.values())))
-        before += words
+def _in_blocks(sized: DataFrame, totals: Sequence[tuple[str, int, int]]) -> DataFrame:
+    """Each pattern's documents by their ``lot``, in even blocks that know their ``start`` word."""
+    order, sums = ["pattern", "lot", "doc_id"], {"reached": "size", "place": F.lit(1)}
+    laid_out, _ = running_overall(sized, order, sums)
+    origins, words_before, rows_before = [], 0, 0
+    for pattern, words, rows in totals:
+        origins.append((pattern, words_before, rows_before, rows / max(rows // _BLOCK_ROWS, 1)))
+        words_before, rows_before = words_before + words, rows_before + rows
+    origins = literal_table(sized.sparkSession, origins, StructType.fromDDL(_ORIGINS))
+    largest_first = F.sort_array(F.collect_list(F.struct("size", "lot", "doc_id")), asc=False)
+    return (
+        laid_out.join(F.broadcast(origins), "pattern")
+        .groupBy("pattern", F.expr("floor((place - rows_before - 1) / block_rows) AS block"))
+        .agg(F.expr("min(reached - size - words_before) AS start"), largest_first.alias("docs"))
+    )
 
 
-def _credited(max_repeats: int) -> Column:
-    """For each pass over the tape, the source whose stretch holds the document's middle word."""
-    middle = F.expr("reached - before - size + size div 2")
-    passes = F.array(*(middle + F.col("length") * number for number in range(max_repeats)))
-    holders = F.transform(
-        passes, lambda at: F.get(F.filter("stretches", lambda stretch: at < stretch["end"]), 0)
-    )
-    return F.filter(holders, lambda holder: holder.isNotNull() & (F.col("size") > 0))["source"]
+def _select(
+    batches: Iterator[pa.RecordBatch],
+    pools: Mapping[Pattern, int],
+    flow: Mapping[Pattern, Mapping[Source, int]],
+) -> Iterator[pa.RecordBatch]:
+    """On every pass over a block, each document goes to the stretch with most room left in it."""
+    names = pa.list_(pa.string())
+    row = pa.struct({"doc_id": pa.int64(), "sources": names, "size": pa.int64(), "credited": names})
+    for blocks in row_chunks(batches, _BLOCKS_AT_ONCE):
+        rows = []
+        for block in blocks.to_pylist():
+            pool = tuple(json.loads(block["pattern"]))
+            docs = [(doc["doc_id"], pool, doc["size"], []) for doc in block["docs"]]
+            edges, words = [0, *accumulate(flow[pool].values())], sum(doc[2] for doc in docs)
+            for start in range(block["start"], edges[-1], max(pools[pool], 1)):
+                # What lies beyond the last stretch is not taken.
+                spans = pairwise([*edges, start + words])
+                room = [min(high, start + words) - max(low, start) for low, high in spans]
+                for _, _, size, credited in docs:
+                    stretch = room.index(max(room))
+                    room[stretch] -= size
+                    credited += pool[stretch : stretch + 1] if size else ()
+            rows += docs
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, row))

@@ -39,7 +39,8 @@ def test_no_flow_routes_more_or_repeats_less(sizes, wanted):
 
 
 def test_shared_documents_go_to_the_source_that_would_otherwise_repeat(spark):
-    memberships = [["web"]] * 50 + [["web", "books"], ["books", "web", "web"]] * 20 + [["books"]] * 10
+    in_both = [["web", "books"], ["books", "web", "web"]] * 20
+    memberships = [["web"]] * 50 + in_both + [["books"]] * 10
     rows = [(doc_id, "word " * 10, names) for doc_id, names in enumerate(memberships)]
     docs = table(spark, rows, "doc_id long, text string, tags array<string>")
     mixed = mix_sources(docs, {"web": 1, "books": 1}, sources="tags").documents.collect()
@@ -58,7 +59,8 @@ def test_sources_come_within_half_a_document_of_their_targets(spark):
     chosen, sources = mix.documents.collect(), mix.sources.collect()
 
     assert sorted(row.doc_id for row in chosen) == [row[0] for row in rows]
-    assert [row[:2] for row in sources] == [*zip(["Z", "b", "hot", "void", "é", None], (5, 2, 1) * 2)]
+    assert [row.source for row in sources] == ["Z", "b", "hot", "void", "é", None]
+    assert [row.weight for row in sources] == [5, 2, 1, 5, 2, 1]
     assert round(sum(source.target for source in sources)) == sum(row.size for row in chosen)
     assert all(row.taken == row.copies * row.size and row.copies <= 3 for row in chosen)
     for source in sources:
