@@ -43,7 +43,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked at 0.8 on five-word shingles, and wordless texts."""
+    """Keep the smallest id of each group linked at 0.8 on five-word shingles; blank texts stay."""
     docs = _identified(docs)
     return _only(docs, jaccard_classes(docs).where("doc_id = component_id"))
 

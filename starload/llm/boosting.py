@@ -6,7 +6,7 @@ import numpy as np
 
 # Features are small counts and flags; larger values share the last bin.
 _BINS = 64
-_SHRINKAGE = 1.0
+_RATE, _SHRINKAGE = 0.3, 1.0
 
 
 @dataclass(frozen=True)
@@ -19,7 +19,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 5, rate: float = 0.3
+        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 5
     ) -> "BoostedTrees":
         """Each tree takes a Newton step on the logistic loss, and grows a level at a time."""
         rows, inner = np.minimum(rows, _BINS - 1), (1 << depth) - 1
@@ -35,7 +35,7 @@ class BoostedTrees:
                 features[tree, heap], cuts[tree, heap] = feature, cut
                 nodes = 2 * nodes + (rows[np.arange(len(rows)), feature[nodes]] > cut[nodes])
             slope, curvature = (np.bincount(nodes, v, inner + 1) for v in (slopes, curvatures))
-            leaves[tree] = rate * slope / (curvature + _SHRINKAGE)
+            leaves[tree] = _RATE * slope / (curvature + _SHRINKAGE)
             margins += leaves[tree, nodes]
         return cls(features, cuts, leaves)
 

@@ -69,7 +69,8 @@ class ChainTrainer:
     """Raises the conditional likelihood of labelled chains, batch by batch, with AdaGrad."""
 
     def __init__(self, labels: int, features: int, rate: float = 0.2, transition_rate: float = 0.5):
-        self.model = ChainModel(np.zeros((labels, features), np.float32), np.zeros((labels, labels)))
+        weights = np.zeros((labels, features), np.float32)
+        self.model = ChainModel(weights, np.zeros((labels, labels)))
         self._rate, self._transition_rate = rate, transition_rate
         self._squares = np.ones_like(self.model.weights)
         self._transition_squares = np.ones_like(self.model.transitions)

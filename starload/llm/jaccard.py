@@ -61,12 +61,13 @@ def jaccard_classes(
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
     with work_folder(docs.sparkSession) as work:
         profiles = materialize(_profiles(texts, width, least), work)
-        equal_sets = profiles.where("size > 0").groupBy("digest")
-        sets = materialize(equal_sets.agg(*named(set_id=F.min("doc_id"), copies=F.count("*"))), work)
+        holders = named(set_id=F.min("doc_id"), copies=F.count("*"))
+        sets = materialize(profiles.where("size > 0").groupBy("digest").agg(*holders), work)
         distinct = profiles.join(sets.select(F.col("set_id").alias("doc_id"), "copies"), "doc_id")
 
         members = materialize(_cells(distinct, least, tile_rows, tile_shingles, work), work)
-        survivors, count = materialize_counted(_search(members.join(distinct, "doc_id"), least), work)
+        survivors = _search(members.join(distinct, "doc_id"), least)
+        survivors, count = materialize_counted(survivors, work)
         wanted = broadcast_if_small(survivors.select("doc_id").distinct(), count)
         fetched = survivors.join(members, "doc_id").join(texts.join(wanted, "doc_id"), "doc_id")
         linked = materialize(_verify(fetched, width, least), work)
@@ -80,10 +81,9 @@ def jaccard_classes(
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
         of_set = by_key(F.col("digest"), classes, "digest", {"root": None, "n_links": 0})
-        result = attach(profiles.select("doc_id", "size", "digest"), of_set).select(
-            "doc_id", *named(n_shingles="size", component_id=F.coalesce("root", "doc_id")), "n_links"
-        )
-        return materialize(result)
+        found = attach(profiles.select("doc_id", "size", "digest"), of_set)
+        shown = named(n_shingles="size", component_id=F.coalesce("root", "doc_id"))
+        return materialize(found.select("doc_id", *shown, "n_links"))
 
 
 def _commonness(texts: DataFrame, width: int) -> np.ndarray:
@@ -157,7 +157,8 @@ def _cells(
             yield batch.filter(joined[1:] | joined[:-1])
 
     entries = profiles.select(F.explode("rarest").alias("cell"), "size", "doc_id")
-    entries = materialize(entries.orderBy(entries.columns).mapInArrow(accompanied, entries.schema), work)
+    ordered = entries.orderBy(entries.columns)
+    entries = materialize(ordered.mapInArrow(accompanied, entries.schema), work)
 
     # Near copies meet in many cells. Of the cells with the same members, one is enough.
     roll_call = F.struct(*(F.bit_xor(F.xxhash64("doc_id", F.lit(seed))) for seed in range(2)))

@@ -56,9 +56,9 @@ def fit_language_model(
     of_text = pc.index_in(sample["lang"], pa.array(languages, pa.string())).to_numpy()
     labels, hashes = np.repeat(of_text, words.counts), words.hashes()
 
-    lexicon = np.zeros(1 << _LEXICON_BITS, np.uint32)
+    lexicon, entries = np.zeros(1 << _LEXICON_BITS, np.uint32), _slots(hashes, _LEXICON_BITS)
     for label in range(len(languages)):
-        slots, counts = np.unique(_slots(hashes[labels == label], _LEXICON_BITS), return_counts=True)
+        slots, counts = np.unique(entries[labels == label], return_counts=True)
         top = np.argsort(-counts, kind="stable")[:_LEXICON_WORDS]
         lexicon[slots[top[counts[top] > 2]]] ^= mix(np.array([label])).astype(np.uint32)
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from starload.llm.batches import expand, run_bounds
 from starload.llm.corpus import one_per_id
 from starload.llm.routing import Router, learn_router
-from starload.operators.relational import literal_table, named, top_per_key
+from starload.operators.relational import literal_table, top_per_key
 from starload.scratch import materialize
 
 _PAIRS = "query_id long, vec_id long, score double"
@@ -72,7 +72,8 @@ class NeighbourIndex:
             for batch in filter(len, batches):
                 yield batch.append_column("part", router.scores(_matrix(batch)).argmax(axis=1))
 
-        rows = materialize(usable.mapInArrow(assign, StructType([*usable.schema]).add("part", "long")))
+        schema = StructType([*usable.schema, *StructType.fromDDL("part long")])
+        rows = materialize(usable.mapInArrow(assign, schema))
         index = cls(rows, router, _rows_per_part(rows, router), shard_rows, k, np.ones(1))
         return replace(index, recalls=index.measure_recall(drawn[:held_out])) if halvings else index
 
@@ -150,9 +151,11 @@ def _pieces(counts: np.ndarray, most: int) -> Column:
 
 def _tiled(rows: DataFrame, own: str, pieces: Column, other: str, others: Column) -> GroupedData:
     """The rows by tile: each lies in one piece of its own kind, and meets all of the other."""
-    piece = F.pmod(F.hash("vec_id"), pieces)
-    tiles = rows.select("*", *named(**{own: piece, other: F.explode(F.sequence(F.lit(0), others - 1))}))
-    return tiles.groupBy("part", "shard", "block")
+    return (
+        rows.withColumn(own, F.pmod(F.hash("vec_id"), pieces))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), others - 1)))
+        .groupBy("part", "shard", "block")
+    )
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:

@@ -43,7 +43,7 @@ LOOSE_FORMS = (
     ("phone", r"0[0-9]", r"(?<![0-9])0[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,4}(?![0-9])"),
     ("ssn", r"[0-9]{4}", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
     ("iban", r"[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
-    ("birth_date", r"[0-9][./-][0-9]", r"(?<![0-9])[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{2,4}(?![0-9])"),
+    ("birth_date", r"[./-][0-9]", r"(?<![0-9])[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{2,4}(?![0-9])"),
 )
 
 # Words that announce each kind, and words that announce numbers which are nobody's.
@@ -87,8 +87,8 @@ def certain_spans(text: str) -> Iterator[Span]:
 def loose_spans(text: str, tried: Iterable[bool] | None = None) -> list[Span]:
     """The spans of all loose forms, or of those that are worth being ``tried``."""
     forms = _LOOSE if tried is None else compress(_LOOSE, tried)
-    matches = ((kind, match) for kind, form in forms for match in form.finditer(text, overlapped=True))
-    return sorted({Span(kind, *match.span()) for kind, match in matches})
+    found = ((kind, form.finditer(text, overlapped=True)) for kind, form in forms)
+    return sorted({Span(kind, *match.span()) for kind, matches in found for match in matches})
 
 
 def luhn_remainder(digits: str) -> int:
@@ -154,7 +154,7 @@ def features(text: str, span: Span) -> list[int]:
         sum(mark in "([{" for mark in marks),
         inner_words.count("dot"),
         before[-1].isalnum() or after[0].isalnum(),
-        (before[-1] in ".-/:" and before[-2].isdigit()) or (after[0] in ".-/:" and after[1].isdigit()),
+        any(mark in ".-/:" and beyond.isdigit() for mark, beyond in (before[:-3:-1], after)),
         before[-2].isdigit() or after[1].isdigit(),
         nearness(CUES[kind]),
         nearness(IMPERSONAL_CUES),

@@ -35,7 +35,7 @@ _PERSONAL = {
         *("0N# #### ####", "0N ## ## ## ##", "0N##/#######"),
     ),
     "ssn": ("1##-N#-N###", "5##-1#-1###", "0N#-N#-N###", "4## N# N###"),
-    "iban": ("de00 #### #### #### #### ##", "es00####################", "gb00 bank #### #### #### ##"),
+    "iban": ("de00 #### #### #### #### ##", "es00####################", "gb00bank##############"),
     "birth_date": (),
 }
 # Layouts that are personal only where a word before them says so.
@@ -46,8 +46,8 @@ _AMBIGUOUS = {
 }
 _IMPERSONAL = (
     *("#.#.#.#.#", "9##.B.7##.B", "##:##:##", "978-#-###-#####-#", "#########", "#############"),
-    *("HHHHHHHHHH", "H#########aH", "H-H-####-####-HHH", "W at W.W", "W at W.com", "19## 19## 20##"),
-    *("0#.##", "0# ##", "###-###-####-###", "a##########", "#### #### #### #### #### ####"),
+    *("HHHHHHHHHH", "H#########aH", "H-H-####-####-HHH", "W at W.W", "W at W.com", "0#.##"),
+    *("0# ##", "19## 19## 20##", "###-###-####-###", "a##########", "#### #### #### #### ####"),
 )
 _SURROUNDING_CHARS, _EXCERPTS = 240, 1000
 

@@ -74,7 +74,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how many words repeat 13 in a row of an earlier one, and a digest of the rest."""
+    """Per document: its words that repeat 13 of an earlier one, and a digest of the rest."""
     kept = F.sha2(F.trim(single_spaced(F.col("text"))), 256).alias("kept_sha256")
     return remove_repeats(read_table(spark, folder)).select("doc_id", "n_words", "n_removed", kept)
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from starload.llm.batches import expand, run_bounds, run_starts
-from starload.llm.words import Words, combine
+from starload.llm.words import Words, combine, window_hashes
 
 COARSE_GROUPS = 64
 
@@ -24,8 +24,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """
     words = Words.of(pc.ascii_lower(texts))
     hashes = words.hashes()
-    count = max(len(hashes) - width + 1, 0)
-    shingles = combine(*(hashes[step : step + count] for step in range(width)))
+    shingles = window_hashes(hashes, width)
     for start, end in pairwise(words.bounds.tolist()):
         if end - start >= width:
             own = np.sort(shingles[start : end - width + 1])

@@ -39,6 +39,12 @@ def combine(first: np.ndarray, *others: np.ndarray, seed: int = 0) -> np.ndarray
     return mix(total, seed)
 
 
+def window_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
+    """One hash for every run of ``width`` hashes."""
+    count = max(len(hashes) - width + 1, 0)
+    return combine(*(hashes[step : step + count] for step in range(width)), seed=seed)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, in one sequence.

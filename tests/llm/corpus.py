@@ -34,8 +34,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def prose(random: Random, words: int, lang: str = "en") -> str:
-    syllables = _SYLLABLES[lang]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    parts = (random.choices(_SYLLABLES[lang], k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, parts))
 
 
 def edited(random: Random, text: str, changes: int) -> str:

@@ -19,7 +19,8 @@ def deliver(source, name: str, texts: dict) -> None:
 
 
 def test_odd_rows_are_grouped_by_their_single_spaced_text(spark):
-    texts = [*ODD_TEXTS, " ", "one\ttwo", " one two", "one \r\n two", "ab " * 300_000, *["hot"] * 40]
+    texts = [*ODD_TEXTS, " ", "one\ttwo", " one two", "one \r\n two", "ab " * 300_000]
+    texts += ["hot"] * 40
     rows = [*enumerate(texts), (5, texts[5]), (None, "hot"), (None, "alone"), (99, "ab " * 300_000)]
     groups = defaultdict(list)
     for doc_id, text in rows:

@@ -22,11 +22,12 @@ def model(spark):
 
 def test_forward_backward_equals_summing_over_all_labellings():
     random = np.random.default_rng(0)
-    lengths, scores, moves = np.array([2, 5, 1, 3]), random.normal(size=(11, 3)), random.random((3, 3))
+    lengths = np.array([2, 5, 1, 3])
+    scores, moves = random.normal(size=(11, 3)), random.random((3, 3))
     marginals, counts = np.zeros((11, 3)), np.zeros((3, 3))
     for start, end in pairwise([0, *np.cumsum(lengths)]):
         places, paths = np.arange(start, end), list(product(range(3), repeat=end - start))
-        weights = np.exp([scores[places, p].sum() + sum(moves[m] for m in pairwise(p)) for p in paths])
+        weights = np.exp([scores[places, p].sum() + moves[p[:-1], p[1:]].sum() for p in paths])
         for path, weight in zip(paths, weights / weights.sum()):
             marginals[places, path] += weight
             for move in pairwise(path):

@@ -12,7 +12,8 @@ VECTORS = "vec_id long, embedding array<float>"
 
 def clustered(count: int) -> np.ndarray:
     random = np.random.default_rng(0)
-    points = random.normal(size=(32, 16))[np.arange(count) % 32] + random.normal(0, 0.3, (count, 16))
+    centres = random.normal(size=(32, 16))
+    points = centres[np.arange(count) % 32] + random.normal(0, 0.3, (count, 16))
     return points.astype(np.float32).astype(np.float64)
 
 

@@ -75,7 +75,8 @@ def test_batches_hold_every_token_once_within_the_budget(spark, tokenizer, encod
             assert set(ids[length:]) <= {tokenizer.padding_id}
             found[tuple(ids[:length])] += 1
     encoded = [encode(text or "") for _, text in rows]
-    assert found == Counter(tuple(ids[n : n + 64]) for ids in encoded for n in range(0, len(ids), 64))
+    pieces = (ids[start : start + 64] for ids in encoded for start in range(0, len(ids), 64))
+    assert found == Counter(map(tuple, pieces))
 
     again = pack(docs.repartition(5), tokenizer, max_length=64, token_budget=300, buckets=4)
     assert again.exceptAll(plan).isEmpty()

@@ -64,7 +64,8 @@ def test_trees_learn_an_interaction_and_scaling_recovers_probabilities():
     rows = random.integers(10, size=(12_000, 4))
     truth = np.where((rows[:, 0] > 2) ^ (rows[:, 1] > 6), 0.9, 0.2)
     labels = random.random(len(rows)) < truth
-    margins = 3 * BoostedTrees.fit(rows[:8000], labels[:8000], trees=20, depth=2).margins(rows[8000:])
+    trees = BoostedTrees.fit(rows[:8000], labels[:8000], trees=20, depth=2)
+    margins = 3 * trees.margins(rows[8000:])
     calibrated = sigmoid(np.polyval(platt_scaling(margins, labels[8000:]), margins))
     assert np.abs(calibrated - truth[8000:]).mean() < 0.03
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starload.llm.secret_scan import find_secrets, peak_entropy
 from tests.llm.corpus import ODD_TEXTS, cluttered, table
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def known_forms(text: str) -> list[tuple]:
@@ -20,7 +20,7 @@ def known_forms(text: str) -> list[tuple]:
         (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(
             [
-                ("assign", f"(?ia){ASSIGNMENT}", 2, 12),
+                ("assign", f"(?ia){ASSIGN}", 2, 12),
                 ("access", "AKIA[A-Z0-9]+", 0, 18),
                 ("hex", "[0-9a-f]+", 0, 16),
             ]
@@ -37,7 +37,8 @@ def scan(spark, texts) -> list:
 
 def test_known_forms_and_redaction_match_plain_patterns(spark):
     random = Random(0)
-    parts = ["Token", "api_key", "secret", "=", ": ", '"', " ", "😀", "AKIA", "Q7" * 4, "0af9" * 2, "é"]
+    parts = ["Token", "api_key", "secret", "=", ": ", '"', " ", "😀", "AKIA"]
+    parts += ["Q7" * 4, "0af9" * 2, "é"]
     texts = [*ODD_TEXTS, *("".join(random.choices(parts, k=40)) for _ in range(300))]
     texts += ["😀 deadbeefdeadbeef" * 1500, "word " * 200_000 + "passwd=made-up-value"]
     found = scan(spark, texts)
@@ -92,8 +93,9 @@ def test_the_allow_list_spares_what_only_looks_random(spark):
     assert not any(row.spans for row in find_secrets(docs).collect())
 
 
-def test_rows_are_scanned_one_by_one_without_python_or_a_shuffle(spark):
+def test_rows_are_scanned_one_by_one_without_python_or_a_shuffle(spark, capsys):
     assert find_secrets(table(spark, [])).isEmpty()
     found = find_secrets(table(spark, [(1, "a" * 16), (1, "a" * 16), (None, None)]))
     assert [(row.doc_id, len(row.spans)) for row in found.collect()] == [(1, 1), (1, 1), (None, 0)]
-    assert not re.search("Exchange|Python|Arrow", found._jdf.queryExecution().executedPlan().toString())
+    found.explain()
+    assert not re.search("Exchange|Python|Arrow", capsys.readouterr().out)

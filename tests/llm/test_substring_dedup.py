@@ -56,7 +56,8 @@ def test_removal_matches_brute_force(spark, window, broadcast_rows):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short"), (2, "too short")]])
 def test_tables_without_a_window_lose_nothing(spark, rows):
-    assert [row.n_removed for row in remove_repeats(table(spark, rows)).collect()] == [0] * len(rows)
+    found = remove_repeats(table(spark, rows)).collect()
+    assert [row.n_removed for row in found] == [0] * len(rows)
 
 
 @settings(deadline=None, max_examples=500)
