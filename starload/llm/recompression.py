@@ -1,6 +1,6 @@
 """Recompression of word sequences (Jeż), with the context that each symbol depends on.
 
-Rounds take turns in replacing runs of one symbol, and pairs of a "left" and a "right" symbol, by
+Phases take turns in replacing runs of one symbol, and pairs of a "left" and a "right" symbol, by
 new symbols. A symbol's name is a hash of its parts and its side is a hash of its name, so every
 task names alike without a shared dictionary. Equal substrings may be parsed differently at their
 edges, but a symbol whose context lies inside one of them is formed in all of them.
@@ -15,7 +15,7 @@ import numpy as np
 from starload.llm.batches import run_bounds
 from starload.llm.words import combine, mix
 
-_LEVEL_BITS = 6
+_GRADE_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class Symbols:
     """One level of the parse.
 
     The words from ``low`` up to ``high`` alone decide that a symbol is formed. Its ``setting``
-    names the symbol together with the neighbours that the rounds looked at.
+    names the symbol together with the neighbours that the phases looked at.
     """
 
     level: int
@@ -68,25 +68,25 @@ def recompress(words: np.ndarray, reach: int) -> Iterator[Symbols]:
 
 
 def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
-    """For the window that starts at each word, the highest symbol that the window alone decides.
+    """For the window that starts at each word, a high-level symbol that the window alone decides.
 
-    Equal windows have equal anchors. An anchor depends on at most two thirds of a window: enough
+    Equal windows have equal anchors. The best anchor depends on just over half a window: enough
     that few other texts share it, while several neighbouring windows do.
     """
-    reach = max(1, 2 * window // 3)
-    lows, widths, ranks = [], [], []
-    for symbols in recompress(words, reach):
+    lows, widths, names = [], [], []
+    for symbols in recompress(words, window):
         width = symbols.high - symbols.low
-        fits = np.flatnonzero(width <= reach)
-        level = np.uint64(min(symbols.level, 2**_LEVEL_BITS - 1) << 64 - _LEVEL_BITS)
+        fits = np.flatnonzero(width <= window)
         lows.append(symbols.low[fits])
         widths.append(width[fits])
-        ranks.append(symbols.settings[fits] >> _LEVEL_BITS | level)
+        names.append(symbols.settings[fits] >> _GRADE_BITS)
 
-    best = np.zeros(len(words), np.uint64)
+    best, ideal = np.zeros(len(words), np.uint64), window // 2 + 1
     for width in range(1, window + 1):
+        merit = width if width < ideal else window + ideal - width
+        grade = np.uint64((merit << _GRADE_BITS) // (window + 1) << 64 - _GRADE_BITS)
         best[:-1] = np.maximum(best[:-1], best[1:])
-        for low, level_widths, rank in zip(lows, widths, ranks) if width <= reach else ():
+        for low, level_widths, name in zip(lows, widths, names):
             exact = np.flatnonzero(level_widths == width)
-            np.maximum.at(best, low[exact], rank[exact])
+            np.maximum.at(best, low[exact], name[exact] | grade)
     return best

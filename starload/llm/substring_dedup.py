@@ -12,11 +12,15 @@ from starload.files import Folder
 from starload.llm.batches import expand, run_bounds, run_starts, text_chunks
 from starload.llm.corpus import broadcast_if_small, one_per_id, text_or_empty
 from starload.llm.recompression import window_anchors
-from starload.llm.words import Words, combine, mix
+from starload.llm.words import Words, combine, window_hashes
 from starload.scratch import materialize, work_folder
 
-# A stretch of consecutive window starts in one document that all go by the same name.
-_STRETCHES = "name long, check long, doc_id long, start int, end int, settled boolean"
+# A stretch is ``size`` consecutive windows of a document that go by one ``name``, with a hash of
+# their ``wording``. It is a ``repeat`` if an earlier document has both, and otherwise a ``suspect``
+# if another document has the name with other wording.
+_STRETCHES = (
+    "name long, wording long, doc_id long, start int, size int, repeat boolean, suspect boolean"
+)
 _RESULT = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>, "
     "text string"
@@ -28,10 +32,10 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
     Recompression gives each window an anchor, a high-level symbol that all equal windows have in
     common. Anchors are far fewer than windows, and only they are shuffled for the whole corpus.
-    The windows whose anchor occurs in a second document are then verified one by one, by a
-    128-bit hash of their words. Windows are judged on the input, not on what is left of it.
-    A task settles what it can see for itself first, so a passage in any number of documents
-    reaches the shuffle only once per chunk of text.
+    Inside a long repeat, the stretches around a shared anchor agree whole, which verifies them.
+    Where they differ, as at its edges, their windows are compared one by one. Windows are judged
+    on the input, not on what is left of it. A task first settles what it can see for itself, so a
+    passage in any number of documents reaches its reducer only once per chunk of text.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of word positions, and
     the remaining ``text`` in its own layout. A null text is empty, a text of fewer words than the
@@ -42,32 +46,38 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         raise ValueError("a window needs at least one word")
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
     with work_folder(docs.sparkSession) as work:
-        same_anchor = Window.partitionBy("name")
-        anchors = texts.mapInArrow(partial(_anchor_stretches, window=window), _STRETCHES)
-        shared = F.min("doc_id").over(same_anchor) < F.max("doc_id").over(same_anchor)
-        suspects = _per_document(anchors.withColumn("found", shared), work)
-
-        same_words = Window.partitionBy("name", "check")
-        windows = texts.join(suspects, "doc_id").mapInArrow(
-            partial(_window_stretches, window=window), _STRETCHES
-        )
-        is_later = F.col("doc_id") > F.min("doc_id").over(same_words)
-        repeats = _per_document(windows.withColumn("found", is_later))
+        anchored = texts.mapInArrow(partial(_anchor_stretches, window=window), _STRETCHES)
+        anchored = materialize(_judged(anchored), work)
+        suspects = texts.join(_per_document(anchored.where("NOT repeat"), work), "doc_id")
+        single = _judged(suspects.mapInArrow(partial(_single_windows, window=window), _STRETCHES))
+        repeats = _per_document(anchored.unionByName(single).where("repeat"))
     return texts.join(repeats, "doc_id", "left").mapInArrow(partial(_cut, window=window), _RESULT)
 
 
+def _judged(stretches: DataFrame) -> DataFrame:
+    """The repeats and the suspects among the stretches of the whole corpus, in one shuffle."""
+    same_name, same_wording = Window.partitionBy("name"), Window.partitionBy("name", "wording")
+    doc_id, repeat, suspect = F.col("doc_id"), F.col("repeat"), F.col("suspect")
+    original = F.when(~repeat, doc_id)
+    disputed = F.min(original).over(same_name) < F.max(original).over(same_name)
+    return (
+        stretches.withColumn("is_shared", F.count("*").over(same_name) > 1)
+        .where("is_shared OR repeat OR suspect")
+        .withColumn("repeat", repeat | (doc_id > F.min(doc_id).over(same_wording)))
+        .withColumn("suspect", F.max(suspect).over(same_name) | disputed)
+        .where(repeat | suspect)
+        .select("doc_id", "start", "size", "repeat")
+    )
+
+
 def _per_document(stretches: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """The ``starts`` and ``ends`` of each document's found stretches, adjoining ones merged."""
-    starts, ends = F.collect_list("start"), F.collect_list("end")
-    merged = materialize(
-        stretches.where("settled OR found")
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.array_except(starts, ends)).alias("starts"),
-            F.sort_array(F.array_except(ends, starts)).alias("ends"),
-        ),
-        folder,
+    """The ``starts`` and ``ends`` of each document's stretches, adjoining ones merged."""
+    starts, ends = F.collect_list("start"), F.collect_list(F.col("start") + F.col("size"))
+    edges = (
+        F.sort_array(F.array_except(starts, ends)).alias("starts"),
+        F.sort_array(F.array_except(ends, starts)).alias("ends"),
     )
+    merged = materialize(stretches.groupBy("doc_id").agg(*edges), folder)
     return broadcast_if_small(merged, merged.agg(F.sum(F.size("starts"))).first()[0] or 0)
 
 
@@ -75,30 +85,25 @@ def _anchor_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterato
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
         rows, starts = expand(np.maximum(words.counts - window + 1, 0))
+        hashes, positions = words.hashes(), words.bounds[rows] + starts
         # An anchor depends on its window alone, so a chunk's texts can be parsed as one sequence.
-        anchors = window_anchors(words.hashes(), window)[words.bounds[rows] + starts]
+        anchors = window_anchors(hashes, window)[positions]
         bounds = run_bounds(anchors, rows)
-        first, last = bounds[:-1], bounds[1:] - 1
-        names, ids = anchors[first], chunk["doc_id"].to_numpy()[rows[first]]
-        lowest, highest = _id_range(names, ids)
-        checks = np.zeros_like(names)
-        yield _emit(names, checks, ids, starts[first], starts[last] + 1, lowest, lowest < highest)
+        first, ids = bounds[:-1], chunk["doc_id"].to_numpy()[rows[bounds[:-1]]]
+        wordings = np.add.reduceat(window_hashes(hashes, window)[positions], first)
+        yield _judged_locally(anchors[first], wordings, ids, starts[first], np.diff(bounds))
 
 
-def _window_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _single_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
         rows, firsts, ends = _listed(chunk)
         stretches, steps = expand(ends - firsts)
         rows, starts = rows[stretches], firsts[stretches] + steps
         hashes, positions = words.hashes(), words.bounds[rows] + starts
-        names, checks = np.zeros((2, len(starts)), np.uint64)
-        for step in range(window):
-            word = hashes[positions + step]
-            names, checks = mix(names + word), mix(checks + word, seed=1)
+        halves = (window_hashes(hashes, window, seed)[positions] for seed in range(2))
         ids = chunk["doc_id"].to_numpy()[rows]
-        lowest, _ = _id_range(names, ids, checks)
-        yield _emit(names, checks, ids, starts, starts + 1, lowest, lowest < ids)
+        yield _judged_locally(*halves, ids, starts, np.ones_like(starts))
 
 
 def _listed(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,40 +112,34 @@ def _listed(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, chunk["starts"].flatten().to_numpy(), chunk["ends"].flatten().to_numpy()
 
 
-def _id_range(names: np.ndarray, ids: np.ndarray, *checks: np.ndarray) -> np.ndarray:
-    """For each entry, the lowest and the highest id among the entries of its name."""
-    order = np.argsort(names)
-    bounds = run_bounds(*(key[order] for key in (names, *checks)))
-    extremes = np.empty((2, len(ids)), np.int64)
-    for row, extreme in zip(extremes, (np.minimum, np.maximum)):
-        row[order] = np.repeat(extreme.reduceat(ids[order], bounds[:-1]), np.diff(bounds))
-    return extremes
-
-
-def _emit(
-    names: np.ndarray,
-    checks: np.ndarray,
-    ids: np.ndarray,
-    starts: np.ndarray,
-    ends: np.ndarray,
-    lowest: np.ndarray,
-    settled: np.ndarray,
+def _per_key(extreme: np.ufunc, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each entry, the extreme of the values that have its key."""
+    order, found = np.argsort(keys), np.empty_like(values)
+    bounds = run_bounds(keys[order])
+    found[order] = np.repeat(extreme.reduceat(values[order], bounds[:-1]), np.diff(bounds))
+    return found
+
+
+def _judged_locally(
+    names: np.ndarray, wordings: np.ndarray, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray
 ) -> pa.RecordBatch:
-    """The stretches for the shuffle, where the chunk's ``lowest`` document speaks for each name.
+    """A chunk's stretches for the shuffle, where its lowest document speaks for each name.
 
     The others are settled. They go by their document's name, and so merge and spread evenly.
     """
-    spoken_for = lowest < ids
-    names, checks = np.where(spoken_for, combine(ids), names), np.where(spoken_for, 0, checks)
-    bounds = run_bounds(names, checks, ids, ends - np.cumsum(ends - starts))
-    first, last = bounds[:-1], bounds[1:] - 1
+    repeat = _per_key(np.minimum, ids, names ^ wordings) < ids
+    settled = _per_key(np.minimum, ids, names) < ids
+    suspect = _per_key(np.maximum, settled & ~repeat, names) & ~repeat
+    names, wordings = np.where(settled, combine(ids), names), np.where(settled, 0, wordings)
+    first = run_starts(names, wordings, ids, repeat, starts + sizes - np.cumsum(sizes))
     columns = {
         "name": names[first].view(np.int64),
-        "check": checks[first].view(np.int64),
+        "wording": wordings[first].view(np.int64),
         "doc_id": ids[first],
         "start": starts[first].astype(np.int32),
-        "end": ends[last].astype(np.int32),
-        "settled": settled[first],
+        "size": np.add.reduceat(sizes, first).astype(np.int32),
+        "repeat": repeat[first],
+        "suspect": suspect[first],
     }
     return pa.record_batch(columns)
 
@@ -156,9 +155,8 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
 
         # A range takes the white space after it along, up to the next word or the end of its text.
         following = np.append(words.starts, words.offsets[-1])[words.bounds[rows] + ends]
-        gaps = np.stack(
-            [words.starts[words.bounds[rows] + starts], np.minimum(following, words.offsets[rows + 1])]
-        )
+        following = np.minimum(following, words.offsets[rows + 1])
+        gaps = np.stack([words.starts[words.bounds[rows] + starts], following])
         per_row = np.searchsorted(rows, np.arange(len(chunk) + 1)).astype(np.int32)
         kept = []
         for row in range(len(chunk)):
