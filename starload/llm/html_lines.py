@@ -118,11 +118,12 @@ class _Reader:
         )
         is_named = not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_PARTS.findall(names)))
         is_suspect = (
-            (is_named and tag not in ("html", "body") and not self._open["pre"])
+            is_furniture
+            or (is_named and tag not in ("html", "body") and not self._open["pre"])
             or tag == "form"
             or (tag == "article" and self._open["article"] > 0)
         )
-        is_block = tag in _BLOCKS or is_furniture or is_suspect
+        is_block = tag in _BLOCKS or is_suspect
         if is_block:
             self._end_line()
         ended = _ENDS.get(tag, ())
@@ -148,18 +149,19 @@ class _Reader:
             depth = len(self._stack) - 1
             while self._stack[depth].tag != tag:
                 depth -= 1
-            self.close_to(depth)
+            self.close_to(depth + 1)
+            self.close_to(depth, is_declared=True)
 
-    def close_to(self, depth: int) -> None:
+    def close_to(self, depth: int, is_declared: bool = False) -> None:
         while len(self._stack) > depth:
             if self._stack[-1].block_depth == len(self._stack) - 1:
                 self._end_line()
             element = self._stack.pop()
             self._open[element.tag] -= 1
             self._joint = min(self._joint, len(self._stack))
-            # A name such as "with-sidebar" may also be given to what wraps the article.
-            wraps_content = self._landmarks > element.landmarks_before
-            if element.is_furniture or (element.is_suspect and not wraps_content):
+            # The article may lie in a "with-sidebar" wrapper, or in a menu that was never closed.
+            has_content = self._landmarks > element.landmarks_before
+            if (element.is_furniture and is_declared) or (element.is_suspect and not has_content):
                 dropped = self.lines[element.first_line :]
                 self._joint = min([self._joint, *(line.joint for line in dropped)])
                 del self.lines[element.first_line :]
@@ -168,7 +170,8 @@ class _Reader:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             article = self._articles if self._open["article"] else 0
             prose = bool(article) and self._stack[-1].is_plain
-            flags = (prose, self._open["h1"] > 0, 2 * self._link_chars > len(text))
+            most_links = 0.8 if self._stack[-1].block == "p" else 0.5
+            flags = (prose, self._open["h1"] > 0, self._link_chars > most_links * len(text))
             self.lines.append(Line(text, self._joint, article, self._open["main"] > 0, *flags))
             self._joint = len(self._stack)
         self._parts, self._link_chars = [], 0

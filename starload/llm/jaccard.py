@@ -72,7 +72,7 @@ def jaccard_classes(
         fetched = survivors.join(members, "doc_id").join(texts.join(wanted, "doc_id"), "doc_id")
         linked = materialize(_verify(fetched, width, least), work)
 
-        roots = connected_components(linked.select(*named(a="doc_id", b="root")))
+        roots = connected_components(linked.select(*named(a="doc_id", b="root")), work)
         degrees = linked.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
         known = degrees.join(roots, "node", "left").withColumnRenamed("node", "set_id")
         classes = sets.join(known, "set_id", "left").select(

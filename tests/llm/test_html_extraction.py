@@ -48,9 +48,10 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ('<form class="with-sidebar"><h1>t</h1><p>x</p><form>mail</form></form>', ["t", "x"]),
         ("<article><p>x</p><article>reply</article></article></div><p hidden>y", ["x"]),
         ("<table><tr><td>a<td class=menu>m<tr><td>b</table><script>never ends", ["a", "b"]),
+        ('<nav><a href="/">m</a><h1>t</h1><p>x</body>', ["m", "t", "x"]),
         ("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";", ["deep �"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_lines_of_sloppy_markup(html, lines):
     assert [line.text for line in text_lines(html)] == lines
