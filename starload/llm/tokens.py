@@ -2,17 +2,16 @@
 
 import base64
 import os
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from starload.llm.batches import text_chunks
+from starload.functions.text import WHITE_SPACE
+from starload.llm.batches import expand, text_chunks
 from starload.llm.words import Words
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -20,10 +19,15 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How these vocabularies expect a text to be cut before its parts are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Merging takes quadratic time, so a longer word is encoded in stretches of this many characters.
-_STRETCH = 4096
+# Merging takes quadratic time, so a longer word is encoded in stretches of about this size.
+_STRETCH_BYTES = 4096
 _CHUNK_BYTES = 1 << 22
-_REMEMBERED_PIECES, _REMEMBERED_LENGTH = 1 << 18, 32
+
+# The bytes of white space beyond ASCII, which a vocabulary may merge with the space that follows.
+_WIDE_SPACES = [int.from_bytes(char.encode(), "little") for char in WHITE_SPACE if char > "\x7f"]
+
+# No piece has a space after a null character, so none holds this.
+_SEPARATOR = "\0 \0"
 
 
 @dataclass(frozen=True)
@@ -47,39 +51,39 @@ class Tokenizer:
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The same rows with token ``ids`` in place of their ``text``.
 
-        No token reaches across the end of a word, so each distinct word is encoded only once.
+        No token reaches across the end of a word, so a chunk's distinct words are encoded once.
         """
-        encoding = None
-
-        def encoded(piece: str) -> bytes:
-            if len(piece) > _STRETCH:
-                starts = range(0, len(piece), _STRETCH)
-                return b"".join(encoded(piece[start : start + _STRETCH]) for start in starts)
-            return array("i", encoding.encode_ordinary(piece)).tobytes()
-
-        remembered = lru_cache(_REMEMBERED_PIECES)(encoded)
+        encoding, separator = None, {_SEPARATOR: self.padding_id}
         for chunk in text_chunks(batches, size=_CHUNK_BYTES):
             encoding = encoding or tiktoken.Encoding(
-                "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+                "words", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=separator
             )
             pieces, bounds = _pieces(chunk["text"])
-            distinct = [
-                remembered(piece) if len(piece) <= _REMEMBERED_LENGTH else encoded(piece)
-                for piece in pieces.dictionary.to_pylist()
-            ]
-            _, offsets, ids = pa.array(distinct, pa.large_binary()).take(pieces.indices).buffers()
-            first_ids = np.frombuffer(offsets, np.int64, len(pieces) + 1)[bounds] // 4
-            ids = np.frombuffer(ids or b"", np.int32, first_ids[-1])
-            column = pa.ListArray.from_arrays(first_ids.astype(np.int32), ids)
-            yield chunk.append_column("ids", column).drop_columns("text")
+            joined = _SEPARATOR.join([*pieces.dictionary.to_numpy(zero_copy_only=False), ""])
+            ids = encoding.encode_to_numpy(joined, allowed_special="all").astype(np.int32)
+            ends = np.flatnonzero(ids == self.padding_id)
+            offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+            encoded = pa.ListArray.from_arrays(offsets, np.delete(ids, ends)).take(pieces.indices)
+            per_text = pa.ListArray.from_arrays(encoded.offsets.take(bounds), encoded.values)
+            yield chunk.append_column("ids", per_text).drop_columns("text")
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts cut after their words, and the first piece of each text."""
     words = Words.of(texts)
-    # A last character beyond ASCII might be white space to the vocabulary.
-    plain_end = np.frombuffer(words.data, np.uint8)[words.ends - 1] < 0x80
-    cuts = np.sort(np.concatenate([words.ends[plain_end], words.offsets]), kind="stable")
+    data = np.frombuffer(words.data, np.uint8)
+    unsure = np.flatnonzero(data[words.ends - 1] >= 0x80)
+    size = np.where(data[words.ends[unsure] - 2] >> 6 == 2, 3, 2)
+    blank = np.isin(words.packed(words.ends[unsure] - size, size), _WIDE_SPACES)
+    cuts = np.sort(np.append(np.delete(words.ends, unsure[blank]), words.offsets), kind="stable")
+
+    long = np.flatnonzero(np.diff(cuts) > _STRETCH_BYTES)
+    owners, steps = expand((cuts[long + 1] - cuts[long] - 1) // _STRETCH_BYTES)
+    inner = cuts[long[owners]] + (steps + 1) * _STRETCH_BYTES
+    while (within_character := data[inner] >> 6 == 2).any():
+        inner -= within_character
+    cuts = np.insert(cuts, long[owners] + 1, inner)
+
     buffers = pa.py_buffer(cuts), pa.py_buffer(words.data)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
     return pieces.dictionary_encode(), np.searchsorted(cuts, words.offsets)

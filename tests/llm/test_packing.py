@@ -48,6 +48,14 @@ def test_encoding_word_by_word_gives_the_vocabulary_s_own_ids(tokenizer, encode)
     assert chunk["ids"].to_pylist() == [encode(text or "") for text in texts]
 
 
+@pytest.mark.parametrize("texts", [[None], ["\0 \0 \0", " ", "\0"], ["a" + "😀é" * 50_000, "b"]])
+def test_any_text_is_encoded_without_loss(tokenizer, texts):
+    spelling = {rank: token for token, rank in tokenizer.ranks.items()}
+    (chunk,) = tokenizer.encode([pa.record_batch({"text": pa.array(texts, pa.string())})])
+    decoded = [b"".join(map(spelling.get, ids)).decode() for ids in chunk["ids"].to_pylist()]
+    assert decoded == [text or "" for text in texts]
+
+
 def test_batches_hold_every_token_once_within_the_budget(spark, tokenizer, encode):
     random = Random(1)
     texts = [*ODD_TEXTS[:-1], prose(random, 9000), *(prose(random, n % 50) for n in range(200))]
