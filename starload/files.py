@@ -1,5 +1,6 @@
 """The few file operations that loads need, on whichever file system Spark can reach."""
 
+import errno
 import os
 import uuid
 
@@ -53,15 +54,24 @@ class Folder:
         finally:
             stream.close()
         try:
-            if self._files.getUri().getScheme() == "file":
-                # A local rename replaces its target, whereas a link fails if there is one.
-                paths = map(self._files.makeQualified, (hidden, self._at(name)))
-                os.link(*(path.toUri().getPath() for path in paths))
-            elif self.exists(name) or not self._files.rename(hidden, self._at(name)):
-                raise FileExistsError(self / name)
+            if not self._linked(hidden, self._at(name)):
+                if self.exists(name) or not self._files.rename(hidden, self._at(name)):
+                    raise FileExistsError(self / name)
         finally:
             self._files.delete(hidden, False)
 
+    def _linked(self, *paths) -> bool:
+        """A local rename replaces its target. A hard link, where there are such, fails instead."""
+        if self._files.getUri().getScheme() != "file":
+            return False
+        try:
+            os.link(*(self._files.makeQualified(path).toUri().getPath() for path in paths))
+        except OSError as error:
+            if error.errno in (errno.EPERM, errno.ENOSYS, errno.ENOTSUP):
+                return False
+            raise
+        return True
+
 
 class TemporaryFolder(Folder):
     """A new, uniquely named folder under ``parent`` that is removed when its block ends."""

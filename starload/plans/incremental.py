@@ -225,7 +225,9 @@ def backfill(
     def reload_days(rules: FactRules) -> StepReport:
         portions = [(rules, after_mark(sources, rules, mark))]
         first = warehouse.progress(Note.FIRST_LOAD.on(rules.table))
-        if rules in LATER_FACTS and first and first["mark"] > max(mark, 0):
+        if not first:
+            log.warning("%s was taken over, so its first rules are not known", rules.table.name)
+        elif rules in LATER_FACTS and first["mark"] > max(mark, 0):
             early = after_mark(sources.timed_through(date_from_key(first["mark"])), rules, mark)
             late = after_mark(sources, rules, first["mark"])
             portions = [(repeating(rules.table, first["rules"]), early), (rules, late)]
