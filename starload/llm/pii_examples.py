@@ -49,22 +49,24 @@ _IMPERSONAL = (
     *("HHHHHHHHHH", "H#########aH", "H-H-####-####-HHH", "W at W.W", "W at W.com", "0#.##"),
     *("0# ##", "19## 19## 20##", "###-###-####-###", "a##########", "#### #### #### #### ####"),
 )
-_SURROUNDING_CHARS, _EXCERPTS = 240, 1000
+_SURROUNDING_CHARS = 240
 
 
-def planted_examples(docs: DataFrame, count: int = 12_000, seed: int = 0) -> DataFrame:
+def planted_examples(
+    docs: DataFrame, count: int = 12_000, excerpts: int = 1000, seed: int = 0
+) -> DataFrame:
     """``count`` rows of ``text`` and true ``spans``, for :func:`starload.llm.pii.fit_pii_model`.
 
-    Each is an excerpt of the corpus, cleared of its own digits and addresses, with one invented
-    value in it: personal data, or a decoy that looks like some.
+    Each is one of at most so many ``excerpts`` of the corpus, cleared of its own digits and
+    addresses, with one invented value in it: personal data, or a decoy that looks like some.
     """
-    lot = F.xxhash64(F.lit(seed), "text")
-    start = F.pmod(lot, F.greatest(F.length("text") - _SURROUNDING_CHARS, F.lit(1))) + 1
-    excerpt = F.substr("text", start, F.lit(_SURROUNDING_CHARS))
     texts = docs.select(text_or_empty().alias("text"))
-    drawn = texts.select(lot.alias("lot"), excerpt.alias("text")).orderBy("lot").limit(_EXCERPTS)
-    cleared = drawn.select(F.regexp_replace("text", "[0-9@]", ""))
-    surroundings = [text.split() for (text,) in cleared.collect()] or [[]]
+    lot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(max(texts.count(), 1)))
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - _SURROUNDING_CHARS, F.lit(1))) + 1
+    excerpt = F.regexp_replace(F.substr("text", start, F.lit(_SURROUNDING_CHARS)), "[0-9@]", "")
+    drawn = texts.where(lot < excerpts).select(lot.alias("lot"), excerpt.alias("text")).distinct()
+    first = drawn.orderBy("lot", "text").limit(excerpts).collect()
+    surroundings = [text.split() for _, text in first] or [[]]
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
