@@ -59,10 +59,11 @@ class DedupStream:
         self._spark, self._source = spark, source.rstrip("/")
         self._folder = Folder(spark, folder or new_folder(spark, "dedup"))
         self._batch_bytes, self._digest = batch_bytes, digest
+        self._schema = spark.read.parquet(source).select("doc_id", "text").schema
 
     def catch_up(self) -> "DedupStream":
         """Process the files that have arrived, in batches of about ``batch_bytes``."""
-        reader = self._spark.readStream.schema(self._spark.read.parquet(self._source).schema)
+        reader = self._spark.readStream.schema(self._schema)
         reader = reader.option("maxBytesPerTrigger", self._batch_bytes)
         # Files keep their place in the stream however old they are, and the source may be one file.
         reader = reader.options(maxFileAge="36500d", recursiveFileLookup=True)
@@ -133,7 +134,8 @@ class DedupStream:
         per_file = dict(places.groupBy("wanted.file").count().collect())
         hashes = places.select(F.xxhash64("wanted").alias("wanted")).distinct()
         stored = (
-            hits.sparkSession.read.parquet(self._source, recursiveFileLookup=True)
+            hits.sparkSession.read.schema(self._schema)
+            .parquet(self._source, recursiveFileLookup=True)
             .where(_file().isin(list(per_file)))
             .select(_place().alias("place"), "text")
         )

@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, cluttered, table
 
 def deliver(source, name: str, texts: dict) -> None:
     source.mkdir(exist_ok=True)
-    pq.write_table(pa.table({"doc_id": [*texts], "text": [*texts.values()]}), source / name)
+    columns = dict.fromkeys(["doc_id", "_metadata", "digest"], [*texts])
+    pq.write_table(pa.table(columns | {"text": [*texts.values()]}), source / name)
 
 
 def test_odd_rows_are_grouped_by_their_single_spaced_text(spark):
