@@ -17,9 +17,10 @@ from starload.scratch import materialize, work_folder
 
 # A stretch is ``size`` consecutive windows of a document that go by one ``name``, with a hash of
 # their ``wording``. It is a ``repeat`` if an earlier document has both, and otherwise a ``suspect``
-# if another document has the name with other wording.
+# if another document has the name with other wording. Its document may have it ``again`` elsewhere.
 _STRETCHES = (
-    "name long, wording long, doc_id long, start int, size int, repeat boolean, suspect boolean"
+    "name long, wording long, doc_id long, size int, repeat boolean, suspect boolean, start int, "
+    "again array<int>"
 )
 _RESULT = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>, "
@@ -60,13 +61,14 @@ def _judged(stretches: DataFrame) -> DataFrame:
     doc_id, repeat, suspect = F.col("doc_id"), F.col("repeat"), F.col("suspect")
     original = F.when(~repeat, doc_id)
     disputed = F.min(original).over(same_name) < F.max(original).over(same_name)
+    starts = F.array_append(F.coalesce("again", F.array()), F.col("start"))
     return (
         stretches.withColumn("is_shared", F.count("*").over(same_name) > 1)
         .where("is_shared OR repeat OR suspect")
         .withColumn("repeat", repeat | (doc_id > F.min(doc_id).over(same_wording)))
         .withColumn("suspect", F.max(suspect).over(same_name) | disputed)
         .where(repeat | suspect)
-        .select("doc_id", "start", "size", "repeat")
+        .select("doc_id", F.explode(starts).alias("start"), "size", "repeat")
     )
 
 
@@ -136,12 +138,23 @@ def _judged_locally(
         "name": names[first].view(np.int64),
         "wording": wordings[first].view(np.int64),
         "doc_id": ids[first],
-        "start": starts[first].astype(np.int32),
         "size": np.add.reduceat(sizes, first).astype(np.int32),
         "repeat": repeat[first],
         "suspect": suspect[first],
     }
-    return pa.record_batch(columns)
+    return _folded(columns, starts[first].astype(np.int32))
+
+
+def _folded(columns: dict[str, np.ndarray], starts: np.ndarray) -> pa.RecordBatch:
+    """One row for the stretches that differ only in their start, as all of a periodic text do."""
+    keys = combine(*columns.values())
+    order = np.argsort(keys)
+    bounds = run_bounds(keys[order])
+    heads, others = order[bounds[:-1]], np.delete(order, bounds[:-1])
+    offsets, is_single = bounds - np.arange(len(bounds)), pa.array(np.diff(bounds) == 1)
+    again = pa.ListArray.from_arrays(offsets.astype(np.int32), starts[others], mask=is_single)
+    rows = pa.record_batch(columns | {"start": starts}).take(heads).append_column("again", again)
+    return rows.take(np.argsort(heads))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
