@@ -6,7 +6,7 @@ to do from the stored tables. A run that stopped is therefore simply started aga
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -27,11 +27,11 @@ from starload.plans.notes import Note
 from starload.plans.runs import LoadError, Run, StepReport, run_phases
 from starload.plans.screening import RECORD, accepted, is_accepted, rejects, slimmed
 from starload.scratch import materialize, work_folder
-from starload.session import in_parallel
+from starload.session import in_background, in_parallel
 from starload.sources.operational import Sources
 from starload.sources.schemas import EXTRACT_DAY
 from starload.sources.tables import Table
-from starload.sources.warehouse import Contents, Warehouse
+from starload.sources.warehouse import Contents, Warehouse, WriteConflict
 
 log = logging.getLogger(__name__)
 
@@ -176,19 +176,31 @@ def append_facts(sources: Sources, warehouse: Warehouse, rules: FactRules) -> St
     Rejected rows beyond the mark are met again by every run, and stay on record once. A table that
     a stream loads is left to it.
     """
-    table = rules.table
+    return _plan_append(sources, warehouse, rules)()
+
+
+def _plan_append(
+    sources: Sources, warehouse: Warehouse, rules: FactRules
+) -> Callable[[], StepReport]:
+    """Find out what there is to append, and return the step that does it. No dimension is read."""
+    table, stored = rules.table, warehouse.contents(rules.table)
     mark = high_water_mark(warehouse, table)
+    idle = partial(nothing_added, warehouse, table, mark)
     if stream := warehouse.progress(Note.STREAM.on(table)):
         log.info("%s: left to the stream %s", table.name, stream)
-        return nothing_added(warehouse, table, mark)
+        return idle
     log.info("%s: loading the days after %d", table.name, mark)
     count = partial(Portion.of, rules, after_mark(sources, rules, mark))
     cut_rejects = partial(warehouse.through, table.rejects, mark)
     new, earlier_rejects = in_parallel(warehouse.spark, [count, cut_rejects])
     on_record = warehouse.contents(table.rejects).rows - earlier_rejects.rows
-    if not new.task_sizes.total() and new.rejected == on_record:
-        return nothing_added(warehouse, table, mark)
-    return add_facts(warehouse, [new], warehouse.contents(table), earlier_rejects)
+
+    def append() -> StepReport:
+        if warehouse.contents(table) != stored:
+            raise WriteConflict(f"another job has changed {table.name}")
+        return add_facts(warehouse, [new], stored, earlier_rejects)
+
+    return append if new.task_sizes.total() or new.rejected != on_record else idle
 
 
 def refresh(sources: Sources, warehouse: Warehouse, run_date: date) -> Run:
@@ -200,8 +212,13 @@ def refresh(sources: Sources, warehouse: Warehouse, run_date: date) -> Run:
         dimension.table: partial(refresh_dimension, sources, warehouse, dimension, run_date)
         for dimension in DIMENSIONS
     }
-    facts = {rules.table: partial(append_facts, sources, warehouse, rules) for rules in LATER_FACTS}
-    run = run_phases(warehouse, "refresh", [dimensions, facts], run_date)
+    plans = (partial(_plan_append, sources, warehouse, rules) for rules in LATER_FACTS)
+    with in_background(warehouse.spark, plans) as planned:
+        facts = {
+            rules.table: lambda plan=plan: plan.result()()
+            for rules, plan in zip(LATER_FACTS, planned)
+        }
+        run = run_phases(warehouse, "refresh", [dimensions, facts], run_date)
     keep_compact(warehouse, *dimensions, *facts)
     return run
 

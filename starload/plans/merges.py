@@ -87,7 +87,9 @@ def shards_touched(table: Table, rows: DataFrame) -> list[int]:
 
 
 def by_shard(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows gathered so that a shard gets no more files than its size calls for."""
+    """Rows gathered so that each of a dated table's many shards gets few files."""
+    if not table.dated_by:
+        return rows
     return rows.withColumn("shard", table.shard()).hint("rebalance", "shard")
 
 

@@ -1,7 +1,7 @@
 """Spark sessions, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -44,6 +44,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def in_background(
+    spark: SparkSession, jobs: Iterable[Callable[[], T]]
+) -> Iterator[list[Future[T]]]:
+    """Submit the jobs together. The block runs meanwhile, and ends only when they all have."""
+    jobs = list(jobs)
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        yield [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit the jobs together and return their results in order.
 
@@ -52,6 +62,5 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]
     jobs = list(jobs)
     if len(jobs) <= 1:
         return [job() for job in jobs]
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [future.result() for future in futures]
+    with in_background(spark, jobs) as futures:
+        return [future.result() for future in futures]
