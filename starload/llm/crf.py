@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field over many short chains at once."""
+"""A linear-chain conditional random field over many chains at once."""
 
 from dataclasses import dataclass
 
@@ -6,6 +6,8 @@ import numpy as np
 
 from starload.llm.batches import expand
 
+_SWEEP_SPACING, _ROUNDING = 256, 1e-12
+
 
 @dataclass(frozen=True)
 class Features:
@@ -27,42 +29,61 @@ class ChainModel:
         sums = [np.add.reduceat(row[features.ids], features.bounds[:-1]) for row in self.weights]
         return np.stack(sums, axis=1)
 
-    def marginals(
-        self, scores: np.ndarray, lengths: np.ndarray, rows: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Forward-backward: each item's label probabilities, and the expected transition counts.
+    def probabilities(
+        self, scores: np.ndarray, lengths: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
+        """Each item's label probabilities, given its whole chain.
 
-        The items lie chain after chain, and ``rows`` says which row of the scores each one has, if
-        not its own. They are rearranged by position, longest chain first, so that one step of the
-        recursion serves all the chains that are still running.
+        The items lie chain after chain, and ``rows`` says which row of the scores each one has.
         """
-        chains, steps = expand(lengths)
-        running = np.bincount(steps)
-        first = np.cumsum(running) - running
-        places = first[steps] + np.argsort(np.argsort(-lengths, kind="stable"))[chains]
-        arranged = np.empty(len(places), np.int64)
-        arranged[places] = np.arange(len(places)) if rows is None else rows
-        relative = scores - scores.max(axis=1, keepdims=True)
-        emitted = np.exp(relative, dtype=np.float64).take(arranged, axis=0)
-        moves, total = np.exp(self.transitions), np.ones((scores.shape[1], 1))
-        links = [
-            (slice(before, before + count), slice(start, start + count))
-            for before, start, count in zip(first, first[1:], running[1:])
-        ]
-
-        forward = emitted.copy()
-        for previous, current in links:
-            reached = forward[previous] @ moves * emitted[current]
-            scale = reached @ total
-            forward[current] = reached / scale
-            emitted[current] /= scale
-        backward, counts = np.ones(emitted.shape), np.zeros(moves.shape)
-        for previous, current in reversed(links):
-            onward = emitted[current] * backward[current]
-            backward[previous] = onward @ moves.T
-            counts += forward[previous].T @ onward
-        forward *= backward
-        return (forward / (forward @ total)).take(places, axis=0), counts * moves
+        forward, backward = self._forward_backward(_emitted(scores).take(rows, axis=0), lengths)
+        return _normalised(forward * backward)
+
+    def marginals(self, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The label probabilities for each row of scores, and the expected transition counts."""
+        emitted, moves = _emitted(scores), np.exp(self.transitions)
+        forward, backward = self._forward_backward(emitted, lengths)
+        later = np.flatnonzero(expand(lengths)[1])
+        before, after = forward[later - 1], emitted[later] * backward[later]
+        before /= (before @ moves * after).sum(axis=1, keepdims=True)
+        return _normalised(forward * backward), before.T @ after * moves
+
+    def _forward_backward(
+        self, emitted: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        moves = np.exp(self.transitions)
+        backward = _messages(emitted[::-1].copy(), lengths[::-1], moves.T)[::-1]
+        return _messages(emitted, lengths, moves) * emitted, backward
+
+
+def _emitted(scores: np.ndarray) -> np.ndarray:
+    return np.exp(scores - scores.max(axis=1, keepdims=True), dtype=np.float64)
+
+
+def _normalised(weights: np.ndarray) -> np.ndarray:
+    weights /= weights @ np.ones((weights.shape[1], 1))
+    return weights
+
+
+def _messages(emitted: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """What all the items before it in its chain say about each item's label.
+
+    Sweeps set out from many places of a long chain at once, so that one step serves them all. Each
+    runs on over the trail of the next and corrects it, until the two agree to within rounding.
+    """
+    chains, steps = expand(lengths)
+    goes_on, messages = steps + 1 < lengths[chains], np.ones_like(emitted)
+    sweeps = np.flatnonzero(steps % _SWEEP_SPACING == 0)
+    for step in range(1, lengths.max(initial=0)):
+        if not len(sweeps := sweeps[goes_on[sweeps]]):
+            break
+        reached = _normalised((messages.take(sweeps, 0) * emitted.take(sweeps, 0)) @ moves)
+        sweeps += 1
+        if step > _SWEEP_SPACING:
+            differs = (np.abs(reached - messages[sweeps]) > _ROUNDING * reached).any(axis=1)
+            sweeps, reached = sweeps[differs], reached[differs]
+        messages[sweeps] = reached
+    return messages
 
 
 class ChainTrainer:

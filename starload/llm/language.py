@@ -23,8 +23,8 @@ LETTER = r"\p{L}"
 _FEATURE_BITS, _LEXICON_BITS = 18, 18
 _AFFIXES, _GRAM = (1, 2, 3, 4), 3
 _LEXICON_WORDS = 1000
-# A long text is labelled as a row of chains of this many words.
-_CHAIN_WORDS, _SCORES_AT_ONCE = 256, 1 << 20
+# Texts are labelled together until their words have about this many scores. No text is cut.
+_SCORES_AT_ONCE = 1 << 20
 _EXCERPT_CHARS, _SEGMENT_WORDS, _TRAINING_CHAIN, _BATCH_WORDS, _EPOCHS = 500, 20, 32, 4096, 2
 
 _RESULT = "lang_pred string, score double, segments array<struct<lang:string,start:int,end:int>>"
@@ -76,8 +76,9 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``segments`` to every row, judging by its whole ``text``.
 
-    Forward-backward gives each word a probability for each language. The text's language has the
-    largest expected share of its words, the first by name on a tie, and the score is that share.
+    A text is one chain, however long, and forward-backward gives each of its words a probability
+    for each language. The text's language has the largest expected share of its words, the first
+    by name on a tie, and the score is that share.
     The segments are the runs of words of one most likely language, in code points.
 
     A text that is null or has no letter is ``und`` with score 0 and no segments, as is every
@@ -149,9 +150,8 @@ def _features(
 
 def _label_words(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Each word's most likely language, and each text's expected number of words per language."""
-    hashes, (texts, places) = words.hashes(), expand(words.counts)
-    chains = np.append(np.flatnonzero(places % _CHAIN_WORDS == 0), len(places))
-    labels = np.zeros(len(places), np.int32)
+    hashes, (texts, _), chains = words.hashes(), expand(words.counts), np.unique(words.bounds)
+    labels = np.zeros(len(texts), np.int32)
     expected = np.zeros((len(model.languages), len(words.counts)))
     for first, end in pairwise(run_bounds(chains[:-1] * len(expected) // _SCORES_AT_ONCE)):
         some = slice(chains[first], chains[end])
@@ -160,7 +160,7 @@ def _label_words(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.nda
         examples = np.empty(kinds.max() + 1, np.int64)
         examples[kinds] = np.arange(some.start, some.stop)
         scores = model.chain.scores(_features(words, hashes, examples, model.lexicon))
-        probabilities, _ = model.chain.marginals(scores, np.diff(chains[first : end + 1]), kinds)
+        probabilities = model.chain.probabilities(scores, np.diff(chains[first : end + 1]), kinds)
         labels[some] = probabilities.argmax(axis=1)
         for totals, shares in zip(expected, probabilities.T):
             totals += np.bincount(texts[some], shares, len(totals))

@@ -36,6 +36,25 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], counts)
 
 
+@pytest.mark.parametrize("evidence, stickiness", [(1, 3), (0.01, 12)])
+def test_long_chains_equal_the_recursion_word_by_word(evidence, stickiness):
+    random = np.random.default_rng(0)
+    lengths = np.array([257, 1, 1500, 256, 513])
+    scores = evidence * random.normal(size=(lengths.sum(), 3))
+    transitions = random.random((3, 3)) + stickiness * np.eye(3)
+    moves, forward, backward = np.exp(transitions), np.exp(scores), np.ones_like(scores)
+    for start, end in pairwise([0, *np.cumsum(lengths)]):
+        for place in range(start + 1, end):
+            forward[place] *= forward[place - 1] @ moves / forward[place - 1].sum()
+        for place in reversed(range(start + 1, end)):
+            onward = np.exp(scores[place]) * backward[place]
+            backward[place - 1] = moves @ onward / onward.sum()
+    expected = forward * backward / (forward * backward).sum(axis=1, keepdims=True)
+    chain = ChainModel(np.zeros((3, 1)), transitions)
+    found = chain.probabilities(scores, lengths, np.arange(len(scores)))
+    assert np.allclose(found, expected, rtol=1e-9, atol=0)
+
+
 def test_transitions_learn_that_a_language_goes_on(model):
     assert model.languages == LANGUAGES
     assert (model.chain.transitions.argmax(axis=1) == np.arange(3)).all()
