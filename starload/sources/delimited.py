@@ -1,23 +1,23 @@
 """Comma-separated dumps that lose nothing.
 
 Files are UTF-8 with a header line. A null is an empty field and empty text is ``""``; quotes are
-doubled, and quoted text may span lines. Such a file cannot be split between tasks, so a dump is
-written as many files of bounded size.
+doubled, and quoted text may span lines. Spark's own reader would give such a file to one task, so
+it is read as lines, in splits, and the lines of a record are joined afterwards.
 """
 
 import logging
-import uuid
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from starload.files import Folder
-from starload.scratch import materialize, work_folder
+from starload.operators.lookups import attach, by_key
+from starload.operators.relational import named, stack
+from starload.scratch import materialize, materialize_counted, work_folder
 from starload.sources.operational import SourceError
-from starload.sources.schemas import INT, TEXT, schema_of
 from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse
 
@@ -32,7 +32,10 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+# A quote opens text only at the start of a field, so a stray one harms no later record.
+_ENDS_IN_QUOTES = rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
+_NEXT_FIELD = rf'\G("{_IN_QUOTES}"|(?!")[^,]*+),'
 
 _DAY = "[+-]?[0-9]{4,6}-[0-9]{2}-[0-9]{2}"
 _FORMS = {
@@ -58,30 +61,96 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, folder: F
     A value fits only if it is written in full and needs no rounding, so none is ever changed. A
     file whose header differs from the schema fails the read.
     """
-    # Spark hands over the text only of records that miss the schema, so all are made to miss it.
-    as_text = schema_of(**dict.fromkeys(schema.names, TEXT), _surplus=INT, **{RAW_TEXT: TEXT})
-    # Spark reads an empty field as the null marker and then makes nulls of whatever equals it. With
-    # a marker that no text can equal, quoted empty text stays what it is.
-    reader = spark.read.options(**_FORMAT, nullValue=uuid.uuid4().hex, multiLine="true")
-    read = reader.csv(path, as_text, columnNameOfCorruptRecord=RAW_TEXT)
-    places = {"_file": F.input_file_name(), "_position": F.monotonically_increasing_id()}
-    records = materialize(read.withColumns(places), folder)
-
-    first = F.min(F.struct("_position", F.array(*map(F.lower, schema.names)).alias("names")))
-    headers = records.groupBy("_file").agg(first.alias("first")).select("_file", "first.*")
-    if other := headers.where(F.col("names") != F.lit([n.lower() for n in schema.names])).first():
-        raise SourceError(f"the header of {other['_file']} is not {','.join(schema.names)}")
-
-    rewritten = F.to_csv(F.struct(*schema.names, "_surplus"), _FORMAT)
-    raw = F.coalesce(RAW_TEXT, rewritten)
-    commas = F.regexp_count(F.regexp_replace(raw, _QUOTED_FIELD, ""), F.lit(","))
-    fits = reduce(and_, map(_is_valid, schema), commas == len(schema) - 1)
-    return records.join(F.broadcast(headers), "_position", "left_anti").select(
+    raw, fields = F.col(RAW_TEXT), F.col("fields")
+    records = _records(spark, path, ",".join(schema.names), folder).where(raw != "")
+    found = F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(_NEXT_FIELD))
+    is_whole = (F.size(fields) == len(schema)) & (F.array_join(fields, ",") == raw)
+    texts = {name: _unquoted(F.get(fields, place)) for place, name in enumerate(schema.names)}
+    # Filters do not pass a generator, so a record is taken apart only once.
+    split = records.select(raw, F.explode(F.array(found)).alias("fields"))
+    fits = reduce(and_, map(_is_valid, schema), F.col("_is_whole"))
+    return split.select(raw, *named(_is_whole=is_whole, **texts)).select(
         *(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema),
         F.when(~fits, raw).alias(RAW_TEXT),
     )
 
 
+def _records(spark: SparkSession, path: str, header: str, folder: Folder) -> DataFrame:
+    """The text of each record. Only splits in which a record spans lines are shuffled."""
+    lines = materialize(_lines(spark, path), folder)
+    splits, count = materialize_counted(_splits(lines), folder)
+    names = F.lower(F.translate("first_text", '"', ""))
+    if other := splits.where((F.col("start") == 0) & (names != header.lower())).first():
+        raise SourceError(f"the header of {other['file']} is not {header}")
+
+    known = dict.fromkeys(("first_line", "is_plain", "starts_quoted", "next_closing"))
+    lines = attach(lines, by_key(F.col("split"), splits, "split", known, count))
+    lines = lines.where("start > 0 OR line > first_line")
+    in_split = Window.partitionBy("split")
+    tangled = _with_quoted(lines.where("NOT is_plain"), in_split.orderBy("line"), "starts_quoted")
+    closing = F.min(F.when(F.col("quoted") == 0, F.col("line")))
+    last_line = F.coalesce(closing.over(in_split.orderBy(F.desc("line"))), "next_closing")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "line", RAW_TEXT)))
+    joined = (
+        tangled.withColumn("last_line", last_line)
+        .groupBy("file", "last_line")
+        .agg(F.array_join(in_order[RAW_TEXT], "\n").alias(RAW_TEXT))
+    )
+    return stack(part.select(RAW_TEXT) for part in (lines.where("is_plain"), joined))
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, its place, and what it does to the state of being within quotes (1) or not (0).
+
+    A line ``sets`` that state whatever it was, or ``flips`` it, or leaves it alone.
+    """
+    text, file, start = map(F.col, ("value", "_metadata.file_path", "_metadata.file_block_start"))
+    opens, stays = text.rlike(_ENDS_IN_QUOTES), F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES)
+    return spark.read.text(path, lineSep="\n").select(
+        text.alias(RAW_TEXT),
+        *named(file=file, start=start, split=F.xxhash64(file, start)),
+        *named(line=F.monotonically_increasing_id(), opens=opens, stays=stays),
+        *named(sets=F.when(opens == stays, opens.cast("int")), flips=(opens & ~stays).cast("int")),
+    )
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: whether it ``starts_quoted``, and the line that closes what it leaves open."""
+    line = F.col("line")
+    summaries = lines.groupBy("file", "start", "split").agg(
+        *named(
+            first_line=F.min(line),
+            first_text=F.min_by(RAW_TEXT, line),
+            opens=F.max("opens"),
+            closing=F.min(F.when(~F.col("stays"), line)),
+            last_set=F.max(F.when(F.isnotnull("sets"), F.struct(line, "sets"))),
+            flipping=F.collect_list(F.when(F.col("flips") == 1, line)),
+        )
+    )
+    flips = F.size(F.filter("flipping", lambda at: at > F.coalesce("last_set.line", F.lit(-1))))
+    effects = summaries.withColumns({"sets": F.col("last_set.sets") + flips, "flips": flips})
+    in_file = Window.partitionBy("file").orderBy("start")
+    later = in_file.orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        _with_quoted(effects.drop("flipping"), in_file, F.lit(0))
+        .withColumn("starts_quoted", F.lag("quoted", 1, 0).over(in_file))
+        .withColumn("next_closing", F.last("closing", ignorenulls=True).over(later))
+        .withColumn("is_plain", F.expr("starts_quoted = 0 AND NOT opens"))
+    )
+
+
+def _with_quoted(rows: DataFrame, so_far: WindowSpec, initial: Column | str) -> DataFrame:
+    """Add the state after each row: the one that was set last, flipped by the rows since."""
+    flipped = rows.withColumn("flipped", F.sum("flips").over(so_far))
+    origin = F.last(F.col("sets") - F.col("flipped"), ignorenulls=True).over(so_far)
+    return flipped.withColumn("quoted", F.pmod(F.coalesce(origin, initial) + F.col("flipped"), 2))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
+
+
 def _is_valid(field: StructField) -> Column:
     """Casts are lenient: they round, and complete partial times. So the text is checked too."""
     text, form = F.col(field.name), _FORMS.get(field.dataType.typeName())

@@ -3,6 +3,7 @@
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -71,6 +72,28 @@ def test_unreadable_records_stay_whole_throughout_a_large_file(warehouse, tmp_pa
     assert_rows(rows_of(warehouse.read(table.rejects), "record"), zip(damaged))
 
 
+def test_records_may_span_the_splits_of_a_file(spark, warehouse, tmp_path, settings):
+    random = Random(0)
+    texts = ["".join(random.choices('ab,"\n', k=random.randrange(12))) for _ in range(400)]
+    texts += ["plain"] * 200 + ["many lines\n" * 400, "one line " * 400] + ["plain"] * 200
+    table = Table("texts", {"before": TEXT, "number": INT, "after": TEXT})
+    rows = literal_table(spark, [(text, n, text) for n, text in enumerate(texts)], table.schema)
+    write_delimited(rows.coalesce(1), str(tmp_path / "dump"))
+    settings("spark.sql.files.maxPartitionBytes", 1000)
+    assert_same_table(ingest_delimited(warehouse, table, str(tmp_path / "dump")), rows.toArrow())
+
+
+def test_a_stray_quote_harms_no_other_record(warehouse, tmp_path):
+    # The damaged lines are made up for this test.
+    damaged = ['"closed"early,2', '"never closed,4\nand on']
+    lines = ["name,amount", '5" disk,1', damaged[0], "", "sound,3", damaged[1]]
+    (tmp_path / "dump.csv").write_text("\n".join(lines))
+    table = Table("amounts", {"name": TEXT, "amount": INT})
+    stored = ingest_delimited(warehouse, table, str(tmp_path / "dump.csv"))
+    assert rows_of(stored) == [('5" disk', 1), ("sound", 3)]
+    assert rows_of(warehouse.read(table.rejects), "record") == sorted(zip(damaged))
+
+
 def test_a_dump_with_other_columns_is_refused(warehouse, tmp_path):
     (tmp_path / "dump.csv").write_text("second,first\na,b\n")
     table = Table("pairs", {"first": TEXT, "second": TEXT})
