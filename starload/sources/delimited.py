@@ -66,13 +66,13 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, folder: F
     found = F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(_NEXT_FIELD))
     is_whole = (F.size(fields) == len(schema)) & (F.array_join(fields, ",") == raw)
     texts = {name: _unquoted(F.get(fields, place)) for place, name in enumerate(schema.names)}
-    # Filters do not pass a generator, so a record is taken apart only once.
-    split = records.select(raw, F.explode(F.array(found)).alias("fields"))
+    split = records.withColumn("fields", found).select(raw, *named(_is_whole=is_whole, **texts))
     fits = reduce(and_, map(_is_valid, schema), F.col("_is_whole"))
-    return split.select(raw, *named(_is_whole=is_whole, **texts)).select(
+    typed = split.select(
         *(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema),
         F.when(~fits, raw).alias(RAW_TEXT),
     )
+    return materialize(typed, folder)
 
 
 def _records(spark: SparkSession, path: str, header: str, folder: Folder) -> DataFrame:
