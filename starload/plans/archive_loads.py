@@ -55,15 +55,25 @@ def load_from_archives(
     dimensions: Sequence[Dimension] = DIMENSIONS,
     facts: Sequence[FactRules] = (),
 ) -> Run:
-    """Make the initial load from the first extracts, then apply all the later ones."""
+    """Make the initial load from the first extracts, then apply all the later ones.
+
+    The facts see only the first versions, in a draft of their own, and so are loaded while the
+    dimensions catch up. Everything is published together.
+    """
     first = earliest_extracts(sources, dimensions)
-    full_load(first, warehouse, dimensions, facts)
-    steps = {
-        dimension.table: partial(catch_up_dimension, sources, warehouse, dimension, seeded_on)
-        for dimension in dimensions
-        if (seeded_on := first.extracts[dimension.source])
-    }
-    return run_phases(warehouse, "catch_up", [steps])
+    with warehouse.all_or_nothing() as draft:
+        draft.publish({rules.table: Contents() for rules in facts})
+        full_load(first, draft, dimensions, [])
+        steps = {
+            dimension.table: partial(catch_up_dimension, sources, draft, dimension, seeded_on)
+            for dimension in dimensions
+            if (seeded_on := first.extracts[dimension.source])
+        }
+        with draft.all_or_nothing() as seeded:
+            jobs = [partial(run_phases, draft, "catch_up", [steps])]
+            if facts:
+                jobs.append(partial(full_load, first, seeded, [], facts))
+            return in_parallel(warehouse.spark, jobs)[0]
 
 
 def _history(
