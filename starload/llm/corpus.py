@@ -44,5 +44,8 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
-    """Mark a join side of ``size`` narrow rows for broadcast, if the session's limit allows."""
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows
+    """Mark a join side of ``size`` narrow rows for broadcast, if the session's limit allows.
+
+    Beyond the limit each task hashes its share of them, which spares the texts a sort.
+    """
+    return rows.hint("broadcast" if fits_broadcast(rows.sparkSession, size) else "shuffle_hash")

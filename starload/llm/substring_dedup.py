@@ -8,12 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.files import Folder
 from starload.llm.batches import expand, run_bounds, run_starts, text_chunks
 from starload.llm.corpus import broadcast_if_small, one_per_id, text_or_empty
 from starload.llm.recompression import window_anchors
 from starload.llm.words import Words, combine, window_hashes
-from starload.scratch import materialize, work_folder
+from starload.operators.lookups import fits_broadcast
+from starload.scratch import materialize
 
 # A stretch is ``size`` consecutive windows of a document that go by one ``name``, with a hash of
 # their ``wording``. It is a ``repeat`` if an earlier document has both, and otherwise a ``suspect``
@@ -46,13 +46,17 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
-    with work_folder(docs.sparkSession) as work:
-        anchored = texts.mapInArrow(partial(_anchor_stretches, window=window), _STRETCHES)
-        anchored = materialize(_judged(anchored), work)
-        suspects = texts.join(_per_document(anchored.where("NOT repeat"), work), "doc_id")
-        single = _judged(suspects.mapInArrow(partial(_single_windows, window=window), _STRETCHES))
-        repeats = _per_document(anchored.unionByName(single).where("repeat"))
-    return texts.join(repeats, "doc_id", "left").mapInArrow(partial(_cut, window=window), _RESULT)
+    anchored = texts.mapInArrow(partial(_anchor_stretches, window=window), _STRETCHES)
+    anchored = materialize(_judged(anchored))
+    suspects, size = _stored(_per_document(anchored.where("NOT repeat")))
+    disputed = texts.join(broadcast_if_small(suspects, size), "doc_id")
+    single = _judged(disputed.mapInArrow(partial(_single_windows, window=window), _STRETCHES))
+    repeats = _per_document(anchored.unionByName(single).where("repeat"))
+    # If the texts must be shuffled, both joins stay in one plan, where they share that shuffle.
+    if fits_broadcast(docs.sparkSession, size):
+        repeats, size = _stored(repeats)
+    marked = texts.join(broadcast_if_small(repeats, size), "doc_id", "left")
+    return marked.mapInArrow(partial(_cut, window=window), _RESULT)
 
 
 def _judged(stretches: DataFrame) -> DataFrame:
@@ -72,15 +76,20 @@ def _judged(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _per_document(stretches: DataFrame, folder: Folder | None = None) -> DataFrame:
+def _per_document(stretches: DataFrame) -> DataFrame:
     """The ``starts`` and ``ends`` of each document's stretches, adjoining ones merged."""
     starts, ends = F.collect_list("start"), F.collect_list(F.col("start") + F.col("size"))
     edges = (
         F.sort_array(F.array_except(starts, ends)).alias("starts"),
         F.sort_array(F.array_except(ends, starts)).alias("ends"),
     )
-    merged = materialize(stretches.groupBy("doc_id").agg(*edges), folder)
-    return broadcast_if_small(merged, merged.agg(F.sum(F.size("starts"))).first()[0] or 0)
+    return stretches.groupBy("doc_id").agg(*edges)
+
+
+def _stored(per_document: DataFrame) -> tuple[DataFrame, int]:
+    """The written rows, and the number of stretches in all of them."""
+    written = materialize(per_document)
+    return written, written.agg(F.sum(F.size("starts"))).first()[0] or 0
 
 
 def _anchor_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

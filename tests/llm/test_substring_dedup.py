@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import numpy as np
@@ -5,12 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starload.llm.corpus import read_table
 from starload.llm.recompression import window_anchors
 from starload.llm.substring_dedup import remove_repeats
 from starload.llm.words import mix
 from starload.operators.lookups import BROADCAST_ROWS
 from starload.session import session_settings
-from tests.llm.corpus import ODD_TEXTS, cluttered, edited, prose, table, words_of
+from tests.llm.corpus import ODD_TEXTS, cluttered, edited, prose, table, words_of, write_documents
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=40)
 
@@ -54,6 +56,19 @@ def test_removal_matches_brute_force(spark, window, broadcast_rows):
         assert row.n_removed or row.text == (texts[row.doc_id] or "")
 
 
+def test_beyond_the_broadcast_limit_the_texts_are_shuffled_once(spark, tmp_path):
+    random = Random(1)
+    passage = prose(random, 200)
+    rows = [(doc_id, edited(random, passage, 3), "en", "a") for doc_id in range(20)]
+    docs = read_table(spark, write_documents(tmp_path, rows))
+    with session_settings(spark, {BROADCAST_ROWS: 0}):
+        result = remove_repeats(docs)
+        assert sum(row.n_removed > 0 for row in result.collect()) == len(rows) - 1
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", plan)
+    assert "SortMergeJoin" not in plan and "BroadcastExchange" not in plan
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short"), (2, "too short")]])
 def test_tables_without_a_window_lose_nothing(spark, rows):
     found = remove_repeats(table(spark, rows)).collect()
