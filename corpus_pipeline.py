@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 result is written to shared storage and read back, so a lost executor costs no earlier stage.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from starload.llm.language import LETTER, fit_language_model, identify_languages
 from starload.llm.mixing import mix_sources
 from starload.llm.packing import pack
 from starload.llm.queries import SOURCE_WEIGHTS
-from starload.scratch import materialize
+from starload.scratch import materialize, work_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -70,11 +72,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The batch plan for the folder's ``documents``. An empty table gives no rows at any stage."""
+    """The batch plan for the folder's ``documents``. An empty table gives no rows at any stage.
+
+    A stage's table is released as soon as the next one is written.
+    """
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as previous:
+        for stage in earlier:
+            with ExitStack() as current:
+                folder = current.enter_context(work_folder(spark))
+                docs = materialize(stage(spark, docs, sf_dir), folder)
+                previous.close()
+                previous.push(current.pop_all())
+        return materialize(last(spark, docs, sf_dir))
 
 
 def _identified(docs: DataFrame) -> DataFrame:

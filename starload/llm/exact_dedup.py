@@ -152,12 +152,16 @@ class DedupStream:
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """:meth:`DedupStream.groups` for a DataFrame, which is written out to be streamed."""
+    """:meth:`DedupStream.groups` for a DataFrame, which is written out to be streamed.
+
+    Nothing more can arrive, so the copy and the stream's state are released and the groups stay.
+    """
     spark = docs.sparkSession
     with work_folder(spark) as work:
         landed = docs.select("doc_id", text_or_empty().alias("text"))
         landed.write.parquet(work / "documents", compression="zstd")
-        return DedupStream(spark, work / "documents").catch_up().groups()
+        stream = DedupStream(spark, work / "documents", work / "stream")
+        return materialize(stream.catch_up().groups())
 
 
 def _content() -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.files import Folder
 from starload.llm.exact_dedup import DedupStream, exact_duplicates
+from starload.operators.lookups import BROADCAST_ROWS
 from tests.llm.corpus import ODD_TEXTS, cluttered, table
 
 
@@ -19,7 +20,9 @@ def deliver(source, name: str, texts: dict) -> None:
     pq.write_table(pa.table(columns | {"text": [*texts.values()]}), source / name)
 
 
-def test_odd_rows_are_grouped_by_their_single_spaced_text(spark):
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
+def test_odd_rows_are_grouped_by_their_single_spaced_text(spark, settings, broadcast_rows):
+    settings(BROADCAST_ROWS, broadcast_rows)
     texts = [*ODD_TEXTS, " ", "one\ttwo", " one two", "one \r\n two", "ab " * 300_000]
     texts += ["hot"] * 40
     rows = [*enumerate(texts), (5, texts[5]), (None, "hot"), (None, "alone"), (99, "ab " * 300_000)]

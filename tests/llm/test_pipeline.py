@@ -1,9 +1,12 @@
 from collections import Counter
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 from starload.llm.corpus import read_table
-from starload.scratch import materialize
+from starload.scratch import materialize, shared_folder
 from tests.llm.corpus import cluttered, edited, prose, write_documents
 
 
@@ -34,3 +37,16 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).isEmpty()
+
+
+def test_a_run_leaves_no_text_and_no_stream_state_in_shared_storage(spark, tmp_path):
+    random = Random(1)
+    folder = write_documents(tmp_path, [(n, prose(random, 50), "en", "a") for n in range(12)])
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.iterdir())
+    assert corpus_pipeline.run(spark, folder).count() == 12
+
+    left = [file for made in set(shared.iterdir()) - earlier for file in made.rglob("*")]
+    tables = [pq.read_schema(file).names for file in left if file.suffix == ".parquet"]
+    assert tables and not any("text" in names for names in tables)
+    assert not any(file.suffix == ".sst" for file in left)
