@@ -25,7 +25,7 @@ _AFFIXES, _GRAM = (1, 2, 3, 4), 3
 _LEXICON_WORDS = 1000
 # Texts are labelled together until their words have about this many scores. No text is cut.
 _SCORES_AT_ONCE = 1 << 20
-_EXCERPT_CHARS, _SEGMENT_WORDS, _TRAINING_CHAIN, _BATCH_WORDS, _EPOCHS = 500, 20, 32, 4096, 2
+_SEGMENT_WORDS, _TRAINING_CHAIN, _BATCH_WORDS, _EPOCHS = 20, 32, 4096, 2
 
 _RESULT = "lang_pred string, score double, segments array<struct<lang:string,start:int,end:int>>"
 
@@ -41,16 +41,21 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, *, sample_texts: int = 4000, max_languages: int = 64, seed: int = 0
+    labelled: DataFrame,
+    *,
+    sample_texts: int = 4000,
+    excerpt_chars: int = 500,
+    max_languages: int = 64,
+    seed: int = 0,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of about ``sample_texts`` rows, and never twice that.
 
     The ``max_languages`` most frequent languages have equal shares of the sample, and each text
-    gives one excerpt from anywhere in it. Labels are per document, so code-switched chains are
-    made by splicing short runs of words from different excerpts. Rows without a language or a
-    letter are ignored; if none is left, the model knows no language.
+    gives one excerpt of at most ``excerpt_chars`` from anywhere in it. Labels are per document, so
+    code-switched chains are made by splicing short runs of words from different excerpts. Rows
+    without a language or a letter are ignored; if none is left, the model knows no language.
     """
-    sample = _excerpts(labelled, sample_texts, max_languages, seed)
+    sample = _excerpts(labelled, sample_texts, excerpt_chars, max_languages, seed)
     languages = sorted(set(sample["lang"].to_pylist()))
     words = _lowered_words(sample["text"].combine_chunks())
     of_text = pc.index_in(sample["lang"], pa.array(languages, pa.string())).to_numpy()
@@ -97,7 +102,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return rows.mapInArrow(label, StructType([*rows.schema, *added]))
 
 
-def _excerpts(labelled: DataFrame, size: int, max_languages: int, seed: int) -> pa.Table:
+def _excerpts(
+    labelled: DataFrame, size: int, chars: int, max_languages: int, seed: int
+) -> pa.Table:
     rows = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     rows = rows.withColumn("hash", F.xxhash64(F.lit(seed), "text"))
@@ -106,8 +113,8 @@ def _excerpts(labelled: DataFrame, size: int, max_languages: int, seed: int) ->
 
     # About this many distinct texts of the row's language have a smaller hash than its own.
     place = F.pmod("hash", F.lit(2**40)) / 2**40 * F.col("texts")
-    room = F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
-    excerpt = F.substr("text", F.pmod(F.shiftright("hash", 40), room) + 1, F.lit(_EXCERPT_CHARS))
+    room = F.greatest(F.length("text") - chars + 1, F.lit(1))
+    excerpt = F.substr("text", F.pmod(F.shiftright("hash", 40), room) + 1, F.lit(chars))
     return (
         rows.join(F.broadcast(literal_table(rows.sparkSession, frequent, counts.schema)), "lang")
         .where(place * len(frequent) < size)
