@@ -226,7 +226,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in the source folder."""
     streams = Sources(spark, LandingFolder(args.source))
     warehouse = Warehouse(spark, args.warehouse)
-    STREAMS[args.job].start(streams, warehouse, args.every).awaitTermination()
+    jobs = loads.TAKING_OVER if args.take_over else STREAMS
+    if args.job not in jobs:
+        raise LoadError(f"{args.job} loads no fact table that it could take over")
+    jobs[args.job].start(streams, warehouse, args.every).awaitTermination()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -295,6 +298,7 @@ _ARGUMENTS = {
     "--cut-over": {"type": int, "help": "the last day that the older star holds, as yyyyMMdd"},
     "--legacy": {"action": "store_true", "help": "the tables follow the older model"},
     "--every": {"help": "an interval such as '1 minute'; default: stop when nothing is left"},
+    "--take-over": {"action": "store_true", "help": "continue a fact table loaded in batch"},
     "--since": {"type": date.fromisoformat, "help": "leave out usage and files before this day"},
     "--output": {"help": "a new folder for the result as Parquet; default: show its first rows"},
     "--create": {"action": "store_true", "help": "declare the tables first"},
@@ -303,7 +307,7 @@ _COMMANDS = {
     "full-load": (_full_load, ["source", "warehouse", "--strict"]),
     "refresh": (_refresh, ["source", "warehouse", "--run-date"]),
     "backfill": (_backfill, ["source", "warehouse", "mark"]),
-    "stream": (_stream, ["job", "source", "warehouse", "--every"]),
+    "stream": (_stream, ["job", "source", "warehouse", "--every", "--take-over"]),
     "report": (_report, ["report", "source", "--since", "--output"]),
     "status": (_status, ["warehouse"]),
     "preview": (_preview, ["warehouse", "table"]),

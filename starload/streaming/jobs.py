@@ -5,6 +5,7 @@ import logging
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from itertools import pairwise
 
@@ -131,11 +132,18 @@ def _even_cuts(rows_per_day: Sequence[tuple[int, int]], spans: int) -> list[int]
     return [*first_days.values(), *(day + 1 for day, _ in rows_per_day[-1:])]
 
 
-def replay(job: StreamJob, sources: Sources, warehouse: Warehouse, deliveries: int = 3) -> None:
+def replay(
+    job: StreamJob,
+    sources: Sources,
+    warehouse: Warehouse,
+    deliveries: int = 3,
+    backlog_through: date | None = None,
+) -> None:
     """Feed stored tables through a job in their order of arrival, as the job would have met them.
 
     The days are cut into ``deliveries`` spans. The job is started for each span and stops after it,
-    so that all it knows of earlier ones is what it saved.
+    so that all it knows of earlier ones is what it saved. The first span reaches at least through
+    the day ``backlog_through``.
     """
     if warehouse.progress(job.last_batch) is not None:
         raise LoadError(f"{job.name} has already run in {warehouse.root.path}")
@@ -146,6 +154,9 @@ def replay(job: StreamJob, sources: Sources, warehouse: Warehouse, deliveries: i
     rows_per_day = sorted(arrivals.groupBy(day).count().collect())
     needed = sum(rows for _, rows in rows_per_day) // _ROWS_PER_PARTITION
     partitions = max(needed, spark.sparkContext.defaultParallelism)
+    cuts = _even_cuts(rows_per_day, deliveries)
+    if backlog_through:
+        cuts[1:-1] = [cut for cut in cuts[1:-1] if cut > (backlog_through - date(1970, 1, 1)).days]
 
     with work_folder(spark) as folder:
         landing = LandingFolder(folder.path)
@@ -154,6 +165,6 @@ def replay(job: StreamJob, sources: Sources, warehouse: Warehouse, deliveries: i
             delivery = tables[name].where((day >= span[0]) & (day < span[1]))
             delivery.write.mode("append").parquet(landing.path(name))
 
-        for span in pairwise(_even_cuts(rows_per_day, deliveries)):
+        for span in pairwise(cuts):
             in_parallel(spark, (partial(deliver, name, span) for name in tables))
             job.start(Sources(spark, landing), warehouse, partitions=partitions).awaitTermination()
