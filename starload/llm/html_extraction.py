@@ -2,14 +2,15 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from hashlib import blake2b
 from itertools import accumulate, chain, islice, repeat
 from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,17 +19,29 @@ from starload.llm.batches import row_chunks, text_chunks
 from starload.llm.corpus import text_or_empty
 from starload.llm.html_lines import LINE_TYPE, Line, text_lines
 from starload.operators.relational import named
+from starload.scratch import materialize
 from starload.session import shuffle_partitions
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
 _ORDER = ("host", "path", "tiebreak")
 _PARSED = (
-    f"host string, path string, tiebreak long, page_id long, url string, lines array<{LINE_TYPE}>, "
-    "is_guest boolean, span int"
+    "host string, path string, tiebreak long, page_id long, url string, digest long, "
+    f"hashes array<long>, sizes array<int>, lines array<{LINE_TYPE}>, is_guest boolean, span int"
+)
+_OUTLINES = "array<struct<path:string,page_id:long,hashes:array<long>>>"
+_RUNS = (
+    "host string, path string, tiebreak long, span int, tolerance long, first long, last long, "
+    f"before {_OUTLINES}, after {_OUTLINES}"
 )
 _RESULT = "page_id long, url string, text string, partner_id long, n_shared_lines int"
 _PAGES_AT_ONCE = 256
 
+# So many characters may be a timestamp or a counter rather than an article.
+_STRAY_CHARS = 200
+# Runs nest, one for each of these numbers of characters by which a page may differ from the next.
+# So copies stand out even among short articles on a long template, which look like copies too.
+_TOLERANCES = (0, 8, 16, 32, 64, 128, 256, 512, 1024, 2**31)
+
 
 class _Page(NamedTuple):
     host: str
@@ -36,17 +49,31 @@ class _Page(NamedTuple):
     tiebreak: int
     page_id: int | None
     url: str | None
+    digest: int
+    hashes: list[int]
+    sizes: list[int]
     lines: list[Line]
     is_guest: bool
     span: int
+    run: dict | None = None
+
+
+class _Outline(NamedTuple):
+    """As much of a page as a partner needs."""
+
+    path: str
+    page_id: int | None
+    hashes: tuple[int, ...]
 
 
 def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
     """Per page: ``page_id``, ``url``, the main ``text``, ``partner_id`` and ``n_shared_lines``.
 
-    Pages are ordered by host and path. Of the ``reach`` pages on either side, the partner is the
-    one whose path has most in common with the page's own, passing over copies of the page. Their
-    lines are aligned by longest common subsequence, and the shared ones are the site's template.
+    Pages are ordered by host and path. The candidates are the ``reach`` pages on either side of
+    the page, and on either side of the run of copies and near copies that it lies in, however long
+    that is. The partner is the one whose path has most in common with the page's own, passing over
+    copies of the page. Their lines are aligned, as 64-bit hashes, by longest common subsequence,
+    and the shared ones are the site's template. Near copies each keep their own changing lines.
 
     Comparison cannot tell changing adverts or comments from an article, nor a paragraph that two
     articles share from a template. So what the markup declares to be furniture goes as well, and
@@ -63,27 +90,43 @@ def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
     keyed = pages.select(
         *named(host=F.lower(F.regexp_extract(url, _URL, 1)), path=F.regexp_extract(url, _URL, 2)),
         *named(tiebreak=F.zeroifnull(page_id), page_id=page_id, url=F.col("url").cast("string")),
-        text_or_empty("html").alias("html"),
+        *named(digest=F.xxhash64(text_or_empty("html")), html=text_or_empty("html")),
     )
     lows, cuts, highs = _span_edges(keyed, reach)
-    parsed, result = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_PARSED, _RESULT))
+    parsed, collapsed, result = (
+        to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_PARSED, _RUNS, _RESULT)
+    )
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "html"):
             rows = []
             for *fields, html in zip(*chunk.to_pydict().values()):
                 key, lines = tuple(fields[: len(_ORDER)]), text_lines(html)
+                fields += [[_hash(line.text) for line in lines], [len(line.text) for line in lines]]
                 spans = range(bisect_left(highs, key), bisect_right(lows, key) + 1)
                 rows += [(*fields, lines, span != bisect_right(cuts, key), span) for span in spans]
             yield _batch(rows, parsed)
 
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _runs(_pages(batches), reach)
+        while some := list(islice(rows, _PAGES_AT_ONCE)):
+            yield _batch(some, collapsed)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (_extract(*nearby) for nearby in _with_neighbours(_pages(batches), reach))
+        rows = (_extract(*nearby) for nearby in _with_candidates(_pages(batches), reach))
         while some := list(islice(rows, _PAGES_AT_ONCE)):
             yield _batch(some, result)
 
-    spans = keyed.mapInArrow(parse, _PARSED).repartitionById(len(cuts) + 1, "span")
-    return spans.sortWithinPartitions(*_ORDER, "url", "lines").mapInArrow(compare, _RESULT)
+    def in_spans(rows: DataFrame) -> DataFrame:
+        spans = rows.repartitionById(len(cuts) + 1, "span")
+        return spans.sortWithinPartitions(*_ORDER, "url", "digest")
+
+    # Parsing twice lets the runs be found without shuffling or storing any text.
+    whole = keyed.mapInArrow(parse, _PARSED)
+    textless = whole.withColumn("lines", F.slice("lines", 1, 0))
+    runs = _across_spans(materialize(in_spans(textless).mapInArrow(collapse, _RUNS)))
+    # A run has neither URL nor digest, so it is sorted ahead of its first page.
+    return in_spans(whole.unionByName(runs, allowMissingColumns=True)).mapInArrow(compare, _RESULT)
 
 
 def _span_edges(keyed: DataFrame, reach: int) -> tuple[list[tuple], list[tuple], list[tuple]]:
@@ -114,6 +157,10 @@ def _span_edges(keyed: DataFrame, reach: int) -> tuple[list[tuple], list[tuple],
     )
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
@@ -122,44 +169,131 @@ def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[_Page]:
     for chunk in row_chunks(batches, _PAGES_AT_ONCE):
         fields = chunk["lines"].flatten().flatten()
         lines = map(Line, *(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
-        counts = chunk["lines"].value_lengths().to_numpy()
+        counts = chunk["lines"].value_lengths().fill_null(0).to_numpy()
         for row, count in zip(chunk.drop_columns("lines").to_pylist(), counts):
             yield _Page(**row, lines=list(islice(lines, count)))
 
 
-def _with_neighbours(pages: Iterable[_Page], reach: int) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each of the span's own pages with those around it on its host, nearest path first."""
+def _with_neighbours(
+    pages: Iterable[_Page], reach: int
+) -> Iterator[tuple[_Page, list[_Page], list[_Page]]]:
+    """Each of the span's own pages with those before and after it on its host, nearest first."""
     window = deque(repeat(None, 2 * reach + 1), 2 * reach + 1)
-    outwards = [reach + side * step for step in range(1, reach + 1) for side in (-1, 1)]
+
+    def towards(side: int) -> list[_Page]:
+        host, around = window[reach].host, (window[reach + side * n] for n in range(1, reach + 1))
+        return [other for other in around if other and host and other.host == host]
+
     for newest in chain(pages, repeat(None, reach)):
         window.append(newest)
         if (page := window[reach]) and not page.is_guest:
-            around = (window[place] for place in outwards)
-            others = [other for other in around if other and page.host and other.host == page.host]
-            others.sort(key=lambda other: -len(commonprefix([page.path, other.path])))
-            yield page, others
+            yield page, towards(-1), towards(1)
+
+
+def _novelty(page: _Page, other: _Page | _Outline) -> int:
+    """The characters in those lines of the page that the other lacks."""
+    known = set(other.hashes)
+    return sum(size for line, size in zip(page.hashes, page.sizes) if line not in known)
+
 
+def _difference(page: _Page, other: _Page) -> float:
+    """The characters by which two pages differ, or infinity if they cannot be copies.
 
-def _extract(page: _Page, neighbours: Sequence[_Page]) -> tuple:
-    def novelty(other: _Page) -> int:
-        known = {line.text for line in other.lines}
-        return sum(len(line.text) for line in page.lines if line.text not in known)
+    Copies share most of their text. Under one path, they may differ by as much as their longest
+    shared line; pages that differ by more are taken for articles which the query selects.
+    """
+    changed, allowed = max(_novelty(page, other), _novelty(other, page)), _STRAY_CHARS
+    if page.path.partition("?")[0] == other.path.partition("?")[0]:
+        known = set(other.hashes)
+        shared = (size for line, size in zip(page.hashes, page.sizes) if line in known)
+        allowed = max([allowed, *shared])
+    half = max(sum(page.sizes), sum(other.sizes)) / 2
+    return changed if changed <= min(allowed, half) else np.inf
+
+
+def _runs(pages: Iterable[_Page], reach: int) -> Iterator[tuple]:
+    """One row for each run of copies: its places among the span's pages, and the pages around it.
+
+    Those are null on a side where the run goes on into another span.
+    """
 
+    def outlines(others: list[_Page]) -> list[_Outline]:
+        return [_Outline(other.path, other.page_id, tuple(other.hashes)) for other in others]
+
+    def ended(tolerance: int, last: int, after: list[_Outline] | None) -> tuple:
+        head, first, before = begun.pop(tolerance)
+        return *head[: len(_ORDER)], head.span, tolerance, first, last, before, after
+
+    begun = {}
+    for place, (page, before, after) in enumerate(_with_neighbours(pages, reach)):
+        back, ahead = (_difference(page, side[0]) if side else np.inf for side in (before, after))
+        for tolerance in _TOLERANCES[bisect_left(_TOLERANCES, min(back, ahead)) :]:
+            if tolerance not in begun:
+                begun[tolerance] = page, place, outlines(before) if back > tolerance else None
+            if ahead > tolerance:
+                yield ended(tolerance, place, outlines(after))
+    for tolerance in list(begun):
+        yield ended(tolerance, place, None)
+
+
+def _across_spans(runs: DataFrame) -> DataFrame:
+    """Give all pieces of a cut run the pages around the whole. A span has two for a tolerance."""
+    is_cut, alike = F.isnull("before") | F.isnull("after"), Window.partitionBy("tolerance")
+    orders = {"before": ("span", "first"), "after": (F.desc("span"), F.desc("first"))}
+    ends = {
+        side: F.last(side, ignorenulls=True).over(alike.orderBy(*order))
+        for side, order in orders.items()
+    }
+    joined = runs.where(~is_cut).unionByName(runs.where(is_cut).withColumns(ends))
+    run = F.struct("first", "last", "before", "after")
+    return joined.select(*_ORDER, "span", run.alias("run")).distinct()
+
+
+def _with_candidates(
+    rows: Iterable[_Page], reach: int
+) -> Iterator[tuple[_Page, list[_Page | _Outline]]]:
+    """Each of the span's own pages with those around it and its runs, nearest path first."""
+    runs = []
+
+    def pages() -> Iterator[_Page]:
+        for row in rows:
+            if row.run is None:
+                yield row
+                continue
+            around = [
+                (step, _Outline(other["path"], other["page_id"], tuple(other["hashes"])))
+                for side in ("before", "after")
+                for step, other in enumerate(row.run[side])
+            ]
+            runs.append((range(row.run["first"], row.run["last"] + 1), around))
+
+    for place, (page, before, after) in enumerate(_with_neighbours(pages(), reach)):
+        runs[:] = [(places, around) for places, around in runs if place < places.stop]
+        beyond = {found for places, around in runs if place in places for found in around}
+        far = sorted(beyond, key=lambda at: (at[0], at[1].path, str(at[1].page_id), at[1].hashes))
+        near = sorted([*enumerate(before), *enumerate(after)], key=lambda at: at[0])
+        others = [other for _, other in near + far]
+        others.sort(key=lambda other: -len(commonprefix([page.path, other.path])))
+        yield page, others
+
+
+def _extract(page: _Page, neighbours: Sequence[_Page | _Outline]) -> tuple:
     # A neighbour that shares nothing shows no template, and one that leaves under half as much
     # as another does is a copy of the page.
-    whole = sum(len(line.text) for line in page.lines)
-    related = [(left, other) for other in neighbours if 0 < (left := novelty(other)) < whole]
+    whole = sum(page.sizes)
+    novelties = ((_novelty(page, other), other) for other in neighbours)
+    related = [(left, other) for left, other in novelties if 0 < left < whole]
     most = max((left for left, _ in related), default=0)
     partner = next((other for left, other in related if 2 * left >= most), None)
 
     texts = [line.text for line in page.lines]
-    shared = common_subsequence(texts, [line.text for line in partner.lines]) if partner else set()
+    shared = common_subsequence(page.hashes, partner.hashes) if partner else set()
     deleted = {place for place in shared if not page.lines[place].prose}
     text = " ".join(texts[place] for place in _article(page.lines, deleted))
     return page.page_id, page.url, text, partner and partner.page_id, len(shared)
 
 
-def common_subsequence(ours: Sequence[str], theirs: Sequence[str]) -> set[int]:
+def common_subsequence(ours: Sequence[Hashable], theirs: Sequence[Hashable]) -> set[int]:
     """The places in ``ours`` of a longest common subsequence, in linear space (Hirschberg)."""
     codes = {text: code for code, text in enumerate(set(ours) & set(theirs))}
     places = np.array([place for place, text in enumerate(ours) if text in codes], int)

@@ -70,6 +70,38 @@ def test_differencing_removes_templates_wherever_the_order_is_cut(spark, setting
     assert {row.n_shared_lines for row in results[0]} == {4}
 
 
+@pytest.mark.parametrize("menu_lines", [0, 400])
+def test_long_runs_of_copies_are_compared_with_a_different_page(spark, settings, menu_lines):
+    menu, sites = "".join(f"<div>Topic {n}</div>" for n in range(menu_lines)), []
+    for host, suffix in (("query.example.com", "?ref="), ("path.example.com", "/visit/")):
+        site = unmarked_site(host, 10)
+        (url, html, text), (near_url, near_html, near_text) = site[4:6]
+        sites += site
+        for n in range(50):
+            stamp = f"Served at 12:{n:02}"
+            stamped = (f"{near_html}<div>{stamp}</div>", f"{near_text} {stamp}")
+            sites += [(f"{url}{suffix}{n}", html, text), (f"{near_url}{suffix}{n}", *stamped)]
+    pages = table(spark, [(n, url, menu + html) for n, (url, html, _) in enumerate(sites)], PAGES)
+    results = []
+    for partitions in (1, 37):
+        settings("spark.sql.shuffle.partitions", partitions)
+        results.append(sorted(extract_main_text(pages).collect()))
+    assert results[0] == results[1]
+    assert sum(row.text != text for row, (*_, text) in zip(results[0], sites, strict=True)) == 0
+
+
+def test_copies_stand_out_among_short_articles_on_a_long_template(spark):
+    random = Random(0)
+    template, notes = prose(random, 300), [prose(random, 12) for _ in range(3)]
+    texts = [(0, notes[0]), *((1, f"{notes[1]}<br>Seen {n}") for n in range(50)), (2, notes[2])]
+    rows = [
+        (n, f"http://example.com/note?id={note}&ref={n}", f"{template}<br>{text}")
+        for n, (note, text) in enumerate(texts)
+    ]
+    found = sorted(extract_main_text(table(spark, rows, PAGES)).collect())
+    assert [row.text for row in found] == [text.replace("<br>", " ") for _, text in texts]
+
+
 def test_articles_keep_shared_prose_and_lose_what_changes_around_them(spark):
     layouts = {
         "marked": "<div>Offer {n}</div><article><h1>Title {n}</h1><p>Quoted in both.</p>"
