@@ -15,7 +15,7 @@ from starload.llm.batches import expand, run_bounds, text_chunks
 from starload.llm.corpus import text_or_empty
 from starload.llm.crf import ChainModel, ChainTrainer, Features
 from starload.llm.words import LETTERS, Words, mix
-from starload.operators.relational import literal_table
+from starload.operators.relational import literal_table, named
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -45,15 +45,19 @@ def fit_language_model(
     *,
     sample_texts: int = 4000,
     excerpt_chars: int = 500,
-    max_languages: int = 64,
+    max_languages: int = 512,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of about ``sample_texts`` rows, and never twice that.
 
-    The ``max_languages`` most frequent languages have equal shares of the sample, and each text
-    gives one excerpt of at most ``excerpt_chars`` from anywhere in it. Labels are per document, so
-    code-switched chains are made by splicing short runs of words from different excerpts. Rows
-    without a language or a letter are ignored; if none is left, the model knows no language.
+    Every language is learned. They have equal shares of the sample, at least one text each, and a
+    text gives one excerpt of at most ``excerpt_chars`` from anywhere in it. Labels are per
+    document, so code-switched chains are made by splicing short runs of words from different
+    excerpts. Rows without a language or a letter are ignored; if none is left, the model knows no
+    language.
+
+    A language takes 1 MB in each copy of the model, and twice that in training. More languages
+    than ``max_languages``, or than ``sample_texts``, are refused.
     """
     sample = _excerpts(labelled, sample_texts, excerpt_chars, max_languages, seed)
     languages = sorted(set(sample["lang"].to_pylist()))
@@ -108,16 +112,22 @@ def _excerpts(
     rows = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     rows = rows.withColumn("hash", F.xxhash64(F.lit(seed), "text"))
-    counts = rows.groupBy("lang").agg(F.count_distinct("hash").alias("texts"))
-    frequent = counts.orderBy(F.desc("texts"), "lang").limit(max_languages).collect()
-
-    # About this many distinct texts of the row's language have a smaller hash than its own.
-    place = F.pmod("hash", F.lit(2**40)) / 2**40 * F.col("texts")
+    lot = F.pmod("hash", F.lit(2**40))
+    counts = rows.groupBy("lang").agg(*named(texts=F.count_distinct("hash"), first_lot=F.min(lot)))
+    languages = counts.limit(max_languages + 1).collect()
+    if len(languages) > max_languages:
+        raise ValueError(f"more than {max_languages} languages; raise max_languages")
+    if len(languages) > size:
+        raise ValueError(f"{len(languages)} languages need a text each; raise sample_texts")
+
+    # About this many distinct texts of the row's language have a smaller hash than its own. It is
+    # exact for the first, so that chance leaves no language out.
+    place = F.when(lot == F.col("first_lot"), 0.0).otherwise(lot / 2**40 * F.col("texts"))
     room = F.greatest(F.length("text") - chars + 1, F.lit(1))
     excerpt = F.substr("text", F.pmod(F.shiftright("hash", 40), room) + 1, F.lit(chars))
     return (
-        rows.join(F.broadcast(literal_table(rows.sparkSession, frequent, counts.schema)), "lang")
-        .where(place * len(frequent) < size)
+        rows.join(F.broadcast(literal_table(rows.sparkSession, languages, counts.schema)), "lang")
+        .where(place * len(languages) < size)
         .select(place.alias("place"), "lang", excerpt.alias("text"))
         .distinct()
         .orderBy("place", "lang", "text")

@@ -89,6 +89,32 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
             assert (row.lang_pred, row.score, row.segments) == ("und", 0, [])
 
 
+def long_tail(random: Random, texts: int) -> list[tuple[str, str]]:
+    """Texts in 70 languages, made up for the test, of which the last six are the rarest."""
+    rows = []
+    for number in range(70):
+        letters = [chr(0x4E00 + 5 * number + step) for step in range(5)]
+        for _ in range(texts + (number < 64)):
+            words = ("".join(random.choices(letters, k=2)) for _ in range(40))
+            rows.append((" ".join(words), f"x{number:02}"))
+    return rows
+
+
+def test_the_rarest_of_many_languages_are_learned(spark):
+    model = fit_language_model(table(spark, long_tail(Random(4), 10), LABELLED))
+    assert len(model.languages) == 70
+    rows = identify_languages(table(spark, long_tail(Random(5), 1), LABELLED), model).collect()
+    assert all(row.lang_pred == row.lang and row.score > 0.9 for row in rows)
+
+
+def test_every_language_is_sampled_or_the_fit_is_refused(spark):
+    labelled = table(spark, long_tail(Random(6), 10), LABELLED)
+    assert len(fit_language_model(labelled, sample_texts=70).languages) == 70
+    for bound in ("max_languages", "sample_texts"):
+        with pytest.raises(ValueError, match=f"raise {bound}"):
+            fit_language_model(labelled, **{bound: 69})
+
+
 def test_a_model_without_examples_knows_no_language(spark):
     blank = fit_language_model(table(spark, [], LABELLED))
     assert identify_languages(table(spark, [(1, "word")]), blank).first().lang_pred == "und"
