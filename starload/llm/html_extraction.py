@@ -343,15 +343,20 @@ def _article(lines: Sequence[Line], deleted: set[int]) -> list[int]:
     sizes[0] //= 3
     if article := (headline is not None and lines[headline].article) or max(sizes, key=sizes.get):
         return [place for place in left if lines[place].article == article or place == headline]
-    return left if headline is None else _around_headline(lines, left, headline)
+    if headline is None or lines[headline].in_main:
+        return left
+    return _around_headline(lines, left, headline)
 
 
 def _around_headline(lines: Sequence[Line], left: list[int], headline: int) -> list[int]:
-    """The lines of the smallest element that has the headline and a third of the other text."""
+    """The lines of the smallest element that has the headline and a third of the other text.
+
+    Sections beside the headline, or beside an element around it, continue the article and stay too.
+    """
     before = accumulate((line.joint for line in lines[headline:0:-1]), min)
     after = accumulate((line.joint for line in lines[headline + 1 :]), min)
     depths = [*reversed(list(before)), np.inf, *after]
     others = sorted((place for place in left if place != headline), key=lambda at: -depths[at])
     reached = list(accumulate(len(lines[place].text) for place in others))
     depth = depths[others[bisect_left(reached, reached[-1] / 3)]] if others else 0
-    return [place for place in left if depths[place] >= depth]
+    return [at for at in left if depths[at] >= depth or 0 < lines[at].section <= depths[at]]

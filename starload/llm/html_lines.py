@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 LINE_TYPE = (
     "struct<text:string,joint:int,article:int,in_main:boolean,prose:boolean,headline:boolean,"
-    "links:boolean>"
+    "links:boolean,section:int>"
 )
 
 # Comments, declarations and elements without visible text; or else one tag.
@@ -55,6 +55,7 @@ class Line(NamedTuple):
 
     ``article`` numbers the article element that it lies in, from 1. ``prose`` marks such an
     element's plain paragraphs, headings and items, and ``links`` a line that is mostly link text.
+    ``section`` is the depth of the element that holds its outermost section, or 0 outside any.
     """
 
     text: str
@@ -64,6 +65,7 @@ class Line(NamedTuple):
     prose: bool
     headline: bool
     links: bool
+    section: int
 
 
 @dataclass(slots=True)
@@ -100,7 +102,7 @@ class _Reader:
         self._stack = [_Element("", "", 0, False, False, False, 0, 0)]
         self._open = Counter()
         self._parts: list[str] = []
-        self._link_chars = self._joint = self._articles = self._landmarks = 0
+        self._link_chars = self._joint = self._articles = self._landmarks = self._section = 0
 
     def add_text(self, raw: str) -> None:
         text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
@@ -137,6 +139,8 @@ class _Reader:
         if is_block:
             block = (tag, len(self._stack), tag in _PROSE and not names)
         marks = (is_furniture, is_suspect, len(self.lines), self._landmarks)
+        if tag == "section" and not self._open["section"]:
+            self._section = len(self._stack)
         self._stack.append(_Element(tag, *block, *marks))
         self._articles += tag == "article" and not self._open["article"]
         self._landmarks += tag in ("h1", "main")
@@ -172,6 +176,7 @@ class _Reader:
             prose = bool(article) and self._stack[-1].is_plain
             most_links = 0.8 if self._stack[-1].block == "p" else 0.5
             flags = (prose, self._open["h1"] > 0, self._link_chars > most_links * len(text))
-            self.lines.append(Line(text, self._joint, article, self._open["main"] > 0, *flags))
+            in_main, section = self._open["main"] > 0, self._section if self._open["section"] else 0
+            self.lines.append(Line(text, self._joint, article, in_main, *flags, section))
             self._joint = len(self._stack)
         self._parts, self._link_chars = [], 0

@@ -119,6 +119,20 @@ def test_articles_keep_shared_prose_and_lose_what_changes_around_them(spark):
         assert row.partner_id == 1 - row.page_id
 
 
+def test_all_sections_stay_without_an_article_element(spark):
+    first, second = "<h1>Title</h1><p>The first half.</p>", "<p>The other half.</p>"
+    sections = f"<section>{first}</section><section>{second}</section>"
+    layouts = [
+        f"<main>{sections}</main><div>Reader: nice</div>",
+        f"<main><div>{first}</div><div>{second}</div></main>",
+        f"<div>{sections}<section id=comments>Hm</section></div><div>Reader: nice</div>",
+        f"<div>{sections}</div><div><section>Elsewhere</section></div>",
+    ]
+    pages = table(spark, [(number, None, html) for number, html in enumerate(layouts)], PAGES)
+    texts = [row.text for row in extract_main_text(pages).collect()]
+    assert texts == ["Title The first half. The other half."] * len(layouts)
+
+
 def test_odd_rows_each_give_one_row(spark):
     long = [f"line {number}" for number in range(30_000)]
     rows = [
