@@ -26,12 +26,17 @@ class Rule:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of the alphabet is random if some ``window`` of it has ``bits`` per character."""
+    """A run of the alphabet is random if some ``window`` of it has ``bits`` per character.
+
+    A shorter run of at ``least`` so many characters is one window. Its threshold shrinks with the
+    logarithm of its length, as does the most entropy that it can have.
+    """
 
     kind: str
     alphabet: str
     window: int
     bits: float
+    least: int = 16
 
 
 RULES = (
@@ -101,7 +106,8 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     """The highest Shannon entropy, in bits per character, among the windows of a run.
 
     The window slides one character at a time. It keeps a count for each letter of the alphabet
-    and the sum of ``n log n`` over the counts, of which a step changes only two terms.
+    and the sum of ``n log n`` over the counts, of which a step changes only two terms. A run
+    shorter than the window is measured whole.
     """
 
     def n_log_n(count: Column) -> Column:
@@ -125,7 +131,8 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     def steps(letters: Column) -> Column:
         def step(letter: Column, at: Column) -> Column:
             leaves = F.coalesce(F.get(letters, at - window), F.lit(-1))
-            return F.struct(*named(enters=letter, leaves=leaves, full=at >= window - 1))
+            full = at >= F.least(F.size(letters), F.lit(window)) - 1
+            return F.struct(*named(enters=letter, leaves=leaves, full=full))
 
         return F.transform(letters, step)
 
@@ -133,7 +140,8 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
     counts = F.array_repeat(F.lit(0), len(alphabet))
     empty = F.struct(*named(counts=counts, total=F.lit(0.0), lowest=F.lit(None).cast("double")))
     lowest = F.aggregate(_let(letters, steps), empty, slide)["lowest"]
-    return F.log2(F.lit(window)) - lowest / window
+    width = F.least(F.length(run), F.lit(window))
+    return F.log2(width) - F.try_divide(lowest, width)
 
 
 def _rule_spans(text: Column, rule: Rule, rank: int) -> Column:
@@ -150,21 +158,28 @@ def _entropy_spans(
 ) -> Column:
     """Candidates are runs of all alphabets together; each class then measures its own runs."""
 
+    def shortest(chars: CharacterClass) -> int:
+        return min(chars.least, chars.window)
+
     def in_class(candidate: Column, chars: CharacterClass, rank: int) -> Column:
         def measured(run: Column) -> Column:
             entropy = peak_entropy(run["value"], chars.alphabet, chars.window)
             return _span(run, rank, chars.kind, F.round(entropy, 6))
 
-        pattern = _run_of(chars.alphabet, chars.window)
+        def is_random(span: Column) -> Column:
+            scale = F.log2(span["end"] - span["start"]) / F.log2(F.lit(chars.window))
+            return span["entropy"] >= chars.bits * F.least(scale, F.lit(1.0))
+
+        pattern = _run_of(chars.alphabet, shortest(chars))
         spans = F.transform(_matches(candidate["value"], pattern, candidate["start"]), measured)
-        return F.filter(spans, lambda span: span["entropy"] >= chars.bits)
+        return F.filter(spans, is_random)
 
     def random_runs(candidate: Column) -> Column:
         ranked = enumerate(classes, first_rank)
         return F.concat(*(in_class(candidate, chars, rank) for rank, chars in ranked))
 
     alphabet = "".join(chars.alphabet for chars in classes)
-    candidates = _matches(text, _run_of(alphabet, min(chars.window for chars in classes)))
+    candidates = _matches(text, _run_of(alphabet, min(map(shortest, classes))))
     if allow_list:
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
         candidates = F.filter(candidates, lambda candidate: ~candidate["value"].rlike(allowed))

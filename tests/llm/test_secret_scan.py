@@ -79,6 +79,22 @@ def test_random_strings_are_found_in_their_class(spark):
     assert sum(caught) >= 0.97 * len(kinds)
 
 
+def test_runs_shorter_than_the_window_are_measured_whole(spark):
+    # These keys are made up for the test.
+    keys = {
+        "9F3A7C1E5B0D48E2": "entropy_hex",
+        "9F3A7C1E5B0D48E2A6C17B3": "entropy_hex",
+        "K5QW7ZT2MX4RB6HD": "entropy_base32",
+        "q7Zp+2LmX9vK4tRb8Wc": "entropy_base64",
+    }
+    plain = ["K5QW7ZT2MX4RB6H", "A2A2A2A2B3B3B3B3", "misunderstandings", "getUserAccountName"]
+    found = scan(spark, [*keys, *plain])
+    for (key, kind), row in zip(keys.items(), found):
+        entropy = -sum(n / len(key) * math.log2(n / len(key)) for n in Counter(key).values())
+        assert (0, len(key), kind, pytest.approx(entropy, abs=1e-6)) in map(tuple, row.spans)
+    assert [row.redacted for row in found] == [*("*" * len(key) for key in keys), *plain]
+
+
 def test_the_allow_list_spares_what_only_looks_random(spark):
     harmless = [
         "Zwolfboxkampferjagtviktor",
