@@ -26,7 +26,7 @@ _DOT = r"(?: ?[\[({](?i:dot)[\])}] ?| (?i:dot) |\.)"
 LOOSE_FORMS = (
     (
         "email",
-        r"@|(?i:[\[({]at[\])}]|[ \[({]dot[ \])}])",
+        r"@|(?i:[\[({]at[\])}]|[ \[({]dot[ \])}]| at [^ .]+\.[^ .])",
         rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?:{_DOT}\w{{1,32}}+)?{_AT}"
         rf"(?:[\w-]{{1,63}}+{_DOT}){{1,4}}[A-Za-z]{{2,12}}\b",
     ),

@@ -1,6 +1,7 @@
 """All personal data here is made up for the tests."""
 
 import re
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -98,6 +99,14 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
     assert [row.redacted for row in found] == [wanted or text for text, wanted in cases.items()]
 
 
+def test_addresses_with_a_plain_at_reach_the_trees(spark, model):
+    # These addresses are made up for the test.
+    texts = ["email: jane.doe at example.com", "email: ana AT ñandú-1.example.org"]
+    lenient = replace(model, thresholds=dict.fromkeys(model.thresholds, 0.0))
+    found = find_pii(table(spark, enumerate(texts)), lenient).collect()
+    assert [row.redacted for row in found] == ["email: [EMAIL]"] * 2
+
+
 def test_odd_rows_each_give_one_row(spark, model):
     long = ["a" * 300_000 + " @", "7" * 300_000, "1 " * 100_000, "0" * 9000 + ".1.1.1"]
     rows = [*enumerate([*ODD_TEXTS, *long]), (3, "one"), (None, "a@b.c")]
