@@ -89,7 +89,8 @@ def _records(spark: SparkSession, path: str, header: str, folder: Folder) -> Dat
     in_split = Window.partitionBy("split")
     tangled = _with_quoted(lines.where("NOT is_plain"), in_split.orderBy("line"), "starts_quoted")
     closing = F.min(F.when(F.col("quoted") == 0, F.col("line")))
-    last_line = F.coalesce(closing.over(in_split.orderBy(F.desc("line"))), "next_closing")
+    # A quote that is never closed joins nothing: each line from there on is a record of its own.
+    last_line = F.coalesce(closing.over(in_split.orderBy(F.desc("line"))), "next_closing", "line")
     in_order = F.sort_array(F.collect_list(F.struct("start", "line", RAW_TEXT)))
     joined = (
         tangled.withColumn("last_line", last_line)

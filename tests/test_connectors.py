@@ -85,8 +85,8 @@ def test_records_may_span_the_splits_of_a_file(spark, warehouse, tmp_path, setti
 
 def test_a_stray_quote_harms_no_other_record(warehouse, tmp_path):
     # The damaged lines are made up for this test.
-    damaged = ['"closed"early,2', '"never closed,4\nand on']
-    lines = ["name,amount", '5" disk,1', damaged[0], "", "sound,3", damaged[1]]
+    damaged = ['"closed"early,2', '"never closed,4', "and on"]
+    lines = ["name,amount", '5" disk,1', damaged[0], "", "sound,3", *damaged[1:]]
     (tmp_path / "dump.csv").write_text("\n".join(lines))
     table = Table("amounts", {"name": TEXT, "amount": INT})
     stored = ingest_delimited(warehouse, table, str(tmp_path / "dump.csv"))
@@ -94,6 +94,19 @@ def test_a_stray_quote_harms_no_other_record(warehouse, tmp_path):
     assert rows_of(warehouse.read(table.rejects), "record") == sorted(zip(damaged))
 
 
+@pytest.mark.parametrize("split_bytes", [500, 1 << 20])
+def test_records_after_an_unclosed_quote_are_kept(warehouse, tmp_path, settings, split_bytes):
+    # The damaged line is made up for this test.
+    damaged, later = '"never closed,4', [(f"item {number}", number) for number in range(200)]
+    lines = ["name,amount", '"two\nlines",1', damaged, *(f"{name},{n}" for name, n in later)]
+    (tmp_path / "dump.csv").write_text("\n".join(lines))
+    settings("spark.sql.files.maxPartitionBytes", split_bytes)
+    table = Table("amounts", {"name": TEXT, "amount": INT})
+    stored = ingest_delimited(warehouse, table, str(tmp_path / "dump.csv"))
+    assert sorted(map(tuple, stored.collect())) == sorted([("two\nlines", 1), *later])
+    assert rows_of(warehouse.read(table.rejects), "record") == [(damaged,)]
+
+
 def test_a_dump_with_other_columns_is_refused(warehouse, tmp_path):
     (tmp_path / "dump.csv").write_text("second,first\na,b\n")
     table = Table("pairs", {"first": TEXT, "second": TEXT})
