@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.corpus import read_table, single_spaced, table_path
+from starload.llm.divergence import audit_sources
 from starload.llm.exact_dedup import DedupStream
 from starload.llm.html_extraction import extract_main_text
+from starload.llm.infilling import fill_in_middle, restored
 from starload.llm.jaccard import jaccard_classes
 from starload.llm.language import fit_language_model, identify_languages
 from starload.llm.mixing import mix_sources
@@ -14,6 +16,7 @@ from starload.llm.packing import pack
 from starload.llm.pii import find_pii, fit_pii_model
 from starload.llm.pii_candidates import CERTAIN_FORMS
 from starload.llm.pii_examples import planted_examples
+from starload.llm.quality import fit_quality_model, score_quality
 from starload.llm.secret_scan import RULES, find_secrets
 from starload.llm.substring_dedup import remove_repeats
 
@@ -88,6 +91,38 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "segments")
 
 
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the ``held_out`` third."""
+    docs = read_table(spark, folder).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and source: its distance from every other source, and its ten telling terms."""
+    return audit_sources(read_table(spark, folder))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its fill-in-the-middle form and cuts, and digests of it and of its reversal."""
+    return fill_in_middle(read_table(spark, folder).select("doc_id", "text")).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
+
+
 def _span_report(found: DataFrame, by_rule: Column, kinds: list[str]) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long")

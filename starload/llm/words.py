@@ -45,6 +45,14 @@ def window_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     return combine(*(hashes[step : step + count] for step in range(width)), seed=seed)
 
 
+def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The texts' UTF-8 end to end, and the offsets between which each lies. Null is empty."""
+    texts = texts.fill_null("").cast(pa.large_binary())
+    _, offset_buffer, byte_buffer = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
+    return bytes(memoryview(byte_buffer or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0]
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, in one sequence.
@@ -62,12 +70,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, alphabet: bytes = NOT_SPACE) -> "Words":
         """Split the texts into runs of the alphabet's bytes. A null text has no words."""
-        texts = texts.fill_null("").cast(pa.large_binary())
-        _, offset_buffer, byte_buffer = texts.buffers()
-        offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
-        data = bytes(memoryview(byte_buffer or b"")[offsets[0] : offsets[-1]])
-        offsets = offsets - offsets[0]
-
+        data, offsets = text_bytes(texts)
         inside = np.frombuffer(data.translate(alphabet), bool)
         continues = np.zeros(len(data) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]

@@ -17,9 +17,16 @@ from tests.llm.test_secret_scan import known_forms
 
 
 @pytest.mark.parametrize(
-    "query", [queries.exact_dedup, queries.jaccard_join, queries.substring_dedup]
+    "query",
+    [
+        queries.exact_dedup,
+        queries.infilling_examples,
+        queries.jaccard_join,
+        queries.source_divergence,
+        queries.substring_dedup,
+    ],
 )
-def test_de_duplication_matches_its_sql(spark, sample_folder, query):
+def test_a_query_matches_its_sql(spark, sample_folder, query):
     assert_matches_sql(query(spark, sample_folder), sample_folder, crosscheck_sql(query.__name__))
 
 
@@ -63,6 +70,16 @@ def test_languages_of_held_out_documents(spark, sample_folder):
     assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) >= 0.98 * len(held_out)
 
 
+def test_quality_of_held_out_documents(spark, sample_folder):
+    truth = {row["doc_id"]: row["quality"] for row in stored_rows(sample_folder, "labels")}
+    rows = queries.quality_classifier(spark, sample_folder).collect()
+    assert len(rows) == len(stored_rows(sample_folder))
+    assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
+    for label in (0, 1):
+        guesses = [row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert guesses.count(label) >= 0.9 * len(guesses) > 0
+
+
 def test_the_mix_comes_near_its_targets(spark, sample_folder):
     sizes = {row["doc_id"]: len(words_of(row["text"])) for row in stored_rows(sample_folder)}
     mixed, taken = queries.source_mix(spark, sample_folder).collect(), Counter()
