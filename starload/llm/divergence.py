@@ -7,7 +7,7 @@ from starload.llm.corpus import text_or_empty
 from starload.llm.term_counts import term_counts
 from starload.operators.lookups import attach, by_wide_key
 from starload.operators.relational import named, stack, top_per_key
-from starload.scratch import materialize, materialize_counted
+from starload.scratch import materialize_counted
 
 # Shares are whole billionths, so that every sum is exact and independent of its order.
 SCALE = 1_000_000_000
@@ -48,55 +48,55 @@ def audit_sources(
         raise ValueError("min_documents, smoothing, slice_terms and tile_sources must be positive")
     texts = docs.select(*(text_or_empty(name).alias(name) for name in (*_GROUP, "text")))
     counts = term_counts(texts, min_documents, slice_terms)
-    overall = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"))
-    groups, size = materialize_counted(_groups(texts, counts, overall, smoothing, tile_sources))
+    groups, size = materialize_counted(_groups(texts, counts, smoothing, tile_sources))
 
     group, figures = F.struct(*_GROUP), dict.fromkeys(groups.drop(*_GROUP).columns)
     of_group = by_wide_key(group, groups.withColumn("group", group), "group", figures, size)
-    shares = attach(counts, of_group).withColumn("p", _share(F.col("count") + smoothing, "mass"))
-
-    distinctive = (
-        shares.join(overall, ["lang", "term"])
-        .withColumn("q", _share(F.col("lang_count") + smoothing, "lang_mass"))
-        .where("p > q")
-        .select(*_GROUP, *named(item="term", value=_difference("p", "q")))
+    shares = attach(counts, of_group).withColumns(
+        {
+            "p": _share(F.col("count") + smoothing, "mass"),
+            "q": _share(F.col("lang_count") + smoothing, "lang_mass"),
+        }
     )
+    terms = shares.where("p > q").select("id", *named(item="term", value=_difference("p", "q")))
+    names = groups.select(*named(other_id="id", item="source"))
+    pairs = _pair_values(groups, shares).join(names, "other_id")
+
     order = [F.desc("value"), "item"]
-    place = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(*order))
     parts = {
-        "pair": _pair_values(groups, shares).withColumn("rank", place),
-        "term": top_per_key(distinctive, _GROUP, order, top_terms, "rank"),
+        "pair": pairs.withColumn("rank", place),
+        "term": top_per_key(terms, ["id"], order, top_terms, "rank"),
     }
-    return materialize(
-        stack(
-            rows.select(*_GROUP, F.lit(part).alias("part"), "item", "value", "rank")
-            for part, rows in parts.items()
-        )
-    )
+    ranked = stack(rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+    return ranked.join(groups, "id").select(*_GROUP, "part", "item", "value", "rank")
 
 
 def _share(weight: Column, mass: str) -> Column:
-    """The product may pass 64 bits, and so is taken in decimals."""
-    return 1 + F.call_function("div", weight.cast("decimal(20,0)") * SCALE, F.col(mass))
+    """A product that would pass 64 bits is taken in decimals."""
+    narrow, wide = (
+        F.call_function("div", weight.cast(kind) * SCALE, F.col(mass))
+        for kind in ("long", "decimal(20,0)")
+    )
+    return 1 + F.when(weight < 2**63 // SCALE, narrow).otherwise(wide)
 
 
 def _difference(p: str, q: str) -> Column:
     return F.expr(f"({p} - {q}) * ({p} - {q}) div ({p} + {q})")
 
 
-def _groups(
-    texts: DataFrame, counts: DataFrame, overall: DataFrame, smoothing: int, tile_sources: int
-) -> DataFrame:
-    """Per source: the denominators of its and its language's shares, and an ``absent`` term's.
+def _groups(texts: DataFrame, counts: DataFrame, smoothing: int, tile_sources: int) -> DataFrame:
+    """Per language and source: an ``id``, both denominators, and the share of an ``absent`` term.
 
     It also has its language's ``vocabulary`` size, and the ``tiles`` that its sources fill.
     """
     listed = texts.select(*_GROUP, F.lit(0).alias("count"))
     totals = stack([listed, counts]).groupBy(*_GROUP).agg(F.sum("count").alias("total"))
+    kept = counts.select("lang", F.col("term_id").alias("term")).distinct()
     figures = named(vocabulary=F.count("term"), lang_total=F.sum("total"), sources=F.count("total"))
-    languages = stack([totals, overall]).groupBy("lang").agg(*figures)
+    languages = stack([totals, kept]).groupBy("lang").agg(*figures)
     # Without a vocabulary no share is ever used, but it must not divide by zero.
-    added = F.greatest(smoothing * F.col("vocabulary"), F.lit(1))
+    added = smoothing * F.greatest("vocabulary", F.lit(1))
     return (
         totals.join(languages, "lang")
         .select(
@@ -104,8 +104,9 @@ def _groups(
             "vocabulary",
             *named(mass=F.col("total") + added, lang_mass=F.col("lang_total") + added),
             F.ceil(F.col("sources") / tile_sources).alias("tiles"),
+            F.monotonically_increasing_id().alias("id"),
         )
-        .withColumn("absent", _share(F.least(F.lit(smoothing), "mass"), "mass"))
+        .withColumn("absent", _share(F.lit(smoothing), "mass"))
     )
 
 
@@ -116,35 +117,34 @@ def _pair_values(groups: DataFrame, shares: DataFrame) -> DataFrame:
     the other lacked those; terms with one share are taken together. Only terms that both really
     have are matched, and correct it once more. All three are summed before they are shuffled.
     """
-    known = [*_GROUP, "absent", "tiles"]
-    levels = shares.groupBy(*known, "p").agg(F.count("*").alias("terms"))
-    neither, only_one = _difference("absent", "other.absent"), _difference("p", "other.absent")
-    both = _difference("p", "other.p") - only_one - _difference("absent", "other.p") + neither
-    once, each_way = "source < other.source", "source <> other.source"
+    levels = shares.groupBy("lang", "id", "absent", "tiles", "p").agg(F.count("*").alias("terms"))
+    neither, only_one = _difference("absent", "other_absent"), _difference("p", "other_absent")
+    both = _difference("p", "other_p") - only_one - _difference("absent", "other_p") + neither
+    once, each_way = "id < other_id", "id <> other_id"
     corrections = [
-        (_facing(groups, groups).where(once), F.col("vocabulary") * neither),
-        (_facing(levels, groups).where(each_way), F.col("terms") * (only_one - neither)),
-        (_facing(shares, shares, "term").where(once), both),
+        (_facing(groups, groups, "lang").where(once), F.col("vocabulary") * neither),
+        (_facing(levels, groups, "lang").where(each_way), F.col("terms") * (only_one - neither)),
+        (_facing(shares, shares, "term_id").where(once), both),
     ]
-    ends = named(low=F.least("source", "other.source"), high=F.greatest("source", "other.source"))
+    ends = named(low=F.least("id", "other_id"), high=F.greatest("id", "other_id"))
     sums = (
-        stack(rows.select("lang", *ends, value.alias("value")) for rows, value in corrections)
-        .groupBy("lang", "low", "high")
+        stack(rows.select(*ends, value.alias("value")) for rows, value in corrections)
+        .groupBy("low", "high")
         .agg(F.sum("value").alias("value"))
     )
-    ways = (F.struct(*named(source=a, item=b)) for a, b in (("low", "high"), ("high", "low")))
-    return sums.select("lang", F.inline(F.array(*ways)), "value")
+    ways = (F.struct(*named(id=a, other_id=b)) for a, b in (("low", "high"), ("high", "low")))
+    return sums.select(F.inline(F.array(*ways)), "value")
 
 
-def _facing(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-    """Each row beside every ``other`` of its language and keys.
+def _facing(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Each row beside the others of its key.
 
     Sources are dealt into tiles and each two tiles meet on their own, so that neither a large
     language nor a term that every source has is one task's work.
     """
-    own = F.pmod(F.xxhash64("source"), F.col("tiles"))
+    own = F.pmod(F.hash("id"), F.col("tiles"))
     every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    fields = F.struct(*(name for name in ("source", "absent", "p") if name in others.columns))
-    across = others.select("lang", *keys, *named(tile=every, other_tile=own, other=fields))
+    fields = {f"other_{name}": name for name in ("id", "absent", "p") if name in others.columns}
+    across = others.select(key, *named(tile=every, other_tile=own, **fields))
     down = rows.select("*", *named(tile=own, other_tile=every))
-    return down.join(across.hint("shuffle_merge"), ["lang", *keys, "tile", "other_tile"])
+    return down.join(across.hint("shuffle_merge"), [key, "tile", "other_tile"])

@@ -1,97 +1,131 @@
-"""Exact term counts per language and source, summed from sparse document vectors."""
+"""Exact term counts per language and source, summed from sparse document vectors.
+
+A term is a run of ASCII letters and of any characters beyond ASCII, with A to Z in lower case.
+"""
 
 import math
+from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
-from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starload.operators.relational import literal_table, named
+from starload.llm.batches import expand, run_bounds, run_starts, text_chunks
+from starload.llm.words import LETTERS, Words
+from starload.operators.relational import literal_table
 from starload.scratch import materialize, new_folder, work_folder
 from starload.session import in_parallel
 
-# A term is a run of ASCII letters and of any characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-
 # The largest vocabulary size that can be asked for, so that no term is cut off by its rank.
 _ALL_TERMS = 2**31 - 1
 _FITS_AT_ONCE = 4
+_CHUNK_BYTES = 1 << 23
+# A vocabulary that fills a slice is measured by this many of its terms, to about 1%.
+_MEASURED_TERMS = 10_000
 
-_COUNTS = "lang string, source string, term string, count long"
-_SLICES = "lang string, first_slice int, slices int"
-
-
-def terms_of(text: Column) -> Column:
-    """The terms of a text in order, with A to Z in lower case."""
-    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(TERM), 0)
+_COUNTS = "lang string, source string, term string, term_id long, count long, lang_count long"
+_TERMS = "slice long, source string, terms string, evidence string"
 
 
 def term_counts(texts: DataFrame, min_documents: int, slice_terms: int) -> DataFrame:
     """Rows of ``lang``, ``source``, ``term`` and a positive ``count``, as a written table.
 
     ``texts`` has ``lang``, ``source`` and ``text``, none of them null. A language keeps every term
-    that is in at least ``min_documents`` of its rows.
+    that is in at least ``min_documents`` of its rows. ``term_id`` stands for the language and the
+    term together, and ``lang_count`` is the term's count in all the language's sources.
 
-    A fitted vocabulary is held by one machine and sent to all others. So a language's distinct
-    terms are estimated first, and dealt by hash into slices of at most about ``slice_terms``, each
-    with a vectorizer of its own. The terms are written by slice, and a fit reads only its own.
+    A fitted vocabulary is held by one machine and sent to all others. So each language's is
+    measured first, and dealt by hash into slices of at most about ``slice_terms``, each with a
+    vectorizer of its own. The terms are written by slice, and a fit reads only its own.
     """
     spark = texts.sparkSession
-    slices = _slices_needed(texts, slice_terms)
+    slices = _slices_needed(texts, min_documents, slice_terms)
     languages = [lang for lang, count in slices.items() for _ in range(count)]
     if not languages:
         return literal_table(spark, [], StructType.fromDDL(_COUNTS))
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, size=_CHUNK_BYTES):
+            yield _sliced_terms(chunk, slices, min_documents)
+
     target = new_folder(spark, "term-counts")
     paths = [f"{target}/{number}" for number in range(len(languages))]
     with work_folder(spark) as folder:
-        terms = materialize(_sliced_terms(texts, slices), folder, partition_by="slice")
+        terms = materialize(texts.mapInArrow(split, _TERMS), folder, partition_by="slice")
 
         def count_slices(first: int) -> None:
             for number in range(first, len(languages), _FITS_AT_ONCE):
                 sums = _summed_vectors(terms.where(F.col("slice") == number), min_documents)
-                sums.withColumn("lang", F.lit(languages[number])).write.parquet(paths[number])
+                term_id = F.col("index").cast("long") * len(languages) + number
+                known = {"lang": F.lit(languages[number]), "term_id": term_id}
+                sums.withColumns(known).drop("index").write.parquet(paths[number])
 
         in_parallel(spark, (partial(count_slices, first) for first in range(_FITS_AT_ONCE)))
     return spark.read.schema(_COUNTS).parquet(*paths)
 
 
-def _slices_needed(texts: DataFrame, slice_terms: int) -> dict[str, int]:
-    """For each language that has a term. Spellings are counted, which errs on the safe side."""
-    spellings = texts.select("lang", F.explode(F.regexp_extract_all("text", F.lit(TERM), 0)))
-    sizes = spellings.groupBy("lang").agg(F.approx_count_distinct("col")).collect()
-    return {lang: max(math.ceil(size / slice_terms), 1) for lang, size in sorted(sizes)}
+def _terms(chunk: pa.RecordBatch) -> Words:
+    return Words.of(pc.ascii_lower(chunk["text"]), LETTERS)
 
 
-def _sliced_terms(texts: DataFrame, slices: dict[str, int]) -> DataFrame:
-    """For each text and each ``slice`` that it has terms of: its ``source`` and those ``terms``."""
-    numbered = zip(slices, accumulate(slices.values(), initial=0), slices.values())
-    plan = literal_table(texts.sparkSession, numbered, StructType.fromDDL(_SLICES))
-    rows = texts.join(F.broadcast(plan), "lang").withColumn("terms", terms_of(F.col("text")))
-    if max(slices.values()) == 1:
-        return rows.select("source", "terms", F.col("first_slice").alias("slice"))
+def _slices_needed(texts: DataFrame, min_documents: int, slice_terms: int) -> dict[str, int]:
+    """For each language, from the kept terms in one range of hashes. It decides no result."""
+    stride = max(slice_terms // _MEASURED_TERMS, 1)
 
-    def placed(term: Column) -> Column:
-        number = F.col("first_slice") + F.pmod(F.hash(term), F.col("slices"))
-        return F.struct(*named(slice=number, term=term))
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            terms = _terms(chunk)
+            hashes = terms.hashes()
+            places = np.flatnonzero(hashes <= (2**64 - 1) // stride)
+            rows = np.searchsorted(terms.bounds, places, "right") - 1
+            seen = {"lang": chunk["lang"].take(rows), "hash": hashes[places].view(int), "row": rows}
+            spread = pa.table(seen).group_by(["lang", "hash"], use_threads=False)
+            yield from spread.aggregate([("row", "count_distinct")]).to_batches()
 
-    def run(number: Column) -> Column:
-        start = F.array_position("numbers", number)
-        length = F.size("numbers") - F.array_position("backwards", number) - start + 2
-        return F.struct(*named(terms=F.slice("terms", start, length), slice=number))
+    spread = texts.drop("source").mapInArrow(measured, "lang string, hash long, documents long")
+    listed = spread.unionByName(texts.select("lang"), allowMissingColumns=True)
+    per_term = listed.groupBy("lang", "hash").agg(F.sum("documents").alias("documents"))
+    kept = per_term.groupBy("lang").agg(F.count_if(F.col("documents") >= min_documents)).collect()
+    return {lang: max(math.ceil(count * stride / slice_terms), 1) for lang, count in sorted(kept)}
 
-    ordered = rows.select("source", F.sort_array(F.transform("terms", placed)).alias("placed"))
-    return (
-        ordered.select("source", *named(terms="placed.term", numbers="placed.slice"))
-        .withColumn("backwards", F.reverse("numbers"))
-        .select("source", F.inline(F.transform(F.array_distinct("numbers"), run)))
-    )
+
+def _sliced_terms(
+    chunk: pa.RecordBatch, slices: dict[str, int], min_documents: int
+) -> pa.RecordBatch:
+    """A row for each text and slice: all its ``terms`` there, and its ``evidence`` for the fit.
+
+    That a term is in enough texts is shown by the first ``min_documents`` of them in a chunk. So
+    the evidence has each term once, and leaves out those that are already settled.
+    """
+    terms, sizes = _terms(chunk), np.array([*slices.values()])
+    langs = pc.index_in(chunk["lang"], pa.array(slices, pa.string())).to_numpy()
+    spellings, (texts, _) = terms.strings().dictionary_encode(), expand(terms.counts)
+    codes, spelt = spellings.indices.to_numpy(), spellings.dictionary
+    numbers = (np.cumsum(sizes) - sizes)[langs][texts]
+    if sizes.max() > 1:
+        numbers += (Words.of(spelt, LETTERS).hashes() >> 1).view(int)[codes] % sizes[langs][texts]
+        order = np.argsort(numbers, kind="stable")
+        codes, texts, numbers = codes[order], texts[order], numbers[order]
+    bounds = run_bounds(texts, numbers)
+    firsts, (rows, _) = bounds[:-1], expand(np.diff(bounds))
+
+    sightings = np.sort((numbers * len(spelt) + codes) * len(bounds) + rows)
+    kinds, rows = np.divmod(sightings[run_starts(sightings)], len(bounds))
+    counted = expand(np.diff(run_bounds(kinds)))[1] < min_documents
+    evidence = np.sort(rows[counted] * len(spelt) + kinds[counted] % len(spelt))
+    evidence_bounds = np.searchsorted(evidence, np.arange(len(bounds)) * len(spelt))
+
+    def joined(chosen: np.ndarray, edges: np.ndarray) -> pa.Array:
+        return pc.binary_join(pa.LargeListArray.from_arrays(edges, spelt.take(chosen)), " ")
+
+    lists = joined(codes, bounds), joined(evidence % len(spelt), evidence_bounds)
+    columns = [numbers[firsts], chunk["source"].take(texts[firsts]), *lists]
+    return pa.record_batch(columns, ["slice", "source", "terms", "evidence"])
 
 
 def _summed_vectors(documents: DataFrame, min_documents: int) -> DataFrame:
@@ -103,15 +137,16 @@ def _summed_vectors(documents: DataFrame, min_documents: int) -> DataFrame:
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_ALL_TERMS
     )
-    model = vectorizer.fit(documents)
+    evidence = documents.where("evidence <> ''").select(F.split("evidence", " ").alias("terms"))
+    model = vectorizer.fit(evidence)
     kept = pa.array(model.vocabulary, pa.string())
-    numbered = pa.table({"index": pa.array(range(len(kept)), pa.int32()), "term": kept})
-    vectors = model.transform(documents).select("source", F.unwrap_udt("vector").alias("sparse"))
-    entries = F.arrays_zip(*named(index="sparse.indices", count="sparse.values"))
+    numbered = pa.table({"index": np.arange(len(kept), dtype=np.int32), "term": kept})
+    vectors = model.transform(documents.withColumn("terms", F.split("terms", " ")))
     return (
-        vectors.select("source", F.inline(entries))
-        .groupBy("source", "index")
-        .agg(F.sum(F.col("count").cast("long")).alias("count"))
+        vectors.select("source", F.unwrap_udt("vector").alias("sparse"))
+        .select("source", "sparse.values", F.posexplode_outer("sparse.indices"))
+        .groupBy("source", F.col("col").alias("index"))
+        .agg(F.sum(F.get("values", "pos").cast("long")).alias("count"))
+        .withColumn("lang_count", F.sum("count").over(Window.partitionBy("index")))
         .join(F.broadcast(documents.sparkSession.createDataFrame(numbered)), "index")
-        .drop("index")
     )

@@ -84,6 +84,12 @@ class Words:
         """The number of words of each text."""
         return np.diff(self.bounds)
 
+    def strings(self) -> pa.StringArray:
+        """The words themselves."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), self.offsets[-1])
+        buffers = pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(self.data)
+        return pa.StringArray.from_buffers(len(edges) - 1, *buffers)[::2]
+
     def packed(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes from each start, as one integer."""
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))

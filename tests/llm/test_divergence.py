@@ -81,8 +81,14 @@ def test_slices_tiles_and_shuffled_joins_change_no_row(spark, rows, settings):
 
 def test_arithmetic_stays_exact_at_trillions_of_words(spark, monkeypatch):
     counts = {"a": Counter(the=7 * 10**13 + 1, of=3), "b": Counter(the=10**13, rare=10**12 + 7)}
-    listed = [("en", name, *item) for name, seen in counts.items() for item in seen.items()]
-    huge = table(spark, listed, "lang string, source string, term string, count long")
+    kept = sum(counts.values(), Counter())
+    listed = [
+        ("en", name, term, [*kept].index(term), count, kept[term])
+        for name, seen in counts.items()
+        for term, count in seen.items()
+    ]
+    schema = "lang string, source string, term string, term_id long, count long, lang_count long"
+    huge = table(spark, listed, schema)
     monkeypatch.setattr(divergence, "term_counts", lambda *_: huge)
     found = audit_sources(huge.withColumn("text", F.lit(""))).collect()
     assert sorted(map(tuple, found)) == dense_audit({"en": counts})
