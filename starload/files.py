@@ -21,6 +21,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
+    def uri(self, name: str) -> str:
+        """An entry's full address, which means the same from any working folder."""
+        return self._files.makeQualified(self._at(name)).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 

@@ -32,6 +32,10 @@ class Calendar:
     first: date
     last: date
 
+    def __post_init__(self) -> None:
+        if self.last < self.first:
+            raise ValueError(f"a calendar cannot run from {self.first} back to {self.last}")
+
     @property
     def days(self) -> int:
         return (self.last - self.first).days + 1

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import OPEN_END, OPEN_START, date_key, midnight
+from starload.functions.dates import Calendar, OPEN_END, OPEN_START, date_key, midnight
 from starload.functions.text import clean_id, clean_text, fill_null, label_of, recode
 from starload.legacy import model
 from starload.operators.constraints import fits_decimal, not_reserved, within_calendar
@@ -83,13 +83,15 @@ def screen_tariffs(sources: Sources) -> DataFrame:
     return screen(sources.table(TARIFFS), prepared, rules)
 
 
-def screen_usage_by_service(usage: DataFrame) -> DataFrame:
+def screen_usage_by_service(usage: DataFrame, calendar: Calendar) -> DataFrame:
     """The service key follows the feed that a record came from, never its tariff."""
-    screened = screen_usage(usage, undated=model.UNKNOWN_DATE_KEY)
+    screened = screen_usage(usage, calendar, undated=model.UNKNOWN_DATE_KEY)
     return screened.withColumn("sk_servicio", label_of("service", SERVICE_KEYS))
 
 
-def screen_transmissions(log: DataFrame, run_date: date) -> DataFrame:
+def screen_transmissions(
+    log: DataFrame, calendar: Calendar = CALENDAR, *, run_date: date
+) -> DataFrame:
     """A file has one date: when it was sent, else when it was made, else the day of the load."""
     time = F.coalesce("fecha_envio_ftp", "fecha_creacion", midnight(run_date))
     prepared = {
@@ -99,7 +101,7 @@ def screen_transmissions(log: DataFrame, run_date: date) -> DataFrame:
         "estado_envio": status_label(),
         **transmission_measures(default_attempts=1),
     }
-    return screen(log, prepared, [within_calendar("fecha", CALENDAR)])
+    return screen(log, prepared, [within_calendar("fecha", calendar)])
 
 
 _SCREENED_DIMENSIONS = {

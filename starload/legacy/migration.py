@@ -54,7 +54,8 @@ def compare_models_tap_totals(
         return totals.join(listed, F.col("id") == F.col("nk_id_operador"), "left")
 
     star = DerivedStar(sources)
-    old_facts = accepted(loads.screen_transmissions(sources.table(TRANSMISSIONS), run_date))
+    screened = loads.screen_transmissions(sources.table(TRANSMISSIONS), run_date=run_date)
+    old_facts = accepted(screened)
     old_operators = accepted(loads.screen_operators(sources))
     sides = [
         monthly("old", old_facts, "id_operador", "fecha", old_operators),

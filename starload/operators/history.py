@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import OPEN_END
+from starload.operators.intervals import highest_cover
+from starload.operators.relational import named
 
 VERSION = "version_no"
 
@@ -55,17 +57,42 @@ def number_versions(versions: DataFrame, member: str, order: str, name: str = VE
 
 
 def periods_in_force(versions: DataFrame, history: History, order: str) -> DataFrame:
-    """Shorten versions so that none overlap: on any day, the one added last is in force.
+    """Versions cut so that none overlap: on any day, the last in ``order`` that holds it counts.
 
-    Only a version that came with its own end date can overlap later ones. Those run without a
-    break up to the open end, so it is enough to stop each version where a later one begins.
-    Versions that are left without a day are dropped.
+    A version that outlasts a later one is in force again after it, and so has several rows; there
+    are fewer than twice as many rows as versions. A version that never counts has none. One pass
+    looks for such nested members first, since all others need only :func:`cut_at_successors`.
     """
-    later = (
-        Window.partitionBy(history.natural_key)
-        .orderBy(F.desc(order))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    key, start, end = history.natural_key, history.start, history.end
+    forward = versions.where(F.col(start) <= F.col(end))
+    leaves_gap = ~(_next_start(history, order) - 1 <= F.col(end)).eqNullSafe(True)
+    earlier = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    is_inner = leaves_gap & (F.max(end).over(earlier) > F.col(end))
+    nested = forward.withColumn("_is_inner", is_inner).where("_is_inner").select(key)
+    if not nested.count():
+        return cut_at_successors(forward, history, order)
+
+    attributes = F.struct(order, *forward.drop(key, start, end, order).columns)
+    periods = forward.join(nested, key, "left_semi").select(
+        key, *named(first_day=start, last_day=end, _version=attributes)
     )
-    last_day = F.least(history.end, F.date_sub(F.min(history.start).over(later), 1))
+    pieces = highest_cover(periods, [key], "_version").where("_version IS NOT NULL")
+    return cut_at_successors(forward.join(nested, key, "left_anti"), history, order).unionByName(
+        pieces.select(key, *named(**{start: "first_day", end: "last_day"}), "_version.*")
+    )
+
+
+def cut_at_successors(versions: DataFrame, history: History, order: str) -> DataFrame:
+    """Stop each version where a later one begins, and drop those that are left without a day.
+
+    That settles all overlaps if later versions run on without a break, as those of
+    :func:`fold_versions` do.
+    """
+    last_day = F.least(history.end, _next_start(history, order) - 1)
     shortened = versions.withColumn(history.end, last_day)
     return shortened.where(F.col(history.start) <= F.col(history.end))
+
+
+def _next_start(history: History, order: str) -> Column:
+    newest_first = Window.partitionBy(history.natural_key).orderBy(F.desc(order))
+    return F.min(history.start).over(newest_first.rowsBetween(Window.unboundedPreceding, -1))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from starload.functions.dates import each_day
 from starload.operators.relational import named, top_per_key
 
-# Blocks of up to 2**21 days, which is over 5,700 years, tile any period.
-_TOP_LEVEL = 21
+# Any two dates are fewer than 2**32 days apart.
+_DATE_BITS = 32
 
 
 def _forward(periods: DataFrame) -> DataFrame:
@@ -44,37 +44,49 @@ def coverage(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     return net.agg(F.sum("step").alias("step")).select(*keys, "day", depth.alias("depth"))
 
 
-def highest_cover(periods: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Disjoint stretches, each with the highest ``value`` that covers it, or null in a gap.
+def tiles(spans: DataFrame, bits: int) -> DataFrame:
+    """Each span of integers ``[_start, _stop)`` as the nodes of a segment tree that make it up.
 
-    Testing every boundary against every period would be quadratic. Instead a period is tiled by
-    at most two aligned blocks per power of two, each block keeps its highest value, and a boundary
-    consults the one block of each size that contains it.
+    A node is an aligned ``_block`` of ``2 ** _level`` integers. A span has at most two on a level,
+    and none on the levels that are wider than itself.
     """
-    spans = _forward(periods).select(
-        *keys, value, *named(start=F.unix_date("first_day"), stop=F.unix_date("last_day") + 1)
-    )
-    each_size = F.explode(F.lit([1 << level for level in range(_TOP_LEVEL + 1)]))
-    size = F.col("size")
-    first, last = F.ceil(F.col("start") / size), F.floor(F.col("stop") / size) - 1
-    tiles = F.when(size == 1 << _TOP_LEVEL, F.sequence(first, last)).otherwise(F.array(first, last))
-    blocks = (
-        spans.withColumn("size", each_size)
-        .where(first <= last)
-        .withColumn("block", F.explode(tiles))
-        .groupBy(*keys, "size", "block")
-        .agg(F.max(value).alias(value))
+    first, end = "-shiftright(-_start, _level)", "shiftright(_stop, _level)"
+    # A block at either end is needed unless its sibling is in the span too.
+    ends = f"if({first} & 1 = 1, {first}, NULL), if({end} & 1 = 1, {end} - 1, NULL)"
+    return (
+        spans.selectExpr("*", f"explode(sequence(0, {bits - 1})) AS _level")
+        .where(f"{first} < {end}")
+        .selectExpr("* EXCEPT (_start, _stop)", f"explode(array({ends})) AS _block")
+        .where("_block IS NOT NULL")
     )
-    steps = (
-        spans.select(*keys, F.explode(F.array("start", "stop")).alias("boundary"))
+
+
+def highest_at_bounds(spans: DataFrame, keys: Sequence[str], value: str, bits: int) -> DataFrame:
+    """For each ``_bound`` of a key's spans, the highest ``value`` that covers it; null in a gap.
+
+    Testing every bound against every span would be quadratic. Instead each node of the tree keeps
+    the highest value among its :func:`tiles`, and a bound consults the one node on each level that
+    contains it.
+    """
+    node = [*keys, "_level", "_block"]
+    nodes = tiles(spans, bits).groupBy(*node).agg(F.max(value).alias(value))
+    return (
+        spans.selectExpr(*keys, "explode(array(_start, _stop)) AS _bound")
         .distinct()
-        .withColumn("size", each_size)
-        .withColumn("block", F.floor(F.col("boundary") / size))
-        .join(blocks, [*keys, "size", "block"], "left")
-        .groupBy(*keys, F.date_from_unix_date("boundary").alias("day"))
+        .selectExpr("*", f"explode(sequence(0, {bits - 1})) AS _level")
+        .selectExpr("*", "shiftright(_bound, _level) AS _block")
+        .join(nodes.hint("shuffle_hash"), node, "left")
+        .groupBy(*keys, "_bound")
         .agg(F.max(value).alias(value))
     )
-    return stretches(steps, keys, value)
+
+
+def highest_cover(periods: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Disjoint stretches, each with the highest ``value`` that covers it, or null in a gap."""
+    first, last = (F.unix_date(day).cast("long") for day in ("first_day", "last_day"))
+    spans = _forward(periods).select(*keys, value, *named(_start=first, _stop=last + 1))
+    steps = highest_at_bounds(spans, keys, value, _DATE_BITS)
+    return stretches(steps.withColumn("day", F.date_from_unix_date("_bound")), keys, value)
 
 
 def until_next(quotes: DataFrame, keys: Sequence[str], tiebreak: str, horizon: Column) -> DataFrame:

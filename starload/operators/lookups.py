@@ -1,18 +1,19 @@
-"""Lookups from facts into dimensions: by key, by version, as of a time and within a period.
+"""Lookups from facts into dimensions: by key and by version, and how any lookup is joined.
 
 A lookup never adds or drops a fact. Facts have no identity to de-duplicate by, so every ambiguity
 is settled on the dimension's side before the join.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import compress
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
-from starload.functions.dates import Calendar, day_of, each_day, midnight
+from starload.functions.dates import day_of
 from starload.functions.text import fill_null
 from starload.operators.history import History, periods_in_force
 from starload.operators.relational import literal_table, named
@@ -22,6 +23,9 @@ from starload.operators.skew import frequent_keys
 BROADCAST_ROWS = "spark.starload.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# One task prepares so many members in less time than it takes to schedule a shuffle.
+_TINY_ROWS = 25_000
+
 # Pieces of a key land on tasks at random, so they are cut small enough for several to share one.
 _PIECES_PER_SPLIT = 4
 
@@ -35,6 +39,10 @@ class Lookup:
     ``members`` holds ``_key`` and the columns to bring, which are the keys of ``defaults``; a
     miss gives the default. ``size`` is an upper bound on the rows of ``members``. It is None if
     their number or their width has no known bound, and then they are never broadcast.
+
+    ``locate`` gives the facts any columns that the key needs, and ``resolve`` turns the joined
+    member into the columns to bring. Members that are ``bucketed`` are stored in hash buckets of
+    their key, and are never shuffled.
     """
 
     key: Column
@@ -42,6 +50,9 @@ class Lookup:
     defaults: Mapping[str, object]
     size: int | None
     condition: Column | None = None
+    locate: Callable[[DataFrame], DataFrame] = lambda facts: facts
+    resolve: Callable[[DataFrame], DataFrame] = lambda joined: joined
+    bucketed: bool = False
 
     @property
     def matches(self) -> Column:
@@ -86,77 +97,31 @@ def by_version(
     defaults: Mapping[str, object],
     size: int,
 ) -> Lookup:
-    """The member's version in force on the fact's day; on overlap, the last in ``order``."""
-    members = periods_in_force(versions, history, order).select(
-        *named(_key=history.natural_key, _first=history.start, _last=history.end), *defaults
-    )
-    in_force = day_of(time).between(F.col("_first"), F.col("_last"))
-    return Lookup(key, members, defaults, size, in_force)
-
+    """Of the member's versions that hold the fact's day, the last in ``order``.
 
-def as_of(
-    time: Column | str,
-    quotes: DataFrame,
-    start: str,
-    defaults: Mapping[str, object],
-    calendar: Calendar,
-) -> Lookup:
-    """The quote that began last before the fact; on a tie, the highest in its first column.
-
-    Quotes begin at midnight, so the answers form a table with one row per calendar day, and the
-    facts are neither sorted nor shuffled. Each year is worked out on its own: an earlier quote
-    competes for its first day.
+    Periods may overlap, nest, leave gaps or be reversed. ``size`` bounds the number of versions.
     """
-    since, last = F.greatest(day_of(start), F.lit(calendar.first)), F.lit(calendar.last)
-    new_year = F.make_date("_year", F.lit(1), F.lit(1))
-    changes = (
-        quotes.where(day_of(start) <= last)
-        .withColumn("_year", F.explode(F.sequence(F.year(since), F.year(last))))
-        .groupBy("_year", F.greatest(since, new_year).alias("_first"))
-        .agg(F.max(F.struct(start, *defaults)).alias("quote"))
-    )
-    following = F.lead("_first").over(Window.partitionBy("_year").orderBy("_first"))
-    last_day = F.least(F.coalesce(following, F.add_months(new_year, 12)) - 1, last)
-    days = changes.withColumn("_last", last_day).select(
-        each_day("_first", "_last").alias("_key"), *(f"quote.{name}" for name in defaults)
+    members = periods_in_force(gathered_if_tiny(versions, size), history, order).select(
+        *named(_key=history.natural_key, _first=history.start, _last=history.end), *defaults
     )
-    return Lookup(day_of(time), days, defaults, calendar.days)
-
+    in_force = day_of(time).between(F.col("_first"), F.col("_last"))
+    return Lookup(key, members, defaults, 2 * size, in_force)
 
-def within_period(
-    time: str,
-    periods: DataFrame,
-    start: str,
-    end: str,
-    value: str,
-    missing: int,
-    calendar: Calendar,
-) -> Lookup:
-    """The highest ``value`` among the periods with ``start <= time <= end``.
 
-    Periods begin and end at midnight, so a day has two answers: one for its first instant, which
-    a period ending that day still holds, and one for the rest. Both are worked out for every
-    calendar day, which turns the range join into a hash join on a table of fixed size.
-    """
-    first_day = F.greatest(day_of(start), F.lit(calendar.first))
-    last_day = F.least(day_of(end), F.lit(calendar.last))
-    days = periods.where(F.col(start) <= F.col(end)).withColumn(
-        "_key", each_day(first_day, last_day)
-    )
-    held = F.when(F.col("_key") < day_of(end), F.lit([True, False])).otherwise(F.lit([True]))
-    members = (
-        days.withColumn("_at_midnight", F.explode(held))
-        .groupBy("_key", "_at_midnight")
-        .agg(F.max(value).alias(value))
-    )
-    same_part_of_day = F.col("_at_midnight") == (F.col(time) == midnight(time))
-    return Lookup(day_of(time), members, {value: missing}, 2 * calendar.days, same_part_of_day)
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most narrow rows that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
 
 
 def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
     """Whether so many narrow rows may be sent to every executor."""
-    limit = int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
-    return size is not None and size <= limit
+    return size is not None and size <= broadcast_limit(spark)
+
+
+def gathered_if_tiny(members: DataFrame, size: int) -> DataFrame:
+    """A dimension that is known to be tiny as one partition, on which no step needs a shuffle."""
+    is_tiny = size <= _TINY_ROWS and fits_broadcast(members.sparkSession, size)
+    return members.coalesce(1) if is_tiny else members
 
 
 def scan_position() -> Column:
@@ -169,25 +134,27 @@ def attach(facts: DataFrame, *lookups: Lookup, spread_by: Column | None = None)
 
     Members within the broadcast limit are sent to the facts. Larger ones are joined by shuffle,
     with each frequent key spread over as many tasks as its share of the facts calls for; one scan
-    finds the frequent keys of all lookups.
+    finds the frequent keys of all lookups. If the members are bucketed, only the facts move.
 
     ``spread_by`` tells the rows of a key apart, and must be the same when a lost task is run
     again. By default it is the row and its task; :func:`scan_position` parts exact copies too.
     """
     shuffled = [not fits_broadcast(facts.sparkSession, lookup.size) for lookup in lookups]
     result, splits = facts, iter(())
-    if any(shuffled):
-        hashes = [lookup.key_hash for lookup in compress(lookups, shuffled)]
-        splits = iter(frequent_keys(facts, *hashes))
+    if large := list(compress(lookups, shuffled)):
+        located = reduce(lambda rows, lookup: lookup.locate(rows), large, facts)
+        splits = iter(frequent_keys(located, *(lookup.key_hash for lookup in large)))
         identity = [F.spark_partition_id(), *facts.columns] if spread_by is None else [spread_by]
         result = facts.withColumn("_spread", F.hash(*identity))
     for lookup, by_shuffle in zip(lookups, shuffled):
+        located = lookup.locate(result)
         if by_shuffle:
-            joined = _salted_join(result, lookup, next(splits))
+            join = _bucketed_join if lookup.bucketed else _salted_join
+            joined = join(located, lookup, next(splits))
         else:
-            joined = result.join(F.broadcast(lookup.members), lookup.matches, "left")
+            joined = located.join(F.broadcast(lookup.members), lookup.matches, "left")
         found = {name: fill_null(name, default) for name, default in lookup.defaults.items()}
-        result = joined.select(*result.columns, *named(**found))
+        result = lookup.resolve(joined).select(*result.columns, *named(**found))
     return result.drop("_spread")
 
 
@@ -209,3 +176,24 @@ def _salted_join(facts: DataFrame, lookup: Lookup, splits: Mapping[int, int]) ->
         .select(*lookup.members.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_copy"))
     )
     return salted.join(copies, lookup.matches & (F.col("_salt") == F.col("_copy")), "left")
+
+
+def _bucketed_join(facts: DataFrame, lookup: Lookup, splits: Mapping[int, int]) -> DataFrame:
+    """A merge join that sends each fact to the bucket in which its member is stored.
+
+    A stored member cannot be copied for a salt. So the members of the frequent keys, which are
+    fewer than twice the number of tasks, are broadcast and joined first. Their facts then cross
+    the shuffle under a scattered key and match nothing there.
+    """
+    members, brought = lookup.members, list(lookup.defaults)
+    frequent = members.where(F.xxhash64("_key").isin([*splits]))
+    frequent = frequent.select(*named(_served_key="_key", _served=F.struct(*brought)))
+    scattered = F.col("_spread").cast(members.schema["_key"].dataType)
+    routed = (
+        facts.join(F.broadcast(frequent), lookup.key == F.col("_served_key"), "left")
+        .withColumn("_is_rare", ~lookup.key_hash.isin([*splits]))
+        .withColumn("_route", F.when(F.col("_is_rare"), lookup.key).otherwise(scattered))
+    )
+    in_bucket = (F.col("_route") == F.col("_key")) & F.col("_is_rare")
+    joined = routed.join(members.hint("merge"), in_bucket, "left")
+    return joined.withColumns({name: F.coalesce(f"_served.{name}", name) for name in brought})

@@ -6,15 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.dates import day_of
+from starload.functions.dates import Calendar, day_of
 from starload.functions.numbers import total
 from starload.operators.history import VERSION, number_versions
 from starload.operators.relational import named, stack
+from starload.plans.calendar import note_calendar
 from starload.plans.dimensions import DIMENSIONS, HISTORIES, Dimension
 from starload.plans.full_load import replace_tables
 from starload.plans.incremental import stored_versions
 from starload.plans.loading import load_keyed
-from starload.plans.model import FACT_ENVIO_TAP, FACT_ROAMING, STAR, sdr_amount
+from starload.plans.model import DIM_TIEMPO, FACT_ENVIO_TAP, FACT_ROAMING, STAR, sdr_amount
 from starload.plans.notes import Note
 from starload.plans.runs import Phase, Run, StepReport
 from starload.sources.operational import Origin, require_columns
@@ -46,15 +47,24 @@ def _adopt_table(origin: Origin, warehouse: Warehouse, table: Table) -> StepRepo
         if rows.where(F.col(table.key) == table.unknown_member[table.key]).isEmpty():
             rows = stack([rows, table.unknown_row(warehouse.spark)])
     report = load_keyed(warehouse, table, rows, history)
+    if table.name == DIM_TIEMPO.name:
+        days = warehouse.read(table).where(F.col(table.key) != table.unknown_member[table.key])
+        if all(bounds := days.agg(F.min("fecha"), F.max("fecha")).first()):
+            note_calendar(warehouse, Calendar(*bounds))
     if history:
-        # A member's later versions begin on the day of the run that made them.
-        versions = number_versions(warehouse.read(table), history.natural_key, table.key)
-        last_change = F.max(day_of(history.start)).cast("string")
-        ((day,),) = versions.where(F.col(VERSION) > 1).agg(last_change).collect()
-        warehouse.publish({}, {Note.LAST_CHANGE.on(table): day})
+        note_last_change(warehouse, table)
     return report
 
 
+def note_last_change(warehouse: Warehouse, table: Table) -> None:
+    """For history that others wrote: a member's later versions begin on the day they were made."""
+    history = HISTORIES[table]
+    versions = number_versions(warehouse.read(table), history.natural_key, table.key)
+    last_change = F.max(day_of(history.start)).cast("string")
+    ((day,),) = versions.where(F.col(VERSION) > 1).agg(last_change).collect()
+    warehouse.publish({}, {Note.LAST_CHANGE.on(table): day})
+
+
 def versions_in_use(warehouse: Warehouse) -> DataFrame:
     """Every stored version of a member, with the facts that point to it and their charges."""
     facts = {"usage": FACT_ROAMING, "tap": FACT_ENVIO_TAP}

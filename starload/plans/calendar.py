@@ -1,11 +1,15 @@
 """The calendar dimension."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions import dates
 from starload.operators.relational import named
-from starload.plans.model import CALENDAR
+from starload.plans.model import CALENDAR, DIM_TIEMPO
+from starload.plans.notes import Note
+from starload.sources.warehouse import Warehouse
 
 
 def calendar_attributes(day: Column) -> dict[str, Column]:
@@ -29,3 +33,14 @@ def calendar_days(spark: SparkSession, calendar: dates.Calendar = CALENDAR) -> D
     """One row per day of the calendar, without the unknown member."""
     day = F.date_add(F.lit(calendar.first), F.col("id").cast("int"))
     return spark.range(calendar.days, numPartitions=1).select(*named(**calendar_attributes(day)))
+
+
+def stored_calendar(warehouse: Warehouse) -> dates.Calendar:
+    """The days by which the warehouse's loads judge a fact's dates. Others are rejected."""
+    days = warehouse.progress(Note.DAYS.on(DIM_TIEMPO))
+    return dates.Calendar(*map(date.fromisoformat, days)) if days else CALENDAR
+
+
+def note_calendar(warehouse: Warehouse, calendar: dates.Calendar) -> None:
+    """Tell later loads which days the calendar dimension now has."""
+    warehouse.publish({}, {Note.DAYS.on(DIM_TIEMPO): [str(calendar.first), str(calendar.last)]})

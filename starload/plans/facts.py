@@ -18,13 +18,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.dates import OPEN_START, date_key, day_of
+from starload.functions.dates import OPEN_START, Calendar, date_key, day_of
 from starload.functions.numbers import or_zero
 from starload.functions.text import clean_id, fill_null
 from starload.operators import lookups
-from starload.operators.constraints import ConstraintError, within_calendar
+from starload.operators.constraints import ConstraintError, Rule, within_calendar
 from starload.operators.history import number_versions
 from starload.operators.lookups import Lookup
+from starload.operators.timelines import as_of, within_period
 from starload.plans.dimensions import OPERATOR, TARIFF, Dimension
 from starload.plans.model import (
     CALENDAR,
@@ -38,17 +39,13 @@ from starload.plans.model import (
 )
 from starload.plans.notes import Note
 from starload.plans.screening import screen
+from starload.session import in_parallel
 from starload.sources.operational import USAGE_TIME, Sources
 from starload.sources.schemas import TRANSMISSIONS, USAGE_TABLES
 from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse
 
-USAGE_RULES = [within_calendar(USAGE_TIME, CALENDAR)]
-TRANSMISSION_RULES = [
-    *FACT_ENVIO_TAP.width_rules,
-    within_calendar("fecha_creacion", CALENDAR),
-    within_calendar("fecha_envio_ftp", CALENDAR),
-]
+SDR_TO_USD = "moneda_origen = 'SDR' AND moneda_destino = 'USD'"
 
 _VERSION_COLUMNS = {
     "sk_operador": "operator_version",
@@ -59,15 +56,20 @@ _VERSION_COLUMNS = {
 
 @dataclass(frozen=True)
 class FactRules:
-    """One way of turning source rows into the rows of a fact table."""
+    """One way of turning source rows into the rows of a fact table.
+
+    ``screen`` takes the rows and the calendar by which their dates are judged. Rules for loading
+    days ``again`` also repeat the corrections that those days' keys have had.
+    """
 
     table: Table
     reads: tuple[str, ...]
     extract: Callable[[Sources], DataFrame]
     time: str
-    screen: Callable[[DataFrame], DataFrame]
+    screen: Callable[[DataFrame, Calendar], DataFrame]
     lookups: Callable[[Warehouse], list[Lookup]]
     name: str = "initial"
+    again: bool = False
 
 
 def usage_measures() -> dict[str, Column]:
@@ -82,7 +84,9 @@ def usage_measures() -> dict[str, Column]:
     }
 
 
-def screen_usage(usage: DataFrame, clean: bool = True, undated: int = UNKNOWN_KEY) -> DataFrame:
+def screen_usage(
+    usage: DataFrame, calendar: Calendar = CALENDAR, clean: bool = True, undated: int = UNKNOWN_KEY
+) -> DataFrame:
     prepared = {
         "service": "service",
         USAGE_TIME: USAGE_TIME,
@@ -91,7 +95,7 @@ def screen_usage(usage: DataFrame, clean: bool = True, undated: int = UNKNOWN_KE
         "id_tarifa": "id_tarifa_aplicada",
         **usage_measures(),
     }
-    return screen(usage, prepared, USAGE_RULES)
+    return screen(usage, prepared, [within_calendar(USAGE_TIME, calendar)])
 
 
 def transmission_measures(default_attempts: int) -> dict[str, Column]:
@@ -103,8 +107,13 @@ def transmission_measures(default_attempts: int) -> dict[str, Column]:
     }
 
 
+def transmission_rules(calendar: Calendar = CALENDAR) -> list[Rule]:
+    dates = (within_calendar(time, calendar) for time in ("fecha_creacion", "fecha_envio_ftp"))
+    return [*FACT_ENVIO_TAP.width_rules, *dates]
+
+
 def screen_transmissions(
-    log: DataFrame, clean: bool = True, default_attempts: int = 0
+    log: DataFrame, calendar: Calendar = CALENDAR, clean: bool = True, default_attempts: int = 0
 ) -> DataFrame:
     spelling = clean_id if clean else F.col
     prepared = {
@@ -116,7 +125,7 @@ def screen_transmissions(
         "estado_envio": fill_null(spelling("estado_envio"), UNKNOWN_NAME),
         **transmission_measures(default_attempts),
     }
-    return screen(log, prepared, TRANSMISSION_RULES)
+    return screen(log, prepared, transmission_rules(calendar))
 
 
 def member_lookup(warehouse: Warehouse, table: Table, key: str) -> Lookup:
@@ -154,18 +163,31 @@ def recipient(warehouse: Warehouse, undated: date) -> list[Lookup]:
     return [version_lookup(warehouse, OPERATOR, "id_operador", day)]
 
 
-def latest_sdr_rate(rates: DataFrame, value: str) -> Lookup:
+def latest_sdr_rate(rates: DataFrame, value: str, size: int | None = None) -> Lookup:
     """The rate from SDR that began last, whatever its other currency and its end."""
     quotes = rates.where(F.col("moneda_origen") == "SDR")
-    return lookups.as_of(USAGE_TIME, quotes, "fecha_desde", {value: UNKNOWN_KEY}, CALENDAR)
+    return as_of(USAGE_TIME, quotes, "fecha_desde", {value: UNKNOWN_KEY}, size)
 
 
-def dollar_rate_in_force(rates: DataFrame, value: str) -> Lookup:
+def dollar_rate_in_force(rates: DataFrame, value: str, size: int | None = None) -> Lookup:
     """The SDR-to-USD rate whose period holds the record's time."""
-    periods = rates.where("moneda_origen = 'SDR' AND moneda_destino = 'USD'")
-    return lookups.within_period(
-        USAGE_TIME, periods, "fecha_desde", "fecha_hasta", value, UNKNOWN_KEY, CALENDAR
-    )
+    periods, unknown = rates.where(SDR_TO_USD), {value: UNKNOWN_KEY}
+    return within_period(USAGE_TIME, periods, "fecha_desde", "fecha_hasta", unknown, size)
+
+
+def _stored_rates(warehouse: Warehouse, read: Callable = Warehouse.read) -> tuple:
+    table = DIM_TASA_CAMBIO
+    return read(warehouse, table), table.key, warehouse.contents(table).rows
+
+
+def _versions_in_force(warehouse: Warehouse) -> list[Lookup]:
+    """Each lookup inspects its dimension first, so they are prepared side by side."""
+    steps = [
+        partial(version_lookup, warehouse, OPERATOR, "id_operador", USAGE_TIME),
+        partial(version_lookup, warehouse, TARIFF, "id_tarifa", USAGE_TIME),
+        lambda: dollar_rate_in_force(*_stored_rates(warehouse)),
+    ]
+    return in_parallel(warehouse.spark, steps)
 
 
 # Rate keys rise with the run that added them and then with the rate's id, so the highest key is
@@ -179,18 +201,14 @@ INITIAL_USAGE = FactRules(
     lambda warehouse: [
         member_lookup(warehouse, DIM_OPERADOR, "id_operador"),
         member_lookup(warehouse, DIM_TARIFA, "id_tarifa"),
-        latest_sdr_rate(warehouse.read(DIM_TASA_CAMBIO), "sk_tasa"),
+        latest_sdr_rate(*_stored_rates(warehouse)),
     ],
 )
 LATER_USAGE = replace(
     INITIAL_USAGE,
     name="later",
     screen=partial(screen_usage, clean=False),
-    lookups=lambda warehouse: [
-        version_lookup(warehouse, OPERATOR, "id_operador", USAGE_TIME),
-        version_lookup(warehouse, TARIFF, "id_tarifa", USAGE_TIME),
-        dollar_rate_in_force(warehouse.read(DIM_TASA_CAMBIO), "sk_tasa"),
-    ],
+    lookups=_versions_in_force,
 )
 
 INITIAL_TRANSMISSIONS = FactRules(
@@ -223,7 +241,7 @@ _REPEATED_FIRST_LOADS = (
         lookups=lambda warehouse: [
             seed_lookup(warehouse, DIM_OPERADOR, "id_operador"),
             seed_lookup(warehouse, DIM_TARIFA, "id_tarifa"),
-            latest_sdr_rate(as_seeded(warehouse, DIM_TASA_CAMBIO), "sk_tasa"),
+            latest_sdr_rate(*_stored_rates(warehouse, as_seeded)),
         ],
     ),
     replace(

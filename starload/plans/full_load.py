@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.dates import Calendar
 from starload.operators.relational import named, stack
-from starload.plans.calendar import calendar_days
+from starload.plans.calendar import calendar_days, note_calendar, stored_calendar
 from starload.plans.dimensions import DIMENSIONS, OPERATOR, RATE, TARIFF, Dimension
 from starload.plans.facts import (
     INITIAL_FACTS,
@@ -25,7 +26,7 @@ from starload.plans.loading import (
     load_facts,
     load_screened,
 )
-from starload.plans.model import DIM_TIEMPO, FACT_ENVIO_TAP, FACT_ROAMING, STAR
+from starload.plans.model import CALENDAR, DIM_TIEMPO, FACT_ENVIO_TAP, FACT_ROAMING, STAR
 from starload.plans.notes import Note
 from starload.plans.runs import Phase, Run, StepReport, run_phases
 from starload.plans.screening import outcome
@@ -62,8 +63,12 @@ def replace_tables(
         return run_phases(draft, job, phases, run_date)
 
 
-def load_calendar(warehouse: Warehouse, table: Table = DIM_TIEMPO) -> StepReport:
-    return load_constant(warehouse, table, calendar_days(warehouse.spark))
+def load_calendar(
+    warehouse: Warehouse, table: Table = DIM_TIEMPO, calendar: Calendar = CALENDAR
+) -> StepReport:
+    report = load_constant(warehouse, table, calendar_days(warehouse.spark, calendar))
+    note_calendar(warehouse, calendar)
+    return report
 
 
 def seed_dimension(warehouse: Warehouse, dimension: Dimension, extract: DataFrame) -> StepReport:
@@ -81,8 +86,13 @@ def full_load(
     dimensions: Sequence[Dimension] = DIMENSIONS,
     facts: Sequence[FactRules] = INITIAL_FACTS,
     run_date: date | None = None,
+    calendar: Calendar | None = None,
 ) -> Run:
-    """Replace the given dimensions and then the given facts; by default, the whole star."""
+    """Replace the given dimensions and then the given facts; by default, the whole star.
+
+    Facts dated outside the ``calendar`` are rejected. By default it keeps the days that it has.
+    """
+    calendar = calendar or stored_calendar(warehouse)
     sources.verify(*(name for load in (*dimensions, *facts) for name in load.reads))
 
     def plan(draft: Warehouse) -> list[Phase]:
@@ -91,7 +101,7 @@ def full_load(
             for dimension in dimensions
         }
         if facts:
-            first[DIM_TIEMPO] = partial(load_calendar, draft)
+            first[DIM_TIEMPO] = partial(load_calendar, draft, calendar=calendar)
         second = {
             each.table: partial(load_facts, draft, each, each.extract(sources)) for each in facts
         }
@@ -149,15 +159,18 @@ def warehouse_full_load(spark: SparkSession, source: Source, target: Target = No
     return describe_tables(_loaded(spark, source, target), STAR).drop("min_key")
 
 
-def warehouse_strict_load(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def warehouse_strict_load(
+    spark: SparkSession, source: Source, target: Target = None, calendar: Calendar | None = None
+) -> DataFrame:
     """Load the star only if every source row is fit, and count the rows by table and outcome.
 
     ``written`` tells whether the load took place. If not, the target is as it was.
     """
-    sources = Sources.open(spark, source)
+    sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, target)
+    calendar = calendar or stored_calendar(warehouse)
     sources.verify(*(name for load in (*DIMENSIONS, *INITIAL_FACTS) for name in load.reads))
     screened = {each.table: each.screen_seed(each.extract(sources)) for each in DIMENSIONS}
-    screened |= {rules.table: rules.screen(rules.extract(sources)) for rules in INITIAL_FACTS}
+    screened |= {each.table: each.screen(each.extract(sources), calendar) for each in INITIAL_FACTS}
     outcomes = stack(
         rows.select(*named(table_name=F.lit(table.name), outcome=outcome()))
         for table, rows in screened.items()
@@ -167,7 +180,7 @@ def warehouse_strict_load(spark: SparkSession, source: Source, target: Target =
     )
     all_fit = report.where("outcome <> 'accepted'").isEmpty()
     if all_fit:
-        full_load(sources, Warehouse.open(spark, target))
+        full_load(sources, warehouse, calendar=calendar)
     else:
         log.warning("the strict load is refused: some source rows break a rule")
     return report.withColumn("written", F.lit(all_fit))

@@ -7,6 +7,7 @@ to do from the stored tables. A run that stopped is therefore simply started aga
 import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -190,7 +191,7 @@ def _plan_append(
         log.info("%s: left to the stream %s", table.name, stream)
         return idle
     log.info("%s: loading the days after %d", table.name, mark)
-    count = partial(Portion.of, rules, after_mark(sources, rules, mark))
+    count = partial(Portion.of, warehouse, rules, after_mark(sources, rules, mark))
     cut_rejects = partial(warehouse.through, table.rejects, mark)
     new, earlier_rejects = in_parallel(warehouse.spark, [count, cut_rejects])
     on_record = warehouse.contents(table.rejects).rows - earlier_rejects.rows
@@ -223,33 +224,60 @@ def refresh(sources: Sources, warehouse: Warehouse, run_date: date) -> Run:
     return run
 
 
+def fixed_through(warehouse: Warehouse, table: Table) -> int | None:
+    """The last day whose facts were migrated or archived, and so must not be loaded again.
+
+    A table that a stream loads cannot be loaded again at all, and is refused.
+    """
+    if stream := warehouse.progress(Note.STREAM.on(table)):
+        raise LoadError(f"{table.name} is loaded by the stream {stream}, late rows included")
+    days = []
+    if cut_over := warehouse.progress(Note.CUT_OVER.on(table)):
+        days += [cut_over["mark"], cut_over["last_day"]]
+    if archived := warehouse.progress(Note.ARCHIVED.on(table)):
+        days.append(key_from_date(date_from_key(100 * archived["month"] + 1) - ONE_DAY))
+    return max(days, default=None)
+
+
+def loaded_again(
+    sources: Sources, warehouse: Warehouse, rules: FactRules, mark: int | None = None
+) -> list[tuple[FactRules, DataFrame]]:
+    """All source rows, or those after the mark, in spans with the rules for loading them again.
+
+    Under the rules of later loads, the days of a table's first load follow that load's rules.
+    """
+
+    def span(rules: FactRules, sources: Sources, mark: int | None) -> tuple[FactRules, DataFrame]:
+        rows = rules.extract(sources) if mark is None else after_mark(sources, rules, mark)
+        return replace(rules, again=True), rows
+
+    first = warehouse.progress(Note.FIRST_LOAD.on(rules.table))
+    if not first:
+        log.warning("%s was taken over, so its first rules are not known", rules.table.name)
+    elif rules in LATER_FACTS and first["mark"] > max(mark or 0, 0):
+        early = sources.timed_through(date_from_key(first["mark"]))
+        first_rules = repeating(rules.table, first["rules"])
+        return [span(first_rules, early, mark), span(rules, sources, first["mark"])]
+    return [span(rules, sources, mark)]
+
+
 def backfill(
     sources: Sources, warehouse: Warehouse, mark: int, facts: Sequence[FactRules] = LATER_FACTS
 ) -> Run:
     """Load again all days after an earlier mark. The files of older facts are not touched.
 
-    With the default rules, the days of a table's first load follow that load's rules again, so a
-    record that was stored before comes back with the same keys and values.
+    With the default rules, the days of a table's first load follow that load's rules again, and
+    repairs of their keys are repeated. So a record that was stored before comes back the same.
     """
     sources.verify(*(name for rules in facts for name in rules.reads))
     for table in (rules.table for rules in facts):
-        if stream := warehouse.progress(Note.STREAM.on(table)):
-            raise LoadError(f"{table.name} is loaded by the stream {stream}, late rows included")
-        cut_over = warehouse.progress(Note.CUT_OVER.on(table))
-        if cut_over and mark < (migrated := max(cut_over["mark"], cut_over["last_day"])):
-            raise LoadError(f"{table.name} has migrated facts through {migrated}; start there")
+        if (fixed := fixed_through(warehouse, table)) and mark < fixed:
+            raise LoadError(f"{table.name} has archived or migrated facts through {fixed}")
 
     def reload_days(rules: FactRules) -> StepReport:
-        portions = [(rules, after_mark(sources, rules, mark))]
-        first = warehouse.progress(Note.FIRST_LOAD.on(rules.table))
-        if not first:
-            log.warning("%s was taken over, so its first rules are not known", rules.table.name)
-        elif rules in LATER_FACTS and first["mark"] > max(mark, 0):
-            early = after_mark(sources.timed_through(date_from_key(first["mark"])), rules, mark)
-            late = after_mark(sources, rules, first["mark"])
-            portions = [(repeating(rules.table, first["rules"]), early), (rules, late)]
+        spans = loaded_again(sources, warehouse, rules, mark)
         kept = (warehouse.through(table, mark) for table in (rules.table, rules.table.rejects))
-        return add_facts(warehouse, [Portion.of(*portion) for portion in portions], *kept)
+        return add_facts(warehouse, [Portion.of(warehouse, *span) for span in spans], *kept)
 
     steps = {rules.table: partial(reload_days, rules) for rules in facts}
     return run_phases(warehouse, "backfill", [steps])

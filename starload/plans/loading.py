@@ -14,6 +14,8 @@ from starload.operators.history import History
 from starload.operators.keys import number_counted, number_rows
 from starload.operators.lookups import attach, scan_position
 from starload.operators.relational import named, stack
+from starload.plans.calendar import stored_calendar
+from starload.plans.corrections import as_corrected
 from starload.plans.facts import FactRules
 from starload.plans.model import UNKNOWN_KEY, has_unknown_key, sdr_amount
 from starload.plans.notes import Note
@@ -155,6 +157,11 @@ def _store(
     )
 
 
+def screened_rows(warehouse: Warehouse, rules: FactRules, rows: DataFrame) -> DataFrame:
+    """Source rows screened by the rules, with their dates judged by the stored calendar."""
+    return rules.screen(rows, stored_calendar(warehouse))
+
+
 def keyed_facts(warehouse: Warehouse, rules: FactRules, prepared: DataFrame) -> DataFrame:
     """Rows fresh from their scan, with the keys of the stored dimensions.
 
@@ -165,14 +172,15 @@ def keyed_facts(warehouse: Warehouse, rules: FactRules, prepared: DataFrame) ->
         name: F.when(F.col(name.replace("id_", "sk_")) == UNKNOWN_KEY, F.col(name))
         for name in rules.table.carried
     }
-    return keyed.withColumns(unmatched)
+    keyed = keyed.withColumns(unmatched)
+    return as_corrected(warehouse, rules.table, keyed) if rules.again else keyed
 
 
 def load_facts(warehouse: Warehouse, rules: FactRules, rows: DataFrame) -> StepReport:
     """Replace a fact table with the given source rows, and note by which rules they were loaded."""
-    table = rules.table
+    table, screened = rules.table, screened_rows(warehouse, rules, rows)
     with warehouse.all_or_nothing() as draft:
-        report = _replace(draft, table, keyed_facts(draft, rules, slimmed(rules.screen(rows))))
+        report = _replace(draft, table, keyed_facts(draft, rules, slimmed(screened)))
         report.mark = EMPTY_MARK if report.mark is None else report.mark
         draft.publish({}, {Note.FIRST_LOAD.on(table): {"rules": rules.name, "mark": report.mark}})
     return report
@@ -187,9 +195,9 @@ class Portion(NamedTuple):
     rejected: int
 
     @classmethod
-    def of(cls, rules: FactRules, rows: DataFrame) -> "Portion":
+    def of(cls, warehouse: Warehouse, rules: FactRules, rows: DataFrame) -> "Portion":
         """Counting reads only the columns that the rules test."""
-        screened = rules.screen(rows)
+        screened = screened_rows(warehouse, rules, rows)
         sides = F.count_if(is_accepted()), F.count(BROKEN_RULE)
         counts = screened.groupBy(F.spark_partition_id()).agg(*sides).collect()
         task_sizes = Counter({task: fit for task, fit, _ in counts})

@@ -17,7 +17,7 @@ from starload.functions.dates import OPEN_END, OPEN_START, Calendar
 from starload.sources.schemas import DATE, INT, LONG, TEXT, TIME
 from starload.sources.tables import Table
 
-# Facts timed outside these days are rejected. Widen the range and reload to accept more.
+# The days of a new warehouse's calendar, unless its load is given others.
 CALENDAR = Calendar(date(2020, 1, 1), date(2030, 12, 31))
 
 UNKNOWN_KEY = -1

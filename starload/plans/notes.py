@@ -8,15 +8,25 @@ from starload.sources.tables import Table
 class Note(StrEnum):
     """A note is published together with its table, and goes when the table is replaced."""
 
+    # Of the calendar: its first and last day.
+    DAYS = "days"
     # Of a dimension: the last day on which it gained versions, and the last key of its first ones.
     LAST_CHANGE = "last_change_of"
     SEEDED_KEYS = "seeded_keys"
     # Of a dimension: the eve of its last refresh, and the number and a digest of its rejects.
     LAST_REJECTS = "last_rejects"
+    # Of a dimension: its last key after each arrival of an extract that was spliced in.
+    ARRIVALS = "arrivals"
+    # Of a dimension: where its copy in hash buckets is, and which state of it that copy has.
+    BUCKETED = "bucketed"
     # Of a fact table: the ``rules`` of its first load, and the ``mark`` which that load reached.
     FIRST_LOAD = "first_load"
     # Of a fact table: the cut-over ``mark``, and the ``last_key`` and ``last_day`` migrated.
     CUT_OVER = "cut_over"
+    # Of a fact table: the corrections to its keys in order, each with the last day that it reached.
+    CORRECTED = "corrected"
+    # Of a fact table: the first ``month`` that is not archived, and its ``mark`` at that time.
+    ARCHIVED = "archived"
     # Of a fact table: the name of the stream that loads it.
     STREAM = "stream"
 

@@ -1,73 +1,137 @@
-"""Giving stored usage the operators and tariffs that reached the warehouse after it."""
+"""Moving stored facts to other keys: to members that came late, and into an edited history.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Only the folders that hold a corrected fact are rewritten, and they are published together. Ids and
+measures never change, a second run finds nothing to do, and a later reload of the same days
+applies the correction again.
+"""
+
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.dates import day_of_key
-from starload.functions.text import clean_id
-from starload.operators.lookups import Lookup, attach, by_key, by_version
+from starload.operators.constraints import ConstraintError
+from starload.operators.history import number_versions
+from starload.operators.lookups import Lookup, attach, by_key
 from starload.operators.relational import named
+from starload.plans.adoption import note_last_change
 from starload.plans.archive_loads import load_from_archives
-from starload.plans.dimensions import DIMENSIONS, OPERATOR, TARIFF, Dimension
+from starload.plans.corrections import LATE_MEMBERS, PROPOSALS, note_correction, with_new_values
+from starload.plans.dimensions import DIMENSIONS, TARIFF, Dimension
 from starload.plans.facts import INITIAL_USAGE, with_natural_keys
-from starload.plans.loading import write_checked
-from starload.plans.model import FACT_ROAMING, UNKNOWN_KEY
-from starload.scratch import materialize_counted
+from starload.plans.loading import NOTHING, write_checked
+from starload.plans.model import DIM_TARIFA, FACT_ROAMING, UNKNOWN_KEY
+from starload.plans.notes import Note
+from starload.scratch import materialize_observed
 from starload.sources.operational import Source, Sources
+from starload.sources.tables import Table
 from starload.sources.warehouse import Contents, Target, Warehouse, folder_of_file
 
+log = logging.getLogger(__name__)
+
 _FLAGS = {"sk_operador": "operator_repaired", "sk_tarifa": "tariff_repaired"}
 
 
+class Corrected(NamedTuple):
+    """How many facts have changed, a lookup of their ``new_`` values by id, and their folders."""
+
+    count: int
+    changes: Lookup
+    rewritten: Contents
+
+
+def update_facts(warehouse: Warehouse, table: Table, proposed: DataFrame) -> Corrected:
+    """Store the ``new_`` values of facts that were read for upkeep. A null one changes nothing."""
+    new = [name for name in proposed.columns if name.startswith("new_")]
+    changed = proposed.dropna(how="all", subset=new)
+    changed = changed.select(table.key, *new, folder_of_file(table).alias("folder"))
+    changed, seen = materialize_observed(changed, count=F.count("*"), at=F.collect_set("folder"))
+    changes = by_key(F.col(table.key), changed, table.key, dict.fromkeys(new), seen["count"])
+    if not seen["count"]:
+        return Corrected(0, changes, NOTHING)
+
+    contents, folders = warehouse.contents(table), set(seen["at"])
+    parts = tuple(part for part in contents.parts if part.folder in folders)
+    facts = attach(warehouse.read(table, Contents(parts), for_upkeep=True), changes)
+    rewritten = write_checked(warehouse, table, with_new_values(table, facts)).contents
+    warehouse.publish({table: contents.without(set(parts), rewritten.rows) + rewritten})
+    return Corrected(seen["count"], changes, rewritten)
+
+
+def _correct(warehouse: Warehouse, table: Table, name: str, candidates: DataFrame) -> Corrected:
+    with warehouse.all_or_nothing() as draft:
+        corrected = update_facts(draft, table, PROPOSALS[name](draft, table, candidates))
+        note_correction(draft, table, name)
+    log.info("%s: %d facts have new keys", table.name, corrected.count)
+    return corrected
+
+
 def repair_usage_keys(warehouse: Warehouse) -> DataFrame:
     """Move facts from the unknown member to the one that their id now has, and return those facts.
 
-    A fact takes the version that holds its day, or else the member's first. Known keys, ids and
-    measures never change. Loads keep the ids that found no member beside the facts, so no source is
-    read, and only folders with a repair are rewritten. They are published together, and a second
-    run finds nothing to do.
+    A fact takes the version that holds its day, or else the member's first. Known keys never
+    change. Loads keep the ids that found no member beside the facts, so no source is read. A
+    warning counts the facts that are :func:`beyond_repair`.
     """
-    table, fact_id = FACT_ROAMING, F.col(FACT_ROAMING.key)
-    stored = warehouse.read(table, for_upkeep=True)
-    found = attach(
-        stored.dropna(how="all", subset=list(table.carried)),
-        *_versions(warehouse, OPERATOR, clean_id("id_operador")),
-        *_versions(warehouse, TARIFF, F.col("id_tarifa")),
-        spread_by=fact_id,
-    )
-    new_keys = {f"new_{key}": F.coalesce(f"dated_{key}", f"first_{key}") for key in _FLAGS}
-    proposed = found.select(table.key, *named(folder=folder_of_file(table), **new_keys))
-    repairs, count = materialize_counted(proposed.dropna(how="all", subset=list(new_keys)))
-    repair = by_key(fact_id, repairs, table.key, dict.fromkeys(new_keys), count)
-
-    rewritten = Contents()
-    if count:
-        folders = {folder for (folder,) in repairs.select("folder").distinct().collect()}
-        contents = warehouse.contents(table)
-        parts = tuple(part for part in contents.parts if part.folder in folders)
-        facts = attach(warehouse.read(table, Contents(parts), for_upkeep=True), repair)
-        for key, carried in zip(_FLAGS, table.carried):
-            unmatched = F.when(F.isnull(f"new_{key}"), F.col(carried))
-            facts = facts.withColumns({key: F.coalesce(f"new_{key}", key), carried: unmatched})
-        rewritten = write_checked(warehouse, table, facts).contents
-        warehouse.publish({table: contents.without(set(parts), rewritten.rows) + rewritten})
-
+    table = FACT_ROAMING
+    if left := beyond_repair(warehouse).count():
+        log.warning("%s: %d facts lack both a member and an id to find it by", table.name, left)
+    unmatched = warehouse.read(table, for_upkeep=True).dropna(how="all", subset=[*table.carried])
+    _, changes, rewritten = _correct(warehouse, table, LATE_MEMBERS, unmatched)
     flags = {flag: F.isnotnull(f"new_{key}") for key, flag in _FLAGS.items()}
-    repaired = attach(warehouse.read(table, rewritten), repair).where(F.greatest(*flags.values()))
+    repaired = attach(warehouse.read(table, rewritten), changes).where(F.greatest(*flags.values()))
     return repaired.select(*table.columns, *named(**flags))
 
 
-def _versions(warehouse: Warehouse, dimension: Dimension, member: Column) -> list[Lookup]:
-    """Lookups of the member's version on the fact's day, and of its first version."""
-    table, history = dimension.table, dimension.history
-    dated, first, size = f"dated_{table.key}", f"first_{table.key}", warehouse.contents(table).rows
-    known = warehouse.read(table).where(F.col(table.key) != UNKNOWN_KEY)
-    known = known.withColumnRenamed(table.key, dated)
-    earliest = known.groupBy(history.natural_key).agg(F.min(dated).alias(first))
-    return [
-        by_version(member, day_of_key("sk_fecha"), known, history, dated, {dated: None}, size),
-        by_key(member, earliest, history.natural_key, {first: None}, size),
-    ]
+def beyond_repair(warehouse: Warehouse) -> DataFrame:
+    """The usage facts with an unknown operator or tariff whose source id is not on record.
+
+    Either it was null, or the fact was adopted or migrated. Only a reload can key those anew.
+    """
+    table = FACT_ROAMING
+    lost = ((F.col(key) == UNKNOWN_KEY) & F.isnull(of) for key, of in zip(_FLAGS, table.carried))
+    return warehouse.read(table, for_upkeep=True).where(F.greatest(*lost)).select(*table.columns)
+
+
+def store_edited_history(warehouse: Warehouse, dimension: Dimension, versions: DataFrame) -> None:
+    """Replace a dimension with an edited copy, whose periods may nest and overlap.
+
+    Versions may be added, and their dates and attributes changed. But facts point to the stored
+    keys, so the copy is refused if one of those is missing or belongs to another member.
+    """
+    table, before = dimension.table, warehouse.contents(dimension.table)
+    edited = write_checked(warehouse, table, versions, dimension.history).contents
+    keys = [table.key, table.natural_key]
+    if lost := warehouse.read(table).join(warehouse.read(table, edited), keys, "left_anti").count():
+        raise ConstraintError(f"the edited {table.name} lacks {lost} of the stored versions")
+    with warehouse.all_or_nothing() as draft:
+        seeded = Note.SEEDED_KEYS.on(table)
+        draft.publish({table: edited}, {seeded: draft.progress(seeded) or before.last_key})
+        note_last_change(draft, table)
+
+
+def rekey_facts(
+    warehouse: Warehouse, dimension: Dimension, table: Table = FACT_ROAMING
+) -> Corrected:
+    """Move each fact to its operator's or tariff's highest version that holds its day.
+
+    An outer version applies again after an inner one has ended, and a day that no version holds
+    gives the unknown member. Facts without a date or a member stay as they are. Only the star's own
+    columns are needed, so an adopted star is treated like any other.
+    """
+    return _correct(warehouse, table, dimension.table.name, warehouse.read(table, for_upkeep=True))
+
+
+def rekey_usage_tariffs(warehouse: Warehouse) -> DataFrame:
+    """:func:`rekey_facts` for tariffs; returns every fact with its price and whether it moved."""
+    table, changes = DIM_TARIFA, rekey_facts(warehouse, TARIFF).changes
+    versions = number_versions(warehouse.read(table), "nk_id_tarifa", table.key, "tariff_version")
+    shown = {**table.unknown("nk_id_tarifa"), "tariff_version": 1, **table.unknown("costo_unidad")}
+    tariff = by_key(F.col(table.key), versions, table.key, shown, warehouse.contents(table).rows)
+    facts = attach(warehouse.read(FACT_ROAMING), tariff, changes)
+    moved = F.isnotnull("new_sk_tarifa").alias("moved")
+    return facts.select("id_hecho", "sk_fecha", *shown, "monto_sdr", moved)
 
 
 def repair_unknown_keys(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starload.operators.constraints import Rule, first_broken
 from starload.operators.relational import named
@@ -57,3 +58,9 @@ def rejects(slim: DataFrame, date_key: Column) -> DataFrame:
             record=RECORD,
         )
     )
+
+
+def source_rows(rejected: DataFrame, schema: StructType) -> DataFrame:
+    """The source rows that stored rejects were made from. One that cannot be read fails the job."""
+    row = F.from_json(RECORD, schema, {**_JSON_OPTIONS, "mode": "FAILFAST"})
+    return rejected.select(F.inline(F.array(row)))

@@ -37,15 +37,17 @@ def dated_usage(
     return usage.withColumn("id_operador", operator_id(missing_operator))
 
 
+def staged(usage: DataFrame) -> DataFrame:
+    """Usage records in the columns and types of the staging table."""
+    ids = {
+        "id_operador": operator_id(default=None),
+        "id_tarifa": fill_null("id_tarifa_aplicada", UNKNOWN_KEY),
+    }
+    return STAGED_USAGE.conform(usage.withColumns(ids | usage_measures()))
+
+
 def stage_usage(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Store the usage feeds as one table that, unlike the facts, keeps times and source ids."""
     sources = Sources.open(spark, source)
     sources.verify(*USAGE_TABLES)
-    staged = sources.usage().withColumns(
-        {
-            "id_operador": operator_id(default=None),
-            "id_tarifa": fill_null("id_tarifa_aplicada", UNKNOWN_KEY),
-            **usage_measures(),
-        }
-    )
-    return Warehouse.open(spark, target).replace(STAGED_USAGE, staged)
+    return Warehouse.open(spark, target).replace(STAGED_USAGE, staged(sources.usage()))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from starload.functions.numbers import MONEY, total
 from starload.functions.text import recode
 from starload.operators.history import VERSION
-from starload.operators.lookups import as_of, attach, by_version
+from starload.operators.lookups import attach, by_version
 from starload.operators.relational import named
 from starload.operators.statistics import stratified_sample
+from starload.operators.timelines import as_of
 from starload.plans.dimensions import RATE, TARIFF
-from starload.plans.model import CALENDAR, SERVICE_LABELS
+from starload.plans.model import SERVICE_LABELS
 from starload.plans.usage import dated, dated_usage, operator_id
 from starload.scratch import materialize_counted
 from starload.sources.operational import USAGE_TIME, Source, Sources
@@ -54,7 +55,7 @@ def usd_conversion_audit(spark: SparkSession, source: Source) -> DataFrame:
     rates = RATE.members(Sources.open(spark, source))
     quotes = rates.where("moneda_origen = 'SDR' AND moneda_destino = 'USD'")
     wanted = dict.fromkeys(["nk_id_tasa", "factor_cambio"])
-    latest_rate = as_of("fecha", quotes, "fecha_desde", wanted, CALENDAR)
+    latest_rate = as_of("fecha", quotes, "fecha_desde", wanted)
     usage = attach(dated_usage(spark, source), latest_rate)
     expected = F.col("expected")
     gap = F.abs(F.col("monto_local_usd") - expected)

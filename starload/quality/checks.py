@@ -21,7 +21,7 @@ from starload.plans.dimensions import (
     TARIFF_RULES,
     Dimension,
 )
-from starload.plans.facts import TRANSMISSION_RULES, screen_transmissions
+from starload.plans.facts import screen_transmissions, transmission_rules
 from starload.plans.model import CALENDAR, FACT_ENVIO_TAP
 from starload.sources.operational import USAGE_FEEDS, Source, Sources
 from starload.sources.schemas import (
@@ -65,7 +65,7 @@ def check_column_rules(spark: SparkSession, source: Source) -> DataFrame:
         for dimension, rules in dimensions.items()
     ]
     log = screen_transmissions(sources.table(TRANSMISSIONS))
-    return stack([*tallies, tally(FACT_ENVIO_TAP, log, TRANSMISSION_RULES)])
+    return stack([*tallies, tally(FACT_ENVIO_TAP, log, transmission_rules())])
 
 
 def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,7 @@
 """Audits of the loading rules themselves: what they skip, miss or leave ambiguous."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from starload.plans.loading import EMPTY_MARK
 from starload.plans.model import CALENDAR, UNKNOWN_CODE
 from starload.plans.usage import dated
 from starload.scratch import materialize_counted
+from starload.session import in_parallel
 from starload.sources.operational import USAGE_FEEDS, USAGE_TIME, Source, Sources
 from starload.sources.schemas import REGISTERED
 
@@ -161,7 +164,9 @@ def rate_rule_comparison(spark: SparkSession, source: Source) -> DataFrame:
     rates = RATE.members(sources).select(
         "*", *named(asof_rate="nk_id_tasa", interval_rate="nk_id_tasa")
     )
-    rules = latest_sdr_rate(rates, "asof_rate"), dollar_rate_in_force(rates, "interval_rate")
+    size = sources.table(RATE.source).count()
+    both = {"asof_rate": latest_sdr_rate, "interval_rate": dollar_rate_in_force}
+    rules = in_parallel(spark, (partial(rule, rates, name, size) for name, rule in both.items()))
     agree = (F.col("asof_rate") == F.col("interval_rate")).alias("agree")
     return (
         attach(moments, *rules)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import OPEN_START, day_of, each_day
 from starload.functions.numbers import MONEY, total
-from starload.operators.history import VERSION, periods_in_force
+from starload.operators.history import VERSION, cut_at_successors
 from starload.operators.intervals import carry_forward
 from starload.operators.lookups import attach, by_key
 from starload.operators.relational import named
@@ -25,7 +25,7 @@ def tariffs_at_month_ends(spark: SparkSession, source: Source) -> DataFrame:
     months = Window.partitionBy("nk_id_tarifa").orderBy("month")
     follows_on = F.lag("month").over(months) == F.col("month") - 1
     return (
-        periods_in_force(TARIFF.versions(sources, days[0]), history, VERSION)
+        cut_at_successors(TARIFF.versions(sources, days[0]), history, VERSION)
         .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(further_months))))
         .withColumn("fecha", F.last_day(F.add_months(F.lit(days[0]), "month")))
         .where(F.col("fecha").between(F.col(history.start), F.col(history.end)))

@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starload.files import Folder, TemporaryFolder
@@ -51,8 +51,16 @@ def materialize(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observed(
+    rows: DataFrame, folder: Folder | None = None, /, **figures: Column
+) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and aggregates over the rows that are taken while they are written."""
+    observation = Observation()
+    aggregates = (figure.alias(name) for name, figure in figures.items())
+    return materialize(rows.observe(observation, *aggregates), folder), observation.get
+
+
 def materialize_counted(rows: DataFrame, folder: Folder | None = None) -> tuple[DataFrame, int]:
     """:func:`materialize`, and the number of rows, counted while they are written."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, F.count("*").alias("rows")), folder)
-    return written, observation.get["rows"]
+    written, seen = materialize_observed(rows, folder, rows=F.count("*"))
+    return written, seen["rows"]

@@ -1,6 +1,6 @@
 """The operational tables, read with declared schemas and seen as of any day."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starload.functions.dates import ONE_DAY, day_of, midnight
+from starload.functions.dates import ONE_DAY, date_key, day_of, midnight
 from starload.operators.relational import stack
 from starload.session import in_parallel
 from starload.sources.schemas import (
@@ -99,6 +99,7 @@ class Sources:
     last_day: date | None = None
     extracts: Mapping[str, date | None] = field(default_factory=dict)
     last_timed_day: date | None = None
+    timed_days: frozenset[int] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source: "Source") -> "Sources":
@@ -113,6 +114,10 @@ class Sources:
         """Hide the feed rows that happened after the given day. Those without a time stay."""
         return replace(self, last_timed_day=min(day, self.last_timed_day or day))
 
+    def timed_on(self, days: Iterable[int]) -> "Sources":
+        """Show only the feed rows of the given yyyyMMdd days; -1 stands for a null time."""
+        return replace(self, timed_days=frozenset(days))
+
     def registered_by(self, day: date) -> "Sources":
         """Hide the feed rows that arrived after the given day."""
         return replace(self, last_day=day)
@@ -140,6 +145,9 @@ class Sources:
         if self.last_timed_day is not None:
             for column in {time, FEED_PARTITION}.intersection(feed.columns):
                 feed = feed.where(F.isnull(column) | (day_of(column) <= F.lit(self.last_timed_day)))
+        if self.timed_days is not None:
+            for column in {time, FEED_PARTITION}.intersection(feed.columns):
+                feed = feed.where(date_key(column, -1).isin(sorted(self.timed_days)))
         if self.last_day is not None:
             feed = feed.where(F.col(REGISTERED) < midnight(self.last_day + ONE_DAY))
         return feed.drop(FEED_PARTITION)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType, VarcharType
 
-from starload.functions.dates import date_key
+from starload.functions.dates import Calendar, date_key, key_from_date
 from starload.operators.constraints import Rule, max_length, required
 from starload.operators.relational import literal_table
 from starload.sources.schemas import LONG, TEXT, schema_of
@@ -21,6 +21,13 @@ def _month_of_reject() -> Column:
     return F.least(F.greatest(F.floor(F.col("date_key") / 100), first), last)
 
 
+def reject_months(calendar: Calendar) -> set[int]:
+    """The shards that can hold rejected rows which are undated, or dated within the calendar."""
+    lowest, highest = _PLAUSIBLE_MONTHS
+    first, last = (key_from_date(day) // 100 for day in (calendar.first, calendar.last))
+    return {lowest, *range(min(first, highest), min(last, highest) + 1)}
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's columns and constraints.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starload.operators.ordered import running_in_time
 from starload.operators.relational import named, stack
 from starload.plans.facts import FactRules
-from starload.plans.loading import NOTHING, Portion, add_facts
+from starload.plans.loading import NOTHING, Portion, add_facts, screened_rows
 from starload.plans.model import FACT_ENVIO_TAP, FACT_ROAMING, USAGE_MEASURES
 from starload.plans.runs import LoadError, StepReport
 from starload.plans.screening import SOURCE_ROW, is_accepted
@@ -33,11 +33,11 @@ def add_missing_facts(warehouse: Warehouse, rules: FactRules, backlog: DataFrame
     The backlog must hold every record that the table was loaded from, or else nothing is stored.
     Its rejected rows replace those on record.
     """
-    table, screened = rules.table, rules.screen(backlog)
+    table, screened = rules.table, screened_rows(warehouse, rules, backlog)
     stored, fit = warehouse.contents(table), screened.where(is_accepted())
     pending = stack([_not_stored(warehouse, table, fit), screened.where(~is_accepted())])
     with work_folder(warehouse.spark) as folder:
-        new = Portion.of(rules, materialize(pending.select(f"{SOURCE_ROW}.*"), folder))
+        new = Portion.of(warehouse, rules, materialize(pending.select(f"{SOURCE_ROW}.*"), folder))
         if unmatched := stored.rows + new.task_sizes.total() - fit.count():
             raise LoadError(f"{unmatched} facts of {table.name} match no record of the first batch")
         return add_facts(warehouse, [new], stored, NOTHING)

@@ -3,11 +3,12 @@
 import json
 import logging
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,29 +133,32 @@ def _even_cuts(rows_per_day: Sequence[tuple[int, int]], spans: int) -> list[int]
     return [*first_days.values(), *(day + 1 for day, _ in rows_per_day[-1:])]
 
 
-def replay(
-    job: StreamJob,
+class Delivery(NamedTuple):
+    """The landing folder after a span of days has arrived, and partitions enough for all spans."""
+
+    streams: Sources
+    partitions: int
+    is_last: bool
+
+
+def deliveries(
     sources: Sources,
-    warehouse: Warehouse,
-    deliveries: int = 3,
+    arrivals: Mapping[str, str],
+    spans: int = 3,
     backlog_through: date | None = None,
-) -> None:
-    """Feed stored tables through a job in their order of arrival, as the job would have met them.
+) -> Iterator[Delivery]:
+    """Land stored tables in a folder span by span, in the order of their columns of arrival.
 
-    The days are cut into ``deliveries`` spans. The job is started for each span and stops after it,
-    so that all it knows of earlier ones is what it saved. The first span reaches at least through
-    the day ``backlog_through``.
+    The spans hold about as many rows each. The first reaches at least through ``backlog_through``.
     """
-    if warehouse.progress(job.last_batch) is not None:
-        raise LoadError(f"{job.name} has already run in {warehouse.root.path}")
-    spark, arrival = sources.spark, F.col(job.arrival)
-    day = F.unix_date(day_of(arrival))
-    tables = {name: sources.table(name) for name in job.reads}
-    arrivals = stack(rows.select(arrival) for rows in tables.values())
-    rows_per_day = sorted(arrivals.groupBy(day).count().collect())
+    spark = sources.spark
+    days = {name: F.unix_date(day_of(column)).alias("day") for name, column in arrivals.items()}
+    tables = {name: sources.table(name) for name in arrivals}
+    arrived = stack(rows.select(days[name]) for name, rows in tables.items())
+    rows_per_day = sorted(arrived.groupBy("day").count().collect())
     needed = sum(rows for _, rows in rows_per_day) // _ROWS_PER_PARTITION
     partitions = max(needed, spark.sparkContext.defaultParallelism)
-    cuts = _even_cuts(rows_per_day, deliveries)
+    cuts = _even_cuts(rows_per_day, spans)
     if backlog_through:
         cuts[1:-1] = [cut for cut in cuts[1:-1] if cut > (backlog_through - date(1970, 1, 1)).days]
 
@@ -162,9 +166,28 @@ def replay(
         landing = LandingFolder(folder.path)
 
         def deliver(name: str, span: tuple[int, int]) -> None:
-            delivery = tables[name].where((day >= span[0]) & (day < span[1]))
+            delivery = tables[name].where((days[name] >= span[0]) & (days[name] < span[1]))
             delivery.write.mode("append").parquet(landing.path(name))
 
         for span in pairwise(cuts):
             in_parallel(spark, (partial(deliver, name, span) for name in tables))
-            job.start(Sources(spark, landing), warehouse, partitions=partitions).awaitTermination()
+            yield Delivery(Sources(spark, landing), partitions, span[1] == cuts[-1])
+
+
+def replay(
+    job: StreamJob,
+    sources: Sources,
+    warehouse: Warehouse,
+    spans: int = 3,
+    backlog_through: date | None = None,
+) -> None:
+    """Feed stored tables through a job in their order of arrival, as the job would have met them.
+
+    The job is started for each of the :func:`deliveries` and stops after it, so that all it knows
+    of earlier ones is what it saved.
+    """
+    if warehouse.progress(job.last_batch) is not None:
+        raise LoadError(f"{job.name} has already run in {warehouse.root.path}")
+    arrivals = dict.fromkeys(job.reads, job.arrival)
+    for streams, partitions, _ in deliveries(sources, arrivals, spans, backlog_through):
+        job.start(streams, warehouse, partitions=partitions).awaitTermination()

@@ -16,11 +16,12 @@ from starload.functions.dates import date_key, midnight, seconds_between
 from starload.functions.numbers import or_zero, total
 from starload.functions.text import clean_text
 from starload.operators.lookups import attach, by_key, by_wide_key
+from starload.operators.membership import possibly_in
 from starload.operators.ordered import running_in_time
 from starload.operators.relational import named, stack
 from starload.plans.dimensions import OPERATOR
 from starload.plans.full_load import ensure_dimensions
-from starload.plans.merges import by_shard, merge_totals, shards_touched
+from starload.plans.merges import by_shard, merge_totals
 from starload.plans.model import CALENDAR, DIM_OPERADOR, SENT, UNKNOWN_KEY
 from starload.plans.usage import dated, operator_id
 from starload.scratch import materialize, materialize_counted, work_folder
@@ -131,11 +132,15 @@ def _pass_first_deliveries(warehouse: Warehouse, batch: DataFrame) -> None:
     """Append the batch's records that are not stored yet, each with its earliest arrival.
 
     The stored table is the job's only memory. A copy has the same time as its original, so however
-    late it comes, only the days of the batch's own records are opened.
+    late it comes, only the days of the batch's own records are opened. Of those, only the rows that
+    pass a Bloom filter of the batch are shuffled.
     """
     table = FIRST_DELIVERIES
-    record = F.struct(*(name for name in table.columns if name != REGISTERED)).alias("record")
-    stored = warehouse.read(table, shards=shards_touched(table, batch)).select(record)
+    alike = [name for name in table.columns if name != REGISTERED]
+    record, per_day = F.struct(*alike).alias("record"), batch.groupBy(table.shard()).count()
+    sizes = dict(per_day.collect())
+    days = warehouse.read(table, shards=sizes)
+    stored = possibly_in(days, table.conform(batch), alike, sum(sizes.values())).select(record)
     earliest = batch.groupBy(record).agg(F.min(REGISTERED).alias(REGISTERED))
     new = earliest.join(stored, "record", "left_anti").select("record.*", REGISTERED)
     warehouse.append(table, by_shard(table, new))

@@ -274,8 +274,8 @@ def test_a_stopped_refresh_keeps_finished_tables_and_its_mark(loaded, later):
 
 
 def test_facts_with_orphaned_keys_are_never_published(first, loaded):
-    def misdated(usage):
-        return screen_usage(usage).withColumn("sk_fecha", F.lit(20240230))
+    def misdated(usage, calendar):
+        return screen_usage(usage, calendar).withColumn("sk_fecha", F.lit(20240230))
 
     stored = [loaded.contents(table) for table in STAR]
     with pytest.raises(LoadError, match="sk_fecha"):
