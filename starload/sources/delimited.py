@@ -1,8 +1,9 @@
 """Comma-separated dumps that lose nothing.
 
-Files are UTF-8 with a header line. A null is an empty field and empty text is ``""``; quotes are
-doubled, and quoted text may span lines. Spark's own reader would give such a file to one task, so
-it is read as lines, in splits, and the lines of a record are joined afterwards.
+Files are UTF-8 with a header line, whose ending, LF or CRLF, is that of all records. A null is an
+empty field and empty text is ``""``; quotes are doubled, and quoted text may span lines. Spark's
+own reader would give such a file to one task, so it is read as lines, in splits, and the lines of a
+record are joined afterwards.
 """
 
 import logging
@@ -35,6 +36,8 @@ _FORMAT = {
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 # A quote opens text only at the start of a field, so a stray one harms no later record.
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
+# Quoted text can go on into a line only if it ends there at the end of a field, or not at all.
+_CAN_CONTINUE = rf'\A{_IN_QUOTES}(?:\z|"(?:,|\r?\z))'
 _NEXT_FIELD = rf'\G("{_IN_QUOTES}"|(?!")[^,]*+),'
 
 _DAY = "[+-]?[0-9]{4,6}-[0-9]{2}-[0-9]{2}"
@@ -79,51 +82,64 @@ def _records(spark: SparkSession, path: str, header: str, folder: Folder) -> Dat
     """The text of each record. Only splits in which a record spans lines are shuffled."""
     lines = materialize(_lines(spark, path), folder)
     splits, count = materialize_counted(_splits(lines), folder)
-    names = F.lower(F.translate("first_text", '"', ""))
+    names = F.lower(F.translate("first_text", '"\r', ""))
     if other := splits.where((F.col("start") == 0) & (names != header.lower())).first():
         raise SourceError(f"the header of {other['file']} is not {header}")
 
-    known = dict.fromkeys(("first_line", "is_plain", "starts_quoted", "next_closing"))
+    known = dict.fromkeys(("first_line", "is_plain", "starts_quoted", "next_ending", "is_crlf"))
     lines = attach(lines, by_key(F.col("split"), splits, "split", known, count))
     lines = lines.where("start > 0 OR line > first_line")
     in_split = Window.partitionBy("split")
     tangled = _with_quoted(lines.where("NOT is_plain"), in_split.orderBy("line"), "starts_quoted")
-    closing = F.min(F.when(F.col("quoted") == 0, F.col("line")))
-    # A quote that is never closed joins nothing: each line from there on is a record of its own.
-    last_line = F.coalesce(closing.over(in_split.orderBy(F.desc("line"))), "next_closing", "line")
+    onwards = in_split.orderBy(F.desc("line"))
+    closing = F.min(_ending(F.col("quoted") == 0, F.lit(True))).over(onwards)
+    breaking = F.min(_ending(F.col("breaks"), F.lit(False)))
+    ending = F.least(closing, breaking.over(onwards.rowsBetween(Window.unboundedPreceding, -1)))
+    # A quote that is never properly closed joins nothing: each line is then a record of its own.
+    last_line = F.when(F.col("ending.closes"), F.col("ending.line")).otherwise(F.col("line"))
     in_order = F.sort_array(F.collect_list(F.struct("start", "line", RAW_TEXT)))
     joined = (
-        tangled.withColumn("last_line", last_line)
-        .groupBy("file", "last_line")
+        tangled.withColumn("ending", F.coalesce(ending, "next_ending"))
+        .groupBy("file", "is_crlf", last_line)
         .agg(F.array_join(in_order[RAW_TEXT], "\n").alias(RAW_TEXT))
     )
-    return stack(part.select(RAW_TEXT) for part in (lines.where("is_plain"), joined))
+    text = F.regexp_replace(RAW_TEXT, r"\r\z", "")
+    text = F.when(F.col("is_crlf"), text).otherwise(F.col(RAW_TEXT)).alias(RAW_TEXT)
+    return stack(part.select(text) for part in (lines.where("is_plain"), joined))
+
+
+def _ending(ends: Column, closes: Column) -> Column:
+    """A line at which quoted text from earlier lines ends: closed, or else broken off."""
+    return F.when(ends, F.struct("line", closes.alias("closes")))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line, its place, and what it does to the state of being within quotes (1) or not (0).
 
-    A line ``sets`` that state whatever it was, or ``flips`` it, or leaves it alone.
+    A line ``sets`` that state whatever it was, or ``flips`` it, or leaves it alone. One that cannot
+    go on with quoted text ``breaks`` off any that is open, and is read afresh.
     """
     text, file, start = map(F.col, ("value", "_metadata.file_path", "_metadata.file_block_start"))
     opens, stays = text.rlike(_ENDS_IN_QUOTES), F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES)
+    breaks = ~text.rlike(_CAN_CONTINUE)
+    stays = F.when(breaks, opens).otherwise(stays)
     return spark.read.text(path, lineSep="\n").select(
         text.alias(RAW_TEXT),
         *named(file=file, start=start, split=F.xxhash64(file, start)),
-        *named(line=F.monotonically_increasing_id(), opens=opens, stays=stays),
+        *named(line=F.monotonically_increasing_id(), opens=opens, stays=stays, breaks=breaks),
         *named(sets=F.when(opens == stays, opens.cast("int")), flips=(opens & ~stays).cast("int")),
     )
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """Per split: whether it ``starts_quoted``, and the line that closes what it leaves open."""
+    """Per split: whether it ``starts_quoted``, and the line that ends what it leaves open."""
     line = F.col("line")
     summaries = lines.groupBy("file", "start", "split").agg(
         *named(
             first_line=F.min(line),
             first_text=F.min_by(RAW_TEXT, line),
             opens=F.max("opens"),
-            closing=F.min(F.when(~F.col("stays"), line)),
+            ending=F.min(_ending(F.col("breaks") | ~F.col("stays"), ~F.col("breaks"))),
             last_set=F.max(F.when(F.isnotnull("sets"), F.struct(line, "sets"))),
             flipping=F.collect_list(F.when(F.col("flips") == 1, line)),
         )
@@ -135,7 +151,8 @@ def _splits(lines: DataFrame) -> DataFrame:
     return (
         _with_quoted(effects.drop("flipping"), in_file, F.lit(0))
         .withColumn("starts_quoted", F.lag("quoted", 1, 0).over(in_file))
-        .withColumn("next_closing", F.last("closing", ignorenulls=True).over(later))
+        .withColumn("next_ending", F.last("ending", ignorenulls=True).over(later))
+        .withColumn("is_crlf", F.first("first_text").over(in_file).endswith("\r"))
         .withColumn("is_plain", F.expr("starts_quoted = 0 AND NOT opens"))
     )
 
