@@ -16,7 +16,7 @@ from starload.plans.full_load import full_load
 from starload.plans.incremental import backfill, refresh
 from starload.plans.model import STAR
 from starload.plans.runs import LoadError
-from starload.sources.database import Database, copy_feed
+from starload.sources.database import Database, Database, copy_feed
 from starload.sources.delimited import ingest_delimited, write_delimited
 from starload.sources.operational import SourceError, Sources
 from starload.sources.schemas import INT, SCHEMAS, TEXT, TIME, TRANSMISSIONS, schema_of
@@ -107,6 +107,22 @@ def test_records_after_an_unclosed_quote_are_kept(warehouse, tmp_path, settings,
     assert rows_of(warehouse.read(table.rejects), "record") == [(damaged,)]
 
 
+@pytest.mark.parametrize("split_bytes, line_end", [(700, "\n"), (1 << 20, "\r\n")])
+def test_a_later_quoted_field_does_not_close_a_stray_quote(
+    warehouse, tmp_path, settings, split_bytes, line_end
+):
+    # The damaged lines are made up for this test.
+    damaged, between = ['"never closed,4', '"nor this,5'], [(f"item {n}", n) for n in range(1000)]
+    lines = ["name,amount", damaged[0], *(f"{name},{n}" for name, n in between), '"a, b",1']
+    lines += [damaged[1], '"two\r\nlines","2"', "last,3", ""]
+    (tmp_path / "dump.csv").write_bytes(line_end.join(lines).encode())
+    settings("spark.sql.files.maxPartitionBytes", split_bytes)
+    table = Table("amounts", {"name": TEXT, "amount": INT})
+    stored = ingest_delimited(warehouse, table, str(tmp_path / "dump.csv"))
+    assert rows_of(stored) == sorted([*between, ("a, b", 1), ("two\r\nlines", 2), ("last", 3)])
+    assert rows_of(warehouse.read(table.rejects), "record") == sorted(zip(damaged))
+
+
 def test_a_dump_with_other_columns_is_refused(warehouse, tmp_path):
     (tmp_path / "dump.csv").write_text("second,first\na,b\n")
     table = Table("pairs", {"first": TEXT, "second": TEXT})
@@ -169,6 +185,12 @@ def test_a_sync_sends_only_what_the_database_lacks(spark, odd_folder, warehouse,
         copy = database.read(spark, table.name, table.schema)
         assert_same_table(copy, warehouse.read(table).toArrow())
 
+    for table, column in (("fact_roaming", "monto_sdr"), ("dim_tarifa", "costo_unidad")):
+        database.execute(spark, f"UPDATE {table} SET {column} = -{column}")
+        with pytest.raises(LoadError, match=table):
+            sync_star(warehouse, database)
+        database.execute(spark, f"UPDATE {table} SET {column} = -{column}")
+
     backfill(sources, warehouse, 20240101)
     with pytest.raises(LoadError, match="export it whole"):
         sync_star(warehouse, database)
@@ -195,6 +217,14 @@ def test_tables_are_read_in_even_ranges(spark, odd_database, name):
     assert len(sizes) >= 4 and max(sizes) < sum(sizes) / 2
 
 
+def test_the_bounds_of_all_ranges_come_from_one_pass(spark, odd_database, monkeypatch):
+    queries, run = [], Database.rows
+    monkeypatch.setattr(Database, "rows", lambda *call: queries.append(call[-1]) or run(*call))
+    rows = Sources(spark, Database(odd_database.url, connections=20)).table("byte_gprs_sv")
+    assert rows.select(F.spark_partition_id()).distinct().count() > 15
+    assert ["ORDER BY" in query for query in queries] == [False, True]
+
+
 def test_landed_tables_equal_those_in_the_database(spark, odd_folder, odd_database, tmp_path):
     landed = Sources(spark, odd_database).land(str(tmp_path / "landed"), list(SCHEMAS))
     original, day = Sources.open(spark, odd_folder), date(2024, 3, 1)
