@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.files import Folder
+from starload.operators.lookups import attach, by_wide_key
 from starload.scratch import materialize
 
 # ``monotonically_increasing_id`` counts a task's rows in its low 33 bits, and puts the task above.
@@ -88,3 +89,15 @@ def number_rows(
     return Numbering(
         numbered.drop("_position"), others.drop("_position"), numbered_tally, other_tally
     )
+
+
+def number_within(
+    rows: DataFrame, keys: Sequence[str], order: str, name: str, folder: Folder | None = None
+) -> DataFrame:
+    """Count each key's rows from 1 in a given order. Unlike a window, this splits a hot key."""
+    numbering = number_rows(rows, name, order_by=[*keys, order], folder=folder)
+    group = F.struct(*keys)
+    firsts = numbering.numbered.groupBy(group.alias("_group")).agg(F.min(name).alias("_first"))
+    first = by_wide_key(group, firsts, "_group", {"_first": None}, numbering.numbered_tally.total())
+    place = F.col(name) - F.col("_first") + 1
+    return attach(numbering.numbered, first).withColumn(name, place).drop("_first")

@@ -53,12 +53,12 @@ def surplus(batch: DataFrame, stored: DataFrame, size: int) -> DataFrame:
 
 
 def repeated(rows: DataFrame, most: int) -> DataFrame:
-    """Each row as often as its ``copies`` say, which is at ``most`` so often.
+    """Each row as often as its ``copies`` say, at ``most`` so often, numbered from 1 in ``copy``.
 
     The copies of one row are made in lots, and many lots are spread over several tasks.
     """
     lots = rows.selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_AT_ONCE})) AS _made")
     if most > _COPIES_AT_ONCE:
         lots = lots.repartition(math.ceil(most / _COPIES_AT_ONCE), *lots.columns)
-    each = f"explode(sequence(1, least(copies - _made, {_COPIES_AT_ONCE}))) AS _copy"
-    return lots.selectExpr("*", each).drop("copies", "_made", "_copy")
+    each = f"explode(sequence(_made + 1, least(copies, _made + {_COPIES_AT_ONCE}))) AS copy"
+    return lots.selectExpr("*", each).drop("copies", "_made")

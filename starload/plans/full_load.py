@@ -60,6 +60,7 @@ def replace_tables(
                 log.warning("%s is emptied, because its dimensions are replaced", table.name)
                 draft.publish({table: NOTHING, table.rejects: NOTHING})
         draft.publish({}, {note.on(table): None for table in replaced | stale for note in Note})
+        draft.publish({}, {Note.LOADED_ON.on(t): run_date and str(run_date) for t in replaced})
         return run_phases(draft, job, phases, run_date)
 
 

@@ -213,6 +213,7 @@ def refresh(sources: Sources, warehouse: Warehouse, run_date: date) -> Run:
         dimension.table: partial(refresh_dimension, sources, warehouse, dimension, run_date)
         for dimension in DIMENSIONS
     }
+    _note_run(warehouse, [*dimensions, *(rules.table for rules in LATER_FACTS)], run_date)
     plans = (partial(_plan_append, sources, warehouse, rules) for rules in LATER_FACTS)
     with in_background(warehouse.spark, plans) as planned:
         facts = {
@@ -224,6 +225,17 @@ def refresh(sources: Sources, warehouse: Warehouse, run_date: date) -> Run:
     return run
 
 
+def _note_run(warehouse: Warehouse, tables: Sequence[Table], run_date: date) -> None:
+    """Note where the tables stand before the first run of that date, so that it can be undone."""
+    notes = {}
+    for table in tables:
+        contents, note = warehouse.contents(table), Note.BEFORE_RUNS.on(table)
+        changed = warehouse.progress(Note.LAST_CHANGE.on(table))
+        before = {"last_key": contents.last_key, "rows": contents.rows, "changed": changed}
+        notes[note] = {str(run_date): before} | (warehouse.progress(note) or {})
+    warehouse.publish({}, notes)
+
+
 def fixed_through(warehouse: Warehouse, table: Table) -> int | None:
     """The last day whose facts were migrated or archived, and so must not be loaded again.
 

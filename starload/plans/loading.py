@@ -107,7 +107,7 @@ def _replace(
     history: History | None = None,
 ) -> StepReport:
     """Keys without gaps need the rows staged, and in return the source is read only once."""
-    columns = [name for name in (*table.columns, *table.carried) if name != table.key]
+    columns = [name for name in (*table.columns, *table.carried) if name in slim.columns]
     with work_folder(warehouse.spark) as folder:
         staged = number_rows(
             slim.select(*columns, BROKEN_RULE, RECORD),
@@ -233,12 +233,13 @@ def nothing_added(warehouse: Warehouse, fact: Table, mark: int) -> StepReport:
 
 
 def high_water_mark(warehouse: Warehouse, fact: Table) -> int:
-    """The latest date key among the stored facts. Only their newest month is read.
+    """The latest date key among the stored facts, archived ones included. One month is read.
 
     The dates of migrated facts do not say how far their source was loaded, so the cut-over mark
     stands for all of them.
     """
-    cut_over = warehouse.progress(Note.CUT_OVER.on(fact))
+    cut_over, archived = (warehouse.progress(n.on(fact)) for n in (Note.CUT_OVER, Note.ARCHIVED))
+    marks = [archived["mark"]] if archived else []
     for month in reversed(warehouse.contents(fact).shards):
         facts = warehouse.read(fact, shards=[month])
         if cut_over:
@@ -247,8 +248,8 @@ def high_water_mark(warehouse: Warehouse, fact: Table) -> int:
             facts = facts.where(F.col(fact.key) > cut_over["last_key"])
         ((mark,),) = facts.agg(F.max(fact.dated_by)).collect()
         if mark is not None:
-            return mark
-    return cut_over["mark"] if cut_over else EMPTY_MARK
+            return max([mark, *marks])
+    return max([cut_over["mark"] if cut_over else EMPTY_MARK, *marks])
 
 
 def control_figures(table: Table, **more: Column) -> list[Column]:

@@ -38,6 +38,9 @@ SENT, PENDING, FAILED, REJECTED = "ENV", "PEN", "ERR", "RECH"
 # A dimension's closed versions never change again, so they are stored apart from the open ones.
 CLOSED_SHARD, OPEN_SHARD = 0, 1
 
+# Whether a later version closed this one, as opposed to an end date of its own.
+_HOW_ENDED = {"is_replaced": BooleanType()}
+
 
 def _by_openness(end: str) -> Column:
     return F.when(F.col(end) == F.lit(OPEN_END), OPEN_SHARD).otherwise(CLOSED_SHARD)
@@ -101,6 +104,7 @@ DIM_OPERADOR = Table(
         "fecha_fin_vigencia": OPEN_END,
     },
     sharded_by=partial(_by_openness, "fecha_fin_vigencia"),
+    carried=_HOW_ENDED,
 )
 
 DIM_TARIFA = Table(
@@ -126,6 +130,7 @@ DIM_TARIFA = Table(
         "fecha_fin_vigencia": OPEN_END,
     },
     sharded_by=partial(_by_openness, "fecha_fin_vigencia"),
+    carried=_HOW_ENDED,
 )
 
 DIM_TASA_CAMBIO = Table(
@@ -151,6 +156,7 @@ DIM_TASA_CAMBIO = Table(
         "fecha_hasta": datetime.combine(OPEN_END, time.min),
     },
     sharded_by=partial(_by_openness, "fecha_hasta"),
+    carried=_HOW_ENDED,
 )
 
 USAGE_MEASURES = {

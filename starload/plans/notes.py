@@ -8,6 +8,11 @@ from starload.sources.tables import Table
 class Note(StrEnum):
     """A note is published together with its table, and goes when the table is replaced."""
 
+    # Of any table: the date of its initial load, if that was given one.
+    LOADED_ON = "loaded_on"
+    # Of any table: by the date of each refresh, its ``last_key``, ``rows`` and the day on which it
+    # had last ``changed`` before it.
+    BEFORE_RUNS = "before_runs"
     # Of the calendar: its first and last day.
     DAYS = "days"
     # Of a dimension: the last day on which it gained versions, and the last key of its first ones.
@@ -27,6 +32,8 @@ class Note(StrEnum):
     CORRECTED = "corrected"
     # Of a fact table: the first ``month`` that is not archived, and its ``mark`` at that time.
     ARCHIVED = "archived"
+    # Of a fact table: the last id whose source row is on record, so that it can be updated.
+    TRACKED = "tracked_keys"
     # Of a fact table: the name of the stream that loads it.
     STREAM = "stream"
 

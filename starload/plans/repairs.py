@@ -107,7 +107,8 @@ def store_edited_history(warehouse: Warehouse, dimension: Dimension, versions: D
         raise ConstraintError(f"the edited {table.name} lacks {lost} of the stored versions")
     with warehouse.all_or_nothing() as draft:
         seeded = Note.SEEDED_KEYS.on(table)
-        draft.publish({table: edited}, {seeded: draft.progress(seeded) or before.last_key})
+        notes = {seeded: draft.progress(seeded) or before.last_key}
+        draft.publish({table: edited}, notes | {Note.BEFORE_RUNS.on(table): None})
         note_last_change(draft, table)
 
 

@@ -148,7 +148,7 @@ def _splice(warehouse: Warehouse, extract: DataFrame, day: date, known: list[dat
     superseded, rejected = in_parallel(warehouse.spark, [version, set_apart])
 
     after = warehouse.contents(table)
-    notes = {_ARRIVALS: [*last_keys, after.last_key]}
+    notes = {_ARRIVALS: [*last_keys, after.last_key], Note.BEFORE_RUNS.on(table): None}
     if known:
         seeded = Note.SEEDED_KEYS.on(table)
         notes[seeded] = warehouse.progress(seeded) or last_keys[0]
@@ -188,7 +188,8 @@ def _stage_changes(warehouse: Warehouse, day: date, first_day: date, folder: Fol
     history, contents = OPERATOR.history, warehouse.contents(DIM_OPERADOR)
     later = [shard for shard in warehouse.contents(EXTRACTS).shards if shard >= key_from_date(day)]
     extracts = warehouse.read(EXTRACTS, shards=later)
-    stored, candidates = warehouse.read(DIM_OPERADOR).where(F.col(_START) <= F.col(_END)), []
+    stored = warehouse.read(DIM_OPERADOR).where(f"{_KEY} <> {UNKNOWN_KEY} AND {_START} <= {_END}")
+    candidates = []
     if day != first_day:
         seen = accepted(_screened(_extracts_of(warehouse, day), first_day))
         holding = stored.where(F.lit(day).between(F.col(_START), F.col(_END)))
