@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.functions.dates import ONE_DAY, date_from_key
+from starload.functions.dates import ONE_DAY, Calendar, date_from_key
 from starload.legacy import migration
 from starload.legacy import model as legacy_model
 from starload.legacy.loads import legacy_load
@@ -18,25 +18,37 @@ from starload.models import charges, failures, forecast, segments
 from starload.operators.constraints import ConstraintError
 from starload.plans import operator_history, upkeep
 from starload.plans.adoption import adopt
+from starload.plans.calendar_extension import widen_calendar
+from starload.plans.changed_days import reload_changed_days
 from starload.plans.compaction import compact
+from starload.plans.deliveries import LANDED_USAGE, land_delivery
+from starload.plans.dimensions import OPERATOR, TARIFF
 from starload.plans.export import declare_star, export_star, sync_star
+from starload.plans.file_updates import merge_transmissions
+from starload.plans.flattening import flatten_month, months_with_usage
 from starload.plans.full_load import full_load, warehouse_strict_load
 from starload.plans.incremental import backfill, refresh
 from starload.plans.loading import describe_tables, high_water_mark
 from starload.plans.model import FACT_ROAMING, FACTS, STAR
-from starload.plans.repairs import repair_usage_keys
+from starload.plans.publication import DEFAULT_NAMESPACE, Publication
+from starload.plans.repairs import rekey_facts, repair_usage_keys, store_edited_history
+from starload.plans.retention import archive_usage
+from starload.plans.rollback import roll_back
 from starload.plans.runs import LoadError, run_log
+from starload.plans.splicing import recall_extracts, splice_extract
 from starload.plans.star import StarSource, StoredStar
 from starload.quality import charge_audits, checks, identities, load_audits, profiles
 from starload.quality.reconciliation import reconcile_usage
 from starload.reports import activity, billing, matching, prices, rates, revenue, traffic
+from starload.reports.revaluation import revalue_usage_intraday
 from starload.scratch import work_folder
 from starload.session import get_session
 from starload.sources.database import Database
 from starload.sources.operational import SourceError, Sources
-from starload.sources.schemas import ARCHIVES, COUNTRIES, FEEDS, RATES
+from starload.sources.schemas import ARCHIVES, COUNTRIES, EXTRACT_DAY, FEEDS, RATES, TRANSMISSIONS
 from starload.sources.warehouse import Warehouse, WriteConflict
 from starload.streaming import loads, monitors
+from starload.streaming.awaiting import AwaitingTariffs
 from starload.streaming.jobs import LandingFolder
 
 log = logging.getLogger(__name__)
@@ -86,6 +98,7 @@ REPORTS = {
         rates.daily_rate_table,
         rates.latest_rate_per_pair,
         rates.rate_validity_timeline,
+        revalue_usage_intraday,
         revenue.country_daily_trend,
         revenue.monthly_usage_by_country_service,
         revenue.operator_monthly_growth,
@@ -116,6 +129,7 @@ STREAMS = {
     )
 }
 TABLES = {table.name: table for table in STAR}
+VERSIONED = {dimension.table.name: dimension for dimension in (OPERATOR, TARIFF)}
 
 
 def _database(url: str) -> Database:
@@ -160,14 +174,15 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 def _full_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the whole star from the sources."""
     warehouse = Warehouse(spark, args.warehouse)
+    calendar = args.calendar and Calendar(*args.calendar)
     with _extracted(spark, args.source) as sources:
         if args.strict:
-            outcomes = warehouse_strict_load(spark, sources, warehouse)
+            outcomes = warehouse_strict_load(spark, sources, warehouse, calendar)
             _show(outcomes.orderBy("table_name", "outcome"))
             if not outcomes.where("NOT written").isEmpty():
                 raise LoadError("some source rows break a rule, so nothing was loaded")
         else:
-            full_load(sources, warehouse)
+            full_load(sources, warehouse, calendar=calendar)
     _show(describe_tables(warehouse, STAR))
 
 
@@ -187,6 +202,88 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
         backfill(sources, Warehouse(spark, args.warehouse), args.mark)
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find the days whose facts differ from the sources, and load exactly those again."""
+    with _extracted(spark, args.source) as sources:
+        reload_changed_days(sources, Warehouse(spark, args.warehouse))
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Undo the refreshes on and after a day."""
+    for day in roll_back(Warehouse(spark, args.warehouse), args.day):
+        log.info("the run of %s is undone", day)
+
+
+def _extend_calendar(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Widen the calendar, and take in the facts that were rejected for lying outside it."""
+    widen_calendar(Warehouse(spark, args.warehouse), args.first_day, args.last_day)
+
+
+def _splice(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Splice the archived operator extract of a day into the history, however late it comes."""
+    sources, warehouse = _sources(spark, args.source), Warehouse(spark, args.warehouse)
+    if args.day not in sources.extract_days(OPERATOR.source):
+        raise SourceError(f"the archive has no operators of {args.day}")
+    if args.others_applied:
+        archive = OPERATOR.archive(sources)
+        recall_extracts(warehouse, archive.where(archive[EXTRACT_DAY] != args.day))
+    extract = OPERATOR.extract(sources.from_extracts({OPERATOR.source: args.day}))
+    splice_extract(warehouse, extract, args.day)
+
+
+def _rekey(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move facts to the versions that hold their days, after a history was edited or spliced."""
+    dimension = VERSIONED[args.dimension]
+    with Warehouse(spark, args.warehouse).all_or_nothing() as draft:
+        if args.edited:
+            origin, table = _sources(spark, args.edited).origin, dimension.table
+            store_edited_history(draft, dimension, origin.read(spark, table.name, table.schema))
+        for fact in (fact for fact in FACTS if dimension.table.key in fact.foreign_keys):
+            rekey_facts(draft, dimension, fact)
+
+
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add to the landed usage what it lacks of a delivery that may overlap earlier ones."""
+    usage = _sources(spark, args.source).usage()
+    land_delivery(Warehouse(spark, args.warehouse), usage, args.run_date)
+
+
+def _merge_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Insert the log's new billing files, and update those that have been sent since."""
+    transmissions = _sources(spark, args.source).table(TRANSMISSIONS)
+    merge_transmissions(Warehouse(spark, args.warehouse), transmissions, args.number)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the usage before a month to the archive."""
+    archive_usage(Warehouse(spark, args.warehouse), args.month)
+
+
+def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace months of the flat reporting table."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for month in args.months or months_with_usage(warehouse):
+        flatten_month(warehouse, month)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the star as catalog tables, or bring the published ones up to date."""
+    warehouse, star = Warehouse(spark, args.warehouse), STAR
+    if args.legacy:
+        warehouse, star = open_legacy(spark, warehouse), legacy_model.STAR
+    publication = Publication(warehouse, args.namespace, star)
+    if args.changes:
+        log.info("%s", publication.catch_up())
+    else:
+        publication.publish()
+
+
+def _await_tariffs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream the usage and tariff extracts that have arrived; records wait for their versions."""
+    both = AwaitingTariffs(Warehouse(spark, args.warehouse))
+    (both.finish if args.finish else both.catch_up)(Sources(spark, LandingFolder(args.source)))
+
+
 def _legacy_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the star of the older model."""
     with _extracted(spark, args.source) as sources:
@@ -253,7 +350,8 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send a relational database only the closings, versions and facts that it lacks."""
     if args.create:
         declare_star(spark, STAR, _database(args.url))
-    for table, synced in sync_star(Warehouse(spark, args.warehouse), _database(args.url)).items():
+    changes = sync_star(Warehouse(spark, args.warehouse), _database(args.url), args.keys_only)
+    for table, synced in changes.items():
         log.info("%s: %d rows inserted, %d closed", table, *synced)
 
 
@@ -261,7 +359,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files that loads leave, and list the folders that are no longer used."""
     warehouse = Warehouse(spark, args.warehouse)
     streamed = monitors.FIRST_DELIVERIES, monitors.UNTIMELY_USAGE, monitors.ALERTS
-    tables = [*STAR, *(table.rejects for table in STAR), *streamed]
+    tables = [*STAR, *(table.rejects for table in STAR), *streamed, LANDED_USAGE]
     for table in tables:
         compact(warehouse, table)
     print(*upkeep.unused_folders(warehouse, tables), sep="\n")
@@ -288,6 +386,13 @@ _ARGUMENTS = {
     "source": {"help": "a folder of Parquet tables, or a JDBC URL"},
     "warehouse": {"help": "the warehouse's folder"},
     "mark": {"type": int, "help": "the last day to leave as it is, as yyyyMMdd"},
+    "day": {"type": date.fromisoformat},
+    "first_day": {"type": date.fromisoformat},
+    "last_day": {"type": date.fromisoformat},
+    "month": {"type": int, "help": "the first month to keep, as yyyyMM"},
+    "months": {"type": int, "nargs": "*", "help": "as yyyyMM; default: all that have usage"},
+    "number": {"type": int, "help": "the number under which this run's changes are recorded"},
+    "dimension": {"choices": VERSIONED},
     "job": {"choices": STREAMS},
     "report": {"choices": REPORTS, "metavar": "report", "help": ", ".join(sorted(REPORTS))},
     "table": {"choices": TABLES},
@@ -301,19 +406,37 @@ _ARGUMENTS = {
     "--take-over": {"action": "store_true", "help": "continue a fact table loaded in batch"},
     "--since": {"type": date.fromisoformat, "help": "leave out usage and files before this day"},
     "--output": {"help": "a new folder for the result as Parquet; default: show its first rows"},
+    "--calendar": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")},
+    "--others-applied": {"action": "store_true", "help": "loads have applied the other extracts"},
+    "--edited": {"help": "a folder or JDBC URL with an edited copy of the dimension"},
+    "--namespace": {"default": DEFAULT_NAMESPACE},
+    "--changes": {"action": "store_true", "help": "write only what the published tables lack"},
+    "--finish": {"action": "store_true", "help": "no further extract will come"},
+    "--keys-only": {"action": "store_true", "help": "do not read the copy to compare its values"},
     "--create": {"action": "store_true", "help": "declare the tables first"},
 }
 _COMMANDS = {
-    "full-load": (_full_load, ["source", "warehouse", "--strict"]),
+    "full-load": (_full_load, ["source", "warehouse", "--strict", "--calendar"]),
     "refresh": (_refresh, ["source", "warehouse", "--run-date"]),
     "backfill": (_backfill, ["source", "warehouse", "mark"]),
+    "reload": (_reload, ["source", "warehouse"]),
+    "roll-back": (_roll_back, ["warehouse", "day"]),
+    "extend-calendar": (_extend_calendar, ["warehouse", "first_day", "last_day"]),
+    "splice": (_splice, ["source", "warehouse", "day", "--others-applied"]),
+    "rekey": (_rekey, ["warehouse", "dimension", "--edited"]),
+    "land": (_land, ["source", "warehouse", "--run-date"]),
+    "merge-files": (_merge_files, ["source", "warehouse", "number"]),
+    "await-tariffs": (_await_tariffs, ["source", "warehouse", "--finish"]),
     "stream": (_stream, ["job", "source", "warehouse", "--every", "--take-over"]),
     "report": (_report, ["report", "source", "--since", "--output"]),
     "status": (_status, ["warehouse"]),
     "preview": (_preview, ["warehouse", "table"]),
     "compact": (_compact, ["warehouse"]),
     "export": (_export, ["warehouse", "url", "--create"]),
-    "sync": (_sync, ["warehouse", "url", "--create"]),
+    "sync": (_sync, ["warehouse", "url", "--create", "--keys-only"]),
+    "publish": (_publish, ["warehouse", "--namespace", "--legacy", "--changes"]),
+    "flatten": (_flatten, ["warehouse", "months"]),
+    "archive": (_archive, ["warehouse", "month"]),
     "adopt": (_adopt, ["source", "warehouse", "--legacy"]),
     "repair": (_repair, ["warehouse"]),
     "reconcile": (_reconcile, ["source", "warehouse", "--output"]),
