@@ -30,6 +30,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/Havana")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -61,6 +62,12 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def sources_of(spark, tmp_path_factory):
+    """Make sources that have the given rows, and are otherwise empty."""
+    return lambda **rows: Sources.open(spark, write_sources(tmp_path_factory.mktemp("s"), **rows))
+
+
 def new_database(spark) -> Database:
     """An empty database inside Spark's own JVM. It opens no port and writes no log."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
@@ -90,3 +97,15 @@ def settings(spark):
     """Change session settings for one test."""
     with ExitStack() as changes:
         yield lambda name, value: changes.enter_context(session_settings(spark, {name: value}))
+
+
+@pytest.fixture
+def plan_of(capsys, settings):
+    """The text of a frame's physical plan."""
+    settings("spark.sql.maxMetadataStringLength", 1000)
+
+    def explain(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain

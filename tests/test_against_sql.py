@@ -10,18 +10,21 @@ from starload.operators.lookups import BROADCAST_ROWS
 from starload.operators.skew import SAMPLE_FRACTION
 from starload.plans import (
     archive_loads,
+    calendar_extension,
     drills,
+    flattening,
     full_load,
     merges,
     operator_history,
     repairs,
+    retention,
     usage,
 )
 from starload.quality import charge_audits, checks, identities, load_audits, profiles
-from starload.reports import billing, prices, rates, revenue, traffic
+from starload.reports import billing, prices, rates, revaluation, revenue, traffic
 from starload.session import in_parallel
+from starload.streaming import awaiting, monitors
 from starload.streaming import loads as streamed
-from starload.streaming import monitors
 from tests.support import assert_same_table, crosscheck, rows_of
 
 # Reports that read the star, and so run on a loaded warehouse as well as on the sources.
@@ -48,11 +51,14 @@ SKEW_AWARE = [
     load_audits.overcount_by_natural_keys,
     load_audits.rate_rule_comparison,
     monitors.stream_high_usage_alerts,
+    revaluation.revalue_usage_intraday,
     traffic.operator_busy_hour,
     traffic.peak_concurrent_calls,
 ]
 
 OTHER_JOBS = [
+    awaiting.stream_usage_awaiting_tariffs,
+    calendar_extension.extend_calendar,
     charge_audits.tariff_use_audit,
     checks.check_column_rules,
     checks.check_foreign_keys,
@@ -88,6 +94,7 @@ OTHER_JOBS = [
     rates.daily_rate_table,
     rates.latest_rate_per_pair,
     rates.rate_validity_timeline,
+    retention.archive_old_usage,
     revenue.operator_monthly_growth,
     revenue.tariff_revenue_concentration,
     revenue.usage_by_status_then_and_now,
@@ -108,6 +115,7 @@ STATEMENTS = {
 }
 
 FACT_STATEMENTS = {
+    flattening.flatten_star_for_reporting: "flat_usage_facts",
     full_load.load_fact_envio_tap: "transmission_facts",
     full_load.load_fact_roaming: "usage_facts",
     archive_loads.append_fact_envio_tap: "appended_transmission_facts",

@@ -1,11 +1,12 @@
 """The warehouse's whole life against a row-by-row version of the same rules."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, time, timedelta
 
 from starload.functions.dates import OPEN_END, OPEN_START, key_from_date
 from starload.plans.archive_loads import warehouse_incremental_runs
 from starload.plans.drills import warehouse_refresh_restart
+from starload.plans.rollback import roll_back_bad_run
 from tests.support import assert_rows, crosscheck, records, rows_of
 
 # Per dimension: its prepared extracts, natural key, tracked columns, start and end.
@@ -138,3 +139,25 @@ def test_a_restarted_refresh_equals_an_undisturbed_one(spark, folder):
     slow.run(slow.days[0])
     slow.run(slow.days[-1])
     assert_rows(rows_of(warehouse_refresh_restart(spark, folder)), slow.rows_per_day())
+
+
+def test_a_rolled_back_run_is_as_if_it_had_never_been(spark, odd_folder):
+    def figures(skipped: set[int]) -> list[tuple]:
+        slow, still_open, unknown = SlowWarehouse(odd_folder), Counter(), Counter()
+        for day in (day for place, day in enumerate(slow.days) if place not in skipped):
+            slow.run(day)
+        for table in DIMENSIONS:
+            starts = (v["start"] for v in slow.all_versions(table) if v["end"] == OPEN_END)
+            still_open.update((table, key_from_date(start)) for start in (OPEN_START, *starts))
+        for table, facts in slow.facts.items():
+            unknown.update((table, day) for day, _, known in facts if not known)
+        return [
+            (*at, rows, *((still_open[at], None) if sdr is None else (None, unknown[at])), sdr)
+            for table, day, rows, _, sdr in slow.rows_per_day()
+            for at in [(table, day)]
+        ]
+
+    found = roll_back_bad_run(spark, odd_folder, bad_date=date(2024, 1, 16))
+    moments = {"loaded": set(), "undone": {1, 2, 3}, "resumed": {1}}
+    expected = [(moment, *row) for moment, skipped in moments.items() for row in figures(skipped)]
+    assert_rows(rows_of(found), expected)

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starload.functions.dates import OPEN_END, Calendar
+from starload.functions.dates import OPEN_END
 from starload.operators import lookups
 from starload.operators.constraints import count_keys, key_faults
 from starload.operators.graphs import connected_components
@@ -21,6 +21,7 @@ from starload.operators.ordered import running_in_time, running_overall
 from starload.operators.relational import latest_per_key, literal_table
 from starload.operators.skew import SAMPLE_FRACTION, frequent_keys
 from starload.operators.statistics import exact_percentiles, stratified_sample
+from starload.operators.timelines import as_of, within_period
 from starload.sources.schemas import DATE, LONG, TEXT, TIME, schema_of
 from tests.support import assert_rows, rows_of
 
@@ -32,7 +33,6 @@ few_examples = hypothesis.settings(
     suppress_health_check=list(hypothesis.HealthCheck),
 )
 
-JANUARY = Calendar(date(2024, 1, 3), date(2024, 1, 31))
 small = st.integers(-3, 6)
 days = st.dates(date(2024, 1, 1), date(2024, 2, 5))
 
@@ -117,8 +117,8 @@ def test_lookups_by_time(spark, settings, broadcast_rows, periods):
     rates = table(spark, quotes, latest=LONG, holding=LONG, start=TIME, end=TIME)
     result = lookups.attach(
         table(spark, zip([*times, None]), time=TIME),
-        lookups.as_of("time", rates, "start", {"latest": -1}, JANUARY),
-        lookups.within_period("time", rates, "start", "end", "holding", -1, JANUARY),
+        as_of("time", rates, "start", {"latest": -1}, len(quotes)),
+        within_period("time", rates, "start", "end", {"holding": -1}, len(quotes)),
     )
     expected = [
         (

@@ -13,17 +13,6 @@ from starload.sources.operational import Sources
 from starload.sources.schemas import EVENTS
 
 
-@pytest.fixture
-def plan_of(capsys, settings):
-    settings("spark.sql.maxMetadataStringLength", 1000)
-
-    def explain(rows) -> str:
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_or_runs_python(spark, odd_folder, plan_of, name):
     plan = plan_of(REPORTS[name](spark, odd_folder))
