@@ -2,16 +2,19 @@
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 import tiktoken
 
 from starload.functions.text import WHITE_SPACE
-from starload.llm.batches import expand, text_chunks
+from starload.llm.batches import text_chunks
 from starload.llm.words import Words
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -19,8 +22,8 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How these vocabularies expect a text to be cut before its parts are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Merging takes quadratic time, so a longer word is encoded in stretches of about this size.
-_STRETCH_BYTES = 4096
+# The library's merging takes quadratic time, so a longer part is merged through a heap instead.
+_LONG_PART = 4096
 _CHUNK_BYTES = 1 << 22
 
 # The bytes of white space beyond ASCII, which a vocabulary may merge with the space that follows.
@@ -51,7 +54,8 @@ class Tokenizer:
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The same rows with token ``ids`` in place of their ``text``.
 
-        No token reaches across the end of a word, so a chunk's distinct words are encoded once.
+        The ids are exactly the vocabulary's own, for words of any length. No token reaches across
+        the end of a word, so a chunk's distinct words are encoded once.
         """
         encoding, separator = None, {_SEPARATOR: self.padding_id}
         for chunk in text_chunks(batches, size=_CHUNK_BYTES):
@@ -59,14 +63,45 @@ class Tokenizer:
                 "words", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=separator
             )
             pieces, bounds = _pieces(chunk["text"])
-            joined = _SEPARATOR.join([*pieces.dictionary.to_numpy(zero_copy_only=False), ""])
-            ids = encoding.encode_to_numpy(joined, allowed_special="all").astype(np.int32)
+            ids = np.hstack([*self._separated_ids(encoding, pieces.dictionary)]).astype(np.int32)
             ends = np.flatnonzero(ids == self.padding_id)
             offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
             encoded = pa.ListArray.from_arrays(offsets, np.delete(ids, ends)).take(pieces.indices)
             per_text = pa.ListArray.from_arrays(encoded.offsets.take(bounds), encoded.values)
             yield chunk.append_column("ids", per_text).drop_columns("text")
 
+    def _separated_ids(self, encoding: tiktoken.Encoding, pieces: pa.Array) -> Iterator[Sequence]:
+        """The ids of the pieces in order, with the padding id after each piece."""
+        spelt, done = pieces.to_numpy(zero_copy_only=False), 0
+        for long in (*np.flatnonzero(pc.utf8_length(pieces).to_numpy() > _LONG_PART), len(spelt)):
+            joined, done = _SEPARATOR.join([*spelt[done:long], ""]), long + 1
+            yield encoding.encode_to_numpy(joined, allowed_special="all")
+            for piece in spelt[long:done]:
+                for part in regex.findall(SPLIT_PATTERN, piece):
+                    is_long = len(part) > _LONG_PART
+                    yield self._merged(part) if is_long else encoding.encode_ordinary(part)
+                yield [self.padding_id]
+
+    def _merged(self, part: str) -> list[int]:
+        """Join the two neighbours of the lowest rank, leftmost first, until none can be joined."""
+        data, waiting = part.encode(), []
+        # By the byte at which a token starts: where it ends, and where the one before it starts.
+        ends, before = [*range(1, len(data) + 1), 0], [*range(-1, len(data))]
+
+        def offer(start: int) -> None:
+            if start >= 0 and (end := ends[ends[start]]) and data[start:end] in self.ranks:
+                heappush(waiting, (self.ranks[data[start:end]], start, end))
+
+        for start in range(len(data)):
+            offer(start)
+        while waiting:
+            _, start, end = heappop(waiting)
+            if (middle := ends[start]) and ends[middle] == end:
+                ends[start], ends[middle], before[end] = end, 0, start
+                offer(before[start])
+                offer(start)
+        return [self.ranks[data[start:end]] for start, end in enumerate(ends) if end]
+
 
 def _pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts cut after their words, and the first piece of each text."""
@@ -76,14 +111,6 @@ def _pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     size = np.where(data[words.ends[unsure] - 2] >> 6 == 2, 3, 2)
     blank = np.isin(words.packed(words.ends[unsure] - size, size), _WIDE_SPACES)
     cuts = np.sort(np.append(np.delete(words.ends, unsure[blank]), words.offsets), kind="stable")
-
-    long = np.flatnonzero(np.diff(cuts) > _STRETCH_BYTES)
-    owners, steps = expand((cuts[long + 1] - cuts[long] - 1) // _STRETCH_BYTES)
-    inner = cuts[long[owners]] + (steps + 1) * _STRETCH_BYTES
-    while (within_character := data[inner] >> 6 == 2).any():
-        inner -= within_character
-    cuts = np.insert(cuts, long[owners] + 1, inner)
-
     buffers = pa.py_buffer(cuts), pa.py_buffer(words.data)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
     return pieces.dictionary_encode(), np.searchsorted(cuts, words.offsets)

@@ -48,6 +48,16 @@ def test_encoding_word_by_word_gives_the_vocabulary_s_own_ids(tokenizer, encode)
     assert chunk["ids"].to_pylist() == [encode(text or "") for text in texts]
 
 
+def test_long_runs_without_a_space_get_the_vocabulary_s_own_ids(tokenizer, encode):
+    random = Random(2)
+    listed = prose(random, 35_000, "de").replace(" ", ",")
+    glued = prose(random, 3000).replace(" ", "")
+    han = "".join(chr(random.randrange(0x4E00, 0x4F00)) for _ in range(5000))
+    texts = [f"a {listed} b", f"{glued}'s 1", han, "x" * 9001, f"a{' ' * 5000}b\n{'=' * 4099}"]
+    (chunk,) = tokenizer.encode([pa.record_batch({"text": texts})])
+    assert len(listed) > 200_000 and chunk["ids"].to_pylist() == [*map(encode, texts)]
+
+
 @pytest.mark.parametrize("texts", [[None], ["\0 \0 \0", " ", "\0"], ["a" + "😀é" * 50_000, "b"]])
 def test_any_text_is_encoded_without_loss(tokenizer, texts):
     spelling = {rank: token for token, rank in tokenizer.ranks.items()}
