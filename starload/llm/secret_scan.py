@@ -3,9 +3,11 @@
 Everything is an expression on one row, so a scan needs no shuffle and no Python worker.
 """
 
+import math
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,16 +60,18 @@ CLASSES = (
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.6),
 )
 
-# Candidates that look random but are no secrets.
+# Stretches of a candidate that look random but are no secrets.
 ALLOW_LIST = (
     # One word; and paths, slugs and names in camel case, whose parts may end in a number.
     r"^(?:[A-Z]?[a-z]+|[A-Z]+)$",
     r"^(?:[/_+-]++|(?:(?:[A-Z]?[a-z]{2,}+)++|[a-z]|[A-Z]++)?+[0-9]{0,8}+(?:[/_+-]|$))++$",
     # UUIDs and integrity digests.
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-    r"^sha(?:1|256|384|512)-",
-    # Placeholders and spelt-out alphabets.
-    r"(?i)example|placeholder|changeme|redacted|x{6}|abcdefgh|01234567|12345678",
+    r"^sha(?:1|256|384|512)-.*",
+    # Placeholders and spelt-out alphabets, with the rest of their word unless that fills a window.
+    r"(?i)(?:(?<![a-z0-9])[a-z0-9]{1,19}?)??"
+    r"(?:example|placeholder|changeme|redacted|x{6,}+|0?123456789?|01234567"
+    rf"|{string.ascii_lowercase}|abcdefgh)(?:[a-z0-9]{{1,19}}+(?![a-z0-9]))?",
 )
 
 _SUM_BLOCK = 256
@@ -84,11 +88,12 @@ def find_secrets(
 
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind``, and for a character
     class its highest ``entropy`` in bits. Spans are ordered by start, then as their kinds are
-    listed, and those of different kinds may overlap. A candidate in which a pattern of the
-    ``allow_list`` is found gets no entropy span; the matches of ``rules`` always stay.
+    listed, and those of different kinds may overlap. What a pattern of the ``allow_list`` matches
+    in a candidate is not measured, but the rest of it is; the matches of ``rules`` always stay.
 
     Every row gives one row, whether its id is null or repeated. A null text is empty and has no
-    spans, an empty table gives no rows, and other columns are ignored.
+    spans, and a very long text or run is scanned whole. An empty table gives no rows, and other
+    columns are ignored.
     """
     text = F.col("text")
     found = [_rule_spans(text, rule, rank) for rank, rule in enumerate(rules)]
@@ -102,44 +107,30 @@ def find_secrets(
     )
 
 
-def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(run: Column, window: int) -> Column:
     """The highest Shannon entropy, in bits per character, among the windows of a run.
 
-    The window slides one character at a time. It keeps a count for each letter of the alphabet
-    and the sum of ``n log n`` over the counts, of which a step changes only two terms. A run
-    shorter than the window is measured whole.
+    The window slides one character at a time, and keeps the sum of ``n log n`` over the counts of
+    its letters. A step changes only the counts of the letters that enter and leave. A run shorter
+    than the window is measured whole.
     """
+    n_log_n = [n * math.log2(max(n, 1)) for n in range(window + 1)]
+    gains = F.lit([more - fewer for fewer, more in pairwise(n_log_n)])
 
-    def n_log_n(count: Column) -> Column:
-        return count * F.log2(F.greatest(count, F.lit(1)))
-
-    def slide(state: Column, step: Column) -> Column:
-        def change(letter: Column, by: int) -> Column:
-            count = F.get(state["counts"], letter)
-            return F.coalesce(n_log_n(count + by) - n_log_n(count), F.lit(0.0))
-
-        enters, leaves = step["enters"], step["leaves"]
-        moved = F.when(enters == leaves, 0.0).otherwise(change(enters, 1) + change(leaves, -1))
-        counts = F.transform(
-            state["counts"],
-            lambda n, letter: n + (letter == enters).cast("int") - (letter == leaves).cast("int"),
-        )
-        total = state["total"] + moved
-        lowest = F.when(step["full"], F.least(state["lowest"], total))
-        return F.struct(*named(counts=counts, total=total, lowest=lowest))
-
-    def steps(letters: Column) -> Column:
-        def step(letter: Column, at: Column) -> Column:
-            leaves = F.coalesce(F.get(letters, at - window), F.lit(-1))
-            full = at >= F.least(F.size(letters), F.lit(window)) - 1
-            return F.struct(*named(enters=letter, leaves=leaves, full=full))
-
-        return F.transform(letters, step)
-
-    letters = F.transform(F.split(run, ""), lambda char: F.position(char, F.lit(alphabet)) - 1)
-    counts = F.array_repeat(F.lit(0), len(alphabet))
-    empty = F.struct(*named(counts=counts, total=F.lit(0.0), lowest=F.lit(None).cast("double")))
-    lowest = F.aggregate(_let(letters, steps), empty, slide)["lowest"]
+    def slide(state: Column, enters: Column) -> Column:
+        held = state["held"]
+        staying, is_full = F.right(held, F.lit(window - 1)), F.length(held) == window
+
+        def gain(letter: Column) -> Column:
+            return F.get(gains, F.length(staying) - F.length(F.replace(staying, letter)))
+
+        lost = F.when(is_full, gain(F.left(held, F.lit(1)))).otherwise(0.0)
+        lowest = F.when(is_full, F.least(state["lowest"], state["total"]))
+        total = state["total"] + gain(enters) - lost
+        return F.struct(*named(held=F.concat(staying, enters), total=total, lowest=lowest))
+
+    empty = F.struct(*named(held=F.lit(""), total=F.lit(0.0), lowest=F.lit(None).cast("double")))
+    lowest = F.aggregate(F.split(run, ""), empty, slide, lambda end: F.least(end.lowest, end.total))
     width = F.least(F.length(run), F.lit(window))
     return F.log2(width) - F.try_divide(lowest, width)
 
@@ -163,7 +154,7 @@ def _entropy_spans(
 
     def in_class(candidate: Column, chars: CharacterClass, rank: int) -> Column:
         def measured(run: Column) -> Column:
-            entropy = peak_entropy(run["value"], chars.alphabet, chars.window)
+            entropy = peak_entropy(run["value"], chars.window)
             return _span(run, rank, chars.kind, F.round(entropy, 6))
 
         def is_random(span: Column) -> Column:
@@ -178,11 +169,26 @@ def _entropy_spans(
         ranked = enumerate(classes, first_rank)
         return F.concat(*(in_class(candidate, chars, rank) for rank, chars in ranked))
 
-    alphabet = "".join(chars.alphabet for chars in classes)
-    candidates = _matches(text, _run_of(alphabet, min(map(shortest, classes))))
+    least = min(map(shortest, classes))
+    run = _run_of("".join(chars.alphabet for chars in classes), least)
+    candidates = _matches(text, run)
     if allow_list:
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
-        candidates = F.filter(candidates, lambda candidate: ~candidate["value"].rlike(allowed))
+
+        def remainders(candidate: Column) -> Column:
+            value = candidate["value"]
+            pieces = F.zip_with(
+                F.split(value, allowed),
+                F.regexp_extract_all(value, F.lit(allowed), 0),
+                lambda kept, spared: F.concat_ws("", kept, F.repeat(F.lit(" "), F.length(spared))),
+            )
+            return _matches(F.array_join(pieces, ""), run, candidate["start"])
+
+        def leaves_enough(candidate: Column) -> Column:
+            return F.length(F.regexp_replace(candidate["value"], allowed, "")) >= least
+
+        candidates = F.flatten(F.transform(F.filter(candidates, leaves_enough), remainders))
+        candidates = F.filter(candidates, leaves_enough)
     return F.flatten(F.transform(candidates, random_runs))
 
 

@@ -57,7 +57,7 @@ def test_incremental_entropy_equals_that_of_each_window_counted_afresh(spark):
     def entropy(window: str) -> float:
         return -sum(n / 12 * math.log2(n / 12) for n in Counter(window).values())
 
-    rows = table(spark, enumerate(runs)).select("text", peak_entropy(F.col("text"), "abcdefgh", 12))
+    rows = table(spark, enumerate(runs)).select("text", peak_entropy(F.col("text"), 12))
     for run, peak in rows.collect():
         windows = (run[start : start + 12] for start in range(len(run) - 11))
         assert peak == pytest.approx(max(map(entropy, windows)), abs=1e-9)
@@ -109,6 +109,17 @@ def test_the_allow_list_spares_what_only_looks_random(spark):
     assert not any(row.spans for row in find_secrets(docs).collect())
 
 
+def test_a_placeholder_hides_no_key_beside_it(spark):
+    # The key and the long run are made up for the test.
+    key = "q7Zp2LmX9vK4tRb8WcN5yH3sD6fJ1gA0eUoIwTkB"
+    blob = "".join(Random(3).choices(string.ascii_letters + string.digits, k=100_000))
+    around = [("example", ""), ("123456789012", ""), ("example", ""), ("", "CHANGEME"), ("", "")]
+    secrets = [f"/{key}", f"/{key}", key, f"{key}_", blob]
+    texts = [before + secret + after for (before, after), secret in zip(around, secrets)]
+    for text, secret, row in zip(texts, secrets, scan(spark, texts)):
+        assert row.redacted == text.replace(secret, "*" * len(secret))
+
+
 def test_rows_are_scanned_one_by_one_without_python_or_a_shuffle(spark, capsys):
     assert find_secrets(table(spark, [])).isEmpty()
     found = find_secrets(table(spark, [(1, "a" * 16), (1, "a" * 16), (None, None)]))
