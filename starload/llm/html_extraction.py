@@ -1,7 +1,7 @@
 """The main text of web pages, by comparing each page with its nearest neighbour on its host."""
 
 from bisect import bisect_left, bisect_right
-from collections import Counter, deque
+from collections import deque
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from hashlib import blake2b
 from itertools import accumulate, chain, islice, repeat
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from starload.llm.batches import row_chunks, text_chunks
 from starload.llm.corpus import text_or_empty
-from starload.llm.html_lines import LINE_TYPE, Line, text_lines
+from starload.llm.html_lines import FURNITURE, LINE_TYPE, UNMARKED, Line, text_lines
 from starload.operators.relational import named
 from starload.scratch import materialize
 from starload.session import shuffle_partitions
@@ -30,17 +30,17 @@ _PARSED = (
 )
 _OUTLINES = "array<struct<path:string,page_id:long,hashes:array<long>>>"
 _RUNS = (
-    "host string, path string, tiebreak long, span int, tolerance long, first long, last long, "
+    "host string, path string, tiebreak long, span int, tolerance double, first long, last long, "
     f"before {_OUTLINES}, after {_OUTLINES}"
 )
-_RESULT = "page_id long, url string, text string, partner_id long, n_shared_lines int"
+_RESULT = (
+    "page_id long, url string, text string, partner_id long, n_shared_lines int, n_hinted_lines int"
+)
 _PAGES_AT_ONCE = 256
 
-# So many characters may be a timestamp or a counter rather than an article.
-_STRAY_CHARS = 200
-# Runs nest, one for each of these numbers of characters by which a page may differ from the next.
+# Runs nest, one for each of these shares of its text by which a page may differ from the next.
 # So copies stand out even among short articles on a long template, which look like copies too.
-_TOLERANCES = (0, 8, 16, 32, 64, 128, 256, 512, 1024, 2**31)
+_TOLERANCES = (0.0, *(0.5**halvings for halvings in range(12, 0, -1)))
 
 
 class _Page(NamedTuple):
@@ -67,17 +67,19 @@ class _Outline(NamedTuple):
 
 
 def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
-    """Per page: ``page_id``, ``url``, the main ``text``, ``partner_id`` and ``n_shared_lines``.
+    """Per page: ``page_id``, ``url``, the main ``text``, ``partner_id`` and two counts of lines.
 
     Pages are ordered by host and path. The candidates are the ``reach`` pages on either side of
     the page, and on either side of the run of copies and near copies that it lies in, however long
     that is. The partner is the one whose path has most in common with the page's own, passing over
-    copies of the page. Their lines are aligned, as 64-bit hashes, by longest common subsequence,
-    and the shared ones are the site's template. Near copies each keep their own changing lines.
+    copies of the page; on a tie it is the nearer one, and then the earlier. All their lines are
+    aligned, as 64-bit hashes, by longest common subsequence. The shared ones are the site's
+    template, and go: ``n_shared_lines``. Near copies each keep their own changing lines.
 
     Comparison cannot tell changing adverts or comments from an article, nor a paragraph that two
-    articles share from a template. So what the markup declares to be furniture goes as well, and
-    the plain prose of an article element stays. Blocks are joined by one space.
+    articles share from a template. So the plain prose of an article element stays, and of the rest,
+    what the markup sets apart from the article goes: ``n_hinted_lines``. Blocks are joined by one
+    space, and a page is never cut, however long it is.
 
     The order is cut into even spans, whatever a host's size, and the pages at a span's edge are
     guests in the next, so results do not depend on the cuts. Null or textless HTML gives an empty
@@ -101,10 +103,9 @@ def extract_main_text(pages: DataFrame, reach: int = 3) -> DataFrame:
         for chunk in text_chunks(batches, "html"):
             rows = []
             for *fields, html in zip(*chunk.to_pydict().values()):
-                key, lines = tuple(fields[: len(_ORDER)]), text_lines(html)
-                fields += [[_hash(line.text) for line in lines], [len(line.text) for line in lines]]
+                key, fields = tuple(fields[: len(_ORDER)]), [*fields, *_outlined(text_lines(html))]
                 spans = range(bisect_left(highs, key), bisect_right(lows, key) + 1)
-                rows += [(*fields, lines, span != bisect_right(cuts, key), span) for span in spans]
+                rows += [(*fields, span != bisect_right(cuts, key), span) for span in spans]
             yield _batch(rows, parsed)
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,6 +158,22 @@ def _span_edges(keyed: DataFrame, reach: int) -> tuple[list[tuple], list[tuple],
     )
 
 
+def _outlined(lines: list[Line]) -> tuple[list[int], list[int], list[Line]]:
+    """Every line's hash and size, and those lines that may stay.
+
+    Plain furniture is aligned like any other line, but its text need not travel. Its size is 0, so
+    that copies are recognised whatever surrounds them.
+    """
+    candidates, joint = [], np.inf
+    for line in lines:
+        joint = min(joint, line.joint)
+        if line.hint != FURNITURE:
+            candidates.append(line if joint == line.joint else line._replace(joint=joint))
+            joint = np.inf
+    sizes = [0 if line.hint == FURNITURE else len(line.text) for line in lines]
+    return [_hash(line.text) for line in lines], sizes, candidates
+
+
 def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
 
@@ -197,18 +214,10 @@ def _novelty(page: _Page, other: _Page | _Outline) -> int:
 
 
 def _difference(page: _Page, other: _Page) -> float:
-    """The characters by which two pages differ, or infinity if they cannot be copies.
-
-    Copies share most of their text. Under one path, they may differ by as much as their longest
-    shared line; pages that differ by more are taken for articles which the query selects.
-    """
-    changed, allowed = max(_novelty(page, other), _novelty(other, page)), _STRAY_CHARS
-    if page.path.partition("?")[0] == other.path.partition("?")[0]:
-        known = set(other.hashes)
-        shared = (size for line, size in zip(page.hashes, page.sizes) if line in known)
-        allowed = max([allowed, *shared])
-    half = max(sum(page.sizes), sum(other.sizes)) / 2
-    return changed if changed <= min(allowed, half) else np.inf
+    """The share of their text by which two pages differ, or infinity if they cannot be copies."""
+    changed = max(_novelty(page, other), _novelty(other, page))
+    share = changed / max(sum(page.sizes), sum(other.sizes), 1)
+    return share if share <= _TOLERANCES[-1] else np.inf
 
 
 def _runs(pages: Iterable[_Page], reach: int) -> Iterator[tuple]:
@@ -220,7 +229,7 @@ def _runs(pages: Iterable[_Page], reach: int) -> Iterator[tuple]:
     def outlines(others: list[_Page]) -> list[_Outline]:
         return [_Outline(other.path, other.page_id, tuple(other.hashes)) for other in others]
 
-    def ended(tolerance: int, last: int, after: list[_Outline] | None) -> tuple:
+    def ended(tolerance: float, last: int, after: list[_Outline] | None) -> tuple:
         head, first, before = begun.pop(tolerance)
         return *head[: len(_ORDER)], head.span, tolerance, first, last, before, after
 
@@ -279,18 +288,22 @@ def _with_candidates(
 
 def _extract(page: _Page, neighbours: Sequence[_Page | _Outline]) -> tuple:
     # A neighbour that shares nothing shows no template, and one that leaves under half as much
-    # as another does is a copy of the page.
-    whole = sum(page.sizes)
-    novelties = ((_novelty(page, other), other) for other in neighbours)
-    related = [(left, other) for left, other in novelties if 0 < left < whole]
+    # as another does is a copy of the page. One that shares only furniture is the last choice.
+    whole, own = sum(page.sizes), set(page.hashes)
+    novelties = [(_novelty(page, other), other) for other in neighbours]
+    related = [(left, other) for left, other in novelties if 0 < left < whole] or [
+        (left, other) for left, other in novelties if left and not own.isdisjoint(other.hashes)
+    ]
     most = max((left for left, _ in related), default=0)
     partner = next((other for left, other in related if 2 * left >= most), None)
 
-    texts = [line.text for line in page.lines]
     shared = common_subsequence(page.hashes, partner.hashes) if partner else set()
-    deleted = {place for place in shared if not page.lines[place].prose}
-    text = " ".join(texts[place] for place in _article(page.lines, deleted))
-    return page.page_id, page.url, text, partner and partner.page_id, len(shared)
+    places = [place for place, size in enumerate(page.sizes) if size]
+    shared -= {place for place, line in zip(places, page.lines) if line.prose}
+    kept = _article(page.lines, [at for at, place in enumerate(places) if place not in shared])
+    text = " ".join(page.lines[at].text for at in kept)
+    hinted = len(page.hashes) - len(shared) - len(kept)
+    return page.page_id, page.url, text, partner and partner.page_id, len(shared), hinted
 
 
 def common_subsequence(ours: Sequence[Hashable], theirs: Sequence[Hashable]) -> set[int]:
@@ -321,42 +334,30 @@ def common_subsequence(ours: Sequence[Hashable], theirs: Sequence[Hashable]) ->
     return set(align(places, np.array([codes[text] for text in theirs if text in codes], int)))
 
 
-def _article(lines: Sequence[Line], deleted: set[int]) -> list[int]:
-    """Of the lines that are left, those of the article."""
-    left = [
-        place
-        for place, line in enumerate(lines)
-        if place not in deleted and (line.prose or line.headline or not line.links)
-    ]
-    left = [place for place in left if lines[place].in_main] or left
-    if not left:
-        return []
-    longest = max(left, key=lambda place: len(lines[place].text))
-    headlines = [place for place in left if lines[place].headline]
-    headline = max((place for place in headlines if place <= longest), default=None)
-    headline = headlines[0] if headline is None and headlines else headline
-
-    sizes = Counter()
-    for place in left:
-        sizes[lines[place].article] += len(lines[place].text)
-    # Text outside any article element wins only against what looks like teasers beside it.
-    sizes[0] //= 3
-    if article := (headline is not None and lines[headline].article) or max(sizes, key=sizes.get):
-        return [place for place in left if lines[place].article == article or place == headline]
-    if headline is None or lines[headline].in_main:
-        return left
-    return _around_headline(lines, left, headline)
-
-
-def _around_headline(lines: Sequence[Line], left: list[int], headline: int) -> list[int]:
-    """The lines of the smallest element that has the headline and a third of the other text.
-
-    Sections beside the headline, or beside an element around it, continue the article and stay too.
-    """
+def _article(lines: Sequence[Line], left: list[int]) -> list[int]:
+    """Of the lines that are left, those of the article. Structure decides, and never length."""
+    left = [at for at in left if lines[at].prose or lines[at].headline or not lines[at].links]
+    sure = [at for at in left if lines[at].hint == UNMARKED]
+    if not all(lines[at].headline for at in sure):
+        # A doubtful hint removes neither the prose of the article or main element, nor all text.
+        begun = {(lines[at].article, lines[at].in_main) for at in sure} - {(0, False)}
+        spared = (at for at in left if (lines[at].article, lines[at].in_main) in begun)
+        left = sorted({*sure, *(at for at in spared if lines[at].plain)})
+    left = [at for at in left if lines[at].in_main] or left
+
+    headlines = [at for at in left if lines[at].headline]
+    if titled := {lines[at].article for at in headlines} - {0}:
+        return [at for at in left if lines[at].article in titled]
+    body = [at for at in left if at > min(headlines, default=-1) and not lines[at].headline]
+    if not headlines or not body or lines[body[0]].article:
+        in_articles = [at for at in left if lines[at].article]
+        return sorted({*headlines, *in_articles}) if in_articles else left
+    return _in_paragraphs(lines, left, headlines[0], body[0]) if lines[body[0]].plain else left
+
+
+def _in_paragraphs(lines: Sequence[Line], left: list[int], headline: int, first: int) -> list[int]:
+    """All paragraphs; and of loose text, that in the element of the headline and the first one."""
     before = accumulate((line.joint for line in lines[headline:0:-1]), min)
     after = accumulate((line.joint for line in lines[headline + 1 :]), min)
     depths = [*reversed(list(before)), np.inf, *after]
-    others = sorted((place for place in left if place != headline), key=lambda at: -depths[at])
-    reached = list(accumulate(len(lines[place].text) for place in others))
-    depth = depths[others[bisect_left(reached, reached[-1] / 3)]] if others else 0
-    return [at for at in left if depths[at] >= depth or 0 < lines[at].section <= depths[at]]
+    return [at for at in left if lines[at].plain or depths[at] >= depths[first]]

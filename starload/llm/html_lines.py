@@ -3,14 +3,18 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
 LINE_TYPE = (
-    "struct<text:string,joint:int,article:int,in_main:boolean,prose:boolean,headline:boolean,"
-    "links:boolean,section:int>"
+    "struct<text:string,joint:int,article:int,in_main:boolean,plain:boolean,headline:boolean,"
+    "links:boolean,hint:int>"
 )
 
+# What the markup says of a line: nothing, that it may be furniture, or that it is.
+UNMARKED, DOUBTFUL, FURNITURE = range(3)
+
 # Comments, declarations and elements without visible text; or else one tag.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
@@ -48,24 +52,35 @@ _FURNITURE_NAMES = set(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "signup social sponsor sponsored subscribe widget".split()
 )
+# Words for places and parts of a page. With any other, a name may be a topic: "related-work".
+_LAYOUT_NAMES = set(
+    "area article articles bar block body bottom box button buttons container content form global "
+    "icons inline inner item items left link links list main page panel post posts primary reader "
+    "right section site slot stories text thread tools top unit user wrap wrapper".split()
+)
+# First words of names that tell what an element has or is about, and not what it is.
+_QUALIFIERS = set("category has no tag topic with without".split())
 
 
 class Line(NamedTuple):
     """A block's text. ``joint`` is the depth of the element it shares with the line before.
 
-    ``article`` numbers the article element that it lies in, from 1. ``prose`` marks such an
-    element's plain paragraphs, headings and items, and ``links`` a line that is mostly link text.
-    ``section`` is the depth of the element that holds its outermost section, or 0 outside any.
+    ``article`` numbers the article element that it lies in, from 1. ``plain`` marks paragraphs,
+    headings and items without a name, and ``links`` a line that is mostly link text.
     """
 
     text: str
     joint: int
     article: int
     in_main: bool
-    prose: bool
+    plain: bool
     headline: bool
     links: bool
-    section: int
+    hint: int = UNMARKED
+
+    @property
+    def prose(self) -> bool:
+        return self.plain and self.article > 0
 
 
 @dataclass(slots=True)
@@ -75,13 +90,14 @@ class _Element:
     block_depth: int
     is_plain: bool
     is_furniture: bool
-    is_suspect: bool
+    hint: int
     first_line: int
     landmarks_before: int
+    articles_before: int
 
 
 def text_lines(html: str) -> list[Line]:
-    """The lines of a page in order, without those that its markup declares to be furniture."""
+    """All lines of a page in order, each with the strongest hint of the elements around it."""
     reader, done = _Reader(), 0
     for match in _MARKUP.finditer(html):
         if match.start() > done:
@@ -93,16 +109,30 @@ def text_lines(html: str) -> list[Line]:
             reader.open(match["tag"].lower(), match["rest"])
     reader.add_text(html[done:])
     reader.close_to(0)
+    for first, end, hint in sorted(reader.hinted, key=lambda marked: marked[-1]):
+        reader.lines[first:end] = [line._replace(hint=hint) for line in reader.lines[first:end]]
     return reader.lines
 
 
+@lru_cache(4096)
+def _hint_of(names: str) -> int:
+    hint = UNMARKED
+    for name in names.split():
+        words = [part.lower() for part in _NAME_PARTS.findall(name)]
+        if not _FURNITURE_NAMES.isdisjoint(words) and words[0] not in _QUALIFIERS:
+            is_clear = all(word in _FURNITURE_NAMES or word in _LAYOUT_NAMES for word in words)
+            hint = max(hint, FURNITURE if is_clear else DOUBTFUL)
+    return hint
+
+
 class _Reader:
     def __init__(self):
         self.lines: list[Line] = []
-        self._stack = [_Element("", "", 0, False, False, False, 0, 0)]
+        self.hinted: list[tuple[int, int, int]] = []
+        self._stack = [_Element("", "", 0, False, False, UNMARKED, 0, 0, 0)]
         self._open = Counter()
         self._parts: list[str] = []
-        self._link_chars = self._joint = self._articles = self._landmarks = self._section = 0
+        self._link_chars = self._joint = self._articles = self._landmarks = 0
 
     def add_text(self, raw: str) -> None:
         text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
@@ -118,14 +148,12 @@ class _Reader:
             or (tag == "header" and not in_content)
             or (tag != "body" and bool(attributes and _INVISIBLE.search(attributes)))
         )
-        is_named = not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_PARTS.findall(names)))
-        is_suspect = (
-            is_furniture
-            or (is_named and tag not in ("html", "body") and not self._open["pre"])
-            or tag == "form"
-            or (tag == "article" and self._open["article"] > 0)
-        )
-        is_block = tag in _BLOCKS or is_suspect
+        hint = UNMARKED if tag in ("html", "body") or self._open["pre"] else _hint_of(names)
+        if is_furniture or (tag == "article" and self._open["article"]):
+            hint = FURNITURE
+        elif tag == "form":
+            hint = FURNITURE if in_content else max(hint, DOUBTFUL)
+        is_block = tag in _BLOCKS or hint != UNMARKED
         if is_block:
             self._end_line()
         ended = _ENDS.get(tag, ())
@@ -138,9 +166,7 @@ class _Reader:
         block = (parent.block, parent.block_depth, parent.is_plain)
         if is_block:
             block = (tag, len(self._stack), tag in _PROSE and not names)
-        marks = (is_furniture, is_suspect, len(self.lines), self._landmarks)
-        if tag == "section" and not self._open["section"]:
-            self._section = len(self._stack)
+        marks = (is_furniture, hint, len(self.lines), self._landmarks, self._articles)
         self._stack.append(_Element(tag, *block, *marks))
         self._articles += tag == "article" and not self._open["article"]
         self._landmarks += tag in ("h1", "main")
@@ -163,20 +189,24 @@ class _Reader:
             element = self._stack.pop()
             self._open[element.tag] -= 1
             self._joint = min(self._joint, len(self._stack))
-            # The article may lie in a "with-sidebar" wrapper, or in a menu that was never closed.
-            has_content = self._landmarks > element.landmarks_before
-            if (element.is_furniture and is_declared) or (element.is_suspect and not has_content):
-                dropped = self.lines[element.first_line :]
-                self._joint = min([self._joint, *(line.joint for line in dropped)])
-                del self.lines[element.first_line :]
+            # The article may lie in a form, a wrapper, or a menu that was never closed.
+            has_content = self._landmarks > element.landmarks_before or (
+                element.tag == "form" and self._articles > element.articles_before
+            )
+            if (element.is_furniture and is_declared) or (element.hint and not has_content):
+                self._mark(element.first_line, element.hint)
+
+    def _mark(self, first_line: int, hint: int) -> None:
+        while self.hinted and self.hinted[-1][0] >= first_line and self.hinted[-1][2] <= hint:
+            self.hinted.pop()
+        self.hinted.append((first_line, len(self.lines), hint))
 
     def _end_line(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             article = self._articles if self._open["article"] else 0
-            prose = bool(article) and self._stack[-1].is_plain
             most_links = 0.8 if self._stack[-1].block == "p" else 0.5
-            flags = (prose, self._open["h1"] > 0, self._link_chars > most_links * len(text))
-            in_main, section = self._open["main"] > 0, self._section if self._open["section"] else 0
-            self.lines.append(Line(text, self._joint, article, in_main, *flags, section))
+            flags = self._open["main"] > 0, self._stack[-1].is_plain, self._open["h1"] > 0
+            links = self._link_chars > most_links * len(text)
+            self.lines.append(Line(text, self._joint, article, *flags, links))
             self._joint = len(self._stack)
         self._parts, self._link_chars = [], 0

@@ -1,3 +1,4 @@
+from os.path import commonprefix
 from random import Random
 
 import pytest
@@ -54,7 +55,7 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
     ids=range(9),
 )
 def test_lines_of_sloppy_markup(html, lines):
-    assert [line.text for line in text_lines(html)] == lines
+    assert [line.text for line in text_lines(html) if not line.hint] == lines
 
 
 def test_differencing_removes_templates_wherever_the_order_is_cut(spark, settings):
@@ -133,6 +134,55 @@ def test_all_sections_stay_without_an_article_element(spark):
     assert texts == ["Title The first half. The other half."] * len(layouts)
 
 
+def test_neither_length_nor_a_word_in_a_name_costs_an_article_its_text(spark):
+    first, second, third = parts = [prose(Random(n), words) for n, words in enumerate((31, 9, 46))]
+    body = "".join(f"<p>{part}</p>" for part in parts)
+    layouts = [
+        f"<div><h1>T</h1><p>{first}</p></div><div><p>{second}</p></div><div><p>{third}</p></div>",
+        f"<div><h1>T</h1>{first}</div><div>{second}</div><div>{third}</div>",
+        "<h1>T</h1>" + "".join(f"<article><p>{part}</p></article>" for part in parts),
+        f'<article class="post category-social-media"><h2>T</h2>{body}</article><p class=ad>Buy',
+        f'<article class="social-history"><h2>T</h2>{body}</article>',
+        f"<form><nav>Home</nav><article><h2>T</h2>{body}</article></form>",
+        f"<form><h2>T</h2>{body}</form>",
+        f'<h1>T</h1><div class="post-body has-comments">{body}</div><p class=comment-body>Hm',
+        f'<article><h1>T</h1><p>{first}<section id="related-work"><p>{second}<p>{third}</section>'
+        '<div class="related-posts"><p>More</div><div class="share-this">Mail</div></article>',
+    ]
+    pages = table(spark, [(number, None, html) for number, html in enumerate(layouts)], PAGES)
+    texts = [row.text for row in sorted(extract_main_text(pages).collect())]
+    assert texts == [" ".join(["T", *parts])] * len(layouts)
+
+
+def test_copies_with_long_changing_adverts_keep_their_article(spark):
+    random, sites = Random(5), unmarked_site("example.com", 6)
+    url, html, text = max(sites, key=lambda site: len(site[2]))
+    for number in range(30):
+        advert = prose(random, 80)[:300].strip()
+        sites.append((f"{url}/via/{number}", f"{html}<div>{advert}</div>", f"{text} {advert}"))
+    pages = table(spark, [(number, *site[:2]) for number, site in enumerate(sites)], PAGES)
+    assert [row.text for row in sorted(extract_main_text(pages).collect())] == [s[2] for s in sites]
+
+
+def test_pairing_and_deletion_equal_a_plain_version(spark):
+    random, template = Random(6), [f"block {number}" for number in range(12)]
+    paths = [f"/{section}/{number}" for section in "abcdefgh" for number in range(2)]
+    lines = {
+        path: [random.choice([line] * 3 + [prose(random, 20)]) for line in template]
+        + [template[0], prose(random, 40)]
+        for path in paths
+    }
+    rows = [
+        (number, f"http://example.com{path}", "<nav>Home</nav>" + "<br>".join(lines[path]))
+        for number, path in enumerate(paths)
+    ]
+    for row in extract_main_text(table(spark, rows, PAGES)).collect():
+        path = paths[row.page_id]
+        partner = max(set(paths) - {path}, key=lambda other: len(commonprefix([path, other])))
+        own = [line for line, other in zip(lines[path], lines[partner]) if line != other]
+        assert row[2:] == (" ".join(own), paths.index(partner), 15 - len(own), 0)
+
+
 def test_odd_rows_each_give_one_row(spark):
     long = [f"line {number}" for number in range(30_000)]
     rows = [
