@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from starload.llm.batches import expand, run_bounds
 from starload.llm.corpus import one_per_id
 from starload.llm.routing import Router, learn_router
-from starload.operators.relational import literal_table, top_per_key
+from starload.operators.relational import literal_table, stack, top_per_key
 from starload.scratch import materialize
 
 _PAIRS = "query_id long, vec_id long, score double"
@@ -49,16 +49,17 @@ class NeighbourIndex:
         """Learn the parts from at most ``sample_rows`` vectors, and index every vector.
 
         A larger sample allows more parts. Vectors that are null or zero, or hold null or infinite
-        values or NaN, take no part; nor do those whose length is not the most common one. Rows
-        without an id are left out, rows that share one count once, and other columns are ignored.
+        values or NaN, take no part. Rows without an id are left out, rows that share one count
+        once, and other columns are ignored. Vectors of different lengths have no inner product, and
+        are refused; :func:`search_by_length` takes those.
         """
         usable = _usable(vectors)
-        lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), "length").first()
-        if commonest is None:
+        lengths = usable.groupBy(F.size("embedding")).count().collect()
+        if not lengths:
             return cls(usable, None, np.zeros(0, int), shard_rows, k, np.ones(1))
-        length, count = commonest
-        usable = usable.where(F.size("embedding") == length)
+        if len(lengths) > 1:
+            raise ValueError(f"one index cannot hold vectors of {len(lengths)} different lengths")
+        ((_, count),) = lengths
 
         lot = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(count))
         drawn = usable.where(lot < sample_rows).orderBy(lot, "vec_id").limit(sample_rows).toArrow()
@@ -98,7 +99,8 @@ class NeighbourIndex:
         hold too few rows. All rows of those parts are reranked by their exact inner product, ties
         going to the smaller id; the row with the query's own id is passed over. Large parts are
         cut into shards and their queries into blocks, so a task's memory is bounded. Queries are
-        chosen by the same rules as indexed rows, and none or an empty index give no rows.
+        chosen by the same rules as indexed rows, and none or an empty index give no rows. A query
+        of another length than the index fails the search.
         """
         if self.router is None:
             return _ranked(literal_table(queries.sparkSession, [], StructType.fromDDL(_PAIRS)), 1)
@@ -107,6 +109,8 @@ class NeighbourIndex:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
+                if batch["embedding"].value_lengths().unique().to_pylist() != [len(router.centre)]:
+                    raise ValueError(f"every query must have the length {len(router.centre)}")
                 ranking = router.ranking(_matrix(batch))
                 enough = (np.cumsum(sizes[ranking], axis=1) <= k).sum(axis=1) + 1
                 probed = [parts[: max(probes, least)] for parts, least in zip(ranking, enough)]
@@ -115,7 +119,7 @@ class NeighbourIndex:
         def rerank(asked: pa.Table, stored: pa.Table) -> pa.Table:
             return _rerank(asked, stored, k).drop_columns("part")
 
-        asked = _usable(queries).where(F.size("embedding") == len(router.centre))
+        asked = _usable(queries)
         schema = StructType([*asked.schema, *StructType.fromDDL("parts array<long>")])
         routed = materialize(asked.mapInArrow(route, schema))
         routed = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
@@ -127,6 +131,19 @@ class NeighbourIndex:
         return _ranked(tiles.applyInArrow(rerank, _PAIRS), k)
 
 
+def search_by_length(vectors: DataFrame, queries: DataFrame, **settings: int) -> DataFrame:
+    """Search every query among all vectors of its own length, with one index for each length.
+
+    The settings are those of :meth:`NeighbourIndex.build`, and the result that of its search.
+    """
+    length = F.size("embedding")
+    lengths = sorted(found for (found,) in queries.select(length).distinct().collect() if found)
+    return stack(
+        NeighbourIndex.build(vectors.where(is_alike), **settings).search(queries.where(is_alike))
+        for is_alike in (length == each for each in lengths or [0])
+    )
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     nonzero = F.exists("embedding", lambda value: value != 0)

@@ -11,7 +11,7 @@ from starload.llm.infilling import fill_in_middle, restored
 from starload.llm.jaccard import jaccard_classes
 from starload.llm.language import fit_language_model, identify_languages
 from starload.llm.mixing import mix_sources
-from starload.llm.neighbours import NeighbourIndex
+from starload.llm.neighbours import search_by_length
 from starload.llm.packing import pack
 from starload.llm.pii import find_pii, fit_pii_model
 from starload.llm.pii_candidates import CERTAIN_FORMS
@@ -44,13 +44,13 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every row of ``pages``, and its length."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
-    return extracted.select("page_id", "url", "text", n_chars, "partner_id", "n_shared_lines")
+    return extracted.select(*extracted.columns[:3], n_chars, *extracted.columns[3:])
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth id of ``embeddings``, the 20 rows with the largest inner products."""
     vectors = read_table(spark, folder, "embeddings")
-    return NeighbourIndex.build(vectors, k=20).search(vectors.where("vec_id % 20 = 0"))
+    return search_by_length(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from starload.llm.neighbours import NeighbourIndex
+from starload.llm.neighbours import NeighbourIndex, search_by_length
 from starload.llm.routing import balanced_parts, neighbour_graph
 from tests.llm.corpus import cluttered, table
 
@@ -46,7 +46,7 @@ def test_few_probes_reach_the_recall_among_copies_and_odd_rows(spark):
     points = clustered(3000)
     points[2000:] = points[40]
     vectors = dict(enumerate(points.tolist()))
-    broken = [None, [], [0.0] * 16, [1.0] * 3, *([1.0] * 15 + [x] for x in (None, np.nan, -np.inf))]
+    broken = [None, [], [0.0] * 16, *([1.0] * 15 + [x] for x in (None, np.nan, -np.inf))]
     rows = [*vectors.items(), (7, vectors[7]), (None, vectors[8])]
     rows += [(5000 + 20 * number, vector) for number, vector in enumerate(broken)]
     stored = cluttered(table(spark, rows, VECTORS))
@@ -64,3 +64,13 @@ def test_tiny_tables_give_all_other_rows(spark, count):
     stored = table(spark, [(number, [1.0, -2.0]) for number in range(count)], VECTORS)
     found = NeighbourIndex.build(stored).search(stored.where("vec_id = 0")).collect()
     assert sorted(found) == [(0, number, number, 5.0) for number in range(1, count)]
+
+
+def test_no_vector_is_dropped_for_its_length(spark):
+    rows = [(n, [float(n)] * length) for n, length in enumerate([2, 2, 2, 3, 3, 5], start=1)]
+    stored = table(spark, [*rows, (7, None), (8, [])], VECTORS)
+    found = search_by_length(stored, stored.where("vec_id > 2")).collect()
+    assert sorted(found) == [(3, 1, 2, 12.0), (3, 2, 1, 6.0), (4, 1, 5, 60.0), (5, 1, 4, 60.0)]
+    assert search_by_length(stored, stored.where("vec_id > 6")).isEmpty()
+    with pytest.raises(ValueError, match="3 different lengths"):
+        NeighbourIndex.build(stored)
