@@ -20,24 +20,29 @@ from starload.operators.relational import literal_table, named
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
-_FEATURE_BITS, _LEXICON_BITS = 18, 18
+_FEATURE_BITS, _LEXICON_BITS, _EDGE_BITS = 18, 18, 20
 _AFFIXES, _GRAM = (1, 2, 3, 4), 3
 _LEXICON_WORDS = 1000
 # Texts are labelled together until their words have about this many scores. No text is cut.
 _SCORES_AT_ONCE = 1 << 20
 _SEGMENT_WORDS, _TRAINING_CHAIN, _BATCH_WORDS, _EPOCHS = 20, 32, 4096, 2
 
-_RESULT = "lang_pred string, score double, segments array<struct<lang:string,start:int,end:int>>"
+_RESULT = (
+    "lang_pred string, score double, segments array<struct<lang:string,start:int,end:int>>, "
+    "familiarity double"
+)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """The ``languages``, their chain model, and a ``lexicon`` that says by a word's hash which of
-    them count it among their most frequent words."""
+    them count it among their most frequent words. ``edges`` marks the hashes of the n-grams with
+    which their words begin and end."""
 
     languages: list[str]
     lexicon: np.ndarray
     chain: ChainModel
+    edges: np.ndarray
 
 
 def fit_language_model(
@@ -79,20 +84,24 @@ def fit_language_model(
             chosen = spliced[start : start + _BATCH_WORDS]
             lengths = np.bincount(np.arange(len(chosen)) // _TRAINING_CHAIN)
             trainer.step(_features(words, hashes, chosen, lexicon), labels[chosen], lengths)
-    return LanguageModel(languages, lexicon, trainer.model)
+    edges = np.zeros(1 << _EDGE_BITS, bool)
+    edges[_edges(words)] = True
+    return LanguageModel(languages, lexicon, trainer.model, edges)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``segments`` to every row, judging by its whole ``text``.
+    """Add ``lang_pred``, ``score``, ``segments`` and ``familiarity``, by a row's whole ``text``.
 
     A text is one chain, however long, and forward-backward gives each of its words a probability
     for each language. The text's language has the largest expected share of its words, the first
     by name on a tie, and the score is that share.
-    The segments are the runs of words of one most likely language, in code points.
+    The segments are the runs of words of one most likely language, in code points. The score only
+    compares the learned languages. Whether any of them fits is told by the familiarity: the share
+    of the words that both begin and end as some word of the training sample did.
 
     A text that is null or has no letter is ``und`` with score 0 and no segments, as is every
     text if the model knows no language. Rows are judged one by one, so null or repeated ids do not
-    matter, and an empty table gives no rows. Columns with the three new names are replaced.
+    matter, and an empty table gives no rows. Columns with the four new names are replaced.
     """
     added = StructType.fromDDL(_RESULT)
     rows = docs.drop(*added.names)
@@ -144,6 +153,13 @@ def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> 64 - bits).view(np.int64)
 
 
+def _edges(words: Words) -> np.ndarray:
+    """The slots of the words' first n-grams, and below them those of their last."""
+    taken = np.minimum(words.ends - words.starts, _GRAM)
+    places = enumerate([words.starts, words.ends - taken])
+    return np.stack([_slots(mix(words.packed(at, taken), side), _EDGE_BITS) for side, at in places])
+
+
 def _features(
     words: Words, hashes: np.ndarray, chosen: np.ndarray, lexicon: np.ndarray
 ) -> Features:
@@ -192,6 +208,7 @@ def _judge(texts: pa.Array, model: LanguageModel) -> list[pa.Array]:
     shares = np.vstack([np.zeros(len(texts)), expected / np.maximum(words.counts, 1)])
 
     rows, _ = expand(words.counts)
+    familiar = np.bincount(rows, model.edges[_edges(words)].all(axis=0), len(texts))
     bounds = run_bounds(rows, labels)
     first, last, rows = bounds[:-1], bounds[1:] - 1, rows[bounds[:-1]]
     trailing_bytes = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 2)
@@ -207,4 +224,5 @@ def _judge(texts: pa.Array, model: LanguageModel) -> list[pa.Array]:
         names.take(shares.argmax(axis=0)),
         pa.array(shares.max(axis=0).round(9)),
         pa.ListArray.from_arrays(per_text, segments),
+        pa.array(familiar / np.maximum(words.counts, 1)),
     ]
