@@ -2,30 +2,33 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
 result is written to shared storage and read back, so a lost executor costs no earlier stage.
+Every stage takes texts whole, however long, drops any extra columns, and passes on an empty table.
 """
 
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm.corpus import one_per_id, read_table, text_or_empty
+from starload.llm.corpus import broadcast_if_small, one_per_id, read_table, text_or_empty
 from starload.llm.exact_dedup import exact_duplicates
 from starload.llm.jaccard import jaccard_classes
 from starload.llm.language import LETTER, fit_language_model, identify_languages
 from starload.llm.mixing import mix_sources
 from starload.llm.packing import pack
 from starload.llm.queries import SOURCE_WEIGHTS
-from starload.scratch import materialize, work_folder
+from starload.scratch import materialize, materialize_counted, work_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # Low enough that a text in two languages stays, whatever their shares.
 LEAST_LANGUAGE_SHARE = 0.4
+# Low enough that a text stays which is mostly names, addresses or code.
+LEAST_FAMILIARITY = 0.2
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are in no language for the most part.
+    """Drop the texts that are null, have no letter, or are in no learned language.
 
     The model learns from the rows that have a ``lang``. If none has, all texts with a letter stay.
     Rows are judged one by one, so null and repeated ids pass through.
@@ -34,27 +37,35 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(text_or_empty().rlike(LETTER))
-    judged = identify_languages(docs, model)
-    return judged.where(F.col("score") >= LEAST_LANGUAGE_SHARE).select(*DOCUMENT_COLUMNS)
+    fits = (F.col("score") >= LEAST_LANGUAGE_SHARE) & (F.col("familiarity") >= LEAST_FAMILIARITY)
+    return identify_languages(docs, model).where(fits).select(*DOCUMENT_COLUMNS)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the texts that differ only in white space, keep the smallest id. Null counts as empty."""
+    """Of the texts that differ only in white space, keep the smallest id. Null counts as empty.
+
+    Rows without an id go, and one stays of those that share an id.
+    """
     docs = _identified(docs)
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    return _copied(docs, exact_duplicates(docs), F.col("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked at 0.8 on five-word shingles; blank texts stay."""
+    """Keep the smallest id of each group linked at 0.8 on five-word shingles.
+
+    Null and blank texts all stay. Rows without an id go, and one stays of those that share an id.
+    """
     docs = _identified(docs)
-    return _only(docs, jaccard_classes(docs).where("doc_id = component_id"))
+    return _copied(docs, jaccard_classes(docs), F.col("doc_id") == F.col("component_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: up to three times, and never if it is empty."""
+    """Each document as often as the mix takes it: up to three times, and never if it has no word.
+
+    A null source is one of its own. Rows without an id go, and those that share one count once.
+    """
     docs = _identified(docs)
-    taken = mix_sources(docs, SOURCE_WEIGHTS).documents.select("doc_id", F.explode("credited"))
-    return _only(docs, taken)
+    return _copied(docs, mix_sources(docs, SOURCE_WEIGHTS).documents, F.col("copies"))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -93,6 +104,12 @@ def _identified(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(*DOCUMENT_COLUMNS))
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """A document for each chosen id. Hashing the ids spares the texts a sort."""
-    return docs.join(chosen.select("doc_id").hint("shuffle_hash"), "doc_id")
+def _copied(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
+    """Each document as often as was decided for its id.
+
+    Only the exceptions to one copy are joined, so the texts are not shuffled while those are few.
+    """
+    decided = decisions.select("doc_id", copies.cast("int").alias("copies"))
+    exceptions = broadcast_if_small(*materialize_counted(decided.where("copies <> 1")))
+    each = F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1))))
+    return docs.join(exceptions, "doc_id", "left").select("*", each).select(*DOCUMENT_COLUMNS)
