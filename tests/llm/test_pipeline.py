@@ -3,6 +3,7 @@ from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from starload.llm.corpus import read_table
@@ -35,6 +36,39 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert packed == mixed
 
 
+def test_texts_in_no_learned_language_go(spark, tmp_path):
+    random = Random(2)
+    clean = [(n, prose(random, 80, lang), lang, "a") for n, lang in enumerate(["en", "de"] * 20)]
+    clean += [(40, prose(random, 30) + " " + prose(random, 30, "de"), None, "a")]
+
+    # The gibberish is made up for the test, from Latin, Cyrillic and Han letters.
+    def gibberish(first: str) -> str:
+        word = (chr(ord(first) + random.randrange(26)) for _ in range(random.randint(3, 8)))
+        return "".join(word)
+
+    noise = [" ".join(gibberish(first) for _ in range(40)) for first in "aа一" * 20]
+    rows = [*clean, *((number, text, None, "a") for number, text in enumerate(noise, 100))]
+    folder = write_documents(tmp_path, rows)
+    kept = corpus_pipeline.keep_identified(spark, read_table(spark, folder), folder)
+    assert sorted(row.doc_id for row in kept.collect()) == [row[0] for row in clean]
+
+
+@pytest.mark.parametrize(
+    "stage, ids",
+    [
+        ("exact_dedup", [1, 3]),
+        ("jaccard_join", [1, 2, 3]),
+        ("source_mix", [3]),
+        ("packing", [3, 3]),
+    ],
+)
+def test_later_stages_take_odd_rows_too(spark, tmp_path, stage, ids):
+    rows = [(1, None, None, None), (2, "", "en", "a"), (None, None, "en", "a")]
+    folder = write_documents(tmp_path, [*rows, *[(3, "some words", None, None)] * 2])
+    found = dict(corpus_pipeline.STAGES)[stage](spark, cluttered(read_table(spark, folder)), folder)
+    assert sorted(row.doc_id for row in found.collect() if row.asDict().get("n_tokens", 1)) == ids
+
+
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).isEmpty()
 
