@@ -6,6 +6,7 @@ A term is a run of ASCII letters and of any characters beyond ASCII, with A to Z
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,13 @@ from starload.session import in_parallel
 _ALL_TERMS = 2**31 - 1
 _FITS_AT_ONCE = 4
 _CHUNK_BYTES = 1 << 23
+_BLOCK_TERMS = 256
 # A vocabulary that fills a slice is measured by this many of its terms, to about 1%.
 _MEASURED_TERMS = 10_000
 
 _COUNTS = "lang string, source string, term string, term_id long, count long, lang_count long"
 _TERMS = "slice long, source string, terms string, evidence string"
+_SUMS = "source string, block int, indices array<int>, values array<long>"
 
 
 def term_counts(texts: DataFrame, min_documents: int, slice_terms: int) -> DataFrame:
@@ -131,8 +134,9 @@ def _sliced_terms(
 def _summed_vectors(documents: DataFrame, min_documents: int) -> DataFrame:
     """Each source's sum of its documents' count vectors, as rows of its nonzero entries.
 
-    The sum is taken entry by entry and in integers. A dense summary would hold a whole vocabulary
-    of doubles for every source in every task.
+    Every task sums its own vectors, and those sums meet block by block, so a large source is shared
+    among tasks. They are sparse and in integers, where a ``Summarizer`` would send a whole
+    vocabulary of rounded doubles for every source and task.
     """
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=_ALL_TERMS
@@ -141,12 +145,41 @@ def _summed_vectors(documents: DataFrame, min_documents: int) -> DataFrame:
     model = vectorizer.fit(evidence)
     kept = pa.array(model.vocabulary, pa.string())
     numbered = pa.table({"index": np.arange(len(kept), dtype=np.int32), "term": kept})
-    vectors = model.transform(documents.withColumn("terms", F.split("terms", " ")))
+    add_up = partial(_sum_by_source, len(kept))
     return (
-        vectors.select("source", F.unwrap_udt("vector").alias("sparse"))
-        .select("source", "sparse.values", F.posexplode_outer("sparse.indices"))
-        .groupBy("source", F.col("col").alias("index"))
-        .agg(F.sum(F.get("values", "pos").cast("long")).alias("count"))
+        model.transform(documents.withColumn("terms", F.split("terms", " ")))
+        .select("source", F.unwrap_udt("vector").alias("sparse"))
+        .select("source", "sparse.indices", "sparse.values")
+        .sortWithinPartitions("source")
+        .mapInArrow(add_up, _SUMS)
+        .repartition("source", "block")
+        .sortWithinPartitions("source")
+        .mapInArrow(add_up, _SUMS)
+        .select("source", F.inline(F.arrays_zip("indices", "values")).alias("index", "count"))
         .withColumn("lang_count", F.sum("count").over(Window.partitionBy("index")))
         .join(F.broadcast(documents.sparkSession.createDataFrame(numbered)), "index")
     )
+
+
+def _sum_by_source(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up sparse vectors that come source after source, and give each sum in blocks."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = run_bounds(batch["source"].dictionary_encode().indices.to_numpy())
+            yield from (batch[start:end] for start, end in pairwise(bounds))
+
+    totals = np.zeros(size, np.int64)
+    for source, pieces in groupby(runs(), lambda run: run["source"][0].as_py()):
+        touched = []
+        for piece in pieces:
+            indices, values = (piece[name].flatten().to_numpy() for name in ("indices", "values"))
+            touched.append(indices[totals[indices] == 0])
+            np.add.at(totals, indices, values.astype(np.int64))
+        indices = np.sort(np.concatenate(touched))
+        indices = indices[run_starts(indices)]
+        bounds = run_bounds(blocks := indices // _BLOCK_TERMS).astype(np.int32)
+        entries = (pa.ListArray.from_arrays(bounds, each) for each in (indices, totals[indices]))
+        columns = [pa.repeat(source, len(bounds) - 1), blocks[bounds[:-1]], *entries]
+        yield pa.record_batch(columns, ["source", "block", "indices", "values"])
+        totals[indices] = 0
