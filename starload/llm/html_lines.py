@@ -3,7 +3,6 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -114,7 +113,6 @@ def text_lines(html: str) -> list[Line]:
     return reader.lines
 
 
-@lru_cache(4096)
 def _hint_of(names: str) -> int:
     hint = UNMARKED
     for name in names.split():
