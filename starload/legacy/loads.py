@@ -21,7 +21,13 @@ from starload.plans.facts import (
     with_natural_keys,
 )
 from starload.plans.full_load import load_calendar, replace_tables
-from starload.plans.loading import describe_tables, load_constant, load_facts, load_screened
+from starload.plans.loading import (
+    Portion,
+    describe_tables,
+    load_constant,
+    load_facts,
+    load_screened,
+)
 from starload.plans.model import CALENDAR, UNKNOWN_CODE, UNKNOWN_KEY, UNKNOWN_NAME
 from starload.plans.runs import Phase, Run, StepReport
 from starload.plans.screening import screen
@@ -147,6 +153,10 @@ def _load_dimension(sources: Sources, warehouse: Warehouse, table: Table) -> Ste
     return load_screened(warehouse, table, screen_source(sources), order_by=[table.natural_key])
 
 
+def _load_facts(sources: Sources, warehouse: Warehouse, rules: FactRules) -> StepReport:
+    return load_facts(warehouse, Portion.of(warehouse, rules, rules.extract(sources)))
+
+
 def legacy_load(
     sources: Sources,
     warehouse: Warehouse,
@@ -163,7 +173,7 @@ def legacy_load(
     def plan(draft: Warehouse) -> list[Phase]:
         return [
             {table: partial(_load_dimension, sources, draft, table) for table in dimensions},
-            {each.table: partial(load_facts, draft, each, each.extract(sources)) for each in facts},
+            {rules.table: partial(_load_facts, sources, draft, rules) for rules in facts},
         ]
 
     return replace_tables(warehouse, "legacy_load", model.STAR, plan, run_date)

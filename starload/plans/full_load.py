@@ -21,6 +21,7 @@ from starload.plans.facts import (
 )
 from starload.plans.loading import (
     NOTHING,
+    Portion,
     describe_tables,
     load_constant,
     load_facts,
@@ -31,6 +32,7 @@ from starload.plans.notes import Note
 from starload.plans.runs import Phase, Run, StepReport, run_phases
 from starload.plans.screening import outcome
 from starload.scratch import materialize
+from starload.session import in_background
 from starload.sources.operational import Source, Sources
 from starload.sources.tables import Table
 from starload.sources.warehouse import Target, Warehouse
@@ -104,11 +106,16 @@ def full_load(
         if facts:
             first[DIM_TIEMPO] = partial(load_calendar, draft, calendar=calendar)
         second = {
-            each.table: partial(load_facts, draft, each, each.extract(sources)) for each in facts
+            rules.table: lambda portion=portion: load_facts(draft, portion.result())
+            for rules, portion in zip(facts, portions)
         }
         return [first, second]
 
-    return replace_tables(warehouse, "full_load", STAR, plan, run_date)
+    def counted(rules: FactRules) -> Portion:
+        return Portion.counted(rules, rules.screen(rules.extract(sources), calendar))
+
+    with in_background(warehouse.spark, (partial(counted, rules) for rules in facts)) as portions:
+        return replace_tables(warehouse, "full_load", STAR, plan, run_date)
 
 
 def missing_dimensions(warehouse: Warehouse, dimensions: Sequence[Dimension]) -> list[Dimension]:

@@ -11,14 +11,15 @@ from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.files import Folder
 from starload.functions.dates import ONE_DAY, date_from_key, date_key, key_from_date
 from starload.operators.history import VERSION, fold_versions, number_versions
 from starload.operators.keys import Numbering, number_rows
-from starload.operators.relational import named, stack
+from starload.operators.lookups import gathered_if_tiny
+from starload.operators.relational import stack
 from starload.plans.compaction import keep_compact
 from starload.plans.dimensions import DIMENSIONS, Dimension
 from starload.plans.facts import LATER_FACTS, FactRules, repeating
@@ -27,7 +28,7 @@ from starload.plans.model import DIM_TIEMPO, OPEN_SHARD
 from starload.plans.notes import Note
 from starload.plans.runs import LoadError, Run, StepReport, run_phases
 from starload.plans.screening import RECORD, accepted, is_accepted, rejects, slimmed
-from starload.scratch import materialize, work_folder
+from starload.scratch import materialize_observed, work_folder
 from starload.session import in_background, in_parallel
 from starload.sources.operational import Sources
 from starload.sources.schemas import EXTRACT_DAY
@@ -60,7 +61,7 @@ def apply_extracts(
             return kept + warehouse.write(table.rejects, rows).contents if rejected else kept
 
         def version() -> tuple[Contents, Counter]:
-            delta = _stage_changes(warehouse, dimension, accepted(extracts), folder)
+            delta = _stage_changes(warehouse, dimension, accepted(extracts), seen["rows"], folder)
             return _with_changes(warehouse, dimension, delta), delta.numbered_tally
 
         (contents, tally), all_rejects = in_parallel(warehouse.spark, [version, set_apart])
@@ -85,18 +86,19 @@ def apply_extracts(
 
 def _stage_extracts(screened: DataFrame, folder: Folder) -> tuple[DataFrame, dict]:
     """The rows screened once; their number, and the number and a digest of the rejected ones."""
-    observation, digest = Observation(), F.bit_xor(F.when(~is_accepted(), F.xxhash64(RECORD)))
-    figures = named(rows=F.count("*"), rejected=F.count(RECORD), digest=digest)
-    return materialize(slimmed(screened).observe(observation, *figures), folder), observation.get
+    digest = F.bit_xor(F.when(~is_accepted(), F.xxhash64(RECORD)))
+    figures = {"rows": F.count("*"), "rejected": F.count(RECORD), "digest": digest}
+    return materialize_observed(slimmed(screened), folder, **figures)
 
 
 def _stage_changes(
-    warehouse: Warehouse, dimension: Dimension, extracts: DataFrame, folder: Folder
+    warehouse: Warehouse, dimension: Dimension, extracts: DataFrame, size: int, folder: Folder
 ) -> Numbering:
     """New versions, keyed by day and then id; the others are the stored versions that they end."""
     table, history = dimension.table, dimension.history
     open_versions = warehouse.read(table, shards=[OPEN_SHARD]).where(history.is_open())
-    versions = fold_versions(stack([open_versions, extracts]), history, EXTRACT_DAY)
+    both = gathered_if_tiny(stack([open_versions, extracts]), warehouse.contents(table).rows + size)
+    versions = fold_versions(both, history, EXTRACT_DAY)
     is_new = F.col(table.key).isNull()
     return number_rows(
         versions.where(is_new | F.col("is_replaced")),

@@ -12,7 +12,7 @@ from starload.functions.numbers import total
 from starload.operators.constraints import ConstraintError, key_faults, repeated_keys
 from starload.operators.history import History
 from starload.operators.keys import number_counted, number_rows
-from starload.operators.lookups import attach, scan_position
+from starload.operators.lookups import attach, gathered_if_tiny, scan_position
 from starload.operators.relational import named, stack
 from starload.plans.calendar import stored_calendar
 from starload.plans.corrections import as_corrected
@@ -63,8 +63,8 @@ def write_checked(
             "unknown_key_rows": F.count_if(has_unknown_key(table)),
         }
     written = warehouse.write(table, rows, **figures)
-    findings = key_violations(warehouse, table, warehouse.read(table, written.contents), history)
-    if fault := findings.first():
+    stored = gathered_if_tiny(warehouse.read(table, written.contents), written.contents.rows)
+    if fault := key_violations(warehouse, table, stored, history).first():
         raise ConstraintError(f"{table.name}.{fault.column_name} has repeated or orphaned keys")
     return written
 
@@ -176,16 +176,6 @@ def keyed_facts(warehouse: Warehouse, rules: FactRules, prepared: DataFrame) ->
     return as_corrected(warehouse, rules.table, keyed) if rules.again else keyed
 
 
-def load_facts(warehouse: Warehouse, rules: FactRules, rows: DataFrame) -> StepReport:
-    """Replace a fact table with the given source rows, and note by which rules they were loaded."""
-    table, screened = rules.table, screened_rows(warehouse, rules, rows)
-    with warehouse.all_or_nothing() as draft:
-        report = _replace(draft, table, keyed_facts(draft, rules, slimmed(screened)))
-        report.mark = EMPTY_MARK if report.mark is None else report.mark
-        draft.publish({}, {Note.FIRST_LOAD.on(table): {"rules": rules.name, "mark": report.mark}})
-    return report
-
-
 class Portion(NamedTuple):
     """Screened source rows, with the number that each scan task accepts and the number rejected."""
 
@@ -196,8 +186,11 @@ class Portion(NamedTuple):
 
     @classmethod
     def of(cls, warehouse: Warehouse, rules: FactRules, rows: DataFrame) -> "Portion":
+        return cls.counted(rules, screened_rows(warehouse, rules, rows))
+
+    @classmethod
+    def counted(cls, rules: FactRules, screened: DataFrame) -> "Portion":
         """Counting reads only the columns that the rules test."""
-        screened = screened_rows(warehouse, rules, rows)
         sides = F.count_if(is_accepted()), F.count(BROKEN_RULE)
         counts = screened.groupBy(F.spark_partition_id()).agg(*sides).collect()
         task_sizes = Counter({task: fit for task, fit, _ in counts})
@@ -224,6 +217,22 @@ def add_facts(
     return report
 
 
+def load_facts(warehouse: Warehouse, portion: Portion) -> StepReport:
+    """Replace a fact table with a portion's rows, and note by which rules they were loaded.
+
+    The facts are written once, with ids from 1 that follow from the portion's counts. Only if the
+    scan was split otherwise meanwhile, which leaves gaps, are they staged and written again.
+    """
+    rules, table = portion.rules, portion.rules.table
+    with warehouse.all_or_nothing() as draft:
+        report = add_facts(draft, [portion], NOTHING, NOTHING)
+        if draft.contents(table).last_key != report.rows_added:
+            report = _replace(draft, table, keyed_facts(draft, rules, slimmed(portion.screened)))
+        report.mark = EMPTY_MARK if report.mark is None else report.mark
+        draft.publish({}, {Note.FIRST_LOAD.on(table): {"rules": rules.name, "mark": report.mark}})
+    return report
+
+
 def nothing_added(warehouse: Warehouse, fact: Table, mark: int) -> StepReport:
     """The report of a step that found no new facts."""
     stored = warehouse.contents(fact).rows

@@ -1,6 +1,7 @@
 """The loads on a handful of rows whose outcome is worked out by hand."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -19,7 +20,7 @@ from starload.plans.drills import stopping
 from starload.plans.facts import INITIAL_USAGE, LATER_USAGE, screen_usage, with_natural_keys
 from starload.plans.full_load import full_load, warehouse_strict_load
 from starload.plans.incremental import append_facts, backfill, refresh, refresh_dimension
-from starload.plans.loading import high_water_mark
+from starload.plans.loading import Portion, high_water_mark, load_facts
 from starload.plans.merges import (
     CURRENT_TARIFFS,
     DAILY_USAGE,
@@ -283,6 +284,12 @@ def test_facts_with_orphaned_keys_are_never_published(first, loaded):
     assert [loaded.reopen().contents(table) for table in STAR] == stored
 
 
+def test_first_ids_have_no_gaps_even_if_the_scan_is_split_otherwise(first, loaded):
+    portion = Portion.of(loaded, INITIAL_USAGE, first.usage())
+    load_facts(loaded, portion._replace(task_sizes=Counter({7: 2})))
+    assert rows_of(loaded.read(FACT_ROAMING), "id_hecho") == [(1,), (2,)]
+
+
 def test_replacing_a_dimension_empties_only_the_facts_that_point_to_it(loaded, later):
     full_load(later, loaded, [TARIFF], [])
     assert (loaded.read(FACT_ROAMING).count(), loaded.read(FACT_ENVIO_TAP).count()) == (0, 1)
