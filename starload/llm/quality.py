@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,9 +67,7 @@ def fit_quality_model(
         counts = {0: 0, 1: 0} | {value: count for value, count, _ in census}
         odds = (counts[1] + 0.5) / (counts[0] + 0.5)
         if len(census) == 2:
-            # The first lot always wins, so that chance leaves neither label out.
-            bars = {value: max(sample_documents / 2 / count, lot) for value, count, lot in census}
-            sample = materialize(_sample(docs, known, bars, sample_documents), folder)
+            sample = materialize(_sample(docs, known, census, sample_documents), folder)
             figures = F.sum(F.octet_length("text") + 1), F.avg("label")
             ((size, share),) = sample.agg(*figures).collect()
             odds /= share / (1 - share)
@@ -117,12 +115,16 @@ def _known_labels(docs: DataFrame, labels: DataFrame, label: str, seed: int) ->
     )
 
 
-def _sample(docs: DataFrame, known: DataFrame, bars: dict[int, float], size: int) -> DataFrame:
-    """The ids whose lot is within their label's bar, each with one text."""
-    drawn = known.where(F.col("lot") <= label_of("label", bars))
-    chosen = top_per_key(drawn, ["label"], ["lot", "doc_id"], size, "place")
+def _sample(docs: DataFrame, known: DataFrame, census: list[Row], size: int) -> DataFrame:
+    """The ids with the smallest lots of either label, each with one text."""
+    first_lot = label_of("label", {value: lot for value, _, lot in census})
+    labelled = label_of("label", {value: count for value, count, _ in census})
+    # About this many ids of the label have a smaller lot. It is exact for the first, so that chance
+    # leaves neither label out.
+    place = (F.col("lot") - first_lot) * labelled
+    chosen = known.where(place < size / 2).orderBy(place, "doc_id").limit(2 * size).drop("lot")
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    found = texts.join(broadcast_if_small(chosen.select("doc_id", "label"), 2 * size), "doc_id")
+    found = texts.join(broadcast_if_small(chosen, 2 * size), "doc_id")
     return top_per_key(found, ["doc_id"], [F.xxhash64("text")], 1, "place").drop("place")
 
 
