@@ -14,9 +14,11 @@ from starload.functions.dates import day_of, day_of_key, key_from_date, month_ke
 from starload.functions.text import fill_null
 from starload.operators.lookups import attach, by_key
 from starload.operators.relational import named
+from starload.plans.calendar import stored_calendar
 from starload.plans.dimensions import OPERATOR, TARIFF, Dimension
 from starload.plans.facts import screen_transmissions, screen_usage
 from starload.plans.model import (
+    CALENDAR,
     FACT_ENVIO_TAP,
     FACT_ROAMING,
     TRANSMISSION_MEASURES,
@@ -39,6 +41,8 @@ def month_of(day: Column | str) -> Column:
 class Star(ABC):
     """Facts with their days as dates, and members to be found through the facts' ``sk_`` keys."""
 
+    calendar = CALENDAR
+
     @staticmethod
     def open(spark: SparkSession, source: "StarSource") -> "Star":
         """The star of a warehouse or of a set of sources; a folder may hold either."""
@@ -83,6 +87,7 @@ class StoredStar(Star):
     def __init__(self, warehouse: Warehouse, since: date | None = None):
         self._warehouse = warehouse
         self._since = since
+        self.calendar = stored_calendar(warehouse)
 
     def _facts(self, table: Table) -> DataFrame:
         if self._since is None:

@@ -11,7 +11,6 @@ from starload.operators.lookups import attach, by_key
 from starload.operators.relational import named
 from starload.operators.statistics import exact_percentiles
 from starload.plans.dimensions import RATE, TARIFF
-from starload.plans.model import CALENDAR
 from starload.plans.star import Star, StarSource, month_of
 from starload.plans.usage import dated
 from starload.sources.operational import USAGE_TIME, Source, Sources
@@ -91,11 +90,11 @@ def charges_in_tariff_currency(spark: SparkSession, source: StarSource) -> DataF
     quotes = from_sdr.select("nk_id_tasa", "factor_cambio", *terms)
     currency_day = F.struct("moneda", "fecha")
     daily_rates = (
-        carry_forward(quotes, ["moneda"], "nk_id_tasa", F.lit(CALENDAR.last), "fecha")
-        .where(F.col("fecha") >= F.lit(CALENDAR.first))
+        carry_forward(quotes, ["moneda"], "nk_id_tasa", F.lit(star.calendar.last), "fecha")
+        .where(F.col("fecha") >= F.lit(star.calendar.first))
         .withColumn("currency_day", currency_day)
     )
-    size = quotes.select("moneda").distinct().count() * CALENDAR.days
+    size = quotes.select("moneda").distinct().count() * star.calendar.days
     facts = attach(
         star.with_tariff(star.usage().where(F.col("fecha").isNotNull()), "moneda"),
         by_key(currency_day, daily_rates, "currency_day", {"factor_cambio": None}, size),
