@@ -18,6 +18,7 @@ from starload.models import charges, failures, forecast, segments
 from starload.operators.constraints import ConstraintError
 from starload.plans import operator_history, upkeep
 from starload.plans.adoption import adopt
+from starload.plans.calendar import stored_calendar
 from starload.plans.calendar_extension import widen_calendar
 from starload.plans.changed_days import reload_changed_days
 from starload.plans.compaction import compact
@@ -29,10 +30,10 @@ from starload.plans.flattening import flatten_month, months_with_usage
 from starload.plans.full_load import full_load, warehouse_strict_load
 from starload.plans.incremental import backfill, refresh
 from starload.plans.loading import describe_tables, high_water_mark
-from starload.plans.model import FACT_ROAMING, FACTS, STAR
+from starload.plans.model import FACTS, STAR
 from starload.plans.publication import DEFAULT_NAMESPACE, Publication
 from starload.plans.repairs import rekey_facts, repair_usage_keys, store_edited_history
-from starload.plans.retention import archive_usage
+from starload.plans.retention import archive_usage, live_and_archived
 from starload.plans.rollback import roll_back
 from starload.plans.runs import LoadError, run_log
 from starload.plans.splicing import recall_extracts, splice_extract
@@ -307,8 +308,9 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the usage that the warehouse has lost or multiplied."""
-    facts = Warehouse(spark, args.warehouse).read(FACT_ROAMING)
-    _deliver(reconcile_usage(_sources(spark, args.source), facts), args.output)
+    warehouse = Warehouse(spark, args.warehouse)
+    stored = live_and_archived(warehouse), stored_calendar(warehouse)
+    _deliver(reconcile_usage(_sources(spark, args.source), *stored), args.output)
 
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:

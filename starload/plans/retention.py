@@ -54,6 +54,12 @@ def archive_usage(warehouse: Warehouse, first_month: int) -> StepReport:
     return report
 
 
+def live_and_archived(warehouse: Warehouse) -> DataFrame:
+    """All usage facts since the last full load, wherever they are kept."""
+    archives = [ARCHIVED_USAGE] if warehouse.progress(Note.ARCHIVED.on(FACT_ROAMING)) else []
+    return stack(map(warehouse.read, [FACT_ROAMING, *archives]))
+
+
 def _move(warehouse: Warehouse, first_month: int) -> StepReport:
     live, note = warehouse.contents(FACT_ROAMING), Note.ARCHIVED.on(FACT_ROAMING)
     if not (earlier := warehouse.progress(note)):

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.dates import Calendar
 from starload.functions.numbers import MONEY
 from starload.operators.relational import named, stack
 from starload.plans.facts import screen_usage
-from starload.plans.model import FACT_ROAMING, USAGE_MEASURES
+from starload.plans.model import CALENDAR, FACT_ROAMING, USAGE_MEASURES
 from starload.plans.screening import accepted
 from starload.sources.operational import Sources
 
 
-def reconcile_usage(sources: Sources, facts: DataFrame) -> DataFrame:
+def reconcile_usage(sources: Sources, facts: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """The usage that a fact table has lost or multiplied. A sound table gives no rows.
 
     Records have no id, so those with the same day and measures count as alike. A row shows how
@@ -19,7 +20,7 @@ def reconcile_usage(sources: Sources, facts: DataFrame) -> DataFrame:
     """
     alike, is_stored = ["sk_fecha", *USAGE_MEASURES], F.col("is_stored")
     typed = (F.col(name).cast(FACT_ROAMING.schema[name].dataType) for name in alike)
-    expected = accepted(screen_usage(sources.usage())).select(*typed)
+    expected = accepted(screen_usage(sources.usage(), calendar)).select(*typed)
     sides = stack([expected, facts.select(*alike, F.lit(True).alias("is_stored"))])
     counts = named(source_rows=F.count_if(is_stored.isNull()), stored_rows=F.count(is_stored))
     surplus = F.col("monto_sdr") * (F.col("stored_rows") - F.col("source_rows"))

@@ -1,8 +1,10 @@
 from starload.cli import main
+from starload.plans.deliveries import LANDED_USAGE
 from starload.plans.facts import with_natural_keys
-from starload.plans.model import FACT_ROAMING
+from starload.plans.flattening import FLAT_USAGE
+from starload.plans.model import DIM_OPERADOR, FACT_ENVIO_TAP, FACT_ROAMING
 from starload.streaming.monitors import BALANCES
-from tests.support import assert_same_table, crosscheck
+from tests.support import assert_same_table, crosscheck, rows_of, write_sources
 
 
 def test_from_a_database_to_a_report(spark, odd_folder, odd_database, warehouse, tmp_path, capsys):
@@ -29,6 +31,38 @@ def test_from_a_database_to_a_report(spark, odd_folder, odd_database, warehouse,
     assert "Miércoles" in capsys.readouterr().out
 
 
+def test_upkeep_commands_in_sequence(spark, warehouse, tmp_path):
+    root, output = warehouse.root.path, str(tmp_path / "report")
+    events = [("A", 1, day, "2", "3", day) for day in ("2019-05-01", "2024-01-25", "2024-01-12")]
+    states = {"2024-01-10": "on", "2024-01-20": "off"}
+    first = write_sources(tmp_path / "1", operadores=[("A", "A", "on")], byte_camel_sv=events[:2])
+    later = write_sources(
+        tmp_path / "2",
+        operadores_cortes=[("A", "A", state, None, day) for day, state in states.items()],
+        byte_camel_sv=events,
+        byte_envio_tap_log=[("A", "2024-01-15", None, "pen", 1, "1", 1, "2024-01-15")],
+    )
+    for command in (
+        ["full-load", first, root, "--calendar", "2019-01-01", "2024-12-31"],
+        ["merge-files", later, root, "1"],
+        ["splice", later, root, "2024-01-20", "--others-applied"],
+        ["rekey", root, "dim_operador"],
+        ["reload", later, root],
+        ["flatten", root, "202401"],
+        ["archive", root, "202001"],
+        ["publish", root, "--namespace", "by_command"],
+        ["land", later, root],
+        ["roll-back", root, "2024-01-01"],
+        ["reconcile", later, root, "--output", output],
+    ):
+        assert main(command) == 0, command
+    facts = spark.table("by_command.fact_roaming")
+    assert rows_of(facts, "sk_fecha", "sk_operador") == [(20240112, 1), (20240125, 2)]
+    tables = DIM_OPERADOR, FACT_ENVIO_TAP, FLAT_USAGE, LANDED_USAGE
+    assert [warehouse.reopen().contents(table).rows for table in tables] == [3, 1, 2, 3]
+    assert spark.read.parquet(output).isEmpty()
+
+
 def test_streaming_what_has_arrived(spark, odd_folder, warehouse, tmp_path):
     for table in ("byte_gprs_sv", "byte_portal_sv", "byte_camel_sv", "byte_envio_tap_log"):
         rows = spark.read.parquet(f"{odd_folder}/{table}.parquet")
