@@ -12,17 +12,26 @@ SAMPLE_FRACTION = "spark.starload.skewSample"
 DEFAULT_SAMPLE_FRACTION = 0.01
 
 
+def skew_sample(rows: DataFrame) -> DataFrame:
+    """The share of the rows in which frequent keys are looked for."""
+    fraction = rows.sparkSession.conf.get(SAMPLE_FRACTION, str(DEFAULT_SAMPLE_FRACTION))
+    return rows.sample(float(fraction), seed=0)
+
+
 def frequent_keys(rows: DataFrame, *key_hashes: Column) -> list[dict[int, int]]:
     """For each hash expression, the values that would fill over half a task.
 
     Each value comes with the number of ways in which it should be split. There are fewer of them
     than twice the number of tasks. The sample only decides where rows are processed, never which.
     """
-    spark = rows.sparkSession
-    slots = 2 * shuffle_partitions(spark)
-    fraction = float(spark.conf.get(SAMPLE_FRACTION, str(DEFAULT_SAMPLE_FRACTION)))
+    return frequent_in_sample(skew_sample(rows), *key_hashes)
+
+
+def frequent_in_sample(sample: DataFrame, *key_hashes: Column) -> list[dict[int, int]]:
+    """:func:`frequent_keys` for keys so costly that the sample is drawn before they are made."""
+    slots = 2 * shuffle_partitions(sample.sparkSession)
     # The constant counts every sampled row, and so gives the size of the sample.
-    hashes = rows.sample(fraction, seed=0).select(F.posexplode(F.array(F.lit(0), *key_hashes)))
+    hashes = sample.select(F.posexplode(F.array(F.lit(0), *key_hashes)))
     counts = hashes.groupBy("pos", "col").count().orderBy(F.desc("count"), "pos")
     largest = counts.limit(1 + slots * len(key_hashes)).collect()
 
