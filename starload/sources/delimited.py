@@ -3,10 +3,12 @@
 Files are UTF-8 with a header line, whose ending, LF or CRLF, is that of all records. A null is an
 empty field and empty text is ``""``; quotes are doubled, and quoted text may span lines. Spark's
 own reader would give such a file to one task, so it is read as lines, in splits, and the lines of a
-record are joined afterwards.
+record are joined afterwards. Spark's CSV parser then splits each record. It forgives damaged quoting,
+so the record's form is checked beside it.
 """
 
 import logging
+import uuid
 from functools import reduce
 from operator import and_
 
@@ -38,7 +40,9 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
 # Quoted text can go on into a line only if it ends there at the end of a field, or not at all.
 _CAN_CONTINUE = rf'\A{_IN_QUOTES}(?:\z|"(?:,|\r?\z))'
-_NEXT_FIELD = rf'\G("{_IN_QUOTES}"|(?!")[^,]*+),'
+_FIELD = rf'(?:"{_IN_QUOTES}"|(?!")[^,]*+)'
+# The parser takes these two characters for the end of its input and of a line.
+_RESERVED = "\0\uffff"
 
 _DAY = "[+-]?[0-9]{4,6}-[0-9]{2}-[0-9]{2}"
 _FORMS = {
@@ -64,14 +68,11 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, folder: F
     A value fits only if it is written in full and needs no rounding, so none is ever changed. A
     file whose header differs from the schema fails the read.
     """
-    raw, fields = F.col(RAW_TEXT), F.col("fields")
+    raw = F.col(RAW_TEXT)
     records = _records(spark, path, ",".join(schema.names), folder).where(raw != "")
-    found = F.regexp_extract_all(F.concat(raw, F.lit(",")), F.lit(_NEXT_FIELD))
-    is_whole = (F.size(fields) == len(schema)) & (F.array_join(fields, ",") == raw)
-    texts = {name: _unquoted(F.get(fields, place)) for place, name in enumerate(schema.names)}
-    split = records.withColumn("fields", found).select(raw, *named(_is_whole=is_whole, **texts))
-    fits = reduce(and_, map(_is_valid, schema), F.col("_is_whole"))
-    typed = split.select(
+    is_whole = raw.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+    fits = reduce(and_, map(_is_valid, schema), is_whole)
+    typed = _with_fields(records, schema.names).select(
         *(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema),
         F.when(~fits, raw).alias(RAW_TEXT),
     )
@@ -164,9 +165,24 @@ def _with_quoted(rows: DataFrame, so_far: WindowSpec, initial: Column | str) ->
     return flipped.withColumn("quoted", F.pmod(F.coalesce(origin, initial) + F.col("flipped"), 2))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).when(field != "", field)
+def _with_fields(records: DataFrame, names: list[str]) -> DataFrame:
+    """Each record's text, and its fields as text.
+
+    A token that no dump holds stands for null, which keeps it apart from empty text, and carries
+    the reserved characters through the parser.
+    """
+    token = uuid.uuid4().hex
+    masks = [(F.lit(character), F.lit(f"{token}{n}")) for n, character in enumerate(_RESERVED)]
+
+    def unmasked(place: int) -> Column:
+        field = F.col(f"_fields._{place}")
+        return reduce(lambda text, mask: F.replace(text, *reversed(mask)), masks, field)
+
+    masked = reduce(lambda text, mask: F.replace(text, *mask), masks, F.col(RAW_TEXT))
+    as_text = ", ".join(f"_{place} string" for place in range(len(names)))
+    fields = F.from_csv(masked, as_text, {**_FORMAT, "nullValue": token, "emptyValue": ""})
+    texts = (unmasked(place).alias(name) for place, name in enumerate(names))
+    return records.withColumn("_fields", fields).select(RAW_TEXT, *texts)
 
 
 def _is_valid(field: StructField) -> Column:

@@ -34,6 +34,7 @@ def test_text_round_trip(spark, odd_folder, warehouse, tmp_path):
 
 def test_awkward_text_survives(spark, warehouse, tmp_path):
     texts = [None, "", " ", '"', '""', ",", "\r", "\n", "\r\n", "\\", '\\"', "#", "\0", "a\0"]
+    texts += ["\uffff", "a\uffffb", ",\uffff\n", "\ufeff", ' "a"', '"a" ', "null", "\\N"]
     table = Table("texts", {"before": TEXT, "number": INT, "after": TEXT})
     rows = literal_table(spark, [(text, 1, text) for text in texts], table.schema)
     write_delimited(rows, str(tmp_path / "dump"))
