@@ -10,9 +10,10 @@ from pyspark.sql.types import BooleanType, DecimalType
 
 from starload.functions.dates import month_key
 from starload.functions.numbers import or_zero, total
+from starload.operators.membership import possibly_in
 from starload.operators.relational import named, stack
 from starload.plans.usage import dated, operator_id
-from starload.scratch import materialize, work_folder
+from starload.scratch import materialize, materialize_counted, work_folder
 from starload.sources.operational import Source, Sources
 from starload.sources.schemas import (
     DATE,
@@ -33,6 +34,9 @@ log = logging.getLogger(__name__)
 _MERGED_BATCHES = "daily_usage.batches"
 _LAST_EXTRACT = "current_tariffs.extract"
 
+# In a table of revised totals, the number of the batch that wrote a row.
+REVISION = "revision"
+
 DAILY_USAGE = Table(
     "daily_usage",
     {
@@ -82,6 +86,50 @@ def merge_totals(
     warehouse.publish({table: before.without(before.parts_of(shards), figures["replaced"]) + new})
 
 
+def revise_totals(
+    warehouse: Warehouse,
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+) -> None:
+    """:func:`merge_totals` for keys so scattered that a small batch would touch every shard.
+
+    Only the new totals of the batch's keys are written, under the next ``revision``, and only the
+    stored rows that pass a Bloom filter of those keys are shuffled. A batch that could leave as
+    many superseded rows as current ones rewrites the table without them instead. So the table
+    stays under twice its size, and the rows written follow the batches. Read it through
+    :func:`latest_totals`.
+    """
+    note, before = f"{table.name}.revisions", warehouse.contents(table)
+    revision, superseded = warehouse.progress(note, [0, 0])
+    with work_folder(warehouse.spark) as folder:
+        changes, size = materialize_counted(batch.groupBy(*keys).agg(*named(**totals)), folder)
+        if not size:
+            return
+        folds = 2 * superseded + size >= before.rows
+        stored = warehouse.read(table)
+        stored = latest_totals(stored if folds else possibly_in(stored, changes, keys, size), keys)
+        sides = {"was_stored": stored, "is_changed": changes}
+        rows = (
+            stack(side.withColumn(flag, F.lit(True)) for flag, side in sides.items())
+            .groupBy(*keys)
+            .agg(*named(**totals, **{flag: F.max(flag) for flag in sides}))
+            .where(F.lit(folds) | F.col("is_changed"))
+            .withColumn(REVISION, F.lit(revision + 1))
+        )
+        new, figures = warehouse.write(table, rows, replaced=F.count("was_stored"))
+    contents, superseded = (new, 0) if folds else (before + new, superseded + figures["replaced"])
+    warehouse.publish({table: contents}, {note: [revision + 1, superseded]})
+
+
+def latest_totals(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The current row of each key, from the rows that :func:`revise_totals` has stored."""
+    values = [name for name in revisions.columns if name not in (*keys, REVISION)]
+    latest = (F.max_by(name, F.zeroifnull(REVISION)).alias(name) for name in values)
+    return revisions.groupBy(*keys).agg(*latest)
+
+
 def shards_touched(table: Table, rows: DataFrame) -> list[int]:
     return [shard for (shard,) in rows.select(table.shard()).distinct().collect()]
 

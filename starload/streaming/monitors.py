@@ -1,8 +1,8 @@
 """Live totals, alerts and de-duplication of the feeds.
 
-What readers need is kept in warehouse tables, of which a batch opens only the shards that it
-touches. The running totals behind the alerts are kept in Spark's state store. Either way sums are
-taken in the input tasks first, so no operator is a hot key.
+What readers need is kept in warehouse tables, of which a batch writes only the days or balances that
+it touches. The running totals behind the alerts are kept in Spark's state store. Either way sums
+are taken in the input tasks first, so no operator is a hot key.
 """
 
 from decimal import Decimal
@@ -21,7 +21,7 @@ from starload.operators.ordered import running_in_time
 from starload.operators.relational import named, stack
 from starload.plans.dimensions import OPERATOR
 from starload.plans.full_load import ensure_dimensions
-from starload.plans.merges import by_shard, merge_totals
+from starload.plans.merges import REVISION, by_shard, latest_totals, merge_totals, revise_totals
 from starload.plans.model import CALENDAR, DIM_OPERADOR, SENT, UNKNOWN_KEY
 from starload.plans.usage import dated, operator_id
 from starload.scratch import materialize, materialize_counted, work_folder
@@ -46,7 +46,6 @@ ON_TIME_SECONDS = (-3600, 72 * 3600)
 
 DAILY_LIMIT_SDR = Decimal(200)
 
-_BALANCE_SHARDS = 16
 _OPERATOR_DAY = ["id_operador", "fecha"]
 _MONEY = DecimalType(38, 4)
 _RAW_USAGE = {
@@ -102,8 +101,8 @@ BALANCES = Table(
         "billed_sdr": _MONEY,
         "balance_sdr": _MONEY,
         "updated_at": TIME,
+        REVISION: LONG,
     },
-    sharded_by=lambda: F.pmod(F.xxhash64("id_operador"), F.lit(_BALANCE_SHARDS)),
 )
 
 
@@ -215,7 +214,12 @@ def _add_to_balances(warehouse: Warehouse, batch: DataFrame) -> None:
         "balance_sdr": total("usage_sdr") - total("billed_sdr"),
         "updated_at": F.max("updated_at"),
     }
-    merge_totals(warehouse, BALANCES, batch, ["id_operador"], totals)
+    revise_totals(warehouse, BALANCES, batch, ["id_operador"], totals)
+
+
+def current_balances(warehouse: Warehouse) -> DataFrame:
+    """Each operator's balance as the last stored batch left it."""
+    return latest_totals(warehouse.read(BALANCES), ["id_operador"])
 
 
 def high_usage_alerts(limit: Decimal = DAILY_LIMIT_SDR) -> StreamJob:
@@ -229,7 +233,9 @@ def high_usage_alerts(limit: Decimal = DAILY_LIMIT_SDR) -> StreamJob:
 HOURLY_USAGE = StreamJob(
     "hourly_usage", USAGE_TABLES, Sources.usage, _add_hourly_totals, appends=(UNTIMELY_USAGE,)
 )
-UNBILLED_BALANCE = StreamJob("unbilled_balance", FEEDS, _ledger, _add_to_balances)
+UNBILLED_BALANCE = StreamJob(
+    "unbilled_balance", FEEDS, _ledger, _add_to_balances, appends=(BALANCES,)
+)
 DROP_REDELIVERED = StreamJob(
     "drop_redelivered",
     USAGE_TABLES,
@@ -270,4 +276,4 @@ def stream_unbilled_balance(
     spark: SparkSession, source: Source, target: Target = None
 ) -> DataFrame:
     """Each operator's usage, less what its sent billing files cover."""
-    return _replayed(spark, source, target, UNBILLED_BALANCE).read(BALANCES)
+    return current_balances(_replayed(spark, source, target, UNBILLED_BALANCE))

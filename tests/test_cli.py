@@ -3,7 +3,7 @@ from starload.plans.deliveries import LANDED_USAGE
 from starload.plans.facts import with_natural_keys
 from starload.plans.flattening import FLAT_USAGE
 from starload.plans.model import DIM_OPERADOR, FACT_ENVIO_TAP, FACT_ROAMING
-from starload.streaming.monitors import BALANCES
+from starload.streaming.monitors import current_balances
 from tests.support import assert_same_table, crosscheck, rows_of, write_sources
 
 
@@ -69,7 +69,7 @@ def test_streaming_what_has_arrived(spark, odd_folder, warehouse, tmp_path):
         rows.write.parquet(f"{tmp_path}/landing/{table}.parquet")
     assert main(["stream", "unbilled_balance", f"{tmp_path}/landing", warehouse.root.path]) == 0
     expected = crosscheck(odd_folder, "stream_unbilled_balance")
-    assert_same_table(warehouse.reopen().read(BALANCES), expected)
+    assert_same_table(current_balances(warehouse.reopen()), expected)
 
 
 def test_failures_give_a_status_of_one(spark, odd_folder, warehouse):

@@ -70,6 +70,8 @@ def test_crashes_lose_and_double_nothing(
 
     job.start(deliver(sources, landing, job, ~is_early), warehouse).awaitTermination()
     stored = with_natural_keys(warehouse, table, versions=is_versioned).drop("id_hecho")
+    if job is monitors.UNBILLED_BALANCE:
+        stored = monitors.current_balances(warehouse)
     assert_same_table(stored, crosscheck(odd_folder, statement))
 
 
@@ -156,15 +158,30 @@ def test_a_streamed_table_has_one_writer_and_one_checkpoint(spark, few, warehous
         job.start(streams, warehouse).awaitTermination()
 
 
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (monitors.HOURLY_USAGE, monitors.HOURLY_TOTALS),
-        (monitors.UNBILLED_BALANCE, monitors.BALANCES),
-    ],
-    ids=lambda value: value.name,
-)
-def test_a_batch_of_one_row_rewrites_one_shard(few, warehouse, job, table):
+def test_a_batch_writes_only_the_balances_that_it_changes(spark, few, warehouse):
+    job, table = monitors.UNBILLED_BALANCE, monitors.BALANCES
+
+    def charge(first: int, end: int) -> int:
+        """Apply one record for each of these operators, and count the rows that this writes."""
+        entries = spark.range(first, end).selectExpr(
+            "string(id) AS id_operador", "1 AS usage_records", "2.5 AS usage_sdr"
+        )
+        before = warehouse.contents(table)
+        job.apply(warehouse, job.rows(few).limit(0).unionByName(entries, allowMissingColumns=True))
+        return warehouse.read(table, warehouse.contents(table).without(before.parts, 0)).count()
+
+    def operators_by_balance() -> dict:
+        return dict(monitors.current_balances(warehouse).groupBy("balance_sdr").count().collect())
+
+    assert [charge(0, 1000), charge(960, 1010), charge(999, 1000), charge(0, 0)] == [1000, 50, 1, 0]
+    assert operators_by_balance() == {2.5: 970, 5: 39, 7.5: 1}
+    assert [charge(0, 600), charge(0, 600)] == [600, 1010]
+    assert warehouse.contents(table).rows == warehouse.read(table).count() == 1010
+    assert operators_by_balance() == {2.5: 370, 5: 39, 7.5: 601}
+
+
+def test_a_batch_of_one_row_rewrites_one_shard(few, warehouse):
+    job, table = monitors.HOURLY_USAGE, monitors.HOURLY_TOTALS
     job.apply(warehouse, job.rows(few))
     before = warehouse.contents(table)
     job.apply(warehouse, job.rows(few.registered_by(date(2024, 1, 1))))
