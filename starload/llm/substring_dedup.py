@@ -5,22 +5,26 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.batches import expand, run_bounds, run_starts, text_chunks
 from starload.llm.corpus import broadcast_if_small, one_per_id, text_or_empty
+from starload.llm.quotations import confirmed, quotations
 from starload.llm.recompression import window_anchors
 from starload.llm.words import Words, combine, window_hashes
 from starload.operators.lookups import fits_broadcast
-from starload.scratch import materialize
+from starload.operators.relational import named
+from starload.operators.skew import frequent_in_sample, skew_sample
+from starload.scratch import materialize, materialize_observed
 
 # A stretch is ``size`` consecutive windows of a document that go by one ``name``, with a hash of
-# their ``wording``. It is a ``repeat`` if an earlier document has both, and otherwise a ``suspect``
-# if another document has the name with other wording. Its document may have it ``again`` elsewhere.
+# their ``wording``. It is a ``repeat`` if an earlier document, its ``source``, has both at
+# ``source_start``, and otherwise a ``suspect`` if another document has the name with other wording.
+# Its own document may have it ``again`` elsewhere.
 _STRETCHES = (
-    "name long, wording long, doc_id long, size int, repeat boolean, suspect boolean, start int, "
-    "again array<int>"
+    "name long, wording long, doc_id long, size int, repeat boolean, source long, "
+    "source_start int, suspect boolean, start int, again array<int>"
 )
 _RESULT = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start:int,end:int>>, "
@@ -33,63 +37,113 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
     Recompression gives each window an anchor, a high-level symbol that all equal windows have in
     common. Anchors are far fewer than windows, and only they are shuffled for the whole corpus.
-    Inside a long repeat, the stretches around a shared anchor agree whole, which verifies them.
-    Where they differ, as at its edges, their windows are compared one by one. Windows are judged
-    on the input, not on what is left of it. A task first settles what it can see for itself, so a
-    passage in any number of documents reaches its reducer only once per chunk of text.
+    Inside a long repeat, the stretches around a shared anchor agree whole. Where they differ, as
+    at its edges, their windows are matched one by one. Matches that continue each other in one
+    earlier document are joined, and that passage goes only once its words have been compared with
+    the source's: a clash of hashes removes nothing. Windows are judged on the input, not on what
+    is left of it. A task first settles what it can see for itself, and an anchor that is frequent
+    even then is settled in several groups, of which only the earliest documents meet.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` ranges of word positions, and
     the remaining ``text`` in its own layout. A null text is empty, a text of fewer words than the
-    window stays whole, and repeats within a document stay. Rows without an id are left out, rows
-    that share one count once, an empty table gives no rows, and other columns are ignored.
+    window stays whole, a very long one is parsed whole, and repeats within a document stay. Rows
+    without an id are left out, rows that share one count once, an empty table gives no rows, and
+    other columns are ignored.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
-    anchored = texts.mapInArrow(partial(_anchor_stretches, window=window), _STRETCHES)
-    anchored = materialize(_judged(anchored))
-    suspects, size = _stored(_per_document(anchored.where("NOT repeat")))
+    parse = partial(_anchor_stretches, window=window)
+    sample = skew_sample(texts).mapInArrow(parse, _STRETCHES)
+    (frequent,) = frequent_in_sample(sample, F.col("name"))
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(max(frequent.values(), default=1)))
+
+    def judged(stretches: DataFrame, may_be_frequent: Column) -> DataFrame:
+        if frequent:
+            stretches = _judged(stretches, F.when(may_be_frequent, group))
+        starts = F.array_append(F.coalesce("again", F.array()), F.col("start"))
+        settled = _judged(stretches).withColumn("start", F.explode(starts))
+        shift = F.when(F.col("repeat"), F.col("source_start") - F.col("start")).alias("shift")
+        return settled.select("doc_id", "start", "size", "repeat", "source", shift)
+
+    anchored = judged(texts.mapInArrow(parse, _STRETCHES), F.col("name").isin([*frequent]))
+    anchored = materialize(anchored)
+    suspects, size = _stored(_adjoined(anchored.where("NOT repeat")), "starts")
+
+    def for_texts(per_document: DataFrame, ranges: str) -> DataFrame:
+        # If the texts must be shuffled, all joins stay in one plan, where they share that shuffle.
+        nonlocal size
+        if fits_broadcast(docs.sparkSession, size):
+            per_document, size = _stored(per_document, ranges)
+        return broadcast_if_small(per_document, size)
+
     disputed = texts.join(broadcast_if_small(suspects, size), "doc_id")
-    single = _judged(disputed.mapInArrow(partial(_single_windows, window=window), _STRETCHES))
-    repeats = _per_document(anchored.unionByName(single).where("repeat"))
-    # If the texts must be shuffled, both joins stay in one plan, where they share that shuffle.
-    if fits_broadcast(docs.sparkSession, size):
-        repeats, size = _stored(repeats)
-    marked = texts.join(broadcast_if_small(repeats, size), "doc_id", "left")
+    single = disputed.mapInArrow(partial(_single_windows, window=window), _STRETCHES)
+    matches = anchored.unionByName(judged(single, F.lit(True))).where("repeat")
+    quoted = for_texts(quotations(_passages(matches, window)), "quoted")
+    windows = F.col("end") - F.col("start") - (window - 1)
+    repeats = _adjoined(confirmed(texts.join(quoted, "doc_id")).withColumn("size", windows))
+    marked = texts.join(for_texts(repeats, "starts"), "doc_id", "left")
     return marked.mapInArrow(partial(_cut, window=window), _RESULT)
 
 
-def _judged(stretches: DataFrame) -> DataFrame:
-    """The repeats and the suspects among the stretches of the whole corpus, in one shuffle."""
-    same_name, same_wording = Window.partitionBy("name"), Window.partitionBy("name", "wording")
-    doc_id, repeat, suspect = F.col("doc_id"), F.col("repeat"), F.col("suspect")
+def _judged(stretches: DataFrame, group: Column | None = None) -> DataFrame:
+    """The repeats and the suspects among the stretches, in one shuffle.
+
+    Where ``group`` is not null, a name is settled only within each group, whose lowest document
+    keeps it for the next judgement. All other stretches go by their document's name from here on.
+    """
+    group = F.lit(None).cast("long") if group is None else group
+    same_name = Window.partitionBy("name", "group")
+    same_wording = Window.partitionBy("name", "group", "wording").orderBy("doc_id", "start")
+    doc_id, repeat, suspect, speaks = map(F.col, ("doc_id", "repeat", "suspect", "speaks"))
+    first_id, first_start = (F.first(name).over(same_wording) for name in ("doc_id", "start"))
+    is_found = doc_id > first_id
+    matched = {
+        "repeat": repeat | is_found,
+        "source": F.when(is_found, first_id).otherwise(F.col("source")),
+        "source_start": F.when(is_found, first_start).otherwise(F.col("source_start")),
+    }
     original = F.when(~repeat, doc_id)
-    disputed = F.min(original).over(same_name) < F.max(original).over(same_name)
-    starts = F.array_append(F.coalesce("again", F.array()), F.col("start"))
+    lowest, highest = (extreme(original).over(same_name) for extreme in (F.min, F.max))
+    compared = {
+        "suspect": F.max(suspect).over(same_name) | (lowest < highest),
+        "speaks": F.isnotnull("group") & (doc_id == lowest),
+    }
     return (
-        stretches.withColumn("is_shared", F.count("*").over(same_name) > 1)
-        .where("is_shared OR repeat OR suspect")
-        .withColumn("repeat", repeat | (doc_id > F.min(doc_id).over(same_wording)))
-        .withColumn("suspect", F.max(suspect).over(same_name) | disputed)
-        .where(repeat | suspect)
-        .select("doc_id", F.explode(starts).alias("start"), "size", "repeat")
+        stretches.withColumn("group", group)
+        .withColumn("is_shared", F.count("*").over(same_name) > 1)
+        .where(F.col("is_shared") | repeat | suspect | F.isnotnull("group"))
+        .withColumns(matched)
+        .withColumns(compared)
+        .where(repeat | suspect | speaks)
+        .withColumn("name", F.when(speaks, F.col("name")).otherwise(F.xxhash64(doc_id)))
+        .select(stretches.columns)
     )
 
 
-def _per_document(stretches: DataFrame) -> DataFrame:
-    """The ``starts`` and ``ends`` of each document's stretches, adjoining ones merged."""
+def _adjoined(stretches: DataFrame, *alike: str) -> DataFrame:
+    """The ``starts`` and ``ends`` of a document's stretches; adjoining ones merge if ``alike``."""
     starts, ends = F.collect_list("start"), F.collect_list(F.col("start") + F.col("size"))
     edges = (
         F.sort_array(F.array_except(starts, ends)).alias("starts"),
         F.sort_array(F.array_except(ends, starts)).alias("ends"),
     )
-    return stretches.groupBy("doc_id").agg(*edges)
+    return stretches.groupBy("doc_id", *alike).agg(*edges)
+
+
+def _passages(matches: DataFrame, window: int) -> DataFrame:
+    """The longest ranges of words whose windows continue each other in one source."""
+    runs = _adjoined(matches, "source", "shift")
+    runs = runs.select("doc_id", "source", "shift", F.inline(F.arrays_zip("starts", "ends")))
+    edges = named(start="starts", end=F.col("ends") + (window - 1))
+    return runs.select("doc_id", *edges, "source", "shift")
 
 
-def _stored(per_document: DataFrame) -> tuple[DataFrame, int]:
-    """The written rows, and the number of stretches in all of them."""
-    written = materialize(per_document)
-    return written, written.agg(F.sum(F.size("starts"))).first()[0] or 0
+def _stored(per_document: DataFrame, ranges: str) -> tuple[DataFrame, int]:
+    """The written rows, and the number of ``ranges`` in all of them."""
+    written, seen = materialize_observed(per_document, ranges=F.sum(F.size(ranges)))
+    return written, seen["ranges"] or 0
 
 
 def _anchor_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -101,7 +155,8 @@ def _anchor_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterato
         anchors = window_anchors(hashes, window)[positions]
         bounds = run_bounds(anchors, rows)
         first, ids = bounds[:-1], chunk["doc_id"].to_numpy()[rows[bounds[:-1]]]
-        wordings = np.add.reduceat(window_hashes(hashes, window)[positions], first)
+        in_order = combine(window_hashes(hashes, window)[positions], expand(np.diff(bounds))[1])
+        wordings = np.add.reduceat(in_order, first)
         yield _judged_locally(anchors[first], wordings, ids, starts[first], np.diff(bounds))
 
 
@@ -138,17 +193,23 @@ def _judged_locally(
 
     The others are settled. They go by their document's name, and so merge and spread evenly.
     """
-    repeat = _per_key(np.minimum, ids, names ^ wordings) < ids
+    by_id = np.argsort(ids, kind="stable")
+    earliest = by_id[_per_key(np.minimum, np.argsort(by_id, kind="stable"), names ^ wordings)]
+    repeat = ids[earliest] < ids
+    sources, source_starts = ids[earliest] * repeat, starts[earliest] * repeat
     settled = _per_key(np.minimum, ids, names) < ids
     suspect = _per_key(np.maximum, settled & ~repeat, names) & ~repeat
     names, wordings = np.where(settled, combine(ids), names), np.where(settled, 0, wordings)
-    first = run_starts(names, wordings, ids, repeat, starts + sizes - np.cumsum(sizes))
+    shifts, gaps = (source_starts - starts) * repeat, starts + sizes - np.cumsum(sizes)
+    first = run_starts(ids, np.where(settled, -1, starts), repeat, sources, shifts, gaps)
     columns = {
         "name": names[first].view(np.int64),
         "wording": wordings[first].view(np.int64),
         "doc_id": ids[first],
         "size": np.add.reduceat(sizes, first).astype(np.int32),
         "repeat": repeat[first],
+        "source": sources[first],
+        "source_start": source_starts[first].astype(np.int32),
         "suspect": suspect[first],
     }
     return _folded(columns, starts[first].astype(np.int32))

@@ -6,11 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starload.llm import substring_dedup
 from starload.llm.corpus import read_table
+from starload.llm.quotations import confirmed, quotations
 from starload.llm.recompression import window_anchors
 from starload.llm.substring_dedup import remove_repeats
 from starload.llm.words import mix
 from starload.operators.lookups import BROADCAST_ROWS
+from starload.operators.skew import SAMPLE_FRACTION
 from starload.session import session_settings
 from tests.llm.corpus import ODD_TEXTS, cluttered, edited, prose, table, words_of, write_documents
 
@@ -69,6 +72,51 @@ def test_beyond_the_broadcast_limit_the_texts_are_shuffled_once(spark, tmp_path)
     assert "SortMergeJoin" not in plan and "BroadcastExchange" not in plan
 
 
+def test_a_clash_of_hashes_removes_nothing(spark, monkeypatch):
+    for hashing in ("window_anchors", "window_hashes"):
+        monkeypatch.setattr(substring_dedup, hashing, lambda words, *_: np.zeros_like(words))
+    random = Random(2)
+    texts = [prose(random, 150) for _ in range(12)]
+    found = remove_repeats(table(spark, list(enumerate([texts[0], *texts])))).collect()
+    assert {row.doc_id: row.n_removed for row in found if row.n_removed} == {1: 150}
+
+
+def test_a_passage_is_confirmed_only_if_all_its_words_agree(spark):
+    source = [f"w{number}" for number in range(200)]
+    quote = source[50:]
+    wrong = [[*quote[:at], "other", *quote[at + 1 :]] for at in (0, 13, 14, 100, 149)]
+    texts = table(spark, list(enumerate(map("\t ".join, [source, quote, *wrong]))))
+    claims = [(doc_id, 0, 150, 0, 50) for doc_id in range(1, 7)]
+    claims += [(1, 0, 20, 0, 51), (1, 0, 30, 0, 500), (1, 0, 40, 99, 50), (2, 1, 14, 0, 50)]
+    schema = "doc_id long, start int, end int, source long, shift int"
+    passages = spark.createDataFrame(claims, schema)
+    found = confirmed(texts.join(quotations(passages), "doc_id")).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 150), (2, 1, 14)]
+
+
+def test_a_passage_that_is_everywhere_is_settled_in_groups(spark, monkeypatch):
+    matched = []
+    monkeypatch.setattr(
+        substring_dedup, "quotations", lambda rows: matched.append(rows) or quotations(rows)
+    )
+    docs = table(spark, list(enumerate([prose(Random(3), 13)] * 48))).repartition(24)
+    with session_settings(spark, {SAMPLE_FRACTION: 1}):
+        found = remove_repeats(docs).collect()
+    assert [row.doc_id for row in found if row.text] == [0]
+    assert max(row["count"] for row in matched[0].groupBy("source").count().collect()) < 20
+
+
+def test_groups_change_no_result(spark, monkeypatch):
+    def every_other(sample, name):
+        return [{key: 3 for (key,) in sample.select(name).where(name % 2 == 0).collect()}]
+
+    monkeypatch.setattr(substring_dedup, "frequent_in_sample", every_other)
+    texts = {key: text for key, text in repetitive_corpus().items() if len(text or "") < 5000}
+    with session_settings(spark, {SAMPLE_FRACTION: 1}):
+        found = remove_repeats(table(spark, list(texts.items())).repartition(16)).collect()
+    assert {row.doc_id: words_of(row.text) for row in found} == kept_by_brute_force(texts, 13)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short"), (2, "too short")]])
 def test_tables_without_a_window_lose_nothing(spark, rows):
     found = remove_repeats(table(spark, rows)).collect()
