@@ -7,7 +7,7 @@ surviving pair have their text fetched, and pairs are verified and counted withi
 step has a row per pair.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from hashlib import blake2b
@@ -16,7 +16,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.files import Folder
@@ -27,7 +27,7 @@ from starload.llm.shingles import COARSE_GROUPS, count_vector, folded, overlaps,
 from starload.operators.graphs import connected_components
 from starload.operators.lookups import attach, by_key
 from starload.operators.relational import named
-from starload.scratch import materialize, materialize_counted, work_folder
+from starload.scratch import materialize, materialize_counted, materialize_observed, work_folder
 
 # The table of common shingles has a fixed size. It decides how much work is done, never a result.
 _COMMON_SHINGLES, _SLOT_BITS = 400_000, 23
@@ -35,12 +35,16 @@ _SHINGLES_COUNTED_AT_ONCE = 1 << 22
 # The search drops the pairs that meet in one of this many earlier cells; verification, all others.
 _CELLS_CARRIED = 16
 
+# The number of tiles that so many rows with so many shingles need.
+_Tiling = Callable[[Column, Column], Column]
+
 
 def jaccard_classes(
     docs: DataFrame,
     *,
     width: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     tile_rows: int = 1024,
     tile_shingles: int = 400_000,
 ) -> DataFrame:
@@ -51,28 +55,49 @@ def jaccard_classes(
     ``tile_rows`` or ``tile_shingles`` is cut into tiles that are searched in pairs, so a large
     group of near copies is shared among tasks and loses no link.
 
-    A text of fewer than ``width`` words has one shingle. A null or blank text has none and links
-    to nothing. Rows without an id are left out, rows that share one count once, an empty table
-    gives no rows, and other columns are ignored.
+    Counting the links of such a group means trying all its pairs. Without ``count_links`` there
+    is no ``n_links``, and the same components cost far less: every tile is searched against the
+    cell's first one, and then only the documents outside the cell's main component against all.
+
+    A text of fewer than ``width`` words has one shingle, and a very long one is taken whole. A
+    null or blank text has none and links to nothing. Rows without an id are left out, rows that
+    share one count once, an empty table gives no rows, and other columns are ignored.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("need 0 < threshold <= 1 and a width of at least one word")
     least = Fraction(threshold).limit_denominator(10**6)
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
+
+    def tiles_for(rows: Column, shingles: Column) -> Column:
+        return F.least(F.ceil(F.greatest(rows / tile_rows, shingles / tile_shingles)), rows)
+
     with work_folder(docs.sparkSession) as work:
         profiles = materialize(_profiles(texts, width, least), work)
         holders = named(set_id=F.min("doc_id"), copies=F.count("*"))
         sets = materialize(profiles.where("size > 0").groupBy("digest").agg(*holders), work)
         distinct = profiles.join(sets.select(F.col("set_id").alias("doc_id"), "copies"), "doc_id")
 
-        members = materialize(_cells(distinct, least, tile_rows, tile_shingles, work), work)
-        survivors = _search(members.join(distinct, "doc_id"), least)
-        survivors, count = materialize_counted(survivors, work)
-        wanted = broadcast_if_small(survivors.select("doc_id").distinct(), count)
-        fetched = survivors.join(members, "doc_id").join(texts.join(wanted, "doc_id"), "doc_id")
-        linked = materialize(_verify(fetched, width, least), work)
+        cells = _cells(distinct, least, tiles_for, work)
+        members, seen = materialize_observed(cells, work, tiles=F.max(F.array_max("tiles")))
+        entries = _entries(members.join(distinct, "doc_id"))
+
+        def links_among(paired: DataFrame) -> DataFrame:
+            survivors, count = materialize_counted(_search(paired, least), work)
+            wanted = broadcast_if_small(survivors.select("doc_id").distinct(), count)
+            fetched = survivors.join(members, "doc_id").join(texts.join(wanted, "doc_id"), "doc_id")
+            return materialize(_verify(fetched, width, least), work)
+
+        def components(links: DataFrame) -> DataFrame:
+            return connected_components(links.select(*named(a="doc_id", b="root")), work)
+
+        leading = F.col("tiles") if count_links else F.lit(1)
+        linked = links_among(_paired(entries, _dealt("tiles"), leading, F.col("tiles")))
+        roots = components(linked)
+        if not count_links and (seen["tiles"] or 0) > 1:
+            if (strays := _strays_paired(entries, roots, tiles_for, work)) is not None:
+                linked = linked.unionByName(links_among(strays))
+                roots = components(linked)
 
-        roots = connected_components(linked.select(*named(a="doc_id", b="root")), work)
         degrees = linked.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links"))
         known = degrees.join(roots, "node", "left").withColumnRenamed("node", "set_id")
         classes = sets.join(known, "set_id", "left").select(
@@ -83,7 +108,7 @@ def jaccard_classes(
         of_set = by_key(F.col("digest"), classes, "digest", {"root": None, "n_links": 0})
         found = attach(profiles.select("doc_id", "size", "digest"), of_set)
         shown = named(n_shingles="size", component_id=F.coalesce("root", "doc_id"))
-        return materialize(found.select("doc_id", *shown, "n_links"))
+        return materialize(found.select("doc_id", *shown, *(["n_links"] if count_links else [])))
 
 
 def _commonness(texts: DataFrame, width: int) -> np.ndarray:
@@ -143,9 +168,7 @@ def _profiles(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
     return texts.mapInArrow(describe, schema)
 
 
-def _cells(
-    profiles: DataFrame, least: Fraction, tile_rows: int, tile_shingles: int, work: Folder
-) -> DataFrame:
+def _cells(profiles: DataFrame, least: Fraction, tiles_for: _Tiling, work: Folder) -> DataFrame:
     """Per document, its ``cells``, largest first, and the number of ``tiles`` in each."""
 
     def accompanied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,10 +185,10 @@ def _cells(
 
     # Near copies meet in many cells. Of the cells with the same members, one is enough.
     roll_call = F.struct(*(F.bit_xor(F.xxhash64("doc_id", F.lit(seed))) for seed in range(2)))
-    tiles = F.ceil(F.greatest(F.count("*") / tile_rows, F.sum("size") / tile_shingles))
+    tiles = tiles_for(F.count("*"), F.sum("size"))
     cells = (
         entries.groupBy("cell")
-        .agg(*named(rows=F.count("*"), tiles=F.least(tiles, F.count("*")), roll_call=roll_call))
+        .agg(*named(rows=F.count("*"), tiles=tiles, roll_call=roll_call))
         .where("rows > 1")
         .groupBy("roll_call", "rows", "tiles")
         .agg(F.min("cell").alias("cell"))
@@ -176,18 +199,59 @@ def _cells(
     return listed.select("doc_id", *named(cells="all.cell", tiles="all.tiles"))
 
 
-def _search(members: DataFrame, least: Fraction) -> DataFrame:
+def _entries(members: DataFrame) -> DataFrame:
+    """One row per document and ``cell``, with the cell's ``rank`` among the document's own."""
+    return members.select("*", F.posexplode("cells").alias("rank", "cell")).select(
+        *("doc_id", "copies", "size", "point", "cell", "rank"),
+        F.get("tiles", "rank").alias("tiles"),
+        F.slice("cells", 1, F.least("rank", F.lit(_CELLS_CARRIED))).alias("earlier"),
+    )
+
+
+def _dealt(tiles: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(tiles))
+
+
+def _paired(entries: DataFrame, tile: Column, leading: Column, tiles: Column) -> DataFrame:
+    """Each entry once per ``other`` tile that its ``tile`` meets. The ``leading`` ones meet all."""
+    last = F.when(tile < leading, tiles).otherwise(leading) - 1
+    return entries.select("*", *named(tile=tile, other=F.explode(F.sequence(F.lit(0), last))))
+
+
+def _strays_paired(
+    entries: DataFrame, roots: DataFrame, tiles_for: _Tiling, work: Folder
+) -> DataFrame | None:
+    """The cells of several tiles, dealt anew so that their main component never meets itself.
+
+    Any pair that could still join two components has a stray in it, a document outside the main
+    one, so no connection is lost. The result is ``None`` if there are no strays.
+    """
+    placed = (
+        entries.where("tiles > 1")
+        .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .withColumn("root", F.coalesce("root", "doc_id"))
+    )
+    parts = placed.groupBy("cell", "root").agg(*named(rows=F.count("*"), shingles=F.sum("size")))
+    main = F.max(F.struct("rows", "shingles", "root"))
+    stray_tiles = tiles_for(*(F.sum(name) - main[name] for name in ("rows", "shingles")))
+    cells = parts.groupBy("cell").agg(*named(main=main["root"], stray_tiles=stray_tiles))
+    cells, count = materialize_counted(cells.where("stray_tiles > 0"), work)
+    if not count:
+        return None
+    of_cell = by_key(F.col("cell"), cells, "cell", {"main": None, "stray_tiles": None}, count)
+    leading, is_main = F.col("stray_tiles"), F.col("root") == F.col("main")
+    tile = F.when(is_main, leading + _dealt("tiles")).otherwise(_dealt("stray_tiles"))
+    divided = attach(placed, of_cell).where(leading.isNotNull())
+    return _paired(divided, tile, leading, leading + F.col("tiles"))
+
+
+def _search(paired: DataFrame, least: Fraction) -> DataFrame:
     """The documents with a surviving pair, per ``unit``: a pair of tiles, mostly a whole cell."""
-    tile, other = F.pmod(F.xxhash64("doc_id"), F.get("tiles", "rank")), F.col("other")
+    tile, other = F.col("tile"), F.col("other")
     unit = F.xxhash64(F.least(tile, other), F.greatest(tile, other)).bitwiseXOR(F.col("cell"))
-    entries = (
-        members.select("*", F.posexplode("cells").alias("rank", "cell"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.get("tiles", "rank") - 1)))
-        .select(
-            *named(unit=unit, side=F.signum(tile - other).cast("int")),
-            *("doc_id", "copies", "rank", "point"),
-            F.slice("cells", 1, F.least("rank", F.lit(_CELLS_CARRIED))).alias("earlier"),
-        )
+    entries = paired.select(
+        *named(unit=unit, side=F.signum(tile - other).cast("int")),
+        *("doc_id", "copies", "rank", "point", "earlier"),
     )
     return _by_unit(entries, "side").mapInArrow(
         partial(_search_units, least=least),

@@ -30,8 +30,8 @@ def length_bucket_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's class and links, at a Jaccard similarity of 0.9 on three-word shingles."""
-    return jaccard_classes(read_table(spark, folder), width=3, threshold=0.9)
+    """Every document's class, at a Jaccard similarity of 0.9 on three-word shingles."""
+    return jaccard_classes(read_table(spark, folder), width=3, threshold=0.9, count_links=False)
 
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:

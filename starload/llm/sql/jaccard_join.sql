@@ -24,6 +24,5 @@ WITH RECURSIVE shingles AS (
 )
 SELECT doc_id,
     n_shingles,
-    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes

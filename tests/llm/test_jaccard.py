@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from starload.llm import rtree
+from starload.llm import jaccard, rtree
 from starload.llm.jaccard import jaccard_classes
 from starload.llm.shingles import overlaps
 from starload.operators.lookups import BROADCAST_ROWS
@@ -59,8 +59,39 @@ def test_classes_and_links_match_brute_force(
     assert set(map(tuple, found)) == by_brute_force(texts, width, Fraction(threshold))
 
 
-def test_an_empty_table_has_no_classes(spark):
-    assert jaccard_classes(table(spark, [])).isEmpty()
+@pytest.mark.parametrize("width, threshold, tile_rows", [(3, "0.9", 4), (5, "0.8", 16)])
+def test_components_need_no_link_counts(spark, width, threshold, tile_rows):
+    texts = crowded_corpus()
+    found = jaccard_classes(
+        cluttered(table(spark, list(texts.items()))),
+        width=width,
+        threshold=float(threshold),
+        count_links=False,
+        tile_rows=tile_rows,
+    )
+    expected = by_brute_force(texts, width, Fraction(threshold))
+    assert sorted(map(tuple, found.collect())) == sorted(row[:3] for row in expected)
+
+
+def test_the_search_of_near_copies_grows_in_proportion(spark, monkeypatch):
+    search, searched = jaccard._search, {}
+
+    def counted(paired, least):
+        searched[size] = searched.get(size, 0) + paired.count()
+        return search(paired, least)
+
+    monkeypatch.setattr(jaccard, "_search", counted)
+    text = prose(Random(4), 200)
+    for size in (300, 600):
+        docs = table(spark, [(number, f"{text} n{number}") for number in range(size)])
+        found = jaccard_classes(docs, count_links=False, tile_rows=32)
+        assert {row.component_id for row in found.collect()} == {0}
+    assert searched[600] < 2.5 * searched[300]
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_an_empty_table_has_no_classes(spark, count_links):
+    assert jaccard_classes(table(spark, []), count_links=count_links).isEmpty()
 
 
 def test_the_tree_finds_exactly_the_pairs_that_the_bound_allows():
