@@ -56,7 +56,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and blank texts all stay. Rows without an id go, and one stays of those that share an id.
     """
     docs = _identified(docs)
-    return _copied(docs, jaccard_classes(docs), F.col("doc_id") == F.col("component_id"))
+    classes = jaccard_classes(docs, count_links=False)
+    return _copied(docs, classes, F.col("doc_id") == F.col("component_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
