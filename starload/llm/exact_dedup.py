@@ -37,6 +37,9 @@ _DECISIONS = (
 def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
+# Up to this many files are named to the scan that fetches texts; beyond that, the join alone picks.
+_MOST_FILES_NAMED = 10_000
+
 
 class DedupStream:
     """De-duplicates the Parquet files of ``source``, to which more files may be added.
@@ -131,16 +134,18 @@ class DedupStream:
     def _compare(self, hits: DataFrame, work: Folder) -> DataFrame:
         """Add ``clash`` to the hits, by reading both texts back from where they are stored."""
         places = hits.select(F.explode(F.array("place", "first_place")).alias("wanted"))
-        per_file = dict(places.groupBy("wanted.file").count().collect())
         hashes = places.select(F.xxhash64("wanted").alias("wanted")).distinct()
-        stored = (
-            hits.sparkSession.read.schema(self._schema)
-            .parquet(self._source, recursiveFileLookup=True)
-            .where(_file().isin(list(per_file)))
-            .select(_place().alias("place"), "text")
-        )
+        reader = hits.sparkSession.read.schema(self._schema)
+        stored = reader.parquet(self._source, recursiveFileLookup=True)
+        files = places.groupBy("wanted.file").count().orderBy("file")
+        per_file = dict(files.limit(_MOST_FILES_NAMED + 1).collect())
+        if len(per_file) <= _MOST_FILES_NAMED:
+            stored, size = stored.where(_file().isin(list(per_file))), sum(per_file.values())
+        else:
+            size = places.count()
+        stored = stored.select(_place().alias("place"), "text")
         is_wanted = F.xxhash64("place") == F.col("wanted")
-        wanted = stored.join(broadcast_if_small(hashes, sum(per_file.values())), is_wanted, "semi")
+        wanted = stored.join(broadcast_if_small(hashes, size), is_wanted, "semi")
         texts = materialize(wanted.select("place", _content().alias("text")), work)
 
         originals = texts.withColumnRenamed("text", "original")

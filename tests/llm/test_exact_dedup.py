@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starload.files import Folder
+from starload.llm import exact_dedup
 from starload.llm.exact_dedup import DedupStream, exact_duplicates
 from starload.operators.lookups import BROADCAST_ROWS
 from tests.llm.corpus import ODD_TEXTS, cluttered, table
@@ -21,8 +22,11 @@ def deliver(source, name: str, texts: dict) -> None:
 
 
 @pytest.mark.parametrize("broadcast_rows", [10**6, 0])
-def test_odd_rows_are_grouped_by_their_single_spaced_text(spark, settings, broadcast_rows):
+def test_odd_rows_are_grouped_by_their_single_spaced_text(
+    spark, settings, monkeypatch, broadcast_rows
+):
     settings(BROADCAST_ROWS, broadcast_rows)
+    monkeypatch.setattr(exact_dedup, "_MOST_FILES_NAMED", broadcast_rows)
     texts = [*ODD_TEXTS, " ", "one\ttwo", " one two", "one \r\n two", "ab " * 300_000]
     texts += ["hot"] * 40
     rows = [*enumerate(texts), (5, texts[5]), (None, "hot"), (None, "alone"), (99, "ab " * 300_000)]
