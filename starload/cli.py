@@ -36,7 +36,7 @@ from starload.plans.repairs import rekey_facts, repair_usage_keys, store_edited_
 from starload.plans.retention import archive_usage, live_and_archived
 from starload.plans.rollback import roll_back
 from starload.plans.runs import LoadError, run_log
-from starload.plans.splicing import recall_extracts, splice_extract
+from starload.plans.splicing import LATE_OPERATORS, LATE_TARIFFS, recall_extracts, splice_extract
 from starload.plans.star import StarSource, StoredStar
 from starload.quality import charge_audits, checks, identities, load_audits, profiles
 from starload.quality.reconciliation import reconcile_usage
@@ -221,15 +221,17 @@ def _extend_calendar(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _splice(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Splice the archived operator extract of a day into the history, however late it comes."""
+    """Splice the archived extract of a day into its history, however late it comes."""
     sources, warehouse = _sources(spark, args.source), Warehouse(spark, args.warehouse)
-    if args.day not in sources.extract_days(OPERATOR.source):
-        raise SourceError(f"the archive has no operators of {args.day}")
+    spliced = LATE_TARIFFS if args.tariffs else LATE_OPERATORS
+    dimension = spliced.dimension
+    if args.day not in sources.extract_days(dimension.source):
+        raise SourceError(f"the archive has no {dimension.source} of {args.day}")
     if args.others_applied:
-        archive = OPERATOR.archive(sources)
-        recall_extracts(warehouse, archive.where(archive[EXTRACT_DAY] != args.day))
-    extract = OPERATOR.extract(sources.from_extracts({OPERATOR.source: args.day}))
-    splice_extract(warehouse, extract, args.day)
+        archive = dimension.archive(sources)
+        recall_extracts(warehouse, archive.where(archive[EXTRACT_DAY] != args.day), spliced)
+    extract = dimension.extract(sources.from_extracts({dimension.source: args.day}))
+    splice_extract(warehouse, extract, args.day, spliced)
 
 
 def _rekey(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -409,6 +411,7 @@ _ARGUMENTS = {
     "--since": {"type": date.fromisoformat, "help": "leave out usage and files before this day"},
     "--output": {"help": "a new folder for the result as Parquet; default: show its first rows"},
     "--calendar": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")},
+    "--tariffs": {"action": "store_true", "help": "the extract is of tariffs, not operators"},
     "--others-applied": {"action": "store_true", "help": "loads have applied the other extracts"},
     "--edited": {"help": "a folder or JDBC URL with an edited copy of the dimension"},
     "--namespace": {"default": DEFAULT_NAMESPACE},
@@ -424,7 +427,7 @@ _COMMANDS = {
     "reload": (_reload, ["source", "warehouse"]),
     "roll-back": (_roll_back, ["warehouse", "day"]),
     "extend-calendar": (_extend_calendar, ["warehouse", "first_day", "last_day"]),
-    "splice": (_splice, ["source", "warehouse", "day", "--others-applied"]),
+    "splice": (_splice, ["source", "warehouse", "day", "--tariffs", "--others-applied"]),
     "rekey": (_rekey, ["warehouse", "dimension", "--edited"]),
     "land": (_land, ["source", "warehouse", "--run-date"]),
     "merge-files": (_merge_files, ["source", "warehouse", "number"]),

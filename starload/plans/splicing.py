@@ -1,4 +1,4 @@
-"""Operator history from extracts that arrive in any order, with a record of what was known when.
+"""Histories built from extracts that arrive in any order, with a record of what was known when.
 
 A refresh can only add to the end of a history. An extract that comes late may also split a version,
 shorten it, or make it start earlier. Where the piece after a split begins depends on sightings that
@@ -11,12 +11,13 @@ have superseded are kept in a table of their own.
 
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.files import Folder
-from starload.functions.dates import OPEN_END, date_from_key, date_key, key_from_date
+from starload.functions.dates import OPEN_END, OPEN_START, date_from_key, date_key, key_from_date
 from starload.functions.text import clean_text
 from starload.operators.history import fold_versions
 from starload.operators.keys import Numbering, number_rows
@@ -24,152 +25,200 @@ from starload.operators.lookups import fits_broadcast
 from starload.operators.relational import named, stack
 from starload.operators.timelines import bisect
 from starload.plans.compaction import keep_compact
-from starload.plans.dimensions import OPERATOR
+from starload.plans.dimensions import OPERATOR, TARIFF, Dimension
 from starload.plans.loading import NOTHING, write_checked
-from starload.plans.model import DIM_OPERADOR, UNKNOWN_KEY
+from starload.plans.model import UNKNOWN_KEY
 from starload.plans.notes import Note
 from starload.plans.runs import LoadError, StepReport, run_phases
 from starload.plans.screening import accepted, rejects, slimmed
 from starload.scratch import materialize_counted, work_folder
 from starload.session import in_parallel
 from starload.sources.operational import Source, Sources
-from starload.sources.schemas import DATE, EXTRACT_DAY, INT, SCHEMAS
+from starload.sources.schemas import DATE, EXTRACT_DAY, INT, SCHEMAS, TEXT
 from starload.sources.tables import Table
 from starload.sources.warehouse import Target, Warehouse
 
-EXTRACTS = Table(
-    "operator_extracts",
-    {**{f.name: f.dataType for name in OPERATOR.reads for f in SCHEMAS[name]}, EXTRACT_DAY: DATE},
-    sharded_by=partial(date_key, EXTRACT_DAY),
-)
-SUPERSEDED = Table("dim_operador_superseded", {**DIM_OPERADOR.columns, "known_to": INT})
 
-_KEY, _MEMBER, *_STATE = DIM_OPERADOR.columns
-_START, _END = OPERATOR.history.start, OPERATOR.history.end
-_ARRIVALS = Note.ARRIVALS.on(DIM_OPERADOR)
+class Spliced(NamedTuple):
+    """A dimension that takes late extracts, with its tables of extracts and superseded states.
 
+    If it has ``own_dates``, its first extract seeds versions with the validity that the source
+    states, which may begin or end on any day; otherwise they are valid from the start of time.
+    """
+
+    dimension: Dimension
+    extracts: Table
+    superseded: Table
+    own_dates: bool
+
+    @classmethod
+    def of(cls, dimension: Dimension, extracts_name: str, own_dates: bool) -> "Spliced":
+        table, by_day = dimension.table, partial(date_key, EXTRACT_DAY)
+        raw = {field.name: field.dataType for name in dimension.reads for field in SCHEMAS[name]}
+        extracts = Table(extracts_name, {**raw, EXTRACT_DAY: DATE}, sharded_by=by_day)
+        superseded = Table(f"{table.name}_superseded", {**table.columns, "known_to": INT})
+        return cls(dimension, extracts, superseded, own_dates)
+
+    @property
+    def table(self) -> Table:
+        return self.dimension.table
+
+    @property
+    def arrivals(self) -> str:
+        return Note.ARRIVALS.on(self.table)
+
+
+LATE_OPERATORS = Spliced.of(OPERATOR, "operator_extracts", own_dates=False)
+LATE_TARIFFS = Spliced.of(TARIFF, "tariff_extracts", own_dates=True)
 
-def splice_extract(warehouse: Warehouse, extract: DataFrame, day: date) -> StepReport:
-    """Make the history what it would be had the operators' extract of that day come in its turn.
+# A version's place in its member's history: the start of time if seeded, or else its own start.
+_SINCE = "since"
+
+
+def splice_extract(
+    warehouse: Warehouse, extract: DataFrame, day: date, of: Spliced = LATE_OPERATORS
+) -> StepReport:
+    """Make the history what it would be had the extract of that day come in its turn.
 
     Every stored key stays with its member's version that now holds its previous start, so facts
-    keep their member; further versions get new keys. An extract older than all others becomes the
-    one that seeds the history. A key whose start is then before its member's first version goes to
-    that version, or if it is taken or there is none, stays on a version that holds no day.
+    keep their member; further versions get new keys. An operator extract older than all others
+    becomes the one that seeds the history. A key whose start is then before its member's first
+    version goes to that version, or if it is taken or there is none, stays on a version that holds
+    no day. Such a tariff extract would date every first version anew, and is refused.
 
     All changes of an arrival are published together. An extract of a known day changes nothing.
     """
-    last_keys, stored = warehouse.progress(_ARRIVALS) or [0], warehouse.contents(DIM_OPERADOR)
+    table = of.table
+    last_keys, stored = warehouse.progress(of.arrivals) or [0], warehouse.contents(table)
     if last_keys[-1] != stored.last_key:
-        raise LoadError(f"{DIM_OPERADOR.name} has versions from extracts that were not recalled")
+        raise LoadError(f"{table.name} has versions from extracts that were not recalled")
 
     def splice() -> StepReport:
         with warehouse.all_or_nothing() as draft:
-            known = _days_on_record(draft)
+            known = _days_on_record(draft, of)
             if day in known:
-                return StepReport(DIM_OPERADOR.name, stored_rows=stored.rows)
-            return _splice(draft, extract.withColumn(EXTRACT_DAY, F.lit(day)), day, known)
+                return StepReport(table.name, stored_rows=stored.rows)
+            if of.own_dates and known and day < known[0]:
+                raise LoadError(f"{table.name} was seeded on {known[0]}, which is after {day}")
+            return _splice(draft, of, extract.withColumn(EXTRACT_DAY, F.lit(day)), day, known)
 
-    (report,) = run_phases(warehouse, "splice", [{DIM_OPERADOR: splice}], day).steps
-    keep_compact(warehouse, DIM_OPERADOR, SUPERSEDED)
+    (report,) = run_phases(warehouse, "splice", [{table: splice}], day).steps
+    keep_compact(warehouse, table, of.superseded)
     return report
 
 
-def recall_extracts(warehouse: Warehouse, extracts: DataFrame) -> None:
+def recall_extracts(
+    warehouse: Warehouse, extracts: DataFrame, of: Spliced = LATE_OPERATORS
+) -> None:
     """Put on record the extracts that ordinary loads have applied, so that a late one can follow.
 
     The versions that those loads made count as one arrival. Days already on record are passed over.
     """
     with warehouse.all_or_nothing() as draft:
-        draft.append(EXTRACTS, extracts.where(~F.col(EXTRACT_DAY).isin(_days_on_record(draft))))
-        last_keys, last_key = draft.progress(_ARRIVALS) or [], draft.contents(DIM_OPERADOR).last_key
+        is_known = F.col(EXTRACT_DAY).isin(_days_on_record(draft, of))
+        draft.append(of.extracts, extracts.where(~is_known))
+        last_keys, last_key = draft.progress(of.arrivals) or [], draft.contents(of.table).last_key
         if last_keys[-1:] != [last_key]:
-            draft.publish({}, {_ARRIVALS: [*last_keys, last_key]})
+            draft.publish({}, {of.arrivals: [*last_keys, last_key]})
 
 
-def operator_states(warehouse: Warehouse) -> DataFrame:
+def version_states(warehouse: Warehouse, of: Spliced = LATE_OPERATORS) -> DataFrame:
     """Every state that a version has had, with the arrivals after which the history held it.
 
     Those are ``known_from`` through ``known_to``, counted from 1. ``key_since`` is the arrival that
     first stored the version's key.
     """
-    last_keys = warehouse.progress(_ARRIVALS) or []
-    current = warehouse.read(DIM_OPERADOR).withColumn("known_to", F.lit(len(last_keys)))
-    states = stack([current, warehouse.read(SUPERSEDED)]).where(F.lit(bool(last_keys)))
+    table, last_keys = of.table, warehouse.progress(of.arrivals) or []
+    current = warehouse.read(table).withColumn("known_to", F.lit(len(last_keys)))
+    states = stack([current, warehouse.read(of.superseded)]).where(F.lit(bool(last_keys)))
     first_keys = [UNKNOWN_KEY, *(key + 1 for key in last_keys[:-1])]
     listed = f"array({', '.join(map(str, first_keys))})"
-    before = F.lag("known_to").over(Window.partitionBy(_KEY).orderBy("known_to"))
+    before = F.lag("known_to").over(Window.partitionBy(table.key).orderBy("known_to"))
     known_from = F.coalesce(before + 1, "key_since").alias("known_from")
-    dated = bisect(states, listed, _KEY, len(first_keys), "key_since")
-    return dated.select(*DIM_OPERADOR.columns, known_from, "known_to", "key_since")
+    dated = bisect(states, listed, table.key, len(first_keys), "key_since")
+    return dated.select(*table.columns, known_from, "known_to", "key_since")
 
 
-def history_as_known(warehouse: Warehouse, arrival: int) -> DataFrame:
+def history_as_known(warehouse: Warehouse, arrival: int, of: Spliced = LATE_OPERATORS) -> DataFrame:
     """The dimension as it stood after the given arrival."""
     held = F.lit(arrival).between(F.col("known_from"), F.col("known_to"))
-    return operator_states(warehouse).where(held).select(*DIM_OPERADOR.columns)
+    return version_states(warehouse, of).where(held).select(*of.table.columns)
 
 
-def splice_late_extracts(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def splice_late_extracts(
+    spark: SparkSession, source: Source, target: Target = None, of: Spliced = LATE_OPERATORS
+) -> DataFrame:
     """Splice in the archived extracts with every second one late, and return all states.
 
     The first, third and so on arrive in order; the others follow, newest first.
     """
     sources, warehouse = Sources.open(spark, source), Warehouse.open(spark, target)
-    days = sources.extract_days(OPERATOR.source)
+    days = sources.extract_days(of.dimension.source)
     for day in (*days[::2], *reversed(days[1::2])):
-        extract = OPERATOR.extract(sources.from_extracts({OPERATOR.source: day}))
-        splice_extract(warehouse, extract, day)
-    return operator_states(warehouse)
+        extract = of.dimension.extract(sources.from_extracts({of.dimension.source: day}))
+        splice_extract(warehouse, extract, day, of)
+    return version_states(warehouse, of)
+
 
+def splice_late_tariffs(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """:func:`splice_late_extracts` for tariffs: every price that was believed, and when."""
+    return splice_late_extracts(spark, source, target, LATE_TARIFFS)
 
-def _days_on_record(warehouse: Warehouse) -> list[date]:
+
+def _days_on_record(warehouse: Warehouse, of: Spliced) -> list[date]:
     """In order. A dimension that has been loaded anew starts without extracts or earlier states."""
-    if not warehouse.progress(_ARRIVALS):
-        warehouse.publish({EXTRACTS: NOTHING, SUPERSEDED: NOTHING})
-    return [*map(date_from_key, warehouse.contents(EXTRACTS).shards)]
+    if not warehouse.progress(of.arrivals):
+        warehouse.publish({of.extracts: NOTHING, of.superseded: NOTHING})
+    return [*map(date_from_key, warehouse.contents(of.extracts).shards)]
+
+
+def _seeded_keys(warehouse: Warehouse, of: Spliced) -> int:
+    """The last key of the versions that the first extract made."""
+    noted = warehouse.progress(Note.SEEDED_KEYS.on(of.table))
+    return (warehouse.progress(of.arrivals) or [0])[0] if noted is None else noted
 
 
-def _splice(warehouse: Warehouse, extract: DataFrame, day: date, known: list[date]) -> StepReport:
-    table, last_keys = DIM_OPERADOR, warehouse.progress(_ARRIVALS) or []
-    before, arrived = warehouse.contents(table), warehouse.write(EXTRACTS, extract).contents
-    warehouse.publish({EXTRACTS: warehouse.contents(EXTRACTS) + arrived})
+def _splice(
+    warehouse: Warehouse, of: Spliced, extract: DataFrame, day: date, known: list[date]
+) -> StepReport:
+    table, last_keys = of.table, warehouse.progress(of.arrivals) or []
+    before, arrived = warehouse.contents(table), warehouse.write(of.extracts, extract).contents
+    warehouse.publish({of.extracts: warehouse.contents(of.extracts) + arrived})
     first_day = min([day, *known])
 
     def version() -> int:
         with work_folder(warehouse.spark) as folder:
-            delta = _stage_changes(warehouse, day, first_day, folder)
-            _store(warehouse, delta, len(last_keys))
+            delta = _stage_changes(warehouse, of, day, first_day, folder)
+            _store(warehouse, of, delta, len(last_keys))
         return delta.other_tally.total()
 
     # The extract that seeded the history until now is screened by other rules from here on.
     screened_days = [day, *known[:1]] if day == first_day else [day]
-    set_apart = partial(_set_apart, warehouse, screened_days, first_day)
+    set_apart = partial(_set_apart, warehouse, of, screened_days, first_day)
     superseded, rejected = in_parallel(warehouse.spark, [version, set_apart])
 
     after = warehouse.contents(table)
-    notes = {_ARRIVALS: [*last_keys, after.last_key], Note.BEFORE_RUNS.on(table): None}
+    notes = {of.arrivals: [*last_keys, after.last_key], Note.BEFORE_RUNS.on(table): None}
     if known:
-        seeded = Note.SEEDED_KEYS.on(table)
-        notes[seeded] = warehouse.progress(seeded) or last_keys[0]
+        notes[Note.SEEDED_KEYS.on(table)] = _seeded_keys(warehouse, of)
         notes[Note.LAST_CHANGE.on(table)] = str(max(day, *known))
     warehouse.publish({}, notes)
     added = after.rows - before.rows
     return StepReport(table.name, arrived.rows, rejected, added, superseded, after.rows)
 
 
-def _extracts_of(warehouse: Warehouse, *days: date) -> DataFrame:
-    return warehouse.read(EXTRACTS, shards=[*map(key_from_date, days)])
+def _extracts_of(warehouse: Warehouse, of: Spliced, *days: date) -> DataFrame:
+    return warehouse.read(of.extracts, shards=[*map(key_from_date, days)])
 
 
-def _screened(extracts: DataFrame, first_day: date) -> DataFrame:
-    return OPERATOR.screen(extracts, F.col(EXTRACT_DAY) == F.lit(first_day))
+def _screened(of: Spliced, extracts: DataFrame, first_day: date) -> DataFrame:
+    return of.dimension.screen(extracts, F.col(EXTRACT_DAY) == F.lit(first_day))
 
 
-def _set_apart(warehouse: Warehouse, days: list[date], first_day: date) -> int:
+def _set_apart(warehouse: Warehouse, of: Spliced, days: list[date], first_day: date) -> int:
     """Put the rejected rows of the days on record, in place of any earlier ones, and count them."""
-    table, keys = DIM_OPERADOR.rejects, [*map(key_from_date, days)]
-    screened = _screened(_extracts_of(warehouse, *days), first_day)
+    table, keys = of.table.rejects, [*map(key_from_date, days)]
+    screened = _screened(of, _extracts_of(warehouse, of, *days), first_day)
     new = warehouse.write(table, rejects(slimmed(screened), date_key(EXTRACT_DAY))).contents
     if len(days) > 1:
         # An initial load leaves its rejected rows undated.
@@ -179,71 +228,93 @@ def _set_apart(warehouse: Warehouse, days: list[date], first_day: date) -> int:
     return new.rows
 
 
-def _stage_changes(warehouse: Warehouse, day: date, first_day: date, folder: Folder) -> Numbering:
+def _stage_changes(
+    warehouse: Warehouse, of: Spliced, day: date, first_day: date, folder: Folder
+) -> Numbering:
     """The new versions, with their keys; the others are stored ones whose state changes.
 
     Only members that the extract shows in another state than their version of its day are worked
     out again, and only from that day on: their earlier versions stand for all earlier extracts.
+    With ``own_dates``, a version does not tell whether the source or a successor ended it. So only
+    an open one can vouch for a member, and the others are worked out from all their sightings.
     """
-    history, contents = OPERATOR.history, warehouse.contents(DIM_OPERADOR)
-    later = [shard for shard in warehouse.contents(EXTRACTS).shards if shard >= key_from_date(day)]
-    extracts = warehouse.read(EXTRACTS, shards=later)
-    stored = warehouse.read(DIM_OPERADOR).where(f"{_KEY} <> {UNKNOWN_KEY} AND {_START} <= {_END}")
-    candidates = []
+    table, history = of.table, of.dimension.history
+    key, member, start, end = table.key, history.natural_key, history.start, history.end
+
+    def placed(versions: DataFrame, is_seeded: Column) -> DataFrame:
+        return versions.withColumn(_SINCE, F.when(is_seeded, OPEN_START).otherwise(F.col(start)))
+
+    is_dated = F.lit(of.own_dates) & (F.col(key) <= _seeded_keys(warehouse, of))
+    stored = warehouse.read(table).where(f"{key} <> {UNKNOWN_KEY}")
+    stored = placed(stored.where(is_dated | (F.col(start) <= F.col(end))), is_dated)
+    on_record = map(date_from_key, warehouse.contents(of.extracts).shards)
+    needed = [each for each in on_record if of.own_dates or each >= day]
+    extracts, candidates = _extracts_of(warehouse, of, *needed), []
     if day != first_day:
-        seen = accepted(_screened(_extracts_of(warehouse, day), first_day))
-        holding = stored.where(F.lit(day).between(F.col(_START), F.col(_END)))
-        changed = seen.join(holding, [_MEMBER, *history.tracked], "left_anti")
-        changed, count = materialize_counted(changed.select(*named(member=_MEMBER)), folder)
+        seen = accepted(_screened(of, _extracts_of(warehouse, of, day), first_day))
+        holding = stored.where(F.lit(day).between(F.col(start), F.col(end)))
+        holding = holding.where(history.is_open()) if of.own_dates else holding
+        changed = seen.join(holding, [member, *history.tracked], "left_anti")
+        changed, count = materialize_counted(changed.select(*named(member=member)), folder)
         changed = F.broadcast(changed) if fits_broadcast(warehouse.spark, count) else changed
-        extracts = extracts.join(changed, clean_text("id_operador") == F.col("member"), "left_semi")
-        stored = stored.join(changed, F.col(_MEMBER) == F.col("member"), "left_semi")
-        earlier = stored.where(F.col(_START) < F.lit(day)).drop(_KEY)
-        candidates = [earlier.withColumns({EXTRACT_DAY: F.col(_START), _END: F.lit(OPEN_END)})]
-    candidates.append(accepted(_screened(extracts, first_day)))
-    changes = _with_stored_keys(fold_versions(stack(candidates), history, EXTRACT_DAY), stored)
-    is_new, order = F.isnull(_KEY), [_MEMBER, _START]
+        raw_id = of.extracts.schema[0]
+        listed = clean_text(raw_id.name) if raw_id.dataType == TEXT else F.col(raw_id.name)
+        extracts = extracts.join(changed, listed == F.col("member"), "left_semi")
+        stored = stored.join(changed, F.col(member) == F.col("member"), "left_semi")
+        if not of.own_dates:
+            earlier = stored.where(F.col(start) < F.lit(day)).drop(key)
+            candidates = [earlier.withColumns({EXTRACT_DAY: F.col(start), end: F.lit(OPEN_END)})]
+    candidates.append(accepted(_screened(of, extracts, first_day)))
+    versions = fold_versions(stack(candidates), history, EXTRACT_DAY)
+    versions = placed(versions, F.lit(of.own_dates) & (F.col(EXTRACT_DAY) == F.lit(first_day)))
     return number_rows(
-        changes, _KEY, after=contents.last_key, where=is_new, order_by=order, folder=folder
+        _with_stored_keys(of.dimension, versions, stored),
+        key,
+        after=warehouse.contents(table).last_key,
+        where=F.isnull(key),
+        order_by=[member, start],
+        folder=folder,
     )
 
 
-def _with_stored_keys(versions: DataFrame, stored: DataFrame) -> DataFrame:
+def _with_stored_keys(dimension: Dimension, versions: DataFrame, stored: DataFrame) -> DataFrame:
     """The versions that are not stored as they are, each with its key and ``old`` state, if any."""
-    state, start = F.struct(*_STATE), F.col(_START)
+    key, member, *attributes = types = dimension.table.columns
+    state = F.struct(*(F.col(name).try_cast(types[name]).alias(name) for name in attributes))
     sides = [
-        versions.select(_MEMBER, _START, state.alias("new")),
-        stored.select(_MEMBER, _START, _KEY, state.alias("old")),
+        versions.select(member, _SINCE, state.alias("new")),
+        stored.select(member, _SINCE, key, state.alias("old")),
     ]
-    member, new_start = Window.partitionBy(_MEMBER), F.when(F.isnotnull("new"), start)
-    home = F.coalesce(F.max(new_start).over(member.orderBy(_START)), F.min(new_start).over(member))
-    claims = F.collect_list(F.when(F.isnotnull(_KEY), F.struct(_START, _KEY, "old")))
+    own, new_start = Window.partitionBy(member), F.when(F.isnotnull("new"), F.col(_SINCE))
+    home = F.coalesce(F.max(new_start).over(own.orderBy(_SINCE)), F.min(new_start).over(own))
+    claims = F.collect_list(F.when(F.isnotnull(key), F.struct(_SINCE, key, "old")))
     old = F.col("col.old")
-    emptied = old.withField(_END, old[_START] - 1)
+    emptied = old.withField(dimension.history.end, old[dimension.history.start] - 1)
     return (
         stack(sides)
         .withColumn("home", home)
-        .groupBy(_MEMBER, "home")
+        .groupBy(member, "home")
         .agg(*named(new=F.max("new"), claims=F.sort_array(claims, asc=False)))
-        .select(_MEMBER, "new", F.posexplode_outer("claims"))
+        .select(member, "new", F.posexplode_outer("claims"))
         .withColumn("new", F.coalesce(F.when(F.zeroifnull("pos") == 0, F.col("new")), emptied))
         .where(~old.eqNullSafe(F.col("new")))
-        .select(f"col.{_KEY}", _MEMBER, "new.*", "col.old")
+        .select(f"col.{key}", member, "new.*", "col.old")
     )
 
 
-def _store(warehouse: Warehouse, delta: Numbering, earlier_arrivals: int) -> None:
-    table, is_empty = DIM_OPERADOR, not warehouse.contents(DIM_OPERADOR).rows
+def _store(warehouse: Warehouse, of: Spliced, delta: Numbering, earlier_arrivals: int) -> None:
+    table, history = of.table, of.dimension.history
+    is_empty = not warehouse.contents(table).rows
 
     def keep_superseded() -> None:
-        states = delta.others.select(_KEY, _MEMBER, "old.*")
-        warehouse.append(SUPERSEDED, states.withColumn("known_to", F.lit(earlier_arrivals)))
+        states = delta.others.select(table.key, history.natural_key, "old.*")
+        warehouse.append(of.superseded, states.withColumn("known_to", F.lit(earlier_arrivals)))
 
     def rewrite() -> None:
-        untouched = warehouse.read(table).join(delta.others, _KEY, "left_anti")
+        untouched = warehouse.read(table).join(delta.others, table.key, "left_anti")
         untouched = table.unknown_row(warehouse.spark) if is_empty else untouched
         rows = stack([untouched, delta.others, delta.numbered])
-        warehouse.publish({table: write_checked(warehouse, table, rows, OPERATOR.history).contents})
+        warehouse.publish({table: write_checked(warehouse, table, rows, history).contents})
 
     if delta.other_tally:
         in_parallel(warehouse.spark, [rewrite, keep_superseded])

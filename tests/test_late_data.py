@@ -7,32 +7,35 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from starload.cli import main
 from starload.functions.dates import OPEN_END, OPEN_START
 from starload.operators.digests import Digest, DigestTree, digests
 from starload.operators.lookups import BROADCAST_ROWS
 from starload.operators.membership import possibly_in, repeated, surplus
 from starload.plans.changed_days import digest_table, reload_changed_days
 from starload.plans.deliveries import LANDED_USAGE, delivered_usage, land_delivery
-from starload.plans.dimensions import OPERATOR
+from starload.plans.dimensions import OPERATOR, TARIFF
 from starload.plans.drills import stopping
 from starload.plans.facts import INITIAL_USAGE, LATER_USAGE
 from starload.plans.full_load import full_load
 from starload.plans.incremental import backfill, refresh_dimension
-from starload.plans.model import DIM_OPERADOR, FACT_ROAMING
+from starload.plans.model import DIM_OPERADOR, DIM_TARIFA, FACT_ROAMING
 from starload.plans.runs import LoadError
 from starload.plans.splicing import (
-    SUPERSEDED,
+    LATE_OPERATORS,
+    LATE_TARIFFS,
     history_as_known,
-    operator_states,
     recall_extracts,
     splice_extract,
     splice_late_extracts,
+    splice_late_tariffs,
+    version_states,
 )
 from starload.sources.operational import Sources
 from starload.sources.schemas import LONG, USAGE_TABLES
 from starload.streaming.awaiting import TARIFFED_USAGE, AwaitingTariffs, tariffed_usage
 from starload.streaming.jobs import LandingFolder
-from tests.support import assert_same_table, crosscheck, records, rows_of
+from tests.support import assert_same_table, crosscheck, records, rows_of, write_sources
 from tests.test_operators import table
 from tests.test_streaming import CrashesAfterPublishing, crashing_before_publishing
 
@@ -173,6 +176,52 @@ def test_any_order_of_extracts_gives_the_same_periods(spark, odd_folder, warehou
     assert rows_of(warehouse.read(DIM_OPERADOR.rejects), "reason") == sorted(unfit)
 
 
+def test_late_tariff_extracts_give_the_history_of_timely_ones(spark, odd_folder, warehouse):
+    states = splice_late_tariffs(spark, odd_folder, warehouse)
+    expected = crosscheck(odd_folder, "refresh_dim_tarifa")
+    last = history_as_known(warehouse, 4, LATE_TARIFFS)
+    assert_same_table(last.drop("sk_tarifa"), expected.drop_columns(["sk_tarifa", "version_no"]))
+    owners = rows_of(states, "sk_tarifa", "nk_id_tarifa")
+    assert sorted(set(owners)) == rows_of(last, "sk_tarifa", "nk_id_tarifa") != owners
+
+
+def test_a_late_tariff_extract_respects_the_dates_of_first_versions(spark, warehouse, tmp_path):
+    days = [date(2024, 1, 10), date(2024, 1, 20), date(2024, 1, 30)]
+    eves, past, future = [day - timedelta(1) for day in days], date(2023, 1, 1), date(2024, 6, 1)
+    lives = {
+        1: (past, None, (1, 2, 1)),
+        2: (past, future, (1, 1, 1)),
+        3: (future, None, (1, 2, 2)),
+        4: (days[1], None, (1, 2, 2)),
+    }
+    archive = [
+        (tariff, "GPRS", price, "SDR", start, end, day)
+        for tariff, (start, end, prices) in lives.items()
+        for price, day in zip(prices, days)
+    ]
+    folder = write_sources(tmp_path / "sources", tarifas_cortes=archive)
+    sources = Sources.open(spark, folder)
+    full_load(sources.as_of(days[0]), warehouse, [TARIFF], [])
+    refresh_dimension(sources.as_of(days[2]), warehouse, TARIFF, days[2])
+    command = ["splice", folder, warehouse.root.path, str(days[1]), "--tariffs", "--others-applied"]
+    assert main(command) == 0
+
+    shown = "sk_tarifa", "nk_id_tarifa", "costo_unidad", TARIFF.history.start, TARIFF.history.end
+    assert rows_of(warehouse.reopen().read(DIM_TARIFA), *shown)[1:] == [
+        (1, 1, 1, past, eves[1]),
+        (2, 2, 1, past, future),
+        (3, 3, 1, future, eves[1]),
+        (4, 4, 1, days[1], eves[1]),
+        (5, 2, 1, days[1], OPEN_END),
+        (6, 3, 2, days[1], OPEN_END),
+        (7, 4, 2, days[1], OPEN_END),
+        (8, 1, 2, days[1], eves[2]),
+        (9, 1, 1, days[2], OPEN_END),
+    ]
+    with pytest.raises(LoadError, match="was seeded on"):
+        splice_extract(warehouse, TARIFF.extract(sources), past, LATE_TARIFFS)
+
+
 def test_a_late_extract_follows_ordinary_refreshes(sources_of, warehouse):
     days = [date(2024, 1, 10), date(2024, 1, 20), date(2024, 1, 30)]
     lives = {"A": ("on", "off", "on"), "B": ("on", "off", "off")}
@@ -185,7 +234,7 @@ def test_a_late_extract_follows_ordinary_refreshes(sources_of, warehouse):
         splice_extract(warehouse, late, days[1])
 
     recall_extracts(warehouse, OPERATOR.archive(sources).where(F.col("fecha_corte") != days[1]))
-    with stopping(warehouse, {SUPERSEDED: None}) as rigged:
+    with stopping(warehouse, {LATE_OPERATORS.superseded: None}) as rigged:
         splice_extract(rigged, late, days[1])
     assert rows_of(warehouse.reopen().read(DIM_OPERADOR)) == before
     splice_extract(warehouse, late, days[1])
@@ -193,7 +242,7 @@ def test_a_late_extract_follows_ordinary_refreshes(sources_of, warehouse):
 
     eves = [day - timedelta(1) for day in days]
     shown = "sk_operador", "status", "fecha_inicio_vigencia", "fecha_fin_vigencia", "key_since"
-    assert rows_of(operator_states(warehouse).where("known_from = 2 AND known_to = 2"), *shown) == [
+    assert rows_of(version_states(warehouse).where("known_from = 2 AND known_to = 2"), *shown) == [
         (1, "ON", OPEN_START, eves[1], 1),
         (2, "ON", OPEN_START, eves[1], 1),
         (3, "OFF", days[1], OPEN_END, 1),
