@@ -8,13 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.llm.batches import expand, run_bounds, run_starts, text_chunks
+from starload.llm.batches import expand, run_bounds, run_starts, text_chunks, whole_groups
 from starload.llm.corpus import broadcast_if_small, one_per_id, text_or_empty
 from starload.llm.quotations import confirmed, quotations
 from starload.llm.recompression import window_anchors
 from starload.llm.words import Words, combine, window_hashes
 from starload.operators.lookups import fits_broadcast
-from starload.operators.relational import named
 from starload.operators.skew import frequent_in_sample, skew_sample
 from starload.scratch import materialize, materialize_observed
 
@@ -68,7 +67,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
     anchored = judged(texts.mapInArrow(parse, _STRETCHES), F.col("name").isin([*frequent]))
     anchored = materialize(anchored)
-    suspects, size = _stored(_adjoined(anchored.where("NOT repeat")), "starts")
+    suspects, size = _stored(_per_document(anchored.where("NOT repeat")), "starts")
 
     def for_texts(per_document: DataFrame, ranges: str) -> DataFrame:
         # If the texts must be shuffled, all joins stay in one plan, where they share that shuffle.
@@ -82,7 +81,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     matches = anchored.unionByName(judged(single, F.lit(True))).where("repeat")
     quoted = for_texts(quotations(_passages(matches, window)), "quoted")
     windows = F.col("end") - F.col("start") - (window - 1)
-    repeats = _adjoined(confirmed(texts.join(quoted, "doc_id")).withColumn("size", windows))
+    repeats = _per_document(confirmed(texts.join(quoted, "doc_id")).withColumn("size", windows))
     marked = texts.join(for_texts(repeats, "starts"), "doc_id", "left")
     return marked.mapInArrow(partial(_cut, window=window), _RESULT)
 
@@ -122,22 +121,44 @@ def _judged(stretches: DataFrame, group: Column | None = None) -> DataFrame:
     )
 
 
-def _adjoined(stretches: DataFrame, *alike: str) -> DataFrame:
-    """The ``starts`` and ``ends`` of a document's stretches; adjoining ones merge if ``alike``."""
+def _per_document(stretches: DataFrame) -> DataFrame:
+    """The ``starts`` and ``ends`` of each document's stretches, adjoining ones merged."""
     starts, ends = F.collect_list("start"), F.collect_list(F.col("start") + F.col("size"))
     edges = (
         F.sort_array(F.array_except(starts, ends)).alias("starts"),
         F.sort_array(F.array_except(ends, starts)).alias("ends"),
     )
-    return stretches.groupBy("doc_id", *alike).agg(*edges)
+    return stretches.groupBy("doc_id").agg(*edges)
 
 
 def _passages(matches: DataFrame, window: int) -> DataFrame:
-    """The longest ranges of words whose windows continue each other in one source."""
-    runs = _adjoined(matches, "source", "shift")
-    runs = runs.select("doc_id", "source", "shift", F.inline(F.arrays_zip("starts", "ends")))
-    edges = named(start="starts", end=F.col("ends") + (window - 1))
-    return runs.select("doc_id", *edges, "source", "shift")
+    """The fewest passages, each from one place in one source, that cover all matched words."""
+    alike = ["doc_id", "source", "shift"]
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "doc_id"):
+            ids, sources, shifts, starts, sizes = (column.to_numpy() for column in batch.columns)
+            first = run_starts(ids, sources, shifts, starts + sizes - np.cumsum(sizes))
+            ends = (starts[first] + np.add.reduceat(sizes, first) + window - 1).astype(np.int32)
+            passages = batch.take(first).drop_columns("size").append_column("end", ends)
+            apart = expand(np.diff(run_bounds(ids[first])))[0] << 32
+            yield passages.take(_cover(apart + starts[first], apart + ends))
+
+    by_document = matches.select(*alike, "start", "size").repartition("doc_id")
+    schema = "doc_id long, source long, shift int, start int, end int"
+    return by_document.sortWithinPartitions(*alike, "start").mapInArrow(chosen, schema)
+
+
+def _cover(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The places of the fewest ranges that cover what all of them do."""
+    order = np.lexsort((-ends, starts))
+    order = order[run_starts(np.maximum.accumulate(ends[order]))]
+    furthest = (np.searchsorted(starts[order], ends[order], "right") - 1).tolist()
+    chosen, place = [], 0
+    while place < len(order):
+        chosen.append(place)
+        place = max(furthest[place], place + 1)
+    return order[chosen]
 
 
 def _stored(per_document: DataFrame, ranges: str) -> tuple[DataFrame, int]:
