@@ -3,8 +3,8 @@
 Files are UTF-8 with a header line, whose ending, LF or CRLF, is that of all records. A null is an
 empty field and empty text is ``""``; quotes are doubled, and quoted text may span lines. Spark's
 own reader would give such a file to one task, so it is read as lines, in splits, and the lines of a
-record are joined afterwards. Spark's CSV parser then splits each record. It forgives damaged quoting,
-so the record's form is checked beside it.
+record are joined afterwards. Spark's CSV parser then splits each record. It forgives damaged
+quoting, so the record's form is checked beside it.
 """
 
 import logging

@@ -1,8 +1,8 @@
 """Live totals, alerts and de-duplication of the feeds.
 
-What readers need is kept in warehouse tables, of which a batch writes only the days or balances that
-it touches. The running totals behind the alerts are kept in Spark's state store. Either way sums
-are taken in the input tasks first, so no operator is a hot key.
+What readers need is kept in warehouse tables, of which a batch writes only the days or balances
+that it touches. The running totals behind the alerts are kept in Spark's state store. Either way
+sums are taken in the input tasks first, so no operator is a hot key.
 """
 
 from decimal import Decimal
