@@ -1,4 +1,4 @@
-"""Lookups by time alone, exact to the microsecond: as of an instant, and within a period.
+"""Lookups by time, exact to the microsecond: as of an instant, and within a period.
 
 Both reduce their dimension to a timeline: steps that each hold until the next. The steps are kept
 in sorted arrays, one per bucket of time. A fact finds its bucket by bisection, meets that bucket in
@@ -7,18 +7,22 @@ the work for one grows with the logarithm of the timeline.
 
 Buckets are cut at quantiles of the steps. They are even wherever the steps crowd, need no calendar,
 and each begins with a step, so that none depends on the one before it.
+
+Where each key has a timeline of its own, such as each currency, see :class:`KeyedTimelines`.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.operators.intervals import highest_at_bounds
-from starload.operators.lookups import Lookup, gathered_if_tiny
+from starload.operators.lookups import Lookup, attach, gathered_if_tiny
 from starload.operators.relational import named
+from starload.scratch import materialize
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 _TICK = "INTERVAL 1 MICROSECOND"
@@ -39,11 +43,7 @@ def as_of(
     A null time finds nothing, and a quote without a start is never found. ``size`` is an upper
     bound on the number of quotes; without it they are counted.
     """
-    size = quotes.count() if size is None else size
-    entry = named(_at=F.col(start).cast("timestamp_ntz"), _value=F.struct(*defaults))
-    entries = gathered_if_tiny(quotes, size).select(*entry).where("_at IS NOT NULL")
-    steps = entries.groupBy("_at").agg(F.max("_value").alias("_value"))
-    return _on_timeline(time, steps, _Buckets.of(entries, size), defaults, size)
+    return _on_timeline(time, _Steps.of_quotes(quotes, [], start, defaults, size), defaults)
 
 
 def within_period(
@@ -60,17 +60,65 @@ def within_period(
     can change only at a bound, and a segment tree over all microseconds finds it there: a period
     makes a logarithmic number of rows, however long it is and however many others it meets.
     """
-    size = periods.count() if size is None else size
-    bounds = {"_start": f"{start}::TIMESTAMP_NTZ", "_stop": f"{end}::TIMESTAMP_NTZ + {_TICK}"}
-    forward = gathered_if_tiny(periods, size).where(f"{start} <= {end}")
-    instants = forward.selectExpr(f"explode(array({', '.join(bounds.values())})) AS _at")
-    spans = forward.selectExpr(
-        *(f"{_ticks(instant)} AS {name}" for name, instant in bounds.items()),
-        f"struct({', '.join(defaults)}) AS _value",
-    )
-    winners = highest_at_bounds(spans, [], "_value", bits=64)
-    steps = winners.selectExpr(f"{_EPOCH} + _bound * {_TICK} AS _at", "_value")
-    return _on_timeline(time, steps, _Buckets.of(instants, 2 * size), defaults, 2 * size)
+    return _on_timeline(time, _Steps.of_periods(periods, [], start, end, defaults, size), defaults)
+
+
+class KeyedTimelines:
+    """One timeline for each key, in which a fact is looked up by its key and its instant.
+
+    A key's steps are cut into blocks at the edges of the common buckets, and a directory lists
+    where its blocks begin. Neither grows beyond about the root of all steps, even if one key has
+    them all, and a key has no row for a bucket in which nothing happens to it. A fact bisects its
+    key's directory and then one block, each after an equi-join that splits frequent keys.
+
+    Keys must be narrow, since they may be broadcast. A null key or time finds nothing.
+    """
+
+    def __init__(self, steps: "_Steps", key: str, defaults: Mapping[str, object]):
+        self._buckets, self._size, self._defaults = steps.buckets, steps.size, defaults
+        self._blocks = materialize(steps.blocks([key]).withColumnRenamed(key, "_owner"))
+
+    @classmethod
+    def as_of(
+        cls,
+        quotes: DataFrame,
+        key: str,
+        start: str,
+        defaults: Mapping[str, object],
+        size: int | None = None,
+    ) -> "KeyedTimelines":
+        """The rule of :func:`as_of`, among the quotes of each key."""
+        return cls(_Steps.of_quotes(quotes, [key], start, defaults, size), key, defaults)
+
+    @classmethod
+    def within_period(
+        cls,
+        periods: DataFrame,
+        key: str,
+        start: str,
+        end: str,
+        defaults: Mapping[str, object],
+        size: int | None = None,
+    ) -> "KeyedTimelines":
+        """The rule of :func:`within_period`, among the periods of each key."""
+        return cls(_Steps.of_periods(periods, [key], start, end, defaults, size), key, defaults)
+
+    def attach(self, facts: DataFrame, key: Column, time: str) -> DataFrame:
+        """Add to each fact what its key's timeline holds at its time, or else the defaults."""
+        blocks, instant = self._blocks, f"{time}::TIMESTAMP_NTZ"
+        key = key.cast(blocks.schema["_owner"].dataType)
+        openings = gathered_if_tiny(blocks, self._size).select(
+            *named(_key="_owner", _at=F.col("_starts")[0], _value=F.struct("_bucket"))
+        )
+        most_blocks = len(self._buckets.edges) + 1
+        directories = _in_arrays(openings, ["_key"], most_blocks)
+        block_of = _step_lookup(key, directories, instant, most_blocks, {"_bucket": -1}, self._size)
+
+        address = F.struct(key.alias("_owner"), "_bucket")
+        addressed = blocks.select(F.struct("_owner", "_bucket").alias("_key"), "_starts", "_values")
+        most_steps = self._buckets.most_steps
+        step_of = _step_lookup(address, addressed, instant, most_steps, self._defaults, self._size)
+        return attach(attach(facts, block_of), step_of).drop("_bucket")
 
 
 def bisect(rows: DataFrame, ordered: str, value: str, longest: int, name: str) -> DataFrame:
@@ -118,27 +166,89 @@ class _Buckets(NamedTuple):
         return bisect(rows, edges, time, len(self.edges), name)
 
 
-def _on_timeline(
-    time: str, steps: DataFrame, buckets: _Buckets, defaults: Mapping[str, object], size: int
-) -> Lookup:
-    instant, bucket = f"{time}::TIMESTAMP_NTZ", f"_bucket_of_{next(iter(defaults))}"
+class _Steps(NamedTuple):
+    """At most ``size`` rows with the ``_value`` that holds from ``_at`` on, and their buckets."""
+
+    rows: DataFrame
+    buckets: _Buckets
+    size: int
+
+    @classmethod
+    def of_quotes(
+        cls,
+        quotes: DataFrame,
+        keys: Sequence[str],
+        start: str,
+        columns: Iterable[str],
+        size: int | None,
+    ) -> "_Steps":
+        size = quotes.count() if size is None else size
+        entry = named(_at=F.col(start).cast("timestamp_ntz"), _value=F.struct(*columns))
+        entries = gathered_if_tiny(quotes, size).select(*keys, *entry).where("_at IS NOT NULL")
+        rows = entries.groupBy(*keys, "_at").agg(F.max("_value").alias("_value"))
+        return cls(rows, _Buckets.of(entries, size), size)
+
+    @classmethod
+    def of_periods(
+        cls,
+        periods: DataFrame,
+        keys: Sequence[str],
+        start: str,
+        end: str,
+        columns: Iterable[str],
+        size: int | None,
+    ) -> "_Steps":
+        size = periods.count() if size is None else size
+        bounds = {"_start": f"{start}::TIMESTAMP_NTZ", "_stop": f"{end}::TIMESTAMP_NTZ + {_TICK}"}
+        forward = gathered_if_tiny(periods, size).where(f"{start} <= {end}")
+        instants = forward.selectExpr(f"explode(array({', '.join(bounds.values())})) AS _at")
+        spans = forward.selectExpr(
+            *keys,
+            *(f"{_ticks(instant)} AS {name}" for name, instant in bounds.items()),
+            f"struct({', '.join(columns)}) AS _value",
+        )
+        winners = highest_at_bounds(spans, keys, "_value", bits=64)
+        rows = winners.selectExpr(*keys, f"{_EPOCH} + _bound * {_TICK} AS _at", "_value")
+        return cls(rows, _Buckets.of(instants, 2 * size), 2 * size)
+
+    def blocks(self, keys: Sequence[str]) -> DataFrame:
+        placed = self.buckets.place(self.rows, "_at", "_bucket")
+        return _in_arrays(placed, [*keys, "_bucket"], self.buckets.most_steps)
+
+
+def _in_arrays(steps: DataFrame, keys: Sequence[str], longest: int) -> DataFrame:
+    """Each key's steps as sorted ``_starts`` and their ``_values``."""
     overfull = "raise_error('the dimension has changed since its buckets were cut')"
-    members = (
-        buckets.place(steps, "_at", "_key")
-        .groupBy("_key")
+    return (
+        steps.groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(struct(_at, _value))) AS _steps"))
         .selectExpr(
-            "_key",
-            f"if(size(_steps) <= {buckets.most_steps}, _steps._at, {overfull}) AS _starts",
+            *keys,
+            f"if(size(_steps) <= {longest}, _steps._at, {overfull}) AS _starts",
             "_steps._value AS _values",
         )
     )
 
-    def locate(facts: DataFrame) -> DataFrame:
-        return buckets.place(facts, instant, bucket)
+
+def _step_lookup(
+    key: Column,
+    arrays: DataFrame,
+    instant: str,
+    longest: int,
+    defaults: Mapping[str, object],
+    size: int,
+) -> Lookup:
+    """The last step up to the instant, in the arrays of the fact's key."""
 
     def resolve(joined: DataFrame) -> DataFrame:
-        placed = bisect(joined, "_starts", instant, buckets.most_steps, "_step")
+        placed = bisect(joined, "_starts", instant, longest, "_step")
         return placed.selectExpr("*", *(f"get(_values, _step - 1).{n} AS {n}" for n in defaults))
 
-    return Lookup(F.col(bucket), members, defaults, size, locate=locate, resolve=resolve)
+    return Lookup(key, arrays, defaults, size, resolve=resolve)
+
+
+def _on_timeline(time: str, steps: _Steps, defaults: Mapping[str, object]) -> Lookup:
+    instant, bucket = f"{time}::TIMESTAMP_NTZ", f"_bucket_of_{next(iter(defaults))}"
+    buckets, members = steps.buckets, steps.blocks([]).withColumnRenamed("_bucket", "_key")
+    lookup = _step_lookup(F.col(bucket), members, instant, buckets.most_steps, defaults, steps.size)
+    return replace(lookup, locate=lambda facts: buckets.place(facts, instant, bucket))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import OPEN_END, midnight
 from starload.functions.numbers import MONEY
-from starload.operators.lookups import attach
+from starload.operators.lookups import attach, by_key
 from starload.operators.relational import named
-from starload.operators.timelines import as_of, within_period
-from starload.plans.dimensions import RATE
+from starload.operators.timelines import KeyedTimelines, as_of, within_period
+from starload.plans.dimensions import RATE, TARIFF
 from starload.plans.facts import SDR_TO_USD
 from starload.plans.model import UNKNOWN_KEY
 from starload.plans.screening import SOURCE_ROW, is_accepted
@@ -16,12 +16,13 @@ from starload.scratch import materialize_counted
 from starload.sources.operational import USAGE_TIME, Source, Sources
 
 
-def dollar_quotes(sources: Sources) -> DataFrame:
-    """The SDR-to-USD rates that a load accepts, but with their bounds not cut to whole days."""
+def exact_quotes(sources: Sources, pairs: str) -> DataFrame:
+    """The rates that a load accepts of the ``pairs``, but with bounds not cut to whole days."""
     source_row, factor_type = F.col(SOURCE_ROW), RATE.table.columns["factor_cambio"]
-    members = RATE.screen_seed(RATE.extract(sources)).where(is_accepted()).where(SDR_TO_USD)
+    members = RATE.screen_seed(RATE.extract(sources)).where(is_accepted()).where(pairs)
     return members.select(
         "nk_id_tasa",
+        "moneda_destino",
         *named(
             factor_cambio=F.col("factor_cambio").try_cast(factor_type),
             fecha_desde=source_row["fecha_desde"],
@@ -61,7 +62,7 @@ def revalue_usage_intraday(spark: SparkSession, source: Source) -> DataFrame:
     """
     sources = Sources.open(spark, source)
     revalued = F.round(F.col("monto_sdr") * F.col("factor_cambio"), 4)
-    return with_instant_rates(sources.usage(), dollar_quotes(sources)).select(
+    return with_instant_rates(sources.usage(), exact_quotes(sources, SDR_TO_USD)).select(
         "service",
         "id_operador",
         USAGE_TIME,
@@ -72,3 +73,51 @@ def revalue_usage_intraday(spark: SparkSession, source: Source) -> DataFrame:
         revalued.cast(MONEY).alias("revalued_usd"),
         (revalued - F.col("monto_local_usd")).cast(MONEY).alias("difference_usd"),
     )
+
+
+def with_currency_rates(usage: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add the quote that converts each record into its own ``moneda``, and its ``rate_rule``.
+
+    The rule is ``in_force`` for the highest id whose period holds the record's time, or else
+    ``last_quote`` for the one that began last before it, or else ``no_rate``. The quote is given as
+    ``nk_id_tasa``, ``factor_cambio`` and ``fecha_desde``, which are null without one.
+    """
+    quotes, size = materialize_counted(quotes)
+    quote, key = F.struct("nk_id_tasa", "factor_cambio", "fecha_desde"), "moneda_destino"
+    rules, period = ("in_force", "last_quote"), ("fecha_desde", "fecha_hasta")
+    offered = quotes.withColumns(dict.fromkeys(rules, quote))
+    for timelines in (
+        KeyedTimelines.within_period(offered, key, *period, {"in_force": None}, size),
+        KeyedTimelines.as_of(offered, key, "fecha_desde", {"last_quote": None}, size),
+    ):
+        usage = timelines.attach(usage, F.col("moneda"), USAGE_TIME)
+    rule = F.coalesce(*(F.when(F.isnotnull(name), name) for name in rules), F.lit("no_rate"))
+    chosen = usage.withColumns({"rate_rule": rule, "quote": F.coalesce(*rules)})
+    return chosen.select("*", "quote.*").drop("quote", *rules)
+
+
+def convert_usage_intraday(spark: SparkSession, source: Source) -> DataFrame:
+    """Every usage record in the currency of its tariff, at that currency's rate of its instant.
+
+    ``rate_rule`` says how the rate was found, as in :func:`with_currency_rates`, and ``quoted_at``
+    how old it is. A charge in SDR stays as it is (``same_currency``); a record whose tariff a load
+    would not find has no currency and no amount (``no_tariff``).
+    """
+    sources = Sources.open(spark, source)
+    tariffs, size = materialize_counted(TARIFF.members(sources).select("nk_id_tarifa", "moneda"))
+    currency = by_key(F.col("id_tarifa_aplicada"), tariffs, "nk_id_tarifa", {"moneda": None}, size)
+    quotes = exact_quotes(sources, "moneda_origen = 'SDR' AND moneda_destino <> 'SDR'")
+    charge, in_sdr = F.col("monto_sdr"), F.col("moneda") == "SDR"
+    rule = F.when(in_sdr, "same_currency").when(F.isnull("moneda"), "no_tariff")
+    converted = F.when(in_sdr, charge).otherwise(F.round(charge * F.col("factor_cambio"), 4))
+    return with_currency_rates(attach(sources.usage(), currency), quotes).select(
+        "service",
+        "id_operador",
+        USAGE_TIME,
+        "monto_sdr",
+        "moneda",
+        rule.otherwise(F.col("rate_rule")).alias("rate_rule"),
+        "nk_id_tasa",
+        "factor_cambio",
+        *named(quoted_at="fecha_desde", converted_amount=converted.cast(MONEY)),
+    )

@@ -51,6 +51,7 @@ SKEW_AWARE = [
     load_audits.overcount_by_natural_keys,
     load_audits.rate_rule_comparison,
     monitors.stream_high_usage_alerts,
+    revaluation.convert_usage_intraday,
     revaluation.revalue_usage_intraday,
     traffic.operator_busy_hour,
     traffic.peak_concurrent_calls,

@@ -10,12 +10,14 @@ from starload.functions.dates import OPEN_END
 from starload.operators.history import History
 from starload.operators.intervals import tiles
 from starload.operators.lookups import BROADCAST_ROWS, attach, by_version
-from starload.operators.timelines import as_of, within_period
+from starload.operators.skew import SAMPLE_FRACTION
+from starload.operators.timelines import KeyedTimelines, as_of, within_period
 from starload.plans.adoption import adopt
 from starload.plans.facts import LATER_USAGE
 from starload.plans.full_load import full_load
 from starload.plans.incremental import append_facts
 from starload.plans.model import DIM_TARIFA, DIM_TASA_CAMBIO, FACT_ROAMING, STAR
+from starload.reports.revaluation import convert_usage_intraday
 from starload.sources.operational import ParquetFolder, Sources
 from starload.sources.schemas import DATE, LONG, TEXT, TIME
 from tests.support import assert_rows, rows_of, write_sources
@@ -61,6 +63,72 @@ def test_lookups_equal_brute_force_at_any_microsecond(spark, settings, broadcast
     assert_rows(rows_of(found), [*expected, (None, -1, -1)])
 
 
+@pytest.mark.parametrize(("broadcast_rows", "count"), [(0, 400), (10_000, 400), (10_000, 0)])
+def test_each_key_has_its_own_timeline(spark, settings, broadcast_rows, count):
+    settings(BROADCAST_ROWS, broadcast_rows)
+    settings(SAMPLE_FRACTION, 1.0)
+    random, owners = Random(3), [*["hot"] * 30, *map(str, range(40)), "", None]
+    anchors = [datetime(2024, 3, 10, 0, 30)] * 8 + [datetime(2, 1, 1), datetime(2999, 12, 31)]
+
+    def instant() -> datetime:
+        return random.choice(anchors) + random.randint(-20, 20) * random.choice([1, 3**21]) * TICK
+
+    quotes = [(n, n, random.choice(owners), instant(), instant()) for n in range(count)]
+    facts = [(of, at + n * TICK) for _, _, of, *ends in quotes for at in ends for n in (-1, 0, 1)]
+    facts += [(owner, time) for owner in (*owners, "unlisted") for time in (instant(), None)]
+    rates = table(spark, quotes, latest=LONG, holding=LONG, owner=TEXT, start=TIME, end=TIME)
+    found = table(spark, facts, owner=TEXT, time=TIME)
+    for timelines in (
+        KeyedTimelines.as_of(rates, "owner", "start", {"latest": -1}),
+        KeyedTimelines.within_period(rates, "owner", "start", "end", {"holding": -1}),
+    ):
+        found = timelines.attach(found, F.col("owner"), "time")
+
+    def brute_force(owner: str | None, time: datetime | None) -> tuple[int, int]:
+        begun = [q for q in quotes if time and owner is not None and q[2] == owner and q[3] <= time]
+        latest = max(((start, n) for n, _, _, start, _ in begun), default=(0, -1))[1]
+        return latest, max((n for n, *_, end in begun if time <= end), default=-1)
+
+    assert_rows(rows_of(found), [(*fact, *brute_force(*fact)) for fact in facts])
+
+
+def test_a_key_with_a_third_of_all_quotes_is_searched_without_moving_facts(spark, plan_of):
+    start = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 SECOND AS start"
+    rates = spark.range(30_000).selectExpr("id AS latest", "if(id % 3 = 0, -1, id) AS owner", start)
+    timelines = KeyedTimelines.as_of(rates, "owner", "start", {"latest": -1}, 30_000)
+    facts = rates.selectExpr("latest AS id", "owner", "start + INTERVAL 2 SECONDS AS time")
+    found = timelines.attach(facts, F.col("owner"), "time")
+    assert found.where("id = latest").count() == 30_000
+    facts_side = plan_of(found).partition("Range (")[0]
+    assert facts_side.count("BroadcastHashJoin") == 2
+    assert "Sort" not in facts_side and "Exchange" not in facts_side
+
+
+def test_a_charge_takes_the_rate_of_its_own_currency_and_instant(spark, sources_of):
+    currencies = enumerate(["eur", "USD", "SDR", "XXX"], start=1)
+    records = [(1, "11:59:59.999999"), (1, "12:00"), (1, "13:00:00.000001"), (2, "15:00")]
+    records += [(3, "12:00"), (4, "12:00"), (5, "12:00")]
+    sources = sources_of(
+        tarifas=[(n, "gprs", "1", currency, "2024-01-01") for n, currency in currencies],
+        tasa_de_cambio=[
+            (1, "SDR", "EUR", "2", "2024-01-01"),
+            (2, "SDR", "EUR", "3", "2024-01-15 12:00", "2024-01-15 13:00"),
+            (3, "SDR", "USD", "5", "2024-01-15 09:00", "2024-01-15 10:00"),
+        ],
+        byte_camel_sv=[(str(n), t, f"2024-01-15 {at}", "10") for n, (t, at) in enumerate(records)],
+    )
+    found = convert_usage_intraday(spark, sources)
+    assert [row[1:] for row in rows_of(found, "id_operador", "rate_rule", "converted_amount")] == [
+        ("in_force", 20),
+        ("in_force", 30),
+        ("in_force", 20),
+        ("last_quote", 50),
+        ("same_currency", 10),
+        ("no_rate", None),
+        ("no_tariff", None),
+    ]
+
+
 def test_a_span_is_tiled_exactly_by_at_most_two_blocks_of_a_size(spark):
     edges = [-(2**62), -77, -64, -1, 0, 1, 5, 64, 1000, 2**55 + 3]
     spans = [(low, high, low, high) for low in edges for high in edges]
