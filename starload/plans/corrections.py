@@ -72,13 +72,13 @@ PROPOSALS: dict[str, Proposal] = {
 
 def with_new_values(table: Table, facts: DataFrame, only: Column | None = None) -> DataFrame:
     """The facts with their proposals applied. A carried id goes once it has found its member."""
-    changes = {}
-    for name in (name for name in table.columns if f"new_{name}" in facts.columns):
+    changes, names = {}, [*table.columns, *table.carried]
+    for name in (name for name in names if f"new_{name}" in facts.columns):
         new = F.col(f"new_{name}") if only is None else F.when(only, F.col(f"new_{name}"))
         changes[name] = F.coalesce(new, name)
-        if (carried := name.replace("sk_", "id_")) in table.carried:
+        if name in table.columns and (carried := name.replace("sk_", "id_")) in table.carried:
             changes[carried] = F.when(new.isNull(), F.col(carried))
-    return facts.withColumns(changes).drop(*(f"new_{name}" for name in table.columns))
+    return facts.withColumns(changes).drop(*(f"new_{name}" for name in names))
 
 
 def note_correction(warehouse: Warehouse, table: Table, name: str) -> None:

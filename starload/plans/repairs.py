@@ -8,7 +8,7 @@ applies the correction again.
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.constraints import ConstraintError
@@ -87,11 +87,17 @@ def repair_usage_keys(warehouse: Warehouse) -> DataFrame:
 def beyond_repair(warehouse: Warehouse) -> DataFrame:
     """The usage facts with an unknown operator or tariff whose source id is not on record.
 
-    Either it was null, or the fact was adopted or migrated. Only a reload can key those anew.
+    Either it was null, or the fact was adopted or migrated. While the sources still hold those,
+    :func:`~starload.plans.recovery.recover_source_ids` finds their ids again.
     """
     table = FACT_ROAMING
-    lost = ((F.col(key) == UNKNOWN_KEY) & F.isnull(of) for key, of in zip(_FLAGS, table.carried))
-    return warehouse.read(table, for_upkeep=True).where(F.greatest(*lost)).select(*table.columns)
+    return warehouse.read(table, for_upkeep=True).where(lacks_source_id()).select(*table.columns)
+
+
+def lacks_source_id() -> Column:
+    """Whether a usage fact that was read for upkeep is :func:`beyond_repair`."""
+    pairs = zip(_FLAGS, FACT_ROAMING.carried)
+    return F.greatest(*((F.col(key) == UNKNOWN_KEY) & F.isnull(of) for key, of in pairs))
 
 
 def store_edited_history(warehouse: Warehouse, dimension: Dimension, versions: DataFrame) -> None:
@@ -139,6 +145,11 @@ def repair_unknown_keys(spark: SparkSession, source: Source, target: Target = No
     """Load usage against the first extracts, apply the later ones, and return what is repaired."""
     warehouse = Warehouse.open(spark, target)
     load_from_archives(Sources.open(spark, source), warehouse, DIMENSIONS, [INITIAL_USAGE])
+    return repair_and_describe(warehouse)
+
+
+def repair_and_describe(warehouse: Warehouse) -> DataFrame:
+    """:func:`repair_usage_keys`, with each repaired fact's members by their ids and versions."""
     facts = repair_usage_keys(warehouse)
     repaired = with_natural_keys(warehouse, FACT_ROAMING, facts, versions=True)
     members = "nk_id_operador", "operator_version", "nk_id_tarifa", "tariff_version"
