@@ -180,12 +180,32 @@ def _stored_rates(warehouse: Warehouse, read: Callable = Warehouse.read) -> tupl
     return read(warehouse, table), table.key, warehouse.contents(table).rows
 
 
+def _stored_rate_in_force(warehouse: Warehouse) -> Lookup:
+    """Of overlapping rates, the one from the latest extract, and of those the highest id.
+
+    The keys have that order, unless an extract was spliced in late: its versions have the highest
+    keys, yet must yield to those of later extracts.
+    """
+    table, (rates, key, size) = DIM_TASA_CAMBIO, _stored_rates(warehouse)
+    if len(warehouse.progress(Note.ARRIVALS.on(table)) or []) < 2:
+        return dollar_rate_in_force(rates, key, size)
+    is_later = F.col(key) > warehouse.progress(Note.SEEDED_KEYS.on(table))
+    turn = F.when(is_later, F.struct("fecha_desde", table.natural_key)).alias("turn")
+    periods = rates.where(SDR_TO_USD).withColumn("_rate", F.struct(turn, key))
+    found = within_period(USAGE_TIME, periods, "fecha_desde", "fecha_hasta", {"_rate": None}, size)
+
+    def resolve(joined: DataFrame) -> DataFrame:
+        return found.resolve(joined).withColumn(key, F.col("_rate")[key])
+
+    return replace(found, defaults=table.unknown(key), resolve=resolve)
+
+
 def _versions_in_force(warehouse: Warehouse) -> list[Lookup]:
     """Each lookup inspects its dimension first, so they are prepared side by side."""
     steps = [
         partial(version_lookup, warehouse, OPERATOR, "id_operador", USAGE_TIME),
         partial(version_lookup, warehouse, TARIFF, "id_tarifa", USAGE_TIME),
-        lambda: dollar_rate_in_force(*_stored_rates(warehouse)),
+        partial(_stored_rate_in_force, warehouse),
     ]
     return in_parallel(warehouse.spark, steps)
 

@@ -25,7 +25,7 @@ from starload.operators.lookups import fits_broadcast
 from starload.operators.relational import named, stack
 from starload.operators.timelines import bisect
 from starload.plans.compaction import keep_compact
-from starload.plans.dimensions import OPERATOR, TARIFF, Dimension
+from starload.plans.dimensions import OPERATOR, RATE, TARIFF, Dimension
 from starload.plans.loading import NOTHING, write_checked
 from starload.plans.model import UNKNOWN_KEY
 from starload.plans.notes import Note
@@ -44,20 +44,24 @@ class Spliced(NamedTuple):
 
     If it has ``own_dates``, its first extract seeds versions with the validity that the source
     states, which may begin or end on any day; otherwise they are valid from the start of time.
+    If its members are ``rivals``, whether an extract offers one depends on the others in it.
     """
 
     dimension: Dimension
     extracts: Table
     superseded: Table
     own_dates: bool
+    rivals: bool
 
     @classmethod
-    def of(cls, dimension: Dimension, extracts_name: str, own_dates: bool) -> "Spliced":
+    def of(
+        cls, dimension: Dimension, extracts_name: str, own_dates: bool, rivals: bool = False
+    ) -> "Spliced":
         table, by_day = dimension.table, partial(date_key, EXTRACT_DAY)
         raw = {field.name: field.dataType for name in dimension.reads for field in SCHEMAS[name]}
         extracts = Table(extracts_name, {**raw, EXTRACT_DAY: DATE}, sharded_by=by_day)
         superseded = Table(f"{table.name}_superseded", {**table.columns, "known_to": INT})
-        return cls(dimension, extracts, superseded, own_dates)
+        return cls(dimension, extracts, superseded, own_dates, rivals)
 
     @property
     def table(self) -> Table:
@@ -70,6 +74,7 @@ class Spliced(NamedTuple):
 
 LATE_OPERATORS = Spliced.of(OPERATOR, "operator_extracts", own_dates=False)
 LATE_TARIFFS = Spliced.of(TARIFF, "tariff_extracts", own_dates=True)
+LATE_RATES = Spliced.of(RATE, "rate_extracts", own_dates=True, rivals=True)
 
 # A version's place in its member's history: the start of time if seeded, or else its own start.
 _SINCE = "since"
@@ -84,7 +89,7 @@ def splice_extract(
     keep their member; further versions get new keys. An operator extract older than all others
     becomes the one that seeds the history. A key whose start is then before its member's first
     version goes to that version, or if it is taken or there is none, stays on a version that holds
-    no day. Such a tariff extract would date every first version anew, and is refused.
+    no day. Such a tariff or rate extract would date every first version anew, and is refused.
 
     All changes of an arrival are published together. An extract of a known day changes nothing.
     """
@@ -165,6 +170,14 @@ def splice_late_tariffs(spark: SparkSession, source: Source, target: Target = No
     return splice_late_extracts(spark, source, target, LATE_TARIFFS)
 
 
+def splice_late_rates(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """:func:`splice_late_extracts` for exchange rates: every factor that was believed, and when.
+
+    As in a refresh, an extract after the first offers only the newest rate of each currency pair.
+    """
+    return splice_late_extracts(spark, source, target, LATE_RATES)
+
+
 def _days_on_record(warehouse: Warehouse, of: Spliced) -> list[date]:
     """In order. A dimension that has been loaded anew starts without extracts or earlier states."""
     if not warehouse.progress(of.arrivals):
@@ -249,7 +262,7 @@ def _stage_changes(
     stored = placed(stored.where(is_dated | (F.col(start) <= F.col(end))), is_dated)
     on_record = map(date_from_key, warehouse.contents(of.extracts).shards)
     needed = [each for each in on_record if of.own_dates or each >= day]
-    extracts, candidates = _extracts_of(warehouse, of, *needed), []
+    extracts, candidates, changed = _extracts_of(warehouse, of, *needed), [], None
     if day != first_day:
         seen = accepted(_screened(of, _extracts_of(warehouse, of, day), first_day))
         holding = stored.where(F.lit(day).between(F.col(start), F.col(end)))
@@ -257,14 +270,11 @@ def _stage_changes(
         changed = seen.join(holding, [member, *history.tracked], "left_anti")
         changed, count = materialize_counted(changed.select(*named(member=member)), folder)
         changed = F.broadcast(changed) if fits_broadcast(warehouse.spark, count) else changed
-        raw_id = of.extracts.schema[0]
-        listed = clean_text(raw_id.name) if raw_id.dataType == TEXT else F.col(raw_id.name)
-        extracts = extracts.join(changed, listed == F.col("member"), "left_semi")
         stored = stored.join(changed, F.col(member) == F.col("member"), "left_semi")
         if not of.own_dates:
             earlier = stored.where(F.col(start) < F.lit(day)).drop(key)
             candidates = [earlier.withColumns({EXTRACT_DAY: F.col(start), end: F.lit(OPEN_END)})]
-    candidates.append(accepted(_screened(of, extracts, first_day)))
+    candidates.append(_sightings(of, extracts, first_day, changed))
     versions = fold_versions(stack(candidates), history, EXTRACT_DAY)
     versions = placed(versions, F.lit(of.own_dates) & (F.col(EXTRACT_DAY) == F.lit(first_day)))
     return number_rows(
@@ -277,6 +287,22 @@ def _stage_changes(
     )
 
 
+def _sightings(
+    of: Spliced, extracts: DataFrame, first_day: date, members: DataFrame | None
+) -> DataFrame:
+    """What the extracts offer of the members, or of all. Only rivals are all screened for that."""
+
+    def narrowed(rows: DataFrame, listed: Column) -> DataFrame:
+        return rows if members is None else rows.join(members, listed == F.col("member"), "semi")
+
+    if of.rivals:
+        offered = accepted(_screened(of, extracts, first_day))
+        return narrowed(offered, F.col(of.table.natural_key))
+    raw_id = of.extracts.schema[0]
+    listed = clean_text(raw_id.name) if raw_id.dataType == TEXT else F.col(raw_id.name)
+    return accepted(_screened(of, narrowed(extracts, listed), first_day))
+
+
 def _with_stored_keys(dimension: Dimension, versions: DataFrame, stored: DataFrame) -> DataFrame:
     """The versions that are not stored as they are, each with its key and ``old`` state, if any."""
     key, member, *attributes = types = dimension.table.columns
@@ -288,8 +314,8 @@ def _with_stored_keys(dimension: Dimension, versions: DataFrame, stored: DataFra
     own, new_start = Window.partitionBy(member), F.when(F.isnotnull("new"), F.col(_SINCE))
     home = F.coalesce(F.max(new_start).over(own.orderBy(_SINCE)), F.min(new_start).over(own))
     claims = F.collect_list(F.when(F.isnotnull(key), F.struct(_SINCE, key, "old")))
-    old = F.col("col.old")
-    emptied = old.withField(dimension.history.end, old[dimension.history.start] - 1)
+    old, end = F.col("col.old"), dimension.history.end
+    emptied = old.withField(end, F.date_sub(old[dimension.history.start], 1).cast(types[end]))
     return (
         stack(sides)
         .withColumn("home", home)
