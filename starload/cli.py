@@ -32,16 +32,23 @@ from starload.plans.incremental import backfill, refresh
 from starload.plans.loading import describe_tables, high_water_mark
 from starload.plans.model import FACTS, STAR
 from starload.plans.publication import DEFAULT_NAMESPACE, Publication
+from starload.plans.recovery import recover_source_ids
 from starload.plans.repairs import rekey_facts, repair_usage_keys, store_edited_history
 from starload.plans.retention import archive_usage, live_and_archived
 from starload.plans.rollback import roll_back
 from starload.plans.runs import LoadError, run_log
-from starload.plans.splicing import LATE_OPERATORS, LATE_TARIFFS, recall_extracts, splice_extract
+from starload.plans.splicing import (
+    LATE_OPERATORS,
+    LATE_RATES,
+    LATE_TARIFFS,
+    recall_extracts,
+    splice_extract,
+)
 from starload.plans.star import StarSource, StoredStar
 from starload.quality import charge_audits, checks, identities, load_audits, profiles
 from starload.quality.reconciliation import reconcile_usage
 from starload.reports import activity, billing, matching, prices, rates, revenue, traffic
-from starload.reports.revaluation import revalue_usage_intraday
+from starload.reports.revaluation import convert_usage_intraday, revalue_usage_intraday
 from starload.scratch import work_folder
 from starload.session import get_session
 from starload.sources.database import Database
@@ -75,6 +82,7 @@ REPORTS = {
         checks.check_column_rules,
         checks.check_foreign_keys,
         checks.check_primary_keys,
+        convert_usage_intraday,
         failures.tap_failure_model,
         forecast.operator_traffic_forecast,
         identities.operator_identity_groups,
@@ -223,7 +231,10 @@ def _extend_calendar(spark: SparkSession, args: argparse.Namespace) -> None:
 def _splice(spark: SparkSession, args: argparse.Namespace) -> None:
     """Splice the archived extract of a day into its history, however late it comes."""
     sources, warehouse = _sources(spark, args.source), Warehouse(spark, args.warehouse)
+    if args.tariffs and args.exchange_rates:
+        raise LoadError("one extract is spliced at a time: of tariffs or of exchange rates")
     spliced = LATE_TARIFFS if args.tariffs else LATE_OPERATORS
+    spliced = LATE_RATES if args.exchange_rates else spliced
     dimension = spliced.dimension
     if args.day not in sources.extract_days(dimension.source):
         raise SourceError(f"the archive has no {dimension.source} of {args.day}")
@@ -304,7 +315,10 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give stored usage the operators and tariffs that have arrived since it was loaded."""
-    repaired = repair_usage_keys(Warehouse(spark, args.warehouse))
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.ids_from:
+        recover_source_ids(_sources(spark, args.ids_from), warehouse)
+    repaired = repair_usage_keys(warehouse)
     _show(repaired.groupBy("operator_repaired", "tariff_repaired").count())
 
 
@@ -412,7 +426,9 @@ _ARGUMENTS = {
     "--output": {"help": "a new folder for the result as Parquet; default: show its first rows"},
     "--calendar": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")},
     "--tariffs": {"action": "store_true", "help": "the extract is of tariffs, not operators"},
+    "--exchange-rates": {"action": "store_true", "help": "the extract is of exchange rates"},
     "--others-applied": {"action": "store_true", "help": "loads have applied the other extracts"},
+    "--ids-from": {"help": "a source in which to find the ids that adopted facts lack"},
     "--edited": {"help": "a folder or JDBC URL with an edited copy of the dimension"},
     "--namespace": {"default": DEFAULT_NAMESPACE},
     "--changes": {"action": "store_true", "help": "write only what the published tables lack"},
@@ -427,7 +443,10 @@ _COMMANDS = {
     "reload": (_reload, ["source", "warehouse"]),
     "roll-back": (_roll_back, ["warehouse", "day"]),
     "extend-calendar": (_extend_calendar, ["warehouse", "first_day", "last_day"]),
-    "splice": (_splice, ["source", "warehouse", "day", "--tariffs", "--others-applied"]),
+    "splice": (
+        _splice,
+        ["source", "warehouse", "day", "--tariffs", "--exchange-rates", "--others-applied"],
+    ),
     "rekey": (_rekey, ["warehouse", "dimension", "--edited"]),
     "land": (_land, ["source", "warehouse", "--run-date"]),
     "merge-files": (_merge_files, ["source", "warehouse", "number"]),
@@ -443,7 +462,7 @@ _COMMANDS = {
     "flatten": (_flatten, ["warehouse", "months"]),
     "archive": (_archive, ["warehouse", "month"]),
     "adopt": (_adopt, ["source", "warehouse", "--legacy"]),
-    "repair": (_repair, ["warehouse"]),
+    "repair": (_repair, ["warehouse", "--ids-from"]),
     "reconcile": (_reconcile, ["source", "warehouse", "--output"]),
     "legacy-load": (_legacy_load, ["source", "warehouse", "--run-date"]),
     "migrate": (_migrate, ["warehouse", "--rates", "--cut-over"]),

@@ -14,20 +14,22 @@ from starload.operators.lookups import BROADCAST_ROWS
 from starload.operators.membership import possibly_in, repeated, surplus
 from starload.plans.changed_days import digest_table, reload_changed_days
 from starload.plans.deliveries import LANDED_USAGE, delivered_usage, land_delivery
-from starload.plans.dimensions import OPERATOR, TARIFF
+from starload.plans.dimensions import OPERATOR, RATE, TARIFF
 from starload.plans.drills import stopping
 from starload.plans.facts import INITIAL_USAGE, LATER_USAGE
 from starload.plans.full_load import full_load
-from starload.plans.incremental import backfill, refresh_dimension
+from starload.plans.incremental import append_facts, backfill, refresh_dimension
 from starload.plans.model import DIM_OPERADOR, DIM_TARIFA, FACT_ROAMING
 from starload.plans.runs import LoadError
 from starload.plans.splicing import (
     LATE_OPERATORS,
+    LATE_RATES,
     LATE_TARIFFS,
     history_as_known,
     recall_extracts,
     splice_extract,
     splice_late_extracts,
+    splice_late_rates,
     splice_late_tariffs,
     version_states,
 )
@@ -222,6 +224,40 @@ def test_a_late_tariff_extract_respects_the_dates_of_first_versions(spark, wareh
         splice_extract(warehouse, TARIFF.extract(sources), past, LATE_TARIFFS)
 
 
+def test_late_rate_extracts_give_the_history_of_timely_ones(spark, odd_folder, warehouse):
+    states = splice_late_rates(spark, odd_folder, warehouse)
+    expected = crosscheck(odd_folder, "refresh_dim_tasa_cambio")
+    last = history_as_known(warehouse, 4, LATE_RATES)
+    assert_same_table(last.drop("sk_tasa"), expected.drop_columns(["sk_tasa", "version_no"]))
+    owners = rows_of(states, "sk_tasa", "nk_id_tasa")
+    assert sorted(set(owners)) == rows_of(last, "sk_tasa", "nk_id_tasa")
+
+
+def test_a_rate_is_spliced_only_from_extracts_where_it_was_the_newest(spark, warehouse, tmp_path):
+    days = [date(2024, 1, 10), date(2024, 1, 20), date(2024, 1, 30)]
+    archive = [(1, "SDR", "USD", n, "2024-01-01", None, day) for n, day in enumerate(days, 1)]
+    archive.append((2, "SDR", "USD", 7, "2024-01-25", None, days[2]))
+    folder = write_sources(tmp_path / "sources", tasa_de_cambio_cortes=archive)
+    sources = Sources.open(spark, folder)
+    full_load(sources.as_of(days[0]), warehouse, facts=[INITIAL_USAGE])
+    refresh_dimension(sources.as_of(days[2]), warehouse, RATE, days[2])
+    command = ["splice", folder, warehouse.root.path, str(days[1])]
+    assert main([*command, "--exchange-rates", "--tariffs"]) == 1
+    assert main([*command, "--exchange-rates", "--others-applied"]) == 0
+
+    shown = "sk_tasa", "nk_id_tasa", "factor_cambio", "date(fecha_desde)", "date(fecha_hasta)"
+    assert rows_of(warehouse.reopen().read(RATE.table).selectExpr(*shown))[1:] == [
+        (1, 1, 1, date(2024, 1, 1), date(2024, 1, 19)),
+        (2, 2, 7, days[2], OPEN_END),
+        (3, 1, 2, days[1], OPEN_END),
+    ]
+    later = [event("2024-01-19"), event("2024-01-25"), event("2024-01-31")]
+    usage = Sources.open(spark, write_sources(tmp_path / "later", byte_camel_sv=later))
+    append_facts(usage, warehouse, LATER_USAGE)
+    keys = rows_of(warehouse.read(FACT_ROAMING), "sk_fecha", "sk_tasa")
+    assert keys == [(20240119, 1), (20240125, 3), (20240131, 2)]
+
+
 def test_a_late_extract_follows_ordinary_refreshes(sources_of, warehouse):
     days = [date(2024, 1, 10), date(2024, 1, 20), date(2024, 1, 30)]
     lives = {"A": ("on", "off", "on"), "B": ("on", "off", "off")}
