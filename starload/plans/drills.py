@@ -36,13 +36,13 @@ class _StoppingWarehouse(Warehouse):
 
     def __init__(self, warehouse: Warehouse, stops: Mapping[Table, Column | None]):
         super().__init__(warehouse.spark, warehouse.root.path)
-        self._stops = stops
+        self._stops = {table.name: condition for table, condition in stops.items()}
 
     def write(self, table: Table, rows: DataFrame, **figures: Column) -> Written:
-        if table not in self._stops:
+        if table.name not in self._stops:
             return super().write(table, rows, **figures)
-        if self._stops[table] is not None:
-            super().write(table, rows.where(self._stops[table]))
+        if self._stops[table.name] is not None:
+            super().write(table, rows.where(self._stops[table.name]))
         raise Stopped(f"drill: stopped while writing {table.name}")
 
 

@@ -6,15 +6,17 @@ applies the correction again.
 """
 
 import logging
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from starload.operators.constraints import ConstraintError
 from starload.operators.history import number_versions
-from starload.operators.lookups import Lookup, attach, by_key
-from starload.operators.relational import named
+from starload.operators.lookups import attach, by_key
+from starload.operators.relational import named, stack
 from starload.plans.adoption import note_last_change
 from starload.plans.archive_loads import load_from_archives
 from starload.plans.corrections import LATE_MEMBERS, PROPOSALS, note_correction, with_new_values
@@ -23,7 +25,7 @@ from starload.plans.facts import INITIAL_USAGE, with_natural_keys
 from starload.plans.loading import NOTHING, write_checked
 from starload.plans.model import DIM_TARIFA, FACT_ROAMING, UNKNOWN_KEY
 from starload.plans.notes import Note
-from starload.scratch import materialize_observed
+from starload.scratch import materialize_counted, work_folder
 from starload.sources.operational import Source, Sources
 from starload.sources.tables import Table
 from starload.sources.warehouse import Contents, Target, Warehouse, folder_of_file
@@ -34,34 +36,66 @@ _FLAGS = {"sk_operador": "operator_repaired", "sk_tarifa": "tariff_repaired"}
 
 
 class Corrected(NamedTuple):
-    """How many facts have changed, a lookup of their ``new_`` values by id, and their folders."""
+    """How many facts have changed, and the folders that were rewritten for them.
+
+    ``facts`` are the rows of those folders, with a flag ``changed_<column>`` for each proposal.
+    """
 
     count: int
-    changes: Lookup
+    facts: DataFrame
     rewritten: Contents
 
 
-def update_facts(warehouse: Warehouse, table: Table, proposed: DataFrame) -> Corrected:
-    """Store the ``new_`` values of facts that were read for upkeep. A null one changes nothing."""
+def with_file_hash(facts: DataFrame) -> DataFrame:
+    """Facts that were read for upkeep, with eight bytes for their file in place of its path."""
+    if "file_path" not in facts.columns:
+        return facts
+    return facts.withColumn("file_hash", F.xxhash64("file_path")).drop("file_path", "file_size")
+
+
+def update_facts(
+    warehouse: Warehouse, table: Table, proposed: DataFrame, among: Column | None = None
+) -> Corrected:
+    """Store the ``new_`` values of facts that were read for upkeep. A null one changes nothing.
+
+    If all proposals are for facts that satisfy ``among``, the others are copied without a join.
+    """
     new = [name for name in proposed.columns if name.startswith("new_")]
-    changed = proposed.dropna(how="all", subset=new)
-    changed = changed.select(table.key, *new, folder_of_file(table).alias("folder"))
-    changed, seen = materialize_observed(changed, count=F.count("*"), at=F.collect_set("folder"))
-    changes = by_key(F.col(table.key), changed, table.key, dict.fromkeys(new), seen["count"])
-    if not seen["count"]:
-        return Corrected(0, changes, NOTHING)
-
-    contents, folders = warehouse.contents(table), set(seen["at"])
-    parts = tuple(part for part in contents.parts if part.folder in folders)
-    facts = attach(warehouse.read(table, Contents(parts), for_upkeep=True), changes)
-    rewritten = write_checked(warehouse, table, with_new_values(table, facts)).contents
-    warehouse.publish({table: contents.without(set(parts), rewritten.rows) + rewritten})
-    return Corrected(seen["count"], changes, rewritten)
-
-
-def _correct(warehouse: Warehouse, table: Table, name: str, candidates: DataFrame) -> Corrected:
+    flags = {name.replace("new_", "changed_", 1): F.isnotnull(name) for name in new}
+    flagged = replace(table, carried={**table.carried, **dict.fromkeys(flags, BooleanType())})
+    changed = with_file_hash(proposed.dropna(how="all", subset=new))
+    contents, rewritten = warehouse.contents(table), NOTHING
+    with work_folder(warehouse.spark) as folder:
+        changed, count = materialize_counted(changed.select(table.key, *new, "file_hash"), folder)
+        if count:
+            touched = _folders_holding(warehouse, table, changed)
+            facts, others = with_file_hash(warehouse.read(table, touched, for_upkeep=True)), []
+            if among is not None:
+                facts, others = facts.where(among), [facts.where(~among.eqNullSafe(True))]
+            changes = by_key(F.col(table.key), changed, table.key, dict.fromkeys(new), count)
+            facts = stack([attach(facts, changes, spread_by=F.lit(0)), *others]).withColumns(flags)
+            rewritten = write_checked(warehouse, flagged, with_new_values(table, facts)).contents
+            kept = contents.without(set(touched.parts), rewritten.rows)
+            warehouse.publish({table: kept + rewritten})
+    return Corrected(count, warehouse.read(flagged, rewritten, for_upkeep=True), rewritten)
+
+
+def _folders_holding(warehouse: Warehouse, table: Table, facts: DataFrame) -> Contents:
+    files = warehouse.read(table, for_upkeep=True).select("file_path").distinct()
+    is_same = F.xxhash64("file_path") == F.col("file_hash")
+    holding = files.join(facts.select("file_hash").distinct(), is_same)
+    folders = {name for (name,) in holding.select(folder_of_file(table)).distinct().collect()}
+    parts = warehouse.contents(table).parts
+    return Contents(tuple(part for part in parts if part.folder in folders))
+
+
+def _correct(
+    warehouse: Warehouse, table: Table, name: str, among: Column | None = None
+) -> Corrected:
+    facts = with_file_hash(warehouse.read(table, for_upkeep=True))
+    candidates = facts if among is None else facts.where(among)
     with warehouse.all_or_nothing() as draft:
-        corrected = update_facts(draft, table, PROPOSALS[name](draft, table, candidates))
+        corrected = update_facts(draft, table, PROPOSALS[name](draft, table, candidates), among)
         note_correction(draft, table, name)
     log.info("%s: %d facts have new keys", table.name, corrected.count)
     return corrected
@@ -77,11 +111,10 @@ def repair_usage_keys(warehouse: Warehouse) -> DataFrame:
     table = FACT_ROAMING
     if left := beyond_repair(warehouse).count():
         log.warning("%s: %d facts lack both a member and an id to find it by", table.name, left)
-    unmatched = warehouse.read(table, for_upkeep=True).dropna(how="all", subset=[*table.carried])
-    _, changes, rewritten = _correct(warehouse, table, LATE_MEMBERS, unmatched)
-    flags = {flag: F.isnotnull(f"new_{key}") for key, flag in _FLAGS.items()}
-    repaired = attach(warehouse.read(table, rewritten), changes).where(F.greatest(*flags.values()))
-    return repaired.select(*table.columns, *named(**flags))
+    carries_id = F.greatest(*map(F.isnotnull, table.carried))
+    rewritten = _correct(warehouse, table, LATE_MEMBERS, carries_id).facts
+    flags = {flag: F.col(f"changed_{key}") for key, flag in _FLAGS.items()}
+    return rewritten.where(F.greatest(*flags.values())).select(*table.columns, *named(**flags))
 
 
 def beyond_repair(warehouse: Warehouse) -> DataFrame:
@@ -127,17 +160,19 @@ def rekey_facts(
     gives the unknown member. Facts without a date or a member stay as they are. Only the star's own
     columns are needed, so an adopted star is treated like any other.
     """
-    return _correct(warehouse, table, dimension.table.name, warehouse.read(table, for_upkeep=True))
+    return _correct(warehouse, table, dimension.table.name)
 
 
 def rekey_usage_tariffs(warehouse: Warehouse) -> DataFrame:
     """:func:`rekey_facts` for tariffs; returns every fact with its price and whether it moved."""
-    table, changes = DIM_TARIFA, rekey_facts(warehouse, TARIFF).changes
+    table, (_, rekeyed, rewritten) = DIM_TARIFA, rekey_facts(warehouse, TARIFF)
+    untouched = warehouse.contents(FACT_ROAMING).without(set(rewritten.parts), rewritten.rows)
     versions = number_versions(warehouse.read(table), "nk_id_tarifa", table.key, "tariff_version")
     shown = {**table.unknown("nk_id_tarifa"), "tariff_version": 1, **table.unknown("costo_unidad")}
     tariff = by_key(F.col(table.key), versions, table.key, shown, warehouse.contents(table).rows)
-    facts = attach(warehouse.read(FACT_ROAMING), tariff, changes)
-    moved = F.isnotnull("new_sk_tarifa").alias("moved")
+    stored = stack([warehouse.read(FACT_ROAMING, untouched), rekeyed])
+    facts = attach(stored, tariff, spread_by=F.col(FACT_ROAMING.key))
+    moved = F.col("changed_sk_tarifa").eqNullSafe(True).alias("moved")
     return facts.select("id_hecho", "sk_fecha", *shown, "monto_sdr", moved)
 
 

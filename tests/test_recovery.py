@@ -6,6 +6,7 @@ import pytest
 
 from starload.cli import main
 from starload.operators.lookups import BROADCAST_ROWS
+from starload.plans import recovery, repairs
 from starload.plans.dimensions import OPERATOR, TARIFF
 from starload.plans.facts import INITIAL_USAGE, with_natural_keys
 from starload.plans.full_load import full_load
@@ -74,3 +75,23 @@ def test_a_repair_with_the_sources_reaches_adopted_facts(sources_of, adopted):
 
 def test_an_empty_star_has_nothing_to_recover(sources_of, warehouse):
     assert recover_source_ids(sources_of(byte_camel_sv=NOW), warehouse) == 0
+
+
+def test_only_doubtful_facts_are_numbered_and_only_lacking_ones_joined(
+    sources_of, adopted, monkeypatch
+):
+    sizes = []
+
+    def noting(step):
+        def noted(rows, *args, **options):
+            assert "file_path" not in rows.columns
+            sizes.append(rows.count())
+            return step(rows, *args, **options)
+
+        return noted
+
+    monkeypatch.setattr(recovery, "number_within", noting(recovery.number_within))
+    monkeypatch.setattr(repairs, "attach", noting(repairs.attach))
+    assert recover_source_ids(sources_of(byte_camel_sv=NOW), adopted) == 7
+    # Five records of the first charge and two of the second differ only in the ids that are lost.
+    assert sizes == [7, 7, len(LOADED) - 2]
