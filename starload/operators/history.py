@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import OPEN_END
-from starload.operators.intervals import highest_cover
-from starload.operators.relational import named
+from starload.operators.intervals import highest_cover, stretches
+from starload.operators.relational import named, stack
 
 VERSION = "version_no"
 
+# So many versions are compared with each other in fewer steps than a tree over all days has levels.
+_FEW_VERSIONS = 32
+
 
 @dataclass(frozen=True)
 class History:
@@ -61,24 +64,38 @@ def periods_in_force(versions: DataFrame, history: History, order: str) -> DataF
 
     A version that outlasts a later one is in force again after it, and so has several rows; there
     are fewer than twice as many rows as versions. A version that never counts has none. One pass
-    looks for such nested members first, since all others need only :func:`cut_at_successors`.
+    looks for such nested members first, since all others need only :func:`cut_at_successors`. Of
+    the nested ones, only those with many versions need a segment tree.
     """
     key, start, end = history.natural_key, history.start, history.end
     forward = versions.where(F.col(start) <= F.col(end))
     leaves_gap = ~(_next_start(history, order) - 1 <= F.col(end)).eqNullSafe(True)
     earlier = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     is_inner = leaves_gap & (F.max(end).over(earlier) > F.col(end))
-    nested = forward.withColumn("_is_inner", is_inner).where("_is_inner").select(key)
-    if not nested.count():
+    marked = forward.withColumn("_is_inner", is_inner)
+    if not marked.where("_is_inner").count():
         return cut_at_successors(forward, history, order)
 
+    member = Window.partitionBy(key)
+    nested = F.when(F.max("_is_inner").over(member), F.count("*").over(member)).otherwise(0)
+    marked = marked.withColumn("_nested", nested)
     attributes = F.struct(order, *forward.drop(key, start, end, order).columns)
-    periods = forward.join(nested, key, "left_semi").select(
-        key, *named(first_day=start, last_day=end, _version=attributes)
+    period = named(_version=attributes, first_day=start, last_day=end)
+    holding = "filter(_periods, period -> day BETWEEN period.first_day AND period.last_day)"
+    steps = (
+        marked.where(F.col("_nested").between(1, _FEW_VERSIONS))
+        .withColumn("_periods", F.collect_list(F.struct(*period)).over(member))
+        .select(key, "_periods", F.explode(F.array(start, F.col(end) + 1)).alias("day"))
+        .selectExpr(key, "day", f"array_max({holding})._version AS _version")
     )
-    pieces = highest_cover(periods, [key], "_version").where("_version IS NOT NULL")
-    return cut_at_successors(forward.join(nested, key, "left_anti"), history, order).unionByName(
-        pieces.select(key, *named(**{start: "first_day", end: "last_day"}), "_version.*")
+    pieces = [stretches(steps, [key], "_version")]
+    many = marked.where(F.col("_nested") > _FEW_VERSIONS).select(key, *period)
+    if many.count():
+        pieces.append(highest_cover(many, [key], "_version"))
+    held = stack(pieces).where("_version IS NOT NULL")
+    plain = marked.where("_nested = 0").select(forward.columns)
+    return cut_at_successors(plain, history, order).unionByName(
+        held.select(key, *named(**{start: "first_day", end: "last_day"}), "_version.*")
     )
 
 

@@ -6,16 +6,18 @@ A proposal adds a column ``new_<key>`` to the facts, which is null where the key
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.functions.dates import day_of_key
+from starload.functions.dates import date_key, day_of_key
 from starload.functions.text import clean_id
-from starload.operators.lookups import Lookup, attach, by_key, by_version
+from starload.operators.history import periods_in_force
+from starload.operators.lookups import Lookup, attach, by_key, by_version, gathered_if_tiny
 from starload.operators.relational import named
 from starload.plans.dimensions import OPERATOR, TARIFF, Dimension
 from starload.plans.model import UNKNOWN_KEY
 from starload.plans.notes import Note
+from starload.scratch import materialize_counted
 from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse
 
@@ -48,13 +50,44 @@ def _versions_in_force(
     dimension: Dimension, warehouse: Warehouse, table: Table, facts: DataFrame
 ) -> DataFrame:
     """For a known member and date: its highest version that holds the day, or else the unknown."""
-    key, history, day = dimension.table.key, dimension.history, day_of_key(table.dated_by)
-    known, size = _known_versions(warehouse, dimension, "in_force")
-    member, in_force = F.col(history.natural_key), F.col("in_force")
-    owned = attach(facts, by_key(F.col(key), known, "in_force", {history.natural_key: None}, size))
-    version = by_version(member, day, known, history, "in_force", {"in_force": UNKNOWN_KEY}, size)
-    new = F.when(member.isNotNull() & day.isNotNull() & (in_force != F.col(key)), in_force)
-    return attach(owned, version).select(*facts.columns, new.alias(f"new_{key}"))
+    key, day = dimension.table.key, table.dated_by
+    moves, size = materialize_counted(_moves(dimension, warehouse, facts, day))
+    moves, applies = moves.withColumnRenamed("_to", f"new_{key}"), f"{day} BETWEEN _first AND _last"
+    return attach(facts, Lookup(F.col(key), moves, {f"new_{key}": None}, size, F.expr(applies)))
+
+
+def _moves(dimension: Dimension, warehouse: Warehouse, facts: DataFrame, day: str) -> DataFrame:
+    """The date keys from ``_first`` to ``_last`` on which facts of a ``_key`` go ``_to`` another.
+
+    They are worked out per key, for the span of days in which it is used, so that the facts
+    themselves need a single lookup.
+    """
+    key, history, member = dimension.table.key, dimension.history, dimension.history.natural_key
+    known, size = _known_versions(warehouse, dimension, "_to")
+    span = named(_from=day_of_key(F.min(day)), _until=day_of_key(F.max(day)))
+    used = facts.where(F.col(day) > 0).groupBy(*named(_key=key)).agg(*span)
+    owned = used.join(known.select(*named(_key="_to", _member=member)), "_key")
+    versions = known.select(member, "_to", history.start, history.end)
+    periods = periods_in_force(gathered_if_tiny(versions, size), history, "_to")
+
+    start, end, first, last = map(F.col, (history.start, history.end, "_from", "_until"))
+    meets = (F.col("_member") == F.col(member)) & (start <= last) & (end >= first)
+    in_order, unknown = Window.partitionBy("_member", "_key").orderBy(start), F.lit(UNKNOWN_KEY)
+    gap_before = F.coalesce(F.lag(end).over(in_order) + 1, first), start - 1, unknown
+    is_last = F.lead(start).over(in_order).isNull()
+    final_gap = F.when(is_last, F.coalesce(end + 1, first)), last, unknown
+    held = F.greatest(start, first), F.least(end, last), F.col("_to")
+    stretches = (
+        F.struct(*named(_first=begins, _last=ends, _to=version.cast("long")))
+        for begins, ends, version in (gap_before, held, final_gap)
+    )
+    return (
+        owned.join(periods, meets, "left")
+        .withColumn("_stretches", F.array(*stretches))
+        .select("_key", F.inline("_stretches"))
+        .where("_first <= _last AND _to <> _key")
+        .withColumns({bound: date_key(bound) for bound in ("_first", "_last")})
+    )
 
 
 def _known_versions(warehouse: Warehouse, dimension: Dimension, key: str) -> tuple[DataFrame, int]:

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starload.functions.dates import OPEN_END
-from starload.operators.history import History
+from starload.operators.history import History, periods_in_force
 from starload.operators.intervals import tiles
 from starload.operators.lookups import BROADCAST_ROWS, attach, by_version
+from starload.operators.relational import literal_table
 from starload.operators.skew import SAMPLE_FRACTION
 from starload.operators.timelines import KeyedTimelines, as_of, within_period
 from starload.plans.adoption import adopt
+from starload.plans.corrections import PROPOSALS
 from starload.plans.facts import LATER_USAGE
 from starload.plans.full_load import full_load
 from starload.plans.incremental import append_facts
@@ -208,3 +210,38 @@ def test_loads_follow_an_adopted_history_with_nested_periods_and_hours(spark, wa
     append_facts(later, warehouse, LATER_USAGE)
     keys = rows_of(warehouse.read(FACT_ROAMING), "monto_sdr", "sk_tarifa", "sk_tasa")
     assert keys == [(0, 1, -1), (1, 2, -1), (2, 2, 1), (3, 1, -1)]
+
+
+@pytest.mark.parametrize("inner", [3, 40])
+def test_only_members_with_many_nested_versions_need_a_tree(spark, plan_of, inner):
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(2 * inner + 1)]
+    versions = [(0, "A", days[0], days[-1]), (0, "B", days[0], OPEN_END)]
+    versions += [(n, "A", days[n], days[n]) for n in range(1, len(days), 2)]
+    stored = table(spark, versions, key=LONG, member=TEXT, start=DATE, end=DATE)
+    periods = periods_in_force(stored, History("member", (), "start", "end"), "key")
+    expected = [(n % 2 * n, "A", day, day) for n, day in enumerate(days)]
+    assert_rows(rows_of(periods, *stored.columns), [*expected, versions[1]])
+    assert ("_level" in plan_of(periods)) == (inner == 40)
+
+
+def test_facts_follow_an_edited_history_by_one_join(spark, warehouse, settings, plan_of):
+    settings(BROADCAST_ROWS, 0)
+    random, days = Random(2), {20240100 + n: date(2024, 1, n) for n in range(1, 13)}
+    bounds = [*days.values(), OPEN_END]
+    versions = {key: (random.randrange(40), *random.choices(bounds, k=2)) for key in range(1, 120)}
+    rows = [(key, member, "X", 0, "SDR", *span) for key, (member, *span) in versions.items()]
+    warehouse.replace(DIM_TARIFA, literal_table(spark, rows, DIM_TARIFA.schema))
+    facts = [(key, day) for key in (-1, 999, *versions) for day in random.sample([-1, *days], 6)]
+
+    def moved_to(key: int, day: int) -> int | None:
+        if key not in versions or day < 0:
+            return None
+        own = {n: span for n, (member, *span) in versions.items() if member == versions[key][0]}
+        best = max((n for n, (start, end) in own.items() if start <= days[day] <= end), default=-1)
+        return None if best == key else best
+
+    stored = table(spark, facts, sk_tarifa=LONG, sk_fecha=LONG)
+    proposed = PROPOSALS[DIM_TARIFA.name](warehouse, FACT_ROAMING, stored)
+    assert sum("Join [sk_tarifa" in line for line in plan_of(proposed).splitlines()) == 1
+    assert "nk_id_tarifa" not in plan_of(proposed)
+    assert_rows(rows_of(proposed), [(*fact, moved_to(*fact)) for fact in facts])
