@@ -28,7 +28,7 @@ from starload.plans.model import DIM_TIEMPO, OPEN_SHARD
 from starload.plans.notes import Note
 from starload.plans.runs import LoadError, Run, StepReport, run_phases
 from starload.plans.screening import RECORD, accepted, is_accepted, rejects, slimmed
-from starload.scratch import materialize_observed, work_folder
+from starload.scratch import materialize, materialize_observed, work_folder
 from starload.session import in_background, in_parallel
 from starload.sources.operational import Sources
 from starload.sources.schemas import EXTRACT_DAY
@@ -183,9 +183,13 @@ def append_facts(sources: Sources, warehouse: Warehouse, rules: FactRules) -> St
 
 
 def _plan_append(
-    sources: Sources, warehouse: Warehouse, rules: FactRules
+    sources: Sources, warehouse: Warehouse, rules: FactRules, folder: Folder | None = None
 ) -> Callable[[], StepReport]:
-    """Find out what there is to append, and return the step that does it. No dimension is read."""
+    """Find out what there is to append, and return the step that does it. No dimension is read.
+
+    The new rows are counted, sampled, keyed and searched for rejects. Given a ``folder``, they are
+    staged there first, so that a source of which they are a small part is scanned only once.
+    """
     table, stored = rules.table, warehouse.contents(rules.table)
     mark = high_water_mark(warehouse, table)
     idle = partial(nothing_added, warehouse, table, mark)
@@ -193,7 +197,11 @@ def _plan_append(
         log.info("%s: left to the stream %s", table.name, stream)
         return idle
     log.info("%s: loading the days after %d", table.name, mark)
-    count = partial(Portion.of, warehouse, rules, after_mark(sources, rules, mark))
+
+    def count() -> Portion:
+        rows = after_mark(sources, rules, mark)
+        return Portion.of(warehouse, rules, materialize(rows, folder) if folder else rows)
+
     cut_rejects = partial(warehouse.through, table.rejects, mark)
     new, earlier_rejects = in_parallel(warehouse.spark, [count, cut_rejects])
     on_record = warehouse.contents(table.rejects).rows - earlier_rejects.rows
@@ -216,13 +224,14 @@ def refresh(sources: Sources, warehouse: Warehouse, run_date: date) -> Run:
         for dimension in DIMENSIONS
     }
     _note_run(warehouse, [*dimensions, *(rules.table for rules in LATER_FACTS)], run_date)
-    plans = (partial(_plan_append, sources, warehouse, rules) for rules in LATER_FACTS)
-    with in_background(warehouse.spark, plans) as planned:
-        facts = {
-            rules.table: lambda plan=plan: plan.result()()
-            for rules, plan in zip(LATER_FACTS, planned)
-        }
-        run = run_phases(warehouse, "refresh", [dimensions, facts], run_date)
+    with work_folder(warehouse.spark) as folder:
+        plans = (partial(_plan_append, sources, warehouse, rules, folder) for rules in LATER_FACTS)
+        with in_background(warehouse.spark, plans) as planned:
+            facts = {
+                rules.table: lambda plan=plan: plan.result()()
+                for rules, plan in zip(LATER_FACTS, planned)
+            }
+            run = run_phases(warehouse, "refresh", [dimensions, facts], run_date)
     keep_compact(warehouse, *dimensions, *facts)
     return run
 
