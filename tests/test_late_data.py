@@ -321,3 +321,21 @@ def test_records_wait_for_their_version_across_crashes(spark, sources_of, wareho
     AwaitingTariffs(warehouse).finish(streams)
     assert versions()[8] == 2 and warehouse.read(TARIFFED_USAGE).count() == 7
     assert rows_of(warehouse.read(TARIFFED_USAGE.rejects), "reason") == [("off_calendar",)]
+
+
+def test_records_of_settled_days_do_not_enter_the_state(spark, sources_of, warehouse, tmp_path):
+    landing = LandingFolder(str(tmp_path / "landing"))
+    streams, both = Sources(spark, landing), AwaitingTariffs(warehouse, partitions=1)
+    sources = sources_of(tarifas_cortes=[(1, "gprs", "1", "SDR", "2024-01-01", None, "2024-01-10")])
+    for name in (*USAGE_TABLES, "tarifas_cortes"):
+        sources.table(name).write.parquet(landing.path(name))
+    both.catch_up(streams)
+
+    events = [("A", 1, f"2024-01-{day:02}", day, "0", "2024-01-11") for day in range(1, 12)]
+    arrived = sources_of(byte_camel_sv=events).table("byte_camel_sv")
+    arrived.write.mode("append").parquet(landing.path("byte_camel_sv"))
+    query = both.job.start(streams, warehouse)
+    query.awaitTermination()
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == 1
+    stored = rows_of(tariffed_usage(warehouse.reopen()), "monto_sdr", "costo_unidad")
+    assert stored == [(day, 1) for day in range(1, 11)]
