@@ -34,11 +34,15 @@ def running_in_time(
     aggregates: Mapping[str, tuple[Combiner, Column | str]],
     *,
     descending: bool = False,
+    per_instant: bool = False,
 ) -> DataFrame:
     """Add, per key, each aggregate over the rows up to and including this row's non-null time.
 
     Ordinary keys take a plain window, and frequent keys are sliced. An instant so crowded that it
     would overload any slice enters as one summary row, whose result its rows then look up.
+
+    With ``per_instant`` there is one row for each key and time instead. It has the aggregates, and
+    as ``<name>_before`` those that leave its own instant out, which are null at the first.
     """
     coarse, fine = time_slice(time, _SLICE_SECONDS), time_slice(time, _BURST_SLICE_SECONDS)
     hashes = {
@@ -71,6 +75,12 @@ def running_in_time(
     in_slice = Window.partitionBy(*keys, *slices).orderBy(direction(time))
     timeline = accumulate(stack(parts), in_slice)
 
+    if per_instant:
+        before = {f"{name}_before": F.lag(name).over(in_slice) for name in aggregates}
+        is_first = ~F.lag(time).over(in_slice).eqNullSafe(F.col(time))
+        firsts = timeline.withColumns({**before, "_is_first": is_first}).where("_is_first")
+        return firsts.select(*keys, time, *aggregates, *before)
+
     results = [timeline.where("_is_row")]
     if crowded_instants:
         instant = F.struct(*keys, time).alias("_at")

@@ -6,17 +6,19 @@ last of them. A file that failed may be made again with the same contents. The r
 amount in the log then show how well a file fits.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.functions.numbers import or_zero, total
+from starload.functions.numbers import or_zero
 from starload.functions.text import fill_null
 from starload.operators.lookups import attach, by_key
 from starload.operators.ordered import running_in_time
 from starload.operators.relational import named, stack
+from starload.operators.skew import frequent_keys
 from starload.plans.usage import operator_id
 from starload.reports.billing import dated_files, has_failed, was_sent, with_next_file
-from starload.scratch import materialize
+from starload.scratch import materialize, materialize_counted
+from starload.session import shuffle_partitions
 from starload.sources.operational import Source, Sources
 from starload.sources.schemas import REGISTERED
 
@@ -25,6 +27,9 @@ _CLOSING_TIME = "INTERVAL 12 HOURS"
 
 _FILE = ["id_operador", "next_file"]
 
+# A task sorts so many records, with their files, without spilling.
+_RECORDS_PER_TASK = 1_000_000
+
 
 def original_files(sources: Sources) -> DataFrame:
     """One row per file as first made. It is ``delivered`` if it, or a remake of it, was sent."""
@@ -50,33 +55,88 @@ def _closings(records: DataFrame, files: DataFrame) -> DataFrame:
     Best is a stretch of records that ends shortly before the file was made and adds up to it. Next
     best is the start of such a stretch for the file after it, and then a count that fits.
     """
-    sums = {"count": (F.sum, F.lit(1)), "sdr": (F.sum, or_zero("monto_sdr"))}
-    charges = records.select("id_operador", REGISTERED, "monto_sdr").where("id_operador <> ''")
-    ledger = running_in_time(charges, ["id_operador"], REGISTERED, sums)
-    instants = ledger.groupBy("id_operador", REGISTERED, *sums).agg(F.count("*").alias("arrived"))
-    instants = materialize(with_next_file(materialize(instants), files, F.col("file")))
+    amounts = named(count=F.lit(1), sdr=or_zero("monto_sdr"))
+    charges = records.where("id_operador <> ''").select("id_operador", REGISTERED, *amounts)
+    cuts = files.select("id_operador", *named(fecha_registro="fecha_creacion"), "file")
+    # Going back in time, one pass finds each instant's next file and what arrived from then on.
+    sums = {"rest": (F.sum, "count"), "rest_sdr": (F.sum, "sdr"), "next_file": (F.min, "file")}
+    ledger = running_in_time(
+        stack([charges, cuts]), ["id_operador"], REGISTERED, sums, descending=True, per_instant=True
+    )
+    later = named(later=or_zero("rest_before"), later_sdr=or_zero("rest_sdr_before"))
+    instants = materialize(ledger.select(*_FILE, REGISTERED, "rest", *later).where("rest > later"))
 
     may_close = F.col(REGISTERED) >= F.col("next_file.created") - F.expr(_CLOSING_TIME)
-    ends = instants.where(may_close)
-    stretches = ends.select(
+    closing = F.when(may_close, F.struct(*named(file="next_file", closed=REGISTERED)))
+    stretches = instants.where(may_close).select(
         "id_operador",
-        *named(count=F.expr("count - next_file.records"), opening=F.expr("sdr - next_file.sdr")),
-        *named(own_file="next_file", closed=REGISTERED),
+        *named(later=F.expr("later + next_file.records"), end=closing),
+        F.expr("later_sdr + next_file.sdr AS wanted_sdr"),
     )
-    exact = stretches.join(instants, ["id_operador", "count"], "left").where(
-        F.col("opening") == F.when(F.col("count") == 0, 0).otherwise(F.col("sdr"))
+    filled_at = F.max("rest") - F.col("next_file.records")
+    filled = instants.groupBy(*_FILE).agg(filled_at.alias("later"))
+    before_all = charges.groupBy("id_operador").agg(
+        *named(later=F.sum("count"), later_sdr=F.sum("sdr"))
     )
-    filled_at = F.min(F.col("count") - F.col("arrived")) + F.col("next_file.records")
-    filled = ends.join(instants.groupBy(*_FILE).agg(filled_at.alias("count")), [*_FILE, "count"])
+    bounds = instants.select("id_operador", "later", "later_sdr", closing.alias("bound"))
+    met = stack([stretches, filled]).join(stack([bounds, before_all]), ["id_operador", "later"])
+
+    is_exact = F.col("wanted_sdr") == F.col("later_sdr")
+    evidence = F.array(
+        F.when(F.col("next_file") == F.col("bound.file"), F.col("bound")),
+        F.when(is_exact, F.col("bound")),
+        F.when(is_exact, F.col("end")),
+    )
+    ranked = met.select("id_operador", F.posexplode(evidence).alias("strength", "closing"))
+    best = F.max(F.struct("strength", "closing.closed"))["closed"].alias("closed")
+    by_file = "id_operador", F.col("closing.file").alias("file")
+    return ranked.where("closing IS NOT NULL").groupBy(*by_file).agg(best)
+
+
+def _fits(from_end: Column) -> Column:
+    return fill_null(from_end <= F.col("next_file.records"), True)
+
+
+def _lacking(records: Column, sdr: Column) -> dict[str, Column]:
+    """What a file is short of, given the number and the sum of the records that it takes."""
+    return {
+        "short_records": F.col("next_file.records") - records,
+        "short_sdr": F.col("next_file.sdr") - or_zero(sdr).cast("decimal(37,4)"),
+    }
 
-    evidence = [
-        filled.select(*_FILE, REGISTERED),
-        exact.where(may_close).select(*_FILE, REGISTERED),
-        exact.select("id_operador", *named(next_file="own_file", fecha_registro="closed")),
-    ]
-    ranked = stack(rows.withColumn("strength", F.lit(n)) for n, rows in enumerate(evidence))
-    best = F.max(F.struct("strength", REGISTERED))[REGISTERED].alias("closed")
-    return ranked.groupBy("id_operador", F.col("next_file").alias("file")).agg(best)
+
+def _placed_by_operator(records: DataFrame, closed: DataFrame, tasks: int) -> DataFrame:
+    """Records with their ``next_file``, whether each ``fits`` it, and what that file lacks.
+
+    Every window lies within one operator, so all of them share a single shuffle.
+    """
+    cuts = closed.select("id_operador", *named(fecha_registro="fecha_creacion"), "file")
+    backwards, in_file = F.desc_nulls_first(REGISTERED), Window.partitionBy(*_FILE)
+    next_file = F.min("file").over(Window.partitionBy("id_operador").orderBy(backwards))
+    fits, from_end = F.col("fits"), F.count("*").over(in_file.orderBy(backwards))
+    taken = F.count_if(fits), F.sum(F.when(fits, F.col("monto_sdr")))
+    lacking = _lacking(*(figure.over(in_file) for figure in taken))
+    return (
+        stack([records, cuts])
+        .repartition(tasks, "id_operador")
+        .withColumn("next_file", next_file)
+        .where("file IS NULL")
+        .withColumn("fits", F.when(F.isnotnull("next_file"), _fits(from_end)))
+        .withColumns({name: F.when(fits, value) for name, value in lacking.items()})
+    )
+
+
+def _placed_in_slices(records: DataFrame, closed: DataFrame) -> DataFrame:
+    """:func:`_placed_by_operator` for operators, and files, that are too large for one task."""
+    candidates = materialize(with_next_file(records, closed, F.col("file")))
+    has_file, place = F.col("next_file").isNotNull(), {"from_end": (F.sum, F.lit(1))}
+    counted = running_in_time(candidates.where(has_file), _FILE, REGISTERED, place, descending=True)
+    placed = materialize(counted.withColumn("fits", _fits(F.col("from_end"))).drop("from_end"))
+    lacking = _lacking(F.count("*"), F.sum("monto_sdr"))
+    balances = placed.where("fits").groupBy(*_FILE).agg(*named(file=F.struct(*_FILE), **lacking))
+    balance = by_key(F.struct(*_FILE), balances, "file", dict.fromkeys(lacking))
+    held = attach(placed.where("fits"), balance)
+    return stack([held, placed.where("NOT fits"), candidates.where(~has_file)])
 
 
 def match_usage_to_tap_files(spark: SparkSession, source: Source) -> DataFrame:
@@ -94,7 +154,7 @@ def match_usage_to_tap_files(spark: SparkSession, source: Source) -> DataFrame:
     """
     sources = Sources.open(spark, source)
     usage = sources.usage()
-    records = materialize(
+    records, size = materialize_counted(
         usage.groupBy(*(name for name in usage.columns if name != REGISTERED))
         .agg(*named(fecha_registro=F.min(REGISTERED), copies=F.count("*")))
         .withColumn("id_operador", operator_id(default=None))
@@ -105,24 +165,21 @@ def match_usage_to_tap_files(spark: SparkSession, source: Source) -> DataFrame:
     files = materialize(original_files(sources).withColumn("file", F.struct(*logged, "delivered")))
     closed = files.join(_closings(records, files), ["id_operador", "file"], "left")
     closed = closed.withColumn("fecha_creacion", F.coalesce("closed", "fecha_creacion"))
-    candidates = materialize(with_next_file(records, materialize(closed), F.col("file")))
-
-    has_file, place = F.col("next_file").isNotNull(), {"from_end": (F.sum, F.lit(1))}
-    counted = running_in_time(candidates.where(has_file), _FILE, REGISTERED, place, descending=True)
-    fits = fill_null(F.col("from_end") <= F.col("next_file.records"), True)
-    placed = materialize(counted.withColumn("fits", fits))
-    lacking = {
-        "short_records": F.col("next_file.records") - F.count("*"),
-        "short_sdr": total(-F.col("monto_sdr"), "decimal(37,4)") + F.col("next_file.sdr"),
-    }
-    balances = placed.where("fits").groupBy(*_FILE).agg(*named(file=F.struct(*_FILE), **lacking))
-    balance = by_key(F.struct(*_FILE), balances, "file", dict.fromkeys(lacking))
-    held = attach(placed.where("fits"), balance)
-    matched = stack([held, placed.where("NOT fits"), candidates.where(~has_file)])
+    closed = materialize(closed.select("id_operador", "fecha_creacion", "file"))
+
+    has_operator, operator = fill_null("id_operador", "") != "", F.xxhash64("id_operador")
+    owned = records.where(has_operator)
+    (frequent,) = frequent_keys(owned, operator)
+    is_large = operator.isin([*frequent])
+    tasks = max(shuffle_partitions(spark), size // _RECORDS_PER_TASK)
+    parts = [_placed_by_operator(owned.where(~is_large), closed.where(~is_large), tasks)]
+    if frequent:
+        parts.append(_placed_in_slices(owned.where(is_large), closed.where(is_large)))
+    matched = stack([*parts, records.where(~has_operator)])
 
     match = (
-        F.when(fill_null("id_operador", "") == "", "no_operator")
-        .when(~has_file, "not_billed_yet")
+        F.when(~has_operator, "no_operator")
+        .when(F.isnull("next_file"), "not_billed_yet")
         .when(~F.col("fits"), "missing_file")
         .when(F.expr("short_records = 0 AND short_sdr = 0"), "exact")
         .otherwise("approximate")
@@ -130,6 +187,7 @@ def match_usage_to_tap_files(spark: SparkSession, source: Source) -> DataFrame:
     file = F.when(F.col("fits"), F.col("next_file"))
     shown = (file[n].alias(f"file_{n}") for n in ("created", "records", "sdr", "delivered"))
     missing_before = F.when(~F.col("fits"), F.col("next_file.created"))
+    lacking = "short_records", "short_sdr"
     return matched.select(
         *records.columns, *shown, *lacking, *named(missing_before=missing_before, match=match)
     )
