@@ -8,6 +8,8 @@ in the table are the earliest arrivals, and counting them off leaves the ones th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.files import Folder
+from starload.operators.membership import possibly_in
 from starload.operators.ordered import running_in_time
 from starload.operators.relational import named, stack
 from starload.plans.facts import FactRules
@@ -15,7 +17,7 @@ from starload.plans.loading import NOTHING, Portion, add_facts, screened_rows
 from starload.plans.model import FACT_ENVIO_TAP, FACT_ROAMING, USAGE_MEASURES
 from starload.plans.runs import LoadError, StepReport
 from starload.plans.screening import SOURCE_ROW, is_accepted
-from starload.scratch import materialize, work_folder
+from starload.scratch import materialize, materialize_counted, work_folder
 from starload.sources.schemas import REGISTERED
 from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse
@@ -35,20 +37,30 @@ def add_missing_facts(warehouse: Warehouse, rules: FactRules, backlog: DataFrame
     """
     table, screened = rules.table, screened_rows(warehouse, rules, backlog)
     stored, fit = warehouse.contents(table), screened.where(is_accepted())
-    pending = stack([_not_stored(warehouse, table, fit), screened.where(~is_accepted())])
     with work_folder(warehouse.spark) as folder:
+        missing = _not_stored(warehouse, table, fit, folder)
+        pending = stack([missing, screened.where(~is_accepted())])
         new = Portion.of(warehouse, rules, materialize(pending.select(f"{SOURCE_ROW}.*"), folder))
         if unmatched := stored.rows + new.task_sizes.total() - fit.count():
             raise LoadError(f"{unmatched} facts of {table.name} match no record of the first batch")
         return add_facts(warehouse, [new], stored, NOTHING)
 
 
-def _not_stored(warehouse: Warehouse, table: Table, fit: DataFrame) -> DataFrame:
-    """Stored facts open a deficit before any arrival. The records that go beyond it are new."""
-    alike = F.struct(*(F.col(n).cast(table.schema[n].dataType).alias(n) for n in _ALIKE[table]))
+def _not_stored(warehouse: Warehouse, table: Table, fit: DataFrame, folder: Folder) -> DataFrame:
+    """Stored facts open a deficit before any arrival. The records that go beyond it are new.
+
+    Both sides are counted first. Only where records outnumber facts does their order matter, so
+    hardly any others are sorted.
+    """
+    names, is_record = _ALIKE[table], F.col("step") > 0
+    alike = [F.col(name).cast(table.schema[name].dataType).alias(name) for name in names]
     before_all, arrival = F.expr("TIMESTAMP_NTZ '0001-01-01'"), F.col(SOURCE_ROW)[REGISTERED]
-    facts = warehouse.read(table).select(*named(alike=alike, arrival=before_all, step=F.lit(-1)))
-    records = fit.select(SOURCE_ROW, *named(alike=alike, arrival=arrival, step=F.lit(1)))
+    facts = warehouse.read(table).select(*alike, *named(arrival=before_all, step=F.lit(-1)))
+    records = fit.select(SOURCE_ROW, *alike, *named(arrival=arrival, step=F.lit(1)))
     entries = stack([facts, records])
-    counted = running_in_time(entries, ["alike"], "arrival", {"surplus": (F.sum, "step")})
-    return counted.where("step > 0 AND surplus > 0").select(SOURCE_ROW)
+    uneven = entries.groupBy(*names).agg(F.sum("step").alias("step")).where(is_record)
+    uneven, size = materialize_counted(uneven, folder)
+    # A sort compares its first column fastest, and a hash tells nearly all groups apart there.
+    entries = possibly_in(entries, uneven, names, size).withColumn("group", F.xxhash64(*names))
+    counted = running_in_time(entries, ["group", *names], "arrival", {"surplus": (F.sum, "step")})
+    return counted.where(is_record).where("surplus > 0").select(SOURCE_ROW)

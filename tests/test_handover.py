@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starload.cli import main
+from starload.operators.ordered import running_in_time
 from starload.plans.dimensions import OPERATOR
 from starload.plans.facts import INITIAL_TRANSMISSIONS, screen_usage, with_natural_keys
 from starload.plans.full_load import full_load
@@ -16,7 +17,7 @@ from starload.plans.screening import accepted
 from starload.quality.reconciliation import reconcile_usage
 from starload.sources.operational import Sources
 from starload.sources.schemas import SCHEMAS, TRANSMISSIONS
-from starload.streaming import loads
+from starload.streaming import handover, loads
 from starload.streaming.handover import add_missing_facts
 from starload.streaming.jobs import LandingFolder
 from tests.support import rows_of, write_sources
@@ -70,3 +71,17 @@ def test_late_records_that_look_like_stored_ones_are_added(spark, warehouse, tmp
     expected = sorted((operator, 20240100 + made_on) for operator, made_on, _ in files)
     assert rows_of(stored, "nk_id_operador", "sk_fecha_creacion") == expected
     assert set(loaded.parts) < set(warehouse.contents(FACT_ENVIO_TAP).parts)
+
+
+def test_only_groups_that_lack_a_record_are_sorted(sources_of, warehouse, monkeypatch):
+    files = [transmission("A", day, day) for day in range(1, 21)] + [transmission("A", 3, 25)]
+    sources, rules, sizes = sources_of(byte_envio_tap_log=files), INITIAL_TRANSMISSIONS, []
+    full_load(sources.registered_by(date(2024, 1, 20)), warehouse, [OPERATOR], [rules])
+
+    def noted(rows, *args):
+        sizes.append(rows.count())
+        return running_in_time(rows, *args)
+
+    monkeypatch.setattr(handover, "running_in_time", noted)
+    assert add_missing_facts(warehouse, rules, rules.extract(sources)).rows_added == 1
+    assert sizes == [3]
