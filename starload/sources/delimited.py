@@ -19,7 +19,8 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 from starload.files import Folder
 from starload.operators.lookups import attach, by_key
 from starload.operators.relational import named, stack
-from starload.scratch import materialize, materialize_counted, work_folder
+from starload.scratch import materialize, materialize_observed, work_folder
+from starload.session import shuffle_partitions
 from starload.sources.operational import SourceError
 from starload.sources.tables import Table
 from starload.sources.warehouse import Warehouse
@@ -44,6 +45,11 @@ _FIELD = rf'(?:"{_IN_QUOTES}"|(?!")[^,]*+)'
 # The parser takes these two characters for the end of its input and of a line.
 _RESERVED = "\0\uffff"
 
+# A file split is cut further after 2 ** 16 lines, and a task sorts about so many bytes of lines.
+_SPLIT_BITS = 16
+_BYTES_PER_TASK = 32 << 20
+_BYTES_BESIDE_TEXT = 128
+
 _DAY = "[+-]?[0-9]{4,6}-[0-9]{2}-[0-9]{2}"
 _FORMS = {
     "date": _DAY,
@@ -80,18 +86,25 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, folder: F
 
 
 def _records(spark: SparkSession, path: str, header: str, folder: Folder) -> DataFrame:
-    """The text of each record. Only splits in which a record spans lines are shuffled."""
+    """The text of each record. Only splits in which a record spans lines are shuffled.
+
+    They go to as many tasks as their size calls for, and only the lines of such records are
+    grouped, so a task's memory does not grow with the dump.
+    """
     lines = materialize(_lines(spark, path), folder)
-    splits, count = materialize_counted(_splits(lines), folder)
+    sizes = {"count": F.count("*"), "bytes": F.sum(F.when(~F.col("is_plain"), F.col("bytes")))}
+    splits, seen = materialize_observed(_splits(lines), folder, **sizes)
     names = F.lower(F.translate("first_text", '"\r', ""))
-    if other := splits.where((F.col("start") == 0) & (names != header.lower())).first():
+    if other := splits.where(F.col("has_header") & (names != header.lower())).first():
         raise SourceError(f"the header of {other['file']} is not {header}")
 
-    known = dict.fromkeys(("first_line", "is_plain", "starts_quoted", "next_ending", "is_crlf"))
-    lines = attach(lines, by_key(F.col("split"), splits, "split", known, count))
-    lines = lines.where("start > 0 OR line > first_line")
+    known = "has_header", "first_line", "is_plain", "starts_quoted", "next_ending", "is_crlf"
+    split = by_key(F.col("split"), splits, "split", dict.fromkeys(known), seen["count"])
+    lines = attach(lines, split).where("NOT has_header OR line > first_line")
+    tasks = max(shuffle_partitions(spark), (seen["bytes"] or 0) // _BYTES_PER_TASK)
+    tangled = lines.where("NOT is_plain").repartition(tasks, "split")
     in_split = Window.partitionBy("split")
-    tangled = _with_quoted(lines.where("NOT is_plain"), in_split.orderBy("line"), "starts_quoted")
+    tangled = _with_quoted(tangled, in_split.orderBy("line"), "starts_quoted")
     onwards = in_split.orderBy(F.desc("line"))
     closing = F.min(_ending(F.col("quoted") == 0, F.lit(True))).over(onwards)
     breaking = F.min(_ending(F.col("breaks"), F.lit(False)))
@@ -99,14 +112,23 @@ def _records(spark: SparkSession, path: str, header: str, folder: Folder) -> Dat
     # A quote that is never properly closed joins nothing: each line is then a record of its own.
     last_line = F.when(F.col("ending.closes"), F.col("ending.line")).otherwise(F.col("line"))
     in_order = F.sort_array(F.collect_list(F.struct("start", "line", RAW_TEXT)))
+    follows = F.lag("quoted").over(in_split.orderBy("line"))
+    is_alone = (F.coalesce("follows", "starts_quoted") == 0) & (last_line == F.col("line"))
+    marked = (
+        tangled.withColumn("follows", follows)
+        .withColumn("ending", F.coalesce(ending, "next_ending"))
+        .select(RAW_TEXT, "is_crlf", "start", "line", F.when(~is_alone, last_line).alias("record"))
+    )
+    marked = materialize(marked, folder)
     joined = (
-        tangled.withColumn("ending", F.coalesce(ending, "next_ending"))
-        .groupBy("file", "is_crlf", last_line)
+        marked.where("record IS NOT NULL")
+        .groupBy("record", "is_crlf")
         .agg(F.array_join(in_order[RAW_TEXT], "\n").alias(RAW_TEXT))
     )
     text = F.regexp_replace(RAW_TEXT, r"\r\z", "")
     text = F.when(F.col("is_crlf"), text).otherwise(F.col(RAW_TEXT)).alias(RAW_TEXT)
-    return stack(part.select(text) for part in (lines.where("is_plain"), joined))
+    parts = lines.where("is_plain"), marked.where("record IS NULL"), joined
+    return stack(part.select(text) for part in parts)
 
 
 def _ending(ends: Column, closes: Column) -> Column:
@@ -124,12 +146,13 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     opens, stays = text.rlike(_ENDS_IN_QUOTES), F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES)
     breaks = ~text.rlike(_CAN_CONTINUE)
     stays = F.when(breaks, opens).otherwise(stays)
-    return spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(path, lineSep="\n").select(
         text.alias(RAW_TEXT),
-        *named(file=file, start=start, split=F.xxhash64(file, start)),
+        *named(file=file, start=start),
         *named(line=F.monotonically_increasing_id(), opens=opens, stays=stays, breaks=breaks),
         *named(sets=F.when(opens == stays, opens.cast("int")), flips=(opens & ~stays).cast("int")),
     )
+    return lines.withColumn("split", F.xxhash64("file", "start", F.shiftright("line", _SPLIT_BITS)))
 
 
 def _splits(lines: DataFrame) -> DataFrame:
@@ -137,6 +160,7 @@ def _splits(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     summaries = lines.groupBy("file", "start", "split").agg(
         *named(
+            bytes=F.sum(F.octet_length(RAW_TEXT) + _BYTES_BESIDE_TEXT),
             first_line=F.min(line),
             first_text=F.min_by(RAW_TEXT, line),
             opens=F.max("opens"),
@@ -147,10 +171,12 @@ def _splits(lines: DataFrame) -> DataFrame:
     )
     flips = F.size(F.filter("flipping", lambda at: at > F.coalesce("last_set.line", F.lit(-1))))
     effects = summaries.withColumns({"sets": F.col("last_set.sets") + flips, "flips": flips})
-    in_file = Window.partitionBy("file").orderBy("start")
-    later = in_file.orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file").orderBy("start", "first_line")
+    backwards = in_file.orderBy(F.desc("start"), F.desc("first_line"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     return (
         _with_quoted(effects.drop("flipping"), in_file, F.lit(0))
+        .withColumn("has_header", (F.row_number().over(in_file) == 1) & (F.col("start") == 0))
         .withColumn("starts_quoted", F.lag("quoted", 1, 0).over(in_file))
         .withColumn("next_ending", F.last("ending", ignorenulls=True).over(later))
         .withColumn("is_crlf", F.first("first_text").over(in_file).endswith("\r"))

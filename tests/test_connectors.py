@@ -16,6 +16,7 @@ from starload.plans.full_load import full_load
 from starload.plans.incremental import backfill, refresh
 from starload.plans.model import STAR
 from starload.plans.runs import LoadError
+from starload.sources import delimited
 from starload.sources.database import Database, Database, copy_feed
 from starload.sources.delimited import ingest_delimited, write_delimited
 from starload.sources.operational import SourceError, Sources
@@ -84,6 +85,18 @@ def test_records_may_span_the_splits_of_a_file(spark, warehouse, tmp_path, setti
     assert_same_table(ingest_delimited(warehouse, table, str(tmp_path / "dump")), rows.toArrow())
 
 
+def test_a_long_split_is_cut_into_bounded_pieces(spark, warehouse, tmp_path):
+    # With the header, the record of three lines begins on the last line of the first piece.
+    lines = ["name,amount", *["plain,1"] * (2**16 - 2), '"one\ntwo\nthree",2', "last,3"]
+    path = tmp_path / "dump.csv"
+    path.write_text("\n".join(lines))
+    pieces = delimited._lines(spark, str(path)).groupBy("split").count()
+    assert rows_of(pieces, "count") == [(3,), (2**16,)]
+    stored = ingest_delimited(warehouse, Table("amounts", {"name": TEXT, "amount": INT}), str(path))
+    expected = [("last", 3, 1), ("one\ntwo\nthree", 2, 1), ("plain", 1, 2**16 - 2)]
+    assert rows_of(stored.groupBy("name", "amount").count()) == expected
+
+
 def test_a_stray_quote_harms_no_other_record(warehouse, tmp_path):
     # The damaged lines are made up for this test.
     damaged = ['"closed"early,2', '"never closed,4', "and on"]
