@@ -118,10 +118,14 @@ def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
     return size is not None and size <= broadcast_limit(spark)
 
 
+def is_tiny(spark: SparkSession, size: int) -> bool:
+    """Whether so many rows cost less to gather in one place, again and again, than a shuffle."""
+    return size <= _TINY_ROWS and fits_broadcast(spark, size)
+
+
 def gathered_if_tiny(members: DataFrame, size: int) -> DataFrame:
     """A dimension that is known to be tiny as one partition, on which no step needs a shuffle."""
-    is_tiny = size <= _TINY_ROWS and fits_broadcast(members.sparkSession, size)
-    return members.coalesce(1) if is_tiny else members
+    return members.coalesce(1) if is_tiny(members.sparkSession, size) else members
 
 
 def scan_position() -> Column:

@@ -8,7 +8,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.lookups import Lookup, by_key
+from starload.operators.lookups import Lookup, by_key, is_tiny
 from starload.plans.notes import Note
 from starload.session import session_settings, shuffle_partitions
 from starload.sources.catalog import Namespace, Storage
@@ -38,10 +38,13 @@ def bucketed(warehouse: Warehouse, table: Table, buckets: int | None = None) ->
 
 
 def bucketed_lookup(warehouse: Warehouse, table: Table, columns: Sequence[str]) -> Lookup:
-    """A member's attributes by surrogate key: broadcast if they fit, else met in their bucket."""
+    """A member's attributes by surrogate key: met in their bucket, unless the dimension is tiny.
+
+    A broadcast would take the whole dimension through the driver again in every run.
+    """
     members, size = bucketed(warehouse, table), warehouse.contents(table).rows
     lookup = by_key(F.col(table.key), members, table.key, table.unknown(*columns), size)
-    return replace(lookup, bucketed=True)
+    return replace(lookup, bucketed=True, size=size if is_tiny(warehouse.spark, size) else None)
 
 
 @contextmanager

@@ -128,6 +128,15 @@ def test_a_bucketed_dimension_is_not_moved_and_hot_keys_are_split(
     assert sum(size for size, right in tasks if right) == 80_000 and max(tasks)[0] < 14_000
 
 
+def test_a_bucketed_dimension_within_the_limit_is_not_broadcast(spark, warehouse, plan_of):
+    warehouse.replace(MEMBERS, spark.range(30_000).selectExpr("id AS sk", "id + 1 AS next"))
+    facts = spark.range(30_000).selectExpr("id AS sk")
+    joined = attach(facts, bucketed_lookup(warehouse, MEMBERS, ["next"]))
+    plan = plan_of(joined)
+    assert "SortMergeJoin" in plan and "Bucketed: true" in plan
+    assert joined.where("next = sk + 1").count() == 30_000
+
+
 def test_the_buckets_are_written_once_for_each_state_of_a_dimension(spark, warehouse):
     warehouse.replace(MEMBERS, spark.range(50).selectExpr("id AS sk", "id AS next"))
     files = sorted(bucketed(warehouse, MEMBERS, buckets=4).inputFiles())
