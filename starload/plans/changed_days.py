@@ -11,7 +11,7 @@ from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -24,11 +24,12 @@ from starload.plans.loading import NOTHING, Portion, add_facts, keyed_facts, scr
 from starload.plans.model import UNKNOWN_KEY
 from starload.plans.runs import StepReport, run_phases
 from starload.plans.screening import accepted, rejects, slimmed
+from starload.scratch import materialize, work_folder
 from starload.session import in_parallel
 from starload.sources.operational import Sources
 from starload.sources.schemas import LONG, TEXT
 from starload.sources.tables import Table
-from starload.sources.warehouse import Contents, Part, Warehouse, folder_of_file
+from starload.sources.warehouse import Contents, Part, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +101,9 @@ class _StoredDays:
         if new := by_folder.keys() - {folder for folder, _ in known}:
             unread = Contents(tuple(by_folder[folder] for folder in sorted(new)))
             rows = warehouse.read(table, unread, for_upkeep=True)
-            known |= digests(rows, _compared(table).columns, folder_of_file(table), table.day_key())
+            by_path = digests(rows, _compared(table).columns, _parent_path(), table.day_key())
+            for (path, day), digest in by_path.items():
+                known[path[path.rindex(f"/{table.name}/") + 1 :], day] = digest
             listed = ((*place, each.rows, Decimal(each.checksum)) for place, each in known.items())
             warehouse.replace(memory, literal_table(warehouse.spark, listed, memory.schema))
         self._held: list[tuple[Part, int, Digest]] = [
@@ -124,6 +127,12 @@ class _StoredDays:
         return warehouse.contents(table).without(parts, sum(rows for _, rows in touched)) + rest
 
 
+def _parent_path() -> Column:
+    """The path of a row's folder. It is worked out for every fact, so no pattern is matched."""
+    name = F.substring_index("file_path", "/", -1)
+    return F.left("file_path", F.length("file_path") - F.length(name) - 1)
+
+
 def _compared(table: Table) -> Table:
     columns = {name: kind for name, kind in table.columns.items() if name != table.key}
     return replace(table, columns=columns, carried={})
@@ -154,18 +163,26 @@ def _reload(
 ) -> tuple[list[int], StepReport]:
     table, fixed = rules.table, fixed_through(warehouse, rules.table)
 
-    def compare(target: Table, derive) -> tuple[list[int], Contents]:
-        wanted = _wanted(target, derive(sources, warehouse, rules))
-        stored = _StoredDays(warehouse, target)
+    def compare(target: Table, rows: DataFrame) -> tuple[list[int], Contents]:
+        sides = partial(_wanted, target, rows), partial(_StoredDays, warehouse, target)
+        wanted, stored = in_parallel(warehouse.spark, sides)
         days = [day for day in stored.tree().differing_days(wanted) if not fixed or day > fixed]
         return days, stored.without(days)
 
-    sides = [partial(compare, table, _facts), partial(compare, table.rejects, _rejected)]
-    (days, kept), (unfit_days, set_apart) = in_parallel(warehouse.spark, sides)
-    if unfit_days:
-        unfit = _rejected(sources.timed_on(unfit_days), warehouse, rules)
-        set_apart += warehouse.write(table.rejects, unfit).contents
-        warehouse.publish({table.rejects: set_apart})
+    def compare_facts() -> tuple[list[int], Contents]:
+        return compare(table, _facts(sources, warehouse, rules))
+
+    def renew_rejects() -> Contents:
+        with work_folder(warehouse.spark) as folder:
+            unfit = materialize(_rejected(sources, warehouse, rules), folder)
+            days, contents = compare(table.rejects, unfit)
+            if days:
+                renewed = unfit.where(table.rejects.day_key().isin(days))
+                contents += warehouse.write(table.rejects, renewed).contents
+                warehouse.publish({table.rejects: contents})
+        return contents
+
+    (days, kept), set_apart = in_parallel(warehouse.spark, [compare_facts, renew_rejects])
     if not days:
         return days, StepReport(table.name, stored_rows=kept.rows)
     spans = loaded_again(sources.timed_on(days), warehouse, rules)
